@@ -13,11 +13,11 @@ PARTICLES = tuple("은 는 이 가 을 를 의 에 와 과 도 로 에서 으로
 ENDINGS = tuple("했다 한다 됐다 이다 하며 하고 하는 했고 되는".split())
 
 
-def _suffix_pattern(suffixes: Sequence[str]) -> str:
+def _any_of(suffixes: Sequence[str]) -> str:
     for suffix in suffixes:
         if not re.fullmatch(f"{HANGUL_SYLLABLE}+", suffix):
             raise ValueError(f"Particles and endings are Hangul syllables, not {suffix!r}.")
-    return f"(?:{'|'.join(suffixes) or '(?!)'})(?!{WORD_CHARACTER})"
+    return f"(?:{'|'.join(suffixes) or '(?!)'})"
 
 
 def rule_nouns(
@@ -29,9 +29,11 @@ def rule_nouns(
     of the ``particles`` that leaves two syllables. Other words stay as they are. The rule is a
     single pattern, so each text is scanned once. Null text gives an empty list.
     """
-    predicate = f"{HANGUL_SYLLABLE}*{_suffix_pattern(endings)}"
-    stem = f"{HANGUL_SYLLABLE}{{2,}}?(?={_suffix_pattern(particles)})"
-    noun = f"(?<!{HANGUL_SYLLABLE})(?!{predicate})(?:{stem}|{WORD_CHARACTER}+)"
+    word_start = f"(?<!{HANGUL_SYLLABLE})(?={WORD_CHARACTER})"
+    word_end = f"(?!{WORD_CHARACTER})"
+    predicate = f"{HANGUL_SYLLABLE}++(?<={_any_of(endings)}){word_end}"
+    stem = f"{HANGUL_SYLLABLE}{{2,}}?(?={_any_of(particles)}{word_end})"
+    noun = f"{word_start}(?!{predicate})(?:{stem}|{WORD_CHARACTER}+)"
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(noun), 0)
 
 

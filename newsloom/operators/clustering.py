@@ -1,39 +1,42 @@
-"""Stories: DBSCAN (Ester et al., KDD 1996) over cosine distance, exact at any group size.
+"""Stories: DBSCAN (Ester et al., KDD 1996) over the cosine distance of TF-IDF vectors.
 
 A document is a *core* if its neighbours and itself number at least ``min_samples``. Clusters are
-the connected components of cores, numbered from 0 by their smallest core. A document next to a
-core is a *border* and takes the lowest such cluster. Everything else is noise, -1.
+the connected components of cores, numbered from 0 by their first core. A document next to a core
+is a *border* and takes the lowest such cluster. Everything else is noise, -1.
 
-The pairs of neighbours are never listed. Exact reprints become one weighted point, each tile of
-the similarity join reports a few links per point, and a mass of near-copies is first tied
-together in small samples, after which its members need no comparing with each other.
+A group that fits one tile is finished in that tile. A larger one gets the same labels from
+`newsloom.operators.density`.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom import settings
-from newsloom.operators import similarity
-from newsloom.operators.components import MAX_CONTRACTIONS, both_directions, connected_components
-from newsloom.operators.kernels import DensityLinks, Tile
-from newsloom.operators.ordering import first_row, number_rows
-from newsloom.operators.tfidf import STORY_TERMS, TermRule, fit_vocabulary, tokenize
+from newsloom.operators.components import MAX_CONTRACTIONS
+from newsloom.operators.density import (
+    SETTING,
+    SETTING_COLUMNS,
+    Grid,
+    density_links,
+    measure_density,
+    resolve_links,
+    with_setting,
+)
+from newsloom.operators.groups import map_groups
+from newsloom.operators.ordering import number_rows
+from newsloom.operators.tfidf import STORY_TERMS, TermRule, document_key, split_documents, tokenize
+from newsloom.operators.tiling import group_tile
+from newsloom.operators.vectors import collapse_copies, document_vectors, fingerprint
 from newsloom.scratch import broadcast_if_small, materialize
 
 NOISE = -1
 
-SETTING = ["eps", "min_samples"]
-
-_LINK_COLUMNS = """
-    eps DOUBLE, min_samples BIGINT, src BIGINT, dst BIGINT, src_copies BIGINT, dst_copies BIGINT,
-    dense BOOLEAN"""
-
 
 @dataclass(frozen=True)
 class StoryRule:
@@ -53,139 +56,14 @@ class StoryRule:
         if not 0 <= self.eps < 1 or self.min_samples < 2:
             raise ValueError("A story needs 0 <= eps < 1 and min_samples >= 2.")
 
+    def grid(self) -> Grid:
+        return [(float(self.eps), self.min_samples)]
+
 
 LOOSE = StoryRule()
 DENSE = StoryRule(min_samples=6)
 
 
-class Stories(NamedTuple):
-    """The outcome of `find_stories`. Documents are identified by their group and ``id``."""
-
-    labels: DataFrame
-    vocabulary: DataFrame
-    vectors: DataFrame
-
-
-def _tile_links(tiled: DataFrame, by: Sequence[str], grid: list[tuple[float, int]]) -> DataFrame:
-    loosest = 1 - max(eps for eps, _ in grid) - similarity.TOLERANCE
-    thresholds = [1 - eps - similarity.TOLERANCE for eps, _ in grid]
-
-    def work(tile: Tile) -> Iterator[dict]:
-        reducers = [DensityLinks(tile, min_samples) for _, min_samples in grid]
-        for a, b, cosine in tile.pairs(loosest):
-            for threshold, reducer in zip(thresholds, reducers):
-                near = cosine >= threshold
-                reducer.add(a[near], b[near])
-        for setting, reducer in zip(grid, reducers):
-            links = reducer.columns()
-            yield {k: np.full(len(links["src"]), v) for k, v in zip(SETTING, setting)} | links
-
-    return similarity.map_tiles(tiled, by, work, _LINK_COLUMNS)
-
-
-def _sample_crowds(routed: DataFrame, crowded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal each crowded shard out into small tiles, twice, so that the two deals interlock."""
-    hand = max(2, settings.tile_size(routed.sparkSession) // 16)
-    deals = F.when(F.col("n_probes").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
-    n_hands = F.coalesce(F.ceil(F.col("n_probes") / hand), F.lit(1))
-    return (
-        routed.join(crowded, [*by, "shard"], "left")
-        .withColumn("tile_row", F.explode(deals))
-        .withColumn("tile_column", F.pmod(F.xxhash64("id", "shard", "tile_row"), n_hands))
-    )
-
-
-def _unsettled_crowds(members: DataFrame, strict_links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Let only those members probe their shard that are outside its largest known cluster."""
-    known = connected_components(strict_links.select(*by, "src", "dst"), by)
-    members = members.join(broadcast_if_small(known), [*by, "id"], "left")
-    sizes = members.where(F.col("component").isNotNull()).groupBy(*by, "shard", "component").count()
-    largest = first_row(sizes, [*by, "shard"], [F.desc("count"), "component"])
-    return members.join(broadcast_if_small(largest), [*by, "shard", "component"], "left").withColumn(
-        "probe", F.col("count").isNull()
-    )
-
-
-def density_links(
-    points: DataFrame,
-    by: Sequence[str],
-    eps_values: Sequence[float],
-    min_samples_values: Sequence[int],
-    approximate: bool = False,
-) -> DataFrame:
-    """Links between distinct vectors that give the same clusters as all pairs of neighbours would.
-
-    One similarity join serves every combination of ``eps`` and ``min_samples``.
-    """
-    grid = list(product(map(float, eps_values), min_samples_values))
-    routed = similarity.route(points, similarity.key_threshold(1 - max(eps_values), approximate))
-    crowded = similarity.crowded_shards(routed, by)
-    if crowded is None:
-        return _tile_links(similarity.whole_shards(routed), by, grid)
-    links = materialize(_tile_links(_sample_crowds(routed, crowded, by), by, grid))
-    if approximate:
-        return links
-    # Cores that are connected under the strictest setting are so under all of them.
-    strictest = (F.col("eps") == min(eps_values)) & (F.col("min_samples") == max(min_samples_values))
-    members = routed.join(crowded, [*by, "shard"], "left_semi")
-    unsettled = _unsettled_crowds(members, links.where(strictest & F.col("dense")), by)
-    rest = similarity.cut_into_tiles(unsettled, by, symmetric=False)
-    return links.unionByName(_tile_links(rest, by, grid))
-
-
-def _cores_and_borders(links: DataFrame, by: Sequence[str], max_contractions: int) -> DataFrame:
-    links = materialize(links)
-    dense, loose = links.where("dense"), links.where(~F.col("dense"))
-    seen_from_src = F.col("id") == F.col("src")
-    around = materialize(
-        both_directions(loose, *loose.columns)
-        .select(
-            *by,
-            "id",
-            "neighbor",
-            F.when(seen_from_src, F.col("src_copies")).otherwise(F.col("dst_copies")).alias("own"),
-            (F.col("src_copies") + F.col("dst_copies")).alias("both"),
-        )
-        .distinct()
-    )
-    reach = F.first("own") + F.sum(F.col("both") - F.col("own"))
-    counted = around.groupBy(*by, "id").agg(reach.alias("reach"))
-    cores = broadcast_if_small(
-        counted.where(F.col("reach") >= F.col("min_samples"))
-        .select(*by, "id")
-        .union(dense.select(*by, "src"))
-        .distinct()
-    )
-    by_a_core = around.join(cores.withColumnRenamed("id", "neighbor"), [*by, "neighbor"], "semi")
-    core_edges = (
-        dense.select(*by, "src", "dst")
-        .union(by_a_core.join(cores, [*by, "id"], "semi").select(*by, "id", "neighbor"))
-        .union(cores.select(*by, "id", "id"))
-    )
-    clusters = materialize(connected_components(core_edges, by, max_contractions))
-    borders = (
-        by_a_core.join(cores, [*by, "id"], "anti")
-        .join(broadcast_if_small(clusters).withColumnRenamed("id", "neighbor"), [*by, "neighbor"])
-        .groupBy(*by, "id")
-        .agg(F.min("component").alias("component"), F.lit("border").alias("member_kind"))
-    )
-    return clusters.withColumn("member_kind", F.lit("core")).unionByName(borders)
-
-
-def resolve_links(
-    links: DataFrame, by: Sequence[str], min_samples: int, max_contractions: int = MAX_CONTRACTIONS
-) -> DataFrame:
-    """The clustered points per setting, with ``member_kind`` and ``component``, the smallest core.
-
-    ``min_samples`` is the largest value among the links. At 2, every linked point is a core.
-    """
-    group = [*by, *SETTING]
-    if min_samples > 2:
-        return _cores_and_borders(links, group, max_contractions)
-    cores = connected_components(links.select(*group, "src", "dst"), group, max_contractions)
-    return cores.withColumn("member_kind", F.lit("core"))
-
-
 def _number_clusters(members: DataFrame, by: Sequence[str]) -> DataFrame:
     members = materialize(members.select(*by, "id", "component", "member_kind"))
     roots = members.where(F.col("id") == F.col("component")).select(*by, "component")
@@ -209,72 +87,113 @@ def dbscan(edges: DataFrame, by: Sequence[str], min_samples: int = 2) -> DataFra
     return _number_clusters(resolve_links(links, by, min_samples), by)
 
 
-def vectorize(
-    documents: DataFrame, by: Sequence[str], id_column: str, rule: TermRule = STORY_TERMS
-) -> tuple[DataFrame, DataFrame]:
-    """Each group's vocabulary, and its documents as a vector table over that vocabulary."""
-    tokens = materialize(tokenize(documents.withColumn("id", F.col(id_column)), *by, "id"))
-    vocabulary = similarity.index_terms(fit_vocabulary(tokens, by, rule), by)
-    return vocabulary, similarity.document_vectors(tokens, vocabulary, by, rule)
+def attach_clusters(documents: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``cluster_id`` and ``member_kind`` to documents; those without a label are noise."""
+    labelled = documents.join(labels, list(key), "left")
+    return labelled.fillna({"cluster_id": NOISE, "member_kind": "noise"})
 
 
-def find_stories(
-    documents: DataFrame, by: Sequence[str], id_column: str, rule: StoryRule = LOOSE
-) -> Stories:
-    """Cluster each group's documents by their ``nouns``.
+def _cluster_small(
+    tokens: DataFrame, by: Sequence[str], order: Sequence[str], rule: StoryRule
+) -> DataFrame:
+    def cluster(group: pa.Table) -> Iterator[dict]:
+        row = pc.sort_indices(group, [(name, "ascending") for name in order])
+        tile = group_tile(group.select(["tokens"]).take(row), rule.terms, np.arange(len(row)))
+        (found,) = measure_density(tile, rule.grid(), rule.approximate)
+        cluster_id = found.clusters()
+        kind = pa.array(["noise", "border", "core"]).take(found.is_core() + (cluster_id > NOISE) * 1)
+        yield {"row": row, "cluster_id": cluster_id, "member_kind": kind}
 
-    ``id_column`` is a ``bigint``, unique within a group, whose order numbers the clusters.
-    The labels list ``cluster_id`` and ``member_kind`` for the documents that are not noise.
-    """
-    vocabulary, vectors = vectorize(documents, by, id_column, rule.terms)
-    vectors = materialize(vectors)
-    points = materialize(similarity.distinct_vectors(vectors, by))
-    links = density_links(points, by, [rule.eps], [rule.min_samples], rule.approximate)
-    members = resolve_links(links, by, rule.min_samples, rule.max_contractions)
-    by_vector = points.join(_number_clusters(members, by), [*by, "id"]).select(
-        *by, "fingerprint", "cluster_id", "member_kind"
-    )
-    labels = vectors.join(broadcast_if_small(by_vector), [*by, "fingerprint"])
-    return Stories(labels.select(*by, "id", "cluster_id", "member_kind"), vocabulary, vectors)
+    keep = [name for name in document_key(tokens) if name not in by]
+    return map_groups(tokens, by, cluster, "cluster_id INT, member_kind STRING", keep)
 
 
-def attach_clusters(
-    documents: DataFrame, labels: DataFrame, by: Sequence[str], id_column: str
+def _cluster_texts(texts: DataFrame, by: Sequence[str], rule: StoryRule, grid: Grid) -> DataFrame:
+    points = document_vectors(texts, by, rule.terms)
+    links = density_links(points, by, grid, rule.approximate)
+    return resolve_links(links, by, max(m for _, m in grid), rule.max_contractions)
+
+
+def _cluster_large(
+    tokens: DataFrame, by: Sequence[str], order: Sequence[str], rule: StoryRule
 ) -> DataFrame:
-    """Add ``cluster_id`` and ``member_kind`` to documents; those without a label are noise."""
-    labelled = documents.join(labels.withColumnRenamed("id", id_column), [*by, id_column], "left")
-    return labelled.fillna({"cluster_id": NOISE, "member_kind": "noise"})
+    if [kind for _, kind in tokens.select(*order).dtypes] == ["bigint"]:
+        numbered = tokens.withColumn("_id", F.col(order[0]))
+    else:
+        numbered = number_rows(tokens, by, _id=order)
+    documents = numbered.select(*by, F.col("_id").alias("id"), "tokens")
+    texts = materialize(collapse_copies(documents, by, ["tokens"]))
+    labels = texts.join(_number_clusters(_cluster_texts(texts, by, rule, rule.grid()), by), [*by, "id"])
+    by_text = broadcast_if_small(labels.select(*by, fingerprint("tokens"), "cluster_id", "member_kind"))
+    keyed = tokens.select(*document_key(tokens), fingerprint("tokens"))
+    return attach_clusters(keyed, by_text, [*by, "fingerprint"]).drop("fingerprint")
+
+
+def cluster_tokens(
+    tokens: DataFrame, by: Sequence[str], order: Sequence[str], rule: StoryRule = LOOSE
+) -> DataFrame:
+    """`cluster_documents` for tokenized documents; ``tokens`` gives way to the labels."""
+    small, large = split_documents(tokens, by)
+    labelled = _cluster_small(small, by, order, rule)
+    return labelled if large is None else labelled.unionByName(_cluster_large(large, by, order, rule))
 
 
 def cluster_documents(
     documents: DataFrame,
     by: Sequence[str] = ("spec_id",),
-    id_column: str = "seq",
+    order: Sequence[str] = ("seq",),
     rule: StoryRule = LOOSE,
+    keep_nouns: bool = False,
 ) -> DataFrame:
-    """The documents with their ``cluster_id`` and ``member_kind``; see `find_stories`."""
-    documents = materialize(documents)
-    labels = find_stories(documents, by, id_column, rule).labels
-    return attach_clusters(documents, labels, by, id_column)
+    """Cluster each group's documents by their ``nouns``, adding ``cluster_id`` and ``member_kind``.
+
+    The columns ``order`` identify a document within its group, and say which core is first.
+    """
+    keep = [name for name in documents.columns if keep_nouns or name != "nouns"]
+    return cluster_tokens(tokenize(documents, *keep), by, order, rule)
+
+
+def _cluster_sizes(tokens: DataFrame, by: Sequence[str], grid: Grid, rule: StoryRule) -> DataFrame:
+    """One row per setting and cluster, with its ``size`` and number of ``cores``."""
+
+    def measure(group: pa.Table) -> Iterator[dict]:
+        tile = group_tile(group, rule.terms, group["id"].to_numpy())
+        for setting, found in zip(grid, measure_density(tile, grid)):
+            cluster_id = found.clusters()
+            size, cores = (np.bincount(cluster_id[m]) for m in (cluster_id > NOISE, found.is_core()))
+            yield with_setting(setting, {"size": size, "cores": cores})
+
+    small, large = split_documents(tokens, by)
+    sizes = map_groups(small, by, measure, f"{SETTING_COLUMNS}, size BIGINT, cores BIGINT")
+    if large is None:
+        return sizes
+    texts = materialize(collapse_copies(large, by, ["tokens"]))
+    core_copies = F.when(F.col("member_kind") == "core", F.col("copies"))
+    return sizes.unionByName(
+        _cluster_texts(texts, by, rule, grid)
+        .join(texts, [*by, "id"])
+        .groupBy(*by, *SETTING, "component")
+        .agg(F.sum("copies").alias("size"), F.sum(core_copies).alias("cores"))
+        .drop("component")
+    )
 
 
 def sweep_settings(
-    documents: DataFrame,
+    tokens: DataFrame,
     by: Sequence[str],
-    id_column: str,
     eps_values: Sequence[float],
     min_samples_values: Sequence[int],
+    terms: TermRule = STORY_TERMS,
 ) -> DataFrame:
-    """Count each group's clusters, cores, borders and noise under every combination of settings."""
-    documents = materialize(documents)
-    points = materialize(similarity.distinct_vectors(vectorize(documents, by, id_column)[1], by))
-    links = density_links(points, by, eps_values, min_samples_values)
-    is_core = F.col("member_kind") == "core"
+    """Count each group's clusters, cores, borders and noise under every combination of settings.
+
+    Documents are given as their group columns, a ``bigint`` ``id`` and ``tokens``.
+    """
+    rules = [StoryRule(eps, m, terms) for eps, m in product(eps_values, min_samples_values)]
+    grid = sorted({setting for rule in rules for setting in rule.grid()})
+    tokens = materialize(tokens)
     counts = (
-        resolve_links(links, by, max(min_samples_values))
-        .join(points.select(*by, "id", "copies"), [*by, "id"])
-        .groupBy(*by, *SETTING, "component")
-        .agg(F.sum("copies").alias("size"), F.sum(F.when(is_core, F.col("copies"))).alias("cores"))
+        _cluster_sizes(tokens, by, grid, rules[0])
         .groupBy(*by, *SETTING)
         .agg(
             F.count("*").alias("n_clusters"),
@@ -283,11 +202,11 @@ def sweep_settings(
             F.max("size").alias("largest_cluster"),
         )
     )
+    named = [F.struct(*(F.lit(v).alias(k) for k, v in zip(SETTING, setting))) for setting in grid]
     return (
-        documents.groupBy(*by)
+        tokens.groupBy(*by)
         .count()
-        .withColumn("eps", F.explode(F.lit([float(eps) for eps in eps_values])))
-        .withColumn("min_samples", F.explode(F.lit(list(min_samples_values))))
+        .select("*", F.inline(F.array(*named)))
         .join(counts, [*by, *SETTING], "left")
         .fillna(0, ["n_clusters", "n_core", "n_border", "largest_cluster"])
         .withColumn("n_noise", F.col("count") - F.col("n_core") - F.col("n_border"))

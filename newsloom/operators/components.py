@@ -1,15 +1,14 @@
 """Connected components of many graphs at once, however large or chain-like one of them is."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from newsloom.operators.kernels import unite, with_group
-from newsloom.operators.ordering import split_by_size
+from newsloom.operators.groups import map_groups, split_by_size
+from newsloom.operators.kernels import unite
 from newsloom.scratch import broadcast_if_small, materialize
 
 MAX_CONTRACTIONS = 100
@@ -27,15 +26,14 @@ def both_directions(edges: DataFrame, *keep: str) -> DataFrame:
 
 
 def _solve_small(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
+    def solve(graph: pa.Table) -> Iterator[dict]:
         ends = np.concatenate([graph["src"].to_numpy(), graph["dst"].to_numpy()])
         ids, nodes = np.unique(ends, return_inverse=True)
         root = np.arange(len(ids))
         unite(root, *np.split(nodes, 2))
-        return pa.Table.from_batches([with_group(graph, by, id=ids, component=ids[root])])
+        yield {"id": ids, "component": ids[root]}
 
-    columns = StructType.fromDDL("id BIGINT, component BIGINT")
-    return edges.groupBy(*by).applyInArrow(solve, StructType([*edges.select(*by).schema, *columns]))
+    return map_groups(edges, by, solve, "id BIGINT, component BIGINT")
 
 
 def _contract(edges: DataFrame, by: Sequence[str], step: int) -> tuple[DataFrame, DataFrame]:

@@ -1,25 +1,62 @@
-"""The NumPy steps of the similarity join and of connected components.
+"""The NumPy arithmetic behind term weights, the similarity join and connected components.
 
-Spark decides which rows meet and bounds how many; these functions only do the arithmetic on one
-such bounded piece, and every one of them works in blocks of limited memory.
+Spark decides which rows meet and bounds how many. These functions see one such piece at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_BLOCK_ROWS = 96
-_BLOCK_CELLS = 2**21
-_BOUND_SLACK = 1e-7
+_BLOCK_ROWS = 64
+_BLOCK_CELLS = 2**20
+_SLACK = 1e-7
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def with_group(source: pa.Table, by: Sequence[str], **columns: np.ndarray) -> pa.RecordBatch:
-    """``columns`` as a batch, led by the group columns of the rows that they were made from."""
-    length = len(next(iter(columns.values())))
-    return pa.record_batch({**{c: pa.repeat(source[c][0], length) for c in by}, **columns})
+class TermWeights(NamedTuple):
+    """A group's vocabulary, and its documents' entries ordered by document, rarest term first."""
+
+    names: pa.Array
+    doc_freq: np.ndarray
+    idf: np.ndarray
+    doc: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
+def weigh_terms(tokens: pa.ChunkedArray, min_df: int, shortest: int, longest: int) -> TermWeights:
+    """Unit-length TF-IDF of one group. A run of tokens is extended only while it is frequent."""
+    tokens, n_docs = tokens.combine_chunks(), len(tokens)
+    words = tokens.flatten()
+    word = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    owner = np.append(tokens.value_parent_indices().to_numpy(), -1)
+    start, run, n_terms, names, found = np.arange(len(word)), word, 0, [], []
+    for length in range(1, longest + 1):
+        _, example, run = np.unique(run, return_index=True, return_inverse=True)
+        cell, occurrences = np.unique(run * n_docs + owner[start], return_counts=True)
+        term, doc = np.divmod(cell, n_docs)
+        doc_freq = np.bincount(term)
+        frequent = doc_freq >= min_df
+        if length >= shortest:
+            parts = [words.take(start[example[frequent]] + k) for k in range(length)]
+            names.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
+            number, kept = n_terms + np.cumsum(frequent) - 1, frequent[term]
+            found.append((doc_freq[frequent], doc[kept], number[term[kept]], occurrences[kept]))
+            n_terms += len(names[-1])
+        goes_on = frequent[run] & (owner[start + length] == owner[start])
+        start = start[goes_on]
+        run = run[goes_on] * len(word) + word[start + length]
+    doc_freq, doc, term, occurrences = map(np.concatenate, zip(*found))
+    idf = np.log((1 + n_docs) / (1 + doc_freq)) + 1
+    order = np.argsort(doc * (n_docs + 1) + doc_freq[term], kind="stable")
+    doc, term = doc[order], term[order]
+    raw = occurrences[order] * idf[term]
+    weight = raw / np.sqrt(np.bincount(doc, raw * raw))[doc]
+    return TermWeights(pa.concat_arrays(names), doc_freq, idf, doc, term, weight)
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -35,162 +72,184 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = above
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position of several ranges, and for each the number of its range."""
-    which = np.repeat(np.arange(len(starts)), lengths)
-    return np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which], which
-
-
 class Tile:
-    """The sparse unit vectors that one task compares: ``probe`` rows against ``target`` rows.
+    """The sparse unit vectors that one task compares: its ``probe`` rows with its ``target`` rows.
 
-    Rows are ordered target-only, both, probe-only, so that each pair is met exactly once by
-    comparing every probe with the targets before it. Within those parts, rows that begin with the
-    same key lie together, which keeps the dense blocks narrow.
+    ``row``, ``term`` and ``weight`` list their entries, by row and rarest term first. ``owned``
+    marks the terms that this task answers for; other tasks look up the rest.
     """
 
-    def __init__(self, rows: pa.Table):
-        order = {"probe": "ascending", "target": "descending", "lead": "ascending", "id": "ascending"}
-        self.rows = rows = rows.sort_by(list(order.items()))
-        self.size = len(rows)
-        self.ids = self.column("id")
-        self._lengths = rows["terms"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        terms = self._entries("terms").dictionary_encode()
-        self._n_terms, self._terms = len(terms.dictionary), terms.indices.to_numpy().astype(np.int64)
-        self._weights = self._entries("weights").to_numpy()
-        self._owned = self._entries("shards").to_numpy() == rows["shard"][0].as_py()
-
-    def column(self, name: str) -> np.ndarray:
-        return self.rows[name].to_numpy()
-
-    def _entries(self, name: str) -> pa.Array:
-        return self.rows[name].combine_chunks().flatten()
-
-    def _keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and remaining vector length of every key that belongs to this shard."""
-        at, row = _ranges(self._starts, self.column("n_keys"))
-        squares = self._weights[at] ** 2
-        before = np.cumsum(squares) - squares
-        remaining = np.sqrt(np.maximum(1 - before + before[np.searchsorted(row, row)], 0))
-        owned = self._owned[at]
-        return row[owned], self._terms[at[owned]], remaining[owned]
+    def __init__(self, ids, row, term, weight, owned=True, probe=True, target=True, copies=1):
+        self.ids, self.size = ids, len(ids)
+        self.probe, self.target, self.copies = (
+            np.broadcast_to(column, self.size) for column in (probe, target, copies)
+        )
+        self._row, self._term, self._weight = row, term, weight
+        self._owned = np.broadcast_to(owned, len(term))
+        self._n_terms = term.max(initial=-1) + 1
+        self._starts = np.searchsorted(row, np.arange(self.size + 1))
+
+    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the entries of ``rows``, and which of them each belongs to."""
+        starts, lengths = self._starts[rows], self._starts[rows + 1] - self._starts[rows]
+        which = np.repeat(np.arange(len(rows)), lengths)
+        return np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which], which
+
+    def _keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, term and remaining vector length of every owned entry that can still reach it."""
+        before = np.append(0, np.cumsum(self._weight**2))
+        rest = np.sqrt(before[self._starts[self._row + 1]] - before[:-1])
+        is_key = self._owned & (rest >= threshold - _SLACK)
+        return self._row[is_key], self._term[is_key], rest[is_key]
+
+    def _arrange(self, key_row: np.ndarray, key_term: np.ndarray) -> np.ndarray:
+        """Rows in the order target only, both, probe only; within those, similar rows together.
+
+        Comparing each probe with the targets before it then meets every pair once, and blocks of
+        consecutive rows have few distinct terms.
+        """
+        first_user, family = np.full(self._n_terms, self.size), np.full(self.size, self.size)
+        np.minimum.at(first_user, key_term, key_row)
+        np.minimum.at(family, key_row, first_user[key_term])
+        return np.lexsort((family, ~self.target, self.probe))
 
     def _dense(self, rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
         """``rows`` as a matrix. Column 0 takes the terms that ``columns`` leaves out."""
-        at, which = _ranges(self._starts[rows], self._lengths[rows])
+        at, which = self._entries(rows)
         matrix = np.zeros((len(rows), width))
-        matrix.ravel()[which * width + columns[self._terms[at]]] = self._weights[at]
+        matrix.ravel()[which * width + columns[self._term[at]]] = self._weight[at]
         return matrix
 
     def _owns(self, a: np.ndarray, b: np.ndarray, dense: np.ndarray, columns: np.ndarray):
-        """Whether the rarest term that row ``a[i]`` shares with ``dense[b[i]]`` is this shard's."""
+        """Whether the rarest term that row ``a[i]`` shares with ``dense[b[i]]`` is owned."""
         owns = np.empty(len(a), bool)
         undecided, at = np.arange(len(a)), self._starts[a]
         while len(undecided):
-            shared = dense[b[undecided], columns[self._terms[at]]] > 0
+            shared = dense[b[undecided], columns[self._term[at]]] > 0
             owns[undecided[shared]] = self._owned[at[shared]]
             undecided, at = undecided[~shared], at[~shared] + 1
         return owns
 
-    def pairs(self, threshold: float, owned_only: bool = False) -> Iterator[Pairs]:
-        """Probe rows, target rows and similarities of pairs that reach ``threshold``.
+    def pairs(
+        self, threshold: float, key_threshold: float | None = None, owned_only: bool = False
+    ) -> Iterator[Pairs]:
+        """Probe rows, target rows and similarities of pairs that reach ``threshold``, in blocks.
 
-        A pair may be met in several shards. With ``owned_only`` just one of them reports it.
+        Only rows with a key in common are multiplied. Several tasks may meet the same pair;
+        with ``owned_only`` just one of them reports it.
         """
-        key_row, key_term, key_rest = self._keys()
-        n_targets = np.count_nonzero(self.column("target"))
-        first_probe = self.size - np.count_nonzero(self.column("probe"))
+        key_row, key_term, key_rest = self._keys(key_threshold or threshold)
+        rows = self._arrange(key_row, key_term)
+        key_place = np.argsort(rows)[key_row]
+        by_place = np.argsort(key_place, kind="stable")
+        key_place, key_term, key_rest = key_place[by_place], key_term[by_place], key_rest[by_place]
+        n_targets, first_probe = self.target.sum(), self.size - self.probe.sum()
         owned_only = owned_only and not self._owned.all()
         best_rest, columns = np.zeros(self._n_terms), np.zeros(self._n_terms, np.int64)
         for low in range(first_probe, self.size, _BLOCK_ROWS):
-            block = np.arange(low, min(low + _BLOCK_ROWS, self.size))
-            high = block[-1] + 1
-            first, last, limit = np.searchsorted(key_row, (low, high, min(high, n_targets)))
+            high = min(low + _BLOCK_ROWS, self.size)
+            first, last, limit = np.searchsorted(key_place, (low, high, min(high, n_targets)))
             np.maximum.at(best_rest, key_term[first:last], key_rest[first:last])
             bound = best_rest[key_term[:limit]] * key_rest[:limit]
             best_rest[key_term[first:last]] = 0
-            candidates = np.unique(key_row[:limit][bound >= max(threshold - _BOUND_SLACK, 1e-30)])
-            terms = np.unique(self._terms[_ranges(self._starts[block], self._lengths[block])[0]])
+            promising = key_place[:limit][bound > max(threshold - _SLACK, 0)]
+            candidates = np.flatnonzero(np.bincount(promising))
+            block = rows[low:high]
+            terms = np.unique(self._term[self._entries(block)[0]])
             width = len(terms) + 1
             columns[terms] = np.arange(1, width)
             probes = self._dense(block, columns, width)
             step = max(1, _BLOCK_CELLS // width)
             for start in range(0, len(candidates), step):
-                part = candidates[start : start + step]
-                targets = self._dense(part, columns, width)
+                places = candidates[start : start + step]
+                targets = self._dense(rows[places], columns, width)
                 similarity = probes @ targets.T
-                i, j = np.nonzero((similarity >= threshold) & (part < block[:, None]))
+                earlier = places < np.arange(low, high)[:, None]
+                i, j = np.nonzero((similarity >= threshold) & earlier)
                 if owned_only:
                     owns = self._owns(block[i], j, targets, columns)
                     i, j = i[owns], j[owns]
-                yield block[i], part[j], similarity[i, j]
+                yield block[i], rows[places[j]], similarity[i, j]
             columns[terms] = 0
 
 
-class DensityLinks:
-    """Reduces a tile's pairs to the few that density clustering needs.
+class Density:
+    """Digests a tile's pairs into the little that density clustering needs of them.
 
-    A row whose neighbourhood in this tile already holds ``min_samples`` documents is a core
-    whatever other tiles find. Pairs of two such rows only say "same cluster", so one link per row
-    to its set's root replaces them. Any other pair has an end with fewer than ``min_samples``
-    neighbours so far; these few are kept as they are.
+    A row whose neighbourhood already holds ``min_samples`` documents is a core whatever else is
+    found. A pair of two such rows only says "same cluster" and is folded into disjoint sets. Any
+    other pair has an end with few neighbours so far; these few *loose* pairs are kept.
     """
 
     def __init__(self, tile: Tile, min_samples: int):
         self._tile, self._min_samples = tile, min_samples
-        self._copies = tile.column("copies")
-        self._reach = self._copies.astype(np.float64)
+        self._reach = tile.copies.astype(np.float64)
         self._root = np.arange(tile.size)
-        self._loose: list[tuple[np.ndarray, np.ndarray]] = []
+        self._loose = [np.empty((2, 0), np.int64)]
+
+    def is_core(self) -> np.ndarray:
+        return self._reach >= self._min_samples
 
     def add(self, a: np.ndarray, b: np.ndarray) -> None:
-        self._reach += np.bincount(a, self._copies[b], self._tile.size)
-        self._reach += np.bincount(b, self._copies[a], self._tile.size)
-        core = self._reach >= self._min_samples
+        self._reach += np.bincount(a, self._tile.copies[b], self._tile.size)
+        self._reach += np.bincount(b, self._tile.copies[a], self._tile.size)
+        core = self.is_core()
         dense = core[a] & core[b]
         unite(self._root, a[dense], b[dense])
-        self._loose.append((a[~dense], b[~dense]))
-
-    def columns(self) -> dict[str, np.ndarray]:
-        ids = self._tile.ids
-        cores = np.flatnonzero(self._reach >= self._min_samples)
-        smallest = ids.copy()
-        np.minimum.at(smallest, self._root, ids)
-        a, b = (np.concatenate(side) for side in zip((cores, cores), *self._loose))
+        self._loose.append(np.stack([a[~dense], b[~dense]]))
+
+    def _smallest_ids(self) -> np.ndarray:
+        smallest = self._tile.ids.copy()
+        np.minimum.at(smallest, self._root, self._tile.ids)
+        return smallest[self._root]
+
+    def links(self) -> dict[str, np.ndarray]:
+        """For a tile among several: a link from each core to its set, and the loose pairs."""
+        ids, copies, cores = self._tile.ids, self._tile.copies, np.flatnonzero(self.is_core())
+        a, b = np.hstack([[cores, cores], *self._loose])
         dense = np.arange(len(a)) < len(cores)
         return {
             "src": ids[a],
-            "dst": np.where(dense, smallest[self._root[b]], ids[b]),
-            "src_copies": self._copies[a],
-            "dst_copies": self._copies[b],
+            "dst": np.where(dense, self._smallest_ids()[b], ids[b]),
+            "src_copies": copies[a],
+            "dst_copies": copies[b],
             "dense": dense,
         }
 
+    def clusters(self) -> np.ndarray:
+        """For a tile that holds a whole group: each row's cluster, or -1."""
+        core, (a, b) = self.is_core(), np.hstack(self._loose)
+        unite(self._root, a[core[a] & core[b]], b[core[a] & core[b]])
+        cluster = np.full(self._tile.size, self._tile.size, np.int32)
+        cluster[core] = np.unique(self._smallest_ids()[core], return_inverse=True)[1]
+        for border, neighbor in ((a, b), (b, a)):
+            touches = core[neighbor] & ~core[border]
+            np.minimum.at(cluster, border[touches], cluster[neighbor[touches]])
+        return np.where(cluster < self._tile.size, cluster, -1)
+
 
-def best_matches(tile: Tile, threshold: float, k: int, decimals: int) -> Pairs:
-    """Each probe's ``k`` best targets, by rounded similarity and then by smallest id."""
-    probe, target = tile.column("probe"), tile.column("target")
+def best_matches(tile: Tile, threshold: float, k: int, decimals: int) -> dict[str, np.ndarray]:
+    """Each probe's ``k`` best targets, ranked by rounded similarity and then by smallest id."""
     kth_score, kth_id = np.zeros(tile.size), np.zeros(tile.size, np.int64)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found, pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
 
-    def keep_best() -> Pairs:
-        a, b, similarity = (np.concatenate(part) for part in zip(*found))
+    def keep_best() -> tuple[Pairs, np.ndarray]:
+        a, b, similarity = map(np.concatenate, zip(*found))
         score = similarity.round(decimals)
         order = np.lexsort((tile.ids[b], -score, a))
-        rank = np.arange(len(order)) - np.searchsorted(a[order], a[order])
-        kth, best = order[rank == k - 1], order[rank < k]
+        rank = np.arange(len(order)) - np.searchsorted(a[order], a[order]) + 1
+        kth, best = order[rank == k], order[rank <= k]
         kth_score[a[kth]], kth_id[a[kth]] = score[kth], tile.ids[b[kth]]
-        return a[best], b[best], similarity[best]
+        return (a[best], b[best], similarity[best]), rank[rank <= k]
 
-    pending = 0
     for one, other, similarity in tile.pairs(threshold):
         score = similarity.round(decimals)
         for a, b in ((one, other), (other, one)):
             better = (score > kth_score[a]) | ((score == kth_score[a]) & (tile.ids[b] < kth_id[a]))
-            better &= probe[a] & target[b]
+            better &= tile.probe[a] & tile.target[b]
             found.append((a[better], b[better], similarity[better]))
-            pending += len(found[-1][0])
+            pending += better.sum()
         if pending > 4 * k * tile.size:
-            found, pending = [keep_best()], 0
-    return keep_best()
+            found, pending = [keep_best()[0]], 0
+    (a, b, similarity), rank = keep_best()
+    return {"id": tile.ids[a], "other_id": tile.ids[b], "similarity": similarity, "match_rank": rank}

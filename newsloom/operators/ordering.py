@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newsloom import settings
+from newsloom.operators.groups import group_key, split_by_size
 from newsloom.scratch import broadcast_if_small, materialize
 
 Order = Sequence[Column | str]
@@ -18,37 +18,17 @@ Order = Sequence[Column | str]
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    """The group as one struct, so that joins treat null keys as equal and ``by`` may be empty."""
-    return F.struct(F.lit(True).alias("_any"), *by).alias("_group")
-
-
 def _window(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order)
 
 
-def split_by_size(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and those of the other groups if there are any."""
-    table = materialize(df)
-    limit = settings.max_group_rows(df.sparkSession)
-    oversized = table.groupBy(*by).count().where(F.col("count") > limit).select(_group_key(by))
-    if oversized.isEmpty():
-        return table, None
-    oversized = broadcast_if_small(oversized)
-    keyed = table.select("*", _group_key(by))
-    return (
-        keyed.join(oversized, "_group", "left_anti").drop("_group"),
-        keyed.join(oversized, "_group", "left_semi").drop("_group"),
-    )
-
-
 def _number_across_tasks(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     # Range bounds are sampled, so the sorted rows are stored before anything relies on them.
     ranged = materialize(
         df.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    ).select("*", _group_key(by))
+    ).select("*", group_key(by))
     ranges = ranged.groupBy("_group", "_range").agg(
         F.count("*").alias("_rows"), F.max("_slot").alias("_last_slot")
     )
@@ -92,7 +72,7 @@ def with_adjacent(
     )
     if oversized is None:
         return result
-    numbered = _number_across_tasks(oversized, by, order, position).select("*", _group_key(by))
+    numbered = _number_across_tasks(oversized, by, order, position).select("*", group_key(by))
     adjacent = numbered.select(
         "_group",
         (F.col(position) - offset).alias(position),

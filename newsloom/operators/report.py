@@ -1,6 +1,6 @@
 """From extracted items to each search's report."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,10 @@ from newsloom.functions.dates import (
 )
 from newsloom.functions.text import clean_snippet
 from newsloom.operators.clustering import LOOSE, NOISE, StoryRule, cluster_documents
-from newsloom.operators.counts import cloud_weights, keyword_rank
 from newsloom.operators.nouns import AnalyzerFactory, analyzer_nouns, extract_nouns
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.press import press_lookup
 from newsloom.operators.tfidf import drop_empty_nouns
-from newsloom.scratch import materialize
 
 CRAWL_ORDER = ["page_offset", "fetch_id", "item_pos"]
 
@@ -38,23 +36,15 @@ _LIST_LENGTHS = {
 }
 
 
-class ReportBundle(NamedTuple):
-    """The three datasets of a news report."""
-
-    articles: DataFrame
-    keywords: DataFrame
-    cloud: DataFrame
-
-
 def reindex(items: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Number each search's items in crawl order."""
     return number_rows(items, ["spec_id"], start, **{name: CRAWL_ORDER})
 
 
-def report_order(articles: DataFrame, tie: str = "seq") -> DataFrame:
+def report_order(articles: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``report_pos``: last story first, then newest, then by publisher; noise comes last."""
-    order = [F.desc("cluster_id"), F.desc_nulls_last("pub_date"), F.asc_nulls_last("press_name"), tie]
-    return number_rows(articles, ["spec_id"], report_pos=order)
+    order = [F.desc("cluster_id"), F.desc_nulls_last("pub_date"), F.asc_nulls_last("press_name")]
+    return number_rows(articles, ["spec_id"], report_pos=[*order, *ties])
 
 
 def run_stamp(searches: DataFrame) -> DataFrame:
@@ -88,10 +78,13 @@ def _with_text_dates(articles: DataFrame) -> DataFrame:
     )
 
 
-def plain_report(items: DataFrame, *keep: str) -> DataFrame:
-    """The eight-column report: calendar dates as text, and publishers as listed."""
+def plain_report(items: DataFrame) -> DataFrame:
+    """The eight-column report in crawl order: calendar dates as text, and publishers as listed."""
     cleaned = _with_text_dates(clean_items(items, pub_date_calendar))
-    return cleaned.withColumn("press_name", F.col("press_raw")).select(*keep, *PLAIN_COLUMNS)
+    rows = cleaned.withColumnRenamed("press_raw", "press_name").select(
+        "spec_id", "fetch_id", "item_pos", *PLAIN_COLUMNS
+    )
+    return reindex(rows, "report_pos", start=1).select("spec_id", "report_pos", *PLAIN_COLUMNS)
 
 
 def clustered_report(
@@ -103,35 +96,29 @@ def clustered_report(
 ) -> DataFrame:
     """The eleven-column report: the items that have a noun, grouped into stories and ordered.
 
-    Items straight from pages are first given a ``seq`` in crawl order.
+    Crawl order is that of ``seq`` where the items have one, and else that of their pages.
     """
+    order = ["seq"] if "seq" in items.columns else CRAWL_ORDER
     articles = _with_text_dates(enrich_items(items, directory, date_rule, analyzer))
-    needed = {"spec_id", "seq", *CRAWL_ORDER, *CLUSTERED_COLUMNS}
+    needed = {"spec_id", *order, *CLUSTERED_COLUMNS}
     documents = drop_empty_nouns(articles).select(*(c for c in articles.columns if c in needed))
-    if "seq" not in documents.columns:
-        documents = reindex(documents, "seq")
-    clustered = cluster_documents(documents, rule=story_rule)
-    return report_order(clustered).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
+    clustered = cluster_documents(documents, order=order, rule=story_rule, keep_nouns=True)
+    return report_order(clustered, order).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
 
 
-def report_bundle(report: DataFrame) -> ReportBundle:
-    """A clustered report together with its keyword counts and word-cloud weights."""
-    articles = materialize(report)
-    keywords = materialize(keyword_rank(articles))
-    return ReportBundle(articles, keywords, cloud_weights(keywords, ["spec_id"], ["term_rank"]))
-
-
-def report_index(specs: DataFrame, pages: DataFrame, bundle: ReportBundle) -> DataFrame:
+def report_index(
+    specs: DataFrame, pages: DataFrame, articles: DataFrame, keywords: DataFrame
+) -> DataFrame:
     """One line per search, with its report's name and size, even if it found nothing."""
     cluster = F.col("cluster_id")
     per_search = [
         pages.groupBy("spec_id").agg(F.count("*").alias("n_pages")),
-        bundle.articles.groupBy("spec_id").agg(
+        articles.groupBy("spec_id").agg(
             F.count("*").alias("n_articles"),
             (F.max(cluster) + 1).cast("bigint").alias("n_clusters"),
             F.count_if(cluster == NOISE).alias("n_noise"),
         ),
-        bundle.keywords.groupBy("spec_id").agg(F.count("*").alias("n_terms")),
+        keywords.groupBy("spec_id").agg(F.count("*").alias("n_terms")),
     ]
     index = run_stamp(specs).select("spec_id", "job_id", "report_name")
     for counts in per_search:

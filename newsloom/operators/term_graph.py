@@ -1,5 +1,7 @@
 """Each search's network of terms."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,8 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.terms import filled_nouns
 from newsloom.operators.components import both_directions
 from newsloom.operators.cooccurrence import count_pairs
-from newsloom.operators.kernels import with_group
-from newsloom.operators.ordering import split_by_size
+from newsloom.operators.groups import map_groups, split_by_size
 from newsloom.scratch import broadcast_if_small, materialize
 
 DAMPING = 0.85
@@ -48,7 +49,7 @@ def adjacency_graph(articles: DataFrame) -> DataFrame:
 
 
 def _rank_small(edges: DataFrame, steps: int) -> DataFrame:
-    def rank(graph: pa.Table) -> pa.Table:
+    def rank(graph: pa.Table) -> Iterator[dict]:
         terms = pa.concat_arrays([*graph["src"].chunks, *graph["dst"].chunks]).dictionary_encode()
         giver = terms.indices.to_numpy()
         taker, weight = np.roll(giver, len(graph)), np.tile(graph["weight"].to_numpy(), 2)
@@ -56,11 +57,9 @@ def _rank_small(edges: DataFrame, steps: int) -> DataFrame:
         share, score = weight / strength[giver], np.ones(len(strength))
         for _ in range(steps):
             score = 1 - DAMPING + DAMPING * np.bincount(taker, score[giver] * share)
-        columns = {"term": terms.dictionary, "strength": strength.astype(np.int64), "score": score}
-        return pa.Table.from_batches([with_group(graph, ["spec_id"], **columns)])
+        yield {"term": terms.dictionary, "strength": strength.astype(np.int64), "score": score}
 
-    schema = "spec_id BIGINT, term STRING, strength BIGINT, score DOUBLE"
-    return edges.groupBy("spec_id").applyInArrow(rank, schema)
+    return map_groups(edges, ["spec_id"], rank, "term STRING, strength BIGINT, score DOUBLE")
 
 
 def _rank_large(edges: DataFrame, steps: int) -> DataFrame:

@@ -2,21 +2,31 @@
 
 MLlib fits a single model per frame and holds its vocabulary in one process. Here the vocabulary
 is a table keyed by group and term, so neither the number of groups nor of terms is limited.
+A document has about five terms per token, so small groups are weighed where their tokens are
+gathered, and only the terms of large groups are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom import settings
 from newsloom.functions.terms import tfidf_tokens, word_ngrams
-from newsloom.scratch import broadcast_if_small
+from newsloom.operators.groups import map_groups, split_by_load
+from newsloom.operators.kernels import TermWeights, weigh_terms
+from newsloom.scratch import broadcast_if_small, materialize, tasks_for
+
+# A document counts as this many tokens at least, so one limit bounds documents and tokens.
+_DOCUMENT_LOAD = 64
 
 
 @dataclass(frozen=True)
 class TermRule:
-    """Terms are runs of ``shortest`` to ``longest`` tokens found in at least ``min_df`` documents."""
+    """Terms are runs of ``shortest`` to ``longest`` tokens found in ``min_df`` documents or more."""
 
     min_df: int = 5
     shortest: int = 1
@@ -26,8 +36,8 @@ class TermRule:
         if not 1 <= self.shortest <= self.longest:
             raise ValueError("Term lengths must satisfy 1 <= shortest <= longest.")
 
-    def terms(self) -> Column:
-        return word_ngrams(F.col("tokens"), self.shortest, self.longest)
+    def weigh(self, group: pa.Table) -> TermWeights:
+        return weigh_terms(group["tokens"], self.min_df, self.shortest, self.longest)
 
 
 STORY_TERMS = TermRule()
@@ -44,24 +54,40 @@ def drop_empty_nouns(articles: DataFrame) -> DataFrame:
     return articles.where(F.exists("nouns", lambda noun: noun.isNotNull()))
 
 
-def tokenize(documents: DataFrame, *keep: str) -> DataFrame:
+def tokenize(documents: DataFrame, *keep: str | Column) -> DataFrame:
     """The columns ``keep`` and each document's ``tokens``."""
     return documents.select(*keep, tfidf_tokens("nouns").alias("tokens"))
 
 
-def fit_vocabulary(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_TERMS) -> DataFrame:
-    """Each group's terms with ``doc_freq``, ``n_docs``, ``idf`` and ``hub``.
+def document_key(tokens: DataFrame) -> list[str]:
+    """The columns that travel with a document: all but its tokens."""
+    return [name for name in tokens.columns if name != "tokens"]
 
-    The hub is the smallest hash among the documents that have the term. Terms that occur together
-    mostly share it, which lets the similarity join keep them in one shard. ``tokens`` is read
-    twice, so it should be a stored table.
+
+def split_documents(tokens: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The documents of groups that fit one tile, and those of larger groups if there are any.
+
+    Without group columns there is one group, the whole archive, which is never taken as small.
     """
-    sizes = tokens.groupBy(*by).agg(F.count("*").alias("n_docs"))
+    tokens = materialize(tokens)
+    limit = settings.tile_size(tokens.sparkSession) * _DOCUMENT_LOAD if by else 0
+    small, large = split_by_load(tokens, by, F.greatest(F.size("tokens"), F.lit(_DOCUMENT_LOAD)), limit)
+    return small, None if large is None else large.repartition(tasks_for(tokens))
+
+
+def count_documents(tokens: DataFrame, by: Sequence[str], rule: TermRule) -> DataFrame:
+    """`fit_vocabulary` by aggregation, for groups of any size. ``tokens`` is read twice.
+
+    A row with a ``copies`` column counts as that many documents.
+    """
+    tokens = tokens if "copies" in tokens.columns else tokens.withColumn("copies", F.lit(1))
+    sizes = tokens.groupBy(*by).agg(F.sum("copies").alias("n_docs"))
+    terms = F.array_distinct(word_ngrams(F.col("tokens"), rule.shortest, rule.longest))
     frequent = (
         tokens.withColumn("hub", F.hash("tokens"))
-        .select(*by, "hub", F.explode(F.array_distinct(rule.terms())).alias("term"))
+        .select(*by, "copies", "hub", F.explode(terms).alias("term"))
         .groupBy(*by, "term")
-        .agg(F.count("*").alias("doc_freq"), F.min("hub").alias("hub"))
+        .agg(F.sum("copies").alias("doc_freq"), F.min("hub").alias("hub"))
         .where(F.col("doc_freq") >= rule.min_df)
     )
     if by:
@@ -71,6 +97,25 @@ def fit_vocabulary(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_
     return frequent.withColumn("idf", smooth_idf(F.col("n_docs"), F.col("doc_freq")))
 
 
+def fit_vocabulary(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_TERMS) -> DataFrame:
+    """Each group's terms with ``doc_freq``, ``n_docs``, ``idf`` and ``hub``.
+
+    In a large group the hub is the smallest hash among the documents that have the term. Terms
+    that occur together mostly share it, which lets the similarity join keep them in one shard.
+    """
+
+    def fit(group: pa.Table) -> Iterator[dict]:
+        fitted = rule.weigh(group)
+        constants = {"n_docs": np.int64(len(group)), "hub": np.int32(0)}
+        columns = {name: np.full(len(fitted.idf), value) for name, value in constants.items()}
+        yield {"term": fitted.names, "doc_freq": fitted.doc_freq, "idf": fitted.idf, **columns}
+
+    small, large = split_documents(tokens, by)
+    columns = "term STRING, doc_freq BIGINT, n_docs BIGINT, idf DOUBLE, hub INT"
+    fitted = map_groups(small.select(*by, "tokens"), by, fit, columns)
+    return fitted if large is None else fitted.unionByName(count_documents(large, by, rule))
+
+
 def count_terms(
     tokens: DataFrame,
     vocabulary: DataFrame,
@@ -80,15 +125,16 @@ def count_terms(
 ) -> DataFrame:
     """One row per document and vocabulary term in it, with its ``occurrences``.
 
-    A document is identified by all its columns but ``tokens``, and a term by the vocabulary's
-    columns ``carry``. The result is partitioned by document, so that work on whole documents
-    follows without another shuffle.
+    A term is represented by the vocabulary's columns ``carry``. The result is partitioned by
+    document, so that work on whole documents follows without another shuffle.
     """
-    key = [name for name in tokens.columns if name != "tokens"]
-    known = broadcast_if_small(vocabulary, otherwise="shuffle_hash")
+    key, start, length = document_key(tokens), F.col("_before") + 1, F.col("_length")
     return (
-        tokens.select(*key, F.explode(rule.terms()).alias("term"))
-        .join(known, [*by, "term"])
+        tokens.select("*", F.posexplode("tokens").alias("_before", "_token"))
+        .withColumn("_length", F.explode(F.sequence(F.lit(rule.shortest), F.lit(rule.longest))))
+        .where(F.col("_before") + length <= F.size("tokens"))
+        .select(*key, F.array_join(F.slice("tokens", start, length), " ").alias("term"))
+        .join(broadcast_if_small(vocabulary, otherwise="shuffle_hash"), [*by, "term"])
         .select(*key, *carry)
         .repartition(*key)
         .groupBy(*key, *carry)
@@ -103,8 +149,23 @@ def tfidf(
 
     The vocabulary may come from other documents; terms outside it are ignored.
     """
-    key = [name for name in tokens.columns if name != "tokens"]
+    key = document_key(tokens)
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*key)))
-    counts = count_terms(tokens, vocabulary, by, ["term", "idf"], rule)
+    counts = count_terms(tokens, vocabulary.select(*by, "term", "idf"), by, ["term", "idf"], rule)
     return counts.select(*key, "term", (raw / length).alias("weight"))
+
+
+def fit_tfidf(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_TERMS) -> DataFrame:
+    """`tfidf` of documents over the vocabulary of their own group."""
+
+    def weigh(group: pa.Table) -> Iterator[dict]:
+        fitted = rule.weigh(group)
+        yield {"row": fitted.doc, "term": fitted.names.take(fitted.term), "weight": fitted.weight}
+
+    small, large = split_documents(tokens, by)
+    keep = [name for name in document_key(tokens) if name not in by]
+    weights = map_groups(small, by, weigh, "term STRING, weight DOUBLE", keep)
+    if large is None:
+        return weights
+    return weights.unionByName(tfidf(large, count_documents(large, by, rule), by, rule))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from newsloom.operators.ordering import first_row, number_rows, top_n
 from newsloom.operators.sketches import crawl_month
-from newsloom.operators.tfidf import SINGLE_WORDS, count_terms, fit_vocabulary, tfidf, tokenize
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, count_terms, tfidf, tokenize
 from newsloom.scratch import broadcast_if_small, materialize, new_path
 
 MAX_FEATURES = 2**18
@@ -43,7 +43,7 @@ class ThemeModel(NamedTuple):
 
 def _index_words(tokens: DataFrame, max_features: int) -> tuple[DataFrame, int]:
     """The archive's single-word vocabulary with a ``feature`` per word, and their number."""
-    words = fit_vocabulary(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf")
+    words = count_documents(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf")
     rank, private = F.col("rank"), max_features // 2
     shared = private + (rank - private) % (max_features - private)
     words = materialize(

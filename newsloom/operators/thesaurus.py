@@ -17,6 +17,7 @@ from newsloom.operators import similarity
 from newsloom.operators.components import both_directions
 from newsloom.operators.ordering import top_n
 from newsloom.operators.tfidf import tokenize
+from newsloom.operators.vectors import pack_vectors, shard_of
 from newsloom.scratch import broadcast_if_small, materialize
 
 # A neighbour counts if it is met this often, and this many times more than chance would have it.
@@ -50,12 +51,12 @@ def word_profiles(tokens: DataFrame, reach: int = 2) -> DataFrame:
             F.col("id").alias("term"),
             "rarity",
             F.xxhash64("neighbor").alias("term_id"),
-            similarity.shard_of(F.hash("neighbor"), F.lit(n_words), tile_size).alias("shard"),
+            shard_of(F.hash("neighbor"), F.lit(n_words), tile_size).alias("shard"),
             (F.log(lift) - math.log(_MIN_LIFT)).alias("weight"),
         )
         .where(F.col("weight") > 0)
     )
-    return similarity.pack_vectors(entries, ["term"]).withColumn("id", F.xxhash64("term"))
+    return pack_vectors(entries, ["term"]).withColumn("id", F.xxhash64("term"))
 
 
 def related_terms(

@@ -1,11 +1,13 @@
 """Jobs that turn archived pages and articles into each search's report."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import date_span, pub_date_calendar
 from newsloom.functions.text import clean_snippet
-from newsloom.operators import extraction, report, search, sheets
+from newsloom.operators import counts, extraction, report, search, sheets
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule, cluster_documents
 from newsloom.operators.nouns import AnalyzerFactory, extract_nouns
 from newsloom.operators.press import press_lookup
@@ -13,30 +15,38 @@ from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.exports import Export
-from newsloom.sources.report_store import ReportStore
+from newsloom.sources.report_store import ReportStore, Run
 from newsloom.sources.tables import read_articles, read_spread
 from newsloom.sources.versions import output_path
 
 
-def _publish(
-    spark: SparkSession, out_dir: str | None, name: str, run_id: str | None, **datasets: DataFrame
-) -> ReportStore:
-    store = ReportStore(spark, output_path(spark, out_dir, name))
-    store.write(datasets, run_id)
-    return store
+def _new_run(
+    spark: SparkSession, out_dir: str | None, name: str, run_id: str | None
+) -> AbstractContextManager[Run]:
+    return ReportStore(spark, output_path(spark, out_dir, name)).new_run(run_id)
+
+
+def write_report_bundle(run: Run, clustered_report: DataFrame) -> None:
+    """Write a report's articles, their keyword counts and their word-cloud weights."""
+    articles = run.write("articles", clustered_report)
+    keywords = run.write("keywords", counts.keyword_rank(articles))
+    leaders = keywords.where(F.col("term_rank") <= counts.CLOUD_WORDS)
+    run.write("cloud", counts.cloud_weights(leaders, ["spec_id"], ["term_rank"]))
 
 
-def _publish_news_report(
+def _run_news_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
     run_id: str | None,
     rule: StoryRule,
     analyzer: AnalyzerFactory | None,
-) -> ReportStore:
+) -> Run:
     items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    return _publish(spark, out_dir, "news_report", run_id, **report.report_bundle(articles)._asdict())
+    with _new_run(spark, out_dir, "news_report", run_id) as run:
+        write_report_bundle(run, articles)
+    return run
 
 
 def news_report(
@@ -51,7 +61,7 @@ def news_report(
 
     Publishes the articles together with their keyword counts and word-cloud weights.
     """
-    return _publish_news_report(spark, data_dir, out_dir, run_id, rule, analyzer).read("articles")
+    return _run_news_report(spark, data_dir, out_dir, run_id, rule, analyzer).read("articles")
 
 
 def news_report_keywords(
@@ -63,9 +73,9 @@ def news_report_keywords(
     analyzer: AnalyzerFactory | None = None,
 ) -> DataFrame:
     """The same run as `news_report`, giving its keyword counts and word-cloud weights."""
-    store = _publish_news_report(spark, data_dir, out_dir, run_id, rule, analyzer)
-    cloud = store.read("cloud").select("spec_id", "term", F.col("weight").alias("cloud_weight"))
-    return store.read("keywords").join(cloud, ["spec_id", "term"], "left")
+    run = _run_news_report(spark, data_dir, out_dir, run_id, rule, analyzer)
+    cloud = run.read("cloud").select("spec_id", "term", F.col("weight").alias("cloud_weight"))
+    return run.read("keywords").join(cloud, ["spec_id", "term"], "left")
 
 
 def cluster_report(
@@ -74,17 +84,17 @@ def cluster_report(
     """The strict report: calendar dates, and only stories that reach six similar articles."""
     items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, pub_date_calendar, DENSE)
-    return _publish(spark, out_dir, "cluster_report", run_id, articles=articles).read("articles")
+    with _new_run(spark, out_dir, "cluster_report", run_id) as run:
+        return run.write("articles", articles)
 
 
 def article_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Each search's articles in crawl order, in eight columns with normalised dates."""
-    plain = report.plain_report(inputs.result_items(spark, data_dir), "spec_id", "fetch_id", "item_pos")
-    rows = report.reindex(plain, "report_pos", start=1)
-    store = _publish(spark, out_dir, "article_report", run_id, plain_articles=rows)
-    return store.read("plain_articles")
+    plain = report.plain_report(inputs.result_items(spark, data_dir))
+    with _new_run(spark, out_dir, "article_report", run_id) as run:
+        return run.write("plain_articles", plain)
 
 
 def basic_listing(
@@ -94,10 +104,11 @@ def basic_listing(
 
     Pages whose lists differ in length are published beside it, as rejects.
     """
-    lists = materialize(extraction.extract_field_lists(read_spread(spark, data_dir, "result_pages")))
-    listing, rejects = report.reindex(report.zip_fields(lists), "row_idx"), report.uneven_pages(lists)
-    store = _publish(spark, out_dir, "basic_listing", run_id, listing=listing, rejects=rejects)
-    return store.read("listing")
+    pages = read_spread(spark, data_dir, "result_pages")
+    lists = materialize(extraction.extract_field_lists(pages))
+    with _new_run(spark, out_dir, "basic_listing", run_id) as run:
+        run.write("rejects", report.uneven_pages(lists))
+        return run.write("listing", report.reindex(report.zip_fields(lists), "row_idx"))
 
 
 def job_sheet_run(
@@ -117,10 +128,10 @@ def job_sheet_run(
     pages = materialize(extraction.parse_pages(planned, "fetch_id"))
     items, directory = extraction.list_items(pages), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    bundle = report.report_bundle(articles)
-    index = report.report_index(specs, pages, bundle)
-    store = _publish(spark, out_dir, "job_sheet_run", run_id, **bundle._asdict(), index=index)
-    return store.read("index")
+    with _new_run(spark, out_dir, "job_sheet_run", run_id) as run:
+        write_report_bundle(run, articles)
+        index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
+        return run.write("index", index)
 
 
 def archive_search_report(
@@ -138,10 +149,9 @@ def archive_search_report(
         .withColumn("snippet", clean_snippet("snippet_raw"))
         .drop("press_raw", "snippet_raw")
     )
-    clustered = cluster_documents(articles, id_column="result_rank", rule=rule)
-    rows = report.report_order(clustered.drop("nouns"), tie="result_rank")
-    store = _publish(spark, out_dir, "archive_search_report", run_id, archive_articles=rows)
-    return store.read("archive_articles")
+    clustered = cluster_documents(articles, order=["result_rank"], rule=rule)
+    with _new_run(spark, out_dir, "archive_search_report", run_id) as run:
+        return run.write("archive_articles", report.report_order(clustered, ["result_rank"]))
 
 
 def _export_rows(spark: SparkSession, data_dir: str, layout: str) -> tuple[DataFrame, str]:
@@ -150,7 +160,7 @@ def _export_rows(spark: SparkSession, data_dir: str, layout: str) -> tuple[DataF
     if layout in ("clustered", "keywords"):
         rows = report.clustered_report(articles, inputs.directory(spark, data_dir))
         if layout == "keywords":
-            return report.report_bundle(rows).keywords, "sheet_pos"
+            return counts.keyword_rank(rows), "sheet_pos"
         return rows, "report_pos"
     columns = {
         "crawl_date": F.to_date("crawled_at"),

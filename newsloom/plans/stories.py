@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from newsloom.operators import clustering, report, similarity, stories
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule
 from newsloom.operators.nouns import extract_nouns
-from newsloom.operators.tfidf import drop_empty_nouns
+from newsloom.operators.tfidf import drop_empty_nouns, tokenize
 from newsloom.plans import inputs
-from newsloom.scratch import materialize
 from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
 from newsloom.sources.tables import read_articles, read_table
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.vectorize(inputs.documents(spark, data_dir), BY_SEARCH, "seq")[1]
+def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokenize(inputs.documents(spark, data_dir), "spec_id", F.col("seq").alias("id"))
 
 
 def _clustered(spark: SparkSession, data_dir: str, rule: StoryRule, *keep: str) -> DataFrame:
     documents = inputs.documents(spark, data_dir, *keep)
-    return clustering.cluster_documents(documents, rule=rule).drop("nouns")
+    return clustering.cluster_documents(documents, rule=rule)
 
 
 def _members(spark: SparkSession, data_dir: str, rule: StoryRule, *keep: str) -> DataFrame:
@@ -30,22 +29,22 @@ def _members(spark: SparkSession, data_dir: str, rule: StoryRule, *keep: str) ->
 
 def cosine_neighbors(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
     """Find every pair of similar articles within each search, by the cosine of TF-IDF vectors."""
-    return similarity.similar_pairs(_vectors(spark, data_dir), BY_SEARCH, min_similarity)
+    return similarity.similar_pairs(_tokens(spark, data_dir), BY_SEARCH, min_similarity)
 
 
 def approx_cosine_neighbors(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.7
 ) -> DataFrame:
     """Find nearly all such pairs, and no false ones, by looking up fewer terms of each article."""
-    vectors = _vectors(spark, data_dir)
-    return similarity.similar_pairs(vectors, BY_SEARCH, min_similarity, approximate=True)
+    tokens = _tokens(spark, data_dir)
+    return similarity.similar_pairs(tokens, BY_SEARCH, min_similarity, approximate=True)
 
 
 def similar_articles(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, top: int = 5
 ) -> DataFrame:
     """Offer each article its closest others in the search, also ones too loose for its story."""
-    found = similarity.nearest_documents(_vectors(spark, data_dir), BY_SEARCH, min_similarity, top)
+    found = similarity.nearest_documents(_tokens(spark, data_dir), BY_SEARCH, min_similarity, top)
     ranked = found.select("spec_id", "id", F.col("match_rank").cast("int"), "other_id", "similarity")
     return ranked.withColumnsRenamed({"id": "seq", "other_id": "other_seq"})
 
@@ -69,7 +68,7 @@ def title_clusters(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE)
     """Group extracted articles by headline, which also works where summaries are missing."""
     headlines = extract_nouns(read_articles(spark, data_dir).select(*ARTICLE_KEY, "title"), "title")
     clustered = clustering.cluster_documents(drop_empty_nouns(headlines), rule=rule)
-    return clustered.drop("nouns", "member_kind")
+    return clustered.drop("member_kind")
 
 
 def cluster_parameter_sweep(
@@ -79,8 +78,8 @@ def cluster_parameter_sweep(
     min_samples: tuple[int, ...] = (2, 6),
 ) -> DataFrame:
     """Compare clustering settings for every search, all from one similarity join."""
-    documents, eps_values = inputs.documents(spark, data_dir), [pct / 100 for pct in distances_pct]
-    return clustering.sweep_settings(documents, BY_SEARCH, "seq", eps_values, min_samples).select(
+    tokens, eps_values = _tokens(spark, data_dir), [pct / 100 for pct in distances_pct]
+    return clustering.sweep_settings(tokens, BY_SEARCH, eps_values, min_samples).select(
         "spec_id",
         F.round(F.col("eps") * 100).cast("int").alias("distance_pct"),
         F.col("min_samples").cast("int"),
@@ -119,14 +118,15 @@ def dedup_by_title(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE)
 def story_keywords(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
     """Label each story with the five words that carry the most weight in it."""
     documents = inputs.documents(spark, data_dir)
-    return stories.story_keywords(clustering.find_stories(documents, BY_SEARCH, "seq", rule))
+    clustered = clustering.cluster_documents(documents, rule=rule, keep_nouns=True)
+    return stories.story_keywords(clustered, rule.terms)
 
 
 def story_briefing(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
     """Condense each search to the most typical article of every story, then the unclustered ones."""
-    documents = materialize(inputs.documents(spark, data_dir, "title", "link"))
-    found = clustering.find_stories(documents, BY_SEARCH, "seq", rule)
-    return stories.story_briefing(documents, found).select(
+    documents = inputs.documents(spark, data_dir, "title", "link")
+    clustered = clustering.cluster_documents(documents, rule=rule, keep_nouns=True)
+    return stories.story_briefing(clustered, rule.terms).select(
         "spec_id", "briefing_pos", "seq", "cluster_id", "n_articles", "title", "link"
     )
 

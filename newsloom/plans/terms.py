@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.operators import counts, term_graph, tfidf
 from newsloom.operators.tfidf import STORY_TERMS, TermRule
 from newsloom.plans import inputs
-from newsloom.scratch import materialize
 from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
 from newsloom.sources.tables import read_noun_docs
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(tfidf.tokenize(inputs.documents(spark, data_dir), *ARTICLE_KEY))
+    return tfidf.tokenize(inputs.documents(spark, data_dir), *ARTICLE_KEY)
 
 
 def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +27,7 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str, terms: TermRule = STORY
 
 def tfidf_weights(spark: SparkSession, data_dir: str, terms: TermRule = STORY_TERMS) -> DataFrame:
     """Turn every article into a unit-length TF-IDF vector over its own search's vocabulary."""
-    tokens = _tokens(spark, data_dir)
-    return tfidf.tfidf(tokens, tfidf.fit_vocabulary(tokens, BY_SEARCH, terms), BY_SEARCH, terms)
+    return tfidf.fit_tfidf(_tokens(spark, data_dir), BY_SEARCH, terms)
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

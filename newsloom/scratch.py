@@ -21,6 +21,8 @@ from newsloom import files, settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_HEAVY_TASK_BYTES = 2 * 2**20
+
 _application_folders: dict[str, files.TemporaryFolder] = {}
 _scope_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scope", default=None)
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -77,10 +79,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table made by `materialize`."""
+    return files.size_in_bytes(table.sparkSession, _table_paths[table])
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table made by `materialize` is within Spark's broadcast threshold."""
+    return stored_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks should share heavy work on such a table: at least one per core.
+
+    Adaptive execution sizes tasks by their bytes, which leaves cores idle when rows are costly.
+    """
     spark = table.sparkSession
-    return files.size_in_bytes(spark, _table_paths[table]) <= settings.broadcast_bytes(spark)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(most, stored_bytes(table) // _HEAVY_TASK_BYTES)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def broadcast_if_small(df: DataFrame, otherwise: str = "merge") -> DataFrame:

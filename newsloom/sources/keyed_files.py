@@ -1,9 +1,9 @@
 """Parquet laid out so that one search or keyword can be read without reading the others.
 
 A folder per key would mean millions of tiny files, and keywords make poor folder names. Keys are
-hashed to a moderate number of bucket folders instead. Inside a bucket the files hold consecutive
-ranges of sorted rows: a lookup opens one folder and skips most of it by Parquet's statistics,
-and a hot key is written by many tasks.
+hashed to a moderate number of bucket folders instead, and every file is sorted. A lookup opens one
+folder and skips most of it by Parquet's statistics. Adaptive execution shares a large bucket, such
+as that of a hot key, among as many tasks as its size asks for.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> N
     buckets = rows.sparkSession.sparkContext.defaultParallelism
     (
         rows.withColumn("bucket", _bucket(F.col(key), buckets))
-        .repartitionByRange("bucket", key, *order)
+        .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", key, *order)
         .write.partitionBy("bucket")
         .parquet(f"{path}/{buckets}-buckets")

@@ -1,6 +1,7 @@
 """Reports by run and search. The datasets of a run become visible together or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -65,35 +66,45 @@ def new_run_id() -> str:
     return f"{datetime.now():%Y%m%d_%H%M%S}"
 
 
+class Run:
+    """The datasets of one run. Rows are keyed by ``spec_id``, never by keyword or report name."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self.folder = spark, folder
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a dataset and read it back, so that the next one can be built from it."""
+        dataset = DATASETS[name]
+        rows = rows.select(*dataset.schema().names)
+        write_keyed(rows, f"{self.folder}/{name}", "spec_id", [dataset.position])
+        return self.read(name)
+
+    def read(self, name: str, spec_id: int | None = None) -> DataFrame:
+        """A whole dataset, or one search's rows of it in their order."""
+        dataset, only = DATASETS[name], None if spec_id is None else [spec_id]
+        rows = read_keyed(self._spark, f"{self.folder}/{name}", dataset.schema(), "spec_id", only)
+        return rows if spec_id is None else rows.orderBy(dataset.position)
+
+
 class ReportStore:
-    """The runs of one kind of report. Rows are keyed by ``spec_id``, never by keyword or name."""
+    """The runs of one kind of report."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._versions = spark, Versions(spark, root)
 
-    def runs(self) -> list[str]:
-        """The ids of the finished runs, oldest first."""
+    def run_ids(self) -> list[str]:
+        """The finished runs, oldest first."""
         return list(dict.fromkeys(version.label for version in self._versions.published()))
 
-    def write(self, datasets: Mapping[str, DataFrame], run_id: str | None = None) -> None:
-        """Publish a run. Writing a ``run_id`` again replaces that run and leaves the others."""
-        with self._versions.publish(run_id or new_run_id()) as folder:
-            for name, rows in datasets.items():
-                dataset = DATASETS[name]
-                rows = rows.select(*dataset.schema().names)
-                write_keyed(rows, f"{folder}/{name}", "spec_id", [dataset.position])
-
-    def _read(self, name: str, run_id: str | None, only: list[int] | None) -> DataFrame:
+    def run(self, run_id: str | None = None) -> Run:
+        """A finished run, by default the latest."""
         version = self._versions.latest(run_id)
         if version is None:
             raise FileNotFoundError(f"No such finished run at {self._versions.root}.")
-        schema = DATASETS[name].schema()
-        return read_keyed(self._spark, f"{version.path}/{name}", schema, "spec_id", only)
+        return Run(self._spark, version.path)
 
-    def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        """A dataset of a run, by default the latest, over all its searches."""
-        return self._read(name, run_id, None)
-
-    def read_search(self, name: str, spec_id: int, run_id: str | None = None) -> DataFrame:
-        """One search's rows of a dataset, in their order."""
-        return self._read(name, run_id, [spec_id]).orderBy(DATASETS[name].position)
+    @contextmanager
+    def new_run(self, run_id: str | None = None) -> Iterator[Run]:
+        """A run to write, published when the block ends. It replaces one of the same id."""
+        with self._versions.publish(run_id or new_run_id()) as folder:
+            yield Run(self._spark, folder)
