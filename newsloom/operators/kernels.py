@@ -4,59 +4,67 @@ Spark decides which rows meet and bounds how many. These functions see one such
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BLOCK_ROWS = 64
-_BLOCK_CELLS = 2**20
+_BLOCK_ROWS = 40
+_BLOCK_CELLS = 2**18
 _SLACK = 1e-7
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class TermWeights(NamedTuple):
-    """A group's vocabulary, and its documents' entries ordered by document, rarest term first."""
-
-    names: pa.Array
-    doc_freq: np.ndarray
-    idf: np.ndarray
-    doc: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-
-
-def weigh_terms(tokens: pa.ChunkedArray, min_df: int, shortest: int, longest: int) -> TermWeights:
-    """Unit-length TF-IDF of one group. A run of tokens is extended only while it is frequent."""
-    tokens, n_docs = tokens.combine_chunks(), len(tokens)
-    words = tokens.flatten()
-    word = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-    owner = np.append(tokens.value_parent_indices().to_numpy(), -1)
-    start, run, n_terms, names, found = np.arange(len(word)), word, 0, [], []
-    for length in range(1, longest + 1):
-        _, example, run = np.unique(run, return_index=True, return_inverse=True)
-        cell, occurrences = np.unique(run * n_docs + owner[start], return_counts=True)
-        term, doc = np.divmod(cell, n_docs)
-        doc_freq = np.bincount(term)
-        frequent = doc_freq >= min_df
-        if length >= shortest:
-            parts = [words.take(start[example[frequent]] + k) for k in range(length)]
-            names.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
-            number, kept = n_terms + np.cumsum(frequent) - 1, frequent[term]
-            found.append((doc_freq[frequent], doc[kept], number[term[kept]], occurrences[kept]))
-            n_terms += len(names[-1])
-        goes_on = frequent[run] & (owner[start + length] == owner[start])
-        start = start[goes_on]
-        run = run[goes_on] * len(word) + word[start + length]
-    doc_freq, doc, term, occurrences = map(np.concatenate, zip(*found))
-    idf = np.log((1 + n_docs) / (1 + doc_freq)) + 1
-    order = np.argsort(doc * (n_docs + 1) + doc_freq[term], kind="stable")
-    doc, term = doc[order], term[order]
-    raw = occurrences[order] * idf[term]
-    weight = raw / np.sqrt(np.bincount(doc, raw * raw))[doc]
-    return TermWeights(pa.concat_arrays(names), doc_freq, idf, doc, term, weight)
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of several ranges, and for each the number of its range."""
+    which = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(which)) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths), which
+
+
+class TermWeights:
+    """Unit-length TF-IDF of one group of tokenized documents.
+
+    ``doc_freq`` and ``idf`` describe the vocabulary. ``doc``, ``term`` and ``weight`` list the
+    documents' entries, by document and rarest term first.
+    """
+
+    def __init__(self, tokens: pa.ChunkedArray, min_df: int, shortest: int, longest: int):
+        tokens, n_docs = tokens.combine_chunks(), len(tokens)
+        self._words = tokens.flatten()
+        word = self._words.dictionary_encode().indices.to_numpy().astype(np.int64)
+        owner = np.append(tokens.value_parent_indices().to_numpy(), -1)
+        start, run, n_terms, found = np.arange(len(word)), word, 0, []
+        for length in range(1, longest + 1):
+            cell, occurrences = np.unique(run * n_docs + owner[start], return_counts=True)
+            term, doc = np.divmod(cell, n_docs)
+            doc_freq = np.bincount(term)
+            frequent = doc_freq >= min_df
+            if length >= shortest:
+                example = np.empty(len(frequent), np.int64)
+                example[run] = start
+                number, kept = n_terms + np.cumsum(frequent) - 1, frequent[term]
+                vocabulary = np.stack([example, np.full(len(example), length), doc_freq])[:, frequent]
+                found.append((vocabulary, np.stack([doc, number[term], occurrences])[:, kept]))
+                n_terms += frequent.sum()
+            # Only a frequent run can begin a frequent longer one.
+            goes_on = frequent[run] & (owner[start + length] == owner[start])
+            start = start[goes_on]
+            longer = pa.array(run[goes_on] * len(word) + word[start + length])
+            run = longer.dictionary_encode().indices.to_numpy().astype(np.int64)
+        vocabulary, entries = map(np.hstack, zip(*found))
+        self._example, self._length, self.doc_freq = vocabulary
+        self.idf = np.log((1 + n_docs) / (1 + self.doc_freq)) + 1
+        rarity = np.argsort(np.argsort(self.doc_freq, kind="stable"))
+        self.doc, self.term, count = entries[:, np.argsort(entries[0] * n_terms + rarity[entries[1]])]
+        raw = count * self.idf[self.term]
+        self.weight = raw / np.sqrt(np.bincount(self.doc, raw * raw))[self.doc]
+
+    def names(self) -> pa.Array:
+        """The vocabulary's terms as text."""
+        words = self._words.take(_ranges(self._example, self._length)[0])
+        runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(self._length)), words)
+        return pc.binary_join(runs, pa.scalar(" ", words.type))
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -91,9 +99,7 @@ class Tile:
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the entries of ``rows``, and which of them each belongs to."""
-        starts, lengths = self._starts[rows], self._starts[rows + 1] - self._starts[rows]
-        which = np.repeat(np.arange(len(rows)), lengths)
-        return np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which], which
+        return _ranges(self._starts[rows], self._starts[rows + 1] - self._starts[rows])
 
     def _keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term and remaining vector length of every owned entry that can still reach it."""
@@ -114,10 +120,11 @@ class Tile:
         return np.lexsort((family, ~self.target, self.probe))
 
     def _dense(self, rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
-        """``rows`` as a matrix. Column 0 takes the terms that ``columns`` leaves out."""
+        """``rows`` as a matrix, without the terms that ``columns`` sends to column 0."""
         at, which = self._entries(rows)
         matrix = np.zeros((len(rows), width))
         matrix.ravel()[which * width + columns[self._term[at]]] = self._weight[at]
+        matrix[:, 0] = 0
         return matrix
 
     def _owns(self, a: np.ndarray, b: np.ndarray, dense: np.ndarray, columns: np.ndarray):
@@ -145,6 +152,7 @@ class Tile:
         key_place, key_term, key_rest = key_place[by_place], key_term[by_place], key_rest[by_place]
         n_targets, first_probe = self.target.sum(), self.size - self.probe.sum()
         owned_only = owned_only and not self._owned.all()
+        shared = np.bincount(self._term) > 1
         best_rest, columns = np.zeros(self._n_terms), np.zeros(self._n_terms, np.int64)
         for low in range(first_probe, self.size, _BLOCK_ROWS):
             high = min(low + _BLOCK_ROWS, self.size)
@@ -155,7 +163,8 @@ class Tile:
             promising = key_place[:limit][bound > max(threshold - _SLACK, 0)]
             candidates = np.flatnonzero(np.bincount(promising))
             block = rows[low:high]
-            terms = np.unique(self._term[self._entries(block)[0]])
+            terms = np.sort(self._term[self._entries(block)[0]])
+            terms = terms[shared[terms] & (np.diff(terms, prepend=-1) > 0)]
             width = len(terms) + 1
             columns[terms] = np.arange(1, width)
             probes = self._dense(block, columns, width)
@@ -228,8 +237,11 @@ class Density:
         return np.where(cluster < self._tile.size, cluster, -1)
 
 
-def best_matches(tile: Tile, threshold: float, k: int, decimals: int) -> dict[str, np.ndarray]:
-    """Each probe's ``k`` best targets, ranked by rounded similarity and then by smallest id."""
+def best_matches(tile: Tile, threshold: float, k: int, decimals: int, mutual: bool) -> dict:
+    """Each probe's ``k`` best targets, ranked by rounded similarity and then by smallest id.
+
+    With ``mutual`` each target is also given its best probes.
+    """
     kth_score, kth_id = np.zeros(tile.size), np.zeros(tile.size, np.int64)
     found, pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
 
@@ -244,9 +256,8 @@ def best_matches(tile: Tile, threshold: float, k: int, decimals: int) -> dict[st
 
     for one, other, similarity in tile.pairs(threshold):
         score = similarity.round(decimals)
-        for a, b in ((one, other), (other, one)):
+        for a, b in ((one, other), (other, one)) if mutual else ((one, other),):
             better = (score > kth_score[a]) | ((score == kth_score[a]) & (tile.ids[b] < kth_id[a]))
-            better &= tile.probe[a] & tile.target[b]
             found.append((a[better], b[better], similarity[better]))
             pending += better.sum()
         if pending > 4 * k * tile.size:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsloom import settings
 from newsloom.functions.terms import tfidf_tokens, word_ngrams
 from newsloom.operators.groups import map_groups, split_by_load
-from newsloom.operators.kernels import TermWeights, weigh_terms
+from newsloom.operators.kernels import TermWeights
 from newsloom.scratch import broadcast_if_small, materialize, tasks_for
 
 # A document counts as this many tokens at least, so one limit bounds documents and tokens.
@@ -37,7 +37,7 @@ class TermRule:
             raise ValueError("Term lengths must satisfy 1 <= shortest <= longest.")
 
     def weigh(self, group: pa.Table) -> TermWeights:
-        return weigh_terms(group["tokens"], self.min_df, self.shortest, self.longest)
+        return TermWeights(group["tokens"], self.min_df, self.shortest, self.longest)
 
 
 STORY_TERMS = TermRule()
@@ -108,7 +108,7 @@ def fit_vocabulary(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_
         fitted = rule.weigh(group)
         constants = {"n_docs": np.int64(len(group)), "hub": np.int32(0)}
         columns = {name: np.full(len(fitted.idf), value) for name, value in constants.items()}
-        yield {"term": fitted.names, "doc_freq": fitted.doc_freq, "idf": fitted.idf, **columns}
+        yield {"term": fitted.names(), "doc_freq": fitted.doc_freq, "idf": fitted.idf, **columns}
 
     small, large = split_documents(tokens, by)
     columns = "term STRING, doc_freq BIGINT, n_docs BIGINT, idf DOUBLE, hub INT"
@@ -161,7 +161,7 @@ def fit_tfidf(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_TERMS
 
     def weigh(group: pa.Table) -> Iterator[dict]:
         fitted = rule.weigh(group)
-        yield {"row": fitted.doc, "term": fitted.names.take(fitted.term), "weight": fitted.weight}
+        yield {"row": fitted.doc, "term": fitted.names().take(fitted.term), "weight": fitted.weight}
 
     small, large = split_documents(tokens, by)
     keep = [name for name in document_key(tokens) if name not in by]
