@@ -148,6 +148,7 @@ def cluster_documents(
     """Cluster each group's documents by their ``nouns``, adding ``cluster_id`` and ``member_kind``.
 
     The columns ``order`` identify a document within its group, and say which core is first.
+    Articles without a noun are left out.
     """
     keep = [name for name in documents.columns if keep_nouns or name != "nouns"]
     return cluster_tokens(tokenize(documents, *keep), by, order, rule)

@@ -36,10 +36,9 @@ def measure_density(tile: Tile, grid: Grid, approximate: bool = False) -> list[D
     """Compare a tile's vectors once, and digest the pairs under every setting."""
     densities = [Density(tile, min_samples) for _, min_samples in grid]
     keys_for = key_threshold(_loosest(grid), approximate)
-    for a, b, similarity in tile.pairs(_loosest(grid) - TOLERANCE, keys_for):
+    for a, b, similarity in tile.blocks(_loosest(grid) - TOLERANCE, keys_for):
         for (eps, _), density in zip(grid, densities):
-            near = similarity >= 1 - eps - TOLERANCE
-            density.add(a[near], b[near])
+            density.add(a, b, similarity >= 1 - eps - TOLERANCE)
     return densities
 
 

@@ -13,7 +13,8 @@ _BLOCK_ROWS = 40
 _BLOCK_CELLS = 2**18
 _SLACK = 1e-7
 
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some rows, some other rows, and the matrix of their similarities.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +138,13 @@ class Tile:
             undecided, at = undecided[~shared], at[~shared] + 1
         return owns
 
-    def pairs(
+    def blocks(
         self, threshold: float, key_threshold: float | None = None, owned_only: bool = False
-    ) -> Iterator[Pairs]:
-        """Probe rows, target rows and similarities of pairs that reach ``threshold``, in blocks.
+    ) -> Iterator[Block]:
+        """Blocks that hold, once, each pair of a probe and a target that reaches ``threshold``.
 
         Only rows with a key in common are multiplied. Several tasks may meet the same pair;
-        with ``owned_only`` just one of them reports it.
+        with ``owned_only`` all but one of them give it a similarity of 0.
         """
         key_row, key_term, key_rest = self._keys(key_threshold or threshold)
         rows = self._arrange(key_row, key_term)
@@ -173,12 +174,11 @@ class Tile:
                 places = candidates[start : start + step]
                 targets = self._dense(rows[places], columns, width)
                 similarity = probes @ targets.T
-                earlier = places < np.arange(low, high)[:, None]
-                i, j = np.nonzero((similarity >= threshold) & earlier)
+                similarity *= places < np.arange(low, high)[:, None]
                 if owned_only:
-                    owns = self._owns(block[i], j, targets, columns)
-                    i, j = i[owns], j[owns]
-                yield block[i], rows[places[j]], similarity[i, j]
+                    i, j = np.nonzero(similarity >= threshold)
+                    similarity[i, j] *= self._owns(block[i], j, targets, columns)
+                yield block, rows[places], similarity
             columns[terms] = 0
 
 
@@ -199,13 +199,23 @@ class Density:
     def is_core(self) -> np.ndarray:
         return self._reach >= self._min_samples
 
-    def add(self, a: np.ndarray, b: np.ndarray) -> None:
-        self._reach += np.bincount(a, self._tile.copies[b], self._tile.size)
-        self._reach += np.bincount(b, self._tile.copies[a], self._tile.size)
-        core = self.is_core()
-        dense = core[a] & core[b]
-        unite(self._root, a[dense], b[dense])
-        self._loose.append(np.stack([a[~dense], b[~dense]]))
+    def add(self, a: np.ndarray, b: np.ndarray, near: np.ndarray) -> None:
+        """Take in the pairs of rows ``a[i]`` and ``b[j]`` for which ``near[i, j]`` holds."""
+        used = near.any(axis=0)
+        if not used.any():
+            return
+        b, near, root, copies = b[used], near[:, used], self._root, self._tile.copies
+        self._reach[a] += near @ copies[b]
+        self._reach[b] += copies[a] @ near
+        core_a, core_b = (self._reach[rows] >= self._min_samples for rows in (a, b))
+        dense = near & core_a[:, None] & core_b
+        # One link per row settles most of a mass of near-copies before its pairs are listed.
+        linked = dense.any(axis=1)
+        unite(root, a[linked], b[dense.argmax(axis=1)[linked]])
+        i, j = np.nonzero(dense & (root[a][:, None] != root[b]))
+        unite(root, a[i], b[j])
+        i, j = np.nonzero(near & ~dense)
+        self._loose.append(np.stack([a[i], b[j]]))
 
     def _smallest_ids(self) -> np.ndarray:
         smallest = self._tile.ids.copy()
@@ -242,25 +252,31 @@ def best_matches(tile: Tile, threshold: float, k: int, decimals: int, mutual: bo
 
     With ``mutual`` each target is also given its best probes.
     """
-    kth_score, kth_id = np.zeros(tile.size), np.zeros(tile.size, np.int64)
+    floor, tie = np.full(tile.size, threshold), 10.0**-decimals
     found, pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
 
-    def keep_best() -> tuple[Pairs, np.ndarray]:
+    def keep_best() -> tuple[tuple, np.ndarray]:
         a, b, similarity = map(np.concatenate, zip(*found))
-        score = similarity.round(decimals)
-        order = np.lexsort((tile.ids[b], -score, a))
+        order = np.lexsort((tile.ids[b], -similarity.round(decimals), a))
         rank = np.arange(len(order)) - np.searchsorted(a[order], a[order]) + 1
         kth, best = order[rank == k], order[rank <= k]
-        kth_score[a[kth]], kth_id[a[kth]] = score[kth], tile.ids[b[kth]]
+        floor[a[kth]] = np.maximum(similarity[kth] - tie, threshold)
         return (a[best], b[best], similarity[best]), rank[rank <= k]
 
-    for one, other, similarity in tile.pairs(threshold):
-        score = similarity.round(decimals)
-        for a, b in ((one, other), (other, one)) if mutual else ((one, other),):
-            better = (score > kth_score[a]) | ((score == kth_score[a]) & (tile.ids[b] < kth_id[a]))
-            found.append((a[better], b[better], similarity[better]))
-            pending += better.sum()
-        if pending > 4 * k * tile.size:
+    def shortlist(a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> tuple:
+        hopeful, by_id = similarity.max(axis=1) >= floor[a], np.argsort(tile.ids[b])
+        a, b, similarity = a[hopeful], b[by_id], similarity[hopeful][:, by_id]
+        score, each = similarity.round(decimals) * (similarity >= threshold), np.arange(len(a))
+        for _ in range(k):
+            score[each, score.argmax(axis=1)] = -1
+        i, j = np.nonzero((score < 0) & (similarity >= floor[a][:, None]))
+        return a[i], b[j], similarity[i, j]
+
+    for probes, targets, block in tile.blocks(threshold):
+        for view in ((probes, targets, block), (targets, probes, block.T))[: 1 + mutual]:
+            found.append(shortlist(*view))
+            pending += len(found[-1][0])
+        if pending > 2 * k * tile.size:
             found, pending = [keep_best()[0]], 0
     (a, b, similarity), rank = keep_best()
     return {"id": tile.ids[a], "other_id": tile.ids[b], "similarity": similarity, "match_rank": rank}

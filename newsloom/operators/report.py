@@ -18,7 +18,6 @@ from newsloom.operators.clustering import LOOSE, NOISE, StoryRule, cluster_docum
 from newsloom.operators.nouns import AnalyzerFactory, analyzer_nouns, extract_nouns
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.press import press_lookup
-from newsloom.operators.tfidf import drop_empty_nouns
 
 CRAWL_ORDER = ["page_offset", "fetch_id", "item_pos"]
 
@@ -101,7 +100,7 @@ def clustered_report(
     order = ["seq"] if "seq" in items.columns else CRAWL_ORDER
     articles = _with_text_dates(enrich_items(items, directory, date_rule, analyzer))
     needed = {"spec_id", *order, *CLUSTERED_COLUMNS}
-    documents = drop_empty_nouns(articles).select(*(c for c in articles.columns if c in needed))
+    documents = articles.select(*(c for c in articles.columns if c in needed))
     clustered = cluster_documents(documents, order=order, rule=story_rule, keep_nouns=True)
     return report_order(clustered, order).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
 

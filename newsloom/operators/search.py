@@ -1,21 +1,15 @@
-"""Many substring searches over the whole article archive in one job.
-
-Searches and articles both grow, so they meet in equi-joins. Equal term lists are evaluated once,
-as one *query*. Each query gets an *anchor*, a short piece of a required term; articles are cut
-into pieces of the same widths, and only an article that holds a query's anchor is tested.
-"""
+"""The searches of all job sheets, answered from the article archive in one job."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.functions.text import occurrences
-from newsloom.operators.ordering import Order, first_row, top_n
+from newsloom.operators.matching import as_query, matcher_for
+from newsloom.operators.ordering import Order, top_n
 from newsloom.operators.sheets import NEWEST_FIRST, OLDEST_FIRST, PAGE_SIZE, result_limit
 from newsloom.scratch import broadcast_if_small, materialize
 
-ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
-
 SOURCE_KEY = ["src_spec_id", "seq"]
 
 # BM25 (Robertson and Zaragoza, 2009) with its usual constants; a hit in the title counts double.
@@ -34,30 +28,15 @@ def date_range_filter(articles: DataFrame, specs: DataFrame) -> DataFrame:
     return articles.join(ranges, "spec_id").where(in_date_range()).select(*articles.columns)
 
 
-def searchable(articles: DataFrame, *keep: str) -> DataFrame:
-    """Distinct articles as a stored corpus: their key, lower-case ``text`` and ``pub_date``."""
+def searchable(articles: DataFrame, *keep: str | Column) -> DataFrame:
+    """Distinct articles as a corpus: their key, lower-case ``text`` and ``pub_date``."""
     title, snippet = (F.coalesce(name, F.lit("")) for name in ("title", "snippet_raw"))
-    return materialize(
-        articles.select(
-            F.col("spec_id").alias("src_spec_id"),
-            "seq",
-            F.lower(F.concat(title, F.lit(" "), snippet)).alias("text"),
-            item_pub_date().alias("pub_date"),
-            *keep,
-        )
-    )
-
-
-def as_query(required: Column | str, excluded: Column | str | None = None) -> Column:
-    """Term lists in a canonical form, so that equal searches are equal values."""
-
-    def canonical(terms: Column | str) -> Column:
-        return F.sort_array(F.array_distinct(F.transform(terms, lambda term: F.lower(term))))
-
-    nothing = F.array().cast("array<string>")
-    return F.struct(
-        canonical(required).alias("required"),
-        (nothing if excluded is None else canonical(excluded)).alias("excluded"),
+    return articles.select(
+        F.col("spec_id").alias("src_spec_id"),
+        "seq",
+        F.lower(F.concat(title, F.lit(" "), snippet)).alias("text"),
+        item_pub_date().alias("pub_date"),
+        *keep,
     )
 
 
@@ -66,43 +45,8 @@ def with_queries(specs: DataFrame) -> DataFrame:
     return materialize(specs.withColumn("query", as_query("include_terms", "exclude_terms")))
 
 
-def anchor_queries(queries: DataFrame) -> DataFrame:
-    """Each distinct ``query`` with an ``anchor``: its widest piece that the fewest others have."""
-    length = F.length("term")
-    width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= length))
-    pieces = materialize(
-        queries.select("query")
-        .distinct()
-        .withColumn("term", F.explode("query.required"))
-        .withColumn("width", width)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), length - F.col("width") + 1)))
-        .select("query", "width", F.substr("term", "start", "width").alias("anchor"))
-    )
-    counted = pieces.join(broadcast_if_small(pieces.groupBy("anchor").count()), "anchor")
-    best = first_row(counted, ["query"], [F.desc("width"), "count", "anchor"])
-    return materialize(best.drop("count"))
-
-
-def _pieces(text: str, width: int) -> Column:
-    if width == 0:
-        return F.lit([""])
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
-
-
-def match_queries(corpus: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The corpus rows once for each ``query`` whose required terms they hold and excluded lack."""
-    widths = anchored.select(F.collect_set("width")).first()[0] or [0]
-    anchors = broadcast_if_small(anchored)
-    pieces = F.explode(F.concat(*(_pieces("text", width) for width in widths))).alias("anchor")
-    held = corpus.select(*SOURCE_KEY, pieces).join(anchors, "anchor", "left_semi").distinct()
-    text = F.col("text")
-    return (
-        corpus.join(held.hint("merge"), SOURCE_KEY)
-        .join(anchors, "anchor")
-        .where(F.forall("query.required", lambda term: text.contains(term)))
-        .where(~F.exists("query.excluded", lambda term: text.contains(term)))
-        .select("query", *corpus.columns)
-    )
+def _matches(corpus: DataFrame, queries: DataFrame) -> DataFrame:
+    return matcher_for(queries).match(corpus, SOURCE_KEY)
 
 
 def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
@@ -116,7 +60,7 @@ def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
 def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Every search (``spec_id``) with every article that it matches, whoever fetched the article."""
     searches = with_queries(specs)
-    matches = match_queries(searchable(articles, *keep), anchor_queries(searches))
+    matches = _matches(searchable(articles, *keep), searches)
     return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
 
 
@@ -138,7 +82,7 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_mode: Order, order:
 def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Each search's first pages: newest or oldest first as it asks, else in source order."""
     searches = with_queries(specs.where(result_limit() > 0))
-    matches = match_queries(searchable(articles, *keep), anchor_queries(searches))
+    matches = _matches(searchable(articles, *keep), searches)
     mode, day = F.col("sort_mode"), F.unix_date("pub_date")
     by_day = F.when(mode == NEWEST_FIRST, -day).when(mode == OLDEST_FIRST, day).asc_nulls_last()
     return _first_pages(matches, searches, [by_day], SOURCE_KEY)
@@ -147,8 +91,8 @@ def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame
 def _term_weights(corpus: DataFrame, searches: DataFrame, n_articles: int) -> DataFrame:
     """Per query, its required terms with their BM25 inverse document frequencies."""
     terms = searches.select("query", F.explode("query.required").alias("term")).distinct()
-    alone = anchor_queries(terms.select(as_query(F.array("term")).alias("query")))
-    counts = match_queries(corpus, alone).groupBy(F.col("query.required")[0].alias("term")).count()
+    alone = terms.select(as_query(F.array("term")).alias("query"))
+    counts = _matches(corpus, alone).groupBy(F.col("query.required")[0].alias("term")).count()
     idf = F.log1p((n_articles - F.col("count") + 0.5) / (F.col("count") + 0.5))
     return (
         terms.join(broadcast_if_small(counts), "term")
@@ -160,7 +104,7 @@ def _term_weights(corpus: DataFrame, searches: DataFrame, n_articles: int) -> Da
 def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Each search's first pages by BM25 ``score``, with statistics from the whole archive."""
     searches = with_queries(specs.where(result_limit() > 0))
-    corpus = searchable(articles.withColumn("heading", F.lower("title")), "heading", *keep)
+    corpus = materialize(searchable(articles, F.lower("title").alias("heading"), *keep))
     n_articles, mean_length = corpus.select(F.count("*"), F.avg(F.length("text"))).first()
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.length("text") / F.lit(mean_length))
 
@@ -170,7 +114,7 @@ def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataF
         return score + weighted["idf"] * hits * (BM25_K1 + 1) / (hits + saturation)
 
     scored = (
-        match_queries(corpus, anchor_queries(searches))
+        _matches(corpus, searches)
         .join(broadcast_if_small(_term_weights(corpus, searches, n_articles)), "query")
         .withColumn("score", F.aggregate("term_weights", F.lit(0.0), add_term))
         .drop("term_weights", "heading")
@@ -190,7 +134,7 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     }
     named = [F.struct(F.lit(k).alias("step"), query.alias("query")) for k, query in steps.items()]
     asked = materialize(specs.select("*", F.inline(F.array(*named))))
-    matches = match_queries(searchable(articles), anchor_queries(asked))
+    matches = _matches(searchable(articles), asked)
     per_day = matches.groupBy("query", "pub_date").count()
 
     def total(counted: Column) -> Column:

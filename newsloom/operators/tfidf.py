@@ -18,10 +18,12 @@ from newsloom import settings
 from newsloom.functions.terms import tfidf_tokens, word_ngrams
 from newsloom.operators.groups import map_groups, split_by_load
 from newsloom.operators.kernels import TermWeights
-from newsloom.scratch import broadcast_if_small, materialize, tasks_for
+from newsloom.scratch import broadcast_if_small, materialize, spread
 
-# A document counts as this many tokens at least, so one limit bounds documents and tokens.
-_DOCUMENT_LOAD = 64
+# A group is small up to this many tokens per vector of a tile: about a million by default.
+# Every document counts as some tokens at least, so the same limit bounds their number.
+_TOKENS_PER_TILE_ROW = 128
+_LEAST_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,20 @@ def smooth_idf(n_docs: Column, doc_freq: Column) -> Column:
     return F.log((n_docs + 1) / (doc_freq + 1)) + 1
 
 
+def _has_noun() -> Column:
+    return F.exists("nouns", lambda noun: noun.isNotNull())
+
+
 def drop_empty_nouns(articles: DataFrame) -> DataFrame:
     """Keep the articles that have a noun. Only these are documents and count towards IDF."""
-    return articles.where(F.exists("nouns", lambda noun: noun.isNotNull()))
+    return articles.where(_has_noun())
 
 
-def tokenize(documents: DataFrame, *keep: str | Column) -> DataFrame:
-    """The columns ``keep`` and each document's ``tokens``."""
-    return documents.select(*keep, tfidf_tokens("nouns").alias("tokens"))
+def tokenize(articles: DataFrame, *keep: str | Column) -> DataFrame:
+    """The columns ``keep`` and each document's ``tokens``; articles without a noun are left out."""
+    # A filter would be pushed below the extraction of the nouns, which would then run twice.
+    tokens = F.explode(F.when(_has_noun(), F.array(tfidf_tokens("nouns"))))
+    return articles.select(*keep, tokens.alias("tokens"))
 
 
 def document_key(tokens: DataFrame) -> list[str]:
@@ -69,22 +77,22 @@ def split_documents(tokens: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Da
 
     Without group columns there is one group, the whole archive, which is never taken as small.
     """
-    tokens = materialize(tokens)
-    limit = settings.tile_size(tokens.sparkSession) * _DOCUMENT_LOAD if by else 0
-    small, large = split_by_load(tokens, by, F.greatest(F.size("tokens"), F.lit(_DOCUMENT_LOAD)), limit)
-    return small, None if large is None else large.repartition(tasks_for(tokens))
+    limit = settings.tile_size(tokens.sparkSession) * _TOKENS_PER_TILE_ROW if by else 0
+    return split_by_load(tokens, by, F.greatest(F.size("tokens"), F.lit(_LEAST_TOKENS)), limit)
 
 
 def count_documents(tokens: DataFrame, by: Sequence[str], rule: TermRule) -> DataFrame:
-    """`fit_vocabulary` by aggregation, for groups of any size. ``tokens`` is read twice.
+    """`fit_vocabulary` by aggregation, for groups of any size.
 
     A row with a ``copies`` column counts as that many documents.
     """
-    tokens = tokens if "copies" in tokens.columns else tokens.withColumn("copies", F.lit(1))
-    sizes = tokens.groupBy(*by).agg(F.sum("copies").alias("n_docs"))
+    tokens = materialize(tokens)
+    copies = F.col("copies") if "copies" in tokens.columns else F.lit(1)
+    sizes = tokens.groupBy(*by).agg(F.sum(copies).alias("n_docs"))
     terms = F.array_distinct(word_ngrams(F.col("tokens"), rule.shortest, rule.longest))
     frequent = (
-        tokens.withColumn("hub", F.hash("tokens"))
+        spread(tokens)
+        .withColumns({"hub": F.hash("tokens"), "copies": copies})
         .select(*by, "copies", "hub", F.explode(terms).alias("term"))
         .groupBy(*by, "term")
         .agg(F.sum("copies").alias("doc_freq"), F.min("hub").alias("hub"))
@@ -130,7 +138,8 @@ def count_terms(
     """
     key, start, length = document_key(tokens), F.col("_before") + 1, F.col("_length")
     return (
-        tokens.select("*", F.posexplode("tokens").alias("_before", "_token"))
+        spread(tokens)
+        .select("*", F.posexplode("tokens").alias("_before", "_token"))
         .withColumn("_length", F.explode(F.sequence(F.lit(rule.shortest), F.lit(rule.longest))))
         .where(F.col("_before") + length <= F.size("tokens"))
         .select(*key, F.array_join(F.slice("tokens", start, length), " ").alias("term"))
@@ -168,4 +177,5 @@ def fit_tfidf(tokens: DataFrame, by: Sequence[str], rule: TermRule = STORY_TERMS
     weights = map_groups(small, by, weigh, "term STRING, weight DOUBLE", keep)
     if large is None:
         return weights
+    large = materialize(large)
     return weights.unionByName(tfidf(large, count_documents(large, by, rule), by, rule))

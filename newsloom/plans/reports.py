@@ -11,7 +11,6 @@ from newsloom.operators import counts, extraction, report, search, sheets
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule, cluster_documents
 from newsloom.operators.nouns import AnalyzerFactory, extract_nouns
 from newsloom.operators.press import press_lookup
-from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.exports import Export
@@ -26,7 +25,7 @@ def _new_run(
     return ReportStore(spark, output_path(spark, out_dir, name)).new_run(run_id)
 
 
-def write_report_bundle(run: Run, clustered_report: DataFrame) -> None:
+def _write_bundle(run: Run, clustered_report: DataFrame) -> None:
     """Write a report's articles, their keyword counts and their word-cloud weights."""
     articles = run.write("articles", clustered_report)
     keywords = run.write("keywords", counts.keyword_rank(articles))
@@ -45,7 +44,7 @@ def _run_news_report(
     items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
     with _new_run(spark, out_dir, "news_report", run_id) as run:
-        write_report_bundle(run, articles)
+        _write_bundle(run, articles)
     return run
 
 
@@ -129,7 +128,7 @@ def job_sheet_run(
     items, directory = extraction.list_items(pages), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
     with _new_run(spark, out_dir, "job_sheet_run", run_id) as run:
-        write_report_bundle(run, articles)
+        _write_bundle(run, articles)
         index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
         return run.write("index", index)
 
@@ -145,7 +144,7 @@ def archive_search_report(
     fields = ("title", "link", "press_raw", "snippet_raw")
     hits = search.search_top_n(read_articles(spark, data_dir), inputs.searches(spark, data_dir), *fields)
     articles = (
-        press_lookup(drop_empty_nouns(extract_nouns(hits)), inputs.directory(spark, data_dir))
+        press_lookup(extract_nouns(hits), inputs.directory(spark, data_dir))
         .withColumn("snippet", clean_snippet("snippet_raw"))
         .drop("press_raw", "snippet_raw")
     )

@@ -67,7 +67,7 @@ def approx_story_clusters(spark: SparkSession, data_dir: str, rule: StoryRule =
 def title_clusters(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
     """Group extracted articles by headline, which also works where summaries are missing."""
     headlines = extract_nouns(read_articles(spark, data_dir).select(*ARTICLE_KEY, "title"), "title")
-    clustered = clustering.cluster_documents(drop_empty_nouns(headlines), rule=rule)
+    clustered = clustering.cluster_documents(headlines, rule=rule)
     return clustered.drop("member_kind")
 
 

@@ -100,6 +100,12 @@ def tasks_for(table: DataFrame) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Store ``df`` and deal its rows out evenly, ahead of a step that multiplies them."""
+    table = materialize(df)
+    return table.repartition(tasks_for(table))
+
+
 def broadcast_if_small(df: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Prepare the lookup side of a join: store it, measure it, and broadcast it only if small.
 

@@ -25,14 +25,16 @@ def replay_table(
 ) -> DataFrame:
     """An archived table as a stream of several batches, to backfill a stream's results.
 
-    The rows are dealt out unchanged, once, into enough files in ``inbox`` to keep every core busy
-    in every batch. A replay that is started again resumes on the same files.
+    The rows are copied unchanged, once and in order of arrival, into enough files in ``inbox`` to
+    keep every core busy in every batch. A replay that is started again resumes on the same files.
     """
     versions = Versions(spark, inbox)
     if versions.latest() is None:
         n_files = batches * spark.sparkContext.defaultParallelism
+        rows = read_table(spark, data_dir, table)
+        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
         with versions.publish() as folder:
-            read_table(spark, data_dir, table).repartition(n_files).write.parquet(folder)
+            rows.repartitionByRange(n_files, "stored_at", *ids).write.parquet(folder)
     folder = versions.latest().path
     n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
     return read_arrivals(spark, folder, table, math.ceil(n_files / batches))

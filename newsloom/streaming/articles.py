@@ -14,12 +14,12 @@ from newsloom.operators import search
 from newsloom.operators.clustering import LOOSE, StoryRule, cluster_documents
 from newsloom.operators.counts import CLOUD_WORDS, by_frequency, cloud_weights, keyword_frequency
 from newsloom.operators.extraction import extract_articles
-from newsloom.operators.ordering import first_row
+from newsloom.operators.matching import matcher_for
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.scratch import broadcast_if_small, materialize
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.streaming.sinks import AppendTable, UpsertTable
+from newsloom.streaming.sinks import AppendTable, UpsertTable, keep_all, latest_batch_wins
 
 
 class ArticleIngest:
@@ -60,11 +60,11 @@ class SearchAlerts:
 
     def start(self, articles: DataFrame, specs: DataFrame, every: str | None = None) -> StreamingQuery:
         searches = search.with_queries(specs)
-        anchored = search.anchor_queries(searches)
+        matcher = matcher_for(searches)
 
         def hits(batch: DataFrame, _: int) -> DataFrame:
-            corpus = search.searchable(batch, "link", "crawled_at", "title")
-            found = search.for_searches(search.match_queries(corpus, anchored), searches)
+            corpus = materialize(search.searchable(batch, "link", "crawled_at", "title"))
+            found = search.for_searches(matcher.match(corpus, search.SOURCE_KEY), searches)
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
             return self._add_up(found.withColumns({"first": first, "n_sightings": F.lit(1)}))
 
@@ -79,41 +79,52 @@ class SearchAlerts:
 class WindowVolume:
     """Articles, distinct links and distinct publishers per keyword over a sliding day.
 
-    Each of the three is a count of distinct facts about a window. The stream's state lets a fact
-    through once, so a batch only adds to the stored counts, of old windows too.
+    Distinct counts cannot be added up, so articles are kept, pre-aggregated by slide, and every
+    window that a batch touches is counted afresh, however old it is.
     """
 
+    SIGHTINGS = "keyword STRING, slot TIMESTAMP_NTZ, link STRING, press_name STRING, count BIGINT"
     SCHEMA = """
         keyword STRING, window_start TIMESTAMP_NTZ, n_articles BIGINT, n_links BIGINT,
-        n_publishers BIGINT"""
-    COUNTS = ("n_articles", "n_links", "n_publishers")
-
-    def __init__(
-        self, spark: SparkSession, root: str, length: str = "24 hours", slide: str = "6 hours"
-    ):
-        self._table = UpsertTable(spark, root, self.SCHEMA, self._add_up)
-        self._length, self._slide = length, slide
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in self.COUNTS)
-        return counts.groupBy("keyword", "window_start").agg(*totals)
-
-    def start(self, articles: DataFrame, every: str | None = None) -> StreamingQuery:
-        facts = F.array(
-            F.concat_ws("/", *ARTICLE_KEY), F.nullif("link", F.lit("")), clean_press_name("press_raw")
+        n_publishers BIGINT, batch_id BIGINT"""
+    KEY = ["keyword", "window_start"]
+
+    def __init__(self, spark: SparkSession, root: str, slide_hours: int = 6, slides: int = 4):
+        self._sightings = UpsertTable(spark, f"{root}/sightings", self.SIGHTINGS, keep_all)
+        self._counts = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(self.KEY))
+        self._slide, self._length = f"{slide_hours} hours", f"{slide_hours * slides} hours"
+
+    def _in_windows(self, sightings: DataFrame) -> DataFrame:
+        return sightings.withColumn("window_start", F.window("slot", self._length, self._slide).start)
+
+    def _recount(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = batch.groupBy(
+            "keyword",
+            F.window("crawled_at", self._slide).start.alias("slot"),
+            F.when(is_filled("link"), F.col("link")).alias("link"),
+            clean_press_name("press_raw").alias("press_name"),
         )
-        window = F.window("crawled_at", self._length, self._slide)
-        new_facts = (
-            articles.select("keyword", "crawled_at", F.posexplode(facts).alias("kind", "fact"))
-            .where(F.col("fact").isNotNull())
-            .select("keyword", window["start"].alias("window_start"), "kind", "fact")
-            .dropDuplicates()
+        arrived = materialize(arrived.count())
+        self._sightings.upsert(arrived, batch_id)
+        touched = broadcast_if_small(self._in_windows(arrived).select(*self.KEY).distinct())
+        return (
+            self._in_windows(self._sightings.read())
+            .join(touched, self.KEY, "left_semi")
+            .groupBy(*self.KEY)
+            .agg(
+                F.sum("count").alias("n_articles"),
+                F.count_distinct("link").alias("n_links"),
+                F.count_distinct("press_name").alias("n_publishers"),
+                F.lit(batch_id).alias("batch_id"),
+            )
         )
-        ones = {name: (F.col("kind") == at).cast("bigint") for at, name in enumerate(self.COUNTS)}
-        return self._table.start(new_facts.withColumns(ones), every=every)
+
+    def start(self, articles: DataFrame, every: str | None = None) -> StreamingQuery:
+        needed = articles.select(*ARTICLE_KEY, "keyword", "crawled_at", "link", "press_raw")
+        return self._counts.start(needed.dropDuplicates(ARTICLE_KEY), self._recount, every)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._counts.read().drop("batch_id")
 
 
 class CloudWeights:
@@ -152,14 +163,10 @@ class StoryLabels:
     SCHEMA = "spec_id BIGINT, seq BIGINT, cluster_id INT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rule: StoryRule = LOOSE):
-        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS, lambda rows: rows)
-        self._labels = UpsertTable(spark, root, self.SCHEMA, self._newest)
+        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS, keep_all)
+        self._labels = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(ARTICLE_KEY))
         self._rule = rule
 
-    @staticmethod
-    def _newest(labels: DataFrame) -> DataFrame:
-        return first_row(labels, ARTICLE_KEY, [F.desc("batch_id")])
-
     def _relabel(self, batch: DataFrame, batch_id: int) -> DataFrame:
         batch = materialize(batch)
         self._documents.upsert(batch, batch_id)

@@ -4,13 +4,15 @@ No job uses a watermark: pages arrive days late and none may be dropped. State t
 with the stream, so it lives in RocksDB unless the session names another state store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from newsloom import files, settings
+from newsloom.operators.ordering import first_row
 from newsloom.scratch import scratch_scope
 from newsloom.sources.versions import Version, Versions
 
@@ -21,11 +23,22 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _FULL, _BATCH = "full", "batch_"
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge of an `UpsertTable` that only grows."""
+    return rows
+
+
+def latest_batch_wins(key: Sequence[str]) -> Step:
+    """The merge of an `UpsertTable` whose rows are replaced by those with a higher ``batch_id``."""
+    return lambda rows: first_row(rows, key, [F.desc("batch_id")])
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None):
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with settings.with_defaults(spark, _STATE_STORE):

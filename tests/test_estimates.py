@@ -12,7 +12,7 @@ from tests.support.tables import run_sql
 @pytest.fixture(params=["whole", "tiled"])
 def either_way(request, limits):
     if request.param == "tiled":
-        limits(tile_size=96)
+        limits(tile_size=32)
 
 
 def test_approximate_pairs_are_true_and_nearly_complete(spark, sample_dir, either_way):
