@@ -21,7 +21,7 @@ from newsloom.plans import (
 from newsloom.session import build_session
 from newsloom.sources.versions import output_path, publish_table
 
-_MODULES = (reports, crawl, cleaning, monitoring, searching, trends, terms, stories, models, streams)
+_PLANS = (reports, crawl, cleaning, monitoring, searching, trends, terms, stories, models, streams)
 _FOLDERS = ("spark", "data_dir", "out_dir")
 
 
@@ -29,7 +29,7 @@ def jobs() -> dict[str, Callable]:
     """Every job by name: the public functions of `newsloom.plans`."""
     return {
         name: job
-        for module in _MODULES
+        for module in _PLANS
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -46,6 +46,11 @@ def compact_date(day: Column | str) -> Column:
     return F.replace(F.to_date(day).cast("string"), F.lit("-"))
 
 
+def month_of(moment: Column | str) -> Column:
+    """The first day of the month of a date or timestamp."""
+    return F.trunc(F.to_date(moment), "month")
+
+
 def date_span(info_spans: Column | str) -> Column:
     """The label that holds an item's date: the second if there are several, else the first."""
     return F.get(info_spans, F.when(F.size(info_spans) > 1, 1).otherwise(0))

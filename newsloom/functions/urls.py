@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import strip
+
 
 def query_string(include_terms: Column | str, exclude_terms: Column | str) -> Column:
     """The portal's query syntax, such as ``" +은행 +횡령 -광고"``, leading space included."""
@@ -23,6 +25,17 @@ def with_query(base_url: str, parameters: dict[str, Column]) -> Column:
     return F.concat(F.lit(base_url + separator), F.concat_ws("&", *pairs))
 
 
+def canonical_link(link: Column | str) -> Column:
+    """A key under which spellings of one address meet.
+
+    It ignores padding, case, the scheme, a leading ``www.``, the fragment, ``utm_`` tracking
+    parameters and a final slash.
+    """
+    bare = F.regexp_replace(F.lower(strip(link)), r"(?s)#.*|\A(?:https?://)?(?:www\.)?", "")
+    untracked = F.regexp_replace(bare, r"(?<=[?&])utm_[^&]*&?", "")
+    return F.regexp_replace(untracked, r"/?[?&]?\z", "")
+
+
 def url_param(url: Column | str, name: str) -> Column:
     """The first non-empty value of a query parameter, decoded; null if there is none.
 

@@ -101,7 +101,7 @@ def _cluster_small(
         tile = group_tile(group.select(["tokens"]).take(row), rule.terms, np.arange(len(row)))
         (found,) = measure_density(tile, rule.grid(), rule.approximate)
         cluster_id = found.clusters()
-        kind = pa.array(["noise", "border", "core"]).take(found.is_core() + (cluster_id > NOISE) * 1)
+        kind = np.select([found.is_core(), cluster_id > NOISE], ["core", "border"], "noise")
         yield {"row": row, "cluster_id": cluster_id, "member_kind": kind}
 
     keep = [name for name in document_key(tokens) if name not in by]
@@ -123,8 +123,9 @@ def _cluster_large(
         numbered = number_rows(tokens, by, _id=order)
     documents = numbered.select(*by, F.col("_id").alias("id"), "tokens")
     texts = materialize(collapse_copies(documents, by, ["tokens"]))
-    labels = texts.join(_number_clusters(_cluster_texts(texts, by, rule, rule.grid()), by), [*by, "id"])
-    by_text = broadcast_if_small(labels.select(*by, fingerprint("tokens"), "cluster_id", "member_kind"))
+    labels = _number_clusters(_cluster_texts(texts, by, rule, rule.grid()), by)
+    named = texts.select(*by, "id", fingerprint("tokens"))
+    by_text = broadcast_if_small(named.join(labels, [*by, "id"]).drop("id"))
     keyed = tokens.select(*document_key(tokens), fingerprint("tokens"))
     return attach_clusters(keyed, by_text, [*by, "fingerprint"]).drop("fingerprint")
 
@@ -135,7 +136,9 @@ def cluster_tokens(
     """`cluster_documents` for tokenized documents; ``tokens`` gives way to the labels."""
     small, large = split_documents(tokens, by)
     labelled = _cluster_small(small, by, order, rule)
-    return labelled if large is None else labelled.unionByName(_cluster_large(large, by, order, rule))
+    if large is None:
+        return labelled
+    return labelled.unionByName(_cluster_large(large, by, order, rule))
 
 
 def cluster_documents(
@@ -161,7 +164,8 @@ def _cluster_sizes(tokens: DataFrame, by: Sequence[str], grid: Grid, rule: Story
         tile = group_tile(group, rule.terms, group["id"].to_numpy())
         for setting, found in zip(grid, measure_density(tile, grid)):
             cluster_id = found.clusters()
-            size, cores = (np.bincount(cluster_id[m]) for m in (cluster_id > NOISE, found.is_core()))
+            size = np.bincount(cluster_id[cluster_id > NOISE])
+            cores = np.bincount(cluster_id[found.is_core()])
             yield with_setting(setting, {"size": size, "cores": cores})
 
     small, large = split_documents(tokens, by)

@@ -40,7 +40,7 @@ def _contract(edges: DataFrame, by: Sequence[str], step: int) -> tuple[DataFrame
     """Move every node to its best neighbour. Gives the moves, and the edges left between them.
 
     The first step prefers small ids, which folds the stars that callers send. Later steps prefer
-    a fresh hash, which shrinks any graph by a constant share (Bögeholz, Brand and Todor, ICDE 2020).
+    a fresh hash, which shrinks any graph by a constant share (Bögeholz et al., ICDE 2020).
     """
     priority = F.xxhash64("neighbor", F.lit(step)) if step else F.col("neighbor")
     moves = materialize(

@@ -16,7 +16,10 @@ BLOCK_SIZE = 256
 
 
 def _block_pairs(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
-    """``left`` and ``right`` item lists that cover each basket's pairs; null ``right`` is ``left``."""
+    """Lists ``left`` and ``right`` whose combinations are each basket's pairs.
+
+    Where ``right`` is null, the items of ``left`` pair with each other.
+    """
     n_blocks = F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")
     large = members.groupBy(*basket).agg(n_blocks).where(F.col("n_blocks") > 1)
     blocks = materialize(
@@ -29,12 +32,9 @@ def _block_pairs(members: DataFrame, basket: Sequence[str], block_size: int) ->
         "partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     )
     block, partner = F.col("block"), F.col("partner")
-    lower = invited.where(block < partner).select(
-        *basket, F.struct(block.alias("a"), partner.alias("b")).alias("tile"), F.col("items").alias("left")
-    )
-    upper = invited.where(block > partner).select(
-        *basket, F.struct(partner.alias("a"), block.alias("b")).alias("tile"), F.col("items").alias("right")
-    )
+    tiles = invited.withColumn("tile", F.sort_array(F.array(block, partner)))
+    lower = tiles.where(block < partner).select(*basket, "tile", F.col("items").alias("left"))
+    upper = tiles.where(block > partner).select(*basket, "tile", F.col("items").alias("right"))
     alone = blocks.where(F.size("items") > 1).select(*basket, F.col("items").alias("left"))
     across = lower.join(upper.hint("merge"), [*basket, "tile"]).drop("tile")
     return across.unionByName(alone, allowMissingColumns=True)
@@ -76,9 +76,9 @@ def count_pairs(
         .where(F.col("n_both") >= min_count)
     )
     described = F.struct("name", "count")
-    named = counts.join(items.select(*by, F.col("item").alias("one"), described.alias("x")), "one").join(
-        items.select(F.col("item").alias("other"), described.alias("y")), "other"
-    )
+    ones = items.select(*by, F.col("item").alias("one"), described.alias("x"))
+    others = items.select(F.col("item").alias("other"), described.alias("y"))
+    named = counts.join(ones, "one").join(others, "other")
     a, b = F.least("x", "y"), F.greatest("x", "y")
     return named.select(
         *by,

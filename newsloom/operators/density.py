@@ -74,9 +74,8 @@ def _unsettled_crowds(members: DataFrame, strict_links: DataFrame, by: Sequence[
     members = members.join(broadcast_if_small(known), [*by, "id"], "left")
     sizes = members.where(F.col("component").isNotNull()).groupBy(*by, "shard", "component").count()
     largest = first_row(sizes, [*by, "shard"], [F.desc("count"), "component"])
-    return members.join(broadcast_if_small(largest), [*by, "shard", "component"], "left").withColumn(
-        "probe", F.col("count").isNull()
-    )
+    marked = members.join(broadcast_if_small(largest), [*by, "shard", "component"], "left")
+    return marked.withColumn("probe", F.col("count").isNull())
 
 
 def density_links(

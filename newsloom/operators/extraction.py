@@ -115,7 +115,7 @@ def extract_articles(
 
 
 def extract_with_repeats(pages: DataFrame, selectors: Selectors = PORTAL) -> DataFrame:
-    """`extract_articles` without its shuffle, for callers that are indifferent to repeated pages."""
+    """`extract_articles` without its shuffle, for callers to whom repeated pages do no harm."""
     items = F.posexplode(page_items("html", selectors)).alias("item_pos", "item")
     return pages.select("*", items).select("*", "item.*").drop("html", "item")
 

@@ -1,0 +1,70 @@
+"""Single words of the whole archive as MLlib features.
+
+MLlib keeps a dense row per theme or topic and sends it to every task, so the number of features
+has a ceiling. No word is dropped for it: the most common words keep a feature each, and beyond
+the ceiling the rarer ones share the features of the upper half.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from newsloom.operators.ordering import number_rows, top_n
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents
+from newsloom.scratch import broadcast_if_small, materialize, new_path
+
+MAX_FEATURES = 2**18
+SEED = 20240101
+
+# How much a word's commonness counts against it as a label (Sievert and Shirley, 2014).
+_COMMONNESS_PENALTY = 0.4
+
+
+def index_words(tokens: DataFrame, max_features: int) -> tuple[DataFrame, int]:
+    """The vocabulary as a stored table with a ``feature`` per word, and the number of features."""
+    words = count_documents(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf")
+    rank, private = F.col("rank"), max_features // 2
+    shared = private + (rank - private) % (max_features - private)
+    words = materialize(
+        number_rows(words, [], start=0, rank=[F.desc("doc_freq"), "term"]).withColumn(
+            "feature", F.when(rank < private, rank).otherwise(shared).cast("int")
+        )
+    )
+    return words, min(words.count(), max_features)
+
+
+def feature_vectors(entries: DataFrame, key: Sequence[str], value: str, size: int) -> DataFrame:
+    """A stored table with one sparse vector of ``features`` per ``key``.
+
+    They are written in the vector type's own storage layout and read back as vectors, which
+    spares every row a trip through Python.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("feature", "value")))
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        in_order["feature"].alias("indices"),
+        in_order["value"].alias("values"),
+    )
+    rows = (
+        entries.groupBy(*key, "feature")
+        .agg(F.sum(value).cast("double").alias("value"))
+        .groupBy(*key)
+        .agg(sparse.alias("features"))
+    )
+    path = new_path(entries.sparkSession, "features")
+    rows.write.parquet(path)
+    schema = StructType([*rows.select(*key).schema, StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(path)
+
+
+def leading_terms(weights: DataFrame, words: DataFrame, key: str, top: int) -> DataFrame:
+    """Per ``key``, the words that best describe its ``(feature, weight)`` rows."""
+    names = broadcast_if_small(words).where(F.col("rank") == F.col("feature"))
+    telling = F.col("weight") / F.pow("doc_freq", _COMMONNESS_PENALTY)
+    leading = top_n(weights.join(names, "feature"), [key], [telling.desc(), "term"], top, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return leading.groupBy(key).agg(in_order["term"].alias("leading_terms"))

@@ -45,7 +45,7 @@ class TermWeights:
                 example = np.empty(len(frequent), np.int64)
                 example[run] = start
                 number, kept = n_terms + np.cumsum(frequent) - 1, frequent[term]
-                vocabulary = np.stack([example, np.full(len(example), length), doc_freq])[:, frequent]
+                vocabulary = np.stack(np.broadcast_arrays(example, length, doc_freq))[:, frequent]
                 found.append((vocabulary, np.stack([doc, number[term], occurrences])[:, kept]))
                 n_terms += frequent.sum()
             # Only a frequent run can begin a frequent longer one.
@@ -57,7 +57,8 @@ class TermWeights:
         self._example, self._length, self.doc_freq = vocabulary
         self.idf = np.log((1 + n_docs) / (1 + self.doc_freq)) + 1
         rarity = np.argsort(np.argsort(self.doc_freq, kind="stable"))
-        self.doc, self.term, count = entries[:, np.argsort(entries[0] * n_terms + rarity[entries[1]])]
+        order = np.argsort(entries[0] * n_terms + rarity[entries[1]])
+        self.doc, self.term, count = entries[:, order]
         raw = count * self.idf[self.term]
         self.weight = raw / np.sqrt(np.bincount(self.doc, raw * raw))[self.doc]
 
@@ -279,4 +280,5 @@ def best_matches(tile: Tile, threshold: float, k: int, decimals: int, mutual: bo
         if pending > 2 * k * tile.size:
             found, pending = [keep_best()[0]], 0
     (a, b, similarity), rank = keep_best()
-    return {"id": tile.ids[a], "other_id": tile.ids[b], "similarity": similarity, "match_rank": rank}
+    ids = tile.ids
+    return {"id": ids[a], "other_id": ids[b], "similarity": similarity, "match_rank": rank}

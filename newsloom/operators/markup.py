@@ -12,7 +12,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 # The elements that HTML defines as having no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -103,7 +103,7 @@ class Page:
 
     def select(self, selector: Selector) -> list[Element]:
         """The matching elements in document order."""
-        tag, classes, parent_class = selector.tag, frozenset(selector.classes), selector.parent_class
+        tag, classes, parent_class = selector.tag, set(selector.classes), selector.parent_class
         return [
             element
             for element in self._elements

@@ -71,7 +71,8 @@ class AutomatonMatcher:
                 found = [list(everywhere.union(anchor for _, anchor in hit)) for hit in hits]
                 yield pa.array(found, pa.list_(pa.string()))
 
-        return _confirm(corpus.withColumn("anchor", F.explode(find_anchors("text"))), self._anchored)
+        candidates = corpus.withColumn("anchor", F.explode(find_anchors("text")))
+        return _confirm(candidates, self._anchored)
 
 
 class JoinMatcher:

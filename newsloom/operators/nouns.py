@@ -60,7 +60,8 @@ def hangul_analyzer() -> Analyzer:
 
     def nouns(text: str) -> list[str]:
         words = runs.findall(unicodedata.normalize("NFC", text))
-        return [particle.sub("", w) for w in words if not w.endswith(ENDINGS) and w not in PARTICLES]
+        kept = (word for word in words if not word.endswith(ENDINGS) and word not in PARTICLES)
+        return [particle.sub("", word) for word in kept]
 
     return nouns
 
@@ -119,7 +120,8 @@ def _split_by_joins(articles: DataFrame, words: DataFrame, key: Sequence[str], t
         .groupBy(*key)
         .agg(F.flatten(in_order["pieces"]).alias("nouns"))
     )
-    return articles.join(nouns, list(key), "left").withColumn("nouns", F.coalesce("nouns", F.array()))
+    joined = articles.join(nouns, list(key), "left")
+    return joined.withColumn("nouns", F.coalesce("nouns", F.array()))
 
 
 def lexicon_nouns(

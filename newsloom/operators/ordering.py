@@ -33,7 +33,8 @@ def _number_across_tasks(df: DataFrame, by: Sequence[str], order: Order, name: s
         F.count("*").alias("_rows"), F.max("_slot").alias("_last_slot")
     )
     last_position = F.sum("_rows").over(_window(["_group"], ["_range"]))
-    shifts = ranges.select("_group", "_range", (last_position - F.col("_last_slot")).alias("_shift"))
+    shift = (last_position - F.col("_last_slot")).alias("_shift")
+    shifts = ranges.select("_group", "_range", shift)
     return ranged.join(broadcast_if_small(shifts), ["_group", "_range"]).select(
         *df.columns, (F.col("_slot") + F.col("_shift")).alias(name)
     )

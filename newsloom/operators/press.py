@@ -64,20 +64,21 @@ def press_lookup_as_of(articles: DataFrame, entries: DataFrame) -> DataFrame:
     days = F.sequence(F.to_date("fetched_at"), F.to_date(F.coalesce("until", "fetched_at")))
     calendar = terms.select(F.explode(days).alias("day"), "copy_id", "fetched_at", "until")
     last_day = entries.select(F.max(F.to_date("fetched_at"))).scalar()
+    ids = dedup_press(entries, "copy_id")
     at, until = F.col("crawled_at"), F.col("until")
     current = (F.col("fetched_at") <= at) & (until.isNull() | (at < until))
     return (
         articles.withColumn("crawl_day", F.least(F.to_date(at), last_day))
         .withColumn("press_name", clean_press_name("press_raw"))
         .join(broadcast_if_small(calendar), (F.col("crawl_day") == F.col("day")) & current, "left")
-        .join(broadcast_if_small(dedup_press(entries, "copy_id")), ["copy_id", "press_name"], "left")
+        .join(broadcast_if_small(ids), ["copy_id", "press_name"], "left")
         .fillna({"press_id": UNKNOWN_PRESS_ID})
         .select(*articles.columns, "press_name", "copy_id", "press_id")
     )
 
 
 def unknown_publishers(articles: DataFrame, directory: DataFrame) -> DataFrame:
-    """The names that miss the directory, how far they reach, and the ID they would get if trimmed."""
+    """The names that miss the directory, how far they reach, and their ID if they were trimmed."""
     directory = broadcast_if_small(directory)
     trimmed = directory.toDF("trimmed_name", "trimmed_id")
     return (

@@ -69,6 +69,7 @@ def reconcile_pub_dates(articles: DataFrame) -> DataFrame:
             F.count("*").alias("n_sightings"),
         )
         .select(
-            "link", "best.pub_date", "best.label_kind", "earliest_date", "latest_date", "n_sightings"
+            *("link", "best.pub_date", "best.label_kind"),
+            *("earliest_date", "latest_date", "n_sightings"),
         )
     )

@@ -23,7 +23,8 @@ CRAWL_ORDER = ["page_offset", "fetch_id", "item_pos"]
 
 PLAIN_COLUMNS = "crawl_date keyword pub_date press_name title link snippet page_offset".split()
 CLUSTERED_COLUMNS = (
-    "crawl_date pub_date keyword press_id press_name cluster_id title link snippet page_offset nouns"
+    "crawl_date pub_date keyword press_id press_name cluster_id "
+    "title link snippet page_offset nouns"
 ).split()
 
 # The page-wide lists that must be equally long, by the name of their length.
@@ -86,6 +87,13 @@ def plain_report(items: DataFrame) -> DataFrame:
     return reindex(rows, "report_pos", start=1).select("spec_id", "report_pos", *PLAIN_COLUMNS)
 
 
+def _cluster_and_order(articles: DataFrame, order: Sequence[str], rule: StoryRule) -> DataFrame:
+    articles, needed = _with_text_dates(articles), {"spec_id", *order, *CLUSTERED_COLUMNS}
+    documents = articles.select(*(name for name in articles.columns if name in needed))
+    clustered = cluster_documents(documents, order=order, rule=rule, keep_nouns=True)
+    return report_order(clustered, order).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
+
+
 def clustered_report(
     items: DataFrame,
     directory: DataFrame,
@@ -98,11 +106,17 @@ def clustered_report(
     Crawl order is that of ``seq`` where the items have one, and else that of their pages.
     """
     order = ["seq"] if "seq" in items.columns else CRAWL_ORDER
-    articles = _with_text_dates(enrich_items(items, directory, date_rule, analyzer))
-    needed = {"spec_id", *order, *CLUSTERED_COLUMNS}
-    documents = articles.select(*(c for c in articles.columns if c in needed))
-    clustered = cluster_documents(documents, order=order, rule=story_rule, keep_nouns=True)
-    return report_order(clustered, order).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
+    articles = enrich_items(items, directory, date_rule, analyzer)
+    return _cluster_and_order(articles, order, story_rule)
+
+
+def analysed_report(
+    documents: DataFrame, directory: DataFrame, story_rule: StoryRule = LOOSE
+) -> DataFrame:
+    """`clustered_report` of analysed articles, which keep neither summary nor page offset."""
+    absent = {"snippet": F.lit(None).cast("string"), "page_offset": F.lit(None).cast("int")}
+    articles = press_lookup(documents.withColumnRenamed("press_name", "press_raw"), directory)
+    return _cluster_and_order(articles.withColumns(absent), ["seq"], story_rule)
 
 
 def report_index(

@@ -58,25 +58,29 @@ def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
-    """Every search (``spec_id``) with every article that it matches, whoever fetched the article."""
+    """Every search (``spec_id``) with every article that it matches, whichever fetched it."""
     searches = with_queries(specs)
     matches = _matches(searchable(articles, *keep), searches)
     return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
 
 
-def _first_pages(matches: DataFrame, searches: DataFrame, by_mode: Order, order: Order) -> DataFrame:
-    """Rank each search's matches and keep its first pages. ``by_mode`` may depend on the day only.
+def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Order, order: Order) -> DataFrame:
+    """Rank each search's matches ``by_day`` and then by ``order``, and keep its first pages.
 
     No search can use more of one day's matches than the largest limit, so the others go before
     a popular query is multiplied by all the searches that ask it.
     """
-    most = max(searches.select(F.max(result_limit())).first()[0] or 0, 1)
+    most = searches.select(F.max(result_limit())).first()[0] or 1
     columns = [name for name in matches.columns if name not in ("query", "text")]
-    usable = top_n(matches, ["query", "pub_date"], order, most, "day_rank")
-    ranked = top_n(for_searches(usable, searches), ["spec_id"], [*by_mode, *order], most, "result_rank")
-    rank = F.col("result_rank")
-    page_offset = (rank - (rank - 1) % PAGE_SIZE).cast("int").alias("page_offset")
-    return ranked.where(rank <= result_limit()).select("spec_id", rank, page_offset, *columns)
+    usable = top_n(matches.drop("text"), ["query", "pub_date"], order, most, "day_rank")
+    found = for_searches(usable, searches).drop("query", "day_rank")
+    ranked, rank = top_n(found, ["spec_id"], [*by_day, *order], most, "rank"), F.col("rank")
+    return ranked.where(rank <= result_limit()).select(
+        "spec_id",
+        rank.alias("result_rank"),
+        (rank - (rank - 1) % PAGE_SIZE).cast("int").alias("page_offset"),
+        *columns,
+    )
 
 
 def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:

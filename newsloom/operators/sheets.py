@@ -52,7 +52,7 @@ def _sheet_lines(job_options: DataFrame, keyword_rows: DataFrame) -> DataFrame:
 
 
 def search_specs(job_options: DataFrame, keyword_rows: DataFrame) -> DataFrame:
-    """One typed search per live sheet line. An unreadable date leaves that end of the range open."""
+    """One typed search per live sheet line. An unreadable date leaves its end of the range open."""
     dates = {name: parse_typed_date(name) for name in ("start_date", "end_date")}
     return _sheet_lines(job_options, keyword_rows).withColumns(dates)
 

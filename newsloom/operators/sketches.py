@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.dates import month_of
 from newsloom.functions.text import is_filled
 from newsloom.operators.counts import flatten_nouns
 from newsloom.operators.coverage import dated_articles
@@ -17,16 +18,11 @@ _QUANTILE_ACCURACY = 2000
 _AGE_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
-def crawl_month() -> Column:
-    """The first day of the month of ``crawled_at``."""
-    return F.trunc(F.to_date("crawled_at"), "month").alias("crawl_month")
-
-
 def link_sketches(sightings: DataFrame) -> DataFrame:
     """A summary of the distinct links of each keyword and month. Repeats change nothing."""
     return (
         sightings.where(is_filled("link"))
-        .groupBy("keyword", crawl_month())
+        .groupBy("keyword", month_of("crawled_at").alias("crawl_month"))
         .agg(F.hll_sketch_agg("link", _LOG_REGISTERS).alias("sketch"))
     )
 
@@ -46,7 +42,7 @@ def heavy_terms(articles: DataFrame, share: float = 0.002) -> DataFrame:
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
     leaders = F.call_function("approx_top_k", F.col("term"), F.lit(listed), F.lit(tracked))
     return (
-        flatten_nouns(articles, crawl_month())
+        flatten_nouns(articles, month_of("crawled_at").alias("crawl_month"))
         .groupBy("crawl_month")
         .agg(F.count("*").alias("total"), leaders.alias("leaders"))
         .select("crawl_month", "total", F.inline("leaders").alias("term", "approx_frequency"))
@@ -60,4 +56,5 @@ def article_age(sightings: DataFrame) -> DataFrame:
     age = F.datediff(F.to_date("crawled_at"), "pub_date")
     quantiles = F.percentile_approx(age, list(_AGE_QUANTILES.values()), _QUANTILE_ACCURACY)
     named = [quantiles[at].alias(name) for at, name in enumerate(_AGE_QUANTILES)]
-    return dated_articles(sightings).groupBy("keyword").agg(F.count("*").alias("n_articles"), *named)
+    per_keyword = dated_articles(sightings).groupBy("keyword")
+    return per_keyword.agg(F.count("*").alias("n_articles"), *named)

@@ -35,14 +35,16 @@ def term_cooccurrence(documents: DataFrame, min_docs: int = 5) -> DataFrame:
 
 
 def adjacency_graph(articles: DataFrame) -> DataFrame:
-    """Undirected edges ``src`` < ``dst``, weighted by how often the two nouns stand side by side."""
+    """Undirected edges ``src`` < ``dst``, weighted by how often two nouns stand side by side."""
     term, following = F.col("term"), F.get("nouns", F.col("at") + 1)
     return (
         articles.select("spec_id", filled_nouns("nouns").alias("nouns"))
         .select("*", F.posexplode("nouns").alias("at", "term"))
         .where(term != following)
         .groupBy(
-            "spec_id", F.least(term, following).alias("src"), F.greatest(term, following).alias("dst")
+            "spec_id",
+            F.least(term, following).alias("src"),
+            F.greatest(term, following).alias("dst"),
         )
         .agg(F.count("*").alias("weight"))
     )

@@ -28,7 +28,7 @@ _LEAST_TOKENS = 32
 
 @dataclass(frozen=True)
 class TermRule:
-    """Terms are runs of ``shortest`` to ``longest`` tokens found in ``min_df`` documents or more."""
+    """Terms are runs of ``shortest`` to ``longest`` tokens that ``min_df`` documents have."""
 
     min_df: int = 5
     shortest: int = 1

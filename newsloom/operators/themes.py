@@ -1,173 +1,101 @@
-"""Broad themes and topics of the whole archive, learned with MLlib.
+"""Broad themes of the whole archive: k-means over unit TF-IDF vectors of single words.
 
-MLlib keeps a dense row per theme or topic and sends it to every task, so the number of features
-has a ceiling. No word is dropped for it: beyond the ceiling, rarer words share the features of
-the upper half, and the most common words keep one each.
+Plain k-means puts nearly all short texts into the one cluster whose centre is closest to zero.
+The themes are therefore found by cosine distance, and only then settled around their means.
 """
 
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from newsloom.operators.ordering import first_row, number_rows, top_n
-from newsloom.operators.sketches import crawl_month
-from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, count_terms, tfidf, tokenize
-from newsloom.scratch import broadcast_if_small, materialize, new_path
-
-MAX_FEATURES = 2**18
-SEED = 20240101
+from newsloom.operators.features import (
+    MAX_FEATURES,
+    SEED,
+    feature_vectors,
+    index_words,
+    leading_terms,
+)
+from newsloom.operators.tfidf import SINGLE_WORDS, tfidf, tokenize
+from newsloom.scratch import broadcast_if_small, materialize
 
 DOCUMENT = ["spec_id", "seq"]
 
-# Online LDA learns from random batches of at least this many documents.
-_TOPIC_BATCH = 2048
+_MAX_STEPS = 12
 
-_MIXTURE_SCHEMA = """
-    keyword STRING, crawl_month DATE, topic_id INT, topic_share DOUBLE, n_articles BIGINT,
-    leading_terms ARRAY<STRING>"""
+# The themes have settled once a step moves no more than this share of the documents.
+_SETTLED_SHARE = 0.05
 
 
 class ThemeModel(NamedTuple):
-    """``vocabulary`` gives each term's idf and ``feature``; ``centres`` each theme's coordinates."""
+    """Each word's ``idf`` and ``feature``, and each theme's mean ``weight`` per feature."""
 
     vocabulary: DataFrame
     centres: DataFrame
 
 
-def _index_words(tokens: DataFrame, max_features: int) -> tuple[DataFrame, int]:
-    """The archive's single-word vocabulary with a ``feature`` per word, and their number."""
-    words = count_documents(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf")
-    rank, private = F.col("rank"), max_features // 2
-    shared = private + (rank - private) % (max_features - private)
-    words = materialize(
-        number_rows(words, [], start=0, rank=[F.desc("doc_freq"), "term"]).withColumn(
-            "feature", F.when(rank < private, rank).otherwise(shared).cast("int")
-        )
-    )
-    return words, min(words.count(), max_features)
-
+def _weights(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    weights = tfidf(tokens, vocabulary, [], SINGLE_WORDS)
+    placed = weights.join(broadcast_if_small(vocabulary), "term")
+    return placed.select(*DOCUMENT, "feature", "weight")
 
-def _feature_vectors(entries: DataFrame, key: list[str], value: str, size: int) -> DataFrame:
-    """A stored table of sparse MLlib ``features``.
 
-    They are written in the vector type's own storage layout and read back as vectors, which
-    spares every row a trip through Python.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("feature", "value")))
-    sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(size).alias("size"),
-        in_order["feature"].alias("indices"),
-        in_order["value"].alias("values"),
-    )
-    rows = (
-        entries.groupBy(*key, "feature")
-        .agg(F.sum(value).cast("double").alias("value"))
-        .groupBy(*key)
-        .agg(sparse.alias("features"))
+def _means(weights: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
+        weights.join(labels, DOCUMENT)
+        .groupBy("theme_id", "feature")
+        .agg(F.sum("weight").alias("total"))
+        .join(labels.groupBy("theme_id").count(), "theme_id")
+        .select("theme_id", "feature", (F.col("total") / F.col("count")).alias("weight"))
     )
-    path = new_path(entries.sparkSession, "features")
-    rows.write.parquet(path)
-    schema = StructType([*rows.select(*key).schema, StructField("features", VectorUDT())])
-    return entries.sparkSession.read.schema(schema).parquet(path)
 
 
-def _theme_weights(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    weights = tfidf(tokens, vocabulary, [], SINGLE_WORDS)
-    return weights.join(broadcast_if_small(vocabulary), "term").select(*DOCUMENT, "feature", "weight")
+def _nearest(weights: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each document's nearest centre. The centres are at most themes times features numbers."""
+    squares = dict(centres.groupBy("theme_id").agg(F.sum(F.pow("weight", 2))).collect()) or {0: 0}
+    by_feature = centres.groupBy("feature").pivot("theme_id", list(squares)).sum("weight")
+    distances = [
+        F.expr(f"struct(round({square!r}D - 2 * sum(weight * nvl(`{theme}`, 0)), 12), {theme})")
+        for theme, square in squares.items()
+    ]
+    return (
+        weights.join(broadcast_if_small(by_feature), "feature", "left")
+        .groupBy(*DOCUMENT)
+        .agg(F.array_min(F.array(*distances))["col2"].alias("theme_id"))
+    )
 
 
 def fit_themes(
     documents: DataFrame, n_themes: int = 20, max_features: int = MAX_FEATURES
 ) -> tuple[DataFrame, ThemeModel]:
-    """k-means over unit TF-IDF vectors of single words.
-
-    Gives the ``theme_id`` of every document that has a vocabulary word, and the model.
-    """
-    spark = documents.sparkSession
+    """The ``theme_id`` of every document that has a vocabulary word, and the model behind it."""
     tokens = materialize(tokenize(documents, *DOCUMENT))
-    words, size = _index_words(tokens, max_features)
-    schema = "theme_id INT, feature INT, centre DOUBLE"
+    words, size = index_words(tokens, max_features)
+    weights = materialize(_weights(tokens, words))
     if size == 0:
-        nothing = tokens.select(*DOCUMENT, F.lit(0).alias("theme_id")).limit(0)
-        return nothing, ThemeModel(words, spark.createDataFrame([], schema))
-    vectors = _feature_vectors(_theme_weights(tokens, words), DOCUMENT, "weight", size)
-    fitted = KMeans(k=n_themes, seed=SEED, maxIter=20, tol=1e-3, predictionCol="theme_id").fit(vectors)
-    matrix = np.array(fitted.clusterCenters())
-    theme, feature = np.nonzero(matrix)
-    centres = pd.DataFrame({"theme_id": theme, "feature": feature, "centre": matrix[theme, feature]})
-    labels = fitted.transform(vectors).drop("features")
-    return labels, ThemeModel(words, spark.createDataFrame(centres, schema))
+        labels = weights.select(*DOCUMENT, F.lit(0).alias("theme_id"))
+        return labels, ThemeModel(words, _means(weights, labels))
+    vectors = feature_vectors(weights, DOCUMENT, "weight", size)
+    k_means = KMeans(k=n_themes, seed=SEED, maxIter=_MAX_STEPS, distanceMeasure="cosine")
+    labels = k_means.setPredictionCol("theme_id").fit(vectors).transform(vectors)
+    labels = materialize(labels.drop("features"))
+    for _ in range(_MAX_STEPS):
+        centres = materialize(_means(weights, labels))
+        before, labels = labels.toDF(*DOCUMENT, "before"), materialize(_nearest(weights, centres))
+        moved = F.avg((F.col("theme_id") != F.col("before")).cast("int"))
+        if labels.join(before, DOCUMENT).select(moved).first()[0] <= _SETTLED_SHARE:
+            break
+    return labels, ThemeModel(words, centres)
 
 
 def assign_themes(documents: DataFrame, model: ThemeModel) -> DataFrame:
-    """The nearest saved theme of later documents, among the themes that they share a word with."""
-    lengths = model.centres.groupBy("theme_id").agg(F.sum(F.col("centre") ** 2).alias("squares"))
-    products = (
-        _theme_weights(tokenize(documents, *DOCUMENT), materialize(model.vocabulary))
-        .join(broadcast_if_small(model.centres.join(lengths, "theme_id")), "feature")
-        .groupBy(*DOCUMENT, "theme_id", "squares")
-        .agg(F.sum(F.col("weight") * F.col("centre")).alias("dot"))
-    )
-    distance = F.col("squares") - 2 * F.col("dot")
-    return first_row(products, DOCUMENT, [distance, "theme_id"]).select(*DOCUMENT, "theme_id")
-
-
-def _leading_terms(weights: DataFrame, words: DataFrame, key: str, weight: str, top: int):
-    """Per ``key``, the commonest word of each of its ``top`` heaviest features."""
-    names = words.where(F.col("rank") == F.col("feature")).select("feature", "term")
-    leading = top_n(weights, [key], [F.desc(weight), "feature"], top, "place").join(names, "feature")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
-    return leading.groupBy(key).agg(in_order["term"].alias("leading_terms"))
+    """The nearest theme of later documents; those without a vocabulary word get no row."""
+    weights = _weights(tokenize(documents, *DOCUMENT), materialize(model.vocabulary))
+    return _nearest(weights, model.centres)
 
 
 def describe_themes(labels: DataFrame, model: ThemeModel, top: int = 10) -> DataFrame:
     """Each theme's number of articles and leading terms."""
     sizes = labels.groupBy("theme_id").agg(F.count("*").alias("n_articles"))
-    terms = _leading_terms(model.centres, model.vocabulary, "theme_id", "centre", top)
-    return sizes.join(terms, "theme_id")
-
-
-def topic_mixtures(
-    documents: DataFrame,
-    n_topics: int = 20,
-    steps: int = 30,
-    top: int = 10,
-    max_features: int = MAX_FEATURES,
-) -> DataFrame:
-    """Latent Dirichlet allocation over all documents, then each keyword's mix by crawl month.
-
-    ``topic_share`` is the mean share of a topic in the month's ``n_articles`` documents, so a
-    keyword's shares add up to 1 in every month. Documents without a vocabulary word are left out.
-    """
-    month = ["keyword", "crawl_month"]
-    tokens = materialize(tokenize(documents.select("*", crawl_month()), *DOCUMENT, *month))
-    words, size = _index_words(tokens, max_features)
-    if size == 0:
-        return documents.sparkSession.createDataFrame([], _MIXTURE_SCHEMA)
-    counts = count_terms(tokens, words, [], ["feature"], SINGLE_WORDS)
-    vectors = _feature_vectors(counts, [*DOCUMENT, *month], "occurrences", size)
-    batch = max(1 / steps, min(1.0, _TOPIC_BATCH / vectors.count()))
-    model = LDA(
-        k=n_topics, maxIter=steps, seed=SEED, subsamplingRate=batch, learningOffset=1.0
-    ).fit(vectors)
-    described = model.describeTopics(top).select(
-        F.col("topic").alias("topic_id"),
-        F.inline(F.arrays_zip(F.col("termIndices").alias("feature"), F.col("termWeights").alias("weight"))),
-    )
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    return (
-        model.transform(vectors)
-        .select(*month, shares)
-        .groupBy(*month, "topic_id")
-        .agg(F.avg("share").alias("topic_share"), F.count("*").alias("n_articles"))
-        .join(broadcast_if_small(_leading_terms(described, words, "topic_id", "weight", top)), "topic_id")
-        .select(*StructType.fromDDL(_MIXTURE_SCHEMA).names)
-    )
+    return sizes.join(leading_terms(model.centres, model.vocabulary, "theme_id", top), "theme_id")

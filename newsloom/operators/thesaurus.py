@@ -15,7 +15,7 @@ from newsloom import settings
 from newsloom.functions.terms import tfidf_tokens
 from newsloom.operators import similarity
 from newsloom.operators.components import both_directions
-from newsloom.operators.ordering import top_n
+from newsloom.operators.ordering import first_row, top_n
 from newsloom.operators.tfidf import tokenize
 from newsloom.operators.vectors import pack_vectors, shard_of
 from newsloom.scratch import broadcast_if_small, materialize
@@ -59,42 +59,17 @@ def word_profiles(tokens: DataFrame, reach: int = 2) -> DataFrame:
     return pack_vectors(entries, ["term"]).withColumn("id", F.xxhash64("term"))
 
 
-def related_terms(
-    documents: DataFrame, keywords: DataFrame, top: int = 10, min_similarity: float = 0.05
-) -> DataFrame:
-    """For each distinct ``keyword``, the terms used most like one of its own words.
-
-    ``coverage_lift`` compares the share of the keyword's own articles that have the term with the
-    term's share in the archive. Above 1 the term belongs to the subject and is suggested to
-    ``include``; otherwise it marks look-alike news from elsewhere and is suggested to ``exclude``.
-    A keyword about which nothing was learned keeps one row of nulls.
-    """
-    tokens = materialize(tokenize(documents, "keyword"))
-    profiles = materialize(word_profiles(tokens))
-    keywords = materialize(keywords.select("keyword").dropna().distinct())
-    seeds = keywords.withColumn("words", tfidf_tokens(F.array("keyword"))).withColumn(
-        "word", F.explode("words")
-    ).withColumn("id", F.xxhash64("word"))
-    longest = seeds.select(F.max(F.size("words"))).first()[0] or 0
-    probes = profiles.join(seeds, "id", "left_semi")
-    alike = (
-        similarity.nearest(probes, profiles, [], min_similarity, top + longest)
-        .join(profiles.select(F.col("id").alias("other_id"), "term"), "other_id")
-        .join(seeds, "id")
-        .where(~F.array_contains("words", F.col("term")))
-        .groupBy("keyword", "term")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = materialize(top_n(alike, ["keyword"], similarity.best_first("term"), top, "term_rank"))
-    suggestions = best.join(_coverage_lift(tokens, best), ["keyword", "term"], "left").select(
-        "keyword",
-        F.col("term_rank").cast("int"),
-        "term",
-        "similarity",
-        F.zeroifnull("lift").alias("coverage_lift"),
-        F.when(F.col("lift") > 1, "include").otherwise("exclude").alias("suggestion"),
+def _seeds(keyword_rows: DataFrame) -> DataFrame:
+    """The words on each keyword's sheet lines; ``unwanted`` if they are only ever excluded."""
+    cells = F.posexplode(F.array("keyword", "include2", "exclude1", "exclude2")).alias("at", "cell")
+    return (
+        keyword_rows.where(F.col("keyword").isNotNull())
+        .select("keyword", cells)
+        .withColumn("like_term", F.explode(tfidf_tokens(F.array("cell"))))
+        .groupBy("keyword", "like_term")
+        .agg((F.min("at") >= 2).alias("unwanted"))
+        .withColumn("id", F.xxhash64("like_term"))
     )
-    return keywords.join(suggestions, "keyword", "left")
 
 
 def _coverage_lift(tokens: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -112,3 +87,42 @@ def _coverage_lift(tokens: DataFrame, wanted: DataFrame) -> DataFrame:
         .join(broadcast_if_small(per_keyword), "keyword")
         .withColumn("lift", F.col("count") / F.col("n_keyword") / F.col("n_term") * archive)
     )
+
+
+def related_terms(
+    documents: DataFrame, keyword_rows: DataFrame, top: int = 10, min_similarity: float = 0.05
+) -> DataFrame:
+    """For each keyword, the terms used most like a word (``like_term``) already on its lines.
+
+    ``coverage_lift`` compares the share of the keyword's own articles that have the term with the
+    term's share in the archive. The ``suggestion`` is to exclude a term that resembles an excluded
+    word, or that the keyword's articles avoid, since it marks look-alike news from elsewhere; and
+    to include any other. A keyword about which nothing was learned keeps one row of nulls.
+    """
+    tokens = materialize(tokenize(documents, "keyword"))
+    profiles, seeds = materialize(word_profiles(tokens)), materialize(_seeds(keyword_rows))
+    # The words already on the lines are struck from the matches, so that many more are needed.
+    spare = seeds.groupBy("keyword").count().select(F.max("count")).first()[0] or 0
+    probes = profiles.join(seeds, "id", "left_semi")
+    neighbors = similarity.nearest(probes, profiles, [], min_similarity, top + spare).join(
+        profiles.select(F.col("id").alias("other_id"), "term"), "other_id"
+    )
+    known = seeds.select("keyword", F.col("like_term").alias("term"))
+    alike = seeds.join(broadcast_if_small(neighbors), "id").join(known, known.columns, "left_anti")
+    alike = first_row(alike, ["keyword", "term"], similarity.best_first("like_term"))
+    best = materialize(top_n(alike, ["keyword"], similarity.best_first("term"), top, "term_rank"))
+    covered = tokens.select("keyword", F.lit(0.0).alias("no_lift")).distinct()
+    lift = F.coalesce("lift", "no_lift")
+    avoid = F.col("unwanted") | (lift < 1)
+    suggestions = (
+        best.join(_coverage_lift(tokens, best), ["keyword", "term"], "left")
+        .join(covered, "keyword", "left")
+        .select(
+            "keyword",
+            F.col("term_rank").cast("int"),
+            *("term", "like_term", "similarity"),
+            lift.alias("coverage_lift"),
+            F.when(avoid, "exclude").otherwise("include").alias("suggestion"),
+        )
+    )
+    return keyword_rows.select("keyword").dropna().distinct().join(suggestions, "keyword", "left")

@@ -54,7 +54,8 @@ def route(vectors: DataFrame, threshold: float) -> DataFrame:
 
     n_keys = F.aggregate("weights", F.lit([0.0, 1.0]), take)[0].cast("int")
     unset = {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in vectors.columns}
-    stored = materialize(vectors.withColumn("shard", F.array_distinct(F.slice("shards", 1, n_keys))))
+    homes = F.array_distinct(F.slice("shards", 1, n_keys))
+    stored = materialize(vectors.withColumn("shard", homes))
     return stored.withColumns(unset).withColumn("shard", F.explode("shard"))
 
 
@@ -132,4 +133,5 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``work`` on every tile. It yields arrays named as in the DDL ``columns``."""
     rows = tiled.select(*by, *_TILE, "id", *_DEFAULTS, *VECTOR_COLUMNS)
-    return map_groups(rows, [*by, *_TILE], lambda tile: work(_vector_tile(tile)), columns).drop(*_TILE)
+    results = map_groups(rows, [*by, *_TILE], lambda tile: work(_vector_tile(tile)), columns)
+    return results.drop(*_TILE)

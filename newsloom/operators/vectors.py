@@ -57,7 +57,7 @@ def pack_vectors(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 def document_vectors(
     tokens: DataFrame, by: Sequence[str], rule: TermRule, vocabulary: DataFrame | None = None
 ) -> DataFrame:
-    """The TF-IDF vector of every document with a term, over its group's own or a given vocabulary."""
+    """The TF-IDF vector of every document with a term of the given, or else its own, vocabulary."""
     if vocabulary is None:
         tokens = materialize(tokens)
         vocabulary = count_documents(tokens, by, rule)

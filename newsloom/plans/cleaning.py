@@ -47,7 +47,8 @@ def press_directory(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def press_lookup(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
     """Clean every article's publisher name and attach its ID, or 999 if it is unknown."""
     articles, directory = read_articles(spark, data_dir), inputs.directory(spark, data_dir)
-    return press.press_lookup(articles, directory, trim).select(*ARTICLE_KEY, "press_name", "press_id")
+    found = press.press_lookup(articles, directory, trim)
+    return found.select(*ARTICLE_KEY, "press_name", "press_id")
 
 
 def press_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def press_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the publisher names that miss the directory, and which would match once trimmed."""
-    return press.unknown_publishers(read_articles(spark, data_dir), inputs.directory(spark, data_dir))
+    articles, directory = read_articles(spark, data_dir), inputs.directory(spark, data_dir)
+    return press.unknown_publishers(articles, directory)
 
 
 def clean_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

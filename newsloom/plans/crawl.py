@@ -6,6 +6,7 @@ Nothing here fetches anything. Requests are tables for an outside fetcher to wor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import clean_snippet
 from newsloom.operators import extraction, quality, report, sheets
 from newsloom.operators.extraction import PORTAL, Selectors
 from newsloom.operators.sheets import SEARCH_URL
@@ -22,7 +23,9 @@ def search_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.searches(spark, data_dir)
 
 
-def job_sheet_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def job_sheet_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List every mistake on the job sheets that would stop a run or silently lose searches."""
     problems = sheets.sheet_problems(*inputs.job_sheets(spark, data_dir))
     return publish_table(problems, output_path(spark, out_dir, "sheet_problems"))
@@ -70,7 +73,9 @@ def load_page_archive(
     )
 
 
-def extract_articles(spark: SparkSession, data_dir: str, selectors: Selectors = PORTAL) -> DataFrame:
+def extract_articles(
+    spark: SparkSession, data_dir: str, selectors: Selectors = PORTAL
+) -> DataFrame:
     """Parse the archived result pages into one raw row per listed article."""
     pages = read_spread(spark, data_dir, "result_pages")
     return extraction.extract_articles(pages, selectors=selectors).select(
@@ -79,6 +84,17 @@ def extract_articles(spark: SparkSession, data_dir: str, selectors: Selectors =
     )
 
 
+def extract_field_lists(
+    spark: SparkSession, data_dir: str, selectors: Selectors = PORTAL
+) -> DataFrame:
+    """Show each page's page-wide field lists, to see what a change of markup has done to them."""
+    lists = extraction.extract_field_lists(read_spread(spark, data_dir, "result_pages"), selectors)
+    summaries = F.transform("markup", clean_snippet)
+    return lists.select("fetch_id", "title", "link", "source", "date_label", summaries).toDF(
+        "fetch_id", "titles", "links", "sources", "date_labels", "summaries"
+    )
+
+
 def listing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside, with their HTML, the pages whose field lists differ in length."""
     lists = extraction.extract_field_lists(read_spread(spark, data_dir, "result_pages"))

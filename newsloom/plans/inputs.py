@@ -41,6 +41,6 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The distinct analysed articles that have a noun: their key, ``nouns`` and columns ``keep``."""
+    """The distinct analysed articles that have a noun: their key, ``nouns`` and ``keep``."""
     analysed = drop_empty_nouns(read_table(spark, data_dir, "noun_docs"))
     return analysed.select(*ARTICLE_KEY, "nouns", *keep).dropDuplicates(ARTICLE_KEY)

@@ -74,6 +74,11 @@ def dedup_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.select(*HISTORY_KEY, "spec_id", "seq", "crawled_at", "title", "n_sightings")
 
 
+def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the articles that a keyword's history holds twice because their link is spelt anew."""
+    return coverage.link_variants(read_articles(spark, data_dir))
+
+
 def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the headline edits that the history overwrites, each with the period it was shown."""
     return history.title_versions(history.link_sightings(inputs.parsed_polls(spark, data_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import date_span, pub_date_calendar
+from newsloom.functions.naming import listing_name
 from newsloom.functions.text import clean_snippet
 from newsloom.operators import counts, extraction, report, search, sheets
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule, cluster_documents
@@ -77,6 +78,39 @@ def news_report_keywords(
     return run.read("keywords").join(cloud, ["spec_id", "term"], "left")
 
 
+def _run_analysed_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None, run_id: str | None, rule: StoryRule
+) -> Run:
+    fields = ("keyword", "crawled_at", "pub_date", "press_name", "title", "link")
+    documents = inputs.documents(spark, data_dir, *fields)
+    articles = report.analysed_report(documents, inputs.directory(spark, data_dir), rule)
+    with _new_run(spark, out_dir, "analysed_report", run_id) as run:
+        _write_bundle(run, articles)
+    return run
+
+
+def analysed_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    rule: StoryRule = LOOSE,
+) -> DataFrame:
+    """The bundle of `news_report` for searches whose nouns an outside analyzer has extracted."""
+    return _run_analysed_report(spark, data_dir, out_dir, run_id, rule).read("articles")
+
+
+def cloud_weights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    rule: StoryRule = LOOSE,
+) -> DataFrame:
+    """The same run as `analysed_report`, giving each search's word cloud."""
+    return _run_analysed_report(spark, data_dir, out_dir, run_id, rule).read("cloud")
+
+
 def cluster_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -101,13 +135,16 @@ def basic_listing(
 ) -> DataFrame:
     """A numbered five-column listing per search, made by lining up each page's field lists.
 
-    Pages whose lists differ in length are published beside it, as rejects.
+    It is named by the time of the run. Pages whose lists differ in length are published beside
+    it, as rejects.
     """
     pages = read_spread(spark, data_dir, "result_pages")
     lists = materialize(extraction.extract_field_lists(pages))
     with _new_run(spark, out_dir, "basic_listing", run_id) as run:
         run.write("rejects", report.uneven_pages(lists))
-        return run.write("listing", report.reindex(report.zip_fields(lists), "row_idx"))
+        listing = report.reindex(report.zip_fields(lists), "row_idx")
+        named = listing.withColumn("listing_name", listing_name(F.localtimestamp()))
+        return run.write("listing", named).drop("listing_name")
 
 
 def job_sheet_run(
@@ -142,7 +179,8 @@ def archive_search_report(
 ) -> DataFrame:
     """Clustered reports without the portal: every sheet line is searched in the stored archive."""
     fields = ("title", "link", "press_raw", "snippet_raw")
-    hits = search.search_top_n(read_articles(spark, data_dir), inputs.searches(spark, data_dir), *fields)
+    archive, specs = read_articles(spark, data_dir), inputs.searches(spark, data_dir)
+    hits = search.search_top_n(archive, specs, *fields)
     articles = (
         press_lookup(extract_nouns(hits), inputs.directory(spark, data_dir))
         .withColumn("snippet", clean_snippet("snippet_raw"))

@@ -45,7 +45,8 @@ def similar_articles(
 ) -> DataFrame:
     """Offer each article its closest others in the search, also ones too loose for its story."""
     found = similarity.nearest_documents(_tokens(spark, data_dir), BY_SEARCH, min_similarity, top)
-    ranked = found.select("spec_id", "id", F.col("match_rank").cast("int"), "other_id", "similarity")
+    rank = F.col("match_rank").cast("int")
+    ranked = found.select("spec_id", "id", rank, "other_id", "similarity")
     return ranked.withColumnsRenamed({"id": "seq", "other_id": "other_seq"})
 
 
@@ -110,7 +111,8 @@ def cluster_digest_pages(
 
 def dedup_by_title(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
     """Shorten each clustered report to its first article per headline."""
-    ordered = report.report_order(_clustered(spark, data_dir, rule, "title", "pub_date", "press_name"))
+    clustered = _clustered(spark, data_dir, rule, "title", "pub_date", "press_name")
+    ordered = report.report_order(clustered)
     columns = [*ARTICLE_KEY, "title", "cluster_id", "report_pos"]
     return report.dedup_by_title(ordered.select(*columns)).select(*columns, "n_copies")
 
@@ -123,7 +125,7 @@ def story_keywords(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE)
 
 
 def story_briefing(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
-    """Condense each search to the most typical article of every story, then the unclustered ones."""
+    """Condense each search to every story's most typical article, then the unclustered ones."""
     documents = inputs.documents(spark, data_dir, "title", "link")
     clustered = clustering.cluster_documents(documents, rule=rule, keep_nouns=True)
     return stories.story_briefing(clustered, rule.terms).select(
@@ -132,8 +134,9 @@ def story_briefing(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE)
 
 
 def story_timeline(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
-    """Summarise how each story spread: its size, its first, peak and last day, and who was first."""
-    return stories.story_timeline(_members(spark, data_dir, rule, "pub_date", "press_name", "title"))
+    """Summarise how each story spread: its size, first, peak and last day, and who was first."""
+    members = _members(spark, data_dir, rule, "pub_date", "press_name", "title")
+    return stories.story_timeline(members)
 
 
 def story_threads(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:

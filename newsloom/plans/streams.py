@@ -61,8 +61,8 @@ def stream_article_ingest(
 ) -> DataFrame:
     """Turn arriving result pages into a table of cleaned articles, each item exactly once."""
     root = output_path(spark, out_dir, "stream_article_ingest")
-    directory = inputs.directory(spark, data_dir)
-    return _catch_up(articles.ArticleIngest, "result_pages", spark, data_dir, root, inbox, directory)
+    ids = inputs.directory(spark, data_dir)
+    return _catch_up(articles.ArticleIngest, "result_pages", spark, data_dir, root, inbox, ids)
 
 
 def stream_search_alerts(

@@ -19,7 +19,9 @@ def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.frequency_order(frequencies, BY_SEARCH)
 
 
-def ngram_vocabulary(spark: SparkSession, data_dir: str, terms: TermRule = STORY_TERMS) -> DataFrame:
+def ngram_vocabulary(
+    spark: SparkSession, data_dir: str, terms: TermRule = STORY_TERMS
+) -> DataFrame:
     """Fit each search's vocabulary of one- to five-word terms, with their document frequencies."""
     vocabulary = tfidf.fit_vocabulary(_tokens(spark, data_dir), BY_SEARCH, terms)
     return vocabulary.select("spec_id", "term", "doc_freq", "idf")
@@ -31,7 +33,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str, terms: TermRule = STORY_TE
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each search's keyword network: nouns that share articles, and by how much over chance."""
+    """Build each search's keyword network: nouns that share articles, and how far beyond chance."""
     return term_graph.term_cooccurrence(inputs.documents(spark, data_dir))
 
 

@@ -42,7 +42,7 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_links(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct articles per keyword and month, and all totals, from stored sketches."""
+    """Estimate distinct articles per keyword and month, and all totals, from stored sketches."""
     summaries = sketches.link_sketches(read_table(spark, data_dir, "articles"))
     stored = publish_table(summaries, output_path(spark, out_dir, "link_sketches"))
     return sketches.estimate_links(stored)

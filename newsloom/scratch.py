@@ -68,13 +68,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into an intermediate table. Such a table is returned as it is."""
+def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once, into an intermediate table. Such a table is returned as it is.
+
+    The table is read back in ``session``, by default that of ``df``.
+    """
     if df in _table_paths:
         return df
-    path = new_path(df.sparkSession, "table")
+    spark = session or df.sparkSession
+    path = new_path(spark, "table")
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
     _table_paths[table] = path
     return table
 

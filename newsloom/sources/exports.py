@@ -80,38 +80,32 @@ def article_layout(rows: DataFrame, layout: str, *keep: str) -> DataFrame:
 
 
 class Export:
-    """Exports at ``root`` in one layout and format, with a folder for each value of ``key``."""
+    """The exports at ``root``, all in one layout and format."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        layout: str = "plain",
-        file_format: str = "csv",
-        key: str = "spec_id BIGINT",
+        self, spark: SparkSession, root: str, layout: str = "plain", file_format: str = "csv"
     ):
         if layout not in LAYOUTS or file_format not in FORMATS:
             raise ValueError(f"Choose a layout of {list(LAYOUTS)} and a format of {list(FORMATS)}.")
         self._spark, self._versions = spark, Versions(spark, root)
-        self._layout, self._format, self._key = layout, file_format, key
+        self._layout, self._format = layout, file_format
 
     def write(self, rows: DataFrame, position: str, run_id: str | None = None) -> str:
-        """Export a run with each key's rows in ``position`` order, and give its folder.
+        """Export a run with each search's rows in ``position`` order, and give its folder.
 
         A very large search continues over several files, in the order of their names.
         """
-        key = self._key.split()[0]
         lists = [f.header for f in LAYOUTS[self._layout] if _is_json_cell(f, self._format)]
         sheet = (
-            article_layout(rows, self._layout, key, position)
+            article_layout(rows, self._layout, "spec_id", position)
             .withColumns({header: F.to_json(header) for header in lists})
-            .repartitionByRange(key, position)
-            .sortWithinPartitions(key, position)
+            .repartitionByRange("spec_id", position)
+            .sortWithinPartitions("spec_id", position)
             .drop(position)
         )
         options = CSV_OPTIONS if self._format == "csv" else {}
         with self._versions.publish(run_id or new_run_id()) as folder:
-            sheet.write.partitionBy(key).format(self._format).options(**options).save(folder)
+            sheet.write.partitionBy("spec_id").format(self._format).options(**options).save(folder)
         return folder
 
     def read(self, run_id: str | None = None) -> DataFrame:
@@ -120,8 +114,11 @@ class Export:
         if version is None:
             raise FileNotFoundError(f"No such finished export at {self._versions.root}.")
         fields = LAYOUTS[self._layout]
-        stored = [f._replace(type="STRING") if _is_json_cell(f, self._format) else f for f in fields]
-        schema = ", ".join([*(f"`{field.header}` {field.type}" for field in stored), self._key])
+        schema = "".join(
+            f"`{field.header}` {'STRING' if _is_json_cell(field, self._format) else field.type}, "
+            for field in fields
+        )
+        schema += "spec_id BIGINT"
         # Spark would otherwise start a task for every folder that it lists.
         listing_tasks = str(self._spark.sparkContext.defaultParallelism)
         with settings.with_defaults(self._spark, {_LISTING_TASKS: listing_tasks}):
@@ -134,4 +131,4 @@ class Export:
             cell = F.col(field.header)
             return F.from_json(cell, field.type) if _is_json_cell(field, self._format) else cell
 
-        return sheet.select(self._key.split()[0], *(value(f).alias(f.name) for f in fields))
+        return sheet.select("spec_id", *(value(f).alias(f.name) for f in fields))

@@ -43,7 +43,8 @@ def read_keyed(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     (folder,) = files.list_names(spark, path)
     buckets = int(folder.removesuffix("-buckets"))
-    rows = spark.read.schema(StructType([*schema]).add("bucket", "integer")).parquet(f"{path}/{folder}")
+    with_bucket = StructType([*schema]).add("bucket", "integer")
+    rows = spark.read.schema(with_bucket).parquet(f"{path}/{folder}")
     if isinstance(only, DataFrame):
         wanted = only.select(key, _bucket(F.col(key), buckets).alias("bucket")).distinct()
         wanted = broadcast_if_small(wanted)

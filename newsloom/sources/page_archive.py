@@ -3,7 +3,7 @@
 ``json`` and ``parquet`` files hold records with the columns of ``result_pages``. ``html`` files
 hold one page each, and their names say the rest, as a query string::
 
-    fetch_id=7&spec_id=3&keyword=%EC%9D%80%ED%96%89&page_offset=11&crawled_at=2024-03-08T07%3A14.html
+    fetch_id=7&spec_id=3&keyword=R%26D&page_offset=11&crawled_at=2024-03-08T07%3A14%3A50.html
 """
 
 from typing import NamedTuple
@@ -66,7 +66,7 @@ _READERS = {"json": _json_records, "parquet": _parquet_records, "html": _html_re
 
 
 def page_scan(spark: SparkSession, path: str, file_format: str = "json") -> PageScan:
-    """Load an archive without changing a character. Of a fetch's copies the first stored is kept."""
+    """Load an archive without changing a character. Of a fetch's copies the first is kept."""
     if file_format not in _READERS:
         raise ValueError(f"An archive's format is one of {list(_READERS)}, not {file_format!r}.")
     problems = failed_checks(

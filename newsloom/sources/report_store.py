@@ -51,7 +51,7 @@ DATASETS = {
     "listing": Dataset(
         "row_idx",
         """row_idx BIGINT, date_label STRING, title STRING, source STRING, contents STRING,
-        link STRING""",
+        link STRING, listing_name STRING""",
     ),
     "rejects": Dataset(
         "fetch_id",

@@ -17,7 +17,7 @@ from newsloom.operators.extraction import extract_articles
 from newsloom.operators.matching import matcher_for
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import broadcast_if_small
 from newsloom.sources.schemas import ARTICLE_KEY
 from newsloom.streaming.sinks import AppendTable, UpsertTable, keep_all, latest_batch_wins
 
@@ -58,22 +58,25 @@ class SearchAlerts:
             F.sum("n_sightings").alias("n_sightings"), F.min("first").alias("first")
         )
 
-    def start(self, articles: DataFrame, specs: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, articles: DataFrame, specs: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         searches = search.with_queries(specs)
         matcher = matcher_for(searches)
 
-        def hits(batch: DataFrame, _: int) -> DataFrame:
-            corpus = materialize(search.searchable(batch, "link", "crawled_at", "title"))
+        def hits(corpus: DataFrame, _: int) -> DataFrame:
             found = search.for_searches(matcher.match(corpus, search.SOURCE_KEY), searches)
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
             return self._add_up(found.withColumns({"first": first, "n_sightings": F.lit(1)}))
 
         linked = articles.where(is_filled("link")).dropDuplicates(ARTICLE_KEY)
-        return self._table.start(linked, hits, every)
+        corpus = search.searchable(linked, "link", "crawled_at", "title")
+        return self._table.start(corpus, hits, every)
 
     def read(self) -> DataFrame:
         first_seen = F.col("first.crawled_at").alias("first_seen")
-        return self._table.read().select("spec_id", "link", first_seen, "first.title", "n_sightings")
+        hits = self._table.read()
+        return hits.select("spec_id", "link", first_seen, "first.title", "n_sightings")
 
 
 class WindowVolume:
@@ -95,18 +98,13 @@ class WindowVolume:
         self._slide, self._length = f"{slide_hours} hours", f"{slide_hours * slides} hours"
 
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
-        return sightings.withColumn("window_start", F.window("slot", self._length, self._slide).start)
+        window = F.window("slot", self._length, self._slide)
+        return sightings.withColumn("window_start", window.start)
 
     def _recount(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = batch.groupBy(
-            "keyword",
-            F.window("crawled_at", self._slide).start.alias("slot"),
-            F.when(is_filled("link"), F.col("link")).alias("link"),
-            clean_press_name("press_raw").alias("press_name"),
-        )
-        arrived = materialize(arrived.count())
+        arrived = batch.groupBy(*batch.columns).count()
         self._sightings.upsert(arrived, batch_id)
-        touched = broadcast_if_small(self._in_windows(arrived).select(*self.KEY).distinct())
+        touched = broadcast_if_small(self._in_windows(batch).select(*self.KEY).distinct())
         return (
             self._in_windows(self._sightings.read())
             .join(touched, self.KEY, "left_semi")
@@ -121,7 +119,13 @@ class WindowVolume:
 
     def start(self, articles: DataFrame, every: str | None = None) -> StreamingQuery:
         needed = articles.select(*ARTICLE_KEY, "keyword", "crawled_at", "link", "press_raw")
-        return self._counts.start(needed.dropDuplicates(ARTICLE_KEY), self._recount, every)
+        sightings = needed.dropDuplicates(ARTICLE_KEY).select(
+            "keyword",
+            F.window("crawled_at", self._slide).start.alias("slot"),
+            F.when(is_filled("link"), F.col("link")).alias("link"),
+            clean_press_name("press_raw").alias("press_name"),
+        )
+        return self._counts.start(sightings, self._recount, every)
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("batch_id")
@@ -168,7 +172,6 @@ class StoryLabels:
         self._rule = rule
 
     def _relabel(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = materialize(batch)
         self._documents.upsert(batch, batch_id)
         touched = broadcast_if_small(batch.select("spec_id").distinct())
         documents = self._documents.read().join(touched, "spec_id", "left_semi")

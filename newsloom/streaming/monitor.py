@@ -33,7 +33,9 @@ class HistoryStream:
     def _winners(rows: DataFrame) -> DataFrame:
         return first_row(rows, HISTORY_KEY, history.precedence(history.latest_poll_first()))
 
-    def start(self, polls: DataFrame, stored: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, polls: DataFrame, stored: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """``stored`` is the history to begin with; it is read on the first start only."""
         self._table.seed(history.with_origin(history.drop_blank_rows(stored), history.STORED))
         new = history.with_origin(history.as_history_rows(extract_with_repeats(polls)), history.NEW)
@@ -51,7 +53,9 @@ class NewLinkAlerts:
     def __init__(self, spark: SparkSession, root: str):
         self._table = AppendTable(spark, root, self.SCHEMA)
 
-    def start(self, polls: DataFrame, stored: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, polls: DataFrame, stored: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         known = broadcast_if_small(stored.where(is_filled("link")).select(*HISTORY_KEY).distinct())
         sightings = extract_with_repeats(polls).where(is_filled("link"))
         alerts = (

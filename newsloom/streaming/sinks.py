@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from newsloom import files, settings
 from newsloom.operators.ordering import first_row
-from newsloom.scratch import scratch_scope
+from newsloom.scratch import materialize, scratch_scope
 from newsloom.sources.versions import Version, Versions
 
 Step = Callable[[DataFrame], DataFrame]
@@ -41,7 +41,8 @@ def latest_batch_wins(key: Sequence[str]) -> Step:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None):
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with settings.with_defaults(spark, _STATE_STORE):
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with settings.with_defaults(spark, _STATE_STORE | partitions):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
@@ -52,7 +53,7 @@ class AppendTable:
         self._spark, self._root, self._schema = spark, root, StructType.fromDDL(schema)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Append a stream. It stops once it has caught up, unless it is to run ``every`` so long."""
+        """Append a stream until it has caught up, or for good at the interval ``every``."""
         writer = rows.select(*self._schema.names).writeStream.format("parquet")
         return _start(self._spark, writer.option("path", f"{self._root}/data"), self._root, every)
 
@@ -120,12 +121,16 @@ class UpsertTable:
     ) -> StreamingQuery:
         """Upsert every batch of a stream, as ``prepare`` makes it or else merged with itself.
 
-        The stream stops once it has caught up, unless it is to run ``every`` so long.
+        The stream runs until it has caught up, or for good at the interval ``every``.
         """
 
         def upsert_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self._spark):
-                rows = prepare(batch, batch_id) if prepare else self._merge(batch.to(self._schema))
+                if prepare is None:
+                    rows = self._merge(batch.to(self._schema))
+                else:
+                    # A stateful stream's own session runs without adaptive execution.
+                    rows = prepare(materialize(batch, self._spark), batch_id)
                 self.upsert(rows, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(upsert_batch)

@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 
-def unit_vectors(documents: list[list[str | None]], min_df: int = 5, longest: int = 5) -> list[dict]:
+def unit_vectors(documents: list[list], min_df: int = 5, longest: int = 5) -> list[dict]:
     counts = []
     for nouns in documents:
         tokens = re.findall(r"\w{2,}", " ".join(n for n in nouns if n is not None).lower())

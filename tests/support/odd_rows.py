@@ -101,8 +101,9 @@ def _articles() -> list[dict]:
         for n, t in enumerate(ODD_TEXTS, 1)
     ]
     presses = ["가람일보", "가람일보 언론사 선정", "언론사 선정가람일보언론사 선정", "언론사 선정"]
+    shared = {"link": "a", "title": "은행"}
     labels = [
-        article(n, spec_id=ODD + 1, info_spans=spans, press_raw=presses[n % 4], link="a", title="은행")
+        article(n, spec_id=ODD + 1, info_spans=spans, press_raw=presses[n % 4], **shared)
         for n, spans in enumerate(ODD_LABELS)
     ]
     clock = [article(1, spec_id=-ODD, keyword="", crawled_at=SKIPPED_HOUR, info_spans=["1시간 전"])]
@@ -158,7 +159,8 @@ def _history() -> list[dict]:
     same = {"title": "same", "press_name": "가람일보", "pub_date": date(2024, 3, 5), "link": "kept"}
     lines = [{}, {"link": "a"}, {"link": "a", "title": "later"}, {"title": "no link"}, same]
     keywords = ["은행", "", "007", "a/b%c=d", "IBM", "ibm"]
-    return [{"keyword": k, "seq": ODD + n, **line} for k in keywords for n, line in enumerate(lines)]
+    numbered = [{"seq": ODD + n, **line} for n, line in enumerate(lines)]
+    return [{"keyword": keyword, **line} for keyword in keywords for line in numbered]
 
 
 def _directory_pages() -> list[dict]:

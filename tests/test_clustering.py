@@ -63,7 +63,7 @@ def test_hand_computed_weights_and_clusters(spark):
     assert stories.cluster_members(loose, skip_first=True).count() == 6
 
 
-@given(st.integers(0, 10**6), st.integers(4, 90), st.sampled_from([0.1, 0.3, 0.6]), st.integers(2, 7))
+@given(st.integers(0, 9999), st.integers(4, 90), st.floats(0.05, 0.8), st.integers(2, 7))
 def test_a_tile_clusters_like_sequential_dbscan(seed, size, eps, min_samples):
     documents = [[n for n in nouns if n and n[0] == "w"] for nouns in reprinted_stories(seed, size)]
     group = pa.table({"tokens": pa.array(documents, pa.list_(pa.string()))})
@@ -105,7 +105,8 @@ def test_nearest_documents(tokens, either_way):
     for spec, group in GROUPS.items():
         pairs = brute_force.similar_pairs(group, 0.5)
         for n in range(len(group)):
-            offers = sorted((-round(c, 9), sum(pair) - n, c) for pair, c in pairs.items() if n in pair)
+            own = {sum(pair) - n: cosine for pair, cosine in pairs.items() if n in pair}
+            offers = sorted((-round(cosine, 9), other, cosine) for other, cosine in own.items())
             expected += [(spec, n, o, c, rank) for rank, (_, o, c) in enumerate(offers[:5], 1)]
     assert_rows(similarity.nearest_documents(tokens, BY, 0.5, 5), expected)
 
@@ -132,7 +133,7 @@ def test_dbscan_of_given_edges_never_links_clusters_through_a_border(spark):
     chance = random.Random(5)
     pairs = cliques + [(3, 7), (7, 10), (7, 3), (9, 9)]
     pairs += [(chance.randrange(20, 80), chance.randrange(20, 80)) for _ in range(70)]
-    edges = spark.createDataFrame([(1, *p) for p in pairs], "spec_id BIGINT, src BIGINT, dst BIGINT")
+    edges = spark.createDataFrame([(1, *pair) for pair in pairs], ["spec_id", "src", "dst"])
     nodes = spark.createDataFrame([(1, n) for n in range(80)], "spec_id BIGINT, id BIGINT")
     labels = clustering.attach_clusters(nodes, clustering.dbscan(edges, BY, 4), nodes.columns)
     expected = brute_force.dbscan(80, pairs, 4)

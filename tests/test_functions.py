@@ -95,6 +95,12 @@ def test_url_param(check):
     check(lambda url: urls.url_param(url, "officeId"), cases)
 
 
+def test_spellings_of_a_link_meet(check):
+    spellings = [" HTTPS://www.A.example/x/ ", "http://a.example/x#1", "a.example/x?utm_a=1&utm_b"]
+    cases = [(link, "a.example/x") for link in spellings]
+    check(urls.canonical_link, [*cases, ("a.example/x?utm_a=1&no=2", "a.example/x?no=2")])
+
+
 def test_query_string_and_address(check):
     cases = [(["은행", "횡령"], " +은행 +횡령 -광고")]
     check(lambda include: urls.query_string(include, F.lit(["광고"])), cases, "ARRAY<STRING>")

@@ -26,7 +26,7 @@ def test_one_command_runs_all_sheets_and_a_repeat_doubles_nothing(spark, tmp_pat
     assert "3 rows" in capsys.readouterr().out
     store = ReportStore(spark, str(tmp_path / "job_sheet_run"))
     run, name = store.run("daily"), "RESULT_20240308_071450_은행"
-    expected = [(1, 1, name, 1, 3, 1, 1, 3), (2, 1, name, 1, 3, 1, 1, 3), (3, 1, name, 0, 0, 0, 0, 0)]
+    expected = [(n, 1, name, 1, 3, 1, 1, 3) for n in (1, 2)] + [(3, 1, name, 0, 0, 0, 0, 0)]
     assert_rows(run.read("index"), expected)
     assert [row.link for row in run.read("articles", spec_id=2).collect()] == ["a", "b", "c"]
     assert [row.frequency for row in run.read("keywords", spec_id=2).collect()] == [2, 2, 1]
@@ -45,7 +45,8 @@ def test_the_command_line_publishes_the_result_of_any_job(spark, tmp_path):
 
 def test_monitor_runs_build_on_each_other_from_a_missing_history(spark, tmp_path):
     out_dir, columns = str(tmp_path / "out"), ["row_pos", "link", "title"]
-    monday = write_tables(tmp_path / "1", monitor_pages=[poll(1, 0, item("a", "A"), item("b", "B"))])
+    polls = [poll(1, 0, item("a", "A"), item("b", "B"))]
+    monday = write_tables(tmp_path / "1", monitor_pages=polls)
     polls = [poll(2, 24, item("b", "B2"), item("b", "again"), item("c", "C"))]
     tuesday = write_tables(tmp_path / "2", monitor_pages=polls)
     monitoring.monitor_run(spark, monday, out_dir)

@@ -39,7 +39,8 @@ def test_only_oversized_groups_are_split_off(skewed, limits):
 def test_numbering_across_tasks_equals_a_window(skewed, limits, by):
     limits(group_rows=50)
     orders = {"up": [F.asc_nulls_last("label"), "id"], "down": [F.desc("id")]}
-    windows = {n: F.row_number().over(Window.partitionBy(*by).orderBy(*o)) for n, o in orders.items()}
+    group = Window.partitionBy(*by)
+    windows = {name: F.row_number().over(group.orderBy(*order)) for name, order in orders.items()}
     assert_rows(ordering.number_rows(skewed, by, **orders), skewed.withColumns(windows).collect())
 
 
@@ -79,7 +80,8 @@ def test_a_hot_key_is_split_when_the_other_side_cannot_be_broadcast(spark):
 def graph(spark):
     """A long shuffled chain, a star and a loop in one group, and one edge in another."""
     chain = random.Random(2).sample(range(400), 400)
-    edges = [(1, a, b) for a, b in zip(chain, chain[1:])] + [(1, n, 2000) for n in range(1000, 1200)]
+    edges = [(1, a, b) for a, b in zip(chain, chain[1:])]
+    edges += [(1, n, 2000) for n in range(1000, 1200)]
     edges += [(1, -7, -7), (2, 5, 3)]
     expected = [(1, n, 0) for n in chain] + [(1, n, 1000) for n in (*range(1000, 1200), 2000)]
     expected += [(1, -7, -7), (2, 3, 3), (2, 5, 3)]

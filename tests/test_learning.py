@@ -70,7 +70,8 @@ def test_words_beyond_the_feature_ceiling_share_features_and_are_not_dropped(spa
 
 
 def test_each_keyword_is_dominated_by_the_topic_of_its_subject(spark, tmp_path):
-    rows = models.topic_mixtures(spark, write_tables(tmp_path, noun_docs=planted(4, 300)), 3).collect()
+    data_dir = write_tables(tmp_path, noun_docs=planted(4, 300))
+    rows = models.topic_mixtures(spark, data_dir, n_topics=3).collect()
     for subject in SUBJECTS:
         mix = sorted((row for row in rows if row.keyword == subject), key=lambda r: -r.topic_share)
         assert sum(row.topic_share for row in mix) == pytest.approx(1)

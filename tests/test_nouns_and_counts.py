@@ -16,7 +16,8 @@ def summaries(spark, *texts):
 def test_lexicon_takes_the_longest_word_and_never_looks_back(spark, limits, broadcast_bytes):
     limits(broadcast_bytes=broadcast_bytes)
     words = [(word, "noun") for word in ("은", "은행", "은행", "은행장", "장부", "금리", "", "abc")]
-    lexicon = spark.createDataFrame([*words, ("이", "particle"), ("부", None)], ["word", "word_class"])
+    words += [("이", "particle"), ("부", None)]
+    lexicon = spark.createDataFrame(words, ["word", "word_class"])
     articles = summaries(spark, "은행금리이금리 은행장부, x은", "이은행 abc", "", None)
     found = nouns.lexicon_nouns(articles, lexicon, ["seq"]).select("seq", "nouns")
     assert_rows(found, [(0, ["은행", "금리", "은행장", "은"]), (1, []), (2, []), (3, [])])

@@ -118,7 +118,8 @@ def test_csv_files_have_headers_are_in_order_and_outlive_later_runs(spark, tmp_p
 
 
 def test_sheets_may_be_csv_and_numbers_in_them_stay_text(spark, tmp_path):
-    lines = 'spec_id,job_id,row_no,keyword,include2,exclude1,exclude2\r\n1,1,1,007,1.50,""," a,b"\r\n'
+    lines = "spec_id,job_id,row_no,keyword,include2,exclude1,exclude2\r\n"
+    lines += '1,1,1,007,1.50,""," a,b"\r\n'
     (tmp_path / "keyword_rows.csv").write_text(lines + "2,1,2,,,,\r\n", newline="")
     expected = [(1, 1, 1, "007", "1.50", "", " a,b"), (2, 1, 2, None, None, None, None)]
     assert_rows(read_table(spark, str(tmp_path), "keyword_rows"), expected)

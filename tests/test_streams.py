@@ -27,10 +27,11 @@ from tests.support.tables import assert_rows, write_rows, write_tables
 
 @pytest.fixture
 def feeder(spark, tmp_path):
-    """Makes a function that delivers rows to a job's inbox, runs the job anew and gives its table."""
+    """Makes a function that delivers rows to a job's inbox, runs it anew and gives its table."""
 
     def make(job, table: str, **static: list[dict]):
-        data_dir, inbox, numbers = write_tables(tmp_path / "in", **static), tmp_path / "new", count()
+        data_dir = write_tables(tmp_path / "in", **static)
+        inbox, numbers = tmp_path / "new", count()
 
         def deliver(*rows: dict):
             write_rows(inbox / f"{next(numbers)}.parquet", table, list(rows))
@@ -42,7 +43,7 @@ def feeder(spark, tmp_path):
 
 
 def test_a_late_poll_never_displaces_a_later_one(feeder):
-    stored = [{"keyword": "은행", "seq": n, "link": link, "title": "old"} for n, link in enumerate("ab")]
+    stored = [{"keyword": "은행", "seq": ord(link), "link": link, "title": "old"} for link in "ab"]
     deliver = feeder(streams.stream_history, "monitor_pages", link_history=stored)
     deliver(poll(2, 5, item("b", "new"), item("b", "listed again")))
     history = deliver(poll(1, 0, item("b", "late"), item("c", "late")))
@@ -113,7 +114,8 @@ def test_only_the_searches_that_a_batch_touches_are_relabelled(spark, feeder, tm
     rates = [noun_doc(n, ["금리", "인상"], spec_id=spec) for n in range(10, 15) for spec in (1, 2)]
     deliver(*rates, *(noun_doc(n, ["은행", "횡령"]) for n in range(4)))
     labels = deliver(noun_doc(4, ["은행", "횡령"]), rates[1], noun_doc(5, None))
-    expected = [(1, n, 0) for n in range(5)] + [(s, n, 2 - s) for n in range(10, 15) for s in (1, 2)]
+    expected = [(1, n, 0) for n in range(5)]
+    expected += [row for n in range(10, 15) for row in ((1, n, 1), (2, n, 0))]
     assert_rows(labels, expected)
     (second_batch,) = Path(tmp_path, "out/stream_story_clusters/data").glob("*batch_1*")
     assert_rows(spark.read.parquet(str(second_batch)).select("spec_id").distinct(), [(1,)])
