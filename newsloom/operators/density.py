@@ -36,7 +36,11 @@ def measure_density(tile: Tile, grid: Grid, approximate: bool = False) -> list[D
     """Compare a tile's vectors once, and digest the pairs under every setting."""
     densities = [Density(tile, min_samples) for _, min_samples in grid]
     keys_for = key_threshold(_loosest(grid), approximate)
-    for a, b, similarity in tile.blocks(_loosest(grid) - TOLERANCE, keys_for):
+
+    def settled(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.all([density.joined(a, b) for density in densities], axis=0)
+
+    for a, b, similarity in tile.blocks(_loosest(grid) - TOLERANCE, keys_for, needless=settled):
         for (eps, _), density in zip(grid, densities):
             density.add(a, b, similarity >= 1 - eps - TOLERANCE)
     return densities

@@ -3,13 +3,14 @@
 Spark decides which rows meet and bounds how many. These functions see one such piece at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _BLOCK_ROWS = 40
+_BLOCK_TARGETS = 400
 _BLOCK_CELLS = 2**18
 _SLACK = 1e-7
 
@@ -139,47 +140,55 @@ class Tile:
             undecided, at = undecided[~shared], at[~shared] + 1
         return owns
 
-    def blocks(
-        self, threshold: float, key_threshold: float | None = None, owned_only: bool = False
-    ) -> Iterator[Block]:
-        """Blocks that hold, once, each pair of a probe and a target that reaches ``threshold``.
-
-        Only rows with a key in common are multiplied. Several tasks may meet the same pair;
-        with ``owned_only`` all but one of them give it a similarity of 0.
-        """
-        key_row, key_term, key_rest = self._keys(key_threshold or threshold)
+    def _candidates(self, threshold: float, key_threshold: float):
+        """Consecutive probes, the earlier targets that share a key with one, and their order."""
+        key_row, key_term, key_rest = self._keys(key_threshold)
         rows = self._arrange(key_row, key_term)
-        key_place = np.argsort(rows)[key_row]
-        by_place = np.argsort(key_place, kind="stable")
-        key_place, key_term, key_rest = key_place[by_place], key_term[by_place], key_rest[by_place]
-        n_targets, first_probe = self.target.sum(), self.size - self.probe.sum()
-        owned_only = owned_only and not self._owned.all()
-        shared = np.bincount(self._term) > 1
-        best_rest, columns = np.zeros(self._n_terms), np.zeros(self._n_terms, np.int64)
-        for low in range(first_probe, self.size, _BLOCK_ROWS):
+        place = np.argsort(rows)
+        in_order = np.argsort(place[key_row], kind="stable")
+        key_place, key_term, key_rest = (c[in_order] for c in (place[key_row], key_term, key_rest))
+        n_targets, best_rest = self.target.sum(), np.zeros(self._n_terms)
+        for low in range(self.size - self.probe.sum(), self.size, _BLOCK_ROWS):
             high = min(low + _BLOCK_ROWS, self.size)
             first, last, limit = np.searchsorted(key_place, (low, high, min(high, n_targets)))
             np.maximum.at(best_rest, key_term[first:last], key_rest[first:last])
             bound = best_rest[key_term[:limit]] * key_rest[:limit]
             best_rest[key_term[first:last]] = 0
             promising = key_place[:limit][bound > max(threshold - _SLACK, 0)]
-            candidates = np.flatnonzero(np.bincount(promising))
-            block = rows[low:high]
-            terms = np.sort(self._term[self._entries(block)[0]])
+            yield rows[low:high], rows[np.flatnonzero(np.bincount(promising))], place
+
+    def blocks(
+        self,
+        threshold: float,
+        key_threshold: float | None = None,
+        owned_only: bool = False,
+        needless: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> Iterator[Block]:
+        """Blocks that hold, once, each pair of a probe and a target that reaches ``threshold``.
+
+        Several tasks may meet the same pair; with ``owned_only`` all but one of them give it a
+        similarity of 0. After each block, ``needless`` may strike targets still waiting for its
+        probes.
+        """
+        owned_only = owned_only and not self._owned.all()
+        shared, columns = np.bincount(self._term) > 1, np.zeros(self._n_terms, np.int64)
+        for probes, waiting, place in self._candidates(threshold, key_threshold or threshold):
+            terms = np.sort(self._term[self._entries(probes)[0]])
             terms = terms[shared[terms] & (np.diff(terms, prepend=-1) > 0)]
             width = len(terms) + 1
             columns[terms] = np.arange(1, width)
-            probes = self._dense(block, columns, width)
-            step = max(1, _BLOCK_CELLS // width)
-            for start in range(0, len(candidates), step):
-                places = candidates[start : start + step]
-                targets = self._dense(rows[places], columns, width)
-                similarity = probes @ targets.T
-                similarity *= places < np.arange(low, high)[:, None]
+            left = self._dense(probes, columns, width)
+            step = np.clip(_BLOCK_CELLS // width, 1, _BLOCK_TARGETS)
+            while len(waiting):
+                targets, waiting = waiting[-step:], waiting[:-step]
+                right = self._dense(targets, columns, width)
+                similarity = (left @ right.T) * (place[targets] < place[probes][:, None])
                 if owned_only:
                     i, j = np.nonzero(similarity >= threshold)
-                    similarity[i, j] *= self._owns(block[i], j, targets, columns)
-                yield block, rows[places], similarity
+                    similarity[i, j] *= self._owns(probes[i], j, right, columns)
+                yield probes, targets, similarity
+                if needless and len(waiting):
+                    waiting = waiting[~needless(probes, waiting)]
             columns[terms] = 0
 
 
@@ -218,6 +227,11 @@ class Density:
         i, j = np.nonzero(near & ~dense)
         self._loose.append(np.stack([a[i], b[j]]))
 
+    def joined(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which rows of ``b`` are already in one set with all rows of ``a``."""
+        roots = self._root[a]
+        return (self._root[b] == roots[0]) & (roots == roots[0]).all()
+
     def _smallest_ids(self) -> np.ndarray:
         smallest = self._tile.ids.copy()
         np.minimum.at(smallest, self._root, self._tile.ids)

@@ -42,6 +42,11 @@ def _confirm(candidates: DataFrame, anchored: DataFrame) -> DataFrame:
     )
 
 
+def _bytewise(text: str) -> str:
+    """One character per UTF-8 byte. A trie over bytes is far narrower than one over syllables."""
+    return text.encode().decode("latin-1")
+
+
 class AutomatonMatcher:
     """For queries within the broadcast threshold: one pass over each text, and no shuffle.
 
@@ -64,10 +69,11 @@ class AutomatonMatcher:
 
             automaton, everywhere = Automaton(), anchors.value & {""}
             for anchor in anchors.value:
-                automaton.add_word(anchor, anchor)
+                automaton.add_word(_bytewise(anchor), anchor)
             automaton.make_automaton()
             for batch in batches:
-                hits = (automaton.iter(text) if automaton else () for text in batch.to_pylist())
+                texts = map(_bytewise, batch.to_pylist())
+                hits = (automaton.iter(text) if automaton else () for text in texts)
                 found = [list(everywhere.union(anchor for _, anchor in hit)) for hit in hits]
                 yield pa.array(found, pa.list_(pa.string()))
 

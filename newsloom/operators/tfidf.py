@@ -77,7 +77,10 @@ def split_documents(tokens: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Da
 
     Without group columns there is one group, the whole archive, which is never taken as small.
     """
-    limit = settings.tile_size(tokens.sparkSession) * _TOKENS_PER_TILE_ROW if by else 0
+    tokens = materialize(tokens)
+    if not by:
+        return tokens.limit(0), tokens
+    limit = settings.tile_size(tokens.sparkSession) * _TOKENS_PER_TILE_ROW
     return split_by_load(tokens, by, F.greatest(F.size("tokens"), F.lit(_LEAST_TOKENS)), limit)
 
 

@@ -105,7 +105,10 @@ def cut_into_tiles(routed: DataFrame, by: Sequence[str], symmetric: bool) -> Dat
         .withColumn("target", F.col("target") & (F.col("tile_column") == column))
         .select(*routed.columns, "tile_row", "tile_column")
     )
-    return tiled.where(F.col("tile_row") <= F.col("tile_column")) if symmetric else tiled
+    if symmetric:
+        tiled = tiled.where(F.col("tile_row") <= F.col("tile_column"))
+    # Tiles of equal size differ widely in cost, so each core gets several tasks to even that out.
+    return tiled.repartition(settings.many_tasks(routed.sparkSession), *by, *_TILE)
 
 
 def _vector_tile(rows: pa.Table) -> Tile:

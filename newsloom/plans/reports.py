@@ -11,19 +11,20 @@ from newsloom.functions.text import clean_snippet
 from newsloom.operators import counts, extraction, report, search, sheets
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule, cluster_documents
 from newsloom.operators.nouns import AnalyzerFactory, extract_nouns
+from newsloom.operators.ordering import number_rows
 from newsloom.operators.press import press_lookup
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.exports import Export
-from newsloom.sources.report_store import ReportStore, Run
+from newsloom.sources.report_store import NEXT_RUN, ReportStore, Run, RunOptions
 from newsloom.sources.tables import read_articles, read_spread
 from newsloom.sources.versions import output_path
 
 
 def _new_run(
-    spark: SparkSession, out_dir: str | None, name: str, run_id: str | None
+    spark: SparkSession, out_dir: str | None, name: str, options: RunOptions
 ) -> AbstractContextManager[Run]:
-    return ReportStore(spark, output_path(spark, out_dir, name)).new_run(run_id)
+    return ReportStore(spark, output_path(spark, out_dir, name)).new_run(options)
 
 
 def _write_bundle(run: Run, clustered_report: DataFrame) -> None:
@@ -38,13 +39,13 @@ def _run_news_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    run_id: str | None,
+    options: RunOptions,
     rule: StoryRule,
     analyzer: AnalyzerFactory | None,
 ) -> Run:
     items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    with _new_run(spark, out_dir, "news_report", run_id) as run:
+    with _new_run(spark, out_dir, "news_report", options) as run:
         _write_bundle(run, articles)
     return run
 
@@ -53,7 +54,7 @@ def news_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
 ) -> DataFrame:
@@ -61,30 +62,30 @@ def news_report(
 
     Publishes the articles together with their keyword counts and word-cloud weights.
     """
-    return _run_news_report(spark, data_dir, out_dir, run_id, rule, analyzer).read("articles")
+    return _run_news_report(spark, data_dir, out_dir, options, rule, analyzer).read("articles")
 
 
 def news_report_keywords(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
 ) -> DataFrame:
     """The same run as `news_report`, giving its keyword counts and word-cloud weights."""
-    run = _run_news_report(spark, data_dir, out_dir, run_id, rule, analyzer)
+    run = _run_news_report(spark, data_dir, out_dir, options, rule, analyzer)
     cloud = run.read("cloud").select("spec_id", "term", F.col("weight").alias("cloud_weight"))
     return run.read("keywords").join(cloud, ["spec_id", "term"], "left")
 
 
 def _run_analysed_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None, run_id: str | None, rule: StoryRule
+    spark: SparkSession, data_dir: str, out_dir: str | None, options: RunOptions, rule: StoryRule
 ) -> Run:
     fields = ("keyword", "crawled_at", "pub_date", "press_name", "title", "link")
     documents = inputs.documents(spark, data_dir, *fields)
     articles = report.analysed_report(documents, inputs.directory(spark, data_dir), rule)
-    with _new_run(spark, out_dir, "analysed_report", run_id) as run:
+    with _new_run(spark, out_dir, "analysed_report", options) as run:
         _write_bundle(run, articles)
     return run
 
@@ -93,45 +94,45 @@ def analysed_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
 ) -> DataFrame:
     """The bundle of `news_report` for searches whose nouns an outside analyzer has extracted."""
-    return _run_analysed_report(spark, data_dir, out_dir, run_id, rule).read("articles")
+    return _run_analysed_report(spark, data_dir, out_dir, options, rule).read("articles")
 
 
 def cloud_weights(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
 ) -> DataFrame:
     """The same run as `analysed_report`, giving each search's word cloud."""
-    return _run_analysed_report(spark, data_dir, out_dir, run_id, rule).read("cloud")
+    return _run_analysed_report(spark, data_dir, out_dir, options, rule).read("cloud")
 
 
 def cluster_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: RunOptions = NEXT_RUN
 ) -> DataFrame:
     """The strict report: calendar dates, and only stories that reach six similar articles."""
     items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, pub_date_calendar, DENSE)
-    with _new_run(spark, out_dir, "cluster_report", run_id) as run:
+    with _new_run(spark, out_dir, "cluster_report", options) as run:
         return run.write("articles", articles)
 
 
 def article_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: RunOptions = NEXT_RUN
 ) -> DataFrame:
     """Each search's articles in crawl order, in eight columns with normalised dates."""
     plain = report.plain_report(inputs.result_items(spark, data_dir))
-    with _new_run(spark, out_dir, "article_report", run_id) as run:
+    with _new_run(spark, out_dir, "article_report", options) as run:
         return run.write("plain_articles", plain)
 
 
 def basic_listing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: RunOptions = NEXT_RUN
 ) -> DataFrame:
     """A numbered five-column listing per search, made by lining up each page's field lists.
 
@@ -140,7 +141,7 @@ def basic_listing(
     """
     pages = read_spread(spark, data_dir, "result_pages")
     lists = materialize(extraction.extract_field_lists(pages))
-    with _new_run(spark, out_dir, "basic_listing", run_id) as run:
+    with _new_run(spark, out_dir, "basic_listing", options) as run:
         run.write("rejects", report.uneven_pages(lists))
         listing = report.reindex(report.zip_fields(lists), "row_idx")
         named = listing.withColumn("listing_name", listing_name(F.localtimestamp()))
@@ -151,7 +152,7 @@ def job_sheet_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
 ) -> DataFrame:
@@ -164,7 +165,7 @@ def job_sheet_run(
     pages = materialize(extraction.parse_pages(planned, "fetch_id"))
     items, directory = extraction.list_items(pages), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    with _new_run(spark, out_dir, "job_sheet_run", run_id) as run:
+    with _new_run(spark, out_dir, "job_sheet_run", options) as run:
         _write_bundle(run, articles)
         index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
         return run.write("index", index)
@@ -174,7 +175,7 @@ def archive_search_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str | None = None,
+    options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
 ) -> DataFrame:
     """Clustered reports without the portal: every sheet line is searched in the stored archive."""
@@ -187,7 +188,7 @@ def archive_search_report(
         .drop("press_raw", "snippet_raw")
     )
     clustered = cluster_documents(articles, order=["result_rank"], rule=rule)
-    with _new_run(spark, out_dir, "archive_search_report", run_id) as run:
+    with _new_run(spark, out_dir, "archive_search_report", options) as run:
         return run.write("archive_articles", report.report_order(clustered, ["result_rank"]))
 
 
@@ -206,7 +207,10 @@ def _export_rows(spark: SparkSession, data_dir: str, layout: str) -> tuple[DataF
         "source": F.col("press_raw"),
         "contents": F.col("snippet"),
     }
-    return report.clean_items(articles, pub_date_calendar).withColumns(columns), "seq"
+    rows = report.clean_items(articles, pub_date_calendar).withColumns(columns)
+    if layout == "indexed":
+        rows = number_rows(rows, ["spec_id"], start=0, row_idx=["seq"])
+    return rows, "seq"
 
 
 def report_export(
@@ -220,7 +224,8 @@ def report_export(
     """Export each search's articles as files that analysts can open, under their Korean headers.
 
     The layouts are ``plain`` (eight columns), ``clustered`` (eleven), ``basic`` (five),
-    ``monitor`` (four) and ``keywords`` (the count sheet); the formats CSV, JSON and Parquet.
+    ``indexed`` (those five, numbered), ``monitor`` (four) and ``keywords`` (the count sheet).
+    The formats are CSV, JSON and Parquet.
     """
     root = output_path(spark, out_dir, f"export_{layout}_{file_format}")
     export = Export(spark, root, layout, file_format)

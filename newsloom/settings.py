@@ -23,6 +23,12 @@ def tile_size(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_SIZE, "8192"))
 
 
+def many_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a step whose cost its bytes do not show: several per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, 4 * spark.sparkContext.defaultParallelism)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """Spark's own broadcast threshold in bytes; negative when broadcasting is off."""
     text = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()

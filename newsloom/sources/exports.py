@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from newsloom import settings
 from newsloom.functions.dates import compact_date
 from newsloom.sources.csv_format import CSV_OPTIONS, read_csv
-from newsloom.sources.report_store import new_run_id
-from newsloom.sources.versions import Versions
+from newsloom.sources.versions import Versions, new_run_id
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -62,6 +61,7 @@ LAYOUTS = {
     ),
     "keywords": (Field("term", "키워드"), Field("frequency", "빈도수", "BIGINT")),
 }
+LAYOUTS["indexed"] = (Field("row_idx", "index", "BIGINT"), *LAYOUTS["basic"])
 
 
 def _is_json_cell(field: Field, file_format: str) -> bool:
@@ -79,56 +79,63 @@ def article_layout(rows: DataFrame, layout: str, *keep: str) -> DataFrame:
     return rows.select(*keep, *(cell(field).alias(field.header) for field in LAYOUTS[layout]))
 
 
+def write_sheets(rows: DataFrame, path: str, position: str, layout: str, file_format: str) -> None:
+    """Write a folder per search, with its rows in ``position`` order.
+
+    A very large search continues over several files, in the order of their names. CSV has no
+    lists, so it holds them as JSON.
+    """
+    if layout not in LAYOUTS or file_format not in FORMATS:
+        raise ValueError(f"Choose a layout of {list(LAYOUTS)} and a format of {list(FORMATS)}.")
+    lists = [field.header for field in LAYOUTS[layout] if _is_json_cell(field, file_format)]
+    sheet = (
+        article_layout(rows.withColumn("_line", F.col(position)), layout, "spec_id", "_line")
+        .withColumns({header: F.to_json(header) for header in lists})
+        .repartitionByRange(settings.many_tasks(rows.sparkSession), "spec_id", "_line")
+        .sortWithinPartitions("spec_id", "_line")
+        .drop("_line")
+    )
+    options = CSV_OPTIONS if file_format == "csv" else {}
+    sheet.write.partitionBy("spec_id").format(file_format).options(**options).save(path)
+
+
+def read_sheets(spark: SparkSession, path: str, layout: str, file_format: str) -> DataFrame:
+    """Read such folders back, under the library's own column names."""
+
+    def declared(field: Field) -> str:
+        return f"`{field.header}` {'STRING' if _is_json_cell(field, file_format) else field.type}"
+
+    def value(field: Field) -> Column:
+        cell = F.col(field.header)
+        return F.from_json(cell, field.type) if _is_json_cell(field, file_format) else cell
+
+    fields = LAYOUTS[layout]
+    schema = ", ".join([*map(declared, fields), "spec_id BIGINT"])
+    # Spark would otherwise start a task for every folder that it lists.
+    with settings.with_defaults(spark, {_LISTING_TASKS: str(settings.many_tasks(spark))}):
+        if file_format == "csv":
+            sheet = read_csv(spark, path, schema, lineSep="\n")
+        else:
+            sheet = spark.read.schema(schema).format(file_format).load(path)
+    return sheet.select("spec_id", *(value(field).alias(field.name) for field in fields))
+
+
 class Export:
-    """The exports at ``root``, all in one layout and format."""
+    """The exports at ``root``, all in one layout and format. A new run leaves the others alone."""
 
     def __init__(
         self, spark: SparkSession, root: str, layout: str = "plain", file_format: str = "csv"
     ):
-        if layout not in LAYOUTS or file_format not in FORMATS:
-            raise ValueError(f"Choose a layout of {list(LAYOUTS)} and a format of {list(FORMATS)}.")
         self._spark, self._versions = spark, Versions(spark, root)
         self._layout, self._format = layout, file_format
 
     def write(self, rows: DataFrame, position: str, run_id: str | None = None) -> str:
-        """Export a run with each search's rows in ``position`` order, and give its folder.
-
-        A very large search continues over several files, in the order of their names.
-        """
-        lists = [f.header for f in LAYOUTS[self._layout] if _is_json_cell(f, self._format)]
-        sheet = (
-            article_layout(rows, self._layout, "spec_id", position)
-            .withColumns({header: F.to_json(header) for header in lists})
-            .repartitionByRange("spec_id", position)
-            .sortWithinPartitions("spec_id", position)
-            .drop(position)
-        )
-        options = CSV_OPTIONS if self._format == "csv" else {}
+        """Publish a run, and give its folder."""
         with self._versions.publish(run_id or new_run_id()) as folder:
-            sheet.write.partitionBy("spec_id").format(self._format).options(**options).save(folder)
+            write_sheets(rows, folder, position, self._layout, self._format)
         return folder
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """A run, by default the latest, under the library's own column names."""
-        version = self._versions.latest(run_id)
-        if version is None:
-            raise FileNotFoundError(f"No such finished export at {self._versions.root}.")
-        fields = LAYOUTS[self._layout]
-        schema = "".join(
-            f"`{field.header}` {'STRING' if _is_json_cell(field, self._format) else field.type}, "
-            for field in fields
-        )
-        schema += "spec_id BIGINT"
-        # Spark would otherwise start a task for every folder that it lists.
-        listing_tasks = str(self._spark.sparkContext.defaultParallelism)
-        with settings.with_defaults(self._spark, {_LISTING_TASKS: listing_tasks}):
-            if self._format == "csv":
-                sheet = read_csv(self._spark, version.path, schema, lineSep="\n")
-            else:
-                sheet = self._spark.read.schema(schema).format(self._format).load(version.path)
-
-        def value(field: Field) -> Column:
-            cell = F.col(field.header)
-            return F.from_json(cell, field.type) if _is_json_cell(field, self._format) else cell
-
-        return sheet.select("spec_id", *(value(f).alias(f.name) for f in fields))
+        """A run, by default the latest."""
+        folder = self._versions.require(run_id).path
+        return read_sheets(self._spark, folder, self._layout, self._format)

@@ -2,21 +2,23 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from newsloom.sources.exports import write_sheets
 from newsloom.sources.keyed_files import read_keyed, write_keyed
-from newsloom.sources.versions import Versions
+from newsloom.sources.versions import Versions, new_run_id
 
 
 class Dataset(NamedTuple):
-    """The columns of a dataset after ``spec_id``, and the one that orders a search's rows."""
+    """What orders a search's rows, the columns after ``spec_id``, and the layout for people."""
 
     position: str
     columns: str
+    layout: str | None = None
 
     def schema(self) -> StructType:
         return StructType.fromDDL(f"spec_id BIGINT, {self.columns}")
@@ -28,9 +30,10 @@ DATASETS = {
         """report_pos BIGINT, crawl_date STRING, pub_date STRING, keyword STRING, press_id STRING,
         press_name STRING, cluster_id INT, title STRING, link STRING, snippet STRING,
         page_offset INT, nouns ARRAY<STRING>""",
+        "clustered",
     ),
     "keywords": Dataset(
-        "sheet_pos", "term STRING, frequency BIGINT, sheet_pos BIGINT, term_rank BIGINT"
+        "sheet_pos", "term STRING, frequency BIGINT, sheet_pos BIGINT, term_rank BIGINT", "keywords"
     ),
     "cloud": Dataset("cloud_pos", "cloud_pos BIGINT, term STRING, weight DOUBLE"),
     "index": Dataset(
@@ -42,6 +45,7 @@ DATASETS = {
         "report_pos",
         """report_pos BIGINT, crawl_date STRING, keyword STRING, pub_date STRING, press_name STRING,
         title STRING, link STRING, snippet STRING, page_offset INT""",
+        "plain",
     ),
     "archive_articles": Dataset(
         "report_pos",
@@ -52,6 +56,7 @@ DATASETS = {
         "row_idx",
         """row_idx BIGINT, date_label STRING, title STRING, source STRING, contents STRING,
         link STRING, listing_name STRING""",
+        "indexed",
     ),
     "rejects": Dataset(
         "fetch_id",
@@ -61,23 +66,37 @@ DATASETS = {
 }
 
 
-def new_run_id() -> str:
-    """The time of day as ``yyyyMMdd_HHmmss``."""
-    return f"{datetime.now():%Y%m%d_%H%M%S}"
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run is stored.
+
+    ``run_id`` defaults to the time of the run. With a ``sheet_format`` (CSV, JSON or Parquet)
+    each search also gets files of its own, under the headers that analysts know.
+    """
+
+    run_id: str | None = None
+    sheet_format: str | None = None
+
+
+NEXT_RUN = RunOptions()
 
 
 class Run:
     """The datasets of one run. Rows are keyed by ``spec_id``, never by keyword or report name."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, sheet_format: str | None = None):
+        self._spark, self.folder, self._sheet_format = spark, folder, sheet_format
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a dataset and read it back, so that the next one can be built from it."""
         dataset = DATASETS[name]
         rows = rows.select(*dataset.schema().names)
         write_keyed(rows, f"{self.folder}/{name}", "spec_id", [dataset.position])
-        return self.read(name)
+        stored = self.read(name)
+        if self._sheet_format and dataset.layout:
+            sheets = f"{self.folder}/sheets/{name}"
+            write_sheets(stored, sheets, dataset.position, dataset.layout, self._sheet_format)
+        return stored
 
     def read(self, name: str, spec_id: int | None = None) -> DataFrame:
         """A whole dataset, or one search's rows of it in their order."""
@@ -98,13 +117,10 @@ class ReportStore:
 
     def run(self, run_id: str | None = None) -> Run:
         """A finished run, by default the latest."""
-        version = self._versions.latest(run_id)
-        if version is None:
-            raise FileNotFoundError(f"No such finished run at {self._versions.root}.")
-        return Run(self._spark, version.path)
+        return Run(self._spark, self._versions.require(run_id).path)
 
     @contextmanager
-    def new_run(self, run_id: str | None = None) -> Iterator[Run]:
+    def new_run(self, options: RunOptions = NEXT_RUN) -> Iterator[Run]:
         """A run to write, published when the block ends. It replaces one of the same id."""
-        with self._versions.publish(run_id or new_run_id()) as folder:
-            yield Run(self._spark, folder)
+        with self._versions.publish(options.run_id or new_run_id()) as folder:
+            yield Run(self._spark, folder, options.sheet_format)

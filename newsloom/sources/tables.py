@@ -7,7 +7,7 @@ from newsloom.sources.csv_format import read_csv
 from newsloom.sources.schemas import ARTICLE_KEY, SCHEMAS
 
 # Compressed bytes that keep one core busy with text work; see `read_spread`.
-_BYTES_PER_CORE = 32 * 2**20
+_BYTES_PER_CORE = 8 * 2**20
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

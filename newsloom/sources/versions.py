@@ -9,6 +9,7 @@ versions is left to the storage's retention rules.
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -40,6 +41,13 @@ class Versions:
         matching = [version for version in self.published() if label in (None, version.label)]
         return matching[-1] if matching else None
 
+    def require(self, label: str | None = None) -> Version:
+        """`latest`, for a reader that cannot go on without it."""
+        version = self.latest(label)
+        if version is None:
+            raise FileNotFoundError(f"{self.root} has no published version {label or 'at all'}.")
+        return version
+
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[str]:
         """Give a new folder to write into, and publish it if the block ends without an error."""
@@ -51,6 +59,11 @@ class Versions:
         files.create_marker(self.spark, f"{self.root}/_published/{name}")
 
 
+def new_run_id() -> str:
+    """A label for a run that starts now: ``yyyyMMdd_HHmmss``."""
+    return f"{datetime.now():%Y%m%d_%H%M%S}"
+
+
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where the output ``name`` goes. Without ``out_dir`` it lasts as long as the session."""
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch.new_path(spark, name)
@@ -75,7 +88,4 @@ def publish_table(table: DataFrame, root: str) -> DataFrame:
 
 def read_published(spark: SparkSession, root: str, name: str = "data") -> DataFrame:
     """A table of the latest version of ``root``."""
-    version = Versions(spark, root).latest()
-    if version is None:
-        raise FileNotFoundError(f"Nothing has been published at {root}.")
-    return spark.read.parquet(f"{version.path}/{name}")
+    return spark.read.parquet(f"{Versions(spark, root).require().path}/{name}")

@@ -105,8 +105,9 @@ class WindowVolume:
         arrived = batch.groupBy(*batch.columns).count()
         self._sightings.upsert(arrived, batch_id)
         touched = broadcast_if_small(self._in_windows(batch).select(*self.KEY).distinct())
+        since = batch.select(F.min("slot") - F.expr(f"INTERVAL {self._length}")).scalar()
         return (
-            self._in_windows(self._sightings.read())
+            self._in_windows(self._sightings.read().where(F.col("slot") > since))
             .join(touched, self.KEY, "left_semi")
             .groupBy(*self.KEY)
             .agg(

@@ -28,6 +28,9 @@ _STATE_STORE = {
 
 _FULL, _BATCH = "full", "batch_"
 
+# Rewriting a table only once it has grown by this share keeps the total of all rewrites linear.
+_COMPACT_AT_SHARE = 0.25
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge of an `UpsertTable` that only grows."""
@@ -68,17 +71,17 @@ class UpsertTable:
     """Rows that later batches correct, for any associative ``merge`` of rows into fewer rows.
 
     A batch publishes only its own rows, so an upsert costs as much as the batch and not as much
-    as the table; readers merge them with the last full version. After ``compact_after`` batches
-    the merged table becomes the next full version. A batch that is replayed after a stop finds its
-    number published and changes nothing.
+    as the table; readers merge them with the last full version. Every ``compact_every`` batches
+    the merged table becomes the next full version, provided that the batches have grown to a fair
+    share of it. A batch that is replayed after a stop finds its number published and is skipped.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Step, compact_after: int = 16
+        self, spark: SparkSession, root: str, schema: str, merge: Step, compact_every: int = 16
     ):
         self._spark, self._root, self._schema = spark, root, StructType.fromDDL(schema)
         self._versions = Versions(spark, f"{root}/data")
-        self._merge, self._compact_after = merge, compact_after
+        self._merge, self._compact_every = merge, compact_every
 
     def _current(self) -> list[Version]:
         versions = self._versions.published()
@@ -110,7 +113,12 @@ class UpsertTable:
             rows.write.format("noop").mode("append").save()
             return
         self._publish(rows, label)
-        if len(self._current()) > self._compact_after:
+        if (batch_id + 1) % self._compact_every == 0:
+            self._compact()
+
+    def _compact(self) -> None:
+        oldest, *newer = (files.size_in_bytes(self._spark, v.path) for v in self._current())
+        if sum(newer) >= oldest * _COMPACT_AT_SHARE:
             self._publish(self.read(), _FULL)
 
     def start(

@@ -4,7 +4,7 @@ import pytest
 
 from newsloom import cli
 from newsloom.plans import crawl, monitoring, reports
-from newsloom.sources.exports import LAYOUTS
+from newsloom.sources.exports import LAYOUTS, read_sheets
 from newsloom.sources.report_store import ReportStore
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.versions import read_published
@@ -21,8 +21,9 @@ def test_one_command_runs_all_sheets_and_a_repeat_doubles_nothing(spark, tmp_pat
         result_pages=[result_page(n, page, spec_id=n) for n in (1, 2)],
         directory_pages=[],
     )
+    options = ["--run-id", "daily", "--min-df", "2", "--sheet-format", "csv"]
     for _ in range(2):
-        cli.main(["job_sheet_run", data_dir, str(tmp_path), "--run-id", "daily", "--min-df", "2"])
+        cli.main(["job_sheet_run", data_dir, str(tmp_path), *options])
     assert "3 rows" in capsys.readouterr().out
     store = ReportStore(spark, str(tmp_path / "job_sheet_run"))
     run, name = store.run("daily"), "RESULT_20240308_071450_은행"
@@ -31,6 +32,8 @@ def test_one_command_runs_all_sheets_and_a_repeat_doubles_nothing(spark, tmp_pat
     assert [row.link for row in run.read("articles", spec_id=2).collect()] == ["a", "b", "c"]
     assert [row.frequency for row in run.read("keywords", spec_id=2).collect()] == [2, 2, 1]
     assert [row.weight for row in run.read("cloud", spec_id=2).collect()] == [1.0, 1.0, 0.5]
+    sheets = read_sheets(spark, f"{run.folder}/sheets/articles", "clustered", "csv")
+    assert_rows(sheets, run.read("articles").drop("report_pos").collect())
 
 
 def test_the_command_line_publishes_the_result_of_any_job(spark, tmp_path):
@@ -86,7 +89,8 @@ def test_every_layout_can_be_exported(spark, tmp_path, layout):
 
 
 @pytest.mark.parametrize(
-    "name", ["news_report", "relevance_search", "coverage_themes", "stream_history"]
+    "name",
+    ["news_report", "relevance_search", "cross_search_stories", "coverage_themes", "monitor_run"],
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **{table: [] for table in SCHEMAS})

@@ -14,7 +14,7 @@ from newsloom import files, scratch
 from newsloom.sources.exports import FORMATS, LAYOUTS, Export
 from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.page_archive import page_scan
-from newsloom.sources.report_store import ReportStore
+from newsloom.sources.report_store import ReportStore, RunOptions
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.tables import read_table
 from newsloom.sources.versions import publish_table, read_published
@@ -64,14 +64,14 @@ def test_a_run_shows_all_its_datasets_or_none(spark, tmp_path):
     rows = [(spec, 3 - n, f"t{n}", 1.0) for spec in (1, 2) for n in range(3)]
     cloud = spark.createDataFrame(rows, ["spec_id", "cloud_pos", "term", "weight"])
     store = ReportStore(spark, str(tmp_path))
-    with store.new_run("monday") as run:
+    with store.new_run(RunOptions("monday")) as run:
         run.write("cloud", cloud)
-    with pytest.raises(KeyboardInterrupt), store.new_run("tuesday") as run:
+    with pytest.raises(KeyboardInterrupt), store.new_run(RunOptions("tuesday")) as run:
         run.write("cloud", cloud)
         raise KeyboardInterrupt
     assert store.run_ids() == ["monday"]
     for _ in range(2):
-        with store.new_run("tuesday") as run:
+        with store.new_run(RunOptions("tuesday")) as run:
             run.write("cloud", cloud.limit(1))
     assert store.run_ids() == ["monday", "tuesday"]
     assert store.run().read("cloud").count() == 1

@@ -126,11 +126,11 @@ def add_up(rows):
 
 
 def test_compaction_and_replayed_batches_change_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "spec_id BIGINT, seq BIGINT", add_up, compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), "spec_id BIGINT, seq BIGINT", add_up, compact_every=2)
     rows = spark.range(1, numPartitions=1).selectExpr("id AS spec_id", "1 AS seq")
-    for batch_id in (0, 1, 1, 2, 2, 3):
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(rows, batch_id)
-    assert_rows(table.read(), [(0, 4)])
+    assert_rows(table.read(), [(0, 5)])
     assert len(table.read().inputFiles()) == 2
 
 
