@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
@@ -89,6 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("newsloom").setLevel(logging.INFO)
     name, data_dir, out_dir = given["job"], given["data_dir"], given["out_dir"]
     job, spark = jobs()[name], build_session()
     options = _chosen(_defaults(job), given)

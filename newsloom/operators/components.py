@@ -1,5 +1,6 @@
 """Connected components of many graphs at once, however large or chain-like one of them is."""
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from newsloom.scratch import broadcast_if_small, materialize
 
 MAX_CONTRACTIONS = 100
 
+_log = logging.getLogger(__name__)
+
 
 class NotConvergedError(RuntimeError):
     """The components had not settled within the allowed number of steps."""
@@ -64,6 +67,7 @@ def _components(edges: DataFrame, by: Sequence[str], step: int, max_steps: int)
         return _solve_small(small, by)
     if step == max_steps:
         raise NotConvergedError(f"Components have not settled after {max_steps} contractions.")
+    _log.info("Contracting the large graphs, step %d", step + 1)
     moves, remaining = _contract(large, by, step)
     merged = _components(remaining, by, step + 1, max_steps).withColumnRenamed("id", "moved_to")
     labels = moves.join(broadcast_if_small(merged), [*by, "moved_to"], "left").select(

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from newsloom.functions.dates import drop_placement_labels
+from newsloom.operators.groups import drop_copies
 from newsloom.operators.markup import Page, Selector, within
 
 
@@ -98,7 +99,7 @@ def anchors_of_class(html: Column | str, class_attribute: str) -> Column:
 def parse_pages(pages: DataFrame, page_key: str, selectors: Selectors = PORTAL) -> DataFrame:
     """One row per distinct ``page_key``. ``html`` gives way to ``items``, and ``lost`` if null."""
     columns = {"items": page_items("html", selectors), "lost": F.col("html").isNull()}
-    return pages.withColumns(columns).drop("html").dropDuplicates([page_key])
+    return drop_copies(pages.withColumns(columns).drop("html"), [page_key])
 
 
 def list_items(parsed_pages: DataFrame) -> DataFrame:
@@ -120,8 +121,8 @@ def extract_with_repeats(pages: DataFrame, selectors: Selectors = PORTAL) -> Dat
     return pages.select("*", items).select("*", "item.*").drop("html", "item")
 
 
-def extract_field_lists(pages: DataFrame, selectors: Selectors = PORTAL) -> DataFrame:
-    """One row per fetch with five page-wide lists, found without regard to items.
+def with_field_lists(pages: DataFrame, selectors: Selectors = PORTAL) -> DataFrame:
+    """Add five page-wide lists to every page, found without regard to items.
 
     The lists are ``title``, ``link``, ``source``, ``date_label`` and the summaries' ``markup``.
     """
@@ -136,11 +137,11 @@ def extract_field_lists(pages: DataFrame, selectors: Selectors = PORTAL) -> Data
             [page.markup(summary) for summary in page.select(selectors.summary)],
         )
 
-    page_columns = [name for name in pages.columns if name != "html"]
-    return (
-        pages.select(*page_columns, _from_page("html", read, _FIELD_LISTS).alias("lists"))
-        .select(*page_columns, "lists.*")
-        .withColumn("date_label", drop_placement_labels("labels"))
-        .drop("labels")
-        .dropDuplicates(["fetch_id"])
-    )
+    # As a generator the parse stays where it is; a filter on a plain column would repeat it.
+    listed = pages.select("*", F.inline(F.array(_from_page("html", read, _FIELD_LISTS))))
+    return listed.withColumn("date_label", drop_placement_labels("labels")).drop("labels")
+
+
+def extract_field_lists(pages: DataFrame, selectors: Selectors = PORTAL) -> DataFrame:
+    """One row per fetch, with the lists of `with_field_lists` in place of ``html``."""
+    return drop_copies(with_field_lists(pages, selectors).drop("html"), ["fetch_id"])

@@ -5,8 +5,10 @@ suits both, so operators measure their groups first. Those within a bound share
 others, at the price of one shuffle. Any other group is spread over the cluster.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from newsloom.scratch import broadcast_if_small, materialize, stored_bytes, task
 # A whole table with no more bytes than this per allowed row is light enough for one task.
 _BYTES_PER_ROW = 16
 
+_log = logging.getLogger(__name__)
+
 
 def group_key(by: Sequence[str]) -> Column:
     """The group as one struct, so that joins treat null keys as equal and ``by`` may be empty."""
@@ -40,6 +44,7 @@ def split_by_load(
     oversized = loads.where(F.col("_load") > limit).select(group_key(by))
     if oversized.isEmpty():
         return _co_locate(table, table, by), None
+    _log.info("Some groups of %s are too large for one task and will be spread out", list(by))
     oversized = broadcast_if_small(oversized)
     small, large = (
         table.select("*", group_key(by)).join(oversized, "_group", how).drop("_group")
@@ -56,6 +61,23 @@ def split_by_size(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFram
     return split_by_load(table, by, F.lit(1), limit)
 
 
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` of a table or a stream, however many copies of one row there are.
+
+    Spark thins out a table's copies before it shuffles them, but not a stream's. For a stream
+    that is done here, within each Arrow batch.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({name: batch[name] for name in key} | {"_row": np.arange(len(batch))})
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(key)
+
+
 def map_groups(
     df: DataFrame,
     by: Sequence[str],

@@ -50,12 +50,11 @@ def _bytewise(text: str) -> str:
 class AutomatonMatcher:
     """For queries within the broadcast threshold: one pass over each text, and no shuffle.
 
-    A query's anchor is its longest required term, and an Aho-Corasick automaton finds them all.
+    Each query comes with a required term as its ``anchor``. An Aho-Corasick automaton finds them.
     """
 
     def __init__(self, queries: DataFrame):
-        sized = F.transform("query.required", lambda t: F.struct(F.length(t), t.alias("term")))
-        self._anchored = materialize(queries.withColumn("anchor", F.array_max(sized)["term"]))
+        self._anchored = queries
         anchors = {anchor for (anchor,) in self._anchored.select("anchor").collect()}
         self._anchors = queries.sparkSession.sparkContext.broadcast(anchors)
 
@@ -117,6 +116,8 @@ class JoinMatcher:
 
 def matcher_for(queries: DataFrame) -> AutomatonMatcher | JoinMatcher:
     """The cheapest matcher for the distinct values of a ``query`` column made by `as_query`."""
-    distinct = materialize(queries.select("query").distinct())
+    sized = F.transform("query.required", lambda term: F.struct(F.length(term), term.alias("term")))
+    longest = F.array_max(sized)["term"].alias("anchor")
+    distinct = materialize(queries.select("query", longest).distinct())
     in_place = fits_broadcast(distinct) and find_spec("ahocorasick")
     return AutomatonMatcher(distinct) if in_place else JoinMatcher(distinct)

@@ -154,10 +154,10 @@ def _check_lengths(field_lists: DataFrame) -> DataFrame:
     return measured.withColumn("even", F.least(*_LIST_LENGTHS) == F.greatest(*_LIST_LENGTHS))
 
 
-def uneven_pages(field_lists: DataFrame) -> DataFrame:
+def uneven_pages(field_lists: DataFrame, *keep: str) -> DataFrame:
     """The pages whose lists differ in length, so that lining them up would mix up articles."""
     uneven = _check_lengths(field_lists).where(~F.col("even"))
-    return uneven.select("fetch_id", "spec_id", "page_offset", *_LIST_LENGTHS)
+    return uneven.select("fetch_id", "spec_id", "page_offset", *_LIST_LENGTHS, *keep)
 
 
 def zip_fields(field_lists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from newsloom.operators import extraction, quality, report, sheets
 from newsloom.operators.extraction import PORTAL, Selectors
 from newsloom.operators.sheets import SEARCH_URL
 from newsloom.plans import inputs
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import materialize
 from newsloom.sources.page_archive import IDENTIFYING_FIELDS, page_scan
 from newsloom.sources.schemas import ARTICLE_KEY
 from newsloom.sources.tables import read_spread, read_table
@@ -97,10 +97,8 @@ def extract_field_lists(
 
 def listing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside, with their HTML, the pages whose field lists differ in length."""
-    lists = extraction.extract_field_lists(read_spread(spark, data_dir, "result_pages"))
-    uneven = broadcast_if_small(report.uneven_pages(lists))
-    html = read_table(spark, data_dir, "result_pages").select("fetch_id", "html")
-    rejects = uneven.join(html, "fetch_id").dropDuplicates(["fetch_id"])
+    pages = extraction.with_field_lists(read_spread(spark, data_dir, "result_pages"))
+    rejects = report.uneven_pages(pages, "html").dropDuplicates(["fetch_id"])
     return publish_table(rejects, output_path(spark, out_dir, "listing_rejects")).drop("html")
 
 

@@ -158,11 +158,11 @@ def job_sheet_run(
 ) -> DataFrame:
     """Run every search of every job sheet over the archived pages, and list the reports written.
 
-    Only the pages that a sheet still asks for are read. The list is published with the reports.
+    Only the pages that a sheet still asks for count. The list is published with the reports.
     """
     specs = materialize(inputs.searches(spark, data_dir))
-    planned = sheets.planned_pages(read_spread(spark, data_dir, "result_pages"), specs)
-    pages = materialize(extraction.parse_pages(planned, "fetch_id"))
+    parsed = extraction.parse_pages(read_spread(spark, data_dir, "result_pages"), "fetch_id")
+    pages = materialize(sheets.planned_pages(parsed, specs))
     items, directory = extraction.list_items(pages), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
     with _new_run(spark, out_dir, "job_sheet_run", options) as run:
@@ -195,7 +195,7 @@ def archive_search_report(
 def _export_rows(spark: SparkSession, data_dir: str, layout: str) -> tuple[DataFrame, str]:
     """The extracted articles with the columns of a layout, and the column that orders them."""
     articles = read_articles(spark, data_dir)
-    if layout in ("clustered", "keywords"):
+    if layout in ("clustered", "archive", "keywords"):
         rows = report.clustered_report(articles, inputs.directory(spark, data_dir))
         if layout == "keywords":
             return counts.keyword_rank(rows), "sheet_pos"
@@ -223,9 +223,9 @@ def report_export(
 ) -> DataFrame:
     """Export each search's articles as files that analysts can open, under their Korean headers.
 
-    The layouts are ``plain`` (eight columns), ``clustered`` (eleven), ``basic`` (five),
-    ``indexed`` (those five, numbered), ``monitor`` (four) and ``keywords`` (the count sheet).
-    The formats are CSV, JSON and Parquet.
+    The layouts are ``plain`` (eight columns), ``clustered`` (eleven), ``archive`` (seven of those),
+    ``basic`` (five), ``indexed`` (those five, numbered), ``monitor`` (four) and ``keywords`` (the
+    count sheet). The formats are CSV, JSON and Parquet.
     """
     root = output_path(spark, out_dir, f"export_{layout}_{file_format}")
     export = Export(spark, root, layout, file_format)

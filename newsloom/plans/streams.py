@@ -22,7 +22,7 @@ def _catch_up(
     *static: DataFrame,
 ) -> DataFrame:
     if inbox:
-        stream = read_arrivals(spark, inbox, table, 4 * spark.sparkContext.defaultParallelism)
+        stream = read_arrivals(spark, inbox, table)
     else:
         stream = replay_table(spark, data_dir, table, f"{root}/replay")
     job = job_class(spark, root)

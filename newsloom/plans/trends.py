@@ -54,5 +54,5 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_article_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how old each keyword's articles are when first caught, to judge its crawl rate."""
+    """Estimate how old each keyword's articles are when first caught, to tune its crawl rate."""
     return sketches.article_age(read_table(spark, data_dir, "noun_docs"))

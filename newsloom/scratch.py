@@ -6,6 +6,7 @@ size, on which the choice between a broadcast and a shuffle can rest.
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _HEAVY_TASK_BYTES = 2 * 2**20
 
+_log = logging.getLogger(__name__)
 _application_folders: dict[str, files.TemporaryFolder] = {}
 _scope_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scope", default=None)
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -118,4 +120,7 @@ def broadcast_if_small(df: DataFrame, otherwise: str = "merge") -> DataFrame:
     the hot keys of the other side; it cannot do so next to an aggregate.
     """
     table = materialize(df)
-    return F.broadcast(table) if fits_broadcast(table) else table.hint(otherwise)
+    if fits_broadcast(table):
+        return F.broadcast(table)
+    _log.info("The table of %s is too large to broadcast and will be shuffled", table.columns)
+    return table.hint(otherwise)

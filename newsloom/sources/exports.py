@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom import settings
 from newsloom.functions.dates import compact_date
+from newsloom.operators.groups import split_by_size
 from newsloom.sources.csv_format import CSV_OPTIONS, read_csv
 from newsloom.sources.versions import Versions, new_run_id
 
@@ -62,6 +63,11 @@ LAYOUTS = {
     "keywords": (Field("term", "키워드"), Field("frequency", "빈도수", "BIGINT")),
 }
 LAYOUTS["indexed"] = (Field("row_idx", "index", "BIGINT"), *LAYOUTS["basic"])
+LAYOUTS["archive"] = tuple(
+    field
+    for field in LAYOUTS["clustered"]
+    if field.name not in ("crawl_date", "keyword", "page_offset", "nouns")
+)
 
 
 def _is_json_cell(field: Field, file_format: str) -> bool:
@@ -82,21 +88,20 @@ def article_layout(rows: DataFrame, layout: str, *keep: str) -> DataFrame:
 def write_sheets(rows: DataFrame, path: str, position: str, layout: str, file_format: str) -> None:
     """Write a folder per search, with its rows in ``position`` order.
 
-    A very large search continues over several files, in the order of their names. CSV has no
-    lists, so it holds them as JSON.
+    An ordinary search is one file. One too large for a task continues over several, in the order
+    of their names. CSV has no lists, so it holds them as JSON.
     """
     if layout not in LAYOUTS or file_format not in FORMATS:
         raise ValueError(f"Choose a layout of {list(LAYOUTS)} and a format of {list(FORMATS)}.")
     lists = [field.header for field in LAYOUTS[layout] if _is_json_cell(field, file_format)]
-    sheet = (
-        article_layout(rows.withColumn("_line", F.col(position)), layout, "spec_id", "_line")
-        .withColumns({header: F.to_json(header) for header in lists})
-        .repartitionByRange(settings.many_tasks(rows.sparkSession), "spec_id", "_line")
-        .sortWithinPartitions("spec_id", "_line")
-        .drop("_line")
-    )
+    sheet = article_layout(rows.withColumn("_line", F.col(position)), layout, "spec_id", "_line")
+    sheet = sheet.withColumns({header: F.to_json(header) for header in lists})
+    ordinary, oversized = split_by_size(sheet, ["spec_id"])
+    ranged = [] if oversized is None else [oversized.repartitionByRange("spec_id", "_line")]
     options = CSV_OPTIONS if file_format == "csv" else {}
-    sheet.write.partitionBy("spec_id").format(file_format).options(**options).save(path)
+    for part in (ordinary, *ranged):
+        lines = part.sortWithinPartitions("spec_id", "_line").drop("_line")
+        lines.write.save(path, file_format, mode="append", partitionBy="spec_id", **options)
 
 
 def read_sheets(spark: SparkSession, path: str, layout: str, file_format: str) -> DataFrame:

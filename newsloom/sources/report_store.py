@@ -51,6 +51,7 @@ DATASETS = {
         "report_pos",
         """report_pos BIGINT, src_spec_id BIGINT, seq BIGINT, pub_date DATE, press_id STRING,
         press_name STRING, cluster_id INT, title STRING, link STRING, snippet STRING""",
+        "archive",
     ),
     "listing": Dataset(
         "row_idx",

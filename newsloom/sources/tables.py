@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return files.size_in_bytes(spark, _table_path(spark, data_dir, name))
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for work that costs much more than the scan, such as parsing pages.
 
@@ -39,7 +44,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, _table_path(spark, data_dir, name))
+    size = table_bytes(spark, data_dir, name)
     return table.repartition(cores) if size < cores * _BYTES_PER_CORE else table
 
 

@@ -7,6 +7,7 @@ deleted, which also suits object stores. One writer at a time is assumed, and ex
 versions is left to the storage's retention rules.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import files, scratch
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -57,6 +60,7 @@ class Versions:
         name = f"{previous.number + 1 if previous else 0:010d}.{label}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         files.create_marker(self.spark, f"{self.root}/_published/{name}")
+        _log.info("Published %s/%s", self.root, name)
 
 
 def new_run_id() -> str:

@@ -3,38 +3,45 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom import files
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, table_bytes
 from newsloom.sources.versions import Versions
 
+_FILES_PER_CORE = 4
+_FILE_BYTES = 64 * 2**20
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    """The Parquet files that arrive in ``inbox``, under the declared schema of ``table``.
+
+    A batch takes a few files per core at most, so that a backlog is worked off in steps.
+    """
+    most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.option("maxFilesPerTrigger", min(most, files_per_batch or most))
+    return reader.schema(SCHEMAS[table]).parquet(inbox)
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int = 3
 ) -> DataFrame:
-    """An archived table as a stream of several batches, to backfill a stream's results.
+    """An archived table as a stream of ``batches`` or more, to backfill a stream's results.
 
     The rows are copied unchanged, once and in order of arrival, into enough files in ``inbox`` to
     keep every core busy in every batch. A replay that is started again resumes on the same files.
     """
     versions = Versions(spark, inbox)
     if versions.latest() is None:
-        n_files = batches * spark.sparkContext.defaultParallelism
-        rows = read_table(spark, data_dir, table)
-        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        by_size = table_bytes(spark, data_dir, table) // _FILE_BYTES
+        n_files = max(by_size, batches * spark.sparkContext.defaultParallelism)
+        # The position in the scan spreads rows that were stored at the same instant.
+        rows = read_table(spark, data_dir, table).withColumn("_at", F.monotonically_increasing_id())
         with versions.publish() as folder:
-            rows.repartitionByRange(n_files, "stored_at", *ids).write.parquet(folder)
-    folder = versions.latest().path
+            rows.repartitionByRange(n_files, "stored_at", "_at").drop("_at").write.parquet(folder)
+    folder = versions.require().path
     n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
     return read_arrivals(spark, folder, table, math.ceil(n_files / batches))

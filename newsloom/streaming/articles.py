@@ -14,12 +14,13 @@ from newsloom.operators import search
 from newsloom.operators.clustering import LOOSE, StoryRule, cluster_documents
 from newsloom.operators.counts import CLOUD_WORDS, by_frequency, cloud_weights, keyword_frequency
 from newsloom.operators.extraction import extract_articles
+from newsloom.operators.groups import drop_copies
 from newsloom.operators.matching import matcher_for
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.scratch import broadcast_if_small
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.streaming.sinks import AppendTable, UpsertTable, keep_all, latest_batch_wins
+from newsloom.streaming.sinks import AppendTable, UpsertTable, each_once, latest_batch_wins
 
 
 class ArticleIngest:
@@ -69,9 +70,8 @@ class SearchAlerts:
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
             return self._add_up(found.withColumns({"first": first, "n_sightings": F.lit(1)}))
 
-        linked = articles.where(is_filled("link")).dropDuplicates(ARTICLE_KEY)
-        corpus = search.searchable(linked, "link", "crawled_at", "title")
-        return self._table.start(corpus, hits, every)
+        corpus = search.searchable(articles.where(is_filled("link")), "link", "crawled_at", "title")
+        return self._table.start(drop_copies(corpus, search.SOURCE_KEY), hits, every)
 
     def read(self) -> DataFrame:
         first_seen = F.col("first.crawled_at").alias("first_seen")
@@ -82,36 +82,37 @@ class SearchAlerts:
 class WindowVolume:
     """Articles, distinct links and distinct publishers per keyword over a sliding day.
 
-    Distinct counts cannot be added up, so articles are kept, pre-aggregated by slide, and every
+    Distinct counts cannot be added up, so the few fields that they need are kept, and every
     window that a batch touches is counted afresh, however old it is.
     """
 
-    SIGHTINGS = "keyword STRING, slot TIMESTAMP_NTZ, link STRING, press_name STRING, count BIGINT"
+    SIGHTINGS = """
+        spec_id BIGINT, seq BIGINT, keyword STRING, crawled_at TIMESTAMP_NTZ, link STRING,
+        press_name STRING"""
     SCHEMA = """
         keyword STRING, window_start TIMESTAMP_NTZ, n_articles BIGINT, n_links BIGINT,
         n_publishers BIGINT, batch_id BIGINT"""
     KEY = ["keyword", "window_start"]
 
     def __init__(self, spark: SparkSession, root: str, slide_hours: int = 6, slides: int = 4):
-        self._sightings = UpsertTable(spark, f"{root}/sightings", self.SIGHTINGS, keep_all)
+        self._sightings = UpsertTable(spark, f"{root}/sightings", self.SIGHTINGS, each_once)
         self._counts = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(self.KEY))
         self._slide, self._length = f"{slide_hours} hours", f"{slide_hours * slides} hours"
 
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
-        window = F.window("slot", self._length, self._slide)
+        window = F.window("crawled_at", self._length, self._slide)
         return sightings.withColumn("window_start", window.start)
 
     def _recount(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = batch.groupBy(*batch.columns).count()
-        self._sightings.upsert(arrived, batch_id)
+        self._sightings.upsert(batch, batch_id)
         touched = broadcast_if_small(self._in_windows(batch).select(*self.KEY).distinct())
-        since = batch.select(F.min("slot") - F.expr(f"INTERVAL {self._length}")).scalar()
+        since = batch.select(F.min("crawled_at") - F.expr(f"INTERVAL {self._length}")).scalar()
         return (
-            self._in_windows(self._sightings.read().where(F.col("slot") > since))
+            self._in_windows(self._sightings.read().where(F.col("crawled_at") > since))
             .join(touched, self.KEY, "left_semi")
             .groupBy(*self.KEY)
             .agg(
-                F.sum("count").alias("n_articles"),
+                F.count("*").alias("n_articles"),
                 F.count_distinct("link").alias("n_links"),
                 F.count_distinct("press_name").alias("n_publishers"),
                 F.lit(batch_id).alias("batch_id"),
@@ -119,10 +120,10 @@ class WindowVolume:
         )
 
     def start(self, articles: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = articles.select(*ARTICLE_KEY, "keyword", "crawled_at", "link", "press_raw")
-        sightings = needed.dropDuplicates(ARTICLE_KEY).select(
+        sightings = articles.select(
+            *ARTICLE_KEY,
             "keyword",
-            F.window("crawled_at", self._slide).start.alias("slot"),
+            "crawled_at",
             F.when(is_filled("link"), F.col("link")).alias("link"),
             clean_press_name("press_raw").alias("press_name"),
         )
@@ -150,7 +151,7 @@ class CloudWeights:
         return cloud_weights(latest, ["keyword"], by_frequency(), self._max_words)
 
     def start(self, noun_docs: DataFrame, every: str | None = None) -> StreamingQuery:
-        documents = noun_docs.select(*ARTICLE_KEY, "keyword", "nouns").dropDuplicates(ARTICLE_KEY)
+        documents = drop_copies(noun_docs.select(*ARTICLE_KEY, "keyword", "nouns"), ARTICLE_KEY)
         return self._table.start(keyword_frequency(documents, ["keyword"]), every=every)
 
     def read(self) -> DataFrame:
@@ -168,7 +169,7 @@ class StoryLabels:
     SCHEMA = "spec_id BIGINT, seq BIGINT, cluster_id INT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rule: StoryRule = LOOSE):
-        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS, keep_all)
+        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS)
         self._labels = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(ARTICLE_KEY))
         self._rule = rule
 
@@ -180,7 +181,7 @@ class StoryLabels:
 
     def start(self, noun_docs: DataFrame, every: str | None = None) -> StreamingQuery:
         documents = drop_empty_nouns(noun_docs).select(*ARTICLE_KEY, "nouns")
-        return self._labels.start(documents.dropDuplicates(ARTICLE_KEY), self._relabel, every)
+        return self._labels.start(drop_copies(documents, ARTICLE_KEY), self._relabel, every)
 
     def read(self) -> DataFrame:
         return self._labels.read().drop("batch_id")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.functions.text import is_filled
 from newsloom.operators import history
 from newsloom.operators.extraction import extract_with_repeats, parse_pages
+from newsloom.operators.groups import drop_copies
 from newsloom.operators.history import DETAILS, HISTORY_KEY
 from newsloom.operators.ordering import first_row
 from newsloom.scratch import broadcast_if_small
@@ -58,12 +59,8 @@ class NewLinkAlerts:
     ) -> StreamingQuery:
         known = broadcast_if_small(stored.where(is_filled("link")).select(*HISTORY_KEY).distinct())
         sightings = extract_with_repeats(polls).where(is_filled("link"))
-        alerts = (
-            sightings.select(*HISTORY_KEY, "title", "crawled_at")
-            .join(known, HISTORY_KEY, "left_anti")
-            .dropDuplicates(HISTORY_KEY)
-        )
-        return self._table.start(alerts, every)
+        firsts = drop_copies(sightings.select(*HISTORY_KEY, "title", "crawled_at"), HISTORY_KEY)
+        return self._table.start(firsts.join(known, HISTORY_KEY, "left_anti"), every)
 
     def read(self) -> DataFrame:
         return self._table.read()

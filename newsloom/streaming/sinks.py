@@ -37,6 +37,11 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def each_once(rows: DataFrame) -> DataFrame:
+    """The merge of an `UpsertTable` that keeps every distinct row."""
+    return rows.distinct()
+
+
 def latest_batch_wins(key: Sequence[str]) -> Step:
     """The merge of an `UpsertTable` whose rows are replaced by those with a higher ``batch_id``."""
     return lambda rows: first_row(rows, key, [F.desc("batch_id")])
@@ -77,7 +82,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Step, compact_every: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        merge: Step = keep_all,
+        compact_every: int = 16,
     ):
         self._spark, self._root, self._schema = spark, root, StructType.fromDDL(schema)
         self._versions = Versions(spark, f"{root}/data")
@@ -137,7 +147,7 @@ class UpsertTable:
                 if prepare is None:
                     rows = self._merge(batch.to(self._schema))
                 else:
-                    # A stateful stream's own session runs without adaptive execution.
+                    # The stream's own session may run without adaptive execution.
                     rows = prepare(materialize(batch, self._spark), batch_id)
                 self.upsert(rows, batch_id)
 

@@ -49,6 +49,7 @@ def limits(spark):
         "group_rows": settings.MAX_GROUP_ROWS,
         "tile_size": settings.TILE_SIZE,
         "broadcast_bytes": settings.BROADCAST_THRESHOLD,
+        "least_task_bytes": "spark.sql.adaptive.coalescePartitions.minPartitionSize",
     }
 
     def lower(**values: int) -> None:

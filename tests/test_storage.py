@@ -102,13 +102,18 @@ def test_exports_lose_nothing(spark, tmp_path, layout, file_format):
     assert_rows(export.read(), rows.drop("seq").collect())
 
 
-def test_csv_files_have_headers_are_in_order_and_outlive_later_runs(spark, tmp_path):
+@pytest.mark.parametrize("group_rows", [3, 1000])
+def test_csv_files_have_headers_are_in_order_and_outlive_later_runs(
+    spark, tmp_path, limits, group_rows
+):
+    limits(group_rows=group_rows, least_task_bytes=1)
     rows = export_rows(spark, "plain")
     export = Export(spark, str(tmp_path))
     folder = export.write(rows, "seq", "first")
     export.write(rows.limit(0), "seq", "second")
-    titles = []
-    for path in sorted(Path(folder, "spec_id=1").glob("*.csv")):
+    titles, paths = [], sorted(Path(folder, "spec_id=1").glob("*.csv"))
+    assert (len(paths) == 1) == (group_rows == 1000)
+    for path in paths:
         with path.open(encoding="utf-8", newline="") as sheet:
             header, *lines = csv.reader(sheet)
         assert header == "수집일자 검색어 기사일자 언론사 기사제목 기사링크 본문요약 페이지".split()
