@@ -20,16 +20,17 @@ ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
 
 
 def as_query(required: Column | str, excluded: Column | str | None = None) -> Column:
-    """Term lists in a canonical form, so that equal searches are equal values."""
+    """Term lists in a canonical form, with a 128-bit ``id`` that equal searches share."""
 
     def canonical(terms: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.transform(terms, lambda term: F.lower(term))))
 
     nothing = F.array().cast("array<string>")
-    return F.struct(
+    lists = (
         canonical(required).alias("required"),
         (nothing if excluded is None else canonical(excluded)).alias("excluded"),
     )
+    return F.struct(F.unhex(F.md5(F.to_json(F.array(*lists)))).alias("id"), *lists)
 
 
 def _confirm(candidates: DataFrame, anchored: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def _confirm(candidates: DataFrame, anchored: DataFrame) -> DataFrame:
         candidates.join(broadcast_if_small(anchored), "anchor")
         .where(F.forall("query.required", lambda term: text.contains(term)))
         .where(~F.exists("query.excluded", lambda term: text.contains(term)))
-        .drop("anchor")
+        .withColumn("query_id", F.col("query.id"))
+        .drop("anchor", "query")
     )
 
 
@@ -59,7 +61,7 @@ class AutomatonMatcher:
         self._anchors = queries.sparkSession.sparkContext.broadcast(anchors)
 
     def match(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of ``corpus``, once for each ``query`` that their ``text`` satisfies."""
+        """The rows of ``corpus``, once for each query (``query_id``) that their ``text`` meets."""
         anchors = self._anchors
 
         @F.arrow_udf(ArrayType(StringType()))

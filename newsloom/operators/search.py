@@ -1,17 +1,19 @@
 """The searches of all job sheets, answered from the article archive in one job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.functions.text import occurrences
 from newsloom.operators.matching import as_query, matcher_for
-from newsloom.operators.ordering import Order, top_n
+from newsloom.operators.ordering import top_n
 from newsloom.operators.sheets import NEWEST_FIRST, OLDEST_FIRST, PAGE_SIZE, result_limit
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import broadcast_if_small, materialize, tasks_for
 
 SOURCE_KEY = ["src_spec_id", "seq"]
 
+_AFTER_ALL_DAYS = 2**31 - 1
+
 # BM25 (Robertson and Zaragoza, 2009) with its usual constants; a hit in the title counts double.
 BM25_K1, BM25_B, TITLE_WEIGHT = 1.2, 0.75, 2
 
@@ -41,8 +43,9 @@ def searchable(articles: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def with_queries(specs: DataFrame) -> DataFrame:
-    """Searches as a stored table, each with its ``query``."""
-    return materialize(specs.withColumn("query", as_query("include_terms", "exclude_terms")))
+    """Searches as a stored table, each with its ``query`` and ``query_id``."""
+    asked = specs.withColumn("query", as_query("include_terms", "exclude_terms"))
+    return materialize(asked.withColumn("query_id", F.col("query.id")))
 
 
 def _matches(corpus: DataFrame, queries: DataFrame) -> DataFrame:
@@ -52,9 +55,9 @@ def _matches(corpus: DataFrame, queries: DataFrame) -> DataFrame:
 def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
     """Hand each query's matches to the searches that ask it and whose date range they lie in."""
     asked = broadcast_if_small(searches).select(
-        "spec_id", "query", "start_date", "end_date", "max_pages", "sort_mode"
+        "spec_id", "query_id", "start_date", "end_date", "max_pages", "sort_mode"
     )
-    return matches.join(asked, "query").where(in_date_range())
+    return matches.join(asked, "query_id").where(in_date_range())
 
 
 def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
@@ -64,22 +67,43 @@ def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFra
     return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
 
 
-def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Order, order: Order) -> DataFrame:
-    """Rank each search's matches ``by_day`` and then by ``order``, and keep its first pages.
+def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: Column) -> DataFrame:
+    """Each search's first pages, ascending ``by_day`` and then by ``key``, which must be unique.
 
-    No search can use more of one day's matches than the largest limit, so the others go before
-    a popular query is multiplied by all the searches that ask it.
+    A popular query has many matches and many searches, and the two are never multiplied. Each
+    day's matches are cut, in order, into blocks of 1, 2, 4, ... rows. A search looks only at the
+    ends and sizes of the blocks in its date range, finds the key by which it has enough, and then
+    fetches the blocks that begin before it: a few times as many rows as it keeps.
     """
     most = searches.select(F.max(result_limit())).first()[0] or 1
-    columns = [name for name in matches.columns if name not in ("query", "text")]
-    usable = top_n(matches.drop("text"), ["query", "pub_date"], order, most, "day_rank")
-    found = for_searches(usable, searches).drop("query", "day_rank")
-    ranked, rank = top_n(found, ["spec_id"], [*by_day, *order], most, "rank"), F.col("rank")
-    return ranked.where(rank <= result_limit()).select(
-        "spec_id",
-        rank.alias("result_rank"),
-        (rank - (rank - 1) % PAGE_SIZE).cast("int").alias("page_offset"),
-        *columns,
+    columns = [name for name in matches.columns if name not in ("query_id", "text")]
+    keyed = matches.select("query_id", *columns, key.alias("key"))
+    block = F.struct("query_id", "pub_date", F.length(F.bin("nth")).alias("number")).alias("block")
+    leading = top_n(keyed, ["query_id", "pub_date"], ["key"], most, "nth")
+    usable = materialize(leading.select(block, "key", *columns))
+    blocks = (
+        usable.repartition(tasks_for(usable), "block")
+        .groupBy("block")
+        .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("size"))
+        .select("*", "block.query_id", "block.pub_date")
+    )
+    first, last = (F.struct("day", F.col(end).alias("key")) for end in ("first", "last"))
+    search = Window.partitionBy("spec_id")
+    needed = (
+        for_searches(blocks, searches)
+        .withColumns({"day": by_day, "limit": result_limit()})
+        .withColumn("enough", F.sum("size").over(search.orderBy("day", "last")) >= F.col("limit"))
+        .withColumn("cutoff", F.min(F.when(F.col("enough"), last)).over(search))
+        .where(F.col("cutoff").isNull() | (first <= F.col("cutoff")))
+        .select("spec_id", "block", "day", "limit")
+    )
+    rank = F.col("result_rank")
+    return (
+        needed.join(usable, "block")
+        .withColumn("result_rank", F.row_number().over(search.orderBy("day", "key")).cast("bigint"))
+        .where(rank <= F.col("limit"))
+        .withColumn("page_offset", (rank - (rank - 1) % PAGE_SIZE).cast("int"))
+        .select("spec_id", rank, "page_offset", *columns)
     )
 
 
@@ -88,19 +112,23 @@ def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame
     searches = with_queries(specs.where(result_limit() > 0))
     matches = _matches(searchable(articles, *keep), searches)
     mode, day = F.col("sort_mode"), F.unix_date("pub_date")
-    by_day = F.when(mode == NEWEST_FIRST, -day).when(mode == OLDEST_FIRST, day).asc_nulls_last()
-    return _first_pages(matches, searches, [by_day], SOURCE_KEY)
+    direction = F.when(mode == NEWEST_FIRST, -1).when(mode == OLDEST_FIRST, 1)
+    by_day = F.coalesce(direction * day, F.lit(_AFTER_ALL_DAYS))
+    return _first_pages(matches, searches, by_day, F.struct(*SOURCE_KEY))
 
 
 def _term_weights(corpus: DataFrame, searches: DataFrame, n_articles: int) -> DataFrame:
     """Per query, its required terms with their BM25 inverse document frequencies."""
-    terms = searches.select("query", F.explode("query.required").alias("term")).distinct()
-    alone = terms.select(as_query(F.array("term")).alias("query"))
-    counts = _matches(corpus, alone).groupBy(F.col("query.required")[0].alias("term")).count()
+    terms = (
+        searches.select("query_id", F.explode("query.required").alias("term"))
+        .distinct()
+        .withColumn("query", as_query(F.array("term")))
+    )
+    counts = _matches(corpus, terms).groupBy(F.col("query_id").alias("counted")).count()
     idf = F.log1p((n_articles - F.col("count") + 0.5) / (F.col("count") + 0.5))
     return (
-        terms.join(broadcast_if_small(counts), "term")
-        .groupBy("query")
+        terms.join(broadcast_if_small(counts), F.col("query.id") == F.col("counted"))
+        .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("idf")))).alias("term_weights"))
     )
 
@@ -119,11 +147,11 @@ def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataF
 
     scored = (
         _matches(corpus, searches)
-        .join(broadcast_if_small(_term_weights(corpus, searches, n_articles)), "query")
+        .join(broadcast_if_small(_term_weights(corpus, searches, n_articles)), "query_id")
         .withColumn("score", F.aggregate("term_weights", F.lit(0.0), add_term))
         .drop("term_weights", "heading")
     )
-    return _first_pages(scored, searches, [], [F.desc("score"), *SOURCE_KEY])
+    return _first_pages(scored, searches, F.lit(0), F.struct(-F.col("score"), *SOURCE_KEY))
 
 
 def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
@@ -139,13 +167,13 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     named = [F.struct(F.lit(k).alias("step"), query.alias("query")) for k, query in steps.items()]
     asked = materialize(specs.select("*", F.inline(F.array(*named))))
     matches = _matches(searchable(articles), asked)
-    per_day = matches.groupBy("query", "pub_date").count()
+    per_day = matches.groupBy("query_id", "pub_date").count()
 
     def total(counted: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(counted, F.col("count"))))
 
     return (
-        asked.join(broadcast_if_small(per_day), "query", "left")
+        asked.join(broadcast_if_small(per_day), F.col("query.id") == F.col("query_id"), "left")
         .groupBy("spec_id", "keyword", "max_pages")
         .agg(
             *(total(F.col("step") == step).alias(step) for step in steps),

@@ -94,6 +94,7 @@ def related_terms(
 ) -> DataFrame:
     """For each keyword, the terms used most like a word (``like_term``) already on its lines.
 
+    Each such word offers its ``top`` nearest, and the keyword gets the ``top`` best new ones.
     ``coverage_lift`` compares the share of the keyword's own articles that have the term with the
     term's share in the archive. The ``suggestion`` is to exclude a term that resembles an excluded
     word, or that the keyword's articles avoid, since it marks look-alike news from elsewhere; and
@@ -101,10 +102,8 @@ def related_terms(
     """
     tokens = materialize(tokenize(documents, "keyword"))
     profiles, seeds = materialize(word_profiles(tokens)), materialize(_seeds(keyword_rows))
-    # The words already on the lines are struck from the matches, so that many more are needed.
-    spare = seeds.groupBy("keyword").count().select(F.max("count")).first()[0] or 0
     probes = profiles.join(seeds, "id", "left_semi")
-    neighbors = similarity.nearest(probes, profiles, [], min_similarity, top + spare).join(
+    neighbors = similarity.nearest(probes, profiles, [], min_similarity, top + 1).join(
         profiles.select(F.col("id").alias("other_id"), "term"), "other_id"
     )
     known = seeds.select("keyword", F.col("like_term").alias("term"))

@@ -5,6 +5,8 @@ order of arrival nor on batch boundaries or restarts. A row delivered twice coun
 across batches, and no row is dropped for being late.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,8 +56,8 @@ class SearchAlerts:
         self._table = UpsertTable(spark, root, self.SCHEMA, self._add_up)
 
     @staticmethod
-    def _add_up(hits: DataFrame) -> DataFrame:
-        return hits.groupBy("spec_id", "link").agg(
+    def _add_up(hits: DataFrame, by: Sequence[str] = ("spec_id",)) -> DataFrame:
+        return hits.groupBy(*by, "link").agg(
             F.sum("n_sightings").alias("n_sightings"), F.min("first").alias("first")
         )
 
@@ -66,9 +68,11 @@ class SearchAlerts:
         matcher = matcher_for(searches)
 
         def hits(corpus: DataFrame, _: int) -> DataFrame:
-            found = search.for_searches(matcher.match(corpus, search.SOURCE_KEY), searches)
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
-            return self._add_up(found.withColumns({"first": first, "n_sightings": F.lit(1)}))
+            matches = matcher.match(corpus, search.SOURCE_KEY)
+            sightings = matches.withColumns({"first": first, "n_sightings": F.lit(1)})
+            per_query = self._add_up(sightings, ["query_id", "pub_date"])
+            return self._add_up(search.for_searches(per_query, searches))
 
         corpus = search.searchable(articles.where(is_filled("link")), "link", "crawled_at", "title")
         return self._table.start(drop_copies(corpus, search.SOURCE_KEY), hits, every)

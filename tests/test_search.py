@@ -1,10 +1,14 @@
-"""Substring matching, by automaton and by joins, against testing every query on every text."""
+"""Archive searches against testing every query on every text."""
 
 import random
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from newsloom.operators import matching
+from newsloom.operators import matching, search
+from newsloom.sources.schemas import SCHEMAS
+from tests.support.builders import article
 from tests.support.tables import assert_rows, physical_plan
 
 
@@ -18,12 +22,14 @@ def match(request, spark, limits):
     def run(queries: list[tuple], texts: list[str]):
         asked = spark.createDataFrame(queries, "include ARRAY<STRING>, exclude ARRAY<STRING>")
         query = matching.as_query("include", "exclude").alias("query")
-        matcher = matching.matcher_for(asked.select(query))
+        asked = asked.select(query).withColumn("query_id", F.col("query.id"))
+        matcher = matching.matcher_for(asked)
         assert isinstance(matcher, kind)
         corpus = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, text STRING")
-        found = matcher.match(corpus, ["id"]).select("query.*", "id")
+        found = matcher.match(corpus, ["id"])
         assert not any(join in physical_plan(found) for join in ("Cartesian", "NestedLoop"))
-        return found
+        named = found.join(asked.distinct(), "query_id")
+        return named.select("query.required", "query.excluded", "id")
 
     return run
 
@@ -52,3 +58,34 @@ def test_every_match_is_found_once(match):
 @pytest.mark.parametrize("queries", [[], [([""], [])]])
 def test_no_queries_or_only_the_empty_one(match, queries):
     assert match(queries, ["text"]).count() == len(queries)
+
+
+def test_first_pages_of_many_searches_for_one_popular_keyword(spark):
+    chance = random.Random(7)
+    days = [None, *(date(2024, 1, 1) + timedelta(n) for n in range(12))]
+    published = {seq: chance.choice(days + days[:2] * 5) for seq in chance.sample(range(999), 900)}
+    rows = [
+        article(seq, title="은행", info_spans=[f"{day:%Y.%m.%d.}"] if day else None)
+        for seq, day in published.items()
+    ]
+    specs = [
+        (n, ["은행"], [], *chance.choices([*days, None], k=2), chance.choice([0, 1, 7, 120]), n % 4)
+        for n in range(120)
+    ]
+    expected = []
+    for spec_id, _, _, start, end, max_pages, mode in specs:
+        found = sorted(
+            (seq, day)
+            for seq, day in published.items()
+            if (not start or day and day >= start) and (not end or day and day <= end)
+        )
+        if mode in (1, 2):
+            dated = sorted((hit for hit in found if hit[1]), key=lambda h: h[1], reverse=mode == 1)
+            found = dated + [hit for hit in found if not hit[1]]
+        expected += [(spec_id, n, seq) for n, (seq, _) in enumerate(found[: 10 * max_pages], 1)]
+    schema = """
+        spec_id BIGINT, include_terms ARRAY<STRING>, exclude_terms ARRAY<STRING>,
+        start_date DATE, end_date DATE, max_pages INT, sort_mode INT"""
+    articles = spark.createDataFrame(rows, SCHEMAS["articles"])
+    pages = search.search_top_n(articles, spark.createDataFrame(specs, schema))
+    assert_rows(pages.select("spec_id", "result_rank", "seq"), expected)
