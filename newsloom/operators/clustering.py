@@ -120,7 +120,8 @@ def _cluster_large(
     if [kind for _, kind in tokens.select(*order).dtypes] == ["bigint"]:
         numbered = tokens.withColumn("_id", F.col(order[0]))
     else:
-        numbered = number_rows(tokens, by, _id=order)
+        narrow = tokens.select(*dict.fromkeys([*by, *order]), "tokens")
+        numbered = number_rows(narrow, by, _id=order)
     documents = numbered.select(*by, F.col("_id").alias("id"), "tokens")
     texts = materialize(collapse_copies(documents, by, ["tokens"]))
     labels = _number_clusters(_cluster_texts(texts, by, rule, rule.grid()), by)

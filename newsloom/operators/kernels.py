@@ -18,7 +18,7 @@ _SLACK = 1e-7
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every position of several ranges, and for each the number of its range."""
     which = np.repeat(np.arange(len(starts)), lengths)
     return np.arange(len(which)) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths), which
@@ -65,7 +65,7 @@ class TermWeights:
 
     def names(self) -> pa.Array:
         """The vocabulary's terms as text."""
-        words = self._words.take(_ranges(self._example, self._length)[0])
+        words = self._words.take(expand_ranges(self._example, self._length)[0])
         runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(self._length)), words)
         return pc.binary_join(runs, pa.scalar(" ", words.type))
 
@@ -102,7 +102,7 @@ class Tile:
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the entries of ``rows``, and which of them each belongs to."""
-        return _ranges(self._starts[rows], self._starts[rows + 1] - self._starts[rows])
+        return expand_ranges(self._starts[rows], self._starts[rows + 1] - self._starts[rows])
 
     def _keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, term and remaining vector length of every owned entry that can still reach it."""

@@ -99,8 +99,7 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: C
     )
     rank = F.col("result_rank")
     return (
-        needed.join(usable, "block")
-        .withColumn("result_rank", F.row_number().over(search.orderBy("day", "key")).cast("bigint"))
+        top_n(needed.join(usable, "block"), ["spec_id"], ["day", "key"], most, "result_rank")
         .where(rank <= F.col("limit"))
         .withColumn("page_offset", (rank - (rank - 1) % PAGE_SIZE).cast("int"))
         .select("spec_id", rank, "page_offset", *columns)

@@ -7,33 +7,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom import settings
 from newsloom.functions.terms import filled_nouns
 from newsloom.operators.components import both_directions
 from newsloom.operators.cooccurrence import count_pairs
-from newsloom.operators.groups import map_groups, split_by_size
+from newsloom.operators.groups import map_groups, split_by_load, split_by_size
+from newsloom.operators.kernels import expand_ranges
 from newsloom.scratch import broadcast_if_small, materialize
 
 DAMPING = 0.85
 RANK_STEPS = 20
 
+# A pair of terms is one number, so a task can count this many for every row that it may hold.
+_PAIRS_PER_ROW = 32
 
-def term_cooccurrence(documents: DataFrame, min_docs: int = 5) -> DataFrame:
-    """Pairs of nouns found together in at least ``min_docs`` of a search's documents.
 
-    ``lift`` says how many times more often that is than if the two were independent.
-    """
-    terms = F.array_distinct(filled_nouns("nouns")).alias("terms")
-    documents = materialize(documents.select("spec_id", "seq", terms))
+def _pair_small(documents: DataFrame, min_docs: int) -> DataFrame:
+    def count(search: pa.Table) -> Iterator[dict]:
+        lists = search["terms"].combine_chunks()
+        terms = lists.flatten().dictionary_encode()
+        term, names = terms.indices.to_numpy().astype(np.int64), terms.dictionary
+        own = np.bincount(term)
+        frequent = own[term] >= min_docs
+        term, doc = term[frequent], lists.value_parent_indices().to_numpy()[frequent]
+        after = np.arange(len(term)) + 1
+        other, one = expand_ranges(after, np.searchsorted(doc, doc, "right") - after)
+        pair, both = np.unique(term[one] * len(names) + term[other], return_counts=True)
+        (a, b), both = np.divmod(pair[both >= min_docs], len(names)), both[both >= min_docs]
+        lift = len(search) * both / own[a] / own[b]
+        yield {"term_a": names.take(a), "term_b": names.take(b), "n_docs": both, "lift": lift}
+
+    columns = "term_a STRING, term_b STRING, n_docs BIGINT, lift DOUBLE"
+    return map_groups(documents, ["spec_id"], count, columns)
+
+
+def _pair_large(documents: DataFrame, min_docs: int) -> DataFrame:
     members = documents.withColumn("term", F.explode("terms"))
     lift = F.col("count").cast("double") * F.col("n_both") / F.col("n_a") / F.col("n_b")
     return (
         count_pairs(members, ["seq"], "term", ["spec_id"], min_docs)
         .join(broadcast_if_small(documents.groupBy("spec_id").count()), "spec_id")
         .select("spec_id", "item_a", "item_b", "n_both", lift)
-        .toDF("spec_id", "term_a", "term_b", "n_docs", "lift")
     )
 
 
+def term_cooccurrence(documents: DataFrame, min_docs: int = 5) -> DataFrame:
+    """Pairs of nouns found together in at least ``min_docs`` of a search's documents.
+
+    ``lift`` says how many times more often that is than if the two were independent. Most pairs
+    are too rare to be kept, so a small search counts them in one task and shuffles none.
+    """
+    terms = F.sort_array(F.array_distinct(filled_nouns("nouns"))).alias("terms")
+    pairs = F.pow(F.size("terms"), 2) / 2 + _PAIRS_PER_ROW
+    limit = settings.max_group_rows(documents.sparkSession) * _PAIRS_PER_ROW
+    documents = documents.select("spec_id", "seq", terms)
+    small, large = split_by_load(documents, ["spec_id"], pairs, limit)
+    counted = _pair_small(small, min_docs)
+    return counted if large is None else counted.union(_pair_large(large, min_docs))
+
+
 def adjacency_graph(articles: DataFrame) -> DataFrame:
     """Undirected edges ``src`` < ``dst``, weighted by how often two nouns stand side by side."""
     term, following = F.col("term"), F.get("nouns", F.col("at") + 1)

@@ -45,7 +45,8 @@ def approx_distinct_links(
     """Estimate distinct articles per keyword and month, and all totals, from stored sketches."""
     summaries = sketches.link_sketches(read_table(spark, data_dir, "articles"))
     stored = publish_table(summaries, output_path(spark, out_dir, "link_sketches"))
-    return sketches.estimate_links(stored)
+    estimates = sketches.estimate_links(stored)
+    return publish_table(estimates, output_path(spark, out_dir, "distinct_links"))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ versions is left to the storage's retention rules.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
@@ -90,6 +90,12 @@ def publish_table(table: DataFrame, root: str) -> DataFrame:
     return publish_tables({"data": table}, root)["data"]
 
 
+def read_together(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables of one and the same version of ``root``, the latest."""
+    folder = Versions(spark, root).require().path
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+
+
 def read_published(spark: SparkSession, root: str, name: str = "data") -> DataFrame:
     """A table of the latest version of ``root``."""
-    return spark.read.parquet(f"{Versions(spark, root).require().path}/{name}")
+    return read_together(spark, root, [name])[name]

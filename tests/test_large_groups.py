@@ -121,3 +121,12 @@ def test_centrality_by_joins_equals_centrality_in_one_task(spark, limits):
     assert sum(row.score for row in expected) == pytest.approx(len(expected))
     limits(group_rows=20)
     assert_rows(term_graph.term_centrality(articles, steps=4), expected)
+
+
+def test_term_pairs_by_aggregation_equal_term_pairs_in_one_task(spark, limits):
+    rows = [(min(n, 1), n, nouns) for n, nouns in enumerate([[""], *reprinted_stories(5, 80)])]
+    documents = spark.createDataFrame(rows, "spec_id BIGINT, seq BIGINT, nouns ARRAY<STRING>")
+    expected = term_graph.term_cooccurrence(documents).collect()
+    assert expected
+    limits(group_rows=20)
+    assert_rows(term_graph.term_cooccurrence(documents), expected)

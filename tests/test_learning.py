@@ -11,7 +11,7 @@ from newsloom.plans import inputs, models
 from newsloom.sources.versions import read_published
 from tests.support import brute_force
 from tests.support.builders import noun_doc
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import assert_rows, read_rows, write_tables
 
 SUBJECTS = ("bank", "sport", "storm")
 
@@ -33,18 +33,27 @@ def test_saved_themes_sort_held_out_documents(spark, tmp_path):
     theme_of = {row.seq % 3: row.theme_id for row in labels}
     assert len(labels) == 240 and len(set(theme_of.values())) == 3
 
-    def saved(name: str):
-        return read_published(spark, f"{out_dir}/coverage_themes", name)
-
-    later = inputs.documents(spark, write_tables(tmp_path / "new", noun_docs=planted(2, 60)))
-    assigned = themes.assign_themes(later, themes.ThemeModel(saved("vocabulary"), saved("centres")))
+    later = write_tables(tmp_path / "new", noun_docs=planted(2, 60))
+    assigned = models.coverage_themes(spark, later, out_dir, reuse=True)
     assert sorted(assigned.collect()) == [(1, seq, theme_of[seq % 3]) for seq in range(60)]
-    for theme in saved("themes").collect():
+    for theme in read_published(spark, f"{out_dir}/theme_model", "themes").collect():
         subject = next(SUBJECTS[n] for n in theme_of if theme_of[n] == theme.theme_id)
         assert theme.n_articles == 80
         assert all(term.startswith(subject) for term in theme.leading_terms)
 
 
+def test_saved_stories_and_vocabularies_are_applied_unchanged_to_later_articles(spark, tmp_path):
+    old = [noun_doc(n, ["은행", "횡령"] if n < 5 else ["금리"]) for n in range(10)]
+    new = [noun_doc(n, ["금리", "날씨"]) for n in range(5)] + [noun_doc(5, ["금리"], keyword="x")]
+    first, later = (write_tables(tmp_path / str(len(rows)), noun_docs=rows) for rows in (old, new))
+    for job in (models.assign_to_stories, models.tfidf_model_apply):
+        assert job(spark, first, str(tmp_path)).count() == 0
+    assigned = models.assign_to_stories(spark, later, str(tmp_path), reuse=True)
+    assert_rows(assigned, [(1, n, "은행", 1, 1.0) for n in range(5)] + [(1, 5, "x", -1, None)])
+    weights = models.tfidf_model_apply(spark, later, str(tmp_path), reuse=True)
+    assert_rows(weights, [(1, n, "금리", "은행", 1.0) for n in range(5)])
+
+
 def test_documents_lie_nearest_to_the_mean_of_their_own_theme(spark, sample_dir):
     nouns = {(r["spec_id"], r["seq"]): r["nouns"] for r in read_rows(sample_dir, "noun_docs")}
     nouns = {key: value for key, value in nouns.items() if any(n is not None for n in value or ())}
