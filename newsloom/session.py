@@ -4,20 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that can only be made at start-up.
+START_UP = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to whatever the cluster or ``spark-submit`` says.
+DEFAULTS = {
     # A megabyte of text is a lot of work here, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("newsloom").config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("newsloom").config(map={**START_UP, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
