@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newsloom.sources.exports import write_sheets
+from newsloom.sources.exports import FORMATS, write_sheets
 from newsloom.sources.keyed_files import read_keyed, write_keyed
-from newsloom.sources.versions import Versions, new_run_id
+from newsloom.sources.versions import Versions, check_label, new_run_id
 
 
 class Dataset(NamedTuple):
@@ -78,6 +78,12 @@ class RunOptions:
     run_id: str | None = None
     sheet_format: str | None = None
 
+    def __post_init__(self):
+        if self.run_id:
+            check_label(self.run_id)
+        if self.sheet_format not in (None, *FORMATS):
+            raise ValueError(f"Sheets come as one of {list(FORMATS)}, not {self.sheet_format!r}.")
+
 
 NEXT_RUN = RunOptions()
 

@@ -27,6 +27,12 @@ class Version(NamedTuple):
     path: str
 
 
+def check_label(label: str) -> None:
+    """Refuse a label that could not be part of a folder's name."""
+    if not label.replace("_", "").isalnum():
+        raise ValueError(f"A label holds letters, digits and underscores, unlike {label!r}.")
+
+
 class Versions:
     """The published versions of the output at ``root``."""
 
@@ -54,8 +60,7 @@ class Versions:
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[str]:
         """Give a new folder to write into, and publish it if the block ends without an error."""
-        if not label.replace("_", "").isalnum():
-            raise ValueError(f"A label holds letters, digits and underscores, unlike {label!r}.")
+        check_label(label)
         previous = self.latest()
         name = f"{previous.number + 1 if previous else 0:010d}.{label}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"

@@ -79,6 +79,12 @@ def test_a_run_shows_all_its_datasets_or_none(spark, tmp_path):
     assert [(row.spec_id, row.term) for row in alone] == [(2, "t2"), (2, "t1"), (2, "t0")]
 
 
+@pytest.mark.parametrize("options", [{"run_id": "../elsewhere"}, {"sheet_format": "xlsx"}])
+def test_bad_run_options_are_refused_before_any_work(options):
+    with pytest.raises(ValueError):
+        RunOptions(**options)
+
+
 def export_rows(spark, layout: str):
     def cell(kind: str, text: str | None):
         values = {"STRING": text, "DATE": date(2024, 2, 29), "ARRAY<STRING>": [text, None]}
