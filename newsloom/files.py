@@ -36,6 +36,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made under a name of its own choosing."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new folder that goes away with the application, or earlier on request."""
 

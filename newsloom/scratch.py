@@ -85,6 +85,12 @@ def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete tables that the caller made with `materialize` and that no plan will read again."""
+    for table in tables:
+        files.remove_own(table.sparkSession, _table_paths.pop(table))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a table made by `materialize`."""
     return files.size_in_bytes(table.sparkSession, _table_paths[table])
