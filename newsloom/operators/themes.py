@@ -4,94 +4,97 @@ Plain k-means puts nearly all short texts into the one cluster whose centre is c
 The themes are therefore found by cosine distance, and only then settled around their means.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.features import (
-    MAX_FEATURES,
-    SEED,
-    feature_vectors,
-    index_words,
-    leading_terms,
-)
-from newsloom.operators.tfidf import SINGLE_WORDS, tfidf, tokenize
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.operators.centres import each, leading_terms, seed_centres
+from newsloom.operators.components import NotConvergedError
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, tfidf, tokenize
+from newsloom.scratch import broadcast_if_small, materialize, release
 
 DOCUMENT = ["spec_id", "seq"]
 
-_MAX_STEPS = 12
+_COSINE_STEPS = 12
 
-# The themes have settled once a step moves no more than this share of the documents.
+# The themes have settled once a step would move no more than this share of the documents.
 _SETTLED_SHARE = 0.05
 
 
 class ThemeModel(NamedTuple):
-    """Each word's ``idf`` and ``feature``, and each theme's mean ``weight`` per feature."""
+    """Each word's ``idf``, and its ``weights``: its mean weight in each theme."""
 
     vocabulary: DataFrame
     centres: DataFrame
 
 
-def _weights(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    weights = tfidf(tokens, vocabulary, [], SINGLE_WORDS)
-    placed = weights.join(broadcast_if_small(vocabulary), "term")
-    return placed.select(*DOCUMENT, "feature", "weight")
+def _means(weights: DataFrame, labels: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    totals = each("sum(if(theme_id = {0}, weight, 0))", len(sizes))
+    means = F.zip_with(totals, F.lit([max(size, 1) for size in sizes]), lambda sum_, n: sum_ / n)
+    return weights.join(labels, DOCUMENT).groupBy("term").agg(means.alias("weights"))
 
 
-def _means(weights: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        weights.join(labels, DOCUMENT)
-        .groupBy("theme_id", "feature")
-        .agg(F.sum("weight").alias("total"))
-        .join(labels.groupBy("theme_id").count(), "theme_id")
-        .select("theme_id", "feature", (F.col("total") / F.col("count")).alias("weight"))
-    )
+def _nearest(weights: DataFrame, centres: DataFrame, by_cosine: bool = False) -> DataFrame:
+    """Each document's nearest centre. By cosine, one that shares no word with any has none."""
+    entries = centres.select(F.posexplode("weights")).where("col > 0")
+    squares = dict(entries.groupBy("pos").agg(F.sum(F.pow("col", 2))).collect()) or {0: 1.0}
 
+    def distance(theme: int) -> str:
+        dot, square = f"sum(weight * nvl(weights[{theme}], 0))", f"{squares[theme]!r}D"
+        value = f"-{dot} / sqrt({square})" if by_cosine else f"{square} - 2 * {dot}"
+        return f"struct(round({value}, 12) AS distance, {theme} AS theme_id)"
 
-def _nearest(weights: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each document's nearest centre. The centres are at most themes times features numbers."""
-    squares = dict(centres.groupBy("theme_id").agg(F.sum(F.pow("weight", 2))).collect()) or {0: 0}
-    by_feature = centres.groupBy("feature").pivot("theme_id", list(squares)).sum("weight")
-    distances = [
-        F.expr(f"struct(round({square!r}D - 2 * sum(weight * nvl(`{theme}`, 0)), 12), {theme})")
-        for theme, square in squares.items()
-    ]
+    best = F.expr(f"array_min(array({', '.join(map(distance, squares))}))").alias("best")
+    theme = "if(best.distance < 0, best.theme_id, NULL)" if by_cosine else "best.theme_id"
     return (
-        weights.join(broadcast_if_small(by_feature), "feature", "left")
+        weights.join(broadcast_if_small(centres), "term", "left")
         .groupBy(*DOCUMENT)
-        .agg(F.array_min(F.array(*distances))["col2"].alias("theme_id"))
+        .agg(best)
+        .select(*DOCUMENT, F.expr(theme).alias("theme_id"))
     )
 
 
+def _compare(before: DataFrame, after: DataFrame, n_themes: int) -> tuple[list[int], bool]:
+    """The sizes of the themes after a step, and whether it has left them settled."""
+    moved = F.count_if(~F.col("theme_id").eqNullSafe(F.col("before"))).alias("moved")
+    both = after.join(before.toDF(*DOCUMENT, "before"), DOCUMENT, "left")
+    themes = both.groupBy("theme_id").agg(F.count("*").alias("size"), moved).collect()
+    sizes = {theme.theme_id: theme.size for theme in themes}
+    settled = sum(theme.moved for theme in themes) <= _SETTLED_SHARE * sum(sizes.values())
+    return [sizes.get(theme, 0) for theme in range(n_themes)], settled
+
+
 def fit_themes(
-    documents: DataFrame, n_themes: int = 20, max_features: int = MAX_FEATURES
+    documents: DataFrame, n_themes: int = 20, max_steps: int = 60
 ) -> tuple[DataFrame, ThemeModel]:
-    """The ``theme_id`` of every document that has a vocabulary word, and the model behind it."""
+    """The ``theme_id`` of every document that has a vocabulary word, and the model behind it.
+
+    At least 95% of the documents lie nearest to the mean of their own theme. If ``max_steps`` do
+    not bring that about, `NotConvergedError` is raised.
+    """
     tokens = materialize(tokenize(documents, *DOCUMENT))
-    words, size = index_words(tokens, max_features)
-    weights = materialize(_weights(tokens, words))
-    if size == 0:
-        labels = weights.select(*DOCUMENT, F.lit(0).alias("theme_id"))
-        return labels, ThemeModel(words, _means(weights, labels))
-    vectors = feature_vectors(weights, DOCUMENT, "weight", size)
-    k_means = KMeans(k=n_themes, seed=SEED, maxIter=_MAX_STEPS, distanceMeasure="cosine")
-    labels = k_means.setPredictionCol("theme_id").fit(vectors).transform(vectors)
-    labels = materialize(labels.drop("features"))
-    for _ in range(_MAX_STEPS):
-        centres = materialize(_means(weights, labels))
-        before, labels = labels.toDF(*DOCUMENT, "before"), materialize(_nearest(weights, centres))
-        moved = F.avg((F.col("theme_id") != F.col("before")).cast("int"))
-        if labels.join(before, DOCUMENT).select(moved).first()[0] <= _SETTLED_SHARE:
-            break
-    return labels, ThemeModel(words, centres)
+    words = materialize(count_documents(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf"))
+    weights = materialize(tfidf(tokens, words, [], SINGLE_WORDS))
+    centres = materialize(seed_centres(weights, DOCUMENT, n_themes))
+    labels = materialize(weights.select(*DOCUMENT, F.lit(0).alias("theme_id")).limit(0))
+    by_cosine = True
+    for step in range(1, max_steps + 1):
+        moved_to = materialize(_nearest(weights, centres, by_cosine))
+        sizes, settled = _compare(labels, moved_to, n_themes)
+        if settled and not by_cosine and labels.where("theme_id IS NULL").isEmpty():
+            release(tokens, weights, moved_to)
+            return labels, ThemeModel(words, centres)
+        by_cosine = by_cosine and not settled and step < _COSINE_STEPS
+        release(labels, centres)
+        labels, centres = moved_to, materialize(_means(weights, moved_to, sizes))
+    raise NotConvergedError(f"The themes have not settled after {max_steps} steps.")
 
 
 def assign_themes(documents: DataFrame, model: ThemeModel) -> DataFrame:
     """The nearest theme of later documents; those without a vocabulary word get no row."""
-    weights = _weights(tokenize(documents, *DOCUMENT), materialize(model.vocabulary))
+    weights = tfidf(tokenize(documents, *DOCUMENT), model.vocabulary, [], SINGLE_WORDS)
     return _nearest(weights, model.centres)
 
 

@@ -24,6 +24,9 @@ from newsloom.scratch import broadcast_if_small, materialize
 _MIN_MEETINGS = 2
 _MIN_LIFT = 5
 
+# A keyword's articles avoid a term if they have it this many standard deviations too seldom.
+_MIN_DEVIATIONS = 2
+
 
 def word_profiles(tokens: DataFrame, reach: int = 2) -> DataFrame:
     """A vector table with one profile per ``term``, from the words up to ``reach`` places away.
@@ -72,10 +75,11 @@ def _seeds(keyword_rows: DataFrame) -> DataFrame:
     )
 
 
-def _coverage_lift(tokens: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_coverage(suggested: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add how many of the keyword's articles have the term, and how many would by chance."""
     found = materialize(
         tokens.select("keyword", F.explode(F.array_distinct("tokens")).alias("term"))
-        .join(broadcast_if_small(wanted), "term", "left_semi")
+        .join(broadcast_if_small(suggested), "term", "left_semi")
         .groupBy("keyword", "term")
         .count()
     )
@@ -83,9 +87,11 @@ def _coverage_lift(tokens: DataFrame, wanted: DataFrame) -> DataFrame:
     per_keyword = tokens.groupBy("keyword").agg(F.count("*").alias("n_keyword"))
     archive = tokens.select(F.count("*")).scalar()
     return (
-        found.join(broadcast_if_small(per_term), "term")
-        .join(broadcast_if_small(per_keyword), "keyword")
-        .withColumn("lift", F.col("count") / F.col("n_keyword") / F.col("n_term") * archive)
+        suggested.join(found, ["keyword", "term"], "left")
+        .join(broadcast_if_small(per_term), "term")
+        .join(broadcast_if_small(per_keyword), "keyword", "left")
+        .withColumn("observed", F.zeroifnull("count"))
+        .withColumn("expected", F.col("n_keyword") / archive * F.col("n_term"))
     )
 
 
@@ -110,18 +116,13 @@ def related_terms(
     alike = seeds.join(broadcast_if_small(neighbors), "id").join(known, known.columns, "left_anti")
     alike = first_row(alike, ["keyword", "term"], similarity.best_first("like_term"))
     best = materialize(top_n(alike, ["keyword"], similarity.best_first("term"), top, "term_rank"))
-    covered = tokens.select("keyword", F.lit(0.0).alias("no_lift")).distinct()
-    lift = F.coalesce("lift", "no_lift")
-    avoid = F.col("unwanted") | (lift < 1)
-    suggestions = (
-        best.join(_coverage_lift(tokens, best), ["keyword", "term"], "left")
-        .join(covered, "keyword", "left")
-        .select(
-            "keyword",
-            F.col("term_rank").cast("int"),
-            *("term", "like_term", "similarity"),
-            lift.alias("coverage_lift"),
-            F.when(avoid, "exclude").otherwise("include").alias("suggestion"),
-        )
+    observed, expected = F.col("observed"), F.col("expected")
+    avoid = F.col("unwanted") | (observed < expected - _MIN_DEVIATIONS * F.sqrt(expected))
+    suggestions = _with_coverage(best, tokens).select(
+        "keyword",
+        F.col("term_rank").cast("int"),
+        *("term", "like_term", "similarity"),
+        (observed / expected).alias("coverage_lift"),
+        F.when(avoid, "exclude").otherwise("include").alias("suggestion"),
     )
     return keyword_rows.select("keyword").dropna().distinct().join(suggestions, "keyword", "left")

@@ -1,74 +1,104 @@
-"""Topics of the whole archive, by MLlib's online latent Dirichlet allocation."""
+"""Topics of the whole archive: latent Dirichlet allocation, fitted by expectation maximisation.
+
+This is the smoothed point estimate of Asuncion, Welling, Smyth and Teh (UAI 2009). Every step
+reads every document, and the topics are a table keyed by term; see `newsloom.operators.centres`.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from newsloom.functions.dates import month_of
-from newsloom.operators.features import (
-    MAX_FEATURES,
-    SEED,
-    feature_vectors,
-    index_words,
-    leading_terms,
-)
-from newsloom.operators.tfidf import SINGLE_WORDS, count_terms, tokenize
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.operators.centres import each, leading_terms, seed_centres
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, count_terms, tfidf, tokenize
+from newsloom.scratch import broadcast_if_small, materialize, release, tasks_for
 
+_KEY = ["spec_id", "seq"]
 _MONTH = ["keyword", "crawl_month"]
-_DOCUMENT = ["spec_id", "seq", *_MONTH]
 
-# The steps learn from random batches that together pass over the archive this often, or more
-# often where that would leave a batch with fewer documents than this.
-_PASSES = 2
-_LEAST_BATCH = 2048
+# What the priors add to each topic's count in a document, and to each word's count in a topic.
+_TOPIC_PRIOR, _WORD_PRIOR = 0.05, 0.01
+_STEPS_PER_DOCUMENT = 8
+_DOCUMENTS_PER_BLOCK = 512
+
+
+def _with_word_chances(counts: DataFrame, topics: DataFrame, n_words: int, size: int) -> DataFrame:
+    """A row per document that lists its ``words``, each with its chance under every topic."""
+    (totals,) = topics.select(each("nvl(sum(weights[{0}]), 0)", size)).first()
+    totals = F.lit([total + n_words * _WORD_PRIOR for total in totals])
+    chances = each(f"(nvl(weights[{{0}}], 0) + {_WORD_PRIOR}) / totals[{{0}}]", size)
+    word = F.struct("term", "occurrences", chances.cast("array<float>").alias("chances"))
+    return (
+        counts.repartition(tasks_for(counts), *_KEY)
+        .join(broadcast_if_small(topics), "term", "left")
+        .withColumn("totals", totals)
+        .groupBy(*_KEY, *_MONTH)
+        .agg(F.collect_list(word).alias("words"))
+    )
+
+
+def _infer(documents: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Block by block: each document's topic shares, and each word's term and counts by topic."""
+    for start in range(0, len(documents), _DOCUMENTS_PER_BLOCK):
+        block = documents[start : start + _DOCUMENTS_PER_BLOCK]
+        terms, occurrences, chances = block.flatten().flatten()
+        chances = chances.flatten().to_numpy().reshape(len(terms), -1)
+        lengths = block.value_lengths().to_numpy()
+        shares = np.ones((len(block), chances.shape[1]))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            counts = chances * np.repeat(shares, lengths, axis=0)
+            counts *= (occurrences.to_numpy() / counts.sum(axis=1))[:, None]
+            shares = np.add.reduceat(counts, np.cumsum(lengths) - lengths) + _TOPIC_PRIOR
+        yield shares / shares.sum(axis=1, keepdims=True), terms, counts
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _expected_counts(documents: DataFrame, size: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, terms, counts in _infer(batch["words"]):
+                yield pa.record_batch({"term": terms, "counts": _as_lists(counts)})
 
-_MIXTURE_SCHEMA = """
-    keyword STRING, crawl_month DATE, topic_id INT, topic_share DOUBLE, n_articles BIGINT,
-    leading_terms ARRAY<STRING>"""
+    words = documents.select("words").mapInArrow(run, "term STRING, counts ARRAY<DOUBLE>")
+    return words.groupBy("term").agg(each("sum(counts[{0}])", size).alias("weights"))
 
 
-def _topic_weights(spark: SparkSession, model: LDAModel) -> DataFrame:
-    matrix = model.topicsMatrix().toArray()
-    feature, topic = np.indices(matrix.shape, np.int32).reshape(2, -1)
-    columns = {"topic_id": topic, "feature": feature, "weight": matrix[feature, topic]}
-    return spark.createDataFrame(pa.table(columns))
+def _topic_shares(documents: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_as_lists(shares) for shares, _, _ in _infer(documents)])
 
 
 def topic_mixtures(
-    documents: DataFrame,
-    n_topics: int = 20,
-    steps: int = 10,
-    top: int = 10,
-    max_features: int = MAX_FEATURES,
+    documents: DataFrame, n_topics: int = 20, steps: int = 12, top: int = 10
 ) -> DataFrame:
     """Each keyword's mix of topics by crawl month, with each topic's ``leading_terms``.
 
     ``topic_share`` is the mean share of a topic in the month's ``n_articles`` documents, so a
     keyword's shares add up to 1 in every month. Documents without a vocabulary word are left out.
     """
-    spark = documents.sparkSession
     dated = documents.withColumn("crawl_month", month_of("crawled_at"))
-    tokens = materialize(tokenize(dated, *_DOCUMENT))
-    words, size = index_words(tokens, max_features)
-    if size == 0:
-        return spark.createDataFrame([], _MIXTURE_SCHEMA)
-    counts = count_terms(tokens, words, [], ["feature"], SINGLE_WORDS)
-    vectors = feature_vectors(counts, _DOCUMENT, "occurrences", size)
-    batch = min(1.0, max(_PASSES / steps, _LEAST_BATCH / vectors.count()))
-    lda = LDA(k=n_topics, maxIter=steps, seed=SEED, subsamplingRate=batch, learningOffset=1.0)
-    model = lda.fit(vectors)
-    labels = leading_terms(_topic_weights(spark, model), words, "topic_id", top)
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
+    tokens = materialize(tokenize(dated, *_KEY, *_MONTH))
+    words = materialize(count_documents(tokens, [], SINGLE_WORDS))
+    counts = materialize(count_terms(tokens, words, [], ["term"], SINGLE_WORDS))
+    weights = materialize(tfidf(tokens.drop(*_MONTH), words, [], SINGLE_WORDS))
+    topics, n_words = materialize(seed_centres(weights, _KEY, n_topics)), max(words.count(), 1)
+    release(tokens, weights)
+    for _ in range(steps):
+        listed, previous = _with_word_chances(counts, topics, n_words, n_topics), topics
+        topics = materialize(_expected_counts(listed, n_topics))
+        release(previous)
+    shares = F.arrow_udf(_topic_shares, "ARRAY<DOUBLE>")("words")
     return (
-        model.transform(vectors)
-        .select(*_MONTH, shares)
+        _with_word_chances(counts, topics, n_words, n_topics)
+        .select(*_MONTH, F.posexplode(shares).alias("topic_id", "share"))
         .groupBy(*_MONTH, "topic_id")
         .agg(F.avg("share").alias("topic_share"), F.count("*").alias("n_articles"))
-        .join(broadcast_if_small(labels), "topic_id")
-        .select(*StructType.fromDDL(_MIXTURE_SCHEMA).names)
+        .join(broadcast_if_small(leading_terms(topics, words, "topic_id", top)), "topic_id")
+        .select(*_MONTH, "topic_id", "topic_share", "n_articles", "leading_terms")
     )

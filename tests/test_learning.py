@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from newsloom.operators import themes
+from newsloom.operators.components import NotConvergedError
 from newsloom.plans import inputs, models
 from newsloom.sources.versions import read_published
 from tests.support import brute_force
@@ -71,11 +72,21 @@ def test_documents_lie_nearest_to_the_mean_of_their_own_theme(spark, sample_dir)
     assert np.mean(distances.argmin(axis=1) == own) >= 0.9
 
 
-def test_words_beyond_the_feature_ceiling_share_features_and_are_not_dropped(spark, tmp_path):
+def test_the_rarest_word_keeps_its_own_weight(spark, tmp_path):
+    rows = planted(3, 90) + [noun_doc(100 + n, ["bank0", "bank1", "rarest"]) for n in range(5)]
+    documents = inputs.documents(spark, write_tables(tmp_path, noun_docs=rows))
+    labels, model = themes.fit_themes(documents, n_themes=3)
+    theme_of, weights = dict(labels.select("seq", "theme_id").collect()), dict(model.centres.collect())
+    nouns = [row.nouns for row in documents.orderBy("seq").collect()]
+    mean = 5 * brute_force.unit_vectors(nouns, longest=1)[-1]["rarest"] / 35
+    assert len(weights) == 76
+    assert weights["rarest"] == pytest.approx([mean * (n == theme_of[100]) for n in range(3)])
+
+
+def test_themes_that_have_not_settled_are_an_error(spark, tmp_path):
     documents = inputs.documents(spark, write_tables(tmp_path, noun_docs=planted(3, 90)))
-    labels, model = themes.fit_themes(documents, n_themes=3, max_features=16)
-    features = [row.feature for row in model.vocabulary.collect()]
-    assert (labels.count(), len(features), set(features)) == (90, 75, set(range(16)))
+    with pytest.raises(NotConvergedError):
+        themes.fit_themes(documents, n_themes=3, max_steps=1)
 
 
 def test_each_keyword_is_dominated_by_the_topic_of_its_subject(spark, tmp_path):
@@ -88,9 +99,12 @@ def test_each_keyword_is_dominated_by_the_topic_of_its_subject(spark, tmp_path):
         assert all(term.startswith(subject) for term in mix[0].leading_terms)
 
 
-def test_words_that_fill_the_same_slots_are_suggested(spark, tmp_path):
+@pytest.mark.parametrize("size, for_rivals", [(900, "include"), (27_000, "exclude")])
+def test_words_in_the_same_slots_are_suggested_and_excluded_only_on_evidence(
+    spark, tmp_path, size, for_rivals
+):
     chance, rows = random.Random(5), []
-    for seq in range(900):
+    for seq in range(size):
         family, member = seq % 30, chance.choice(["firm", "brand", "rival"])
         around = [f"near{family}x{n}" for n in chance.sample(range(8), 4)]
         keyword = "elsewhere" if member == "rival" else f"FIRM{family}"
@@ -102,8 +116,8 @@ def test_words_that_fill_the_same_slots_are_suggested(spark, tmp_path):
     for row in models.related_terms(spark, data_dir, top=2).collect():
         found[row.keyword][row.term, row.suggestion] += 1
     assert found == {
-        "FIRM0": {("brand0", "include"): 1, ("rival0", "exclude"): 1},
-        "FIRM1": {("brand1", "include"): 1, ("rival1", "exclude"): 1},
+        "FIRM0": {("brand0", "include"): 1, ("rival0", for_rivals): 1},
+        "FIRM1": {("brand1", "include"): 1, ("rival1", for_rivals): 1},
         "unheard of": {(None, None): 1},
         "": {(None, None): 1},
     }
