@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.groups import map_groups, split_by_size
 from newsloom.operators.kernels import unite
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import broadcast_if_small, materialize, materialize_step
 
 MAX_CONTRACTIONS = 100
 
@@ -18,7 +18,7 @@ _log = logging.getLogger(__name__)
 
 
 class NotConvergedError(RuntimeError):
-    """The components had not settled within the allowed number of steps."""
+    """An iteration had not settled within the allowed number of steps."""
 
 
 def both_directions(edges: DataFrame, *keep: str) -> DataFrame:
@@ -61,24 +61,29 @@ def _contract(edges: DataFrame, by: Sequence[str], step: int) -> tuple[DataFrame
     return moves, remaining.distinct()
 
 
-def _components(edges: DataFrame, by: Sequence[str], step: int, max_steps: int) -> DataFrame:
-    small, large = split_by_size(edges, by)
-    if large is None:
-        return _solve_small(small, by)
+def _solve_large(edges: DataFrame, by: Sequence[str], step: int, max_steps: int) -> DataFrame:
     if step == max_steps:
         raise NotConvergedError(f"Components have not settled after {max_steps} contractions.")
     _log.info("Contracting the large graphs, step %d", step + 1)
-    moves, remaining = _contract(large, by, step)
+    moves, remaining = _contract(edges, by, step)
     merged = _components(remaining, by, step + 1, max_steps).withColumnRenamed("id", "moved_to")
     labels = moves.join(broadcast_if_small(merged), [*by, "moved_to"], "left").select(
         *by, "id", F.coalesce("component", "moved_to").alias("component")
     )
-    if step == 0:
-        labels = materialize(labels)
-        names = labels.groupBy(*by, "component").agg(F.min("id").alias("smallest"))
-        labels = labels.join(broadcast_if_small(names), [*by, "component"]).select(
-            *by, "id", F.col("smallest").alias("component")
-        )
+    if step:
+        return labels
+    labels = materialize(labels)
+    names = labels.groupBy(*by, "component").agg(F.min("id").alias("smallest"))
+    return labels.join(broadcast_if_small(names), [*by, "component"]).select(
+        *by, "id", F.col("smallest").alias("component")
+    )
+
+
+def _components(edges: DataFrame, by: Sequence[str], step: int, max_steps: int) -> DataFrame:
+    small, large = split_by_size(edges, by)
+    if large is None:
+        return _solve_small(small, by)
+    labels = materialize_step(edges.sparkSession, lambda: _solve_large(large, by, step, max_steps))
     return _solve_small(small, by).unionByName(labels)
 
 

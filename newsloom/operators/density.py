@@ -91,8 +91,6 @@ def density_links(
     if crowded is None:
         return _tile_links(tiling.whole_shards(routed), by, grid, approximate)
     links = materialize(_tile_links(_deal_hands(routed, crowded, by), by, grid, approximate))
-    if approximate:
-        return links
     # Cores that are connected under the strictest setting are so under all of them.
     eps_values, min_samples_values = zip(*grid)
     strict = (F.col("eps") == min(eps_values)) & (F.col("min_samples") == max(min_samples_values))

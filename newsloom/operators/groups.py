@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom import settings
-from newsloom.scratch import broadcast_if_small, materialize, stored_bytes, tasks_for
-
-# A whole table with no more bytes than this per allowed row is light enough for one task.
-_BYTES_PER_ROW = 16
+from newsloom.scratch import broadcast_if_small, materialize, tasks_for
 
 _log = logging.getLogger(__name__)
 
@@ -56,7 +53,7 @@ def split_by_load(
 def split_by_size(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """`split_by_load` by number of rows, at the session's limit for one task."""
     table, limit = materialize(df), settings.max_group_rows(df.sparkSession)
-    if stored_bytes(table) <= limit * _BYTES_PER_ROW:
+    if table.count() <= limit:
         return _co_locate(table, table, by), None
     return split_by_load(table, by, F.lit(1), limit)
 

@@ -13,7 +13,7 @@ from newsloom.operators.components import both_directions
 from newsloom.operators.cooccurrence import count_pairs
 from newsloom.operators.groups import map_groups, split_by_load, split_by_size
 from newsloom.operators.kernels import expand_ranges
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import broadcast_if_small, materialize, release
 
 DAMPING = 0.85
 RANK_STEPS = 20
@@ -100,14 +100,17 @@ def _rank_large(edges: DataFrame, steps: int) -> DataFrame:
     links = materialize(both_directions(edges, "spec_id", "weight"))
     strength = F.sum("weight").alias("strength")
     received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    scores = links.groupBy("spec_id", "id").agg(strength, F.lit(1.0).alias("score"))
+    scores = materialize(links.groupBy("spec_id", "id").agg(strength, F.lit(1.0).alias("score")))
     for _ in range(steps):
-        scores = (
-            links.join(broadcast_if_small(scores), ["spec_id", "id"])
+        previous = scores
+        scores = materialize(
+            links.join(broadcast_if_small(previous), ["spec_id", "id"])
             .groupBy("spec_id", "neighbor")
             .agg(strength, (1 - DAMPING + DAMPING * received).alias("score"))
             .withColumnRenamed("neighbor", "id")
         )
+        release(previous)
+    release(links)
     return scores.withColumnRenamed("id", "term")
 
 

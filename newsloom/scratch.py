@@ -9,7 +9,7 @@ import atexit
 import logging
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -78,7 +78,17 @@ def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame
     if df in _table_paths:
         return df
     spark = session or df.sparkSession
+    return _write(df, new_path(spark, "table"), spark)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of ``step``, and release the tables that it made on the way."""
     path = new_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(step(), path, spark)
+
+
+def _write(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _table_paths[table] = path

@@ -1,4 +1,7 @@
-"""Size limits that decide how work is split. They never change a result."""
+"""Size limits that decide how work is split.
+
+They never change an exact result, and an approximate one stays within its stated error.
+"""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -8,6 +11,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.newsloom.maxGroupRows"
 TILE_SIZE = "spark.newsloom.tileSize"
+BUCKET_BYTES = "spark.newsloom.bucketBytes"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -23,6 +27,11 @@ def tile_size(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_SIZE, "8192"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The mean size up to which the buckets of a stored table may grow before they are doubled."""
+    return int(spark.conf.get(BUCKET_BYTES, str(128 * 2**20)))
+
+
 def many_tasks(spark: SparkSession) -> int:
     """The number of tasks for a step whose cost its bytes do not show: several per core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from newsloom.operators import clustering, similarity, stories, tfidf
 from newsloom.operators.clustering import StoryRule
-from newsloom.operators.density import measure_density
+from newsloom.operators.density import density_links, measure_density
 from newsloom.operators.tiling import group_tile
 from newsloom.scratch import materialize
 from tests.support import brute_force
@@ -121,6 +121,17 @@ def test_clusters(tokens, either_way, min_samples):
     assert_rows(clustering.cluster_tokens(tokens, BY, order, rule), expected)
 
 
+@pytest.mark.parametrize("tile_size", [32, 256])
+def test_approximate_links_keep_the_small_stories_of_one_crowded_shard(spark, limits, tile_size):
+    limits(tile_size=tile_size)
+    rows = [(1, n, [n // 2, -1 - n], [0.96, 0.28], [0, 0]) for n in range(400)]
+    columns = "terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>, shards ARRAY<INT>"
+    points = spark.createDataFrame(rows, f"spec_id BIGINT, id BIGINT, {columns}")
+    links = density_links(points, BY, clustering.LOOSE.grid(), approximate=True).collect()
+    found = {frozenset((link.src, link.dst)) for link in links if link.src != link.dst}
+    assert found == {frozenset((n, n + 1)) for n in range(0, 400, 2)}
+
+
 def test_sweep_over_tiles_equals_the_sweep_over_whole_groups(tokens, limits):
     arguments = (tokens, BY, [0.2, 0.4], [2, 6])
     expected = clustering.sweep_settings(*arguments).collect()
