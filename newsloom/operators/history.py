@@ -2,34 +2,55 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.functions.dates import item_pub_date, pub_date_calendar
 from newsloom.functions.text import is_filled
-from newsloom.operators.ordering import Order, first_row, number_rows, with_adjacent
+from newsloom.operators.extraction import extract_with_repeats
+from newsloom.operators.ordering import number_rows, with_adjacent
 from newsloom.scratch import broadcast_if_small, materialize
 
 HISTORY_KEY = ["keyword", "link"]
 DETAILS = ["title", "press_name", "pub_date"]
 
-NEW, STORED = "new", "stored"
+# A row remembers where it came from, so that a late crawl never displaces a later one: a poll,
+# a backfilled article, or a line (``seq``) of the history that was there first. ``added_by`` names
+# the first run that brought its link, and ``won_by`` the run that brought the row itself.
+SCHEMA = """
+    keyword STRING, link STRING, title STRING, press_name STRING, pub_date DATE,
+    added_by STRING, won_by STRING, crawled_at TIMESTAMP_NTZ, poll_id BIGINT, item_pos INT,
+    src_spec_id BIGINT, src_seq BIGINT, seq BIGINT"""
+
+# The names of runs.
+STORED, BATCH, STREAM, BACKFILL = "stored", "batch", "stream", "backfill"
 
 SPELL_GAP_HOURS = 12
 
 
-def latest_poll_first() -> list[Column]:
-    """Precedence among polled items: the latest poll, and there the first item."""
-    return [F.desc("crawled_at"), F.desc("poll_id"), F.asc("item_pos")]
+def _with_details(items: DataFrame) -> DataFrame:
+    """Items as the history keeps them: publisher as listed, date by the calendar rule."""
+    dated = items.withColumn("pub_date", item_pub_date(pub_date_calendar))
+    return dated.withColumnRenamed("press_raw", "press_name").drop("info_spans", "snippet_raw")
 
 
-def latest_crawl_first() -> list[Column]:
-    """Precedence among extracted articles: the latest crawl, and there the first article."""
-    return [F.desc("crawled_at"), F.asc("seq"), F.asc("spec_id")]
+def polled_rows(polls: DataFrame) -> DataFrame:
+    """The articles that polled pages list. The polls may be a stream."""
+    return _with_details(extract_with_repeats(polls))
 
 
-def as_history_rows(items: DataFrame) -> DataFrame:
-    """Extracted items as the history keeps them: publisher as listed, date by the calendar rule."""
-    dated = items.withColumn("pub_date", item_pub_date(pub_date_calendar))
-    return dated.withColumnRenamed("press_raw", "press_name").drop("info_spans", "snippet_raw")
+def backfilled_rows(articles: DataFrame) -> DataFrame:
+    """Extracted articles, ready to be merged."""
+    return _with_details(articles).withColumnsRenamed({"spec_id": "src_spec_id", "seq": "src_seq"})
+
+
+def from_run(crawled: DataFrame, run: str) -> DataFrame:
+    """Polled or backfilled rows in the `SCHEMA` of the history, as that run offers them."""
+    return crawled.withColumn("won_by", F.lit(run)).to(StructType.fromDDL(SCHEMA))
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a ``link_history`` table in the `SCHEMA` of the history."""
+    return from_run(lines.withColumn("added_by", F.lit(STORED)), STORED)
 
 
 def drop_blank_rows(history: DataFrame) -> DataFrame:
@@ -37,47 +58,57 @@ def drop_blank_rows(history: DataFrame) -> DataFrame:
     return history.dropna(how="all", subset=["link", *DETAILS])
 
 
-def with_origin(rows: DataFrame, origin: str) -> DataFrame:
-    """Mark rows as `NEW` or `STORED`."""
-    return rows.withColumn("origin", F.lit(origin))
-
+def _contenders(rows: DataFrame) -> DataFrame:
+    """All but the blank lines. A crawled item counts even if it has no field."""
+    return rows.dropna(how="all", subset=["link", *DETAILS, "crawled_at"])
 
-def union_batches(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """New rows and non-blank stored rows, aligned by name and marked with their ``origin``."""
-    kept = with_origin(drop_blank_rows(stored), STORED)
-    return with_origin(new, NEW).unionByName(kept, allowMissingColumns=True)
 
+def _strength() -> Column:
+    """What makes a row beat another.
 
-def precedence(among_new: Order) -> list[Column | str]:
-    """New rows before stored ones, and stored ones in their stored order."""
-    return [F.col("origin") != NEW, *among_new, "seq"]
+    First the latest crawl; a line that was there from the start has none. Then the latest poll,
+    which also beats any backfill. Then the first item, article or line. Of two copies of a row the
+    one already in the history wins.
+    """
+    firsts = (F.bitwise_not(name) for name in ("item_pos", "src_seq", "src_spec_id", "seq"))
+    return F.struct("crawled_at", "poll_id", *firsts, "added_by")
 
 
-def upsert_history(new: DataFrame, stored: DataFrame, among_new: Order) -> DataFrame:
-    """Merge new rows into a history: per keyword and link the first by `precedence` is kept whole.
+def winners(rows: DataFrame) -> DataFrame:
+    """Of a history's rows and one run's, the strongest per keyword and link, kept whole.
 
-    ``seq`` is renumbered from 0 in that same order, so new rows come first. Null links equal each
-    other, nothing expires, and merging the same rows again changes nothing.
+    Null links equal each other, nothing expires, and merging the same rows again changes nothing.
     """
-    order = precedence(among_new)
-    winners = first_row(union_batches(new, stored), HISTORY_KEY, order)
-    return number_rows(winners, ["keyword"], start=0, line=order).select(
-        "keyword", F.col("line").alias("seq"), *DETAILS, "link", "origin"
+    rest = [name for name in rows.columns if name not in (*HISTORY_KEY, "added_by")]
+    added_by = F.coalesce(F.max("added_by"), F.max("won_by")).alias("added_by")
+    return (
+        _contenders(rows)
+        .groupBy(*HISTORY_KEY)
+        .agg(F.max_by(F.struct(*rest), _strength()).alias("winner"), added_by)
+        .select(*HISTORY_KEY, "winner.*", "added_by")
     )
 
 
-def history_changes(new: DataFrame, stored: DataFrame, among_new: Order) -> DataFrame:
-    """What `upsert_history` would insert, and update with different details."""
-    best = first_row(union_batches(new, stored), [*HISTORY_KEY, "origin"], precedence(among_new))
+def as_lines(rows: DataFrame, renumber: bool = True) -> DataFrame:
+    """A history in the layout of ``link_history``, with ``seq`` from 0 for the strongest row."""
+    if renumber:
+        numbered = number_rows(rows, ["keyword"], start=0, line=[_strength().desc()])
+        rows = numbered.withColumn("seq", F.col("line"))
+    return rows.select("keyword", "seq", *DETAILS, "link")
 
-    def details_of(origin: str) -> Column:
-        return F.max(F.when(F.col("origin") == origin, F.struct(*DETAILS)))
 
-    old, new_details = F.col("old"), F.col("new")
+def history_changes(crawled: DataFrame, history: DataFrame) -> DataFrame:
+    """The links that merging these rows would insert, or update with different details."""
+    rows = _contenders(from_run(crawled, BATCH).unionByName(history))
+    is_stored, details = F.col("added_by").isNotNull(), F.struct(*DETAILS)
+    old = F.col("old")
     return (
-        best.groupBy(*HISTORY_KEY)
-        .agg(details_of(STORED).alias("old"), details_of(NEW).alias("new"))
-        .where(new_details.isNotNull() & ~old.eqNullSafe(new_details))
+        rows.groupBy(*HISTORY_KEY)
+        .agg(
+            F.max_by(details, F.when(is_stored, _strength())).alias("old"),
+            F.max_by(details, _strength()).alias("new"),
+        )
+        .where(~old.eqNullSafe(F.col("new")))
         .select(
             *HISTORY_KEY,
             F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
@@ -86,6 +117,17 @@ def history_changes(new: DataFrame, stored: DataFrame, among_new: Order) -> Data
     )
 
 
+def split_by_arrival(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The polls stored up to the midpoint of their keyword's arrivals, and those stored later."""
+    ends = polls.groupBy("keyword").agg(
+        F.min("stored_at").alias("first_stored"), F.max("stored_at").alias("last_stored")
+    )
+    stored_at = F.col("stored_at")
+    early = stored_at - F.col("first_stored") <= F.col("last_stored") - stored_at
+    placed = polls.join(broadcast_if_small(ends), "keyword")
+    return placed.where(early).select(*polls.columns), placed.where(~early).select(*polls.columns)
+
+
 def link_sightings(parsed_polls: DataFrame) -> DataFrame:
     """Each poll's first item per filled link, with its ``item_pos``. The polls may be a stream."""
     link = F.col("item.link")

@@ -1,10 +1,12 @@
 """Many substring queries against many texts, without comparing every query with every text.
 
 A *query* is a set of required and a set of excluded terms; searches that ask the same are
-evaluated once. Each query has an *anchor*, a string that every match must hold. The anchors in
-each text are found first, and an equi-join on them leaves few pairs to be tested in full.
+evaluated once. Each text is read once, for all terms of all queries, and is then dropped. Every
+query is joined with the texts that hold its *anchor*, the required term that the fewest texts
+have, and the rest of it is tested against the list of terms that each of them holds.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from importlib.util import find_spec
 
@@ -16,7 +18,7 @@ from pyspark.sql.types import ArrayType, StringType
 from newsloom.operators.ordering import first_row
 from newsloom.scratch import broadcast_if_small, fits_broadcast, materialize, spread
 
-ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
+PIECE_WIDTHS = (0, 1, 2, 4, 8)
 
 
 def as_query(required: Column | str, excluded: Column | str | None = None) -> Column:
@@ -33,93 +35,135 @@ def as_query(required: Column | str, excluded: Column | str | None = None) -> Co
     return F.struct(F.unhex(F.md5(F.to_json(F.array(*lists)))).alias("id"), *lists)
 
 
-def _confirm(candidates: DataFrame, anchored: DataFrame) -> DataFrame:
-    text = F.col("text")
-    return (
-        candidates.join(broadcast_if_small(anchored), "anchor")
-        .where(F.forall("query.required", lambda term: text.contains(term)))
-        .where(~F.exists("query.excluded", lambda term: text.contains(term)))
-        .withColumn("query_id", F.col("query.id"))
-        .drop("anchor", "query")
-    )
+class TermIndex:
+    """Rows with the ``terms`` that they hold, and the ``counts`` of rows per ``term``."""
 
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        held = self.rows.select(F.explode("terms").alias("term"))
+        self.counts = held.groupBy("term").count()
 
-def _bytewise(text: str) -> str:
-    """One character per UTF-8 byte. A trie over bytes is far narrower than one over syllables."""
-    return text.encode().decode("latin-1")
+    def match(self, queries: DataFrame) -> DataFrame:
+        """Each row once for every query that it meets, with ``query_id`` and that query's columns.
 
+        ``queries`` has one row per value of ``query``.
+        """
+        anchored = (
+            queries.withColumn("term", F.explode("query.required"))
+            .join(self.counts, "term", "left")
+            .groupBy(*queries.columns)
+            .agg(F.min(F.struct("count", "term"))["term"].alias("anchor"))
+        )
+        return (
+            spread(self.rows)
+            .withColumn("anchor", F.explode("terms"))
+            .join(broadcast_if_small(anchored), "anchor")
+            .where((F.size("query.required") == 1) | _holds_all("terms", "query.required"))
+            .where(~F.arrays_overlap("query.excluded", "terms"))
+            .withColumn("query_id", F.col("query.id"))
+            .drop("anchor", "query", "terms")
+        )
 
-class AutomatonMatcher:
-    """For queries within the broadcast threshold: one pass over each text, and no shuffle.
 
-    Each query comes with a required term as its ``anchor``. An Aho-Corasick automaton finds them.
-    """
+def _holds_all(terms: str, wanted: str) -> Column:
+    return F.size(F.array_intersect(terms, wanted)) == F.size(wanted)
+
+
+class Matcher(ABC):
+    """Finds the terms of some queries in the ``text`` of a corpus, whose rows have a ``key``."""
 
     def __init__(self, queries: DataFrame):
-        self._anchored = queries
-        anchors = {anchor for (anchor,) in self._anchored.select("anchor").collect()}
-        self._anchors = queries.sparkSession.sparkContext.broadcast(anchors)
+        self._queries = queries
+
+    @abstractmethod
+    def _with_terms(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows that hold any term, each with the list of its ``terms``."""
+
+    def index(self, corpus: DataFrame, key: Sequence[str], **digests: Column) -> TermIndex:
+        """Trade each text for its terms, and for any ``digests`` of the two.
+
+        Rows with equal keys count once. They are thinned out only here, where they are narrow.
+        """
+        rows = self._with_terms(corpus, key).withColumns(digests).drop("text")
+        return TermIndex(rows.dropDuplicates(list(key)))
 
     def match(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of ``corpus``, once for each query (``query_id``) that their ``text`` meets."""
-        anchors = self._anchors
+        """The rows of ``corpus`` without their text, once for each ``query_id`` that they meet."""
+        return self.index(corpus, key).match(self._queries)
+
+
+def _bytewise(text: str) -> str:
+    """One character per UTF-8 byte. A trie over bytes is far narrower than one over syllables."""
+    return text.encode().decode("latin-1")
+
+
+class AutomatonMatcher(Matcher):
+    """For terms within the broadcast threshold: an Aho-Corasick automaton, and no text shuffled."""
+
+    def __init__(self, queries: DataFrame, terms: DataFrame):
+        super().__init__(queries)
+        self._terms = terms.sparkSession.sparkContext.broadcast({t for (t,) in terms.collect()})
+
+    def _with_terms(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
+        terms = self._terms
 
         @F.arrow_udf(ArrayType(StringType()))
-        def find_anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             from ahocorasick import Automaton
 
-            automaton, everywhere = Automaton(), anchors.value & {""}
-            for anchor in anchors.value:
-                automaton.add_word(_bytewise(anchor), anchor)
+            automaton, everywhere = Automaton(), terms.value & {""}
+            for term in terms.value:
+                automaton.add_word(_bytewise(term), term)
             automaton.make_automaton()
             for batch in batches:
                 texts = map(_bytewise, batch.to_pylist())
                 hits = (automaton.iter(text) if automaton else () for text in texts)
-                found = [list(everywhere.union(anchor for _, anchor in hit)) for hit in hits]
+                found = [list(everywhere.union(term for _, term in hit)) for hit in hits]
                 yield pa.array(found, pa.list_(pa.string()))
 
-        candidates = corpus.withColumn("anchor", F.explode(find_anchors("text")))
-        return _confirm(candidates, self._anchored)
+        # The mark keeps the filter from being pushed down with a second copy of the search.
+        found = find_terms.asNondeterministic()("text")
+        return corpus.withColumn("terms", found).where(F.size("terms") > 0)
 
 
-class JoinMatcher:
-    """For any number of queries: texts are cut into short pieces that are joined with the anchors.
+class JoinMatcher(Matcher):
+    """For any number of terms: texts are cut into short pieces that are joined with the terms'.
 
-    A query's anchor is the widest piece of a required term that the fewest other queries have.
+    A term is looked up by the widest of its pieces that the fewest other terms have.
     """
 
-    def __init__(self, queries: DataFrame):
+    def __init__(self, queries: DataFrame, terms: DataFrame):
+        super().__init__(queries)
         length = F.length("term")
-        width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= length))
+        width = F.array_max(F.filter(F.lit(list(PIECE_WIDTHS)), lambda width: width <= length))
         pieces = materialize(
-            queries.withColumn("term", F.explode("query.required"))
-            .withColumn("width", width)
+            terms.withColumn("width", width)
             .withColumn("start", F.explode(F.sequence(F.lit(1), length - F.col("width") + 1)))
-            .select("query", F.substr("term", "start", "width").alias("anchor"))
+            .select("term", F.substr("term", "start", "width").alias("piece"))
         )
-        counted = pieces.join(broadcast_if_small(pieces.groupBy("anchor").count()), "anchor")
-        best = first_row(counted, ["query"], [F.length("anchor").desc(), "count", "anchor"])
-        self._anchored = materialize(best.drop("count"))
-        self._widths = self._anchored.select(F.collect_set(F.length("anchor"))).first()[0] or [0]
+        counted = pieces.join(broadcast_if_small(pieces.groupBy("piece").count()), "piece")
+        self._pieces = materialize(first_row(counted, ["term"], ["count", "piece"]).drop("count"))
+        self._widths = self._pieces.select(F.collect_set(F.length("piece"))).first()[0] or [0]
 
-    def match(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
-        """As `AutomatonMatcher.match`. Pieces travel with the row's ``key``, not with its text."""
+    def _with_terms(self, corpus: DataFrame, key: Sequence[str]) -> DataFrame:
         corpus = materialize(corpus)
         patterns = (F.lit(f"(?s)(?=(.{{{width}}}))") for width in self._widths)
         pieces = F.concat(*(F.regexp_extract_all("text", pattern, 1) for pattern in patterns))
-        held = (
+        likely = (
             spread(corpus)
-            .select(*key, F.explode(pieces).alias("anchor"))
-            .join(broadcast_if_small(self._anchored), "anchor", "left_semi")
-            .distinct()
+            .select(*key, F.explode(F.array_distinct(pieces)).alias("piece"))
+            .join(broadcast_if_small(self._pieces), "piece")
+            .groupBy(*key)
+            .agg(F.collect_set("term").alias("terms"))
         )
-        return _confirm(corpus.join(held.hint("merge"), list(key)), self._anchored)
+        held = F.filter("terms", lambda term: F.col("text").contains(term))
+        return corpus.join(likely.hint("merge"), list(key)).withColumn("terms", held)
 
 
-def matcher_for(queries: DataFrame) -> AutomatonMatcher | JoinMatcher:
+def matcher_for(queries: DataFrame) -> Matcher:
     """The cheapest matcher for the distinct values of a ``query`` column made by `as_query`."""
-    sized = F.transform("query.required", lambda term: F.struct(F.length(term), term.alias("term")))
-    longest = F.array_max(sized)["term"].alias("anchor")
-    distinct = materialize(queries.select("query", longest).distinct())
-    in_place = fits_broadcast(distinct) and find_spec("ahocorasick")
-    return AutomatonMatcher(distinct) if in_place else JoinMatcher(distinct)
+    distinct = queries.select("query").distinct()
+    term = F.explode(F.concat("query.required", "query.excluded")).alias("term")
+    terms = materialize(queries.select(term).distinct())
+    in_place = fits_broadcast(terms) and find_spec("ahocorasick")
+    return (AutomatonMatcher if in_place else JoinMatcher)(distinct, terms)

@@ -11,12 +11,13 @@ from pyspark.sql.types import ArrayType, StringType
 
 from newsloom.functions.terms import ENDINGS, PARTICLES, rule_nouns
 from newsloom.functions.text import HANGUL_SYLLABLE
-from newsloom.scratch import broadcast_if_small, fits_broadcast, materialize
+from newsloom.scratch import broadcast_if_small, materialize
 
 Analyzer = Callable[[str], Sequence[str]]
 AnalyzerFactory = Callable[[], Analyzer]
 
 _HANGUL_RUN = f"{HANGUL_SYLLABLE}+"
+_LEAST_STEM = 2
 
 
 def extract_nouns(
@@ -66,21 +67,13 @@ def hangul_analyzer() -> Analyzer:
     return nouns
 
 
-def _split_in_place(articles: DataFrame, words: DataFrame, text: str) -> DataFrame:
-    shared = articles.sparkSession.sparkContext.broadcast(frozenset(w for (w,) in words.collect()))
+def _hangul_runs(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_HANGUL_RUN), 0)
 
-    def make_analyzer() -> Analyzer:
-        dictionary, runs = shared.value, re.compile(_HANGUL_RUN)
-        lengths = sorted({len(word) for word in dictionary}, reverse=True)
 
-        def split(run: str) -> Iterator[str]:
-            while word := next((run[:n] for n in lengths if run[:n] in dictionary), None):
-                yield word
-                run = run[len(word) :]
-
-        return lambda text: [word for run in runs.findall(text) for word in split(run)]
-
-    return analyzer_nouns(articles, make_analyzer, text)
+def _words_of(lexicon: DataFrame, word_class: str) -> DataFrame:
+    wanted = (F.col("word_class") == word_class) & F.col("word").rlike(rf"\A{_HANGUL_RUN}\z")
+    return materialize(lexicon.where(wanted).select("word").distinct())
 
 
 def _split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
@@ -110,13 +103,20 @@ def _split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_joins(articles: DataFrame, words: DataFrame, key: Sequence[str], text: str):
-    found = F.regexp_extract_all(text, F.lit(_HANGUL_RUN), 0)
+def lexicon_nouns(
+    articles: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "snippet_raw"
+) -> DataFrame:
+    """Nouns by longest match against the lexicon's nouns, from the start of each Hangul run.
+
+    Compounds split into their parts, and the first thing that is no noun ends the run, which
+    leaves particles and endings behind. Each distinct run is split once. ``key`` identifies an
+    article; rows with equal keys are copies.
+    """
     articles = materialize(articles)
-    runs = articles.select(*key, F.posexplode(found).alias("run_pos", "run"))
-    in_order = F.sort_array(F.collect_list(F.struct("run_pos", "pieces")))
+    runs = articles.select(*key, F.posexplode(_hangul_runs(text)).alias("run_pos", "run"))
+    in_order = F.sort_array(F.collect_set(F.struct("run_pos", "pieces")))
     nouns = (
-        runs.join(broadcast_if_small(_split_runs(runs, words)), "run")
+        runs.join(broadcast_if_small(_split_runs(runs, _words_of(lexicon, "noun"))), "run")
         .groupBy(*key)
         .agg(F.flatten(in_order["pieces"]).alias("nouns"))
     )
@@ -124,17 +124,50 @@ def _split_by_joins(articles: DataFrame, words: DataFrame, key: Sequence[str], t
     return joined.withColumn("nouns", F.coalesce("nouns", F.array()))
 
 
-def lexicon_nouns(
-    articles: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "snippet_raw"
+def _stems(runs: DataFrame, particles: DataFrame) -> DataFrame:
+    """Each distinct ``run`` as a ``stem`` and the longest ``particle`` that leaves a long one."""
+    longest = particles.select(F.max(F.length("word"))).first()[0] or 0
+    room = F.least(F.greatest(F.length("run") - _LEAST_STEM, F.lit(0)), F.lit(longest))
+    cut = F.zeroifnull(F.length("particle"))
+    return (
+        runs.select("run")
+        .distinct()
+        .withColumn("length", F.explode(F.sequence(F.lit(0), room)))
+        .join(broadcast_if_small(particles), F.right("run", "length") == F.col("word"), "left")
+        .groupBy("run")
+        .agg(F.max_by("word", F.length("word")).alias("particle"))
+        .withColumn("stem", F.left("run", F.length("run") - cut))
+    )
+
+
+def lexicon_gaps(
+    articles: DataFrame,
+    lexicon: DataFrame,
+    key: Sequence[str],
+    min_articles: int = 5,
+    min_particles: int = 3,
 ) -> DataFrame:
-    """Nouns by longest match against the lexicon's nouns, from the start of each Hangul run.
+    """The stems that are used like nouns, but that the lexicon neither lists nor can compose.
 
-    Compounds split into their parts, and the first thing that is no noun ends the run, which
-    leaves particles and endings behind. A dictionary within the broadcast threshold is sent to
-    the articles; a larger one is joined with their distinct runs. ``key`` identifies an article.
+    A stem is a Hangul word of a summary without its trailing particle. It is used like a noun if
+    ``min_articles`` articles have it and ``min_particles`` different particles follow it.
     """
-    is_noun = (F.col("word_class") == "noun") & F.col("word").rlike(rf"\A{_HANGUL_RUN}\z")
-    words = materialize(lexicon.where(is_noun).select("word").distinct())
-    if fits_broadcast(words):
-        return _split_in_place(articles, words, text)
-    return _split_by_joins(articles, words, key, text)
+    run = F.explode(F.array_distinct(_hangul_runs("snippet_raw"))).alias("run")
+    runs = articles.select(*key, "crawled_at", run)
+    stems = materialize(_stems(runs, _words_of(lexicon, "particle")))
+    unlisted = materialize(
+        stems.groupBy("stem")
+        .agg(F.count("particle").cast("int").alias("n_particles"))
+        .where(F.col("n_particles") >= min_particles)
+        .join(lexicon, F.col("stem") == F.col("word"), "left_anti")
+    )
+    split = _split_runs(unlisted.withColumnRenamed("stem", "run"), _words_of(lexicon, "noun"))
+    compounds = split.where(F.array_join("pieces", "") == F.col("run")).select("run").toDF("stem")
+    spellings = stems.join(unlisted.join(compounds, "stem", "left_anti"), "stem")
+    return (
+        runs.join(broadcast_if_small(spellings), "run")
+        .groupBy("stem", "n_particles")
+        .agg(F.count_distinct(*key).alias("n_articles"), F.min("crawled_at").alias("first_seen"))
+        .where(F.col("n_articles") >= min_articles)
+        .select("stem", "n_articles", "n_particles", "first_seen")
+    )

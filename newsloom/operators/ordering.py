@@ -98,3 +98,21 @@ def top_n(df: DataFrame, by: Sequence[str], order: Order, n: int, rank: str) ->
 def first_row(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group, whole. Null keys equal each other."""
     return top_n(df, by, order, 1, "_rank").drop("_rank")
+
+
+def rank_limits(groups: DataFrame, limit: Column) -> tuple[int, int]:
+    """For `top_up_to`: the largest limit that Spark applies before a shuffle, and that of all."""
+    early = int(groups.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD))
+    small, largest = groups.select(F.max(F.when(limit <= early, limit)), F.max(limit)).first()
+    return small or 1, largest or 1
+
+
+def top_up_to(
+    df: DataFrame, by: Sequence[str], order: Order, limit: str, limits: tuple[int, int], rank: str
+) -> DataFrame:
+    """`top_n` with each group's own ``limit``. A few large limits do not slow the other groups."""
+    (small, largest), own = limits, F.col(limit)
+    ranked = top_n(df.where(own <= small), by, order, small, rank)
+    if largest > small:
+        ranked = ranked.unionByName(top_n(df.where(own > small), by, order, largest, rank))
+    return ranked.where(F.col(rank) <= own)

@@ -15,12 +15,17 @@ from newsloom.functions.dates import (
 )
 from newsloom.functions.text import clean_snippet
 from newsloom.operators.clustering import LOOSE, NOISE, StoryRule, cluster_documents
-from newsloom.operators.nouns import AnalyzerFactory, analyzer_nouns, extract_nouns
+from newsloom.operators.nouns import AnalyzerFactory, analyzer_nouns, extract_nouns, lexicon_nouns
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.press import press_lookup
+from newsloom.operators.search import SOURCE_KEY
+from newsloom.scratch import broadcast_if_small, materialize
 
 CRAWL_ORDER = ["page_offset", "fetch_id", "item_pos"]
 
+# Where nouns come from: an analyzer, a table in the layout of ``noun_lexicon``, or the light rule.
+NounSource = AnalyzerFactory | DataFrame | None
+
 PLAIN_COLUMNS = "crawl_date keyword pub_date press_name title link snippet page_offset".split()
 CLUSTERED_COLUMNS = (
     "crawl_date pub_date keyword press_id press_name cluster_id "
@@ -61,15 +66,21 @@ def clean_items(items: DataFrame, date_rule: DateRule = pub_date_elapsed) -> Dat
     )
 
 
+def _crawl_order(items: DataFrame) -> list[str]:
+    return ["seq"] if "seq" in items.columns else CRAWL_ORDER
+
+
 def enrich_items(
     items: DataFrame,
     directory: DataFrame,
     date_rule: DateRule = pub_date_elapsed,
-    analyzer: AnalyzerFactory | None = None,
+    nouns: NounSource = None,
 ) -> DataFrame:
     """`clean_items` plus the publisher's name and ID, and the nouns of the uncleaned summary."""
     cleaned = press_lookup(clean_items(items, date_rule), directory)
-    return analyzer_nouns(cleaned, analyzer) if analyzer else extract_nouns(cleaned)
+    if isinstance(nouns, DataFrame):
+        return lexicon_nouns(cleaned, nouns, ["spec_id", *_crawl_order(items)])
+    return analyzer_nouns(cleaned, nouns) if nouns else extract_nouns(cleaned)
 
 
 def _with_text_dates(articles: DataFrame) -> DataFrame:
@@ -88,10 +99,14 @@ def plain_report(items: DataFrame) -> DataFrame:
 
 
 def _cluster_and_order(articles: DataFrame, order: Sequence[str], rule: StoryRule) -> DataFrame:
-    articles, needed = _with_text_dates(articles), {"spec_id", *order, *CLUSTERED_COLUMNS}
-    documents = articles.select(*(name for name in articles.columns if name in needed))
-    clustered = cluster_documents(documents, order=order, rule=rule, keep_nouns=True)
-    return report_order(clustered, order).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
+    """Only narrow rows are clustered and numbered. The text is stored once and joined back."""
+    key = ["spec_id", *order]
+    columns = [name for name in dict.fromkeys(key + CLUSTERED_COLUMNS) if name != "cluster_id"]
+    documents = materialize(_with_text_dates(articles).select(*columns)).dropDuplicates(key)
+    narrow = documents.select(*key, "pub_date", "press_name", "nouns")
+    placed = report_order(cluster_documents(narrow, order=order, rule=rule), order)
+    places = placed.select(*key, "cluster_id", "report_pos")
+    return documents.join(places, key).select("spec_id", "report_pos", *CLUSTERED_COLUMNS)
 
 
 def clustered_report(
@@ -99,15 +114,15 @@ def clustered_report(
     directory: DataFrame,
     date_rule: DateRule = pub_date_elapsed,
     story_rule: StoryRule = LOOSE,
-    analyzer: AnalyzerFactory | None = None,
+    nouns: NounSource = None,
 ) -> DataFrame:
     """The eleven-column report: the items that have a noun, grouped into stories and ordered.
 
-    Crawl order is that of ``seq`` where the items have one, and else that of their pages.
+    Crawl order is that of ``seq`` where the items have one, and else that of their pages. Items
+    that were delivered twice count once.
     """
-    order = ["seq"] if "seq" in items.columns else CRAWL_ORDER
-    articles = enrich_items(items, directory, date_rule, analyzer)
-    return _cluster_and_order(articles, order, story_rule)
+    articles = enrich_items(items, directory, date_rule, nouns)
+    return _cluster_and_order(articles, _crawl_order(items), story_rule)
 
 
 def analysed_report(
@@ -119,13 +134,34 @@ def analysed_report(
     return _cluster_and_order(articles.withColumns(absent), ["seq"], story_rule)
 
 
+def archive_report(
+    hits: DataFrame, archive: DataFrame, directory: DataFrame, story_rule: StoryRule = LOOSE
+) -> DataFrame:
+    """The clustered report of each search's ranked hits among the archived articles.
+
+    An article is cleaned once however many searches have found it.
+    """
+    hits = materialize(hits)
+    wanted = broadcast_if_small(hits.select(*SOURCE_KEY).distinct())
+    found = archive.withColumnRenamed("spec_id", "src_spec_id").join(wanted, SOURCE_KEY, "left_semi")
+    cleaned = broadcast_if_small(
+        enrich_items(found.dropDuplicates(SOURCE_KEY), directory).select(
+            *SOURCE_KEY, "press_name", "nouns", "press_id", "title", "link", "snippet"
+        )
+    )
+    narrow = hits.join(cleaned.select(*SOURCE_KEY, "press_name", "nouns"), SOURCE_KEY)
+    order = ["result_rank"]
+    placed = report_order(cluster_documents(narrow, order=order, rule=story_rule), order)
+    return placed.join(cleaned.drop("press_name", "nouns"), SOURCE_KEY)
+
+
 def report_index(
     specs: DataFrame, pages: DataFrame, articles: DataFrame, keywords: DataFrame
 ) -> DataFrame:
     """One line per search, with its report's name and size, even if it found nothing."""
     cluster = F.col("cluster_id")
     per_search = [
-        pages.groupBy("spec_id").agg(F.count("*").alias("n_pages")),
+        pages.groupBy("spec_id").agg(F.count_distinct("fetch_id").alias("n_pages")),
         articles.groupBy("spec_id").agg(
             F.count("*").alias("n_articles"),
             (F.max(cluster) + 1).cast("bigint").alias("n_clusters"),

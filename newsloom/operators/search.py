@@ -1,12 +1,17 @@
-"""The searches of all job sheets, answered from the article archive in one job."""
+"""The searches of all job sheets, answered from the article archive in one job.
+
+Articles that were delivered twice count once.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.functions.text import occurrences
-from newsloom.operators.matching import as_query, matcher_for
-from newsloom.operators.ordering import top_n
+from newsloom.operators.matching import TermIndex, as_query, matcher_for
+from newsloom.operators.ordering import rank_limits, top_up_to
 from newsloom.operators.sheets import NEWEST_FIRST, OLDEST_FIRST, PAGE_SIZE, result_limit
 from newsloom.scratch import broadcast_if_small, materialize, tasks_for
 
@@ -31,7 +36,7 @@ def date_range_filter(articles: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def searchable(articles: DataFrame, *keep: str | Column) -> DataFrame:
-    """Distinct articles as a corpus: their key, lower-case ``text`` and ``pub_date``."""
+    """Articles as a corpus: their key, lower-case ``text`` and ``pub_date``."""
     title, snippet = (F.coalesce(name, F.lit("")) for name in ("title", "snippet_raw"))
     return articles.select(
         F.col("spec_id").alias("src_spec_id"),
@@ -48,8 +53,30 @@ def with_queries(specs: DataFrame) -> DataFrame:
     return materialize(asked.withColumn("query_id", F.col("query.id")))
 
 
-def _matches(corpus: DataFrame, queries: DataFrame) -> DataFrame:
-    return matcher_for(queries).match(corpus, SOURCE_KEY)
+class SearchMatcher:
+    """Matches a corpus with the distinct queries of some searches made by `with_queries`.
+
+    A query has the widest date range of its searches, and their largest result limit as ``most``.
+    """
+
+    def __init__(self, searches: DataFrame):
+        def widest(name: str, extreme: Callable[[str], Column]) -> Column:
+            return F.when(F.count(name) == F.count("*"), extreme(name)).alias(name)
+
+        self._matcher = matcher_for(searches)
+        self._queries = searches.groupBy("query").agg(
+            widest("start_date", F.min),
+            widest("end_date", F.max),
+            F.max(result_limit()).alias("most"),
+        )
+
+    def index(self, corpus: DataFrame, **digests: Column) -> TermIndex:
+        return self._matcher.index(corpus, SOURCE_KEY, **digests)
+
+    def match(self, corpus: DataFrame | TermIndex) -> DataFrame:
+        """The corpus without its text, once for each ``query_id`` that a row meets in range."""
+        index = corpus if isinstance(corpus, TermIndex) else self.index(corpus)
+        return index.match(self._queries).where(in_date_range()).drop("start_date", "end_date")
 
 
 def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
@@ -63,7 +90,7 @@ def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
 def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Every search (``spec_id``) with every article that it matches, whichever fetched it."""
     searches = with_queries(specs)
-    matches = _matches(searchable(articles, *keep), searches)
+    matches = SearchMatcher(searches).match(searchable(articles, *keep))
     return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
 
 
@@ -75,11 +102,11 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: C
     ends and sizes of the blocks in its date range, finds the key by which it has enough, and then
     fetches the blocks that begin before it: a few times as many rows as it keeps.
     """
-    most = searches.select(F.max(result_limit())).first()[0] or 1
-    columns = [name for name in matches.columns if name not in ("query_id", "text")]
-    keyed = matches.select("query_id", *columns, key.alias("key"))
+    limits = rank_limits(searches, result_limit())
+    columns = [name for name in matches.columns if name not in ("query_id", "most")]
+    keyed = matches.withColumn("key", key)
     block = F.struct("query_id", "pub_date", F.length(F.bin("nth")).alias("number")).alias("block")
-    leading = top_n(keyed, ["query_id", "pub_date"], ["key"], most, "nth")
+    leading = top_up_to(keyed, ["query_id", "pub_date"], ["key"], "most", limits, "nth")
     usable = materialize(leading.select(block, "key", *columns))
     blocks = (
         usable.repartition(tasks_for(usable), "block")
@@ -97,10 +124,9 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: C
         .where(F.col("cutoff").isNull() | (first <= F.col("cutoff")))
         .select("spec_id", "block", "day", "limit")
     )
-    rank = F.col("result_rank")
+    fetched, rank = needed.join(usable, "block"), F.col("result_rank")
     return (
-        top_n(needed.join(usable, "block"), ["spec_id"], ["day", "key"], most, "result_rank")
-        .where(rank <= F.col("limit"))
+        top_up_to(fetched, ["spec_id"], ["day", "key"], "limit", limits, "result_rank")
         .withColumn("page_offset", (rank - (rank - 1) % PAGE_SIZE).cast("int"))
         .select("spec_id", rank, "page_offset", *columns)
     )
@@ -109,24 +135,20 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: C
 def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Each search's first pages: newest or oldest first as it asks, else in source order."""
     searches = with_queries(specs.where(result_limit() > 0))
-    matches = _matches(searchable(articles, *keep), searches)
+    matches = SearchMatcher(searches).match(searchable(articles, *keep))
     mode, day = F.col("sort_mode"), F.unix_date("pub_date")
     direction = F.when(mode == NEWEST_FIRST, -1).when(mode == OLDEST_FIRST, 1)
     by_day = F.coalesce(direction * day, F.lit(_AFTER_ALL_DAYS))
     return _first_pages(matches, searches, by_day, F.struct(*SOURCE_KEY))
 
 
-def _term_weights(corpus: DataFrame, searches: DataFrame, n_articles: int) -> DataFrame:
+def _term_weights(index: TermIndex, searches: DataFrame, n_articles: int) -> DataFrame:
     """Per query, its required terms with their BM25 inverse document frequencies."""
-    terms = (
-        searches.select("query_id", F.explode("query.required").alias("term"))
-        .distinct()
-        .withColumn("query", as_query(F.array("term")))
-    )
-    counts = _matches(corpus, terms).groupBy(F.col("query_id").alias("counted")).count()
     idf = F.log1p((n_articles - F.col("count") + 0.5) / (F.col("count") + 0.5))
     return (
-        terms.join(broadcast_if_small(counts), F.col("query.id") == F.col("counted"))
+        searches.select("query_id", F.explode("query.required").alias("term"))
+        .distinct()
+        .join(broadcast_if_small(index.counts), "term")
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("idf")))).alias("term_weights"))
     )
@@ -135,20 +157,26 @@ def _term_weights(corpus: DataFrame, searches: DataFrame, n_articles: int) -> Da
 def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Each search's first pages by BM25 ``score``, with statistics from the whole archive."""
     searches = with_queries(specs.where(result_limit() > 0))
-    corpus = materialize(searchable(articles, F.lower("title").alias("heading"), *keep))
-    n_articles, mean_length = corpus.select(F.count("*"), F.avg(F.length("text"))).first()
+    corpus = searchable(articles, F.lower("title").alias("heading"), *keep)
+    lengths = corpus.select(*SOURCE_KEY, F.length("text").alias("length")).distinct()
+    n_articles, mean_length = lengths.select(F.count("*"), F.avg("length")).first()
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.length("text") / F.lit(mean_length))
 
+    def with_hits(term: Column) -> Column:
+        in_title = F.zeroifnull(occurrences(F.col("heading"), term))
+        return F.struct(term, occurrences(F.col("text"), term) + (TITLE_WEIGHT - 1) * in_title)
+
     def add_term(score: Column, weighted: Column) -> Column:
-        in_title = F.zeroifnull(occurrences(F.col("heading"), weighted["term"]))
-        hits = occurrences(F.col("text"), weighted["term"]) + (TITLE_WEIGHT - 1) * in_title
-        return score + weighted["idf"] * hits * (BM25_K1 + 1) / (hits + saturation)
+        hits = F.col("hits")[weighted["term"]]
+        return score + weighted["idf"] * hits * (BM25_K1 + 1) / (hits + F.col("saturation"))
 
+    matcher, hits = SearchMatcher(searches), F.map_from_entries(F.transform("terms", with_hits))
+    index = matcher.index(corpus, hits=hits, saturation=saturation)
     scored = (
-        _matches(corpus, searches)
-        .join(broadcast_if_small(_term_weights(corpus, searches, n_articles)), "query_id")
+        matcher.match(index)
+        .join(broadcast_if_small(_term_weights(index, searches, n_articles)), "query_id")
         .withColumn("score", F.aggregate("term_weights", F.lit(0.0), add_term))
-        .drop("term_weights", "heading")
+        .drop("term_weights", "heading", "hits", "saturation")
     )
     return _first_pages(scored, searches, F.lit(0), F.struct(-F.col("score"), *SOURCE_KEY))
 
@@ -165,7 +193,7 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     }
     named = [F.struct(F.lit(k).alias("step"), query.alias("query")) for k, query in steps.items()]
     asked = materialize(specs.select("*", F.inline(F.array(*named))))
-    matches = _matches(searchable(articles), asked)
+    matches = matcher_for(asked).match(searchable(articles), SOURCE_KEY)
     per_day = matches.groupBy("query_id", "pub_date").count()
 
     def total(counted: Column) -> Column:

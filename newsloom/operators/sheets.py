@@ -13,6 +13,10 @@ from newsloom.scratch import broadcast_if_small
 SEARCH_URL = "https://search.example.com/search"
 PAGE_SIZE = 10
 
+# The offset of any later page would not fit an integer.
+MOST_PAGES = (2**31 - 1) // PAGE_SIZE + 1
+_PAGES_AT_ONCE = 10_000
+
 # The portal's sort modes, and its "search options" parameter with the two ends of a date range.
 BY_RELEVANCE, NEWEST_FIRST, OLDEST_FIRST = 0, 1, 2
 SEARCH_OPTIONS = "so:r,p:from%sto%s,a:"
@@ -62,10 +66,20 @@ def result_limit() -> Column:
     return F.greatest(F.col("max_pages").cast("bigint") * PAGE_SIZE, F.lit(0))
 
 
+def split_plannable(job_options: DataFrame, most_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The sheets that ask for ``most_pages`` or fewer per search, and those to be set aside."""
+    too_many = F.zeroifnull("max_pages") > min(most_pages, MOST_PAGES)
+    return job_options.where(~too_many), job_options.where(too_many)
+
+
 def page_offsets(specs: DataFrame) -> DataFrame:
     """One row per search and ``page_offset`` 1, 11, 21, ... within its ``max_pages``."""
-    offsets = F.sequence(F.lit(1), result_limit().cast("int"), F.lit(PAGE_SIZE))
-    return specs.withColumn("page_offset", F.explode(F.when(F.col("max_pages") >= 1, offsets)))
+    first, stride = F.col("page_offset"), PAGE_SIZE * _PAGES_AT_ONCE
+    firsts = F.when(F.col("max_pages") >= 1, F.sequence(F.lit(1), result_limit(), F.lit(stride)))
+    offsets = F.sequence(first, F.least(first + stride - 1, result_limit()), F.lit(PAGE_SIZE))
+    return specs.withColumn("page_offset", F.explode(firsts)).withColumn(
+        "page_offset", F.explode(offsets.cast("array<int>"))
+    )
 
 
 def planned_pages(pages: DataFrame, specs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.functions import dates
 from newsloom.functions.terms import ENDINGS, PARTICLES
@@ -10,9 +11,10 @@ from newsloom.functions.text import clean_snippet
 from newsloom.operators import nouns, press, quality
 from newsloom.operators.nouns import AnalyzerFactory, hangul_analyzer
 from newsloom.plans import inputs
+from newsloom.scratch import materialize
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.sources.tables import read_articles, read_table
-from newsloom.sources.versions import output_path, publish_table
+from newsloom.sources.tables import read_articles, read_spread, read_table
+from newsloom.sources.versions import output_path, publish_table, publish_tables
 
 
 def _pub_dates(spark: SparkSession, data_dir: str, rule: dates.DateRule) -> DataFrame:
@@ -92,6 +94,24 @@ def lexicon_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*ARTICLE_KEY, "nouns")
 
 
+def lexicon_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_articles: int = 5,
+    min_particles: int = 3,
+) -> DataFrame:
+    """Find the nouns, mostly names, that the dictionary lacks, by the particles that they take.
+
+    They are also published as ``entries`` in the dictionary's layout, ready to be added to it.
+    """
+    articles, lexicon = (read_spread(spark, data_dir, name) for name in ("articles", "noun_lexicon"))
+    gaps = materialize(nouns.lexicon_gaps(articles, lexicon, ARTICLE_KEY, min_articles, min_particles))
+    entries = gaps.select(F.col("stem").alias("word"), F.lit("noun").alias("word_class"))
+    root = output_path(spark, out_dir, "lexicon_gaps")
+    return publish_tables({"gaps": gaps, "entries": entries}, root)["gaps"]
+
+
 def analyzer_nouns(
     spark: SparkSession, data_dir: str, analyzer: AnalyzerFactory = hangul_analyzer
 ) -> DataFrame:

@@ -3,13 +3,15 @@
 Nothing here fetches anything. Requests are tables for an outside fetcher to work through.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_snippet
 from newsloom.operators import extraction, quality, report, sheets
 from newsloom.operators.extraction import PORTAL, Selectors
-from newsloom.operators.sheets import SEARCH_URL
+from newsloom.operators.sheets import MOST_PAGES, SEARCH_URL
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.page_archive import IDENTIFYING_FIELDS, page_scan
@@ -17,6 +19,8 @@ from newsloom.sources.schemas import ARTICLE_KEY
 from newsloom.sources.tables import read_spread, read_table
 from newsloom.sources.versions import output_path, publish_table, publish_tables
 
+_log = logging.getLogger(__name__)
+
 
 def search_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the job sheets into typed searches, stopping each sheet at its first blank line."""
@@ -31,12 +35,34 @@ def job_sheet_validation(
     return publish_table(problems, output_path(spark, out_dir, "sheet_problems"))
 
 
+def _plan(
+    spark: SparkSession, data_dir: str, base_url: str, most_pages: int
+) -> tuple[DataFrame, DataFrame]:
+    job_options, keyword_rows = inputs.job_sheets(spark, data_dir)
+    plannable, set_aside = sheets.split_plannable(job_options, most_pages)
+    return sheets.request_plan(plannable, keyword_rows, base_url), set_aside
+
+
+def _publish_requests(requests: DataFrame, set_aside: DataFrame, root: str) -> DataFrame:
+    if not set_aside.isEmpty():
+        _log.warning("Some sheets ask for too many pages; see the table set_aside in %s", root)
+    return publish_tables({"data": requests, "set_aside": set_aside}, root)["data"]
+
+
 def request_plan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = SEARCH_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    base_url: str = SEARCH_URL,
+    most_pages: int = MOST_PAGES,
 ) -> DataFrame:
-    """Turn the job sheets into one request per search and result page."""
-    plan = sheets.request_plan(*inputs.job_sheets(spark, data_dir), base_url)
-    return publish_table(plan, output_path(spark, out_dir, "request_plan"))
+    """Turn the job sheets into one request per search and result page.
+
+    Sheets that ask for more than ``most_pages``, by default more than can be numbered, are not
+    planned. They are published beside the plan as ``set_aside``, with a warning.
+    """
+    plan, set_aside = _plan(spark, data_dir, base_url, most_pages)
+    return _publish_requests(plan, set_aside, output_path(spark, out_dir, "request_plan"))
 
 
 def monitor_request_plan(
@@ -48,12 +74,19 @@ def monitor_request_plan(
 
 
 def missing_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = SEARCH_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    base_url: str = SEARCH_URL,
+    most_pages: int = MOST_PAGES,
 ) -> DataFrame:
-    """List the planned requests that the archive has no usable page for, to restart a crawl."""
-    plan = sheets.request_plan(*inputs.job_sheets(spark, data_dir), base_url)
+    """List the planned requests that the archive has no usable page for, to restart a crawl.
+
+    Sheets are set aside as by `request_plan`.
+    """
+    plan, set_aside = _plan(spark, data_dir, base_url, most_pages)
     missing = sheets.missing_requests(plan, read_spread(spark, data_dir, "result_pages"))
-    return publish_table(missing, output_path(spark, out_dir, "missing_requests"))
+    return _publish_requests(missing, set_aside, output_path(spark, out_dir, "missing_requests"))
 
 
 def load_page_archive(

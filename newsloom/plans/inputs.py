@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import extraction, press, sheets
 from newsloom.operators.tfidf import drop_empty_nouns
+from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.schemas import ARTICLE_KEY, SCHEMAS
 from newsloom.sources.tables import has_table, read_spread, read_table
+from newsloom.sources.versions import output_path
 
 
 def job_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +30,11 @@ def result_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_articles(read_spread(spark, data_dir, "result_pages"))
 
 
+def delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`result_items` as often as they were delivered, for jobs that drop the copies themselves."""
+    return extraction.extract_with_repeats(read_spread(spark, data_dir, "result_pages"))
+
+
 def parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct polls of monitored keywords, each with its items."""
     return extraction.parse_pages(read_spread(spark, data_dir, "monitor_pages"), "poll_id")
@@ -40,6 +47,12 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_history")
 
 
+def history_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> HistoryStore:
+    """The history that all jobs on ``out_dir`` share. It starts from that among the tables."""
+    root = output_path(spark, out_dir, "history")
+    return HistoryStore(spark, root, link_history(spark, data_dir))
+
+
 def documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The distinct analysed articles that have a noun: their key, ``nouns`` and ``keep``."""
     analysed = drop_empty_nouns(read_table(spark, data_dir, "noun_docs"))

@@ -5,67 +5,91 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import coverage, extraction, history, sheets
 from newsloom.operators.history import DETAILS, HISTORY_KEY
-from newsloom.operators.ordering import Order
 from newsloom.plans import inputs
+from newsloom.sources.exports import HistoryExport
 from newsloom.sources.history_store import HistoryStore
-from newsloom.sources.tables import read_articles, read_spread, read_table
+from newsloom.sources.tables import read_articles, read_spread, read_table, table_bytes
 from newsloom.sources.versions import output_path, publish_table
-
-
-def _store(spark: SparkSession, out_dir: str | None) -> HistoryStore:
-    return HistoryStore(spark, output_path(spark, out_dir, "history"))
-
-
-def _current_history(spark: SparkSession, data_dir: str, store: HistoryStore) -> DataFrame:
-    """What earlier runs have stored, or before the first run the history among the tables."""
-    return store.read() if store.exists() else inputs.link_history(spark, data_dir)
+from newsloom.streaming.arrivals import Feed
+from newsloom.streaming.monitor import HistoryStream
 
 
 def _polled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    polls = read_spread(spark, data_dir, "monitor_pages")
-    return history.as_history_rows(extraction.extract_with_repeats(polls))
+    return history.polled_rows(read_spread(spark, data_dir, "monitor_pages"))
 
 
-def _merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None, new: DataFrame, among_new: Order
-) -> DataFrame:
-    store = _store(spark, out_dir)
-    store.replace(history.upsert_history(new, _current_history(spark, data_dir, store), among_new))
-    return store.read()
+def _merge_polls(spark: SparkSession, data_dir: str, out_dir: str | None) -> HistoryStore:
+    store = inputs.history_store(spark, data_dir, out_dir)
+    store.merge(_polled_rows(spark, data_dir), history.BATCH)
+    return store
 
 
 def monitor_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One monitor run: upsert the polled articles into each keyword's history, new ones first."""
-    new = _polled_rows(spark, data_dir)
-    merged = _merge(spark, data_dir, out_dir, new, history.latest_poll_first())
-    return merged.select(*HISTORY_KEY, *DETAILS, F.col("seq").alias("row_pos"))
+    lines = _merge_polls(spark, data_dir, out_dir).lines()
+    return lines.select(*HISTORY_KEY, *DETAILS, F.col("seq").alias("row_pos"))
 
 
 def upsert_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the history with the extracted articles of many crawls; new rows replace old."""
-    new = history.as_history_rows(read_table(spark, data_dir, "articles"))
-    merged = _merge(spark, data_dir, out_dir, new, history.latest_crawl_first())
-    return merged.select(*HISTORY_KEY, *DETAILS, "origin")
+    """Backfill the history with the extracted articles of many crawls; new rows replace old.
+
+    ``origin`` tells the crawled rows from those that the history began with.
+    """
+    store = inputs.history_store(spark, data_dir, out_dir)
+    store.merge(history.backfilled_rows(read_table(spark, data_dir, "articles")), history.BACKFILL)
+    origin = F.when(F.col("won_by") == history.STORED, "stored").otherwise("new")
+    return store.read().select(*HISTORY_KEY, *DETAILS, origin.alias("origin"))
+
+
+def shared_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move a monitor from batch runs to the stream, and backfill it, all on one history.
+
+    A batch run merges the earlier half of each keyword's polls, the stream the later half, and a
+    backfill the extracted articles. Each link names the run that added it and the run that won.
+    """
+    store = inputs.history_store(spark, data_dir, out_dir)
+    early, late = history.split_by_arrival(read_spread(spark, data_dir, "monitor_pages"))
+    store.merge(history.polled_rows(early), history.BATCH)
+    root = output_path(spark, out_dir, "stream_history")
+    feed = Feed(spark, root, "monitor_pages")
+    feed.replay(late, table_bytes(spark, data_dir, "monitor_pages"))
+    HistoryStream(store, root).start(feed.stream()).awaitTermination()
+    store.merge(history.backfilled_rows(read_table(spark, data_dir, "articles")), history.BACKFILL)
+    return store.read().select(*HISTORY_KEY, *DETAILS, "added_by", "won_by")
 
 
 def history_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the links that the next `monitor_run` adds, and those whose details it changes."""
-    stored = _current_history(spark, data_dir, _store(spark, out_dir))
-    new = _polled_rows(spark, data_dir)
-    changes = history.history_changes(new, stored, history.latest_poll_first())
+    stored = inputs.history_store(spark, data_dir, out_dir).current()
+    changes = history.history_changes(_polled_rows(spark, data_dir), stored)
     return publish_table(changes, output_path(spark, out_dir, "history_changes"))
 
 
 def history_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the history of just the keywords that monitors ask for, without its blank lines.
 
-    On first use the history among the tables is imported into the store.
+    On first use the history among the tables is loaded into the store.
     """
-    store = _store(spark, out_dir)
+    store = inputs.history_store(spark, data_dir, out_dir)
     if not store.exists():
-        store.replace(inputs.link_history(spark, data_dir))
+        store.load(inputs.link_history(spark, data_dir))
     wanted = sheets.keyword_list_specs(read_table(spark, data_dir, "monitor_settings"))
-    return history.drop_blank_rows(store.read(wanted)).drop("origin")
+    return history.drop_blank_rows(store.lines(wanted))
+
+
+def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do a `monitor_run`, and export each keyword's history as a CSV sheet, newest crawls first."""
+    export = HistoryExport(spark, output_path(spark, out_dir, "history_export"))
+    export.write(_merge_polls(spark, data_dir, out_dir).lines())
+    lines = export.read().withColumnRenamed("seq", "row_pos")
+    return lines.withColumn("pub_date", F.col("pub_date").cast("string"))
+
+
+def load_history_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored history by exported sheets; here the data folder is that of the export."""
+    store = HistoryStore(spark, output_path(spark, out_dir, "history"))
+    store.load(HistoryExport(spark, data_dir).read())
+    return store.lines()
 
 
 def dedup_by_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,45 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import date_span, pub_date_calendar
 from newsloom.functions.naming import listing_name
-from newsloom.functions.text import clean_snippet
 from newsloom.operators import counts, extraction, report, search, sheets
-from newsloom.operators.clustering import DENSE, LOOSE, StoryRule, cluster_documents
-from newsloom.operators.nouns import AnalyzerFactory, extract_nouns
+from newsloom.operators.clustering import DENSE, LOOSE, StoryRule
+from newsloom.operators.nouns import AnalyzerFactory
 from newsloom.operators.ordering import number_rows
-from newsloom.operators.press import press_lookup
+from newsloom.operators.report import NounSource
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.exports import Export
-from newsloom.sources.report_store import NEXT_RUN, ReportStore, Run, RunOptions
-from newsloom.sources.tables import read_articles, read_spread
+from newsloom.sources.report_store import DATASETS, NEXT_RUN, NewRun, ReportStore, Run, RunOptions
+from newsloom.sources.tables import read_articles, read_spread, read_table, table_bytes
 from newsloom.sources.versions import output_path
 
 
 def _new_run(
-    spark: SparkSession, out_dir: str | None, name: str, options: RunOptions
-) -> AbstractContextManager[Run]:
-    return ReportStore(spark, output_path(spark, out_dir, name)).new_run(options)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    name: str,
+    options: RunOptions,
+    source: str = "result_pages",
+) -> AbstractContextManager[NewRun]:
+    store = ReportStore(spark, output_path(spark, out_dir, name))
+    return store.new_run(options, table_bytes(spark, data_dir, source))
 
 
-def _write_bundle(run: Run, clustered_report: DataFrame) -> None:
+def _noun_source(
+    spark: SparkSession, data_dir: str, analyzer: AnalyzerFactory | None, lexicon: bool
+) -> NounSource:
+    if analyzer and lexicon:
+        raise ValueError("Nouns come from an analyzer or from the lexicon, not from both.")
+    return read_table(spark, data_dir, "noun_lexicon") if lexicon else analyzer
+
+
+def _write_bundle(run: NewRun, clustered_report: DataFrame) -> None:
     """Write a report's articles, their keyword counts and their word-cloud weights."""
     articles = run.write("articles", clustered_report)
     keywords = run.write("keywords", counts.keyword_rank(articles))
@@ -41,11 +54,11 @@ def _run_news_report(
     out_dir: str | None,
     options: RunOptions,
     rule: StoryRule,
-    analyzer: AnalyzerFactory | None,
+    nouns: NounSource,
 ) -> Run:
-    items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
-    articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    with _new_run(spark, out_dir, "news_report", options) as run:
+    items, directory = inputs.delivered_items(spark, data_dir), inputs.directory(spark, data_dir)
+    articles = report.clustered_report(items, directory, story_rule=rule, nouns=nouns)
+    with _new_run(spark, data_dir, out_dir, "news_report", options) as run:
         _write_bundle(run, articles)
     return run
 
@@ -57,12 +70,15 @@ def news_report(
     options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
+    lexicon: bool = False,
 ) -> DataFrame:
     """Each search's cleaned articles, grouped into stories and put in reading order.
 
-    Publishes the articles together with their keyword counts and word-cloud weights.
+    Publishes the articles together with their keyword counts and word-cloud weights. Nouns come
+    from the light rule, from an ``analyzer``, or with ``lexicon`` from the dictionary.
     """
-    return _run_news_report(spark, data_dir, out_dir, options, rule, analyzer).read("articles")
+    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    return _run_news_report(spark, data_dir, out_dir, options, rule, nouns).read("articles")
 
 
 def news_report_keywords(
@@ -72,9 +88,11 @@ def news_report_keywords(
     options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
+    lexicon: bool = False,
 ) -> DataFrame:
     """The same run as `news_report`, giving its keyword counts and word-cloud weights."""
-    run = _run_news_report(spark, data_dir, out_dir, options, rule, analyzer)
+    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    run = _run_news_report(spark, data_dir, out_dir, options, rule, nouns)
     cloud = run.read("cloud").select("spec_id", "term", F.col("weight").alias("cloud_weight"))
     return run.read("keywords").join(cloud, ["spec_id", "term"], "left")
 
@@ -85,7 +103,7 @@ def _run_analysed_report(
     fields = ("keyword", "crawled_at", "pub_date", "press_name", "title", "link")
     documents = inputs.documents(spark, data_dir, *fields)
     articles = report.analysed_report(documents, inputs.directory(spark, data_dir), rule)
-    with _new_run(spark, out_dir, "analysed_report", options) as run:
+    with _new_run(spark, data_dir, out_dir, "analysed_report", options, "noun_docs") as run:
         _write_bundle(run, articles)
     return run
 
@@ -116,9 +134,9 @@ def cluster_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: RunOptions = NEXT_RUN
 ) -> DataFrame:
     """The strict report: calendar dates, and only stories that reach six similar articles."""
-    items, directory = inputs.result_items(spark, data_dir), inputs.directory(spark, data_dir)
+    items, directory = inputs.delivered_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, pub_date_calendar, DENSE)
-    with _new_run(spark, out_dir, "cluster_report", options) as run:
+    with _new_run(spark, data_dir, out_dir, "cluster_report", options) as run:
         return run.write("articles", articles)
 
 
@@ -127,7 +145,7 @@ def article_report(
 ) -> DataFrame:
     """Each search's articles in crawl order, in eight columns with normalised dates."""
     plain = report.plain_report(inputs.result_items(spark, data_dir))
-    with _new_run(spark, out_dir, "article_report", options) as run:
+    with _new_run(spark, data_dir, out_dir, "article_report", options) as run:
         return run.write("plain_articles", plain)
 
 
@@ -141,13 +159,35 @@ def basic_listing(
     """
     pages = read_spread(spark, data_dir, "result_pages")
     lists = materialize(extraction.extract_field_lists(pages))
-    with _new_run(spark, out_dir, "basic_listing", options) as run:
+    with _new_run(spark, data_dir, out_dir, "basic_listing", options) as run:
         run.write("rejects", report.uneven_pages(lists))
         listing = report.reindex(report.zip_fields(lists), "row_idx")
         named = listing.withColumn("listing_name", listing_name(F.localtimestamp()))
         return run.write("listing", named).drop("listing_name")
 
 
+def _run_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    store: ReportStore,
+    options: RunOptions,
+    rule: StoryRule,
+    nouns: NounSource,
+) -> DataFrame:
+    """Publish the reports of all sheets under their names, and give the list of them."""
+    specs = materialize(inputs.searches(spark, data_dir))
+    pages = sheets.planned_pages(read_table(spark, data_dir, "result_pages"), specs)
+    items = sheets.planned_pages(inputs.delivered_items(spark, data_dir), specs)
+    directory = inputs.directory(spark, data_dir)
+    articles = report.clustered_report(items, directory, story_rule=rule, nouns=nouns)
+    with store.new_run(options, table_bytes(spark, data_dir, "result_pages")) as run:
+        _write_bundle(run, articles)
+        index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
+        index = run.write("index", index)
+    store.enter(run)
+    return index
+
+
 def job_sheet_run(
     spark: SparkSession,
     data_dir: str,
@@ -155,20 +195,43 @@ def job_sheet_run(
     options: RunOptions = NEXT_RUN,
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
+    lexicon: bool = False,
 ) -> DataFrame:
     """Run every search of every job sheet over the archived pages, and list the reports written.
 
     Only the pages that a sheet still asks for count. The list is published with the reports.
     """
-    specs = materialize(inputs.searches(spark, data_dir))
-    parsed = extraction.parse_pages(read_spread(spark, data_dir, "result_pages"), "fetch_id")
-    pages = materialize(sheets.planned_pages(parsed, specs))
-    items, directory = extraction.list_items(pages), inputs.directory(spark, data_dir)
-    articles = report.clustered_report(items, directory, story_rule=rule, analyzer=analyzer)
-    with _new_run(spark, out_dir, "job_sheet_run", options) as run:
-        _write_bundle(run, articles)
-        index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
-        return run.write("index", index)
+    store = ReportStore(spark, output_path(spark, out_dir, "job_sheet_run"))
+    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    return _run_sheets(spark, data_dir, store, options, rule, nouns)
+
+
+def report_library(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: RunOptions = NEXT_RUN,
+    rule: StoryRule = LOOSE,
+) -> DataFrame:
+    """Add every sheet's reports, made with dictionary nouns, to a library that finds them by name.
+
+    Gives the lines of their three sheets as fetched from it. Earlier runs' reports stay there.
+    """
+    store = ReportStore(spark, output_path(spark, out_dir, "report_library"))
+    lexicon = read_table(spark, data_dir, "noun_lexicon")
+    names = _run_sheets(spark, data_dir, store, options, rule, lexicon).select("report_name")
+
+    def sheet(title: str, dataset: str, *cells: Column | str) -> DataFrame:
+        line = F.lit(title).alias("sheet"), F.col(DATASETS[dataset].position).alias("row_pos")
+        return store.fetch(dataset, names).select("report_name", "spec_id", *line, *cells)
+
+    cells = ("pub_date", "press_id", "cluster_id", "title", "link", "nouns")
+    weight = F.col("weight").alias("cloud_weight")
+    return (
+        sheet("articles", "articles", *cells)
+        .unionByName(sheet("counts", "keywords", "term", "frequency"), allowMissingColumns=True)
+        .unionByName(sheet("cloud", "cloud", "term", weight), allowMissingColumns=True)
+    )
 
 
 def archive_search_report(
@@ -179,17 +242,11 @@ def archive_search_report(
     rule: StoryRule = LOOSE,
 ) -> DataFrame:
     """Clustered reports without the portal: every sheet line is searched in the stored archive."""
-    fields = ("title", "link", "press_raw", "snippet_raw")
-    archive, specs = read_articles(spark, data_dir), inputs.searches(spark, data_dir)
-    hits = search.search_top_n(archive, specs, *fields)
-    articles = (
-        press_lookup(extract_nouns(hits), inputs.directory(spark, data_dir))
-        .withColumn("snippet", clean_snippet("snippet_raw"))
-        .drop("press_raw", "snippet_raw")
-    )
-    clustered = cluster_documents(articles, order=["result_rank"], rule=rule)
-    with _new_run(spark, out_dir, "archive_search_report", options) as run:
-        return run.write("archive_articles", report.report_order(clustered, ["result_rank"]))
+    archive, specs = read_spread(spark, data_dir, "articles"), inputs.searches(spark, data_dir)
+    hits = search.search_top_n(archive, specs)
+    articles = report.archive_report(hits, archive, inputs.directory(spark, data_dir), rule)
+    with _new_run(spark, data_dir, out_dir, "archive_search_report", options, "articles") as run:
+        return run.write("archive_articles", articles)
 
 
 def _export_rows(spark: SparkSession, data_dir: str, layout: str) -> tuple[DataFrame, str]:

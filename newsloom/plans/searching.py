@@ -6,16 +6,16 @@ from newsloom.functions.dates import item_pub_date
 from newsloom.operators import search
 from newsloom.plans import inputs
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.sources.tables import read_articles
+from newsloom.sources.tables import read_articles, read_spread
 
 
 def _archive_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_articles(spark, data_dir), inputs.searches(spark, data_dir)
+    return read_spread(spark, data_dir, "articles"), inputs.searches(spark, data_dir)
 
 
 def date_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fetched articles that were really published within their own search's dates."""
-    articles, specs = _archive_and_searches(spark, data_dir)
+    articles, specs = read_articles(spark, data_dir), inputs.searches(spark, data_dir)
     dated = articles.select(*ARTICLE_KEY, item_pub_date().alias("pub_date"), "title", "link")
     return search.date_range_filter(dated, specs)
 

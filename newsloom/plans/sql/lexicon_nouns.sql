@@ -1,19 +1,4 @@
--- uses: distinct_articles
-WITH RECURSIVE runs AS (
-    SELECT spec_id, seq, unnest(found) AS run, generate_subscripts(found, 1) AS run_pos
-    FROM (SELECT *, regexp_extract_all(snippet_raw, '[가-힣]+') AS found FROM distinct_articles)
-), pieces AS (
-    SELECT run, start, substr(run, start, unnest(generate_series(1, length(run) - start + 1))) AS word
-    FROM (SELECT DISTINCT run, unnest(generate_series(1, length(run))) AS start FROM runs)
-), longest AS (
-    SELECT run, start, arg_max(word, length(word)) AS word
-    FROM pieces WHERE word IN (SELECT word FROM noun_lexicon WHERE word_class = 'noun')
-    GROUP BY run, start
-), taken AS (
-    SELECT * FROM longest WHERE start = 1
-    UNION ALL
-    SELECT l.* FROM taken t JOIN longest l ON l.run = t.run AND l.start = t.start + length(t.word)
-)
+-- uses: article_runs AS runs, dictionary_splits
 SELECT spec_id, seq, coalesce(list(word ORDER BY run_pos, start) FILTER (word IS NOT NULL), []) AS nouns
-FROM distinct_articles LEFT JOIN (runs JOIN taken USING (run)) USING (spec_id, seq)
+FROM distinct_articles LEFT JOIN (runs JOIN dictionary_splits USING (run)) USING (spec_id, seq)
 GROUP BY spec_id, seq

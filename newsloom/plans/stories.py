@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import clustering, report, similarity, stories
+from newsloom.operators import clustering, report, silhouette, similarity, stories
 from newsloom.operators.clustering import DENSE, LOOSE, StoryRule
 from newsloom.operators.nouns import extract_nouns
 from newsloom.operators.tfidf import drop_empty_nouns, tokenize
@@ -61,7 +61,7 @@ def dense_story_clusters(spark: SparkSession, data_dir: str, rule: StoryRule = D
 
 
 def approx_story_clusters(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
-    """Group very large searches in linear time; a few stories may split, but no two merge."""
+    """Group very large searches by fewer terms; a few stories may split, but no two merge."""
     return story_clusters(spark, data_dir, replace(rule, approximate=True))
 
 
@@ -124,6 +124,13 @@ def story_keywords(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE)
     return stories.story_keywords(clustered, rule.terms)
 
 
+def story_quality(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
+    """Score how tight and how distinct each story is, to expose those glued together by chains."""
+    documents = inputs.documents(spark, data_dir)
+    clustered = clustering.cluster_documents(documents, rule=rule, keep_nouns=True)
+    return silhouette.story_quality(clustered, rule.terms)
+
+
 def story_briefing(spark: SparkSession, data_dir: str, rule: StoryRule = LOOSE) -> DataFrame:
     """Condense each search to every story's most typical article, then the unclustered ones."""
     documents = inputs.documents(spark, data_dir, "title", "link")

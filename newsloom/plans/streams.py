@@ -1,19 +1,23 @@
 """The streaming jobs, run until they have caught up.
 
 With ``inbox`` a job takes the files that have arrived there since it last ran; schedule it as
-often as results are needed. Without one it is backfilled by replaying the archived table.
+often as results are needed. Without one it is backfilled with the rows of the archived table that
+it has not had yet. The two may alternate on one ``out_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom import files, settings
 from newsloom.plans import inputs
+from newsloom.sources.tables import read_table, table_bytes
 from newsloom.sources.versions import output_path
 from newsloom.streaming import articles, monitor
-from newsloom.streaming.arrivals import read_arrivals, replay_table
+from newsloom.streaming.arrivals import Feed
+from newsloom.streaming.sinks import state_partitions
 
 
 def _catch_up(
-    job_class: type,
+    job,
     table: str,
     spark: SparkSession,
     data_dir: str,
@@ -21,12 +25,15 @@ def _catch_up(
     inbox: str | None,
     *static: DataFrame,
 ) -> DataFrame:
+    feed = Feed(spark, root, table)
     if inbox:
-        stream = read_arrivals(spark, inbox, table)
+        backlog = files.size_in_bytes(spark, inbox)
     else:
-        stream = replay_table(spark, data_dir, table, f"{root}/replay")
-    job = job_class(spark, root)
-    job.start(stream, *static).awaitTermination()
+        backlog = table_bytes(spark, data_dir, table)
+        feed.replay(read_table(spark, data_dir, table), backlog)
+    with settings.with_defaults(spark, state_partitions(spark, backlog)):
+        query = job.start(feed.stream(inbox), *static)
+    query.awaitTermination()
     return job.read()
 
 
@@ -35,8 +42,8 @@ def stream_history(
 ) -> DataFrame:
     """Keep upserting newly arrived polls into each keyword's history."""
     root = output_path(spark, out_dir, "stream_history")
-    stored = inputs.link_history(spark, data_dir)
-    return _catch_up(monitor.HistoryStream, "monitor_pages", spark, data_dir, root, inbox, stored)
+    job = monitor.HistoryStream(inputs.history_store(spark, data_dir, out_dir), root)
+    return _catch_up(job, "monitor_pages", spark, data_dir, root, inbox)
 
 
 def stream_new_link_alerts(
@@ -45,7 +52,8 @@ def stream_new_link_alerts(
     """Raise exactly one alert when a keyword shows an article that its history lacks."""
     root = output_path(spark, out_dir, "stream_new_link_alerts")
     stored = inputs.link_history(spark, data_dir)
-    return _catch_up(monitor.NewLinkAlerts, "monitor_pages", spark, data_dir, root, inbox, stored)
+    job = monitor.NewLinkAlerts(spark, root)
+    return _catch_up(job, "monitor_pages", spark, data_dir, root, inbox, stored)
 
 
 def stream_link_spells(
@@ -53,7 +61,8 @@ def stream_link_spells(
 ) -> DataFrame:
     """Measure how long each article stays on a keyword's first page, as polls arrive."""
     root = output_path(spark, out_dir, "stream_link_spells")
-    return _catch_up(monitor.LinkSpells, "monitor_pages", spark, data_dir, root, inbox)
+    job = monitor.LinkSpells(spark, root)
+    return _catch_up(job, "monitor_pages", spark, data_dir, root, inbox)
 
 
 def stream_article_ingest(
@@ -62,7 +71,8 @@ def stream_article_ingest(
     """Turn arriving result pages into a table of cleaned articles, each item exactly once."""
     root = output_path(spark, out_dir, "stream_article_ingest")
     ids = inputs.directory(spark, data_dir)
-    return _catch_up(articles.ArticleIngest, "result_pages", spark, data_dir, root, inbox, ids)
+    job = articles.ArticleIngest(spark, root)
+    return _catch_up(job, "result_pages", spark, data_dir, root, inbox, ids)
 
 
 def stream_search_alerts(
@@ -71,7 +81,8 @@ def stream_search_alerts(
     """Match arriving articles against all searches, and keep one hit per search and link."""
     root = output_path(spark, out_dir, "stream_search_alerts")
     specs = inputs.searches(spark, data_dir)
-    return _catch_up(articles.SearchAlerts, "articles", spark, data_dir, root, inbox, specs)
+    job = articles.SearchAlerts(spark, root)
+    return _catch_up(job, "articles", spark, data_dir, root, inbox, specs)
 
 
 def stream_window_volume(
@@ -79,7 +90,8 @@ def stream_window_volume(
 ) -> DataFrame:
     """Track each keyword's articles, links and publishers over a sliding day of crawl time."""
     root = output_path(spark, out_dir, "stream_window_volume")
-    return _catch_up(articles.WindowVolume, "articles", spark, data_dir, root, inbox)
+    job = articles.WindowVolume(spark, root)
+    return _catch_up(job, "articles", spark, data_dir, root, inbox)
 
 
 def stream_cloud_weights(
@@ -87,7 +99,8 @@ def stream_cloud_weights(
 ) -> DataFrame:
     """Keep every keyword's word cloud up to date as analysed articles arrive."""
     root = output_path(spark, out_dir, "stream_cloud_weights")
-    return _catch_up(articles.CloudWeights, "noun_docs", spark, data_dir, root, inbox)
+    job = articles.CloudWeights(spark, root)
+    return _catch_up(job, "noun_docs", spark, data_dir, root, inbox)
 
 
 def stream_story_clusters(
@@ -95,4 +108,5 @@ def stream_story_clusters(
 ) -> DataFrame:
     """Keep each search's story clusters current as its analysed articles trickle in."""
     root = output_path(spark, out_dir, "stream_story_clusters")
-    return _catch_up(articles.StoryLabels, "noun_docs", spark, data_dir, root, inbox)
+    job = articles.StoryLabels(spark, root)
+    return _catch_up(job, "noun_docs", spark, data_dir, root, inbox)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from newsloom import settings
 from newsloom.functions.dates import compact_date
 from newsloom.operators.groups import split_by_size
+from newsloom.operators.ordering import number_rows
+from newsloom.scratch import broadcast_if_small
 from newsloom.sources.csv_format import CSV_OPTIONS, read_csv
 from newsloom.sources.versions import Versions, new_run_id
 
 FORMATS = ("csv", "json", "parquet")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_INDEX = "sheet STRING, keyword STRING"
 
 
 class Field(NamedTuple):
@@ -85,27 +88,31 @@ def article_layout(rows: DataFrame, layout: str, *keep: str) -> DataFrame:
     return rows.select(*keep, *(cell(field).alias(field.header) for field in LAYOUTS[layout]))
 
 
-def write_sheets(rows: DataFrame, path: str, position: str, layout: str, file_format: str) -> None:
-    """Write a folder per search, with its rows in ``position`` order.
+def write_sheets(
+    rows: DataFrame, path: str, position: str, layout: str, file_format: str, key: str = "spec_id"
+) -> None:
+    """Write a folder per search, or per other ``key``, with its rows in ``position`` order.
 
-    An ordinary search is one file. One too large for a task continues over several, in the order
+    An ordinary sheet is one file. One too large for a task continues over several, in the order
     of their names. CSV has no lists, so it holds them as JSON.
     """
     if layout not in LAYOUTS or file_format not in FORMATS:
         raise ValueError(f"Choose a layout of {list(LAYOUTS)} and a format of {list(FORMATS)}.")
     lists = [field.header for field in LAYOUTS[layout] if _is_json_cell(field, file_format)]
-    sheet = article_layout(rows.withColumn("_line", F.col(position)), layout, "spec_id", "_line")
+    sheet = article_layout(rows.withColumn("_line", F.col(position)), layout, key, "_line")
     sheet = sheet.withColumns({header: F.to_json(header) for header in lists})
-    ordinary, oversized = split_by_size(sheet, ["spec_id"])
-    ranged = [] if oversized is None else [oversized.repartitionByRange("spec_id", "_line")]
+    ordinary, oversized = split_by_size(sheet, [key])
+    ranged = [] if oversized is None else [oversized.repartitionByRange(key, "_line")]
     options = CSV_OPTIONS if file_format == "csv" else {}
     for part in (ordinary, *ranged):
-        lines = part.sortWithinPartitions("spec_id", "_line").drop("_line")
-        lines.write.save(path, file_format, mode="append", partitionBy="spec_id", **options)
+        lines = part.sortWithinPartitions(key, "_line").drop("_line")
+        lines.write.save(path, file_format, mode="append", partitionBy=key, **options)
 
 
-def read_sheets(spark: SparkSession, path: str, layout: str, file_format: str) -> DataFrame:
-    """Read such folders back, under the library's own column names."""
+def read_sheets(
+    spark: SparkSession, path: str, layout: str, file_format: str, key: str = "spec_id BIGINT"
+) -> DataFrame:
+    """Read such folders back, under the library's own column names. ``key`` comes with its type."""
 
     def declared(field: Field) -> str:
         return f"`{field.header}` {'STRING' if _is_json_cell(field, file_format) else field.type}"
@@ -115,14 +122,14 @@ def read_sheets(spark: SparkSession, path: str, layout: str, file_format: str) -
         return F.from_json(cell, field.type) if _is_json_cell(field, file_format) else cell
 
     fields = LAYOUTS[layout]
-    schema = ", ".join([*map(declared, fields), "spec_id BIGINT"])
+    schema = ", ".join([*map(declared, fields), key])
     # Spark would otherwise start a task for every folder that it lists.
     with settings.with_defaults(spark, {_LISTING_TASKS: str(settings.many_tasks(spark))}):
         if file_format == "csv":
             sheet = read_csv(spark, path, schema, lineSep="\n")
         else:
             sheet = spark.read.schema(schema).format(file_format).load(path)
-    return sheet.select("spec_id", *(value(field).alias(field.name) for field in fields))
+    return sheet.select(key.split()[0], *(value(field).alias(field.name) for field in fields))
 
 
 class Export:
@@ -144,3 +151,47 @@ class Export:
         """A run, by default the latest."""
         folder = self._versions.require(run_id).path
         return read_sheets(self._spark, folder, self._layout, self._format)
+
+
+def _sheet_name(keyword: Column) -> Column:
+    """A folder name that people can recognise and that no other keyword has on any file system."""
+    readable = F.regexp_replace(F.substring(keyword, 1, 20), "[^0-9A-Za-z]", "_")
+    return F.concat_ws("-", readable, F.substring(F.sha2(keyword, 256), 1, 32))
+
+
+class HistoryExport:
+    """The history as one CSV sheet per keyword. An export replaces the last one whole.
+
+    The CSV table ``index`` beside the ``sheets`` says which folder is which keyword's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._versions = spark, Versions(spark, root)
+
+    def write(self, lines: DataFrame) -> str:
+        """Publish lines in the layout of ``link_history``, and give their folder."""
+        named = lines.withColumn("sheet", _sheet_name(F.col("keyword")))
+        with self._versions.publish(new_run_id()) as folder:
+            write_sheets(named, f"{folder}/sheets", "seq", "monitor", "csv", "sheet")
+            named.select("sheet", "keyword").distinct().write.csv(f"{folder}/index", **CSV_OPTIONS)
+        return folder
+
+    def sheet_folder(self, keyword: str) -> str:
+        """Where the latest export has the sheet of this keyword, if it has one."""
+        (name,) = self._spark.range(1).select(_sheet_name(F.lit(keyword))).first()
+        return f"{self._versions.require().path}/sheets/sheet={name}"
+
+    def read(self, keyword: str | None = None) -> DataFrame:
+        """All sheets or just one, in the layout of ``link_history``; ``seq`` counts from 0."""
+        folder = self._versions.require().path
+        path = f"{folder}/sheets" if keyword is None else self.sheet_folder(keyword)
+        # A file of this dialect is never split, so the ids rise along it.
+        place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        rows = read_sheets(self._spark, path, "monitor", "csv", "sheet STRING")
+        rows = number_rows(rows.withColumn("place", place), ["sheet"], start=0, seq=["place"])
+        if keyword is None:
+            index = read_csv(self._spark, f"{folder}/index", _INDEX, lineSep="\n")
+            rows = rows.join(broadcast_if_small(index), "sheet")
+        else:
+            rows = rows.withColumn("keyword", F.lit(keyword))
+        return rows.select("keyword", "seq", *(field.name for field in LAYOUTS["monitor"]))

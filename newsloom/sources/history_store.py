@@ -1,34 +1,64 @@
-"""The stored history of every monitored keyword."""
+"""The one stored history of every monitored keyword, shared by batch runs, streams and backfills."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.sources.keyed_files import read_keyed, write_keyed
-from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.versions import Versions
+from newsloom.operators import history
+from newsloom.sources.bucketed import BucketedTable
 
-# ``origin`` says whether a line came with the last merge; it is null for imported lines.
-HISTORY_SCHEMA = f"{SCHEMAS['link_history']}, origin STRING"
+_LOADED, _MERGED = "loaded", "merged"
+
+Keywords = DataFrame | Sequence[str] | None
 
 
 class HistoryStore:
-    """A history that is replaced as a whole, and stays readable while that happens."""
+    """A history of which each run rewrites only the buckets that hold its keywords.
+
+    ``initial`` has the lines that it starts from, in the layout of ``link_history``. They count
+    until the first write. The last complete version stays readable while the next is written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._versions = spark, Versions(spark, root)
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
+        self._table = BucketedTable(spark, root, history.SCHEMA, ["keyword"], ["link"])
+        self._initial = initial
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
-
-    def read(self, keywords: DataFrame | Sequence[str] | None = None) -> DataFrame:
-        """All lines, or those of ``keywords``. A missing store is empty; a damaged one raises."""
-        version = self._versions.latest()
-        if version is None:
-            return self._spark.createDataFrame([], HISTORY_SCHEMA)
-        return read_keyed(self._spark, version.path, HISTORY_SCHEMA, "keyword", keywords)
-
-    def replace(self, history: DataFrame) -> None:
-        """Publish ``history``, which may be computed from the version that it replaces."""
-        with self._versions.publish() as folder:
-            write_keyed(history, folder, "keyword", ["seq"])
+        return self._table.label() is not None
+
+    def folders(self) -> list[str]:
+        """The folders of Parquet files that are the history now."""
+        return self._table.folders()
+
+    def read(self, keywords: Keywords = None) -> DataFrame:
+        """The rows of all or of some keywords. A missing store is empty; a damaged one raises."""
+        return self._table.read(keywords)
+
+    def current(self) -> DataFrame:
+        """What the next merge starts from: the stored rows, or else the initial lines."""
+        if self._initial is None or self.exists():
+            return self.read()
+        return history.from_lines(self._initial)
+
+    def lines(self, keywords: Keywords = None) -> DataFrame:
+        """`read` in the layout of ``link_history``: as loaded, or once merged, newest first."""
+        return history.as_lines(self.read(keywords), renumber=self._table.label() == _MERGED)
+
+    def load(self, lines: DataFrame) -> None:
+        """Replace the whole history by these lines, unchanged: blank and repeated ones too."""
+        self._table.replace(history.from_lines(lines), _LOADED)
+
+    def merge(self, crawled: DataFrame, run: str) -> None:
+        """Upsert rows by link, on behalf of the run so named. Repeating that changes nothing.
+
+        The first merge also tidies the lines that the history began with.
+        """
+        rows, label = history.from_run(crawled, run), self._table.label()
+        if label is None:
+            rows = rows.unionByName(self.current())
+        self._table.update(rows, history.winners, _MERGED, every_bucket=label != _MERGED)
+
+    def tidy(self) -> None:
+        """Leave one row per keyword and link, as any merge does."""
+        if self._table.label() != _MERGED:
+            self._table.replace(history.winners(self.current()), _MERGED)

@@ -6,52 +6,85 @@ folder and skips most of it by Parquet's statistics. Adaptive execution shares a
 as that of a hot key, among as many tasks as its size asks for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom import files
+from newsloom import files, settings
 from newsloom.scratch import broadcast_if_small
 
+_LEAST_BUCKETS = 8
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), buckets).cast("int")
 
+def buckets_for(spark: SparkSession, size_in_bytes: int) -> int:
+    """The number of buckets, a power of two, for a table of this size."""
+    return max(_LEAST_BUCKETS, 2 ** (size_in_bytes // settings.bucket_bytes(spark)).bit_length())
 
-def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> None:
-    """Write ``rows`` to a new folder, each key's rows together and in ``order``."""
-    buckets = rows.sparkSession.sparkContext.defaultParallelism
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), buckets).cast("int")
+
+
+def buckets_of(rows: DataFrame, key: Sequence[str], buckets: int) -> list[int]:
+    """The buckets that hold the keys of these rows."""
+    return rows.select(F.collect_set(_bucket(key, buckets))).first()[0]
+
+
+def write_buckets(
+    rows: DataFrame, path: str, key: Sequence[str], order: Sequence[str], buckets: int
+) -> None:
+    """Write ``rows`` to a new folder of folders ``bucket=N``, sorted by ``key`` and ``order``."""
     (
-        rows.withColumn("bucket", _bucket(F.col(key), buckets))
+        rows.withColumn("bucket", _bucket(key, buckets))
         .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", key, *order)
+        .sortWithinPartitions("bucket", *key, *order)
         .write.partitionBy("bucket")
-        .parquet(f"{path}/{buckets}-buckets")
+        .parquet(path)
     )
 
 
+def read_wanted(
+    spark: SparkSession,
+    scan: Callable[[list[int]], DataFrame],
+    key: StructType,
+    buckets: int,
+    only: DataFrame | Sequence,
+) -> DataFrame:
+    """The rows of some keys, from the buckets that ``scan`` is asked for.
+
+    ``only`` is a frame with the columns of the key, or a list of values of a one-column key.
+    """
+    if isinstance(only, DataFrame):
+        wanted = broadcast_if_small(only.to(key).distinct())
+        rows = scan(buckets_of(wanted, key.names, buckets))
+        return rows.join(wanted, key.names, "left_semi").select(*rows.columns)
+    wanted = spark.createDataFrame([(value,) for value in only], key)
+    return scan(buckets_of(wanted, key.names, buckets)).where(F.col(*key.names).isin(list(only)))
+
+
+def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str], buckets: int) -> None:
+    """Write ``rows`` to a new folder, each key's rows together and in ``order``."""
+    write_buckets(rows, f"{path}/{buckets}-buckets", [key], order, buckets)
+
+
 def read_keyed(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    schema: StructType,
     key: str,
     only: DataFrame | Sequence | None = None,
 ) -> DataFrame:
     """Read such a folder. ``only`` lists the wanted keys, as values or as a frame of ``key``."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     (folder,) = files.list_names(spark, path)
-    buckets = int(folder.removesuffix("-buckets"))
     with_bucket = StructType([*schema]).add("bucket", "integer")
     rows = spark.read.schema(with_bucket).parquet(f"{path}/{folder}")
-    if isinstance(only, DataFrame):
-        wanted = only.select(key, _bucket(F.col(key), buckets).alias("bucket")).distinct()
-        wanted = broadcast_if_small(wanted)
-        needed = wanted.select(F.collect_set("bucket")).first()[0]
-        rows = rows.where(F.col("bucket").isin(needed)).join(wanted, key, "left_semi")
-    elif only is not None:
-        values = [F.lit(value).cast(schema[key].dataType) for value in only]
-        needed = [_bucket(value, buckets) for value in values]
-        rows = rows.where(F.col("bucket").isin(needed) & F.col(key).isin(values))
-    return rows.select(*schema.names)
+    if only is None:
+        return rows.drop("bucket")
+
+    def scan(numbers: list[int]) -> DataFrame:
+        return rows.where(F.col("bucket").isin(numbers)).drop("bucket")
+
+    buckets = int(folder.removesuffix("-buckets"))
+    return read_wanted(spark, scan, StructType([schema[key]]), buckets, only)

@@ -8,6 +8,8 @@ hold one page each, and their names say the rest, as a query string::
 
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,8 @@ from newsloom.sources.schemas import SCHEMAS
 IDENTIFYING_FIELDS = ("fetch_id", "spec_id", "keyword", "page_offset", "crawled_at")
 
 _LONGEST_JSON_STRING = 2**31 - 1
+# A Parquet file without records is hardly more than its footer.
+_LONGEST_EMPTY_FILE = 2**16
 
 
 class PageScan(NamedTuple):
@@ -43,9 +47,34 @@ def _json_records(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(path).select("*", _file())
 
 
+def _holds_no_rows(content: bytes) -> bool:
+    try:
+        return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _sound_empty_files(listed: DataFrame) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def is_empty(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_holds_no_rows, contents.to_pylist()), pa.bool_())
+
+    small = listed.where(F.col("length") <= _LONGEST_EMPTY_FILE)
+    return small.where(is_empty("content")).select("file")
+
+
 def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
-    records = spark.read.schema(SCHEMAS["result_pages"]).parquet(path, recursiveFileLookup=True)
-    return records.select("*", F.lit(None).cast("string").alias("unreadable"), _file())
+    """All records that can be read, and an unreadable one for each file that has lost any."""
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    scan = reader.schema(SCHEMAS["result_pages"]).parquet(path).select("*", _file())
+    records = materialize(scan)
+    # Counting reads footers only, so it tells how many records a file should have given.
+    promised, given = (rows.groupBy("file").count() for rows in (scan, records))
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("*", _file())
+    sound = promised.intersect(given).select("file").union(_sound_empty_files(listed))
+    damaged = listed.select("file").subtract(sound).withColumn("unreadable", F.lit("damaged file"))
+    both = records.unionByName(damaged, allowMissingColumns=True)
+    return both.select(*scan.columns[:-1], "unreadable", "file")
 
 
 def _html_records(spark: SparkSession, path: str) -> DataFrame:

@@ -6,12 +6,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.sources.bucketed import BucketedTable
 from newsloom.sources.exports import FORMATS, write_sheets
-from newsloom.sources.keyed_files import read_keyed, write_keyed
+from newsloom.sources.keyed_files import buckets_for, read_keyed, write_keyed
 from newsloom.sources.versions import Versions, check_label, new_run_id
 
+_CATALOGUE = "report_name STRING, spec_id BIGINT, run STRING"
+
 
 class Dataset(NamedTuple):
     """What orders a search's rows, the columns after ``spec_id``, and the layout for people."""
@@ -91,32 +96,42 @@ NEXT_RUN = RunOptions()
 class Run:
     """The datasets of one run. Rows are keyed by ``spec_id``, never by keyword or report name."""
 
-    def __init__(self, spark: SparkSession, folder: str, sheet_format: str | None = None):
-        self._spark, self.folder, self._sheet_format = spark, folder, sheet_format
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self.folder = spark, folder
+
+    def read(self, name: str, spec_id: int | DataFrame | None = None) -> DataFrame:
+        """A whole dataset, one search's rows of it in their order, or those of a frame of ids."""
+        dataset, alone = DATASETS[name], isinstance(spec_id, int)
+        only = [spec_id] if alone else spec_id
+        rows = read_keyed(self._spark, f"{self.folder}/{name}", dataset.schema(), "spec_id", only)
+        return rows.orderBy(dataset.position) if alone else rows
+
+
+class NewRun(Run):
+    """A run that is being written."""
+
+    def __init__(self, spark: SparkSession, folder: str, sheet_format: str | None, buckets: int):
+        super().__init__(spark, folder)
+        self._sheet_format, self._buckets = sheet_format, buckets
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a dataset and read it back, so that the next one can be built from it."""
         dataset = DATASETS[name]
         rows = rows.select(*dataset.schema().names)
-        write_keyed(rows, f"{self.folder}/{name}", "spec_id", [dataset.position])
+        write_keyed(rows, f"{self.folder}/{name}", "spec_id", [dataset.position], self._buckets)
         stored = self.read(name)
         if self._sheet_format and dataset.layout:
             sheets = f"{self.folder}/sheets/{name}"
             write_sheets(stored, sheets, dataset.position, dataset.layout, self._sheet_format)
         return stored
 
-    def read(self, name: str, spec_id: int | None = None) -> DataFrame:
-        """A whole dataset, or one search's rows of it in their order."""
-        dataset, only = DATASETS[name], None if spec_id is None else [spec_id]
-        rows = read_keyed(self._spark, f"{self.folder}/{name}", dataset.schema(), "spec_id", only)
-        return rows if spec_id is None else rows.orderBy(dataset.position)
-
 
 class ReportStore:
-    """The runs of one kind of report."""
+    """The runs of one kind of report, and a catalogue that finds their reports by name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._versions = spark, Versions(spark, root)
+        self._catalogue = BucketedTable(spark, f"{root}/catalogue", _CATALOGUE, ["report_name"])
 
     def run_ids(self) -> list[str]:
         """The finished runs, oldest first."""
@@ -127,7 +142,38 @@ class ReportStore:
         return Run(self._spark, self._versions.require(run_id).path)
 
     @contextmanager
-    def new_run(self, options: RunOptions = NEXT_RUN) -> Iterator[Run]:
-        """A run to write, published when the block ends. It replaces one of the same id."""
+    def new_run(self, options: RunOptions = NEXT_RUN, input_bytes: int = 0) -> Iterator[NewRun]:
+        """A run to write, published when the block ends. It replaces one of the same id.
+
+        The size of its input decides how many buckets its datasets get.
+        """
+        buckets = buckets_for(self._spark, input_bytes)
         with self._versions.publish(options.run_id or new_run_id()) as folder:
-            yield Run(self._spark, folder, options.sheet_format)
+            yield NewRun(self._spark, folder, options.sheet_format, buckets)
+
+    def enter(self, run: Run) -> None:
+        """List a finished run's reports under the names in its index, all at once.
+
+        They take the place of earlier reports of the same name and search. All others stay.
+        """
+
+        def newest(entries: DataFrame) -> DataFrame:
+            return entries.groupBy("report_name", "spec_id").agg(F.max("run").alias("run"))
+
+        entries = run.read("index").withColumn("run", F.lit(run.folder.rpartition("/")[2]))
+        self._catalogue.update(entries, newest, "entered")
+
+    def fetch(self, dataset: str, report_names: str | DataFrame) -> DataFrame:
+        """A dataset of the reports with this ``report_name``, or with those in a frame.
+
+        A name that several searches share gives them all. Only their buckets are read.
+        """
+        wanted = [report_names] if isinstance(report_names, str) else report_names
+        entries = materialize(self._catalogue.read(wanted))
+        found = self._spark.createDataFrame([], DATASETS[dataset].schema().add("run", "string"))
+        for name in entries.select(F.collect_set("run")).first()[0]:
+            run = Run(self._spark, f"{self._versions.root}/{name}")
+            rows = run.read(dataset, entries.where(F.col("run") == name))
+            found = found.union(rows.withColumn("run", F.lit(name)))
+        named = found.join(broadcast_if_small(entries), ["spec_id", "run"])
+        return named.select("report_name", *DATASETS[dataset].schema().names)

@@ -31,4 +31,12 @@ SCHEMAS = {
 # Rows of ``articles`` or of ``noun_docs`` that are equal in these columns are copies.
 ARTICLE_KEY = ["spec_id", "seq"]
 
+# The same for every table whose rows arrive over time.
+DELIVERY_KEYS = {
+    "result_pages": ["fetch_id"],
+    "monitor_pages": ["poll_id"],
+    "articles": ARTICLE_KEY,
+    "noun_docs": ARTICLE_KEY,
+}
+
 BY_SEARCH = ["spec_id"]

@@ -39,16 +39,19 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    def _newest_first(self) -> Iterator[Version]:
+        for page in reversed(files.list_names(self.spark, f"{self.root}/_published")):
+            for name in reversed(files.list_names(self.spark, f"{self.root}/_published/{page}")):
+                number, label, _ = name.split(".")
+                yield Version(int(number), label, f"{self.root}/{name}")
+
     def published(self) -> list[Version]:
         """Oldest first; none if the output is missing. Any other failure is raised."""
-        names = files.list_names(self.spark, f"{self.root}/_published")
-        parts = [(name, *name.split(".")) for name in names]
-        return [Version(int(n), label, f"{self.root}/{name}") for name, n, label, _ in parts]
+        return list(self._newest_first())[::-1]
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest version, or the newest with this label."""
-        matching = [version for version in self.published() if label in (None, version.label)]
-        return matching[-1] if matching else None
+        return next((v for v in self._newest_first() if label in (None, v.label)), None)
 
     def require(self, label: str | None = None) -> Version:
         """`latest`, for a reader that cannot go on without it."""
@@ -64,7 +67,8 @@ class Versions:
         previous = self.latest()
         name = f"{previous.number + 1 if previous else 0:010d}.{label}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        files.create_marker(self.spark, f"{self.root}/_published/{name}")
+        # Markers are filed by the thousand, so finding the latest never lists a stream's whole past.
+        files.create_file(self.spark, f"{self.root}/_published/{name[:7]}xxx/{name}")
         _log.info("Published %s/%s", self.root, name)
 
 

@@ -6,42 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import files
-from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.tables import read_table, table_bytes
+from newsloom.scratch import broadcast_if_small, materialize, scratch_scope
+from newsloom.sources.schemas import DELIVERY_KEYS, SCHEMAS
 from newsloom.sources.versions import Versions
 
 _FILES_PER_CORE = 4
 _FILE_BYTES = 64 * 2**20
 
+# Spark skips files older than this, by default a week, and a moved file keeps its time.
+_ANY_AGE = "365000d"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, under the declared schema of ``table``.
+    """The Parquet files that arrive in ``inbox``, of any age, under the schema of ``table``.
 
     A batch takes a few files per core at most, so that a backlog is worked off in steps.
     """
     most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.option("maxFilesPerTrigger", min(most, files_per_batch or most))
-    return reader.schema(SCHEMAS[table]).parquet(inbox)
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=min(most, files_per_batch or most), maxFileAge=_ANY_AGE
+    )
+    # Given a pattern, Spark neither needs the folder to exist nor ties the checkpoint to it.
+    return reader.schema(SCHEMAS[table]).parquet(f"{inbox.rstrip('/')}/[^_.]*")
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int = 3
-) -> DataFrame:
-    """An archived table as a stream of ``batches`` or more, to backfill a stream's results.
+class Feed:
+    """The input of one stream: archived rows that are replayed, and files in an inbox.
 
-    The rows are copied unchanged, once and in order of arrival, into enough files in ``inbox`` to
-    keep every core busy in every batch. A replay that is started again resumes on the same files.
+    The stream has both sources from its first start, so that backfills and deliveries can follow
+    each other in any order on one checkpoint.
     """
-    versions = Versions(spark, inbox)
-    if versions.latest() is None:
-        by_size = table_bytes(spark, data_dir, table) // _FILE_BYTES
-        n_files = max(by_size, batches * spark.sparkContext.defaultParallelism)
-        # The position in the scan spreads rows that were stored at the same instant.
-        rows = read_table(spark, data_dir, table).withColumn("_at", F.monotonically_increasing_id())
-        with versions.publish() as folder:
-            rows.repartitionByRange(n_files, "stored_at", "_at").drop("_at").write.parquet(folder)
-    folder = versions.require().path
-    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return read_arrivals(spark, folder, table, math.ceil(n_files / batches))
+
+    def __init__(self, spark: SparkSession, root: str, table: str, batches: int = 3):
+        self._spark, self._root, self._table, self._batches = spark, root, table, batches
+        self._copies = Versions(spark, f"{root}/replay")
+
+    def _not_yet_copied(self, rows: DataFrame) -> tuple[DataFrame, float]:
+        """The rows that no earlier replay had, and their share of all."""
+        folders = [version.path for version in self._copies.published()]
+        if not folders:
+            return rows, 1.0
+        key = DELIVERY_KEYS[self._table]
+        copied = self._spark.read.schema(SCHEMAS[self._table]).parquet(*folders)
+        new = materialize(rows.select(*key).distinct().join(copied, key, "left_anti"))
+        share = new.count() / max(rows.count(), 1)
+        return rows.join(broadcast_if_small(new), key, "left_semi"), share
+
+    def replay(self, rows: DataFrame, size_in_bytes: int) -> None:
+        """Queue those of the archived ``rows`` that have not been replayed before.
+
+        They are copied unchanged and in order of arrival, into enough files to keep every core
+        busy in every batch.
+        """
+        with scratch_scope(self._spark):
+            rows, share = self._not_yet_copied(rows)
+            if not share:
+                return
+            least = self._batches * self._spark.sparkContext.defaultParallelism
+            n_files = max(int(share * size_in_bytes / _FILE_BYTES), least)
+            # The position in the scan spreads rows that were stored at the same instant.
+            rows = rows.withColumn("_at", F.monotonically_increasing_id())
+            in_order = rows.repartitionByRange(n_files, "stored_at", "_at").drop("_at")
+            with self._copies.publish() as folder:
+                in_order.write.parquet(folder)
+
+    def stream(self, inbox: str | None = None) -> DataFrame:
+        """All that was queued, and all in ``inbox``, by default the folder of that name here."""
+        latest = self._copies.latest()
+        names = files.list_names(self._spark, latest.path) if latest else []
+        per_batch = math.ceil(sum(name.endswith(".parquet") for name in names) / self._batches)
+        # This also matches what a broken-off copy has left. Rows that come twice count once.
+        queued = read_arrivals(self._spark, f"{self._copies.root}/[0-9]*", self._table, per_batch)
+        return queued.union(read_arrivals(self._spark, inbox or f"{self._root}/inbox", self._table))

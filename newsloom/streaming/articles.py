@@ -7,7 +7,7 @@ across batches, and no row is dropped for being late.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +17,11 @@ from newsloom.operators.clustering import LOOSE, StoryRule, cluster_documents
 from newsloom.operators.counts import CLOUD_WORDS, by_frequency, cloud_weights, keyword_frequency
 from newsloom.operators.extraction import extract_articles
 from newsloom.operators.groups import drop_copies
-from newsloom.operators.matching import matcher_for
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.scratch import broadcast_if_small
-from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.streaming.sinks import AppendTable, UpsertTable, each_once, latest_batch_wins
+from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
+from newsloom.streaming.sinks import AppendTable, UpsertTable, latest_batch_wins
 
 
 class ArticleIngest:
@@ -53,7 +52,7 @@ class SearchAlerts:
         first STRUCT<crawled_at: TIMESTAMP_NTZ, src_spec_id: BIGINT, seq: BIGINT, title: STRING>"""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(spark, root, self.SCHEMA, self._add_up)
+        self._table = UpsertTable(spark, root, self.SCHEMA, ["link"], self._add_up)
 
     @staticmethod
     def _add_up(hits: DataFrame, by: Sequence[str] = ("spec_id",)) -> DataFrame:
@@ -65,12 +64,11 @@ class SearchAlerts:
         self, articles: DataFrame, specs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         searches = search.with_queries(specs)
-        matcher = matcher_for(searches)
+        matcher = search.SearchMatcher(searches)
 
         def hits(corpus: DataFrame, _: int) -> DataFrame:
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
-            matches = matcher.match(corpus, search.SOURCE_KEY)
-            sightings = matches.withColumns({"first": first, "n_sightings": F.lit(1)})
+            sightings = matcher.match(corpus).withColumns({"first": first, "n_sightings": F.lit(1)})
             per_query = self._add_up(sightings, ["query_id", "pub_date"])
             return self._add_up(search.for_searches(per_query, searches))
 
@@ -92,17 +90,22 @@ class WindowVolume:
 
     SIGHTINGS = """
         spec_id BIGINT, seq BIGINT, keyword STRING, crawled_at TIMESTAMP_NTZ, link STRING,
-        press_name STRING"""
+        press_name STRING, period TIMESTAMP_NTZ"""
     SCHEMA = """
         keyword STRING, window_start TIMESTAMP_NTZ, n_articles BIGINT, n_links BIGINT,
         n_publishers BIGINT, batch_id BIGINT"""
     KEY = ["keyword", "window_start"]
+    # Sightings are filed by periods as long as a window, so that a window lies within two.
+    PERIOD = ["keyword", "period"]
 
     def __init__(self, spark: SparkSession, root: str, slide_hours: int = 6, slides: int = 4):
-        self._sightings = UpsertTable(spark, f"{root}/sightings", self.SIGHTINGS, each_once)
-        self._counts = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(self.KEY))
+        self._sightings = UpsertTable(spark, f"{root}/sightings", self.SIGHTINGS, self.PERIOD)
+        self._counts = UpsertTable(spark, root, self.SCHEMA, self.KEY, latest_batch_wins(self.KEY))
         self._slide, self._length = f"{slide_hours} hours", f"{slide_hours * slides} hours"
 
+    def _period(self, time: str) -> Column:
+        return F.window(time, self._length).start
+
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
         window = F.window("crawled_at", self._length, self._slide)
         return sightings.withColumn("window_start", window.start)
@@ -110,9 +113,11 @@ class WindowVolume:
     def _recount(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self._sightings.upsert(batch, batch_id)
         touched = broadcast_if_small(self._in_windows(batch).select(*self.KEY).distinct())
-        since = batch.select(F.min("crawled_at") - F.expr(f"INTERVAL {self._length}")).scalar()
+        start = F.col("window_start")
+        ends = F.explode(F.array(start, start + F.expr(f"INTERVAL {self._length}"))).alias("end")
+        periods = touched.select("keyword", ends).withColumn("period", self._period("end"))
         return (
-            self._in_windows(self._sightings.read().where(F.col("crawled_at") > since))
+            self._in_windows(self._sightings.read(periods).distinct())
             .join(touched, self.KEY, "left_semi")
             .groupBy(*self.KEY)
             .agg(
@@ -130,6 +135,7 @@ class WindowVolume:
             "crawled_at",
             F.when(is_filled("link"), F.col("link")).alias("link"),
             clean_press_name("press_raw").alias("press_name"),
+            self._period("crawled_at").alias("period"),
         )
         return self._counts.start(sightings, self._recount, every)
 
@@ -147,7 +153,7 @@ class CloudWeights:
     SCHEMA = "keyword STRING, term STRING, frequency BIGINT, weight DOUBLE"
 
     def __init__(self, spark: SparkSession, root: str, max_words: int = CLOUD_WORDS):
-        self._table = UpsertTable(spark, root, self.SCHEMA, self._leaders)
+        self._table = UpsertTable(spark, root, self.SCHEMA, ["keyword"], self._leaders)
         self._max_words = max_words
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
@@ -166,21 +172,21 @@ class StoryLabels:
     """Each search's story clusters.
 
     A new document shifts its whole search's weights, so every search that a batch touches is
-    clustered afresh from its stored documents. The labels of other searches are not rewritten.
+    clustered afresh from its stored documents. The labels of other searches stay as they are.
     """
 
     DOCUMENTS = "spec_id BIGINT, seq BIGINT, nouns ARRAY<STRING>"
     SCHEMA = "spec_id BIGINT, seq BIGINT, cluster_id INT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rule: StoryRule = LOOSE):
-        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS)
-        self._labels = UpsertTable(spark, root, self.SCHEMA, latest_batch_wins(ARTICLE_KEY))
+        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS, BY_SEARCH)
+        newest = latest_batch_wins(ARTICLE_KEY)
+        self._labels = UpsertTable(spark, root, self.SCHEMA, BY_SEARCH, newest)
         self._rule = rule
 
     def _relabel(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self._documents.upsert(batch, batch_id)
-        touched = broadcast_if_small(batch.select("spec_id").distinct())
-        documents = self._documents.read().join(touched, "spec_id", "left_semi")
+        documents = self._documents.read(only=batch)
         return cluster_documents(documents, rule=self._rule).withColumn("batch_id", F.lit(batch_id))
 
     def start(self, noun_docs: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -12,38 +12,29 @@ from newsloom.operators import history
 from newsloom.operators.extraction import extract_with_repeats, parse_pages
 from newsloom.operators.groups import drop_copies
 from newsloom.operators.history import DETAILS, HISTORY_KEY
-from newsloom.operators.ordering import first_row
 from newsloom.scratch import broadcast_if_small
-from newsloom.streaming.sinks import AppendTable, UpsertTable
+from newsloom.sources.history_store import HistoryStore
+from newsloom.streaming.sinks import AppendTable, UpsertTable, for_each_batch
 
 
 class HistoryStream:
-    """Each keyword's history, with every batch of polls upserted by link.
+    """Upserts every batch of polls into a history, which batch runs may share between its runs.
 
-    A line remembers the poll that it came from, so a late page never displaces a later crawl.
+    Only the checkpoint lies in ``root``. A batch that is replayed after a stop changes nothing.
     """
 
-    SCHEMA = """
-        keyword STRING, link STRING, title STRING, press_name STRING, pub_date DATE,
-        origin STRING, crawled_at TIMESTAMP_NTZ, poll_id BIGINT, item_pos INT, seq BIGINT"""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(spark, root, self.SCHEMA, self._winners)
+    def __init__(self, store: HistoryStore, root: str):
+        self._store, self._root = store, root
 
-    @staticmethod
-    def _winners(rows: DataFrame) -> DataFrame:
-        return first_row(rows, HISTORY_KEY, history.precedence(history.latest_poll_first()))
+    def _merge(self, batch: DataFrame, _: int) -> None:
+        self._store.merge(batch, history.STREAM)
 
-    def start(
-        self, polls: DataFrame, stored: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """``stored`` is the history to begin with; it is read on the first start only."""
-        self._table.seed(history.with_origin(history.drop_blank_rows(stored), history.STORED))
-        new = history.with_origin(history.as_history_rows(extract_with_repeats(polls)), history.NEW)
-        return self._table.start(new, every=every)
+    def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._store.tidy()
+        return for_each_batch(history.polled_rows(polls), self._root, self._merge, every)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*HISTORY_KEY, *DETAILS)
+        return self._store.read().select(*HISTORY_KEY, *DETAILS)
 
 
 class NewLinkAlerts:
@@ -74,7 +65,7 @@ class LinkSpells:
         n_polls BIGINT, best_pos INT"""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(spark, root, self.SCHEMA, history.merge_spells)
+        self._table = UpsertTable(spark, root, self.SCHEMA, HISTORY_KEY, history.merge_spells)
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
         sightings = history.link_sightings(parse_pages(polls, "poll_id"))

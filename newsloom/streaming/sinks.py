@@ -14,9 +14,7 @@ from pyspark.sql.types import StructType
 from newsloom import files, settings
 from newsloom.operators.ordering import first_row
 from newsloom.scratch import materialize, scratch_scope
-from newsloom.sources.versions import Version, Versions
-
-Step = Callable[[DataFrame], DataFrame]
+from newsloom.sources.bucketed import BucketedTable, Merge
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,32 +23,23 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-_FULL, _BATCH = "full", "batch_"
-
-# Rewriting a table only once it has grown by this share keeps the total of all rewrites linear.
-_COMPACT_AT_SHARE = 0.25
-
-
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The merge of an `UpsertTable` that only grows."""
-    return rows
-
-
-def each_once(rows: DataFrame) -> DataFrame:
-    """The merge of an `UpsertTable` that keeps every distinct row."""
-    return rows.distinct()
+_BYTES_PER_STATE_PARTITION = 2**30
 
 
-def latest_batch_wins(key: Sequence[str]) -> Step:
+def latest_batch_wins(key: Sequence[str]) -> Merge:
     """The merge of an `UpsertTable` whose rows are replaced by those with a higher ``batch_id``."""
     return lambda rows: first_row(rows, key, [F.desc("batch_id")])
 
 
+def state_partitions(spark: SparkSession, backlog_bytes: int = 0) -> dict[str, str]:
+    """The setting that divides a new stream's state, for good, by the input that awaits it."""
+    by_size = backlog_bytes // _BYTES_PER_STATE_PARTITION
+    return {"spark.sql.shuffle.partitions": str(max(by_size, spark.sparkContext.defaultParallelism))}
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None):
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with settings.with_defaults(spark, _STATE_STORE | partitions):
+    with settings.with_defaults(spark, _STATE_STORE | state_partitions(spark)):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
@@ -72,13 +61,29 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(f"{self._root}/data")
 
 
-class UpsertTable:
-    """Rows that later batches correct, for any associative ``merge`` of rows into fewer rows.
+def for_each_batch(
+    stream: DataFrame, root: str, write: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Call ``write`` with every batch and its number, and release the tables that it has made.
 
-    A batch publishes only its own rows, so an upsert costs as much as the batch and not as much
-    as the table; readers merge them with the last full version. Every ``compact_every`` batches
-    the merged table becomes the next full version, provided that the batches have grown to a fair
-    share of it. A batch that is replayed after a stop finds its number published and is skipped.
+    The stream runs until it has caught up, or for good at the interval ``every``.
+    """
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            write(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _start(spark, writer, root, every)
+
+
+class UpsertTable(BucketedTable):
+    """Rows that later batches correct. After every batch the stored rows are the whole truth.
+
+    A batch reads and replaces only the buckets of its ``key`` values, which ``merge`` combines
+    with its own rows; without a merge they are appended. A batch that is replayed after a stop
+    finds its number published and is skipped.
     """
 
     def __init__(
@@ -86,50 +91,20 @@ class UpsertTable:
         spark: SparkSession,
         root: str,
         schema: str,
-        merge: Step = keep_all,
-        compact_every: int = 16,
+        key: Sequence[str],
+        merge: Merge | None = None,
     ):
-        self._spark, self._root, self._schema = spark, root, StructType.fromDDL(schema)
-        self._versions = Versions(spark, f"{root}/data")
-        self._merge, self._compact_every = merge, compact_every
-
-    def _current(self) -> list[Version]:
-        versions = self._versions.published()
-        full = [at for at, version in enumerate(versions) if version.label == _FULL]
-        return versions[max(full, default=0) :]
-
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        with self._versions.publish(label) as folder:
-            rows.to(self._schema).write.parquet(folder)
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        paths = [version.path for version in self._current()]
-        if not paths:
-            return self._spark.createDataFrame([], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return self._merge(rows).select(*self._schema.names)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``, unless it has been started before."""
-        if self._versions.latest() is None:
-            self._publish(rows, _FULL)
+        super().__init__(spark, f"{root}/data", schema, key)
+        self._root, self._merge = root, merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows into the table, once."""
-        label = f"{_BATCH}{batch_id}"
-        if self._versions.latest(label) is not None:
+        label = f"batch_{batch_id}"
+        if self.label() == label:
             # The stream's state advances only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
-            return
-        self._publish(rows, label)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compact()
-
-    def _compact(self) -> None:
-        oldest, *newer = (files.size_in_bytes(self._spark, v.path) for v in self._current())
-        if sum(newer) >= oldest * _COMPACT_AT_SHARE:
-            self._publish(self.read(), _FULL)
+        else:
+            self.update(rows, self._merge, label)
 
     def start(
         self,
@@ -137,19 +112,12 @@ class UpsertTable:
         prepare: Callable[[DataFrame, int], DataFrame] | None = None,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Upsert every batch of a stream, as ``prepare`` makes it or else merged with itself.
-
-        The stream runs until it has caught up, or for good at the interval ``every``.
-        """
-
-        def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self._spark):
-                if prepare is None:
-                    rows = self._merge(batch.to(self._schema))
-                else:
-                    # The stream's own session may run without adaptive execution.
-                    rows = prepare(materialize(batch, self._spark), batch_id)
-                self.upsert(rows, batch_id)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(upsert_batch)
-        return _start(self._spark, writer, self._root, every)
+        """Upsert every batch of a stream, as it comes or as ``prepare`` makes it."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if prepare is not None:
+                # The stream's own session may run without adaptive execution.
+                batch = prepare(materialize(batch, self._spark), batch_id)
+            self.upsert(batch, batch_id)
+
+        return for_each_batch(stream, self._root, write, every)

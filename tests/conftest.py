@@ -48,6 +48,7 @@ def limits(spark):
     keys = {
         "group_rows": settings.MAX_GROUP_ROWS,
         "tile_size": settings.TILE_SIZE,
+        "bucket_bytes": settings.BUCKET_BYTES,
         "broadcast_bytes": settings.BROADCAST_THRESHOLD,
         "least_task_bytes": "spark.sql.adaptive.coalescePartitions.minPartitionSize",
     }

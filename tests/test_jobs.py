@@ -1,10 +1,14 @@
 """What whole jobs leave in their output folder, also when run again or from the command line."""
 
+from datetime import timedelta
+from itertools import permutations
+
 import pytest
 
 from newsloom import cli
-from newsloom.plans import crawl, monitoring, reports
+from newsloom.plans import crawl, monitoring, reports, streams
 from newsloom.sources.exports import LAYOUTS, read_sheets
+from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.report_store import ReportStore
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.versions import read_published
@@ -61,6 +65,103 @@ def test_monitor_runs_build_on_each_other_from_a_missing_history(spark, tmp_path
     assert monitoring.history_changes(spark, tuesday, out_dir).count() == 0
 
 
+@pytest.mark.parametrize("turns", list(permutations(["batch", "stream", "scan"]))[::2])
+def test_batch_stream_and_scan_share_one_history_in_any_order(spark, tmp_path, turns):
+    stored = [{"keyword": k, "seq": n, "link": "old"} for k in ("은행", "금리") for n in range(2)]
+    jobs = {
+        "batch": monitoring.monitor_run,
+        "stream": streams.stream_history,
+        "scan": monitoring.history_scan,
+    }
+
+    def run(name: str):
+        data_dir = write_tables(
+            tmp_path / name,
+            link_history=stored,
+            monitor_pages=[poll(len(name), 0, item(name))],
+            monitor_settings=[{"monitor_id": 1, "keywords": "은행,금리"}],
+        )
+        return jobs[name](spark, data_dir, str(tmp_path / "out")).select("keyword", "link")
+
+    for name in turns:
+        run(name)
+    for name in turns:
+        assert_rows(run(name), [("은행", "batch"), ("은행", "stream"), ("은행", "old"), ("금리", "old")])
+
+
+def test_a_run_rewrites_only_the_bucket_of_its_keyword(spark, tmp_path):
+    stored = [{"keyword": f"k{n}", "seq": 0, "link": "old"} for n in range(40)]
+    store, folders = HistoryStore(spark, str(tmp_path / "history")), []
+    for n in range(2):
+        polls = [poll(n, n, item("new"), keyword=f"k{n}")]
+        data_dir = write_tables(tmp_path / str(n), link_history=stored, monitor_pages=polls)
+        assert monitoring.monitor_run(spark, data_dir, str(tmp_path)).count() == 41 + n
+        folders.append(set(store.folders()))
+    assert (len(folders[0]), len(folders[0] & folders[1])) == (8, 7)
+
+
+def test_polls_beat_backfills_and_repeating_the_runs_changes_nothing(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        link_history=[{"keyword": "은행", "seq": 0, "link": "a"}],
+        monitor_pages=[poll(1, 0, item("a")), poll(2, 1, item("b")), poll(3, 2, item("b"), item("c"))],
+        articles=[article(1, link="a"), article(2, link="c", crawled_at=MORNING + timedelta(1))],
+    )
+    expected = [("a", "stored", "batch"), ("b", "batch", "stream"), ("c", "stream", "backfill")]
+    for _ in range(2):
+        history = monitoring.shared_history(spark, data_dir, str(tmp_path))
+        assert_rows(history.select("link", "added_by", "won_by"), expected)
+
+
+def test_exported_sheets_can_be_the_history_of_the_next_run(spark, tmp_path):
+    first = write_tables(tmp_path / "1", monitor_pages=[poll(1, 0, item("a"), item("b"))])
+    second = write_tables(tmp_path / "2", monitor_pages=[poll(2, 1, item("b"), item("c"))])
+    monitoring.history_export(spark, first, str(tmp_path))
+    monitoring.load_history_export(spark, str(tmp_path / "history_export"), second)
+    merged = monitoring.monitor_run(spark, second, second)
+    assert_rows(merged.select("row_pos", "link"), [(0, "b"), (1, "c"), (2, "a")])
+
+
+def test_reports_are_found_by_name_across_runs(spark, tmp_path):
+    def run(day: int, summary: str):
+        specs = (2 * day, 2 * day + 1)
+        data_dir = write_tables(
+            tmp_path / f"{day}{summary}",
+            job_options=[{"job_id": 1, "run_ts": MORNING + timedelta(day), "max_pages": 1}],
+            keyword_rows=[{"spec_id": n, "job_id": 1, "row_no": n, "keyword": "a/%"} for n in specs],
+            result_pages=[result_page(n, listing(item(summary=summary)), spec_id=n) for n in specs],
+            noun_lexicon=[{"word": word, "word_class": "noun"} for word in ("은행", "금리")],
+            directory_pages=[],
+        )
+        reports.report_library(spark, data_dir, str(tmp_path))
+        return data_dir
+
+    run(0, "은행")
+    run(1, "은행")
+    data_dir = run(1, "은행금리가")
+    store = ReportStore(spark, str(tmp_path / "report_library"))
+    earlier, later = (f"RESULT_2024030{day}_071450_a/%" for day in (8, 9))
+    assert_rows(store.fetch("cloud", earlier), [(earlier, n, 1, "은행", 1.0) for n in (0, 1)])
+    nouns = [(n, ["은행", "금리"]) for n in (2, 3)]
+    assert_rows(store.fetch("articles", later).select("spec_id", "nouns"), nouns)
+    assert store.fetch("articles", later.upper()).isEmpty()
+    assert_rows(reports.news_report(spark, data_dir, lexicon=True).select("spec_id", "nouns"), nouns)
+
+
+@pytest.mark.parametrize("name", ["request_plan", "missing_requests"])
+def test_a_sheet_with_absurdly_many_pages_is_set_aside(spark, tmp_path, name):
+    pages = {1: 10_001, 2: 999_999_999}
+    data_dir = write_tables(
+        tmp_path / "in",
+        job_options=[{"job_id": n, "run_ts": MORNING, "max_pages": pages[n]} for n in pages],
+        keyword_rows=[{"spec_id": n, "job_id": n, "row_no": 1, "keyword": "은행"} for n in pages],
+        result_pages=[],
+    )
+    requests = cli.jobs()[name](spark, data_dir, str(tmp_path)).select("spec_id", "page_offset")
+    assert_rows(requests, [(1, offset) for offset in range(1, 100_002, 10)])
+    assert_rows(read_published(spark, str(tmp_path / name), "set_aside").select("job_id"), [(2,)])
+
+
 def test_quarantine_keeps_rows_whole_and_counts_what_it_checked(spark, tmp_path):
     sound = article(1, info_spans=["5분 전"], press_raw="", title="", link="", snippet_raw="")
     rows = [sound, sound | {"seq": 2, "link": None, "info_spans": ["어제"]}] * 2
@@ -90,7 +191,8 @@ def test_every_layout_can_be_exported(spark, tmp_path, layout):
 
 @pytest.mark.parametrize(
     "name",
-    ["news_report", "relevance_search", "cross_search_stories", "coverage_themes", "monitor_run"],
+    """news_report relevance_search cross_search_stories coverage_themes topic_mixtures monitor_run
+    shared_history history_export report_library lexicon_gaps story_quality""".split(),
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **{table: [] for table in SCHEMAS})

@@ -5,7 +5,7 @@ import unicodedata
 import pytest
 
 from newsloom.operators import counts, nouns
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, physical_plan
 
 
 def summaries(spark, *texts):
@@ -21,6 +21,7 @@ def test_lexicon_takes_the_longest_word_and_never_looks_back(spark, limits, broa
     articles = summaries(spark, "은행금리이금리 은행장부, x은", "이은행 abc", "", None)
     found = nouns.lexicon_nouns(articles, lexicon, ["seq"]).select("seq", "nouns")
     assert_rows(found, [(0, ["은행", "금리", "은행장", "은"]), (1, []), (2, []), (3, [])])
+    assert "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
 
 
 def test_an_analyzer_is_loaded_once_per_task_and_sees_whole_texts(spark):

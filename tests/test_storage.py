@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom import files, scratch
-from newsloom.sources.exports import FORMATS, LAYOUTS, Export
+from newsloom.sources.bucketed import BucketedTable
+from newsloom.sources.exports import FORMATS, LAYOUTS, Export, HistoryExport
 from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.page_archive import page_scan
 from newsloom.sources.report_store import ReportStore, RunOptions
@@ -43,23 +44,65 @@ def test_one_keyword_is_read_from_one_bucket(spark, tmp_path):
     rows = [{"keyword": keyword, "seq": seq} for keyword in keywords for seq in range(2)]
     store = HistoryStore(spark, str(tmp_path / "history"))
     assert store.read(["007"]).count() == 0
-    store.replace(spark.createDataFrame(rows, SCHEMAS["link_history"]))
+    store.load(spark.createDataFrame(rows, SCHEMAS["link_history"]))
     assert_rows(store.read().select("keyword", "seq"), [tuple(row.values()) for row in rows])
     one = store.read(["007"])
     assert_rows(one.select("keyword", "seq"), [("007", 0), ("007", 1)])
-    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(one)
+    assert len(one.inputFiles()) == 1 < len(store.folders())
     assert "EqualTo(keyword,007)" in physical_plan(one)
 
 
 def test_a_damaged_history_is_an_error_and_not_empty(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
-    store.replace(spark.createDataFrame([{"keyword": "a", "seq": 0}], SCHEMAS["link_history"]))
+    store.load(spark.createDataFrame([{"keyword": "a", "seq": 0}], SCHEMAS["link_history"]))
     for path in tmp_path.rglob("*.parquet"):
         path.write_text("deliberately corrupted for this test")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.read().collect()
 
 
+def test_buckets_double_as_a_table_grows_and_a_failed_update_changes_nothing(
+    spark, tmp_path, limits
+):
+    table = BucketedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.update(spark.range(200), None, "first")
+    table.update(spark.range(200, 201), None, "second")
+    assert len(table.folders()) == 9
+    with pytest.raises(Exception, match="executor lost"):
+        table.update(spark.range(1), failing, "failed")
+    assert table.label() == "second"
+    limits(bucket_bytes=500)
+    table.update(spark.range(201, 202), None, "third")
+    assert len(table.folders()) == 16
+    assert_rows(table.read(), [(n,) for n in range(202)])
+    assert_rows(table.read(spark.range(199, 300)), [(199,), (200,), (201,)])
+
+
+def test_a_bucket_that_is_appended_to_stays_in_few_folders(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    for _ in range(18):
+        table.update(spark.range(1, numPartitions=1), None, "more")
+    assert (table.read().count(), len(table.folders())) == (18, 2)
+
+
+@pytest.mark.parametrize("group_rows", [3, 1000])
+def test_history_sheets_keep_keywords_apart_and_lose_nothing(spark, tmp_path, limits, group_rows):
+    limits(group_rows=group_rows, least_task_bytes=1)
+    keywords = ["007", "", " 은행", "은행", "IBM", "ibm", "a/b%c=d", "긴" * 300]
+    lines = [
+        (keyword, n, text, None, text and date(2024, 2, 29) or None, text)
+        for keyword in keywords
+        for n, text in enumerate([None, *ODD_TEXTS, "제목", None])
+    ]
+    export = HistoryExport(spark, str(tmp_path))
+    export.write(spark.createDataFrame([("IBM", 0, "old", None, None, None)], SCHEMAS["link_history"]))
+    export.write(spark.createDataFrame(lines, SCHEMAS["link_history"]))
+    assert_rows(export.read(), lines)
+    assert_rows(export.read("ibm"), [line for line in lines if line[0] == "ibm"])
+    first_file = min(Path(export.sheet_folder("007")).glob("*.csv"))
+    assert first_file.read_text(encoding="utf-8").startswith("제목,매체명,날짜,링크\n,,,\n")
+
+
 def test_a_run_shows_all_its_datasets_or_none(spark, tmp_path):
     rows = [(spec, 3 - n, f"t{n}", 1.0) for spec in (1, 2) for n in range(3)]
     cloud = spark.createDataFrame(rows, ["spec_id", "cloud_pos", "term", "weight"])
@@ -164,6 +207,19 @@ def test_parquet_archives(spark, tmp_path):
     assert "no_fetch_id" in scan.rejects.first().problems
 
 
+def test_damaged_parquet_files_are_listed_and_stop_nothing(spark, tmp_path):
+    write_rows(tmp_path / "sound.parquet", "result_pages", PAGES)
+    write_rows(tmp_path / "no rows.parquet", "result_pages", [])
+    whole = (tmp_path / "sound.parquet").read_bytes()
+    # Made-up damage: a file cut short, and one whose footer is intact but whose pages are not.
+    (tmp_path / "cut.parquet").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "garbled.parquet").write_bytes(whole[:4] + b"\xff" * 60 + whole[64:])
+    scan = page_scan(spark, str(tmp_path), "parquet")
+    assert_pages(scan, PAGES)
+    rejects = [(Path(row.file).name, row.problems[0]) for row in scan.rejects.collect()]
+    assert_rows(rejects, [("cut.parquet", "unreadable"), ("garbled.parquet", "unreadable")])
+
+
 def test_html_archives_take_their_fields_from_file_names(spark, tmp_path):
     pages = [page for page in PAGES if page["html"]]
     for page in pages:
@@ -185,6 +241,19 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends
     assert scratch.materialize(kept) is kept and kept.count() == 1
 
 
+def test_a_step_keeps_only_its_result_until_that_is_released(spark):
+    on_the_way = []
+
+    def step():
+        on_the_way.append(scratch.materialize(spark.range(3)))
+        return on_the_way[0].where("id > 0")
+
+    result = scratch.materialize_step(spark, step)
+    assert result.count() == 2 and not files.exists(spark, on_the_way[0].inputFiles()[0])
+    scratch.release(result)
+    assert not files.exists(spark, result.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):

@@ -1,5 +1,7 @@
 """Streams fed by hand, stopped and started again between deliveries."""
 
+import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -7,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from newsloom.plans import streams
+from newsloom.plans import sql, streams
+from newsloom.sources.bucketed import BucketedTable
+from newsloom.sources.tables import read_table
 from newsloom.streaming import articles
-from newsloom.streaming.arrivals import read_arrivals, replay_table
+from newsloom.streaming.arrivals import Feed, read_arrivals
 from newsloom.streaming.sinks import UpsertTable
 from tests.support.builders import (
     MORNING,
@@ -22,7 +26,7 @@ from tests.support.builders import (
     poll,
     result_page,
 )
-from tests.support.tables import assert_rows, write_rows, write_tables
+from tests.support.tables import assert_rows, run_sql, write_rows, write_tables
 
 
 @pytest.fixture
@@ -42,6 +46,67 @@ def feeder(spark, tmp_path):
     return make
 
 
+def stored_files(spark, root: Path):
+    """A stream's table as a plain Parquet reader sees it."""
+    return spark.read.parquet(*BucketedTable(spark, f"{root}/data", "key INT", ["key"]).folders())
+
+
+def arrivals(n: int) -> dict[str, dict]:
+    """The n-th row of each table that streams read."""
+    return {
+        "monitor_pages": poll(n, n, item(f"link{n}")),
+        "result_pages": result_page(n, listing(item())),
+        "articles": article(n, title="IBM", link=f"link{n}"),
+        "noun_docs": noun_doc(n, ["은행", f"word{n}"]),
+    }
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_history", "monitor_pages"),
+        ("stream_new_link_alerts", "monitor_pages"),
+        ("stream_link_spells", "monitor_pages"),
+        ("stream_article_ingest", "result_pages"),
+        ("stream_search_alerts", "articles"),
+        ("stream_window_volume", "articles"),
+        ("stream_cloud_weights", "noun_docs"),
+        ("stream_story_clusters", "noun_docs"),
+    ],
+)
+def test_no_row_is_lost_to_an_inbox_an_old_file_or_a_grown_table(spark, tmp_path, name, table):
+    rows, inbox = [arrivals(n)[table] for n in range(4)], tmp_path / "new"
+    static = {
+        "job_options": [{"job_id": 1, "run_ts": MORNING}],
+        "keyword_rows": [{"spec_id": 9, "job_id": 1, "row_no": 1, "keyword": "ibm"}],
+        **dict.fromkeys(["directory_pages", "link_history", *arrivals(0)], []),
+    }
+
+    def run(archived: list[dict], **options):
+        data_dir = write_tables(tmp_path / "in", **static | {table: archived})
+        return getattr(streams, name)(spark, data_dir, str(tmp_path / "out"), **options)
+
+    run(rows[:1])
+    for n, days_old in ((1, 0), (2, 30)):
+        write_rows(inbox / f"{n}.parquet", table, [rows[n]])
+        os.utime(inbox / f"{n}.parquet", (time.time() - days_old * 86_400,) * 2)
+        run(rows[:1], inbox=str(inbox))
+    result = run([*rows[:2], rows[3]])
+    if name in sql.defined_jobs():
+        everything = write_tables(tmp_path / "all", **static | {table: rows})
+        assert_rows(result, run_sql(everything, sql.definition(name))[1])
+    else:
+        assert result.count() == len(rows)
+
+
+def test_the_stored_cloud_is_whole_after_each_batch(spark, feeder, tmp_path):
+    deliver = feeder(streams.stream_cloud_weights, "noun_docs")
+    deliver(noun_doc(1, list("aaaab")))
+    deliver(noun_doc(2, ["b"]))
+    stored = stored_files(spark, tmp_path / "out/stream_cloud_weights")
+    assert_rows(stored, [("은행", "a", 4, 1.0), ("은행", "b", 2, 0.5)])
+
+
 def test_a_late_poll_never_displaces_a_later_one(feeder):
     stored = [{"keyword": "은행", "seq": ord(link), "link": link, "title": "old"} for link in "ab"]
     deliver = feeder(streams.stream_history, "monitor_pages", link_history=stored)
@@ -59,12 +124,13 @@ def test_an_alert_is_raised_at_once_and_never_again(feeder):
     assert_rows(alerts, [first, ("금리", "known", "제목", MORNING)])
 
 
-def test_a_late_poll_joins_two_spells(feeder):
+def test_a_late_poll_joins_two_spells(spark, feeder, tmp_path):
     deliver = feeder(streams.stream_link_spells, "monitor_pages")
     ends = [poll(1, 0, item(None), item("a")), poll(3, 24, item(None), item("a"), item("a"))]
     assert deliver(*ends).count() == 2
     spells = deliver(poll(2, 12, item("a")), ends[0])
     assert_rows(spells, [("은행", "a", MORNING, hours_later(24), 3, 0)])
+    assert_rows(stored_files(spark, tmp_path / "out/stream_link_spells"), spells.collect())
 
 
 def test_a_page_delivered_in_two_batches_is_ingested_once(feeder):
@@ -125,13 +191,13 @@ def add_up(rows):
     return rows.groupBy("spec_id").agg(F.sum("seq").alias("seq"))
 
 
-def test_compaction_and_replayed_batches_change_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "spec_id BIGINT, seq BIGINT", add_up, compact_every=2)
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "spec_id BIGINT, seq BIGINT", ["spec_id"], add_up)
     rows = spark.range(1, numPartitions=1).selectExpr("id AS spec_id", "1 AS seq")
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(rows, batch_id)
     assert_rows(table.read(), [(0, 5)])
-    assert len(table.read().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_a_stop_between_writing_a_batch_and_recording_it_doubles_nothing(spark, tmp_path):
@@ -144,9 +210,11 @@ def test_a_stop_between_writing_a_batch_and_recording_it_doubles_nothing(spark,
     data_dir = write_tables(tmp_path / "in", articles=[article(n % 40) for n in range(60)])
 
     def run(table_class):
-        table = table_class(spark, str(tmp_path / "out"), "spec_id BIGINT, seq BIGINT", add_up)
-        stream = replay_table(spark, data_dir, "articles", str(tmp_path / "replay"))
-        query = table.start(stream.dropDuplicates(["seq"]))
+        root = str(tmp_path / "out")
+        table = table_class(spark, root, "spec_id BIGINT, seq BIGINT", ["spec_id"], add_up)
+        feed = Feed(spark, root, "articles")
+        feed.replay(read_table(spark, data_dir, "articles"), size_in_bytes=0)
+        query = table.start(feed.stream().dropDuplicates(["seq"]))
         query.awaitTermination()
         return table.read(), [progress.batchId for progress in query.recentProgress]
 
