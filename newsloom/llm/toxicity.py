@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import Memo, Texts, Words, annotate, offsets_of, owners
+from newsloom.llm.batches import Memo, Texts, Words, annotate, differs, offsets_of, owners
 from newsloom.llm.expressions import valid_text
 from newsloom.llm.rows import KEY, keyed, store, with_label
 from newsloom.llm.string_kernel import KernelShape, LandmarkKernel
@@ -29,8 +29,10 @@ _SPELLING_SPACE = r" (?=\p{L}(?!\p{L}))(?<=(?<![\p{L}'’])\p{L} )"
 _SENTENCE_ENDS = list(b".!?")
 _MAX_SENTENCE_WORDS = 32
 _SENTENCE_BLOCK = 2048
+# The log likelihood ratio from which one word marks its sentence as toxic for the first fit.
+_BEYOND_DOUBT = 15
 # The curve before any calibration: a document is toxic if any of its sentences is.
-_DEFAULT_CURVE = np.array([3.0, 0.0, 0.0, 0.0])
+_DEFAULT_CURVE = np.array([3.0, 0.0, 0.0, 0.0, 0.0])
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,10 @@ class Training:
     """How the machine is fitted.
 
     The sample has, of each label, ``max_docs`` documents and ``max_bytes`` of whole texts at most,
-    and one fit sees ``max_sentences`` of each label at most. ``toxic_share`` is the share of a
-    toxic document's sentences that are taken to be toxic, and ``cost`` weighs errors of margin.
+    and one fit sees ``max_sentences`` of each label at most. ``toxic_share`` is the least share
+    of a toxic document's sentences that are taken to be toxic. Of those, ``disguised_share`` are
+    shown again with a character inserted into each word. ``cost`` weighs errors of margin, and a
+    missed toxic document counts as ``miss_cost`` clean ones that are rejected.
     """
 
     max_docs: int = 4000
@@ -47,7 +51,9 @@ class Training:
     max_sentences: int = 12_000
     landmarks: int = 384
     toxic_share: float = 0.1
+    disguised_share: float = 0.2
     cost: float = 1.0
+    miss_cost: float = 3.0
     fits: int = 2
     kernel: KernelShape = KernelShape()
 
@@ -61,34 +67,45 @@ def _letters(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words.cast(pa.string())), r"\PL+", "")
 
 
+def _disguised(words: pa.Array) -> pa.Array:
+    """Each word with a stray character in its middle."""
+    halves = ((word[: len(word) // 2], word[len(word) // 2 :]) for word in words.to_pylist())
+    return pa.array(map("_".join, halves), pa.string())
+
+
 class _Sentences:
     """The sentences of some texts. They end at a line's end, at a stop, or when grown too long.
 
-    Sentence ``i`` is in text ``text[i]`` and has ``words[place[offsets[i]:offsets[i + 1]]]``.
+    Sentence ``i`` is in text ``text[i]`` and has ``words[place[offsets[i]:offsets[i + 1]]]``, each
+    once, so that a harmless word does not add up to an insult by being repeated.
     """
 
     def __init__(self, texts: Texts):
-        words = Words(texts)
-        self.words, self.place = words.distinct()
+        words = Words(texts.lower())
+        self.words, place = words.distinct()
         self.n_words = np.diff(words.offsets)
         stops = np.isin(texts.data[words.ends - 1], _SENTENCE_ENDS)
         opens = np.append(True, stops | (texts.data.take(words.ends, mode="clip") != ord(" ")))
         opens[words.offsets] = True
         number = np.arange(len(opens))
         within = number - np.maximum.accumulate(number * opens)
-        self.offsets = np.flatnonzero(within % _MAX_SENTENCE_WORDS == 0)
-        self.text = owners(np.searchsorted(self.offsets, words.offsets))
+        bounds = np.flatnonzero(within % _MAX_SENTENCE_WORDS == 0)
+        self.text = owners(np.searchsorted(bounds, words.offsets))
+        pairs = np.sort(owners(bounds) << 32 | place)
+        pairs = pairs[differs(pairs)]
+        self.place = pairs & 2**32 - 1
+        self.offsets = np.searchsorted(pairs, np.arange(len(bounds)) << 32)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.place], self.offsets[:-1])
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """A row per text: its highest margin, its mass of suspect sentences, its length, and 1."""
+        """A row per text: its top margin, its suspect and its toxic mass, its length, and 1."""
         highest = np.full(len(self.n_words), -1.0)
         np.maximum.at(highest, self.text, np.minimum(margins, 1.0))
-        mass = np.bincount(self.text, np.maximum(margins + 0.5, 0.0), len(highest))
-        length = np.log1p(self.n_words / 100)
-        return np.column_stack([highest, np.log1p(mass), length, np.ones(len(highest))])
+        masses = [np.bincount(self.text, (margins - m).clip(0), len(highest)) for m in (-0.5, 0)]
+        amounts = np.log1p([*masses, self.n_words / 100])
+        return np.column_stack([highest, *amounts, np.ones(len(highest))])
 
 
 @dataclass(frozen=True)
@@ -132,7 +149,7 @@ def _fit_margin(features: np.ndarray, sign: np.ndarray, cost: float) -> np.ndarr
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Logistic regression, drawn towards `_DEFAULT_CURVE` so that a few documents cannot upset it."""
+    """Logistic regression, drawn towards `_DEFAULT_CURVE` to keep small samples steady."""
     curve, pull = _DEFAULT_CURVE.copy(), 0.1
     for _ in range(100):
         chance = _logistic(evidence @ curve)
@@ -154,8 +171,9 @@ class _Trainer:
 
     def _suspicion(self, chosen: np.ndarray) -> np.ndarray:
         """For each word, a likelihood ratio for its being in more toxic documents than is due."""
-        text = np.repeat(np.arange(len(chosen)), self.sentences.n_words)
-        pairs = np.unique((text << 32 | self.sentences.place)[chosen[text]], return_counts=True)[0]
+        text = self.sentences.text[owners(self.sentences.offsets)]
+        pairs = np.sort((text << 32 | self.sentences.place)[chosen[text]])
+        pairs = pairs[differs(pairs)]
         word, toxic = pairs % 2**32, self.toxic[pairs >> 32]
         size, share = len(self.sentences.words), (toxic.sum() + 1) / (len(toxic) + 2)
         seen = np.stack([np.bincount(word[side], minlength=size) for side in (toxic, ~toxic)])
@@ -163,60 +181,67 @@ class _Trainer:
         ratio = (seen * np.log((seen + 1e-9) / (due + 1e-9))).sum(axis=0)
         return np.where(seen[0] > due[0], ratio, 0.0)
 
-    def _label_sentences(self, chosen: np.ndarray, suspicion: np.ndarray) -> list[np.ndarray]:
+    def _label_sentences(self, chosen: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
         """The toxic sentences and the clean ones; of too many clean, the most suspect are half."""
         text, most = self.sentences.text, self.training.max_sentences
-        order = np.lexsort((-suspicion, text))
+        order = np.lexsort((-margins, text))
         rank = np.arange(len(text)) - np.searchsorted(text, text)
         leading = rank < self.training.toxic_share * np.bincount(text)[text]
-        toxic = order[leading & (chosen & self.toxic)[text]]
+        toxic = order[(leading | (margins[order] > 0)) & (chosen & self.toxic)[text]]
         clean = np.flatnonzero((chosen & ~self.toxic)[text])
-        hard, easy = np.split(clean[np.argsort(-suspicion[clean], kind="stable")], [most // 2])
+        hard, easy = np.split(clean[np.argsort(-margins[clean], kind="stable")], [most // 2])
         shuffle = np.random.default_rng(0).permutation
         return [shuffle(toxic)[:most], np.append(hard, shuffle(easy)[: most - len(hard)])]
 
-    def _kernel_rows(self, kernel: LandmarkKernel, which: np.ndarray) -> np.ndarray:
+    def _kernel_rows(self, kernel: LandmarkKernel, which: np.ndarray, disguise: bool) -> np.ndarray:
         offsets, rows = self.sentences.offsets, [np.empty((0, len(kernel.landmarks)), np.float32)]
         for start in range(0, len(which), _SENTENCE_BLOCK):
             block = which[start : start + _SENTENCE_BLOCK]
             lengths = offsets[block + 1] - offsets[block]
             places = self.sentences.place[expand_ranges(offsets[block], lengths)[0]]
             used, row = np.unique(places, return_inverse=True)
-            matrix, firsts = kernel.matrix(self.sentences.words.take(used)), offsets_of(lengths)
+            words, firsts = self.sentences.words.take(used), offsets_of(lengths)
+            matrix = kernel.matrix(_disguised(words) if disguise else words)
             rows.append(np.zeros((len(block), matrix.shape[1]), np.float32))
             for n in range(lengths.max()):
                 long_enough = np.flatnonzero(lengths > n)
                 rows[-1][long_enough] += matrix[row[firsts[long_enough] + n]]
         return np.vstack(rows)
 
-    def fit(self, chosen: np.ndarray) -> tuple[_Machine, np.ndarray]:
-        """A machine for the ``chosen`` documents, and its margins for all sentences."""
-        words, training = self.sentences.words, self.training
+    def fit(self, chosen: np.ndarray, margins: np.ndarray | None) -> _Machine:
+        """A machine for the ``chosen`` documents, given the margins of the last one if any."""
         suspicion = self._suspicion(chosen)
-        landmarks = np.argsort(-suspicion, kind="stable")[: training.landmarks]
-        kernel = LandmarkKernel(words.take(landmarks), training.kernel)
-        nystrom, margins = kernel.nystrom_map(), self.sentences.sums(suspicion**2)
-        for _ in range(training.fits):
-            toxic, clean = self._label_sentences(chosen, margins)
-            features = self._kernel_rows(kernel, np.append(toxic, clean)) @ nystrom
-            sign = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
-            solution = _fit_margin(features, sign, training.cost)
-            machine = _Machine(kernel, nystrom @ solution[:-1], float(solution[-1]))
-            margins = self.sentences.sums(machine.word_margins(words)) + machine.bias
-        return machine, margins
+        landmarks = np.argsort(-suspicion, kind="stable")[: self.training.landmarks]
+        kernel = LandmarkKernel(self.sentences.words.take(landmarks), self.training.kernel)
+        nystrom = kernel.nystrom_map()
+        if margins is None:
+            margins = self.sentences.sums((suspicion / _BEYOND_DOUBT) ** 2) - 1
+        toxic, clean = self._label_sentences(chosen, margins)
+        again = toxic[: round(self.training.disguised_share * len(toxic))]
+        parts = (np.append(clean, toxic), False), (again, True)
+        features = np.vstack([self._kernel_rows(kernel, *part) @ nystrom for part in parts])
+        sign = np.repeat(np.float32([-1, 1]), [len(clean), len(toxic) + len(again)])
+        solution = _fit_margin(features, sign, self.training.cost)
+        return _Machine(kernel, nystrom @ solution[:-1], float(solution[-1]))
+
+    def margins(self, machine: _Machine) -> np.ndarray:
+        return self.sentences.sums(machine.word_margins(self.sentences.words)) + machine.bias
 
 
 def fit_sample(
     texts: Texts, toxic: np.ndarray, weight: np.ndarray, training: Training = Training()
 ) -> ToxicityModel:
-    """Calibrate on a third of the documents, which a first machine has not seen; then fit to all.
+    """Calibrate on a third of the documents, which the first machines do not see; then fit to all.
 
     ``weight`` restores the proportion that the labels had before they were sampled.
     """
-    trainer, unseen = _Trainer(texts, toxic, training), np.arange(len(toxic)) % 3 == 2
-    evidence = trainer.sentences.evidence(trainer.fit(~unseen)[1])
-    curve = _fit_curve(evidence[unseen], toxic[unseen], weight[unseen])
-    return ToxicityModel(trainer.fit(np.ones(len(toxic), bool))[0], curve)
+    trainer, margins = _Trainer(texts, toxic, training), None
+    unseen = np.arange(len(toxic)) % 3 == 2
+    for _ in range(training.fits):
+        margins = trainer.margins(trainer.fit(~unseen, margins))
+    weight = weight * np.where(toxic, training.miss_cost, 1.0)
+    curve = _fit_curve(trainer.sentences.evidence(margins)[unseen], toxic[unseen], weight[unseen])
+    return ToxicityModel(trainer.fit(np.ones(len(toxic), bool), margins), curve)
 
 
 def _choose_sample(sizes: DataFrame, training: Training) -> list[tuple]:
@@ -262,7 +287,7 @@ def learn_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add ``score``, the chance that the text is toxic, and ``predicted``: 1 from 0.5 on, else 0.
+    """Add ``score``, from 0 for clean to 1 for toxic, and ``predicted``: 1 from 0.5 on, else 0.
 
     Only the text is read, every sentence of it. A null or empty text scores 0, and so does every
     text if there is no model. Repeated rows get equal scores; columns of these names are replaced.
@@ -273,7 +298,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     word_margins = Memo(lambda words: pa.array(machine.word_margins(_letters(words))))
 
     def work(texts: Texts) -> dict:
-        sentences = _Sentences(texts.lower())
+        sentences = _Sentences(texts)
         margins = sentences.sums(word_margins(sentences.words).to_numpy()) + machine.bias
         score = _logistic(sentences.evidence(margins) @ model.curve) * (sentences.n_words > 0)
         return {"score": score, "predicted": score >= 0.5}
