@@ -143,7 +143,8 @@ def archive_report(
     """
     hits = materialize(hits)
     wanted = broadcast_if_small(hits.select(*SOURCE_KEY).distinct())
-    found = archive.withColumnRenamed("spec_id", "src_spec_id").join(wanted, SOURCE_KEY, "left_semi")
+    archive = archive.withColumnRenamed("spec_id", "src_spec_id")
+    found = archive.join(wanted, SOURCE_KEY, "left_semi")
     cleaned = broadcast_if_small(
         enrich_items(found.dropDuplicates(SOURCE_KEY), directory).select(
             *SOURCE_KEY, "press_name", "nouns", "press_id", "title", "link", "snippet"

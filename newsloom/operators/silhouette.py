@@ -50,7 +50,7 @@ def _products(rows: pa.Table) -> Iterator[dict]:
 
 
 def _in_tiles(articles: DataFrame, means: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Articles along a row of their search's grid, and stories, which lack ``seq``, down a column."""
+    """Articles along a row of their search's grid; stories, which lack ``seq``, down a column."""
     side = settings.tile_size(articles.sparkSession)
     grid = sizes.groupBy("spec_id").agg(
         F.ceil(F.sum("n_articles") / side).alias("n_rows"),

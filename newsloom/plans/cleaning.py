@@ -105,8 +105,10 @@ def lexicon_gaps(
 
     They are also published as ``entries`` in the dictionary's layout, ready to be added to it.
     """
-    articles, lexicon = (read_spread(spark, data_dir, name) for name in ("articles", "noun_lexicon"))
-    gaps = materialize(nouns.lexicon_gaps(articles, lexicon, ARTICLE_KEY, min_articles, min_particles))
+    articles = read_spread(spark, data_dir, "articles")
+    lexicon = read_table(spark, data_dir, "noun_lexicon")
+    gaps = nouns.lexicon_gaps(articles, lexicon, ARTICLE_KEY, min_articles, min_particles)
+    gaps = materialize(gaps)
     entries = gaps.select(F.col("stem").alias("word"), F.lit("noun").alias("word_class"))
     root = output_path(spark, out_dir, "lexicon_gaps")
     return publish_tables({"gaps": gaps, "entries": entries}, root)["gaps"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import coverage, extraction, history, sheets
+from newsloom.operators import coverage, history, sheets
 from newsloom.operators.history import DETAILS, HISTORY_KEY
 from newsloom.plans import inputs
 from newsloom.sources.exports import HistoryExport
@@ -85,7 +85,9 @@ def history_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return lines.withColumn("pub_date", F.col("pub_date").cast("string"))
 
 
-def load_history_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_history_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace the stored history by exported sheets; here the data folder is that of the export."""
     store = HistoryStore(spark, output_path(spark, out_dir, "history"))
     store.load(HistoryExport(spark, data_dir).read())

@@ -1,4 +1,4 @@
-"""The one stored history of every monitored keyword, shared by batch runs, streams and backfills."""
+"""The one stored history of all keywords, shared by batch runs, streams and backfills."""
 
 from collections.abc import Sequence
 

@@ -67,7 +67,7 @@ class Versions:
         previous = self.latest()
         name = f"{previous.number + 1 if previous else 0:010d}.{label}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        # Markers are filed by the thousand, so finding the latest never lists a stream's whole past.
+        # Markers are filed by the thousand, so finding the latest never lists them all.
         files.create_file(self.spark, f"{self.root}/_published/{name[:7]}xxx/{name}")
         _log.info("Published %s/%s", self.root, name)
 

@@ -33,8 +33,8 @@ def latest_batch_wins(key: Sequence[str]) -> Merge:
 
 def state_partitions(spark: SparkSession, backlog_bytes: int = 0) -> dict[str, str]:
     """The setting that divides a new stream's state, for good, by the input that awaits it."""
-    by_size = backlog_bytes // _BYTES_PER_STATE_PARTITION
-    return {"spark.sql.shuffle.partitions": str(max(by_size, spark.sparkContext.defaultParallelism))}
+    count = max(backlog_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(count)}
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None):

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,3 +61,16 @@ def limits(spark):
     yield lower
     for key in keys.values():
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts ``run(name)`` for every selected test of the module that has a parameter ``name``.
+
+    They run a few at a time, because jobs on such small tables mostly wait for the scheduler.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda run: {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)

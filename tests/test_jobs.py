@@ -104,7 +104,7 @@ def test_polls_beat_backfills_and_repeating_the_runs_changes_nothing(spark, tmp_
     data_dir = write_tables(
         tmp_path / "in",
         link_history=[{"keyword": "은행", "seq": 0, "link": "a"}],
-        monitor_pages=[poll(1, 0, item("a")), poll(2, 1, item("b")), poll(3, 2, item("b"), item("c"))],
+        monitor_pages=[poll(n, n, *map(item, links)) for n, links in enumerate(["a", "b", "bc"])],
         articles=[article(1, link="a"), article(2, link="c", crawled_at=MORNING + timedelta(1))],
     )
     expected = [("a", "stored", "batch"), ("b", "batch", "stream"), ("c", "stream", "backfill")]
@@ -125,10 +125,11 @@ def test_exported_sheets_can_be_the_history_of_the_next_run(spark, tmp_path):
 def test_reports_are_found_by_name_across_runs(spark, tmp_path):
     def run(day: int, summary: str):
         specs = (2 * day, 2 * day + 1)
+        lines = [{"spec_id": n, "job_id": 1, "row_no": n, "keyword": "a/%"} for n in specs]
         data_dir = write_tables(
             tmp_path / f"{day}{summary}",
             job_options=[{"job_id": 1, "run_ts": MORNING + timedelta(day), "max_pages": 1}],
-            keyword_rows=[{"spec_id": n, "job_id": 1, "row_no": n, "keyword": "a/%"} for n in specs],
+            keyword_rows=lines,
             result_pages=[result_page(n, listing(item(summary=summary)), spec_id=n) for n in specs],
             noun_lexicon=[{"word": word, "word_class": "noun"} for word in ("은행", "금리")],
             directory_pages=[],
@@ -145,7 +146,8 @@ def test_reports_are_found_by_name_across_runs(spark, tmp_path):
     nouns = [(n, ["은행", "금리"]) for n in (2, 3)]
     assert_rows(store.fetch("articles", later).select("spec_id", "nouns"), nouns)
     assert store.fetch("articles", later.upper()).isEmpty()
-    assert_rows(reports.news_report(spark, data_dir, lexicon=True).select("spec_id", "nouns"), nouns)
+    flagship = reports.news_report(spark, data_dir, lexicon=True)
+    assert_rows(flagship.select("spec_id", "nouns"), nouns)
 
 
 @pytest.mark.parametrize("name", ["request_plan", "missing_requests"])

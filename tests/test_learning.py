@@ -76,7 +76,8 @@ def test_the_rarest_word_keeps_its_own_weight(spark, tmp_path):
     rows = planted(3, 90) + [noun_doc(100 + n, ["bank0", "bank1", "rarest"]) for n in range(5)]
     documents = inputs.documents(spark, write_tables(tmp_path, noun_docs=rows))
     labels, model = themes.fit_themes(documents, n_themes=3)
-    theme_of, weights = dict(labels.select("seq", "theme_id").collect()), dict(model.centres.collect())
+    theme_of = dict(labels.select("seq", "theme_id").collect())
+    weights = dict(model.centres.collect())
     nouns = [row.nouns for row in documents.orderBy("seq").collect()]
     mean = 5 * brute_force.unit_vectors(nouns, longest=1)[-1]["rarest"] / 35
     assert len(weights) == 76

@@ -95,7 +95,7 @@ def test_history_sheets_keep_keywords_apart_and_lose_nothing(spark, tmp_path, li
         for n, text in enumerate([None, *ODD_TEXTS, "제목", None])
     ]
     export = HistoryExport(spark, str(tmp_path))
-    export.write(spark.createDataFrame([("IBM", 0, "old", None, None, None)], SCHEMAS["link_history"]))
+    export.write(spark.createDataFrame([{"keyword": "IBM", "seq": 99}], SCHEMAS["link_history"]))
     export.write(spark.createDataFrame(lines, SCHEMAS["link_history"]))
     assert_rows(export.read(), lines)
     assert_rows(export.read("ibm"), [line for line in lines if line[0] == "ibm"])

@@ -61,20 +61,21 @@ def arrivals(n: int) -> dict[str, dict]:
     }
 
 
-@pytest.mark.parametrize(
-    "name, table",
-    [
-        ("stream_history", "monitor_pages"),
-        ("stream_new_link_alerts", "monitor_pages"),
-        ("stream_link_spells", "monitor_pages"),
-        ("stream_article_ingest", "result_pages"),
-        ("stream_search_alerts", "articles"),
-        ("stream_window_volume", "articles"),
-        ("stream_cloud_weights", "noun_docs"),
-        ("stream_story_clusters", "noun_docs"),
-    ],
-)
-def test_no_row_is_lost_to_an_inbox_an_old_file_or_a_grown_table(spark, tmp_path, name, table):
+TABLE_OF = {
+    "stream_history": "monitor_pages",
+    "stream_new_link_alerts": "monitor_pages",
+    "stream_link_spells": "monitor_pages",
+    "stream_article_ingest": "result_pages",
+    "stream_search_alerts": "articles",
+    "stream_window_volume": "articles",
+    "stream_cloud_weights": "noun_docs",
+    "stream_story_clusters": "noun_docs",
+}
+
+
+def deliver_four_ways(spark, tmp_path: Path, name: str) -> tuple[list, str]:
+    """A backfill, a new file, an old file, a grown table. Gives the result, and all that came."""
+    table = TABLE_OF[name]
     rows, inbox = [arrivals(n)[table] for n in range(4)], tmp_path / "new"
     static = {
         "job_options": [{"job_id": 1, "run_ts": MORNING}],
@@ -91,12 +92,23 @@ def test_no_row_is_lost_to_an_inbox_an_old_file_or_a_grown_table(spark, tmp_path
         write_rows(inbox / f"{n}.parquet", table, [rows[n]])
         os.utime(inbox / f"{n}.parquet", (time.time() - days_old * 86_400,) * 2)
         run(rows[:1], inbox=str(inbox))
-    result = run([*rows[:2], rows[3]])
+    result = run([*rows[:2], rows[3]]).collect()
+    return result, write_tables(tmp_path / "all", **static | {table: rows})
+
+
+@pytest.fixture(scope="module")
+def outcomes(side_by_side, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("deliveries")
+    return side_by_side(lambda name: deliver_four_ways(spark.newSession(), folder / name, name))
+
+
+@pytest.mark.parametrize("name", TABLE_OF)
+def test_no_row_is_lost_to_an_inbox_an_old_file_or_a_grown_table(name, outcomes):
+    result, everything = outcomes[name].result()
     if name in sql.defined_jobs():
-        everything = write_tables(tmp_path / "all", **static | {table: rows})
         assert_rows(result, run_sql(everything, sql.definition(name))[1])
     else:
-        assert result.count() == len(rows)
+        assert len(result) == 4
 
 
 def test_the_stored_cloud_is_whole_after_each_batch(spark, feeder, tmp_path):
