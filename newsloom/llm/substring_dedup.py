@@ -44,7 +44,9 @@ def _hashed_windows(docs: DataFrame, width: int, share: int, shares: int) -> Dat
             "start": (starts - words.offsets[text])[order],
         } | {name: array.take(text[order]) for name, array in zip(KEY, key)}
 
-    return flat_map(keyed(docs), work, [text_bytes(), *KEY], _WINDOWS)
+    # Salts depend on the slices, so a task that is run again must meet its texts in the same order.
+    texts = keyed(docs).select("text", *KEY).sortWithinPartitions(*KEY)
+    return flat_map(texts, work, [text_bytes(), *KEY], _WINDOWS)
 
 
 def _repeated_stretches(windows: DataFrame, width: int) -> DataFrame:
