@@ -1,7 +1,6 @@
 """Unicode properties as arrays indexed by code point, taken from Arrow's tables."""
 
 import sys
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ _NOT_WHITE_SPACE = slice(0x1C, 0x20)
 _SURROGATES = slice(0xD800, 0xE000)
 
 
-@cache
 def _all_characters() -> pa.Array:
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = 0xFFFD
