@@ -6,6 +6,9 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from newsloom.plans import (
     cleaning,
@@ -26,13 +29,14 @@ _PLANS = (reports, crawl, cleaning, monitoring, searching, trends, terms, storie
 _FOLDERS = ("spark", "data_dir", "out_dir")
 
 
-def jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions of `newsloom.plans`."""
+def jobs(modules: Sequence[ModuleType] = _PLANS) -> dict[str, Callable]:
+    """Every job by name: the public functions of these modules that give a DataFrame."""
     return {
         name: job
-        for module in _PLANS
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if inspect.signature(job).return_annotation is DataFrame
     }
 
 
@@ -74,10 +78,10 @@ def _chosen(defaults: dict[str, object], given: dict[str, object]) -> dict[str,
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _PLANS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
@@ -88,12 +92,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLANS) -> None:
+    given = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
     name, data_dir, out_dir = given["job"], given["data_dir"], given["out_dir"]
-    job, spark = jobs()[name], build_session()
+    job, spark = jobs(modules)[name], build_session()
     options = _chosen(_defaults(job), given)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, out_dir=out_dir, **options)
