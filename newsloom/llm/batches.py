@@ -16,6 +16,8 @@ SLICE_ROWS = 1024
 
 NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several adjacent ranges starts, and where the last one ends."""
@@ -45,6 +47,15 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64 (Steele, Lea and Flood, OOPSLA 2014), in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
+
+
 class Texts:
     """Byte strings laid end to end: number ``i`` is ``raw[offsets[i]:offsets[i + 1]]``."""
 
@@ -109,11 +120,21 @@ class Words:
         encoded = self.spell(np.arange(len(self))).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """Two independent 64-bit hashes of every word, as two rows."""
-        words, place = self.distinct()
-        digests = b"".join(map(xxhash.xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
-        return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.take(place, axis=1)
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent 64-bit hashes of every word.
+
+        They scramble 16 bytes one to one: the word and its length, or a digest of a longer word.
+        """
+        lengths = self.ends - self.starts
+        eight_at = np.ndarray(len(self.raw) + 9, "<u8", self.raw + bytes(16), strides=(1,))
+        low = eight_at[self.starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        high = eight_at[self.starts + 8] & _FIRST_BYTES.take(lengths - 8, mode="clip")
+        high |= lengths.view(np.uint64) << 56
+        long = np.flatnonzero(lengths > 15)
+        digests = b"".join(map(xxhash.xxh3_128_digest, self.spell(long).to_numpy(False)))
+        low[long], high[long] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        first = _scramble(low ^ _scramble(high))
+        return first, _scramble(high + first)
 
 
 class Memo:

@@ -13,21 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import Texts, Words, differs, flat_map, lists, offsets_of
-from newsloom.llm.expressions import (
-    covered,
-    merge_spans,
-    span,
-    spans_or_none,
-    text_bytes,
-    whole_text,
-)
+from newsloom.llm.batches import Texts, Words, annotate, differs, flat_map, lists, offsets_of
+from newsloom.llm.expressions import covered, merge_spans, span, spans_or_none, text_bytes
 from newsloom.llm.rows import KEY, attach, keyed, lookup, store
 from newsloom.llm.windows import rolling_hash, window_minima, window_starts
 from newsloom.operators.kernels import expand_ranges
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD_BYTES = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
 # ``onward`` has the words from the k-gram on, ``backward`` those before it, nearest first.
@@ -91,6 +83,10 @@ def _bit_filter(fingerprints: DataFrame, bits: int) -> Callable[..., np.ndarray]
     return passes
 
 
+def _count_words(texts: Texts) -> dict:
+    return {"n_words": np.diff(Words(texts, _WORD_BYTES).offsets)}
+
+
 def _agreeing(left: str, right: str) -> Column:
     """How many leading words two lists share."""
     same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
@@ -140,9 +136,9 @@ def find_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    return attach(docs, hits).withColumns(
+    counted = annotate(docs, _count_words, [text_bytes()], "n_words BIGINT")
+    return attach(counted, hits).withColumns(
         {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"),
             "hit_spans": spans_or_none("hit_spans"),
             "n_hit": covered(spans_or_none("hit_spans")),
             "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
