@@ -31,8 +31,9 @@ _MAX_SENTENCE_WORDS = 32
 _SENTENCE_BLOCK = 2048
 # The log likelihood ratio from which one word marks its sentence as toxic for the first fit.
 _BEYOND_DOUBT = 15
-# The curve before any calibration: a document is toxic if any of its sentences is.
-_DEFAULT_CURVE = np.array([3.0, 0.0, 0.0, 0.0, 0.0])
+_STEM_LENGTHS = (3, 4, 5, 7)
+# The uncalibrated curve: one clearly toxic sentence makes a document of usual length so.
+_DEFAULT_CURVE = np.array([2.0, 2.0, 2.0, -1.0, -1.0])
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,7 @@ def _fit_margin(features: np.ndarray, sign: np.ndarray, cost: float) -> np.ndarr
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Logistic regression, drawn towards `_DEFAULT_CURVE` to keep small samples steady."""
-    curve, pull = _DEFAULT_CURVE.copy(), 0.1
+    curve, pull = _DEFAULT_CURVE.copy(), 0.5
     for _ in range(100):
         chance = _logistic(evidence @ curve)
         slope = evidence.T @ (weight * (chance - toxic)) + pull * (curve - _DEFAULT_CURVE)
@@ -160,6 +161,14 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> n
     return curve
 
 
+def _excess(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per column of toxic and clean counts: how sure any toxic excess is, and how pure."""
+    share, total = (seen[0].sum() + 1) / (seen.sum() + 2), seen.sum(axis=0) + 1e-9
+    ratio = (seen * np.log((seen + 1e-9) / np.outer([share, 1 - share], total))).sum(axis=0)
+    purity = ((seen[0] / total - share) / (1 - share)).clip(0)
+    return ratio * (purity > 0), purity
+
+
 class _Trainer:
     """Fits machines to some of the documents of a sample."""
 
@@ -170,16 +179,21 @@ class _Trainer:
         self.sentences.place = letters.indices.to_numpy()[self.sentences.place]
 
     def _suspicion(self, chosen: np.ndarray) -> np.ndarray:
-        """For each word, a likelihood ratio for its being in more toxic documents than is due."""
-        text = self.sentences.text[owners(self.sentences.offsets)]
+        """How surely each word is in more toxic documents than is due.
+
+        A rare word borrows from the words that begin like it, as the forms of one insult do.
+        """
+        words, text = self.sentences.words, self.sentences.text[owners(self.sentences.offsets)]
         pairs = np.sort((text << 32 | self.sentences.place)[chosen[text]])
         pairs = pairs[differs(pairs)]
         word, toxic = pairs % 2**32, self.toxic[pairs >> 32]
-        size, share = len(self.sentences.words), (toxic.sum() + 1) / (len(toxic) + 2)
-        seen = np.stack([np.bincount(word[side], minlength=size) for side in (toxic, ~toxic)])
-        due = np.outer([share, 1 - share], seen.sum(axis=0))
-        ratio = (seen * np.log((seen + 1e-9) / (due + 1e-9))).sum(axis=0)
-        return np.where(seen[0] > due[0], ratio, 0.0)
+        seen = np.stack([np.bincount(word[side], minlength=len(words)) for side in (toxic, ~toxic)])
+        (own, _), borrowed = _excess(seen), np.zeros(len(words))
+        for length in _STEM_LENGTHS:
+            stem = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
+            ratio, purity = _excess(np.stack([np.bincount(stem, counts) for counts in seen]))
+            borrowed = np.maximum(borrowed, (ratio.clip(0, _BEYOND_DOUBT) * purity**2)[stem])
+        return own + borrowed * (own > 0)
 
     def _label_sentences(self, chosen: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
         """The toxic sentences and the clean ones; of too many clean, the most suspect are half."""
