@@ -4,11 +4,13 @@ Operators shuffle narrow findings rather than texts. A finding names its documen
 rests on the id *and* the text, so that null or repeated ids never mix up different texts.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import settings
-from newsloom.scratch import broadcast_if_small, materialize
+from newsloom.scratch import broadcast_if_small, materialize, materialize_step
 
 KEY = ["_row_id", "_row_hash"]
 
@@ -33,6 +35,12 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def store_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`store` the result of ``step``, and also free the tables that it stored on the way."""
+    with settings.with_defaults(spark, _WHILE_STORING):
+        return materialize_step(spark, step)
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """`store` the small side of a join, to be broadcast only if it is measured to be small."""
     return broadcast_if_small(store(df))

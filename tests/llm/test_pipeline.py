@@ -5,21 +5,40 @@ import corpus_pipeline
 from newsloom.llm import jobs
 from newsloom.llm.tables import DOCUMENT_COLUMNS
 from tests.llm import plain
-from tests.llm.samples import frame, in_order, read_pairs, rows
+from tests.llm.samples import frame, in_order, odd_documents, read_pairs, rows
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_rows(spark, corpus_dir, docs, name):
-    nulls = {"lang": "string", "source": "string", "n_chars": "bigint"}
-    given = frame(spark, docs).withColumns({n: F.lit(None).cast(t) for n, t in nulls.items()})
-    result = dict(corpus_pipeline.STAGES)[name](spark, given, corpus_dir)
+STAGES = dict(corpus_pipeline.STAGES)
+NULLS = {"lang": "string", "source": "string", "n_chars": "bigint"}
+
+
+@pytest.fixture(scope="module")
+def outcomes(side_by_side, spark, corpus_dir):
+    """Each stage's result for the odd rows, and its number of rows for none."""
+
+    def run(name: str):
+        session = spark.newSession()
+        nulls = {column: F.lit(None).cast(kind) for column, kind in NULLS.items()}
+        odd, empty = (
+            STAGES[name](session, frame(session, docs).withColumns(nulls), corpus_dir)
+            for docs in (odd_documents(), [])
+        )
+        return odd, empty.count()
+
+    return side_by_side(run)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_each_stage_takes_odd_rows_and_none(name, outcomes):
+    (result, from_nothing), docs = outcomes[name].result(), odd_documents()
+    assert from_nothing == 0
     if name == "byte_bpe":
         assert rows(result, "doc_id", "round_trips") == in_order((i, True) for i, _ in docs)
         return
     assert result.columns == DOCUMENT_COLUMNS
     kept = rows(result, "doc_id", "text")
     if name == "simhash_near_dedup":
-        assert len(set(kept)) == len(kept) == (13 if docs else 0) and set(kept) <= set(docs)
+        assert len(set(kept)) == len(kept) == 13 and set(kept) <= set(docs)
     else:
         assert kept == in_order(docs)
 
