@@ -12,6 +12,7 @@ and an empty table gives an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import bpe, jobs
 from newsloom.llm.decontamination import find_contamination
 from newsloom.llm.line_dedup import drop_common_lines
-from newsloom.llm.rows import store
+from newsloom.llm.rows import store_step
 from newsloom.llm.simhash import drop_near_copies
 from newsloom.llm.tables import DOCUMENT_COLUMNS, read_benchmark, read_documents
 from newsloom.llm.toxicity import score_toxicity
@@ -95,7 +96,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the folder's documents. Two stages' tables exist at a time."""
     docs = read_documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
+        previous, docs = docs, store_step(spark, partial(stage, spark, docs, sf_dir))
         if number:
             release(previous)
     return docs
