@@ -19,7 +19,7 @@ from newsloom.operators.extraction import extract_articles
 from newsloom.operators.groups import drop_copies
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
-from newsloom.scratch import broadcast_if_small
+from newsloom.scratch import broadcast_if_small, spread
 from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
 from newsloom.streaming.sinks import AppendTable, UpsertTable, latest_batch_wins
 
@@ -70,7 +70,7 @@ class SearchAlerts:
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
             sightings = matcher.match(corpus).withColumns({"first": first, "n_sightings": F.lit(1)})
             per_query = self._add_up(sightings, ["query_id", "pub_date"])
-            return self._add_up(search.for_searches(per_query, searches))
+            return search.for_searches(spread(per_query), searches)
 
         corpus = search.searchable(articles.where(is_filled("link")), "link", "crawled_at", "title")
         return self._table.start(drop_copies(corpus, search.SOURCE_KEY), hits, every)
