@@ -15,7 +15,6 @@ _WINDOW = 3
 _COUNTS = [
     "n_words",
     "word_chars",
-    "n_distinct_words",
     "n_repeat_words",
     "n_symbols",
     "n_capitals",
@@ -28,7 +27,6 @@ _RATIOS = {
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "repeat_share": ("n_repeat_words", "n_words"),
-    "distinct_share": ("n_distinct_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_word_lines"),
     "words_per_line": ("n_words", "n_word_lines"),
 }
@@ -77,7 +75,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         values = [
             F.size(words),
             F.length(F.concat_ws("", words)),
-            F.size(F.array_distinct(words)),
             _repeat_words(words),
             F.regexp_count(text, F.lit(_SYMBOL)),
             F.regexp_count(text, F.lit(_CAPITAL)),
