@@ -13,36 +13,43 @@ from newsloom.llm.rows import KEY, attach, keyed, store
 from newsloom.llm.windows import BASES, rolling_hash, window_starts
 from newsloom.scratch import release
 
-_WINDOWS = "hash BIGINT, tail INT, copies INT, _row_id BIGINT, _row_hash BIGINT, start INT"
+# A row per word is shuffled, so rows are kept narrow. From the top, ``rest`` holds 32 more bits
+# of hash, the window's start, and a last bit that is set if its slice of texts has it twice.
+_WINDOWS = "hash BIGINT, rest BIGINT, _row_id BIGINT, _row_hash BIGINT"
+_TAIL_SHIFT = 32
 
 
 def _hashed_windows(docs: DataFrame, width: int, share: int, shares: int) -> DataFrame:
-    """One row per window of this share, known by 96 bits: ``hash`` and ``tail``.
+    """The windows of one share of the hashes, counted within each slice of texts.
 
-    ``copies`` counts the window within its slice of texts. Each copy after the first is salted
-    with its number, so a hash gets one row per slice at most, however hot the window is.
+    Each copy after the first is salted with its number, so a hash gets one row per slice at most,
+    however hot the window is. Such a copy is left out if its neighbours cover its words.
     """
 
     def work(texts: Texts, *key: pa.Array) -> dict:
         words = Words(texts)
-        starts, text = window_starts(words.offsets, width)
-        hashes, tails = (rolling_hash(h, width, base) for h, base in zip(words.hashes(), BASES))
-        tails = (tails[starts].view(np.int64) >> 32).astype(np.int32)
-        chosen = np.flatnonzero(tails % shares == share)
-        chosen = chosen[np.argsort(hashes[starts[chosen]])]
-        starts, text, tails = starts[chosen], text[chosen], tails[chosen]
-        hashes = hashes[starts].view(np.int64)
-        firsts = np.flatnonzero(differs(hashes) | differs(tails))
-        copies = np.diff(firsts, append=len(hashes))
-        salt = np.arange(len(hashes)) - np.repeat(firsts, copies)
-        # In the order of the text, the keys of neighbouring rows compress to almost nothing.
-        order = np.argsort(chosen)
-        return {
-            "hash": (hashes + salt)[order],
-            "tail": tails[order],
-            "copies": np.repeat(copies, copies)[order],
-            "start": (starts - words.offsets[text])[order],
-        } | {name: array.take(text[order]) for name, array in zip(KEY, key)}
+        at, text = window_starts(words.offsets, width)
+        hashes, tails = (
+            rolling_hash(values, width, base).view(np.int64)
+            for values, base in zip(words.hashes(), BASES)
+        )
+        tails = tails[at] >> _TAIL_SHIFT
+        chosen = np.flatnonzero(tails.astype(np.uint32) % shares == share)
+        at, text, tails = at[chosen], text[chosen], tails[chosen]
+        hashes, start = hashes[at], at - words.offsets[text]
+
+        order, (salt, copies) = np.argsort(hashes), np.empty((2, len(at)), np.int64)
+        firsts = np.flatnonzero(differs(hashes[order]) | differs(tails[order]))
+        sizes = np.diff(firsts, append=len(at))
+        salt[order] = np.arange(len(at)) - np.repeat(firsts, sizes)
+        copies[order] = np.repeat(sizes, sizes)
+
+        known, sent = np.flatnonzero(copies > 1), salt == 0
+        opens = differs(text[known]) | differs(start[known] // width)
+        sent[known[opens | np.roll(opens, -1)]] = True
+        rest = tails << _TAIL_SHIFT | start << 1 | (copies > 1)
+        keys = {name: array.take(text[sent]) for name, array in zip(KEY, key)}
+        return {"hash": (hashes + salt)[sent], "rest": rest[sent], **keys}
 
     # Salts depend on the slices, so a task that is run again must meet its texts in the same order.
     texts = keyed(docs).select("text", *KEY).sortWithinPartitions(*KEY)
@@ -51,13 +58,14 @@ def _hashed_windows(docs: DataFrame, width: int, share: int, shares: int) -> Dat
 
 def _repeated_stretches(windows: DataFrame, width: int) -> DataFrame:
     """Count the windows in one shuffle, and join the repeated ones that start close together."""
+    rest = F.col("rest")
     # The first count sorts by a single number, which is fast and leaves few rows for the second.
-    for key in (["hash"], ["hash", "tail"]):
-        total = F.sum("copies").over(Window.partitionBy(*key))
-        windows = windows.withColumn("total", total).where(F.col("total") > 1).drop("total")
-    stretch = F.floor(F.col("start") / width).alias("stretch")
-    return windows.groupBy(*KEY, stretch).agg(
-        F.min("start").alias("start"), (F.max("start") + width).alias("end")
+    for key in (["hash"], ["hash", F.shiftright(rest, _TAIL_SHIFT)]):
+        counted = windows.withColumn("rows", F.count("*").over(Window.partitionBy(*key)))
+        windows = counted.where(F.col("rows") + rest.bitwiseAND(1) > 1).drop("rows")
+    start = F.shiftright(rest.bitwiseAND(2**_TAIL_SHIFT - 1), 1)
+    return windows.groupBy(*KEY, F.floor(start / width).alias("stretch")).agg(
+        F.min(start).alias("start"), (F.max(start) + width).alias("end")
     )
 
 
@@ -78,7 +86,8 @@ def remove_repeated_words(docs: DataFrame, width: int = 35, passes: int = 3) ->
 
     Words lie between ASCII blanks and are compared unchanged. A word is removed if it is in a
     window of ``width`` words that also starts anywhere else in the input, its own document
-    included. No occurrence is spared. The kept words are joined by single spaces.
+    included. No occurrence is spared. Windows are equal if 96 bits of hash are. The kept words are
+    joined by single spaces.
 
     The hashes are counted in ``passes`` shares, one after the other. That divides the disk space
     of the shuffle at the price of a scan each, and never changes the result.
