@@ -108,7 +108,8 @@ def contamination(docs, items, window: int) -> list[tuple]:
             holders[run].add(item_id)
     widths = set(map(len, holders))
     for doc_id, text in docs:
-        found = [(i, w) for n in widths for i, w in enumerate(windows(split(text), n)) if w in holders]
+        runs = (pair for width in widths for pair in enumerate(windows(split(text), width)))
+        found = [(i, run) for i, run in runs if run in holders]
         hit = {p for i, run in found for p in range(i, i + len(run))}
         ids = {str(item) for _, run in found for item in holders[run] if item is not None}
         result.append((doc_id, len(split(text)), spans(hit), sorted(ids)))

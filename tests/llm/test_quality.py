@@ -17,7 +17,8 @@ def expected_rows(docs) -> list[tuple]:
 
 
 def test_odd_rows_and_labels_that_teach_nothing(spark, docs):
-    labels = spark.createDataFrame([(6, 1), (6, 1), (7, None), (None, 0)], "doc_id INT, quality INT")
+    judged = [(6, 1), (6, 1), (7, None), (None, 0)]
+    labels = spark.createDataFrame(judged, "doc_id INT, quality INT")
     statistics = text_statistics(frame(spark, docs))
     rules = learn_quality_rules(statistics, labels)
     assert rules == DecisionList()

@@ -25,7 +25,7 @@ def test_every_spread_of_four_errors_leaves_a_key_in_the_deciding_table():
     segments = range(22), range(22, 43), range(43, 64)
     for errors in (e for e in product(range(5), repeat=3) if sum(e) <= 4):
         for _ in range(40):
-            flips = sum(1 << bit for bits, n in zip(segments, errors) for bit in rng.sample(bits, n))
+            flips = sum(1 << b for bits, n in zip(segments, errors) for b in rng.sample(bits, n))
             value = rng.getrandbits(64)
             keys, owner = golay.keys(signed([value, value ^ flips]))
             shared = np.intersect1d(keys[owner == 0], keys[owner == 1])
