@@ -77,7 +77,7 @@ class _Level:
         return allocate(length, dtype, self.memory_bytes)
 
     def _band_edges(self, alphabet: int) -> np.ndarray:
-        """Cut the alphabet so that a band is one symbol or has two band sizes of suffixes at most."""
+        """Cut the alphabet into bands of one symbol, or of two band sizes of suffixes at most."""
         counts = self.array(alphabet)
         for part in blocks(self.size, self.block):
             np.add.at(counts, self.text[part], 1)
@@ -200,7 +200,8 @@ class _Sweep:
             if end_key - first_key == 1:
                 for source in (queue, seeds):
                     while len(entries := source.pop(band, self.level.band_size)):
-                        yield entries, first_key
+                        for part in blocks(len(entries), 2 * self.level.block):
+                            yield entries[part], first_key
             elif len(entries := self._order_band(queue.pop(band), seeds.pop(band), end_key)):
                 yield entries, end_key
 
@@ -245,10 +246,13 @@ def _induce(level: _Level, valleys: Iterable[np.ndarray], max_lcp: int, into: np
     _reverse_into(into, _Sweep(level, True, max_lcp).run(seed_blocks))
 
 
-def _name_stretches(level: _Level, valleys: np.ndarray, rough: np.ndarray) -> tuple[np.ndarray, int]:
-    """The text of the ranks of the stretches from valley to valley, and how many ranks there are."""
+def _name_stretches(
+    level: _Level, valleys: np.ndarray, rough: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """The text of the ranks of the stretches from valley to valley, and the number of ranks."""
     number_type = np.min_scalar_type(len(valleys))
-    names, number_at = level.array(len(valleys) - 1, number_type), level.array(level.size, number_type)
+    names = level.array(len(valleys) - 1, number_type)
+    number_at = level.array(level.size, number_type)
     for part in blocks(len(names), level.block):
         number_at[valleys[part]] = np.arange(part.start, part.stop) + 1
     # The last stretch runs off the text and equals no other, so it can stand before the first.

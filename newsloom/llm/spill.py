@@ -3,12 +3,18 @@
 The files have no name and vanish with their last user, so a task that is retried starts clean.
 """
 
+import os
+import struct
+import sys
 import tempfile
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 
+# A run in the file opens with the place of the next one, or 0, and with its own length.
+_LINK, _HEADER = "q", "qq"
+
 
 def blocks(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
@@ -42,12 +48,15 @@ class Tape:
 class SpillQueue:
     """A bucket priority queue of 64-bit items, first in, first out within a priority.
 
-    Items come and go in runs. Runs that do not fit in ``memory_bytes`` wait in a file.
+    New items wait in memory. Whenever they fill ``memory_bytes``, those of each priority go to a
+    file as one run, linked from the run before it. Memory then holds only the ends of the chains.
     """
 
     def __init__(self, memory_bytes: int):
-        self._room, self._file, self._end = memory_bytes, None, 0
-        self._runs: dict[int, deque] = defaultdict(deque)
+        self._memory_bytes, self._used, self._file = memory_bytes, 0, None
+        self._newest: dict[int, deque[bytes]] = defaultdict(deque)
+        self._first_run: dict[int, int] = {}
+        self._last_run: dict[int, int] = {}
 
     def __enter__(self) -> "SpillQueue":
         return self
@@ -57,25 +66,38 @@ class SpillQueue:
             self._file.close()
 
     def push(self, priority: int, items: np.ndarray) -> None:
-        if items.nbytes <= self._room:
-            self._room -= items.nbytes
-            self._runs[priority].append(items.copy())
-            return
-        self._file = self._file or tempfile.TemporaryFile()
-        self._file.seek(self._end)
-        self._runs[priority].append((self._end, items.nbytes))
-        self._end += self._file.write(items.tobytes())
+        self._newest[priority].append(items.tobytes())
+        self._used += sys.getsizeof(self._newest[priority][-1])
+        if self._used > self._memory_bytes:
+            self._spill()
+
+    def _spill(self) -> None:
+        file = self._file = self._file or tempfile.TemporaryFile()
+        for priority, runs in self._newest.items():
+            run, at = b"".join(runs), file.seek(0, os.SEEK_END)
+            file.write(struct.pack(_HEADER, 0, len(run)) + run)
+            if self._first_run.setdefault(priority, at) != at:
+                file.seek(self._last_run[priority])
+                file.write(struct.pack(_LINK, at))
+            self._last_run[priority] = at
+        self._newest.clear()
+        self._used = 0
+
+    def _oldest_run(self, priority: int) -> bytes | None:
+        if priority in self._first_run:
+            self._file.seek(self._first_run.pop(priority))
+            following, size = struct.unpack(_HEADER, self._file.read(struct.calcsize(_HEADER)))
+            if following:
+                self._first_run[priority] = following
+            return self._file.read(size)
+        if runs := self._newest.get(priority):
+            self._used -= sys.getsizeof(runs[0])
+            return runs.popleft()
+        return None
 
     def pop(self, priority: int, enough: float = np.inf) -> np.ndarray:
         """The oldest runs of this priority, until they hold ``enough`` items or none is left."""
-        runs, taken, count = self._runs[priority], [np.empty(0, np.int64)], 0
-        while runs and count < enough:
-            run = runs.popleft()
-            if isinstance(run, tuple):
-                self._file.seek(run[0])
-                run = np.frombuffer(self._file.read(run[1]), np.int64)
-            else:
-                self._room += run.nbytes
-            taken.append(run)
-            count += len(run)
-        return np.concatenate(taken)
+        taken = bytearray()
+        while len(taken) < 8 * enough and (run := self._oldest_run(priority)) is not None:
+            taken += run
+        return np.frombuffer(taken, np.int64)
