@@ -4,10 +4,10 @@ One suffix array cannot be shared by a cluster, so the corpus is sharded by cont
 
 1. Each window of bytes has an *anchor*, the shorter string in it with the least hash. Equal
    windows have equal anchors. Consecutive windows with one anchor make a *piece* of the text.
-2. A piece whose anchor occurs nowhere else holds no repeat. The others are sent to the shard of
-   their anchor, where equal pieces are one piece with a number of copies.
-3. Each shard is suffix-sorted on its task's disk (`newsloom.llm.induced_sort`). Windows that the
-   common-prefix lengths put in one run are equal, and repeated if the run has two copies.
+2. A piece whose anchor occurs nowhere else holds no repeat. Of the others, copies are collapsed:
+   such a piece is repeated as a whole, and is sorted once if a different one shares its anchor.
+3. The pieces of an anchor go to one shard, which is suffix-sorted on its task's disk
+   (`newsloom.llm.induced_sort`). Windows that the common-prefix lengths put in one run are equal.
 
 An anchor with very many different pieces, such as the edge of a passage that a third of the corpus
 quotes, would swamp its shard. Its pieces are sharded again by longer anchors, and in the end by
@@ -34,7 +34,7 @@ from newsloom.scratch import release
 
 _PIECE = ["anchor", "digest"]
 _PIECES = """anchor BIGINT, digest BIGINT, _row_id BIGINT, _row_hash BIGINT, offset INT, size INT,
-    copies BIGINT, sightings BIGINT"""
+    sightings INT"""
 # The length of anchors as a share of the window's, for the first sharding and each later one.
 _ANCHOR_SHARES = (0.36, 0.92, 1.0)
 _BLOCK = 2**15
@@ -74,10 +74,11 @@ def _anchor_changes(texts: Texts, width: int, anchor: int) -> np.ndarray:
 def _cut_pieces(texts: DataFrame, width: int, anchor: int) -> DataFrame:
     """Where each piece lies. ``sightings`` counts the occurrences of its anchor in it."""
 
-    def work(batch: Texts, copies: pa.Array, *key: pa.Array) -> dict:
+    def work(batch: Texts, *key: pa.Array) -> dict:
         starts, chosen = _anchor_changes(batch, width, anchor)
         text = np.searchsorted(batch.offsets, starts, "right") - 1
-        ends = np.minimum(np.append(starts, len(batch.raw))[1:] + width - 1, batch.offsets[text + 1])
+        following = np.append(starts, len(batch.raw))[1:]
+        ends = np.minimum(following + width - 1, batch.offsets[text + 1])
         inside = ends - starts >= width
         starts, ends, chosen, text = (array[inside] for array in (starts, ends, chosen, text))
         anchors = _digests(batch.raw, chosen, chosen + anchor)
@@ -87,17 +88,15 @@ def _cut_pieces(texts: DataFrame, width: int, anchor: int) -> DataFrame:
         firsts = np.flatnonzero(new | differs(stretch))
         sightings = np.diff(firsts, append=len(starts))
         starts, ends, text = starts[firsts], ends[firsts + sightings - 1], text[firsts]
-        weight = copies.to_numpy()[text]
         return {
             "anchor": anchors[firsts],
             "digest": _digests(batch.raw, starts, ends),
             "offset": starts - batch.offsets[text],
             "size": ends - starts,
-            "copies": weight,
-            "sightings": weight * sightings,
+            "sightings": sightings,
         } | {name: array.take(text) for name, array in zip(KEY, key)}
 
-    return flat_map(texts, work, ["bytes", "copies", *KEY], _PIECES)
+    return flat_map(texts, work, ["bytes", *KEY], _PIECES)
 
 
 def _shared_pieces(texts: DataFrame, width: int, anchor: int) -> DataFrame:
@@ -109,15 +108,10 @@ def _shared_pieces(texts: DataFrame, width: int, anchor: int) -> DataFrame:
     return shared
 
 
-def _distinct_pieces(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``bytes`` of each different piece, read from one of its ``copies``."""
-    wanted = (
-        shared.groupBy(*_PIECE)
-        .agg(F.min(F.struct(*KEY, "offset", "size")).alias("at"), F.sum("copies").alias("copies"))
-        .select(*_PIECE, "copies", "at.*")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(*_PIECE, "copies", "offset", "size")).alias("pieces"))
-    )
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Read the ``bytes`` of each piece from the text that it lies in."""
+    listed = F.collect_list(F.struct(*_PIECE, "crowded", "offset", "size"))
+    wanted = pieces.groupBy(*KEY).agg(listed.alias("pieces"))
 
     def read(whole: Column) -> Column:
         return F.transform(
@@ -125,23 +119,19 @@ def _distinct_pieces(shared: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     pieces = texts.join(lookup(wanted), KEY).select(F.inline(let(F.col("bytes"), read)))
-    return pieces.select(*_PIECE, "copies", "bytes").dropDuplicates(_PIECE)
-
+    return pieces.select(*_PIECE, "crowded", "bytes").dropDuplicates(_PIECE)
 
-def _mark_repeats(text: np.ndarray, copies: np.ndarray, width: int, memory: int) -> np.ndarray:
-    """Whether a repeated window starts at each byte of a shard.
 
-    ``copies`` is 0 where no window starts, 1 where one stands for itself alone, and else 2.
-    """
+def _mark_repeats(text: np.ndarray, is_window: np.ndarray, width: int, memory: int) -> np.ndarray:
+    """Whether a repeated window starts at each byte of a shard. No window spans two pieces."""
     entries, repeated = sort_suffixes(text, width, memory), allocate(len(text), bool, memory)
     last_position, last_run, runs = 0, -1, 0
     for part in blocks(len(entries), _BLOCK):
         positions, lcp = unpack(entries[part])
         run = runs + np.cumsum(lcp < width)
-        weight, runs = copies.take(positions), run[-1]
-        repeated[positions[weight > 1]] = True
-        positions = np.append(last_position, positions[weight > 0])
-        run = np.append(last_run, run[weight > 0])
+        windows, runs = is_window.take(positions), run[-1]
+        positions = np.append(last_position, positions[windows])
+        run = np.append(last_run, run[windows])
         equal = run[1:] == run[:-1]
         repeated[positions[1:][equal]] = repeated[positions[:-1][equal]] = True
         last_position, last_run = positions[-1], run[-1]
@@ -152,18 +142,17 @@ def _sort_shards(pieces: DataFrame, width: int, memory: int) -> DataFrame:
     """The spans of the pieces that their repeated windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tapes, size = [Tape(np.uint8), Tape(np.uint8), *(Tape(np.int64) for _ in range(3))], 0
+        tapes, size = [Tape(np.uint8), Tape(bool), *(Tape(np.int64) for _ in range(3))], 0
         for batch in batches:
             texts = Texts.of(batch["bytes"])
-            starts, piece = window_starts(texts.offsets, width)
-            copies = np.zeros(len(texts.raw), np.uint8)
-            copies[starts] = np.minimum(batch["copies"].to_numpy(), 2)[piece]
-            names = [batch[name].to_numpy() for name in _PIECE]
-            for tape, values in zip(tapes, [texts.data, copies, size + texts.offsets[:-1], *names]):
+            is_window = np.zeros(len(texts.raw), bool)
+            is_window[window_starts(texts.offsets, width)[0]] = True
+            per_piece = [size + texts.offsets[:-1], *(batch[name].to_numpy() for name in _PIECE)]
+            for tape, values in zip(tapes, [texts.data, is_window, *per_piece]):
                 tape.append(values)
             size += len(texts.raw)
-        text, copies, offsets, anchors, digests = (tape.finish() for tape in tapes)
-        repeated = _mark_repeats(text, copies, width, memory)
+        text, is_window, offsets, anchors, digests = (tape.finish() for tape in tapes)
+        repeated = _mark_repeats(text, is_window, width, memory)
         for part in blocks(size, memory):
             edges = np.flatnonzero(np.diff(repeated[part], prepend=False, append=False))
             piece = np.searchsorted(offsets, part.start + edges[::2], "right") - 1
@@ -178,21 +167,24 @@ def _sort_shards(pieces: DataFrame, width: int, memory: int) -> DataFrame:
 def _repeated_spans(
     texts: DataFrame, width: int, anchors: Sequence[int], limits: ShardLimits
 ) -> DataFrame:
-    """`KEY`, ``start`` and ``end`` of spans that cover the repeats of ``bytes`` with ``copies``."""
+    """`KEY`, ``start`` and ``end`` of spans that cover the repeats in the column ``bytes``."""
     shared = _shared_pieces(texts, width, anchors[0])
-    pieces = store(_distinct_pieces(shared, texts))
-    crowded = store(pieces.groupBy("anchor").count().where(F.col("count") > limits.max_pieces))
-    if len(anchors) == 1 or crowded.isEmpty():
-        spans = _sort_shards(pieces, width, limits.memory_bytes)
-    else:
-        calm, hot = (pieces.join(lookup(crowded), "anchor", how) for how in ("anti", "semi"))
-        as_texts = hot.withColumnsRenamed(dict(zip(_PIECE, KEY)))
-        finer = _repeated_spans(as_texts, width, anchors[1:], limits)
-        spans = _sort_shards(calm, width, limits.memory_bytes).unionByName(
-            finer.withColumnsRenamed(dict(zip(KEY, _PIECE)))
-        )
-    spans = lookup(spans)
-    release(pieces, crowded)
+    one_copy = F.min(F.struct(*KEY, "offset", "size")).alias("at")
+    distinct = shared.groupBy(*_PIECE).agg(one_copy, F.count("*").alias("copies"))
+    distinct = store(distinct.select(*_PIECE, "copies", "at.*"))
+    undecided = (
+        distinct.groupBy("anchor")
+        .agg(F.min("copies").alias("fewest"), (F.count("*") > limits.max_pieces).alias("crowded"))
+        .where("fewest = 1")
+    )
+    pieces = store(_with_bytes(distinct.join(lookup(undecided), "anchor"), texts))
+    spans = distinct.where("copies > 1").selectExpr(*_PIECE, "0 AS start", "size AS end")
+    calm, hot = pieces, pieces.where("crowded").withColumnsRenamed(dict(zip(_PIECE, KEY)))
+    if len(anchors) > 1 and not hot.isEmpty():
+        calm = pieces.where("NOT crowded")
+        spans = spans.union(_repeated_spans(hot, width, anchors[1:], limits))
+    spans = lookup(spans.union(_sort_shards(calm, width, limits.memory_bytes)))
+    release(pieces, distinct)
     placed = [(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")]
     return shared.join(spans, _PIECE).select(*KEY, *placed)
 
@@ -219,7 +211,7 @@ def remove_repeated_bytes(
     """
     if not 2 <= width <= MAX_LCP:
         raise ValueError(f"width must be from 2 to {MAX_LCP}.")
-    texts = keyed(docs).select(*KEY, text_bytes().alias("bytes"), F.lit(1).alias("copies"))
+    texts = keyed(docs).select(*KEY, text_bytes().alias("bytes"))
     anchors = [round(share * width) for share in _ANCHOR_SHARES]
     found = F.collect_set(span(F.col("start"), F.col("end")))
     by_document = _repeated_spans(texts, width, anchors, limits).groupBy(*KEY)
