@@ -47,9 +47,13 @@ def lookup(df: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has one row per `KEY` at most; null where none."""
+    """Add the columns of ``findings``, which has one row per `KEY` at most; null where none.
+
+    Findings grow with the corpus, so they are never broadcast: a trial runs the same plan, and
+    needs disk in the same proportion, as the real thing.
+    """
     added = [name for name in findings.columns if name not in KEY]
-    return keyed(docs).drop(*added).join(lookup(findings), KEY, "left").drop(*KEY)
+    return keyed(docs).drop(*added).join(store(findings).hint("merge"), KEY, "left").drop(*KEY)
 
 
 def with_label(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
