@@ -58,7 +58,6 @@ class HistoryStore:
             rows = rows.unionByName(self.current())
         self._table.update(rows, history.winners, _MERGED, every_bucket=label != _MERGED)
 
-    def tidy(self) -> None:
-        """Leave one row per keyword and link, as any merge does."""
-        if self._table.label() != _MERGED:
-            self._table.replace(history.winners(self.current()), _MERGED)
+    def tidied(self) -> DataFrame:
+        """One row per keyword and link, even if nothing has been merged yet."""
+        return self.read() if self._table.label() == _MERGED else history.winners(self.current())

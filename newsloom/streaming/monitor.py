@@ -30,11 +30,10 @@ class HistoryStream:
         self._store.merge(batch, history.STREAM)
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._store.tidy()
         return for_each_batch(history.polled_rows(polls), self._root, self._merge, every)
 
     def read(self) -> DataFrame:
-        return self._store.read().select(*HISTORY_KEY, *DETAILS)
+        return self._store.tidied().select(*HISTORY_KEY, *DETAILS)
 
 
 class NewLinkAlerts:

@@ -127,6 +127,14 @@ def test_a_late_poll_never_displaces_a_later_one(feeder):
     assert_rows(history.select("link", "title"), [("a", "old"), ("b", "new"), ("c", "late")])
 
 
+def test_an_empty_inbox_leaves_the_history_that_was_there(spark, tmp_path):
+    stored = [{"keyword": "은행", "seq": n, "link": "a", "title": str(n)} for n in range(2)]
+    data_dir, inbox = write_tables(tmp_path, link_history=stored), tmp_path / "new"
+    inbox.mkdir()
+    history = streams.stream_history(spark, data_dir, data_dir, str(inbox))
+    assert_rows(history.select("link", "title"), [("a", "0")])
+
+
 def test_an_alert_is_raised_at_once_and_never_again(feeder):
     stored = [{"keyword": "은행", "seq": 0, "link": "known"}]
     deliver = feeder(streams.stream_new_link_alerts, "monitor_pages", link_history=stored)
