@@ -136,9 +136,12 @@ def _list_offsets(id_lists: pa.Array) -> np.ndarray:
     return offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
 
 
-def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: ByteBpe, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, and ``token_offsets``: the byte of the text at which each token starts.
 
+    With ``verify`` the ids are decoded in the same pass, and ``round_trips`` says whether that
+    gives the text back.
+
     There are no special tokens. Of two pairs of equal rank the left one merges first. A null or
     empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Texts of any length
     are encoded whole, repeated rows each on their own, and columns of these names are replaced.
@@ -146,9 +149,14 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     merge = Memo(vocabulary.merge)
 
     def work(texts: Texts) -> dict:
-        return dict(zip(("token_ids", "token_offsets"), vocabulary.encode(texts, merge)))
-
-    return annotate(docs, work, [valid_text()], "token_ids ARRAY<INT>, token_offsets ARRAY<INT>")
+        ids, offsets = vocabulary.encode(texts, merge)
+        same = pc.equal(vocabulary.decode(ids), cut(texts.raw, texts.offsets)) if verify else None
+        return {"token_ids": ids, "token_offsets": offsets, "round_trips": same}
+
+    columns = "token_ids ARRAY<INT>, token_offsets ARRAY<INT>"
+    if verify:
+        columns += ", round_trips BOOLEAN"
+    return annotate(docs, work, [valid_text()], columns)
 
 
 def decode(token_ids: Column, vocabulary: ByteBpe) -> Column:
