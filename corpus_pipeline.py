@@ -74,13 +74,9 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    vocabulary, ids = jobs.byte_vocabulary(), F.col("token_ids")
-    original = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return bpe.encode(docs.withColumn("text_sha256", original), vocabulary).select(
-        *("doc_id", "lang", "source", "token_ids"),
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        (F.sha2(bpe.decode(ids, vocabulary), 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+    encoded = bpe.encode(docs, jobs.byte_vocabulary(), verify=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
