@@ -17,9 +17,10 @@ from newsloom.operators.clustering import LOOSE, StoryRule, cluster_documents
 from newsloom.operators.counts import CLOUD_WORDS, by_frequency, cloud_weights, keyword_frequency
 from newsloom.operators.extraction import extract_articles
 from newsloom.operators.groups import drop_copies
+from newsloom.operators.matching import TermIndex
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
-from newsloom.scratch import broadcast_if_small, spread
+from newsloom.scratch import broadcast_if_small
 from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
 from newsloom.streaming.sinks import AppendTable, UpsertTable, latest_batch_wins
 
@@ -45,7 +46,11 @@ class ArticleIngest:
 
 
 class SearchAlerts:
-    """One hit per job-sheet search and link, with its first sighting and their number."""
+    """One hit per job-sheet search and link, with its first sighting and their number.
+
+    Sightings of a link that have the same day and terms meet the same searches, so they are added
+    up before they are matched.
+    """
 
     SCHEMA = """
         spec_id BIGINT, link STRING, n_sightings BIGINT,
@@ -56,7 +61,9 @@ class SearchAlerts:
 
     @staticmethod
     def _add_up(hits: DataFrame, by: Sequence[str] = ("spec_id",)) -> DataFrame:
-        return hits.groupBy(*by, "link").agg(
+        # With the link first, its many hits stay side by side: they shuffle as repeats, which
+        # compress, and reach the table already in its order.
+        return hits.groupBy("link", *by).agg(
             F.sum("n_sightings").alias("n_sightings"), F.min("first").alias("first")
         )
 
@@ -68,9 +75,11 @@ class SearchAlerts:
 
         def hits(corpus: DataFrame, _: int) -> DataFrame:
             first = F.struct("crawled_at", *search.SOURCE_KEY, "title")
-            sightings = matcher.match(corpus).withColumns({"first": first, "n_sightings": F.lit(1)})
-            per_query = self._add_up(sightings, ["query_id", "pub_date"])
-            return search.for_searches(spread(per_query), searches)
+            sightings = matcher.index(corpus).rows.withColumns(
+                {"first": first, "n_sightings": F.lit(1), "terms": F.sort_array("terms")}
+            )
+            alike = TermIndex(self._add_up(sightings, ["pub_date", "terms"]))
+            return search.for_searches(matcher.match(alike), searches)
 
         corpus = search.searchable(articles.where(is_filled("link")), "link", "crawled_at", "title")
         return self._table.start(drop_copies(corpus, search.SOURCE_KEY), hits, every)

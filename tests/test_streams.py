@@ -175,6 +175,38 @@ def test_a_late_article_becomes_the_first_sighting_of_its_hit(feeder):
     assert_rows(hits, [(9, "a", hours_later(-99), "IBM first", 2)])
 
 
+def test_sightings_of_one_link_count_only_for_the_searches_that_they_meet(feeder):
+    deliver = feeder(
+        streams.stream_search_alerts,
+        "articles",
+        job_options=[
+            {"job_id": 1, "run_ts": MORNING},
+            {"job_id": 2, "run_ts": MORNING, "start_date": "2024.01.06", "end_date": "2024.01.06"},
+        ],
+        keyword_rows=[
+            {"spec_id": 7, "job_id": 1, "row_no": 1, "keyword": "ibm"},
+            {"spec_id": 8, "job_id": 1, "row_no": 2, "keyword": "ibm", "exclude1": "rumour"},
+            {"spec_id": 9, "job_id": 2, "row_no": 1, "keyword": "ibm"},
+        ],
+    )
+
+    def seen(n: int, title: str, day: str) -> dict:
+        return article(n, title=title, link="a", info_spans=[day], crawled_at=hours_later(n))
+
+    hits = deliver(
+        seen(1, "IBM rumour", "2024.01.05."),
+        seen(2, "IBM deal", "2024.01.05."),
+        seen(3, "IBM deal signed", "2024.01.05."),
+        seen(4, "IBM deal closed", "2024.01.06."),
+    )
+    expected = [
+        (7, "a", hours_later(1), "IBM rumour", 4),
+        (8, "a", hours_later(2), "IBM deal", 3),
+        (9, "a", hours_later(4), "IBM deal closed", 1),
+    ]
+    assert_rows(hits, expected)
+
+
 def test_late_articles_correct_old_windows(feeder):
     deliver = feeder(streams.stream_window_volume, "articles")
     seen = article(1, link="a", press_raw="가람일보")
