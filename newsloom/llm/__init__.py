@@ -4,7 +4,7 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and
 result columns added. They all treat odd input alike:
 
 * A null text is read as an empty one. A null ``doc_id`` is a document like any other.
-* Texts are processed whole. A task holds a slice of a few megabytes, or one longer text.
+* Texts are processed whole. A task holds a slice of a megabyte, or one longer text.
 * Every input row gives one output row, repeated rows included; an empty table gives none.
 * Other columns pass through, unless they are named like a result column, which replaces them.
   The names ``_row_id``, ``_row_hash`` and ``_result`` are reserved, and such columns may be lost.

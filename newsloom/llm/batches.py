@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
 NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -174,8 +174,15 @@ def _slices(text: pa.Array, *others: pa.Array) -> Iterator[tuple]:
         start = end
 
 
-def _record_batch(arrays: dict, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch({name: arrays[name] for name in schema.names}).cast(schema)
+def _work_through(
+    batches: Iterator[list[pa.Array]], work: Callable[..., dict], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for columns in batches:
+        for arguments in _slices(*columns):
+            arrays = work(*arguments)
+            yield pa.record_batch({name: arrays[name] for name in schema.names}).cast(schema)
+    # The worker outlives its task, and would hold on to these pages while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -190,9 +197,8 @@ def annotate(
 
     @F.arrow_udf(added)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for arguments in _slices(*batch.flatten()):
-                yield _record_batch(work(*arguments), schema).to_struct_array()
+        for rows in _work_through((batch.flatten() for batch in batches), work, schema):
+            yield rows.to_struct_array()
 
     # The mark keeps a later filter from being pushed down with a second copy of the call.
     result = df.withColumn("_result", run.asNondeterministic()(F.struct(*inputs)))
@@ -207,8 +213,6 @@ def flat_map(
     schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for arguments in _slices(*batch.columns):
-                yield _record_batch(work(*arguments), schema)
+        return _work_through((batch.columns for batch in batches), work, schema)
 
     return df.select(*inputs).mapInArrow(run, result)
