@@ -22,7 +22,8 @@ def _window(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order)
 
 
-def _number_across_tasks(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_across_tasks(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Count each group's rows from 1 without gathering any group in one task."""
     # Range bounds are sampled, so the sorted rows are stored before anything relies on them.
     ranged = materialize(
         df.repartitionByRange(*by, *order)
@@ -48,7 +49,7 @@ def number_rows(df: DataFrame, by: Sequence[str], start: int = 1, **orders: Orde
     )
     if oversized is not None:
         for name, order in orders.items():
-            oversized = _number_across_tasks(oversized, by, order, name)
+            oversized = number_across_tasks(oversized, by, order, name)
         numbered = numbered.unionByName(oversized)
     return numbered.withColumns({name: F.col(name).cast("bigint") + (start - 1) for name in orders})
 
@@ -73,7 +74,7 @@ def with_adjacent(
     )
     if oversized is None:
         return result
-    numbered = _number_across_tasks(oversized, by, order, position).select("*", group_key(by))
+    numbered = number_across_tasks(oversized, by, order, position).select("*", group_key(by))
     adjacent = numbered.select(
         "_group",
         (F.col(position) - offset).alias(position),
