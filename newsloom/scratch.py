@@ -15,19 +15,23 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from newsloom import files, settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _HEAVY_TASK_BYTES = 2 * 2**20
+# Spark's broadcast threshold is meant for files, whose rows are a few times larger once decoded.
+_USUAL_COMPRESSION = 8
 
 _log = logging.getLogger(__name__)
 _application_folders: dict[str, files.TemporaryFolder] = {}
 _scope_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scope", default=None)
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,9 +110,37 @@ def stored_bytes(table: DataFrame) -> int:
     return files.size_in_bytes(table.sparkSession, _table_paths[table])
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row: a word of eight bytes, and whatever that points to."""
+    zero, parts = F.lit(0).cast("bigint"), []
+    if isinstance(kind, StringType | BinaryType):
+        parts = [F.octet_length(value)]
+    elif isinstance(kind, StructType):
+        parts = [_value_bytes(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [F.aggregate(value, zero, lambda n, item: n + _value_bytes(item, kind.elementType))]
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        parts = [_value_bytes(F.map_entries(value), ArrayType(entry))]
+    return sum(map(F.zeroifnull, parts), zero + 8)
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a small stored table take."""
+    if table not in _decoded_sizes:
+        rows = table.coalesce(1).select(F.struct("*").alias("row"))
+        (size,) = rows.select(F.sum(_value_bytes(F.col("row"), table.schema))).first()
+        _decoded_sizes[table] = size or 0
+    return _decoded_sizes[table]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table made by `materialize` is within Spark's broadcast threshold."""
-    return stored_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+    """Whether a table made by `materialize` is small enough to broadcast, on disk and decoded.
+
+    Repeated values compress to almost nothing, so the size of the files alone proves no bound.
+    """
+    most = settings.broadcast_bytes(table.sparkSession)
+    return stored_bytes(table) <= most and decoded_bytes(table) <= _USUAL_COMPRESSION * most
 
 
 def tasks_for(table: DataFrame) -> int:

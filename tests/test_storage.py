@@ -254,6 +254,15 @@ def test_a_step_keeps_only_its_result_until_that_is_released(spark):
     assert not files.exists(spark, result.inputFiles()[0])
 
 
+@pytest.mark.parametrize("wrap", ["{}", "array({})", "map(id, struct({}))"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, limits, wrap):
+    limits(broadcast_bytes=2**18)
+    reprints = spark.range(2000).selectExpr(wrap.format("repeat('reprint ', 1000)") + " AS text")
+    table = scratch.materialize(reprints)
+    assert scratch.stored_bytes(table) < 2**18 and not scratch.fits_broadcast(table)
+    assert scratch.fits_broadcast(scratch.materialize(reprints.limit(10)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
