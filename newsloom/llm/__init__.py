@@ -1,7 +1,8 @@
 """Operators that turn a table of documents into training data for language models.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and returns it with
-result columns added. They all treat odd input alike:
+The source audit and the conversation trie give summaries. Every other operator takes a DataFrame
+with an integer ``doc_id`` and a ``text``, and returns it with result columns added. These all treat
+odd input alike:
 
 * A null text is read as an empty one. A null ``doc_id`` is a document like any other.
 * Texts are processed whole. A task holds a slice of a megabyte, or one longer text.

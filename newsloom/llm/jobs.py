@@ -1,4 +1,4 @@
-"""Each operator at its production settings over a corpus folder, with one row per document.
+"""Each operator at its production settings over a corpus folder, most with a row per document.
 
 The jobs report counts and digests, which are small enough to keep and to compare between runs.
 The operators themselves give the texts, spans and tokens.
@@ -10,15 +10,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import bpe, language_id, language_model, quality, toxicity
+from newsloom.llm import bpe, language_id, language_model, quality, source_audit, toxicity
 from newsloom.llm.decontamination import find_contamination
+from newsloom.llm.expressions import text_bytes
 from newsloom.llm.lattice import PieceModel, read_piece_scores
 from newsloom.llm.line_dedup import drop_common_lines
+from newsloom.llm.prefix_trie import build_prefix_trie, node_report
 from newsloom.llm.rows import in_fold, store
+from newsloom.llm.sharding import assign_shards, shuffled_texts, text_size
 from newsloom.llm.simhash import group_near_copies
 from newsloom.llm.substring_dedup import remove_repeated_words
 from newsloom.llm.suffix_dedup import remove_repeated_bytes
-from newsloom.llm.tables import read_benchmark, read_documents, read_labels
+from newsloom.llm.tables import read_benchmark, read_conversations, read_documents, read_labels
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -147,3 +150,43 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and report what each text has left."""
     cut = remove_repeated_words(read_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", _sha256("kept_text", "kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
+    """Give every document a shard and a slot, with near-equal bytes and equal texts together.
+
+    ``law`` says that bytes are what is balanced. Such shards are cut afresh when their number
+    changes, so no ``grown_shard`` is promised for one shard more.
+    """
+    measured = read_documents(spark, data_dir).select(
+        "doc_id",
+        text_size().alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        shuffled_texts().alias("position"),
+    )
+    return assign_shards(measured, n_shards, F.col("position"), F.col("size")).select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for every source the others of its language, and the ten terms that set it apart."""
+    profiles = source_audit.profile_sources(read_documents(spark, data_dir))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.select(
+            *("lang", "source", F.lit(name).alias("part"), F.col(item).alias("item")),
+            F.col("divergence").alias("value"),
+            F.col("rank").cast("int"),
+        )
+
+    pairs = part("pair", source_audit.pair_divergences(profiles), "other_source")
+    return pairs.union(part("term", source_audit.telling_terms(profiles), "term"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what sharing it saves."""
+    return node_report(build_prefix_trie(read_conversations(spark, data_dir)))

@@ -32,3 +32,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items that must not leak into training data: ``item_id`` and ``text``."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dialogues with one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")

@@ -37,8 +37,8 @@ def test_tasks_need_no_installed_copy_of_the_package(tmp_path):
     )
 
 
-def test_the_command_line_offers_the_ten_jobs(spark, corpus_dir, corpus, tmp_path):
-    assert len(cli.jobs([jobs])) == 10
+def test_the_command_line_offers_every_job(spark, corpus_dir, corpus, tmp_path):
+    assert len(cli.jobs([jobs])) == 13
     cli.main(["common_lines", corpus_dir, str(tmp_path)], [jobs])
     assert read_published(spark, f"{tmp_path}/common_lines").count() == len(corpus)
 
