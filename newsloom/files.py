@@ -31,6 +31,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """`size_in_bytes` of each folder inside ``parent``, by name."""
+    system, location = _locate(spark, parent)
+    folders = (status.getPath() for status in system.listStatus(location) if status.isDirectory())
+    return {path.getName(): system.getContentSummary(path).getLength() for path in folders}
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, failing if it exists."""
     system, location = _locate(spark, path)
@@ -38,6 +45,21 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Create ``folder`` with an empty file ``name`` in it, unless another writer is first.
+
+    The folder is made under a name that starts with an underscore, and then renamed. A rename never
+    replaces a folder that holds a file: it fails, or leaves the latecomer inside.
+    """
+    draft = f"{folder.rpartition('/')[0]}/_{uuid4().hex}"
+    create_file(spark, f"{draft}/{name}")
+    system, location = _locate(spark, folder)
+    system.rename(_locate(spark, draft)[1], location)
+    if not system.exists(location):
+        raise OSError(f"{draft} could not be renamed to {folder}.")
+    return exists(spark, f"{folder}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small file."""
     system, location = _locate(spark, path)

@@ -15,9 +15,13 @@ def constant_array(numbers: Sequence[int]) -> Column:
 def bounds_reached(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
     table = constant_array(bounds)
+    steps = F.lit([2**power for power in reversed(range(max(len(bounds).bit_length(), 1)))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= value, passed + step).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.get(table, passed + step - 1) <= sought, step).otherwise(0)
 
-    steps = [2**power for power in reversed(range(max(len(bounds).bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As an element of an array the value is computed once, and not at every step.
+    return F.transform(F.array(value), search)[0]

@@ -1,5 +1,7 @@
 """A keyword's history of articles, one per link, and what repeated polls reveal about them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,15 +119,16 @@ def history_changes(crawled: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def split_by_arrival(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The polls stored up to the midpoint of their keyword's arrivals, and those stored later."""
-    ends = polls.groupBy("keyword").agg(
-        F.min("stored_at").alias("first_stored"), F.max("stored_at").alias("last_stored")
-    )
+def split_by_arrival(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows stored up to the midpoint of their group's arrivals, and those stored later."""
+    ends = rows.groupBy(*by).agg(F.array(F.min("stored_at"), F.max("stored_at")).alias("ends"))
+    if by:
+        placed = rows.join(broadcast_if_small(ends), list(by))
+    else:
+        placed = rows.withColumn("ends", materialize(ends).scalar())
     stored_at = F.col("stored_at")
-    early = stored_at - F.col("first_stored") <= F.col("last_stored") - stored_at
-    placed = polls.join(broadcast_if_small(ends), "keyword")
-    return placed.where(early).select(*polls.columns), placed.where(~early).select(*polls.columns)
+    early = stored_at - F.col("ends")[0] <= F.col("ends")[1] - stored_at
+    return placed.where(early).select(*rows.columns), placed.where(~early).select(*rows.columns)
 
 
 def link_sightings(parsed_polls: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Jobs that keep each keyword's history of links, and read the polls that feed it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import coverage, history, sheets
 from newsloom.operators.history import DETAILS, HISTORY_KEY
 from newsloom.plans import inputs
+from newsloom.scratch import materialize
 from newsloom.sources.exports import HistoryExport
 from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.tables import read_articles, read_spread, read_table, table_bytes
@@ -30,6 +35,17 @@ def monitor_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return lines.select(*HISTORY_KEY, *DETAILS, F.col("seq").alias("row_pos"))
 
 
+def poll_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A `monitor_run` that gives only the polled links, so it costs nothing for the rest.
+
+    It reads and rewrites the buckets of those links, however long their keywords' histories are.
+    """
+    store = inputs.history_store(spark, data_dir, out_dir)
+    polled = materialize(_polled_rows(spark, data_dir))
+    store.merge(polled, history.BATCH)
+    return store.look_up(polled).select(*HISTORY_KEY, *DETAILS, "added_by")
+
+
 def upsert_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the history with the extracted articles of many crawls; new rows replace old.
 
@@ -41,6 +57,28 @@ def upsert_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.read().select(*HISTORY_KEY, *DETAILS, origin.alias("origin"))
 
 
+def _history_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None, store: HistoryStore
+) -> list[Callable[[], None]]:
+    polls = read_spread(spark, data_dir, "monitor_pages")
+    early, late = history.split_by_arrival(polls, ["keyword"])
+
+    def batch() -> None:
+        store.merge(history.polled_rows(early), history.BATCH)
+
+    def stream() -> None:
+        root = output_path(spark, out_dir, "stream_history")
+        feed = Feed(spark, root, "monitor_pages")
+        feed.replay(late, table_bytes(spark, data_dir, "monitor_pages"))
+        HistoryStream(store, root).start(feed.stream()).awaitTermination()
+
+    def backfill() -> None:
+        articles = read_table(spark, data_dir, "articles")
+        store.merge(history.backfilled_rows(articles), history.BACKFILL)
+
+    return [batch, stream, backfill]
+
+
 def shared_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move a monitor from batch runs to the stream, and backfill it, all on one history.
 
@@ -48,16 +86,21 @@ def shared_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     backfill the extracted articles. Each link names the run that added it and the run that won.
     """
     store = inputs.history_store(spark, data_dir, out_dir)
-    early, late = history.split_by_arrival(read_spread(spark, data_dir, "monitor_pages"))
-    store.merge(history.polled_rows(early), history.BATCH)
-    root = output_path(spark, out_dir, "stream_history")
-    feed = Feed(spark, root, "monitor_pages")
-    feed.replay(late, table_bytes(spark, data_dir, "monitor_pages"))
-    HistoryStream(store, root).start(feed.stream()).awaitTermination()
-    store.merge(history.backfilled_rows(read_table(spark, data_dir, "articles")), history.BACKFILL)
+    for run in _history_runs(spark, data_dir, out_dir, store):
+        run()
     return store.read().select(*HISTORY_KEY, *DETAILS, "added_by", "won_by")
 
 
+def concurrent_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do the three runs of `shared_history` at the same time; the same rows win."""
+    store = inputs.history_store(spark, data_dir, out_dir)
+    runs = map(inheritable_thread_target(spark), _history_runs(spark, data_dir, out_dir, store))
+    with ThreadPoolExecutor() as pool:
+        for started in [pool.submit(run) for run in runs]:
+            started.result()
+    return store.read().select(*HISTORY_KEY, *DETAILS, "won_by")
+
+
 def history_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the links that the next `monitor_run` adds, and those whose details it changes."""
     stored = inputs.history_store(spark, data_dir, out_dir).current()

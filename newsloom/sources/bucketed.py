@@ -1,44 +1,76 @@
-"""A Parquet table that is updated one hash bucket at a time.
+"""A Parquet table that is updated, and that grows, one bucket at a time.
 
-An update writes the buckets that hold its keys as a new version, together with a list of the
-folders that now make up the table. Other buckets are neither read nor written, and the listed
-folders are the table as it stands: any Parquet reader can use them without merging anything.
+A row's *address* is a hash of its key followed by a hash of its ``spread`` columns, and a bucket is
+a range of addresses. A key is thus a short range too: that of a small key lies in one bucket, while
+a hot key comes to have many buckets to itself, since a bucket is split whenever it gets too large.
+
+An update writes new files for the buckets that its rows fall in, and publishes a list of the
+folders that now make up the table. Other buckets are neither read nor written, and any Parquet
+reader can use the listed folders without merging anything. Updates may overlap. One that finds
+another published first keeps its files for the buckets that the other left alone, and merges the
+rest again, so a long backfill is not starved by a stream.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom import files
-from newsloom.scratch import materialize, scratch_scope, stored_bytes
-from newsloom.sources.keyed_files import (
-    buckets_for,
-    buckets_of,
-    read_wanted,
-    write_buckets,
-)
-from newsloom.sources.versions import Versions
+from newsloom import files, settings
+from newsloom.functions.ranges import bounds_reached
+from newsloom.scratch import broadcast_if_small, materialize, scratch_scope, stored_bytes
+from newsloom.sources.keyed_files import LEAST_BUCKETS, read_wanted, write_buckets
+from newsloom.sources.versions import Version, Versions, retry_on_conflict
 
 Merge = Callable[[DataFrame], DataFrame]
 
 _CONTENTS = "_contents.json"
 # A bucket that is only appended to is rewritten once it lies in this many folders.
 _MOST_FOLDERS = 16
+# An address fits a double exactly, which is how Spark reports quantiles.
+_KEY_BITS, _SPREAD_BITS = 28, 24
+_ADDRESSES = 2 ** (_KEY_BITS + _SPREAD_BITS)
+
+_log = logging.getLogger(__name__)
+
+
+class Bucket(NamedTuple):
+    """The addresses from ``start`` up to ``end``, in ``size`` bytes in folders below the root."""
+
+    start: int
+    end: int
+    size: int = 0
+    folders: tuple[str, ...] = ()
 
 
-@dataclass
-class _Contents:
-    """``sizes`` has, for the name of each bucket, its bytes in each version that holds a part."""
+class _Contents(NamedTuple):
+    """Rows are ``merged`` unless they were put in by `BucketedTable.replace`."""
 
-    buckets: int = 1
-    sizes: dict[str, dict[str, int]] = field(default_factory=dict)
+    buckets: list[Bucket]
+    merged: bool = True
+
+
+_EMPTY = [Bucket(*ends) for ends in pairwise(range(0, _ADDRESSES + 1, _ADDRESSES // LEAST_BUCKETS))]
+
+
+def _place(buckets: Sequence[Bucket], address: Column) -> Column:
+    return bounds_reached([bucket.start for bucket in buckets], address) - 1
 
 
 class BucketedTable:
-    """The table at ``root``, bucketed by the columns ``key`` and sorted by those and ``order``."""
+    """The table at ``root``, which is read by the columns ``key``.
+
+    The rows of one key may be divided by the columns ``spread``, so a merge may only combine rows
+    that are equal in those too.
+    """
 
     def __init__(
         self,
@@ -46,81 +78,155 @@ class BucketedTable:
         root: str,
         schema: str,
         key: Sequence[str],
-        order: Sequence[str] = (),
+        spread: Sequence[str] = (),
     ):
         self._spark, self._versions = spark, Versions(spark, root)
-        self.schema, self._key, self._order = StructType.fromDDL(schema), list(key), list(order)
+        self.schema, self._key, self._spread = StructType.fromDDL(schema), list(key), list(spread)
 
     def label(self) -> str | None:
         """The label of the last update; None if there has been none."""
         version = self._versions.latest()
         return version and version.label
 
-    def _contents(self) -> _Contents:
-        version = self._versions.latest()
+    def _contents(self, version: Version | None) -> _Contents:
         if version is None:
-            return _Contents()
-        return _Contents(**json.loads(files.read_text(self._spark, f"{version.path}/{_CONTENTS}")))
-
-    def _folders(self, contents: _Contents, names: Iterable[str]) -> list[str]:
-        root = self._versions.root
-        return [f"{root}/{at}/{name}" for name in names for at in contents.sizes.get(name, ())]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(*folders)
+            return _Contents(_EMPTY)
+        listed = json.loads(files.read_text(self._spark, f"{version.path}/{_CONTENTS}"))
+        if "sizes" in listed:
+            # A table from before buckets were ranges is one bucket until an update splits it.
+            sizes = listed["sizes"]
+            parts = {f"{at}/{name}": sizes[name][at] for name in sizes for at in sizes[name]}
+            return _Contents([Bucket(0, _ADDRESSES, sum(parts.values()), tuple(parts))], False)
+        buckets = [Bucket(*numbers, tuple(folders)) for *numbers, folders in listed["buckets"]]
+        return _Contents(buckets, listed["merged"])
+
+    def buckets(self) -> list[Bucket]:
+        """The table's buckets now, in the order of their addresses."""
+        return self._contents(self._versions.latest()).buckets
+
+    def _paths(self, buckets: Iterable[Bucket]) -> list[str]:
+        return [f"{self._versions.root}/{name}" for bucket in buckets for name in bucket.folders]
 
     def folders(self) -> list[str]:
         """The folders of Parquet files that are the table now."""
-        contents = self._contents()
-        return self._folders(contents, contents.sizes)
+        return self._paths(self.buckets())
+
+    def _scan(self, buckets: Iterable[Bucket]) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(*self._paths(buckets))
+
+    def _fields(self, names: Sequence[str]) -> StructType:
+        return StructType([self.schema[name] for name in names])
+
+    def _key_address(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self._key), 64 - _KEY_BITS) * 2**_SPREAD_BITS
+
+    def _address(self) -> Column:
+        return self._key_address() + F.pmod(F.xxhash64(*self._key, *self._spread), 2**_SPREAD_BITS)
+
+    def _within(self, buckets: Iterable[Bucket]) -> Column:
+        edges = [edge for bucket in sorted(buckets) for edge in (bucket.start, bucket.end)]
+        return bounds_reached(edges, self._address()) % 2 == 1
 
     def read(self, only: DataFrame | Sequence | None = None) -> DataFrame:
         """All rows, or those of some keys, from their buckets alone. A missing table is empty."""
-        contents = self._contents()
+        buckets = self.buckets()
 
-        def scan(numbers: Iterable[int]) -> DataFrame:
-            return self._scan(self._folders(contents, (f"bucket={n}" for n in numbers)))
+        def scan(keys: DataFrame) -> DataFrame:
+            span = [self._key_address() + offset for offset in (0, 2**_SPREAD_BITS - 1)]
+            ends = (_place(buckets, end if self._spread else self._address()) for end in span)
+            (spans,) = keys.select(F.collect_set(F.struct(*ends))).first()
+            return self._scan({b for first, last in spans for b in buckets[first : last + 1]})
 
         if only is None:
-            return scan(range(contents.buckets))
-        key = StructType([self.schema[name] for name in self._key])
-        return read_wanted(self._spark, scan, key, contents.buckets, only)
+            return self._scan(buckets)
+        return read_wanted(self._spark, scan, self._fields(self._key), only)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a wanted one in key and ``spread``, nulls included.
+
+        No more buckets are read than there are wanted rows, however hot their keys.
+        """
+        buckets, names = self.buckets(), self._key + self._spread
+        wanted = broadcast_if_small(wanted.to(self._fields(names)).distinct())
+        (places,) = wanted.select(F.collect_set(_place(buckets, self._address()))).first()
+        rows = self._scan(buckets[place] for place in places)
+        return rows.join(wanted, [rows[n].eqNullSafe(wanted[n]) for n in names], "left_semi")
 
-    def update(
-        self, rows: DataFrame, merge: Merge | None, label: str, every_bucket: bool = False
-    ) -> None:
+    def update(self, rows: DataFrame, merge: Merge | None, label: str) -> None:
         """Add ``rows``, which ``merge`` then combines with the stored rows of their buckets.
 
-        Columns that the rows lack are null. Without ``merge`` they are just appended. When the
-        table has outgrown its buckets their number doubles, and that one update rewrites them all.
+        Columns that the rows lack are null. Without ``merge`` they are just appended. The first
+        update after a `replace` merges every bucket.
         """
-        contents = self._contents()
+        successors: dict[Bucket, list[Bucket]] = {}
+
+        def attempt() -> None:
+            version = self._versions.latest()
+            buckets, merged = self._contents(version)
+            due = ({} if merged else dict.fromkeys(buckets, 0)) | self._arriving(rows, buckets)
+            undone = {bucket: size for bucket, size in due.items() if bucket not in successors}
+            successors.update(self._write(rows, undone, merge))
+            after = [new for old in buckets for new in successors.get(old, [old])]
+            with self._versions.publish_after(version, label) as folder:
+                self._list(_Contents(after), folder)
+
         with scratch_scope(self._spark):
             rows = materialize(rows.to(self.schema), self._spark)
-            total = stored_bytes(rows) + sum(sum(at.values()) for at in contents.sizes.values())
-            buckets = max(contents.buckets, buckets_for(self._spark, total))
-            replaced = list(contents.sizes)
-            if replaced and buckets == contents.buckets and not every_bucket:
-                touched = (f"bucket={n}" for n in buckets_of(rows, self._key, buckets))
-                least = 1 if merge else _MOST_FOLDERS
-                replaced = [name for name in touched if len(contents.sizes.get(name, ())) >= least]
-            if replaced:
-                rows = rows.unionByName(self._scan(self._folders(contents, replaced)))
-            kept = {name: contents.sizes[name] for name in contents.sizes.keys() - set(replaced)}
-            self._publish(merge(rows) if merge else rows, _Contents(buckets, kept), label)
+            retry_on_conflict(attempt)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
         with scratch_scope(self._spark):
             rows = materialize(rows.to(self.schema))
-            self._publish(rows, _Contents(buckets_for(self._spark, stored_bytes(rows))), label)
-
-    def _publish(self, rows: DataFrame, contents: _Contents, label: str) -> None:
+            successors = self._write(rows, self._arriving(rows, _EMPTY), None)
+        buckets = [new for old in _EMPTY for new in successors.get(old, [old])]
         with self._versions.publish(label) as folder:
-            write_buckets(rows.to(self.schema), folder, self._key, self._order, contents.buckets)
-            version = folder.rpartition("/")[2]
-            for name in files.list_names(self._spark, folder):
-                if name.startswith("bucket="):
-                    size = files.size_in_bytes(self._spark, f"{folder}/{name}")
-                    contents.sizes.setdefault(name, {})[version] = size
-            files.create_file(self._spark, f"{folder}/{_CONTENTS}", json.dumps(asdict(contents)))
+            self._list(_Contents(buckets, merged=False), folder)
+
+    def _list(self, contents: _Contents, folder: str) -> None:
+        files.create_file(self._spark, f"{folder}/{_CONTENTS}", json.dumps(contents._asdict()))
+
+    def _arriving(self, rows: DataFrame, buckets: Sequence[Bucket]) -> dict[Bucket, float]:
+        """The buckets that stored ``rows`` fall in, and about how many bytes fall in each."""
+        counts = dict(rows.groupBy(_place(buckets, self._address())).count().collect())
+        row_bytes = stored_bytes(rows) / max(sum(counts.values()), 1)
+        return {buckets[place]: count * row_bytes for place, count in counts.items()}
+
+    def _splits(self, rows: DataFrame, full: Mapping[Bucket, float]) -> set[int]:
+        """Addresses that cut buckets of these sizes into parts of half the limit at most."""
+        if not full:
+            return set()
+        n_parts = math.ceil(2 * sum(full.values()) / settings.bucket_bytes(self._spark))
+        shares = [part / n_parts for part in range(1, n_parts)]
+        addresses = rows.where(self._within(full)).select(self._address().alias("address"))
+        lasts = Counter(map(int, addresses.approxQuantile("address", shares, 0.1 / n_parts)))
+        # An address that fills several parts cannot be divided, and gets a bucket to itself.
+        return {at + 1 for at in lasts} | {at for at, times in lasts.items() if times > 1}
+
+    def _write(
+        self, rows: DataFrame, arriving: Mapping[Bucket, float], merge: Merge | None
+    ) -> dict[Bucket, list[Bucket]]:
+        """Write the rows of these buckets, and give the buckets that may take the place of each."""
+        if not arriving:
+            return {}
+        limit = settings.bucket_bytes(self._spark)
+        expected = {b: b.size + size for b, size in arriving.items() if b.end - b.start > 1}
+        full = {bucket: size for bucket, size in expected.items() if size > limit}
+        rewritten = {b for b in arriving if merge or b in full or len(b.folders) >= _MOST_FOLDERS}
+        rows = rows.where(self._within(arriving)).unionByName(self._scan(rewritten))
+        edges = sorted(self._splits(rows, full).union(*((b.start, b.end) for b in arriving)))
+        name = f"rows-{uuid4().hex}"
+        folder, place = f"{self._versions.root}/{name}", bounds_reached(edges, self._address()) - 1
+        rows = merge(rows).to(self.schema) if merge else rows
+        write_buckets(rows, folder, place, self._key + self._spread)
+        sizes = files.folder_sizes(self._spark, folder)
+        _log.info("Wrote %d bytes for %d buckets in %s", sum(sizes.values()), len(arriving), folder)
+
+        def successor(old: Bucket, n: int) -> Bucket:
+            new, part = Bucket(*edges[n : n + 2]) if old in rewritten else old, f"bucket={n}"
+            if part not in sizes:
+                return new
+            return Bucket(*new[:2], new.size + sizes[part], (*new.folders, f"{name}/{part}"))
+
+        at = {edge: n for n, edge in enumerate(edges)}
+        return {b: [successor(b, n) for n in range(at[b.start], at[b.end])] for b in arriving}

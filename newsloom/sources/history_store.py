@@ -13,14 +13,17 @@ Keywords = DataFrame | Sequence[str] | None
 
 
 class HistoryStore:
-    """A history of which each run rewrites only the buckets that hold its keywords.
+    """A history of which each run rewrites only the buckets that hold its links.
+
+    A keyword too large for one bucket is divided by link, so a poll of ten links rewrites ten
+    buckets at most. Runs may overlap, and the history then has the rows of all of them.
 
     ``initial`` has the lines that it starts from, in the layout of ``link_history``. They count
     until the first write. The last complete version stays readable while the next is written.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
-        self._table = BucketedTable(spark, root, history.SCHEMA, ["keyword"], ["link"])
+        self._table = BucketedTable(spark, root, history.SCHEMA, ["keyword"], spread=["link"])
         self._initial = initial
 
     def exists(self) -> bool:
@@ -34,6 +37,10 @@ class HistoryStore:
         """The rows of all or of some keywords. A missing store is empty; a damaged one raises."""
         return self._table.read(keywords)
 
+    def look_up(self, links: DataFrame) -> DataFrame:
+        """The rows of these pairs of ``keyword`` and ``link``, from their own buckets alone."""
+        return self._table.look_up(links)
+
     def current(self) -> DataFrame:
         """What the next merge starts from: the stored rows, or else the initial lines."""
         if self._initial is None or self.exists():
@@ -53,10 +60,10 @@ class HistoryStore:
 
         The first merge also tidies the lines that the history began with.
         """
-        rows, label = history.from_run(crawled, run), self._table.label()
-        if label is None:
-            rows = rows.unionByName(self.current())
-        self._table.update(rows, history.winners, _MERGED, every_bucket=label != _MERGED)
+        rows = history.from_run(crawled, run)
+        if self._initial is not None and not self.exists():
+            rows = rows.unionByName(history.from_lines(self._initial))
+        self._table.update(rows, history.winners, _MERGED)
 
     def tidied(self) -> DataFrame:
         """One row per keyword and link, even if nothing has been merged yet."""

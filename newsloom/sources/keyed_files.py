@@ -15,31 +15,24 @@ from pyspark.sql.types import StructType
 from newsloom import files, settings
 from newsloom.scratch import broadcast_if_small
 
-_LEAST_BUCKETS = 8
+LEAST_BUCKETS = 8
 
 
 def buckets_for(spark: SparkSession, size_in_bytes: int) -> int:
     """The number of buckets, a power of two, for a table of this size."""
-    return max(_LEAST_BUCKETS, 2 ** (size_in_bytes // settings.bucket_bytes(spark)).bit_length())
+    return max(LEAST_BUCKETS, 2 ** (size_in_bytes // settings.bucket_bytes(spark)).bit_length())
 
 
-def _bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), buckets).cast("int")
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), buckets).cast("int")
 
 
-def buckets_of(rows: DataFrame, key: Sequence[str], buckets: int) -> list[int]:
-    """The buckets that hold the keys of these rows."""
-    return rows.select(F.collect_set(_bucket(key, buckets))).first()[0]
-
-
-def write_buckets(
-    rows: DataFrame, path: str, key: Sequence[str], order: Sequence[str], buckets: int
-) -> None:
-    """Write ``rows`` to a new folder of folders ``bucket=N``, sorted by ``key`` and ``order``."""
+def write_buckets(rows: DataFrame, path: str, bucket: Column, order: Sequence[str]) -> None:
+    """Write ``rows`` to a new folder of folders ``bucket=N``, each file sorted by ``order``."""
     (
-        rows.withColumn("bucket", _bucket(key, buckets))
+        rows.withColumn("bucket", bucket)
         .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", *key, *order)
+        .sortWithinPartitions("bucket", *order)
         .write.partitionBy("bucket")
         .parquet(path)
     )
@@ -47,26 +40,25 @@ def write_buckets(
 
 def read_wanted(
     spark: SparkSession,
-    scan: Callable[[list[int]], DataFrame],
+    scan: Callable[[DataFrame], DataFrame],
     key: StructType,
-    buckets: int,
     only: DataFrame | Sequence,
 ) -> DataFrame:
-    """The rows of some keys, from the buckets that ``scan`` is asked for.
+    """The rows of some keys, out of the buckets that ``scan`` gives for a frame of those keys.
 
     ``only`` is a frame with the columns of the key, or a list of values of a one-column key.
     """
     if isinstance(only, DataFrame):
         wanted = broadcast_if_small(only.to(key).distinct())
-        rows = scan(buckets_of(wanted, key.names, buckets))
+        rows = scan(wanted)
         return rows.join(wanted, key.names, "left_semi").select(*rows.columns)
     wanted = spark.createDataFrame([(value,) for value in only], key)
-    return scan(buckets_of(wanted, key.names, buckets)).where(F.col(*key.names).isin(list(only)))
+    return scan(wanted).where(F.col(*key.names).isin(list(only)))
 
 
 def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str], buckets: int) -> None:
     """Write ``rows`` to a new folder, each key's rows together and in ``order``."""
-    write_buckets(rows, f"{path}/{buckets}-buckets", [key], order, buckets)
+    write_buckets(rows, f"{path}/{buckets}-buckets", _bucket(key, buckets), [key, *order])
 
 
 def read_keyed(
@@ -83,8 +75,9 @@ def read_keyed(
     if only is None:
         return rows.drop("bucket")
 
-    def scan(numbers: list[int]) -> DataFrame:
+    def scan(wanted: DataFrame) -> DataFrame:
+        bucket = _bucket(key, int(folder.removesuffix("-buckets")))
+        (numbers,) = wanted.select(F.collect_set(bucket)).first()
         return rows.where(F.col("bucket").isin(numbers)).drop("bucket")
 
-    buckets = int(folder.removesuffix("-buckets"))
-    return read_wanted(spark, scan, StructType([schema[key]]), buckets, only)
+    return read_wanted(spark, scan, StructType([schema[key]]), only)

@@ -1,25 +1,37 @@
 """All-or-nothing publication of plain Parquet folders.
 
-Every write goes to a new folder, and an empty marker file made afterwards publishes it. Readers
-follow markers only, so a stopped job leaves the previous version in place, a rerun replaces rather
-than doubles, and a job may read the table that it replaces. Nothing is renamed, overwritten or
-deleted, which also suits object stores. One writer at a time is assumed, and expiring old
-versions is left to the storage's retention rules.
+Every write goes to a new folder, and a marker made afterwards publishes it under the next number.
+Readers follow markers only, so a stopped job leaves the previous version in place, a rerun replaces
+rather than doubles, and a job may read the table that it replaces. No data is renamed, overwritten
+or deleted, and expiring old versions is left to the storage's retention rules.
+
+Only one writer can get a number. That is how a writer whose result rests on the version before it
+learns of a rival. It needs a file system that renames a folder atomically, as HDFS and local disks
+do. On a plain object store, run one writer at a time.
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from typing import NamedTuple
+from itertools import takewhile
+from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import files, scratch
 
+_MOST_ATTEMPTS = 100
+
 _log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
+
+class ConflictError(RuntimeError):
+    """Another writer has published since the version that this one started from."""
+
 
 class Version(NamedTuple):
     number: int
@@ -33,6 +45,20 @@ def check_label(label: str) -> None:
         raise ValueError(f"A label holds letters, digits and underscores, unlike {label!r}.")
 
 
+def _number_after(previous: Version | None) -> str:
+    return f"{previous.number + 1 if previous else 0:010d}"
+
+
+def _folder_name(previous: Version | None, label: str) -> str:
+    check_label(label)
+    return f"{_number_after(previous)}.{label}.{uuid4().hex[:12]}"
+
+
+def label_of(folder: str) -> str:
+    """The label of a version, from the name or path of its folder."""
+    return folder.split(".")[-2]
+
+
 class Versions:
     """The published versions of the output at ``root``."""
 
@@ -41,13 +67,15 @@ class Versions:
 
     def _newest_first(self) -> Iterator[Version]:
         for page in reversed(files.list_names(self.spark, f"{self.root}/_published")):
-            for name in reversed(files.list_names(self.spark, f"{self.root}/_published/{page}")):
-                number, label, _ = name.split(".")
-                yield Version(int(number), label, f"{self.root}/{name}")
+            folder = f"{self.root}/_published/{page}"
+            for marker in reversed(files.list_names(self.spark, folder)):
+                if marker[0].isdigit():
+                    name = min(files.list_names(self.spark, f"{folder}/{marker}"))
+                    yield Version(int(marker[:10]), label_of(name), f"{self.root}/{name}")
 
-    def published(self) -> list[Version]:
-        """Oldest first; none if the output is missing. Any other failure is raised."""
-        return list(self._newest_first())[::-1]
+    def published(self, since: int = 0) -> list[Version]:
+        """From this number on, oldest first; a missing output has none. Other failures raise."""
+        return list(takewhile(lambda version: version.number >= since, self._newest_first()))[::-1]
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest version, or the newest with this label."""
@@ -60,16 +88,39 @@ class Versions:
             raise FileNotFoundError(f"{self.root} has no published version {label or 'at all'}.")
         return version
 
+    def _claim(self, previous: Version | None, name: str) -> None:
+        # Markers are filed by the thousand, so finding the latest never lists them all.
+        number = _number_after(previous)
+        if not files.claim(self.spark, f"{self.root}/_published/{number[:7]}xxx/{number}", name):
+            raise ConflictError(f"Another writer has published version {number} of {self.root}.")
+        _log.info("Published %s/%s", self.root, name)
+
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[str]:
-        """Give a new folder to write into, and publish it if the block ends without an error."""
-        check_label(label)
-        previous = self.latest()
-        name = f"{previous.number + 1 if previous else 0:010d}.{label}.{uuid4().hex[:12]}"
+        """Give a new folder to write into, and publish it if the block ends without an error.
+
+        Of writers that overlap, the last to finish gives the latest version.
+        """
+        name = _folder_name(self.latest(), label)
         yield f"{self.root}/{name}"
-        # Markers are filed by the thousand, so finding the latest never lists them all.
-        files.create_file(self.spark, f"{self.root}/_published/{name[:7]}xxx/{name}")
-        _log.info("Published %s/%s", self.root, name)
+        retry_on_conflict(lambda: self._claim(self.latest(), name))
+
+    @contextmanager
+    def publish_after(self, previous: Version | None, label: str) -> Iterator[str]:
+        """`publish` only if ``previous`` is then still the latest; else raise `ConflictError`."""
+        name = _folder_name(previous, label)
+        yield f"{self.root}/{name}"
+        self._claim(previous, name)
+
+
+def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
+    """Repeat a step that reads the latest version and publishes the next, until it is first."""
+    for _ in range(_MOST_ATTEMPTS - 1):
+        try:
+            return attempt()
+        except ConflictError as conflict:
+            _log.info("%s Trying again.", conflict)
+    return attempt()
 
 
 def new_run_id() -> str:

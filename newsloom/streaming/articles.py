@@ -188,9 +188,11 @@ class StoryLabels:
     SCHEMA = "spec_id BIGINT, seq BIGINT, cluster_id INT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rule: StoryRule = LOOSE):
-        self._documents = UpsertTable(spark, f"{root}/documents", self.DOCUMENTS, BY_SEARCH)
+        self._documents = UpsertTable(
+            spark, f"{root}/documents", self.DOCUMENTS, BY_SEARCH, spread=["seq"]
+        )
         newest = latest_batch_wins(ARTICLE_KEY)
-        self._labels = UpsertTable(spark, root, self.SCHEMA, BY_SEARCH, newest)
+        self._labels = UpsertTable(spark, root, self.SCHEMA, BY_SEARCH, newest, spread=["seq"])
         self._rule = rule
 
     def _relabel(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -18,7 +18,7 @@ from newsloom.streaming.sinks import AppendTable, UpsertTable, for_each_batch
 
 
 class HistoryStream:
-    """Upserts every batch of polls into a history, which batch runs may share between its runs.
+    """Upserts every batch of polls into a history, which batch runs may update meanwhile.
 
     Only the checkpoint lies in ``root``. A batch that is replayed after a stop changes nothing.
     """

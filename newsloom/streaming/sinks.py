@@ -93,8 +93,9 @@ class UpsertTable(BucketedTable):
         schema: str,
         key: Sequence[str],
         merge: Merge | None = None,
+        spread: Sequence[str] = (),
     ):
-        super().__init__(spark, f"{root}/data", schema, key)
+        super().__init__(spark, f"{root}/data", schema, key, spread)
         self._root, self._merge = root, merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

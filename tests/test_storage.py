@@ -61,9 +61,7 @@ def test_a_damaged_history_is_an_error_and_not_empty(spark, tmp_path):
         store.read().collect()
 
 
-def test_buckets_double_as_a_table_grows_and_a_failed_update_changes_nothing(
-    spark, tmp_path, limits
-):
+def test_growth_splits_a_bucket_and_a_failed_update_changes_nothing(spark, tmp_path, limits):
     table = BucketedTable(spark, str(tmp_path), "id BIGINT", ["id"])
     table.update(spark.range(200), None, "first")
     table.update(spark.range(200, 201), None, "second")
@@ -72,8 +70,9 @@ def test_buckets_double_as_a_table_grows_and_a_failed_update_changes_nothing(
         table.update(spark.range(1), failing, "failed")
     assert table.label() == "second"
     limits(bucket_bytes=500)
+    before = set(table.buckets())
     table.update(spark.range(201, 202), None, "third")
-    assert len(table.folders()) == 16
+    assert len(before & set(table.buckets())) == 7 and len(table.buckets()) > 9
     assert_rows(table.read(), [(n,) for n in range(202)])
     assert_rows(table.read(spark.range(199, 300)), [(199,), (200,), (201,)])
 
