@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.functions.text import occurrences
+from newsloom.operators.intervals import join_date_ranges
 from newsloom.operators.matching import TermIndex, as_query, matcher_for
 from newsloom.operators.ordering import rank_limits, top_up_to
 from newsloom.operators.sheets import NEWEST_FIRST, OLDEST_FIRST, PAGE_SIZE, result_limit
@@ -81,17 +82,21 @@ class SearchMatcher:
 
 def for_searches(matches: DataFrame, searches: DataFrame) -> DataFrame:
     """Hand each query's matches to the searches that ask it and whose date range they lie in."""
-    asked = broadcast_if_small(searches).select(
+    asked = searches.select(
         "spec_id", "query_id", "start_date", "end_date", "max_pages", "sort_mode"
     )
-    return matches.join(asked, "query_id").where(in_date_range())
+    return join_date_ranges(matches, asked, "query_id")
+
+
+def match_searches(corpus: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
+    """`keyword_search` of a corpus made by `searchable`, for searches made by `with_queries`."""
+    matches = SearchMatcher(searches).match(corpus)
+    return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
 
 
 def keyword_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
     """Every search (``spec_id``) with every article that it matches, whichever fetched it."""
-    searches = with_queries(specs)
-    matches = SearchMatcher(searches).match(searchable(articles, *keep))
-    return for_searches(matches, searches).select("spec_id", *SOURCE_KEY, "pub_date", *keep)
+    return match_searches(searchable(articles, *keep), with_queries(specs), *keep)
 
 
 def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: Column) -> DataFrame:

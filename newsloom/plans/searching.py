@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.operators import search
+from newsloom.operators.history import split_by_arrival
 from newsloom.plans import inputs
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.sources.tables import read_articles, read_spread
+from newsloom.sources.tables import has_table, read_articles, read_spread
+from newsloom.sources.text_index import TextIndex
+from newsloom.sources.versions import output_path
 
 
 def _archive_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,6 +28,35 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_search(*_archive_and_searches(spark, data_dir), "link")
 
 
+def _text_index(spark: SparkSession, out_dir: str | None) -> TextIndex:
+    return TextIndex(spark, output_path(spark, out_dir, "archive_index"))
+
+
+def archive_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the archive's text in two loads, and count each month's articles per character pair.
+
+    The earlier half of the arrivals is searchable while the later is indexed. ``n_added`` counts
+    what the later load brought. Articles that the index already holds are left alone.
+    """
+    index = _text_index(spark, out_dir)
+    earlier, later = split_by_arrival(read_spread(spark, data_dir, "articles"), [])
+    index.add(earlier, "earlier")
+    index.add(later, "later")
+    return index.gram_counts("later")
+
+
+def indexed_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`keyword_search` through the stored index, reading only the postings and articles it needs.
+
+    Any articles in the data folder are added to the index first. To try new sheets against the
+    index as it is, give a folder that holds just them.
+    """
+    index = _text_index(spark, out_dir)
+    if has_table(spark, data_dir, "articles"):
+        index.add(read_spread(spark, data_dir, "articles"))
+    return index.search(inputs.searches(spark, data_dir))
+
+
 def search_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each search's matches as its sheet asks, and keep its first pages of ten."""
     return search.search_top_n(*_archive_and_searches(spark, data_dir), "link")
