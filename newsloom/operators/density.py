@@ -2,8 +2,9 @@
 
 The pairs of neighbours are never listed. Exact reprints are one weighted point, each tile of the
 similarity join reports a few *links* per point, and a mass of near-copies is first tied together
-in small hands, after which its members need no comparing with each other. One join serves any
-number of settings, each a pair of ``eps`` and ``min_samples``.
+in small hands. Its members then need no comparing with each other, and seldom with those of another
+mass (`newsloom.operators.masses`). One join serves any number of settings, each a pair of ``eps``
+and ``min_samples``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from newsloom import settings
 from newsloom.operators import tiling
 from newsloom.operators.components import MAX_CONTRACTIONS, both_directions, connected_components
 from newsloom.operators.kernels import Density, Tile
-from newsloom.operators.ordering import first_row
+from newsloom.operators.masses import spare_masses
 from newsloom.operators.tiling import TOLERANCE, key_threshold
 from newsloom.scratch import broadcast_if_small, materialize
 
@@ -60,9 +61,8 @@ def _tile_links(tiled: DataFrame, by: Sequence[str], grid: Grid, approximate: bo
     return tiling.map_tiles(tiled, by, work, f"{SETTING_COLUMNS}, {_LINK_COLUMNS}")
 
 
-def _deal_hands(routed: DataFrame, crowded: DataFrame, by: Sequence[str]) -> DataFrame:
+def _deal_hands(routed: DataFrame, crowded: DataFrame, by: Sequence[str], hand: int) -> DataFrame:
     """Deal each crowded shard out into small tiles, twice, so that the two deals interlock."""
-    hand = max(2, settings.tile_size(routed.sparkSession) // 16)
     deals = F.when(F.col("n_probes").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
     n_hands = F.coalesce(F.ceil(F.col("n_probes") / hand), F.lit(1))
     return (
@@ -72,16 +72,6 @@ def _deal_hands(routed: DataFrame, crowded: DataFrame, by: Sequence[str]) -> Dat
     )
 
 
-def _unsettled_crowds(members: DataFrame, strict_links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Let only those members probe their shard that are outside its largest known cluster."""
-    known = connected_components(strict_links.select(*by, "src", "dst"), by)
-    members = members.join(broadcast_if_small(known), [*by, "id"], "left")
-    sizes = members.where(F.col("component").isNotNull()).groupBy(*by, "shard", "component").count()
-    largest = first_row(sizes, [*by, "shard"], [F.desc("count"), "component"])
-    marked = members.join(broadcast_if_small(largest), [*by, "shard", "component"], "left")
-    return marked.withColumn("probe", F.col("count").isNull())
-
-
 def density_links(
     points: DataFrame, by: Sequence[str], grid: Grid, approximate: bool = False
 ) -> DataFrame:
@@ -90,12 +80,15 @@ def density_links(
     crowded = tiling.crowded_shards(routed, by)
     if crowded is None:
         return _tile_links(tiling.whole_shards(routed), by, grid, approximate)
-    links = materialize(_tile_links(_deal_hands(routed, crowded, by), by, grid, approximate))
+    hand = max(2, settings.tile_size(routed.sparkSession) // 16)
+    links = materialize(_tile_links(_deal_hands(routed, crowded, by, hand), by, grid, approximate))
     # Cores that are connected under the strictest setting are so under all of them.
     eps_values, min_samples_values = zip(*grid)
     strict = (F.col("eps") == min(eps_values)) & (F.col("min_samples") == max(min_samples_values))
+    known = connected_components(links.where(strict & F.col("dense")).select(*by, "src", "dst"), by)
     members = routed.join(crowded, [*by, "shard"], "left_semi")
-    unsettled = _unsettled_crowds(members, links.where(strict & F.col("dense")), by)
+    members = members.join(broadcast_if_small(known), [*by, "id"], "left")
+    unsettled = spare_masses(members, by, max(eps_values), hand)
     rest = tiling.cut_into_tiles(unsettled, by, symmetric=False)
     return links.unionByName(_tile_links(rest, by, grid, approximate))
 
