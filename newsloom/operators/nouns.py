@@ -16,7 +16,7 @@ from newsloom.scratch import broadcast_if_small, materialize
 Analyzer = Callable[[str], Sequence[str]]
 AnalyzerFactory = Callable[[], Analyzer]
 
-_HANGUL_RUN = f"{HANGUL_SYLLABLE}+"
+HANGUL_RUN = f"{HANGUL_SYLLABLE}+"
 _LEAST_STEM = 2
 
 
@@ -56,7 +56,7 @@ def hangul_analyzer() -> Analyzer:
     Like the real ones it composes decomposed syllables and returns Hangul only, but it tells
     nouns from predicates by the default particles and endings alone.
     """
-    runs = re.compile(_HANGUL_RUN)
+    runs = re.compile(HANGUL_RUN)
     particle = re.compile(f"(?<=..)(?:{'|'.join(PARTICLES)})$")
 
     def nouns(text: str) -> list[str]:
@@ -67,12 +67,14 @@ def hangul_analyzer() -> Analyzer:
     return nouns
 
 
-def _hangul_runs(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_HANGUL_RUN), 0)
+def hangul_runs(text: str) -> Column:
+    """The maximal runs of Hangul syllables in a text."""
+    return F.regexp_extract_all(text, F.lit(HANGUL_RUN), 0)
 
 
-def _words_of(lexicon: DataFrame, word_class: str) -> DataFrame:
-    wanted = (F.col("word_class") == word_class) & F.col("word").rlike(rf"\A{_HANGUL_RUN}\z")
+def words_of(lexicon: DataFrame, *classes: str) -> DataFrame:
+    """A stored table of each Hangul ``word`` that the lexicon lists in one of these classes."""
+    wanted = F.col("word_class").isin(*classes) & F.col("word").rlike(rf"\A{HANGUL_RUN}\z")
     return materialize(lexicon.where(wanted).select("word").distinct())
 
 
@@ -113,10 +115,10 @@ def lexicon_nouns(
     article; rows with equal keys are copies.
     """
     articles = materialize(articles)
-    runs = articles.select(*key, F.posexplode(_hangul_runs(text)).alias("run_pos", "run"))
+    runs = articles.select(*key, F.posexplode(hangul_runs(text)).alias("run_pos", "run"))
     in_order = F.sort_array(F.collect_set(F.struct("run_pos", "pieces")))
     nouns = (
-        runs.join(broadcast_if_small(_split_runs(runs, _words_of(lexicon, "noun"))), "run")
+        runs.join(broadcast_if_small(_split_runs(runs, words_of(lexicon, "noun"))), "run")
         .groupBy(*key)
         .agg(F.flatten(in_order["pieces"]).alias("nouns"))
     )
@@ -152,16 +154,16 @@ def lexicon_gaps(
     A stem is a Hangul word of a summary without its trailing particle. It is used like a noun if
     ``min_articles`` articles have it and ``min_particles`` different particles follow it.
     """
-    run = F.explode(F.array_distinct(_hangul_runs("snippet_raw"))).alias("run")
+    run = F.explode(F.array_distinct(hangul_runs("snippet_raw"))).alias("run")
     runs = articles.select(*key, "crawled_at", run)
-    stems = materialize(_stems(runs, _words_of(lexicon, "particle")))
+    stems = materialize(_stems(runs, words_of(lexicon, "particle")))
     unlisted = materialize(
         stems.groupBy("stem")
         .agg(F.count("particle").cast("int").alias("n_particles"))
         .where(F.col("n_particles") >= min_particles)
         .join(lexicon, F.col("stem") == F.col("word"), "left_anti")
     )
-    split = _split_runs(unlisted.withColumnRenamed("stem", "run"), _words_of(lexicon, "noun"))
+    split = _split_runs(unlisted.withColumnRenamed("stem", "run"), words_of(lexicon, "noun"))
     compounds = split.where(F.array_join("pieces", "") == F.col("run")).select("run").toDF("stem")
     spellings = stems.join(unlisted.join(compounds, "stem", "left_anti"), "stem")
     return (

@@ -15,6 +15,7 @@ from newsloom.functions.dates import (
 )
 from newsloom.functions.text import clean_snippet
 from newsloom.operators.clustering import LOOSE, NOISE, StoryRule, cluster_documents
+from newsloom.operators.noun_model import NounModel, model_nouns
 from newsloom.operators.nouns import AnalyzerFactory, analyzer_nouns, extract_nouns, lexicon_nouns
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.press import press_lookup
@@ -23,8 +24,8 @@ from newsloom.scratch import broadcast_if_small, materialize
 
 CRAWL_ORDER = ["page_offset", "fetch_id", "item_pos"]
 
-# Where nouns come from: an analyzer, a table in the layout of ``noun_lexicon``, or the light rule.
-NounSource = AnalyzerFactory | DataFrame | None
+# Where nouns come from: an analyzer, a table like ``noun_lexicon``, a model, or the light rule.
+NounSource = AnalyzerFactory | DataFrame | NounModel | None
 
 PLAIN_COLUMNS = "crawl_date keyword pub_date press_name title link snippet page_offset".split()
 CLUSTERED_COLUMNS = (
@@ -78,8 +79,11 @@ def enrich_items(
 ) -> DataFrame:
     """`clean_items` plus the publisher's name and ID, and the nouns of the uncleaned summary."""
     cleaned = press_lookup(clean_items(items, date_rule), directory)
+    key = ["spec_id", *_crawl_order(items)]
     if isinstance(nouns, DataFrame):
-        return lexicon_nouns(cleaned, nouns, ["spec_id", *_crawl_order(items)])
+        return lexicon_nouns(cleaned, nouns, key)
+    if isinstance(nouns, NounModel):
+        return model_nouns(cleaned, nouns, key).drop("starts")
     return analyzer_nouns(cleaned, nouns) if nouns else extract_nouns(cleaned)
 
 
@@ -156,10 +160,10 @@ def archive_report(
     return placed.join(cleaned.drop("press_name", "nouns"), SOURCE_KEY)
 
 
-def report_index(
-    specs: DataFrame, pages: DataFrame, articles: DataFrame, keywords: DataFrame
+def with_sizes(
+    searches: DataFrame, pages: DataFrame, articles: DataFrame, keywords: DataFrame
 ) -> DataFrame:
-    """One line per search, with its report's name and size, even if it found nothing."""
+    """Add to each search how many pages, articles, stories, strays and terms its report has."""
     cluster = F.col("cluster_id")
     per_search = [
         pages.groupBy("spec_id").agg(F.count_distinct("fetch_id").alias("n_pages")),
@@ -170,10 +174,17 @@ def report_index(
         ),
         keywords.groupBy("spec_id").agg(F.count("*").alias("n_terms")),
     ]
-    index = run_stamp(specs).select("spec_id", "job_id", "report_name")
     for counts in per_search:
-        index = index.join(counts, "spec_id", "left")
-    return index.fillna(0)
+        searches = searches.join(counts, "spec_id", "left")
+    return searches.fillna(0)
+
+
+def report_index(
+    specs: DataFrame, pages: DataFrame, articles: DataFrame, keywords: DataFrame
+) -> DataFrame:
+    """One line per search, with its report's name and size, even if it found nothing."""
+    named = run_stamp(specs).select("spec_id", "job_id", "report_name")
+    return with_sizes(named, pages, articles, keywords)
 
 
 def dedup_by_title(report: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that clean extracted articles: their dates, publishers, summaries and nouns."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from newsloom.functions import dates
 from newsloom.functions.terms import ENDINGS, PARTICLES
 from newsloom.functions.text import clean_snippet
-from newsloom.operators import nouns, press, quality
+from newsloom.operators import noun_model, nouns, press, quality
+from newsloom.operators.noun_scores import answer_key, score_nouns
 from newsloom.operators.nouns import AnalyzerFactory, hangul_analyzer
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.schemas import ARTICLE_KEY
-from newsloom.sources.tables import read_articles, read_spread, read_table
+from newsloom.sources.tables import has_table, read_articles, read_spread, read_table
 from newsloom.sources.versions import output_path, publish_table, publish_tables
 
 
@@ -114,6 +116,63 @@ def lexicon_gaps(
     return publish_tables({"gaps": gaps, "entries": entries}, root)["gaps"]
 
 
+def _analysed_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not has_table(spark, data_dir, "noun_docs"):
+        return spark.createDataFrame([], "word STRING")
+    return read_table(spark, data_dir, "noun_docs").select(F.explode("nouns").alias("word"))
+
+
+def _words_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct summaries, the words in them, and the words of the watched keywords."""
+    articles = read_articles(spark, data_dir).select(*ARTICLE_KEY, "keyword", "snippet_raw")
+    articles = materialize(articles)
+    return articles, noun_model.count_words(articles), noun_model.count_words(articles, "keyword")
+
+
+def learned_nouns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: bool = False
+) -> DataFrame:
+    """Learn from the archive to find nouns, also the names and compounds that the dictionary lacks.
+
+    The model is saved as ``noun_model``, for reports to use, and applied as loaded again; with
+    ``reuse`` the saved one is applied without learning. Its accuracy against an outside analyzer's
+    nouns, which play no part in learning, is published as ``noun_model_accuracy``.
+    """
+    articles, words, names = _words_and_names(spark, data_dir)
+    lexicon = read_table(spark, data_dir, "noun_lexicon")
+    root = output_path(spark, out_dir, "noun_model")
+    if not reuse:
+        publish_tables(noun_model.learn_noun_model(words, lexicon, names)._asdict(), root)
+    readings = materialize(noun_model.read_words(words, inputs.saved_noun_model(spark, root)))
+    figures = score_nouns(readings, answer_key(articles, lexicon, _analysed_nouns(spark, data_dir)))
+    publish_table(figures, output_path(spark, out_dir, "noun_model_accuracy"))
+    found = noun_model.attach_nouns(articles, readings, ARTICLE_KEY)
+    return found.select(*ARTICLE_KEY, "nouns", "starts")
+
+
+def noun_accuracy(spark: SparkSession, data_dir: str, withhold_one_in: int = 5) -> DataFrame:
+    """Compare rule, dictionary and learned model on nouns that are withheld from the dictionary.
+
+    Those nouns count as unlisted, like the ones that only the outside analyzer knows.
+    """
+    articles, words, names = _words_and_names(spark, data_dir)
+    lexicon = read_table(spark, data_dir, "noun_lexicon")
+    drawn = F.pmod(F.xxhash64("word"), withhold_one_in) == 0
+    is_withheld = drawn & F.col("word_class").eqNullSafe("noun")
+    lexicon, withheld = lexicon.where(~is_withheld), lexicon.where(is_withheld).select("word")
+    answers = answer_key(articles, lexicon, withheld.union(_analysed_nouns(spark, data_dir)))
+    readings = {
+        "rule": nouns.extract_nouns(words, "word"),
+        "dictionary": nouns.lexicon_nouns(words, lexicon, ["word"], "word"),
+        "model": noun_model.read_words(words, noun_model.learn_noun_model(words, lexicon, names)),
+    }
+    scores = (
+        score_nouns(found, answers).select(F.lit(method).alias("method"), "*")
+        for method, found in readings.items()
+    )
+    return reduce(DataFrame.union, scores)
+
+
 def analyzer_nouns(
     spark: SparkSession, data_dir: str, analyzer: AnalyzerFactory = hangul_analyzer
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import extraction, press, sheets
+from newsloom.operators.noun_model import NounModel
+from newsloom.operators.nouns import AnalyzerFactory
+from newsloom.operators.report import NounSource
 from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.schemas import ARTICLE_KEY, SCHEMAS
 from newsloom.sources.tables import has_table, read_spread, read_table
-from newsloom.sources.versions import output_path
+from newsloom.sources.versions import output_path, read_together
 
 
 def job_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +56,26 @@ def history_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Hi
     return HistoryStore(spark, root, link_history(spark, data_dir))
 
 
+def saved_noun_model(spark: SparkSession, root: str) -> NounModel:
+    """The latest model that was published at ``root``."""
+    return NounModel(**read_together(spark, root, NounModel._fields))
+
+
+def noun_source(
+    spark: SparkSession,
+    data_dir: str,
+    analyzer: AnalyzerFactory | None = None,
+    lexicon: bool = False,
+    noun_model: str | None = None,
+) -> NounSource:
+    """Where a report's nouns come from, by the one option that is given; else the light rule."""
+    if sum(map(bool, (analyzer, lexicon, noun_model))) > 1:
+        raise ValueError("Nouns come from one of an analyzer, the lexicon and a model.")
+    if noun_model:
+        return saved_noun_model(spark, noun_model)
+    return read_table(spark, data_dir, "noun_lexicon") if lexicon else analyzer
+
+
 def documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The distinct analysed articles that have a noun: their key, ``nouns`` and ``keep``."""
     analysed = drop_empty_nouns(read_table(spark, data_dir, "noun_docs"))

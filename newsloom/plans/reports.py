@@ -32,15 +32,7 @@ def _new_run(
     return store.new_run(options, table_bytes(spark, data_dir, source))
 
 
-def _noun_source(
-    spark: SparkSession, data_dir: str, analyzer: AnalyzerFactory | None, lexicon: bool
-) -> NounSource:
-    if analyzer and lexicon:
-        raise ValueError("Nouns come from an analyzer or from the lexicon, not from both.")
-    return read_table(spark, data_dir, "noun_lexicon") if lexicon else analyzer
-
-
-def _write_bundle(run: NewRun, clustered_report: DataFrame) -> None:
+def write_bundle(run: NewRun, clustered_report: DataFrame) -> None:
     """Write a report's articles, their keyword counts and their word-cloud weights."""
     articles = run.write("articles", clustered_report)
     keywords = run.write("keywords", counts.keyword_rank(articles))
@@ -59,7 +51,7 @@ def _run_news_report(
     items, directory = inputs.delivered_items(spark, data_dir), inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, nouns=nouns)
     with _new_run(spark, data_dir, out_dir, "news_report", options) as run:
-        _write_bundle(run, articles)
+        write_bundle(run, articles)
     return run
 
 
@@ -71,13 +63,15 @@ def news_report(
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
     lexicon: bool = False,
+    noun_model: str | None = None,
 ) -> DataFrame:
     """Each search's cleaned articles, grouped into stories and put in reading order.
 
     Publishes the articles together with their keyword counts and word-cloud weights. Nouns come
-    from the light rule, from an ``analyzer``, or with ``lexicon`` from the dictionary.
+    from the light rule, from an ``analyzer``, with ``lexicon`` from the dictionary, or from the
+    model that `learned_nouns` has saved in the folder ``noun_model``.
     """
-    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    nouns = inputs.noun_source(spark, data_dir, analyzer, lexicon, noun_model)
     return _run_news_report(spark, data_dir, out_dir, options, rule, nouns).read("articles")
 
 
@@ -89,9 +83,10 @@ def news_report_keywords(
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
     lexicon: bool = False,
+    noun_model: str | None = None,
 ) -> DataFrame:
     """The same run as `news_report`, giving its keyword counts and word-cloud weights."""
-    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    nouns = inputs.noun_source(spark, data_dir, analyzer, lexicon, noun_model)
     run = _run_news_report(spark, data_dir, out_dir, options, rule, nouns)
     cloud = run.read("cloud").select("spec_id", "term", F.col("weight").alias("cloud_weight"))
     return run.read("keywords").join(cloud, ["spec_id", "term"], "left")
@@ -104,7 +99,7 @@ def _run_analysed_report(
     documents = inputs.documents(spark, data_dir, *fields)
     articles = report.analysed_report(documents, inputs.directory(spark, data_dir), rule)
     with _new_run(spark, data_dir, out_dir, "analysed_report", options, "noun_docs") as run:
-        _write_bundle(run, articles)
+        write_bundle(run, articles)
     return run
 
 
@@ -181,7 +176,7 @@ def _run_sheets(
     directory = inputs.directory(spark, data_dir)
     articles = report.clustered_report(items, directory, story_rule=rule, nouns=nouns)
     with store.new_run(options, table_bytes(spark, data_dir, "result_pages")) as run:
-        _write_bundle(run, articles)
+        write_bundle(run, articles)
         index = report.report_index(specs, pages, run.read("articles"), run.read("keywords"))
         index = run.write("index", index)
     store.enter(run)
@@ -196,13 +191,14 @@ def job_sheet_run(
     rule: StoryRule = LOOSE,
     analyzer: AnalyzerFactory | None = None,
     lexicon: bool = False,
+    noun_model: str | None = None,
 ) -> DataFrame:
     """Run every search of every job sheet over the archived pages, and list the reports written.
 
     Only the pages that a sheet still asks for count. The list is published with the reports.
     """
     store = ReportStore(spark, output_path(spark, out_dir, "job_sheet_run"))
-    nouns = _noun_source(spark, data_dir, analyzer, lexicon)
+    nouns = inputs.noun_source(spark, data_dir, analyzer, lexicon, noun_model)
     return _run_sheets(spark, data_dir, store, options, rule, nouns)
 
 
