@@ -15,6 +15,7 @@ from newsloom.plans import (
     crawl,
     models,
     monitoring,
+    refresh,
     reports,
     searching,
     stories,
@@ -25,7 +26,10 @@ from newsloom.plans import (
 from newsloom.session import build_session
 from newsloom.sources.versions import output_path, publish_table
 
-_PLANS = (reports, crawl, cleaning, monitoring, searching, trends, terms, stories, models, streams)
+_PLANS = (
+    *(reports, refresh, crawl, cleaning, monitoring, searching),
+    *(trends, terms, stories, models, streams),
+)
 _FOLDERS = ("spark", "data_dir", "out_dir")
 
 

@@ -36,7 +36,7 @@ PORTAL = Selectors()
 # The whole class attribute of a publisher's entry on the directory page.
 DIRECTORY_ENTRY_CLASS = "list_press nclicks('rig.renws2pname')"
 
-_ITEMS = """ARRAY<STRUCT<
+ITEMS = """ARRAY<STRUCT<
     info_spans: ARRAY<STRING>, press_raw: STRING, title: STRING, link: STRING,
     snippet_raw: STRING>>"""
 _FIELD_LISTS = """STRUCT<
@@ -77,7 +77,7 @@ def page_items(html: Column | str, selectors: Selectors = PORTAL) -> Column:
             )
         return items
 
-    return _from_page(html, read, _ITEMS)
+    return _from_page(html, read, ITEMS)
 
 
 def has_result_list(html: Column | str, selectors: Selectors = PORTAL) -> Column:

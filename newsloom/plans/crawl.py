@@ -14,7 +14,7 @@ from newsloom.operators.extraction import PORTAL, Selectors
 from newsloom.operators.sheets import MOST_PAGES, SEARCH_URL
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
-from newsloom.sources.page_archive import IDENTIFYING_FIELDS, page_scan
+from newsloom.sources.page_archive import IDENTIFYING_FIELDS, LoadLimits, PageArchive
 from newsloom.sources.schemas import ARTICLE_KEY
 from newsloom.sources.tables import read_spread, read_table
 from newsloom.sources.versions import output_path, publish_table, publish_tables
@@ -90,15 +90,21 @@ def missing_requests(
 
 
 def load_page_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "json"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_format: str = "json",
+    limits: LoadLimits = LoadLimits(),
 ) -> DataFrame:
-    """Load a fetcher's folder of JSON, Parquet or HTML files into the typed page table.
+    """Add the new JSON, Parquet or HTML files of a fetcher's folder to the typed page table.
 
-    Unreadable records are published beside the pages. Gives each stored page's size and SHA-256,
-    against which the fetcher's own records can be checked.
+    Unreadable records are published beside the pages. Gives the size and SHA-256 of each page
+    added, as read back, against which the fetcher's own records can be checked.
     """
-    scan = page_scan(spark, data_dir, file_format)
-    pages = publish_tables(scan._asdict(), output_path(spark, out_dir, "page_archive"))["pages"]
+    archive = PageArchive(spark, output_path(spark, out_dir, "page_archive"))
+    first_load = archive.n_loads()
+    archive.load(data_dir, file_format, limits)
+    pages = archive.pages(range(first_load, archive.n_loads()))
     return pages.select(
         *IDENTIFYING_FIELDS,
         F.octet_length("html").cast("bigint").alias("html_bytes"),

@@ -1,11 +1,20 @@
-"""A fetcher's folder of archived result pages.
+"""A fetcher's folder of archived result pages, and the table that it is loaded into bit by bit.
 
 ``json`` and ``parquet`` files hold records with the columns of ``result_pages``. ``html`` files
 hold one page each, and their names say the rest, as a query string::
 
     fetch_id=7&spec_id=3&keyword=R%26D&page_offset=11&crawled_at=2024-03-08T07%3A14%3A50.html
+
+New files are read twice. The first pass keeps a narrow row per record and chooses among the copies
+of a fetch, which gives one bit per record. The second writes the records whose bit is set. So the
+HTML is written once and never shuffled.
 """
 
+import logging
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,69 +25,69 @@ from pyspark.sql.types import StructType
 
 from newsloom.functions.checks import failed_checks
 from newsloom.functions.urls import url_param
-from newsloom.operators.ordering import first_row
-from newsloom.scratch import materialize
+from newsloom.scratch import broadcast_if_small, materialize, scratch_scope
 from newsloom.sources.schemas import SCHEMAS
+from newsloom.sources.versions import Versions, retry_on_conflict
 
 IDENTIFYING_FIELDS = ("fetch_id", "spec_id", "keyword", "page_offset", "crawled_at")
 
+_TABLES = {
+    "pages": SCHEMAS["result_pages"],
+    "rejects": f"{SCHEMAS['result_pages']}, unreadable STRING, file STRING, problems ARRAY<STRING>",
+    "ledger": "path STRING, length BIGINT, modified_at TIMESTAMP",
+}
 _LONGEST_JSON_STRING = 2**31 - 1
 # A Parquet file without records is hardly more than its footer.
 _LONGEST_EMPTY_FILE = 2**16
 
+_log = logging.getLogger(__name__)
+
 
 class PageScan(NamedTuple):
-    """Each fetch once, and the records that could not be read, with their file and reasons."""
+    """Each fetch once, the unreadable records with their file and reasons, and the pages' ids."""
 
     pages: DataFrame
     rejects: DataFrame
+    fetch_ids: DataFrame
+
+
+@dataclass(frozen=True)
+class LoadLimits:
+    """What one load takes in at most. A larger backlog makes several, each safe once finished.
+
+    That bounds the names that the driver holds, and the bits that are broadcast.
+    """
+
+    most_files: int = 100_000
+    most_bytes: int = 32 * 2**30
 
 
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _json_records(spark: SparkSession, path: str) -> DataFrame:
+def _list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(list(paths), "binaryFile")
+
+
+def _json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.schema(f"{SCHEMAS['result_pages']}, unreadable STRING").options(
         columnNameOfCorruptRecord="unreadable",
         maxStringLen=_LONGEST_JSON_STRING,
         recursiveFileLookup=True,
     )
-    return reader.json(path).select("*", _file())
-
+    return reader.json(paths).select("*", _file())
 
-def _holds_no_rows(content: bytes) -> bool:
-    try:
-        return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
-    except (pa.ArrowException, OSError):
-        return False
 
-
-def _sound_empty_files(listed: DataFrame) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def is_empty(contents: pa.Array) -> pa.Array:
-        return pa.array(map(_holds_no_rows, contents.to_pylist()), pa.bool_())
-
-    small = listed.where(F.col("length") <= _LONGEST_EMPTY_FILE)
-    return small.where(is_empty("content")).select("file")
-
-
-def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records that can be read, and an unreadable one for each file that has lost any."""
+def _parquet_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    scan = reader.schema(SCHEMAS["result_pages"]).parquet(path).select("*", _file())
-    records = materialize(scan)
-    # Counting reads footers only, so it tells how many records a file should have given.
-    promised, given = (rows.groupBy("file").count() for rows in (scan, records))
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("*", _file())
-    sound = promised.intersect(given).select("file").union(_sound_empty_files(listed))
-    damaged = listed.select("file").subtract(sound).withColumn("unreadable", F.lit("damaged file"))
-    both = records.unionByName(damaged, allowMissingColumns=True)
-    return both.select(*scan.columns[:-1], "unreadable", "file")
+    unreadable = F.lit(None).cast("string").alias("unreadable")
+    return reader.schema(SCHEMAS["result_pages"]).parquet(*paths).select("*", unreadable, _file())
 
 
-def _html_records(spark: SparkSession, path: str) -> DataFrame:
-    pages = spark.read.text(path, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+def _html_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter="*.html", recursiveFileLookup=True)
     # Spark reports the path as a URI, in which each percent sign of the name is escaped again.
     name = F.replace(F.regexp_extract(_file(), r"([^/]*)\.html$", 1), F.lit("%25"), F.lit("%"))
     address = F.concat(F.lit("?"), name)
@@ -88,21 +97,146 @@ def _html_records(spark: SparkSession, path: str) -> DataFrame:
     }
     columns["html"] = F.try_validate_utf8("value")
     columns["unreadable"] = F.when(~F.is_valid_utf8("value"), F.make_valid_utf8("value"))
+    pages = reader.text(paths, wholetext=True)
     return pages.select(*(value.alias(name) for name, value in columns.items()), _file())
 
 
 _READERS = {"json": _json_records, "parquet": _parquet_records, "html": _html_records}
 
 
-def page_scan(spark: SparkSession, path: str, file_format: str = "json") -> PageScan:
-    """Load an archive without changing a character. Of a fetch's copies the first is kept."""
+def _holds_no_rows(content: bytes) -> bool:
+    try:
+        return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _damaged_files(spark: SparkSession, paths: list[str], records: DataFrame) -> DataFrame:
+    """A reject for each Parquet file that has not given all its ``records``."""
+
+    @F.arrow_udf("boolean")
+    def is_empty(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_holds_no_rows, contents.to_pylist()), pa.bool_())
+
+    # Counting reads footers only, so it tells how many records a file should have given.
+    promised = _parquet_records(spark, paths).groupBy("file").count()
+    whole = promised.intersect(records.groupBy("file").count()).select("file")
+    listed = _list_files(spark, paths).select("*", _file())
+    empty = listed.where(F.col("length") <= _LONGEST_EMPTY_FILE).where(is_empty("content"))
+    damaged = listed.select("file").subtract(whole.union(empty.select("file")))
+    reasons = {"unreadable": F.lit("damaged file"), "problems": F.lit(["unreadable"])}
+    return damaged.withColumns(reasons)
+
+
+def _keep_records(records: DataFrame, chosen: DataFrame) -> DataFrame:
+    word, bit = F.shiftright("record", 6).alias("word"), F.pmod("record", 64).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = broadcast_if_small(chosen.groupBy(word).agg(F.bit_or(one).alias("bits")))
+    return records.select("*", word).join(words, "word").where(F.getbit("bits", bit) == 1)
+
+
+def page_scan(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    file_format: str = "json",
+    held: DataFrame | None = None,
+) -> PageScan:
+    """Read a folder or some files without changing a character.
+
+    Of a fetch's copies the first is kept, and none if its ``fetch_id`` is among the ``held``.
+    """
     if file_format not in _READERS:
         raise ValueError(f"An archive's format is one of {list(_READERS)}, not {file_format!r}.")
+    paths = [paths] if isinstance(paths, str) else list(paths)
     problems = failed_checks(
         unreadable=F.col("unreadable").isNotNull(),
         **{f"no_{name}": F.col(name).isNull() for name in IDENTIFYING_FIELDS},
     )
-    records = materialize(_READERS[file_format](spark, path).withColumn("problems", problems))
-    sound = F.size("problems") == 0
-    pages = records.where(sound).drop("unreadable", "file", "problems")
-    return PageScan(first_row(pages, ["fetch_id"], ["stored_at"]), records.where(~sound))
+    checked = _READERS[file_format](spark, paths).withColumn("problems", problems)
+    # Both passes scan one listing in the same splits, so they number the records alike.
+    records = checked.withColumn("record", F.monotonically_increasing_id())
+    reject = F.when(F.size("problems") > 0, F.struct(*checked.columns)).alias("reject")
+    seen = materialize(records.select("record", "fetch_id", "stored_at", "file", reject))
+    sound = seen.where(F.col("reject").isNull())
+    first = F.min(F.struct("stored_at", "record"))["record"].alias("record")
+    chosen = sound.groupBy("fetch_id").agg(first)
+    if held is not None:
+        span = sound.select(F.min("fetch_id"), F.max("fetch_id")).first()
+        nearby = held.select("fetch_id").where(F.col("fetch_id").between(*span))
+        chosen = chosen.join(nearby.hint("merge"), "fetch_id", "left_anti")
+    rejects = seen.where(F.col("reject").isNotNull()).select("reject.*")
+    if file_format == "parquet":
+        rejects = rejects.unionByName(_damaged_files(spark, paths, seen), allowMissingColumns=True)
+    pages = _keep_records(records, chosen).to(StructType.fromDDL(SCHEMAS["result_pages"]))
+    return PageScan(pages, rejects, chosen.select("fetch_id"))
+
+
+def _in_loads(listed: DataFrame, limits: LoadLimits) -> Iterator[list[str]]:
+    paths, size = [], 0
+    for path, length in listed.select("path", "length").orderBy("path").toLocalIterator():
+        if paths and (len(paths) == limits.most_files or size + length > limits.most_bytes):
+            yield paths
+            paths, size = [], 0
+        paths.append(path)
+        size += length
+    if paths:
+        yield paths
+
+
+class PageArchive:
+    """The pages loaded so far, each fetch once, with a ledger of the files that they came from.
+
+    A load publishes its pages, rejects and ledger entries together, so a stop loses and doubles
+    nothing. Loads are numbered from 0, and may overlap.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._versions = spark, Versions(spark, root)
+
+    def n_loads(self) -> int:
+        version = self._versions.latest()
+        return version.number + 1 if version else 0
+
+    def _read(self, table: str, loads: range | None = None) -> DataFrame:
+        versions = self._versions.published(since=loads.start if loads else 0)
+        paths = (f"{v.path}/{table}" for v in versions if loads is None or v.number in loads)
+        return self._spark.read.schema(_TABLES[table]).parquet(*paths)
+
+    def pages(self, loads: range | None = None) -> DataFrame:
+        """All pages, or those that some loads added, in the layout of ``result_pages``."""
+        return self._read("pages", loads)
+
+    def rejects(self) -> DataFrame:
+        """The records that were set aside, with their ``file`` and ``problems``."""
+        return self._read("rejects")
+
+    def ledger(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of every file that was taken in."""
+        return self._read("ledger")
+
+    def load(
+        self, folder: str, file_format: str = "json", limits: LoadLimits = LoadLimits()
+    ) -> None:
+        """Take in the files below ``folder`` that the ledger lacks; no other is opened.
+
+        A file that has grown or changed counts as new, and adds the fetches that are not yet held.
+        """
+        listed = _list_files(self._spark, [folder], "*.html" if file_format == "html" else "*")
+        entries = listed.select("path", "length", F.col("modificationTime").alias("modified_at"))
+        with scratch_scope(self._spark):
+            new = materialize(entries.join(self.ledger(), entries.columns, "left_anti"))
+            for paths in _in_loads(new, limits):
+                _log.info("Loading %d new files from %s", len(paths), folder)
+                taken = new.where(F.col("path").between(paths[0], paths[-1]))
+                retry_on_conflict(partial(self._take_in, paths, file_format, taken))
+
+    def _take_in(self, paths: list[str], file_format: str, entries: DataFrame) -> None:
+        version = self._versions.latest()
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        with scratch_scope(self._spark), self._versions.publish_after(version, "load") as folder:
+            scan = page_scan(self._spark, literal, file_format, version and self.pages())
+            for name, table in zip(_TABLES, (scan.pages, scan.rejects, entries)):
+                table.write.parquet(f"{folder}/{name}")
+            written = self._spark.read.schema("fetch_id BIGINT").parquet(f"{folder}/pages")
+            if written.union(scan.fetch_ids).select(F.bit_xor(F.xxhash64("fetch_id"))).first()[0]:
+                raise RuntimeError(f"Files from {paths[0]} on changed while they were being read.")

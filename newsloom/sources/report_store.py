@@ -13,7 +13,7 @@ from newsloom.scratch import broadcast_if_small, materialize
 from newsloom.sources.bucketed import BucketedTable
 from newsloom.sources.exports import FORMATS, write_sheets
 from newsloom.sources.keyed_files import buckets_for, read_keyed, write_keyed
-from newsloom.sources.versions import Versions, check_label, new_run_id
+from newsloom.sources.versions import Versions, check_label, label_of, new_run_id
 
 _CATALOGUE = "report_name STRING, spec_id BIGINT, run STRING"
 
@@ -46,6 +46,11 @@ DATASETS = {
         """job_id BIGINT, report_name STRING, n_pages BIGINT, n_articles BIGINT, n_clusters BIGINT,
         n_noise BIGINT, n_terms BIGINT""",
     ),
+    "refreshed": Dataset(
+        "n_pages",
+        """n_new_pages BIGINT, n_pages BIGINT, n_articles BIGINT, n_clusters BIGINT, n_noise BIGINT,
+        n_terms BIGINT""",
+    ),
     "plain_articles": Dataset(
         "report_pos",
         """report_pos BIGINT, crawl_date STRING, keyword STRING, pub_date STRING, press_name STRING,
@@ -127,11 +132,14 @@ class NewRun(Run):
 
 
 class ReportStore:
-    """The runs of one kind of report, and a catalogue that finds their reports by name."""
+    """The runs of one kind of report, and a catalogue that finds their reports.
+
+    They are ``found_by`` their ``report_name``, or by their ``spec_id``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, found_by: str = "report_name"):
         self._spark, self._versions = spark, Versions(spark, root)
-        self._catalogue = BucketedTable(spark, f"{root}/catalogue", _CATALOGUE, ["report_name"])
+        self._catalogue = BucketedTable(spark, f"{root}/catalogue", _CATALOGUE, [found_by])
 
     def run_ids(self) -> list[str]:
         """The finished runs, oldest first."""
@@ -151,8 +159,12 @@ class ReportStore:
         with self._versions.publish(options.run_id or new_run_id()) as folder:
             yield NewRun(self._spark, folder, options.sheet_format, buckets)
 
-    def enter(self, run: Run) -> None:
-        """List a finished run's reports under the names in its index, all at once.
+    def last_entered(self) -> str | None:
+        """The id of the run that was last put in the catalogue."""
+        return self._catalogue.label()
+
+    def enter(self, run: Run, index: str = "index") -> None:
+        """Put the reports that a finished run lists in ``index`` in the catalogue, all at once.
 
         They take the place of earlier reports of the same name and search. All others stay.
         """
@@ -160,15 +172,15 @@ class ReportStore:
         def newest(entries: DataFrame) -> DataFrame:
             return entries.groupBy("report_name", "spec_id").agg(F.max("run").alias("run"))
 
-        entries = run.read("index").withColumn("run", F.lit(run.folder.rpartition("/")[2]))
-        self._catalogue.update(entries, newest, "entered")
+        entries = run.read(index).withColumn("run", F.lit(run.folder.rpartition("/")[2]))
+        self._catalogue.update(entries, newest, label_of(run.folder))
 
-    def fetch(self, dataset: str, report_names: str | DataFrame) -> DataFrame:
-        """A dataset of the reports with this ``report_name``, or with those in a frame.
+    def fetch(self, dataset: str, only: str | int | DataFrame | None = None) -> DataFrame:
+        """A dataset of all reports, of those found by one value, or by the values in a frame.
 
         A name that several searches share gives them all. Only their buckets are read.
         """
-        wanted = [report_names] if isinstance(report_names, str) else report_names
+        wanted = [only] if isinstance(only, str | int) else only
         entries = materialize(self._catalogue.read(wanted))
         found = self._spark.createDataFrame([], DATASETS[dataset].schema().add("run", "string"))
         for name in entries.select(F.collect_set("run")).first()[0]:
