@@ -1,15 +1,14 @@
 """Conversations as a trie of turns: what they share, and what storing it only once would save.
 
-A node is named by 128 bits, the exclusive or of a hash of each turn on its path with that turn's
-depth (Zobrist, 1970). All names are therefore found at once, without walking down level by level,
-and a node's parent is named by taking its last turn out again. Sums over subtrees come from
+A node is named by its depth and 128 bits: the exclusive or of the turns on its path, each hashed
+with its place (Zobrist, 1970). All names are therefore found at once, without walking down level by
+level, and a node's parent is named by taking its last turn out again. Sums over subtrees come from
 `newsloom.llm.tree_contraction`.
 """
 
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby, islice
-from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from newsloom import settings
 from newsloom.llm.rows import lookup, store
-from newsloom.llm.tree_contraction import subtree_sums
+from newsloom.llm.tree_contraction import subtree_sums, with_children
 from newsloom.operators.ordering import number_rows
+from newsloom.scratch import release
 
 _HALVES = ("high", "low")
 _PAGE_BITS = 12
@@ -44,8 +44,9 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def _name(high: Column, low: Column) -> Column:
-    return F.struct(high.cast("bigint").alias("high"), low.cast("bigint").alias("low"))
+def _name(*parts: Column) -> Column:
+    named = zip(parts, ("depth", *_HALVES), strict=True)
+    return F.struct(*(part.cast("bigint").alias(name) for part, name in named))
 
 
 def order_turns(conversations: DataFrame) -> DataFrame:
@@ -71,13 +72,13 @@ def _name_prefixes(turns: DataFrame) -> DataFrame:
         steps.join(long_ones, "conv_id", "left_semi")
         .groupBy("conv_id", (F.col("block") + 1).alias("block"))
         .agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-        .withColumn("carry", _name(*(F.bit_xor(half).over(blocks_so_far) for half in _HALVES)))
+        .withColumns({f"{half}_carry": F.bit_xor(half).over(blocks_so_far) for half in _HALVES})
         .drop(*_HALVES)
     )
     so_far = Window.partitionBy("conv_id", "block").orderBy("depth")
-    carried = {half: F.zeroifnull(F.col("carry")[half]) for half in _HALVES}
-    node = _name(*(F.bit_xor(half).over(so_far).bitwiseXOR(carried[half]) for half in _HALVES))
-    parent = _name(*(F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES))
+    with_turn = (F.bit_xor(h).over(so_far).bitwiseXOR(F.zeroifnull(f"{h}_carry")) for h in _HALVES)
+    without_turn = (F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES)
+    node, parent = _name(F.col("depth"), *with_turn), _name(F.col("depth") - 1, *without_turn)
     return (
         steps.join(lookup(carries), ["conv_id", "block"], "left")
         .withColumn("node", node)
@@ -91,12 +92,8 @@ def _describe_nodes(paths: DataFrame) -> DataFrame:
             F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
         )
     )
-    children = members.groupBy(F.col("parent").alias("node")).count()
-    nodes = store(
-        members.join(children.hint("merge"), "node", "left").select(
-            *members.columns, F.zeroifnull("count").alias("n_children")
-        )
-    )
+    nodes = store(with_children(members))
+    release(members)
     sums = subtree_sums(
         nodes, n_leaves=F.col("n_children") == 0, saved_bytes=(F.col("n_convs") - 1) * F.col("size")
     )
@@ -104,8 +101,8 @@ def _describe_nodes(paths: DataFrame) -> DataFrame:
     shared = nodes.where("n_convs > 1").selectExpr("node AS parent", "conv_id AS least_above")
     above = F.when(F.col("depth") > 0, F.coalesce("least_above", "conv_id"))
     return (
-        nodes.join(sums.hint("merge"), "node")
-        .join(lookup(shared), "parent", "left")
+        nodes.join(lookup(shared), "parent", "left")
+        .join(sums.hint("merge"), "node")
         .select(
             *("node", "parent", "conv_id", "depth", above.alias("parent_conv_id")),
             *("n_convs", "n_children", "n_leaves", "saved_bytes"),
@@ -129,7 +126,7 @@ def build_prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = Non
     if conv_ids is not None:
         ids = ids.union(conv_ids.select(F.col("conv_id").cast("bigint"))).dropna().distinct()
     zero = F.lit(0)
-    roots = ids.withColumns({"depth": zero, "size": zero, "node": _name(zero, zero)})
+    roots = ids.withColumns({"depth": zero, "size": zero, "node": _name(zero, zero, zero)})
     paths = store(_name_prefixes(turns).unionByName(roots, allowMissingColumns=True))
     return PrefixTrie(
         _describe_nodes(paths),
@@ -141,15 +138,15 @@ def build_prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = Non
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for node, pages in groupby(rows, itemgetter(0, 1)):
-            digest = hashlib.sha256(next(pages)[2])
+        for node, pages in groupby(rows, lambda row: row[:-1]):
+            digest = hashlib.sha256(next(pages)[-1])
             for *_, ids in pages:
                 digest.update(b"," + ids)
             yield *node, digest.hexdigest()
 
     found = digests()
     while some := list(islice(found, _DIGESTS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*some))), [*_HALVES, "ends_sha256"])
+        yield pa.record_batch(list(map(pa.array, zip(*some))), ["depth", *_HALVES, "ends_sha256"])
 
 
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
@@ -166,8 +163,8 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
         .repartition("node")
         .sortWithinPartitions("node", "page")
         .select("node.*", "ids")
-        .mapInArrow(_hash_pages, "high BIGINT, low BIGINT, ends_sha256 STRING")
-        .select(F.struct(*_HALVES).alias("node"), "ends_sha256")
+        .mapInArrow(_hash_pages, "depth BIGINT, high BIGINT, low BIGINT, ends_sha256 STRING")
+        .select(F.struct("depth", *_HALVES).alias("node"), "ends_sha256")
     )
     nodes = trie.nodes.join(digests.hint("merge"), "node", "left")
     return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})

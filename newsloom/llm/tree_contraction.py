@@ -1,11 +1,11 @@
 """Sums over every subtree of a forest, by tree contraction (Miller and Reif, FOCS 1985).
 
-Each round *compresses* chains, by splicing out a third of the nodes that have one child, and then
-*rakes* off all leaves. A node that leaves hands its weights to its parent, so a subtree's sum is
-always the weight of its top plus the sums of the children that are left. Any forest is gone
-after a number of rounds that is logarithmic in its size, however deep it is.
+Each round is one join. It *compresses* chains, by splicing out up to half of the nodes that have
+one child, and *rakes* off the leaves. A node that goes hands its weights to its parent, so a
+subtree's sum is always the weight of its top plus the sums of the children that are left. Any
+forest is gone after a number of rounds that is logarithmic in its size, however deep it is.
 
-The rounds are then undone in reverse. A raked node had its whole sum when it left, and a spliced
+The rounds are then undone in reverse. A raked node had its whole sum when it went, and a spliced
 one adds that of the child that it had then. Children are aggregated before they meet their parent
 and all joins are on unique keys, so a node may have any number of them.
 """
@@ -17,54 +17,80 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.rows import store, store_step
 
-_STAYS, _RAKED, _SPLICED = range(3)
+
+def with_children(forest: DataFrame) -> DataFrame:
+    """Add to each ``node`` its ``n_children``, and as ``child`` one of them if it has any."""
+    below = forest.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("n_children"), F.min("node").alias("child")
+    )
+    return forest.join(below, "node", "left").fillna({"n_children": 0})
 
 
-def _has(fate: int) -> Column:
-    return F.col("fate") == fate
+def _is_leaf() -> Column:
+    return F.col("n_children") == 0
 
 
-def _fate(round_no: int) -> Column:
-    """A node is spliced if it draws a lower lot than both its neighbours, so never two in a row."""
-    own, above, below = (F.xxhash64(F.lit(round_no), name) for name in ("node", "parent", "child"))
+def _choose_splices(forest: DataFrame, round_no: int) -> DataFrame:
+    """A node is ``spliced`` if it draws a higher lot than both neighbours, so never two in a row.
+
+    One bit of the depth halves a chain that has always been one. Chance thins out any other.
+    """
+
+    def lot(name: str) -> Column:
+        bit = F.getbit(F.col(name)["depth"], F.lit(round_no % 64))
+        return F.array(bit, F.xxhash64(F.lit(round_no), name))
+
     in_chain = (F.col("n_children") == 1) & F.col("parent").isNotNull()
-    return (
-        F.when(F.col("n_children") == 0, _RAKED)
-        .when(in_chain & (own < above) & (own < below), _SPLICED)
-        .otherwise(_STAYS)
-    )
+    wins = (lot("node") > lot("parent")) & (lot("node") > lot("child"))
+    return forest.withColumn("spliced", in_chain & wins)
 
 
-def _compress(forest: DataFrame) -> DataFrame:
-    """Hang the child of every spliced node from its grandparent."""
-    bypasses = forest.where(_has(_SPLICED)).selectExpr("child AS node", "parent AS grandparent")
-    rehung = forest.join(bypasses.hint("merge"), "node", "left")
-    return rehung.withColumn("parent", F.coalesce("grandparent", "parent")).drop("grandparent")
+def _rake(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """What the unspliced nodes tell their parents: a leaf its weights, any other that it stays."""
+    return forest.where("NOT spliced").select(
+        F.col("parent").alias("node"),
+        F.when(~_is_leaf(), F.col("node")).alias("child"),
+        *(F.when(_is_leaf(), F.col(name)).alias(name) for name in weights),
+    )
 
 
-def _rake(forest: DataFrame, weights: Sequence[str], round_no: int) -> DataFrame:
-    """Fold the nodes that leave, all childless by now, into their parents, and draw new fates."""
-    stays = _has(_STAYS)
-    below = forest.groupBy(F.col("parent").alias("node")).agg(
-        F.count_if(stays).alias("n_children"),
-        F.min(F.when(stays, F.col("node"))).alias("child"),
-        F.struct(*(F.sum(F.when(~stays, F.col(w))).alias(w) for w in weights)).alias("handed"),
+def _compress(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """A spliced node leaves its child and weights to its parent, and that parent to its child."""
+    spliced = forest.where("spliced")
+    upward = spliced.selectExpr("parent AS node", "child", *weights)
+    downward = spliced.selectExpr("child AS node", "parent AS grandparent")
+    return upward.unionByName(downward, allowMissingColumns=True)
+
+
+def _next_round(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """A leaf whose parent was spliced under it is ``held_over``, and raked into its new parent."""
+    changes = (
+        _rake(forest, weights)
+        .unionByName(_compress(forest, weights), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.count("child").alias("n_children"),
+            F.min("child").alias("child"),
+            F.min("grandparent").alias("grandparent"),
+            F.struct(*(F.sum(name).alias(name) for name in weights)).alias("handed"),
+        )
     )
     return (
-        forest.where(stays)
-        .select("node", "parent", *weights)
-        .join(below.hint("merge"), "node", "left")
-        .withColumns({w: F.col(w) + F.zeroifnull(F.col("handed")[w]) for w in weights})
-        .withColumn("n_children", F.zeroifnull("n_children"))
-        .select("node", "parent", "child", *weights, _fate(round_no).alias("fate"))
+        forest.where("NOT spliced")
+        .select("node", "parent", *weights, _is_leaf().alias("held_over"))
+        .join(changes, "node", "left")
+        .where("NOT held_over OR grandparent IS NOT NULL")
+        .withColumns({name: F.col(name) + F.zeroifnull(F.col("handed")[name]) for name in weights})
+        .withColumn("parent", F.coalesce("grandparent", "parent"))
+        .drop("grandparent", "handed")
     )
 
 
 def contract(forest: DataFrame, weights: Sequence[str]) -> list[DataFrame]:
-    """The stored forest at the start of each round, with the ``fate`` of its nodes in it."""
-    rounds = [store(_rake(forest.withColumn("fate", F.lit(_STAYS)), weights, 0))]
-    while not rounds[-1].where(_has(_STAYS)).isEmpty():
-        rounds.append(store(_rake(_compress(rounds[-1]), weights, len(rounds))))
+    """The forest at the start of each round. In the last only the roots are left."""
+    rounds = [_choose_splices(forest.withColumn("held_over", F.lit(False)), 0)]
+    while not rounds[-1].where(~_is_leaf()).isEmpty():
+        rounds.append(_choose_splices(store(_next_round(rounds[-1], weights)), len(rounds)))
     return rounds
 
 
@@ -72,22 +98,26 @@ def expand(rounds: Sequence[DataFrame], weights: Sequence[str]) -> DataFrame:
     """Every ``node`` of a contracted forest with the sums over its subtree."""
     known = rounds[-1].select("node", *weights)
     for forest in reversed(rounds[:-1]):
-        known = known.union(forest.where(_has(_RAKED)).select("node", *weights))
-        below = known.select(F.col("node").alias("child"), F.struct(*weights).alias("below"))
-        restored = forest.where(_has(_SPLICED)).join(below.hint("merge"), "child")
-        sums = ((F.col(w) + F.col("below")[w]).alias(w) for w in weights)
-        known = known.union(store(restored.select("node", *sums)))
+        raked, held_over = (
+            forest.where(_is_leaf() & (F.col("held_over") == held)).select("node", *weights)
+            for held in (False, True)
+        )
+        known = store(known).union(raked)
+        below = known.union(held_over).select("node", F.struct(*weights)).toDF("child", "below")
+        sums = (F.col(name) + F.col("below")[name] for name in weights)
+        known = known.union(forest.where("spliced").join(below, "child").select("node", *sums))
     return known
 
 
 def subtree_sums(forest: DataFrame, **weights: Column) -> DataFrame:
     """Each ``node`` with one ``bigint`` column per weight: its sum over the node and all below it.
 
-    ``forest`` has one row per ``node``, with its ``parent``, which is null for a root. It must
-    have no cycle. A null weight counts as 0.
+    ``forest`` is a stored result of `with_children`. A ``node`` is a struct with a ``bigint``
+    field ``depth``, and so is its ``parent``, which is null for a root. A null weight counts as 0.
     """
+    links = ["node", "parent", "n_children", "child"]
     names = [f"weight_{n}" for n in range(len(weights))]
     own = (F.zeroifnull(weight.cast("bigint")) for weight in weights.values())
-    weighted = forest.select("node", "parent", *own).toDF("node", "parent", *names)
+    weighted = forest.select(*links, *own).toDF(*links, *names)
     sums = store_step(forest.sparkSession, lambda: expand(contract(weighted, names), names))
     return sums.toDF("node", *weights)

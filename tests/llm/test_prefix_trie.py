@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import jobs
 from newsloom.llm.prefix_trie import build_prefix_trie, node_report
-from newsloom.llm.tree_contraction import contract, expand
+from newsloom.llm.tree_contraction import contract, expand, with_children
+from newsloom.scratch import materialize
 from tests.llm.samples import in_order, read_pairs, rows
 
 TURNS = "conv_id LONG, turn LONG, role STRING, text STRING"
@@ -50,13 +51,19 @@ def test_any_forest_is_contracted_in_few_rounds_and_gives_every_sum(spark):
     parents |= {n: n - 1 - (n + 1) % 2 for n in range(2001, 2200)}
     parents |= {n: rng.randrange(max(3000, n - 9), n) for n in range(3001, 3400)}
     sums = {node: rng.randrange(-5, 100) for node in parents}
-    forest = [(node, parent, sums[node]) for node, parent in parents.items()]
+    names = {None: None}
+    for node, parent in sorted(parents.items()):
+        names[node] = (0 if parent is None else names[parent][0] + 1, node)
+    forest = spark.createDataFrame(
+        [(names[node], names[parent], sums[node]) for node, parent in parents.items()],
+        "node STRUCT<depth: LONG, id: LONG>, parent STRUCT<depth: LONG, id: LONG>, w LONG",
+    )
     for node in sorted(parents, reverse=True):
         if parents[node] is not None:
             sums[parents[node]] += sums[node]
-    rounds = contract(spark.createDataFrame(forest, "node LONG, parent LONG, w LONG"), ["w"])
+    rounds = contract(materialize(with_children(forest)), ["w"])
     assert len(rounds) <= 2 * math.log2(200)
-    assert rows(expand(rounds, ["w"])) == in_order(sums.items())
+    assert rows(expand(rounds, ["w"]), "node.id", "w") == in_order(sums.items())
 
 
 ODD_TURNS = [
