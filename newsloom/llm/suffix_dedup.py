@@ -4,10 +4,11 @@ One suffix array cannot be shared by a cluster, so the corpus is sharded by cont
 
 1. Each window of bytes has an *anchor*, the shorter string in it with the least hash. Equal
    windows have equal anchors. Consecutive windows with one anchor make a *piece* of the text.
-2. A piece whose anchor occurs nowhere else holds no repeat. Of the others, copies are collapsed:
-   such a piece is repeated as a whole, and is sorted once if a different one shares its anchor.
-3. The pieces of an anchor go to one shard, which is suffix-sorted on its task's disk
-   (`newsloom.llm.induced_sort`). Windows that the common-prefix lengths put in one run are equal.
+2. A piece whose anchor occurs nowhere else holds no repeat. The different pieces of any other
+   anchor go to one shard. So do two occurrences of a piece that has copies, which stand for all of
+   them. Neighbouring pieces that two texts share travel as one *passage*, to spare their overlap.
+3. Each shard is suffix-sorted on its task's disk (`newsloom.llm.induced_sort`). Windows that the
+   common-prefix lengths put in one run are equal. Nothing else marks a byte as repeated.
 
 An anchor with very many different pieces, such as the edge of a passage that a third of the corpus
 quotes, would swamp its shard. Its pieces are sharded again by longer anchors, and in the end by
@@ -38,6 +39,7 @@ _PIECES = """anchor BIGINT, digest BIGINT, _row_id BIGINT, _row_hash BIGINT, off
 # The length of anchors as a share of the window's, for the first sharding and each later one.
 _ANCHOR_SHARES = (0.36, 0.92, 1.0)
 _BLOCK = 2**15
+_PASSAGE_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,12 @@ class ShardLimits:
 
     ``memory_bytes`` is what each queue and array of the sort may hold before it moves to disk.
     ``max_pieces`` is how many different pieces an anchor may have before it is sharded again.
+    ``shard_bytes`` is the mean size of a shard at most.
     """
 
     memory_bytes: int = 16 * 2**20
     max_pieces: int = 4096
+    shard_bytes: int = 64 * 2**20
 
 
 def _digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -119,7 +123,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     pieces = texts.join(lookup(wanted), KEY).select(F.inline(let(F.col("bytes"), read)))
-    return pieces.select(*_PIECE, "crowded", "bytes").dropDuplicates(_PIECE)
+    return pieces.select(*_PIECE, "crowded", "size", "bytes").dropDuplicates(_PIECE)
 
 
 def _mark_repeats(text: np.ndarray, is_window: np.ndarray, width: int, memory: int) -> np.ndarray:
@@ -138,8 +142,9 @@ def _mark_repeats(text: np.ndarray, is_window: np.ndarray, width: int, memory: i
     return repeated
 
 
-def _sort_shards(pieces: DataFrame, width: int, memory: int) -> DataFrame:
-    """The spans of the pieces that their repeated windows cover."""
+def _sort_shards(pieces: DataFrame, width: int, limits: ShardLimits) -> DataFrame:
+    """The spans of the stored pieces that their repeated windows cover."""
+    memory = limits.memory_bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tapes, size = [Tape(np.uint8), Tape(bool), *(Tape(np.int64) for _ in range(3))], 0
@@ -160,31 +165,67 @@ def _sort_shards(pieces: DataFrame, width: int, memory: int) -> DataFrame:
             arrays = [anchors[piece], digests[piece], start, end + (width - 1)]
             yield pa.record_batch(arrays, names=[*_PIECE, "start", "end"])
 
-    shards = pieces.repartition(settings.many_tasks(pieces.sparkSession), "anchor")
+    needed = (pieces.select(F.sum("size")).first()[0] or 0) // limits.shard_bytes + 1
+    shards = pieces.repartition(max(needed, settings.many_tasks(pieces.sparkSession)), "anchor")
     return shards.mapInArrow(run, "anchor BIGINT, digest BIGINT, start INT, end INT")
 
 
+def _passages(twins: DataFrame) -> DataFrame:
+    """Gather the pieces whose two occurrences, ``at`` and ``again``, lie side by side in both."""
+    offset = F.col("at.offset")
+    texts = (F.col(side)[name] for side in ("at", "again") for name in KEY)
+    place = F.struct(*texts, F.col("again.offset") - offset, F.floor(offset / _PASSAGE_BYTES))
+    return twins.groupBy(*(F.xxhash64(F.lit(name), place).alias(name) for name in _PIECE)).agg(
+        *(F.min(side).alias(side) for side in ("at", "again")),
+        (F.max(offset + F.col("at.size")) - F.min(offset)).alias("size"),
+        F.collect_list(F.struct(*_PIECE, offset, "at.size")).alias("pieces"),
+    )
+
+
+def _both_sides(passages: DataFrame) -> DataFrame:
+    """Each passage as two pieces of one anchor, the first of them under the passage's own name."""
+    first = passages.select(*_PIECE, "size", "at")
+    both = first.union(passages.select("anchor", F.bitwise_not("digest"), "size", "again"))
+    place = (f"at.{name}" for name in (*KEY, "offset"))
+    return both.select(*_PIECE, *place, "size", F.lit(False).alias("crowded"))
+
+
+def _in_pieces(spans: DataFrame, passages: DataFrame, width: int) -> DataFrame:
+    """Hand the repeated windows of passages on to the pieces that they lie in."""
+    shift = F.col("at.offset") - F.col("piece.offset")
+    start = F.greatest(F.col("start") + shift, F.lit(0))
+    end = F.least(F.col("end") + shift, "piece.size")
+    parts = passages.join(spans.hint("merge"), _PIECE).withColumn("piece", F.explode("pieces"))
+    return parts.where(end - start >= width).select("piece.anchor", "piece.digest", start, end)
+
+
 def _repeated_spans(
     texts: DataFrame, width: int, anchors: Sequence[int], limits: ShardLimits
 ) -> DataFrame:
     """`KEY`, ``start`` and ``end`` of spans that cover the repeats in the column ``bytes``."""
     shared = _shared_pieces(texts, width, anchors[0])
-    one_copy = F.min(F.struct(*KEY, "offset", "size")).alias("at")
-    distinct = shared.groupBy(*_PIECE).agg(one_copy, F.count("*").alias("copies"))
-    distinct = store(distinct.select(*_PIECE, "copies", "at.*"))
-    undecided = (
+    place = F.struct(*KEY, "offset", "size")
+    distinct = store(
+        shared.groupBy(*_PIECE).agg(
+            F.min(place).alias("at"), F.max(place).alias("again"), F.count("*").alias("copies")
+        )
+    )
+    with_singles = (
         distinct.groupBy("anchor")
         .agg(F.min("copies").alias("fewest"), (F.count("*") > limits.max_pieces).alias("crowded"))
         .where("fewest = 1")
     )
-    pieces = store(_with_bytes(distinct.join(lookup(undecided), "anchor"), texts))
-    spans = distinct.where("copies > 1").selectExpr(*_PIECE, "0 AS start", "size AS end")
-    calm, hot = pieces, pieces.where("crowded").withColumnsRenamed(dict(zip(_PIECE, KEY)))
+    passages = store(_passages(distinct.where("copies > 1")))
+    different = distinct.join(lookup(with_singles), "anchor").select(*_PIECE, "at.*", "crowded")
+    pieces = store(_with_bytes(different.unionByName(_both_sides(passages)), texts))
+    hot = pieces.where("crowded").withColumnsRenamed(dict(zip(_PIECE, KEY)))
     if len(anchors) > 1 and not hot.isEmpty():
-        calm = pieces.where("NOT crowded")
-        spans = spans.union(_repeated_spans(hot, width, anchors[1:], limits))
-    spans = lookup(spans.union(_sort_shards(calm, width, limits.memory_bytes)))
-    release(pieces, distinct)
+        found = _sort_shards(pieces.where("NOT crowded"), width, limits)
+        found = store(found.union(_repeated_spans(hot, width, anchors[1:], limits)))
+    else:
+        found = store(_sort_shards(pieces, width, limits))
+    spans = lookup(found.union(_in_pieces(found, passages, width)))
+    release(pieces, distinct, passages, found)
     placed = [(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")]
     return shared.join(spans, _PIECE).select(*KEY, *placed)
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from newsloom.llm import jobs
+from newsloom.llm import jobs, suffix_dedup
 from newsloom.llm.induced_sort import sort_suffixes, unpack
 from newsloom.llm.spill import SpillQueue
 from newsloom.llm.suffix_dedup import ShardLimits, remove_repeated_bytes
@@ -67,10 +67,19 @@ def test_crowded_anchors_and_spilling_change_nothing(spark, limits):
 
     passage = "a passage that everyone quotes"
     docs = [(i, noise() + passage[: rng.randrange(18, 31)] + noise()) for i in range(60)]
-    found = remove_repeated_bytes(frame(spark, docs), 25, ShardLimits(2**14, max_pieces=3))
+    found = remove_repeated_bytes(frame(spark, docs), 25, ShardLimits(2**14, 3, shard_bytes=400))
     assert rows(found, *COLUMNS) == in_order(plain.repeated_bytes(docs, 25))
 
 
+def test_nothing_is_removed_unless_the_suffix_sort_finds_it(spark, monkeypatch):
+    def no_common_prefixes(text, *_):
+        return sort_suffixes(text, 1, 2**20)
+
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", no_common_prefixes)
+    copies = [(n, prose(1, 200) + ending) for n, ending in enumerate(["", "", " and more"])]
+    assert rows(remove_repeated_bytes(frame(spark, copies)), "n_removed") == [(0,)] * 3
+
+
 def test_a_width_that_entries_cannot_hold_is_refused(spark):
     with pytest.raises(ValueError, match="width"):
         remove_repeated_bytes(frame(spark, []), width=2**15)
