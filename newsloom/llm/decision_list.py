@@ -96,9 +96,9 @@ def _candidates(feature: str, histogram: list[tuple]) -> Iterator[tuple]:
                 yield gain, high - low, hit == size, Condition(feature, above, (top + bottom) / 2)
 
 
-def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
+def _grow(examples: DataFrame, features: Sequence[str]) -> Rule:
     rule, pure = Rule(), False
-    while not pure and len(rule.conditions) < max_conditions:
+    while not pure:
         histograms = _histograms(examples.where(rule.column()), features)
         candidates = [c for item in histograms.items() for c in _candidates(*item)]
         if not candidates:
@@ -119,13 +119,7 @@ def _prune(rule: Rule, examples: DataFrame) -> Rule | None:
     return starts[saved.index(max(saved))] if max(saved) > 0 else None
 
 
-def learn_decision_list(
-    df: DataFrame,
-    features: Sequence[str],
-    target: Column,
-    max_rules: int = 12,
-    max_conditions: int = 4,
-) -> DecisionList:
+def learn_decision_list(df: DataFrame, features: Sequence[str], target: Column) -> DecisionList:
     """Learn rules over ``features``, none negative, for the rows where ``target`` holds.
 
     Rows with a null in either are left out. Of conditions with equal gain, the one in the widest
@@ -135,8 +129,8 @@ def learn_decision_list(
     prunes = F.pmod(F.xxhash64(*features), F.lit(3)) == 0
     examples = store(df.select(*features, target.alias("target"), prunes.alias("prunes")).dropna())
     remaining, rules = examples, []
-    while len(rules) < max_rules:
-        grown = _grow(remaining.where("NOT prunes"), features, max_conditions)
+    while True:
+        grown = _grow(remaining.where("NOT prunes"), features)
         if (rule := _prune(grown, remaining.where("prunes"))) is None:
             break
         rules.append(rule)

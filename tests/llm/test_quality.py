@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import jobs
 from newsloom.llm.decision_list import DecisionList, learn_decision_list
 from newsloom.llm.quality import apply_quality_rules, learn_quality_rules, text_statistics
+from newsloom.llm.rows import store
 from tests.llm import plain
 from tests.llm.samples import frame, in_order, read_pairs, rows
 
@@ -53,6 +54,16 @@ def test_covering_recovers_planted_rules_through_noise(spark):
     assert points.where(planted != rules.first_match().isNotNull()).isEmpty()
 
 
+def test_covering_goes_on_while_rules_pay_and_holds_for_unseen_rows(spark):
+    names = [f"f{n}" for n in range(19)]
+    values = (F.floor(F.rand(10 * n) * 20).alias(name) for n, name in enumerate(names))
+    points = store(spark.range(20_000, numPartitions=1).select("id", *values))
+    planted = (F.greatest(*names[:14]) == 19) | (F.least(*names[14:]) >= 12)
+    rules = learn_decision_list(points.where("id < 15000"), names, planted)
+    assert sorted(len(rule.conditions) for rule in rules.rules) == [1] * 14 + [5]
+    assert points.where("id >= 15000").where(planted != rules.first_match().isNotNull()).isEmpty()
+
+
 def test_job_counts_exactly_and_keeps_the_good_documents(spark, corpus_dir, corpus):
     found = rows(jobs.quality_verdicts(spark, corpus_dir))
     assert [row[:7] for row in found] == expected_rows(corpus)
