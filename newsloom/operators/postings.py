@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.operators.ordering import top_n
 from newsloom.scratch import broadcast_if_small
 
 # A list covers one run of texts, and names them by how far their ids lie after the run's first.
 SCHEMA = "month INT, gram STRING, first_id BIGINT, n_articles INT, offsets ARRAY<INT>"
 
-# More lists than a query's rarest three seldom rule out enough candidates to pay for their reading.
-_LISTS_PER_QUERY = 3
+# More or much longer lists than a query's shortest seldom rule out enough to pay for their reading.
+_MOST_LISTS, _MOST_TIMES_LONGER = 3, 8
 _POINT_BITS, _OFFSET_BITS = 21, 16
 _RUN_CHARACTERS = 2**22
 
@@ -82,21 +81,29 @@ def list_postings(texts: DataFrame) -> DataFrame:
 def likely_ids(needs: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``id`` of every text that may hold all ``grams`` of a row of ``needs`` in its ``month``.
 
-    The sizes of the lists are read first, and only the shortest lists are then intersected.
+    The sizes of the lists are read first, and only the shortest few are then intersected. A need
+    thus costs in proportion to its rarest gram, however hot its others are.
     """
-    list_key, need = ["month", "gram"], ["month", "grams"]
+    list_key, sized, lists = ["month", "gram"], F.col("sized"), F.col("lists")
     wanted = needs.withColumn("gram", F.explode("grams"))
     asked = broadcast_if_small(wanted.select(*list_key).distinct())
     sizes = postings.join(asked, list_key).groupBy(*list_key).agg(F.sum("n_articles").alias("size"))
-    sized = wanted.join(sizes, list_key, "left")
-    rarest = top_n(sized, need, [F.asc_nulls_first("size"), "gram"], _LISTS_PER_QUERY, "nth")
-    lists = F.col("lists")
-    in_all = F.aggregate(F.slice(lists, 2, _LISTS_PER_QUERY), lists[0], F.array_intersect)
+    short = F.filter(sized, lambda entry: entry["size"] <= _MOST_TIMES_LONGER * sized[0]["size"])
+    chosen = (
+        wanted.join(sizes, list_key, "left")
+        .fillna({"size": 0})
+        .groupBy("month", "grams")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "gram"))).alias("sized"))
+        .select("month", F.slice(short["gram"], 1, _MOST_LISTS).alias("grams"))
+        .distinct()
+        .withColumn("gram", F.explode("grams"))
+    )
+    in_all = F.aggregate(F.slice(lists, 2, _MOST_LISTS), lists[0], F.array_intersect)
     return (
-        postings.join(broadcast_if_small(rarest.select(*need, "gram")), list_key)
+        postings.join(broadcast_if_small(chosen), list_key)
         .groupBy("grams", "first_id")
         .agg(F.collect_list("offsets").alias("lists"))
-        .where(F.size(lists) == F.least(F.size("grams"), F.lit(_LISTS_PER_QUERY)))
+        .where(F.size(lists) == F.size("grams"))
         .select("first_id", F.explode(in_all).alias("offset"))
         .select((F.col("first_id") + F.col("offset")).alias("id"))
         .distinct()

@@ -137,16 +137,20 @@ def _first_pages(matches: DataFrame, searches: DataFrame, by_day: Column, key: C
     )
 
 
-def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
-    """Each search's first pages: newest or oldest first as it asks, else in source order."""
-    searches = with_queries(specs.where(result_limit() > 0))
-    matches = SearchMatcher(searches).match(searchable(articles, *keep))
+def page_searches(corpus: DataFrame, searches: DataFrame) -> DataFrame:
+    """`search_top_n` of a corpus made by `searchable`, for searches made by `with_queries`."""
+    matches = SearchMatcher(searches).match(corpus)
     mode, day = F.col("sort_mode"), F.unix_date("pub_date")
     direction = F.when(mode == NEWEST_FIRST, -1).when(mode == OLDEST_FIRST, 1)
     by_day = F.coalesce(direction * day, F.lit(_AFTER_ALL_DAYS))
     return _first_pages(matches, searches, by_day, F.struct(*SOURCE_KEY))
 
 
+def search_top_n(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
+    """Each search's first pages: newest or oldest first as it asks, else in source order."""
+    return page_searches(searchable(articles, *keep), with_queries(specs.where(result_limit() > 0)))
+
+
 def _term_weights(index: TermIndex, searches: DataFrame, n_articles: int) -> DataFrame:
     """Per query, its required terms with their BM25 inverse document frequencies."""
     idf = F.log1p((n_articles - F.col("count") + 0.5) / (F.col("count") + 0.5))

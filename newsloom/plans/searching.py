@@ -45,16 +45,25 @@ def archive_index(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return index.gram_counts("later")
 
 
+def _current_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> TextIndex:
+    index = _text_index(spark, out_dir)
+    if has_table(spark, data_dir, "articles"):
+        index.add(read_spread(spark, data_dir, "articles"))
+    return index
+
+
 def indexed_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """`keyword_search` through the stored index, reading only the postings and articles it needs.
 
     Any articles in the data folder are added to the index first. To try new sheets against the
     index as it is, give a folder that holds just them.
     """
-    index = _text_index(spark, out_dir)
-    if has_table(spark, data_dir, "articles"):
-        index.add(read_spread(spark, data_dir, "articles"))
-    return index.search(inputs.searches(spark, data_dir))
+    return _current_index(spark, data_dir, out_dir).search(inputs.searches(spark, data_dir))
+
+
+def indexed_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`search_top_n` through the stored index, which is kept current as by `indexed_search`."""
+    return _current_index(spark, data_dir, out_dir).first_pages(inputs.searches(spark, data_dir))
 
 
 def search_top_n(spark: SparkSession, data_dir: str) -> DataFrame:

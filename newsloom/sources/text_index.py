@@ -20,6 +20,7 @@ from newsloom import files, settings
 from newsloom.functions.ranges import bounds_reached, constant_array
 from newsloom.operators import postings, search
 from newsloom.operators.search import SOURCE_KEY
+from newsloom.operators.sheets import result_limit
 from newsloom.scratch import broadcast_if_small, materialize
 from newsloom.sources.versions import Version, Versions, label_of, retry_on_conflict
 
@@ -213,3 +214,8 @@ class TextIndex:
         """The rows that `newsloom.operators.search.keyword_search` gives for the held articles."""
         searches = search.with_queries(specs)
         return search.match_searches(self.candidates(searches), searches, "link")
+
+    def first_pages(self, specs: DataFrame) -> DataFrame:
+        """The rows that `newsloom.operators.search.search_top_n` gives for the held articles."""
+        searches = search.with_queries(specs.where(result_limit() > 0))
+        return search.page_searches(self.candidates(searches), searches)
