@@ -114,8 +114,7 @@ def history_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     On first use the history among the tables is loaded into the store.
     """
     store = inputs.history_store(spark, data_dir, out_dir)
-    if not store.exists():
-        store.load(inputs.link_history(spark, data_dir))
+    store.load_initial()
     wanted = sheets.keyword_list_specs(read_table(spark, data_dir, "monitor_settings"))
     return history.drop_blank_rows(store.lines(wanted))
 

@@ -16,6 +16,7 @@ import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
@@ -28,7 +29,7 @@ from newsloom import files, settings
 from newsloom.functions.ranges import bounds_reached
 from newsloom.scratch import broadcast_if_small, materialize, scratch_scope, stored_bytes
 from newsloom.sources.keyed_files import LEAST_BUCKETS, read_wanted, write_buckets
-from newsloom.sources.versions import Version, Versions, retry_on_conflict
+from newsloom.sources.versions import ConflictError, Version, Versions, retry_on_conflict
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -174,14 +175,22 @@ class BucketedTable:
             rows = materialize(rows.to(self.schema), self._spark)
             retry_on_conflict(attempt)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table."""
+    def _fill(self, rows: DataFrame) -> _Contents:
         with scratch_scope(self._spark):
             rows = materialize(rows.to(self.schema))
             successors = self._write(rows, self._arriving(rows, _EMPTY), None)
-        buckets = [new for old in _EMPTY for new in successors.get(old, [old])]
+        return _Contents([new for old in _EMPTY for new in successors.get(old, [old])], False)
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the whole table."""
         with self._versions.publish(label) as folder:
-            self._list(_Contents(buckets, merged=False), folder)
+            self._list(self._fill(rows), folder)
+
+    def create(self, rows: DataFrame, label: str) -> None:
+        """`replace` a missing table. One that exists, or is made meanwhile, is left alone."""
+        if self.label() is None:
+            with suppress(ConflictError), self._versions.publish_after(None, label) as folder:
+                self._list(self._fill(rows), folder)
 
     def _list(self, contents: _Contents, folder: str) -> None:
         files.create_file(self._spark, f"{folder}/{_CONTENTS}", json.dumps(contents._asdict()))

@@ -55,6 +55,10 @@ class HistoryStore:
         """Replace the whole history by these lines, unchanged: blank and repeated ones too."""
         self._table.replace(history.from_lines(lines), _LOADED)
 
+    def load_initial(self) -> None:
+        """`load` the initial lines, unless any run has written the history or does so meanwhile."""
+        self._table.create(history.from_lines(self._initial), _LOADED)
+
     def merge(self, crawled: DataFrame, run: str) -> None:
         """Upsert rows by link, on behalf of the run so named. Repeating that changes nothing.
 

@@ -116,6 +116,20 @@ def test_an_overtaken_update_merges_again_only_the_buckets_that_have_changed(spa
     assert_rows(table.read(), [(n, 1 + (n == 5)) for n in range(800)])
 
 
+def test_a_first_load_never_replaces_the_rows_of_a_run_that_overtook_it(
+    spark, tmp_path, monkeypatch
+):
+    table, fill = BucketedTable(spark, str(tmp_path), "id LONG", ["id"]), BucketedTable._fill
+
+    def overtaken(self, rows):
+        table.update(spark.range(2), None, "merged")
+        return fill(self, rows)
+
+    monkeypatch.setattr(BucketedTable, "_fill", overtaken)
+    table.create(spark.range(1), "loaded")
+    assert (table.label(), table.read().count()) == ("merged", 2)
+
+
 def test_only_one_of_many_racing_writers_follows_a_version(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
 
