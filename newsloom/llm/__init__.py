@@ -8,5 +8,4 @@ odd input alike:
 * Texts are processed whole. A task holds a slice of a megabyte, or one longer text.
 * Every input row gives one output row, repeated rows included; an empty table gives none.
 * Other columns pass through, unless they are named like a result column, which replaces them.
-  The names ``_row_id``, ``_row_hash`` and ``_result`` are reserved, and such columns may be lost.
 """

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsloom.llm.rows import unused_name
+
 SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
@@ -200,9 +202,10 @@ def annotate(
         for rows in _work_through((batch.flatten() for batch in batches), work, schema):
             yield rows.to_struct_array()
 
+    packed = unused_name(df, "_result")
     # The mark keeps a later filter from being pushed down with a second copy of the call.
-    result = df.withColumn("_result", run.asNondeterministic()(F.struct(*inputs)))
-    return result.withColumns({n: F.col("_result")[n] for n in added.names}).drop("_result")
+    result = df.withColumn(packed, run.asNondeterministic()(F.struct(*inputs)))
+    return result.withColumns({name: F.col(packed)[name] for name in added.names}).drop(packed)
 
 
 def flat_map(

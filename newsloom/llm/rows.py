@@ -4,7 +4,7 @@ Operators shuffle narrow findings rather than texts. A finding names its documen
 rests on the id *and* the text, so that null or repeated ids never mix up different texts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,16 @@ _WHILE_STORING = {
 }
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns `KEY`, which are never null."""
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a passing column that replaces none of the user's."""
+    return unused_name(df, f"{name}_") if name in map(str.lower, df.columns) else name
+
+
+def keyed(docs: DataFrame, names: Sequence[str] = KEY) -> DataFrame:
+    """``docs`` with the columns `KEY`, which are never null, under these names."""
     doc_id = F.col("doc_id").cast("bigint")
     parts = F.coalesce(doc_id, F.lit(0)), F.xxhash64(doc_id.isNull(), "text")
-    return docs.withColumns(dict(zip(KEY, parts)))
+    return docs.withColumns(dict(zip(names, parts)))
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -53,7 +58,9 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     needs disk in the same proportion, as the real thing.
     """
     added = [name for name in findings.columns if name not in KEY]
-    return keyed(docs).drop(*added).join(store(findings).hint("merge"), KEY, "left").drop(*KEY)
+    key = [unused_name(docs, name) for name in KEY]
+    findings = store(findings).withColumnsRenamed(dict(zip(KEY, key))).hint("merge")
+    return keyed(docs, key).drop(*added).join(findings, key, "left").drop(*key)
 
 
 def with_label(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:

@@ -18,7 +18,7 @@ from newsloom import settings
 from newsloom.llm.batches import Texts, flat_map
 from newsloom.llm.expressions import text_bytes
 from newsloom.llm.golay import MAX_DISTANCE, TABLE_BITS, GolayKeys, deciding_table
-from newsloom.llm.rows import KEY, attach, keyed, lookup, store
+from newsloom.llm.rows import KEY, attach, keyed, lookup, store, unused_name
 from newsloom.operators.components import connected_components
 from newsloom.operators.kernels import unite
 
@@ -166,5 +166,6 @@ def drop_near_copies(
     """
     groups = _groups(docs, shingle_words, max_distance, tile_size)
     firsts = groups.where(F.struct(*KEY) == F.struct(*(f"first.{name}" for name in KEY)))
-    kept = keyed(docs).join(lookup(firsts.select(*KEY)), KEY, "left_semi")
-    return kept.dropDuplicates(KEY).drop(*KEY)
+    key = [unused_name(docs, name) for name in KEY]
+    kept = keyed(docs, key).join(lookup(firsts.select(*KEY)).toDF(*key), key, "left_semi")
+    return kept.dropDuplicates(key).drop(*key)

@@ -9,6 +9,7 @@ sentences of a toxic one are labelled toxic, chosen anew after each fit (Andrews
 Hofmann, NIPS 2002). A logistic curve turns the margins of a document into its score.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,8 @@ _STEM_LENGTHS = (3, 4, 5, 7)
 # The uncalibrated curve: one clearly toxic sentence makes a document of usual length so.
 _DEFAULT_CURVE = np.array([2.0, 2.0, 2.0, -1.0, -1.0])
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -286,6 +289,7 @@ def learn_toxicity(
     chosen = _choose_sample(sizes, training)
     release(sizes)
     if len({label for _, _, label, _ in chosen}) < 2:
+        _log.warning("The labels lack toxic or clean examples, so no text will be judged toxic")
         return None
     chosen = pa.table(list(map(list, zip(*chosen))), names=[*KEY, "label", "weight"])
     sample = (

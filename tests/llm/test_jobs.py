@@ -17,6 +17,7 @@ from newsloom.llm.language_id import LanguageProfiles
 from newsloom.llm.lattice import PieceModel
 from newsloom.llm.line_dedup import drop_common_lines
 from newsloom.llm.quality import text_statistics
+from newsloom.llm.simhash import drop_near_copies
 from newsloom.llm.substring_dedup import remove_repeated_words
 from newsloom.llm.suffix_dedup import remove_repeated_bytes
 from newsloom.llm.toxicity import ToxicityModel
@@ -51,6 +52,13 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     assert rows(back) == [("a�b".encode(),)]
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_words, drop_near_copies])
+def test_columns_named_like_passing_ones_survive(spark, operator):
+    names = ["_row_id", "_ROW_HASH", "_row_hash_", "_result"]
+    docs = frame(spark, [(1, LINE)]).withColumns({name: F.lit("mine") for name in names})
+    assert rows(operator(docs), *names) == [("mine",) * len(names)]
+
+
 @pytest.fixture(scope="module")
 def outcomes(side_by_side, spark):
     """A text of over two megabytes, longer than a slice, with one passage on every other line."""
