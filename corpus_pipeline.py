@@ -31,7 +31,8 @@ from newsloom.session import build_session
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labelled ones rejects.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. If the labels have only one
+    class there is no model: every document stays, and a warning is logged.
     """
     scored = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select(*DOCUMENT_COLUMNS)
