@@ -36,7 +36,12 @@ _PLACE_BITS = 32
 # About what an article takes in a block, and again in the postings.
 _ARTICLE_BYTES = 512
 _PAGE_BITS = 8
-_SMALL_PAGES = {"parquet.page.row.count.limit": 2**_PAGE_BITS, "parquet.enable.dictionary": False}
+# Small pages that can be read alone, in the version that stores rising numbers as differences.
+_PARQUET_OPTIONS = {
+    "parquet.page.row.count.limit": 2**_PAGE_BITS,
+    "parquet.enable.dictionary": False,
+    "parquet.writer.version": "v2",
+}
 # Up to this many grams or pages are named in a scan's filter. With more, whole files are read.
 _MOST_NAMED = 128
 
@@ -68,7 +73,7 @@ def _block(shelves: Sequence[Shelf], *hashed: Column | str) -> Column:
 
 def _write_blocks(rows: DataFrame, path: str, order: str) -> None:
     in_order = rows.sortWithinPartitions("block", order)
-    in_order.write.options(**_SMALL_PAGES).partitionBy("block").parquet(path)
+    in_order.write.options(**_PARQUET_OPTIONS).partitionBy("block").parquet(path)
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:
