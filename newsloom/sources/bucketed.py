@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,31 +165,32 @@ class BucketedTable:
             buckets, merged = self._contents(version)
             due = ({} if merged else dict.fromkeys(buckets, 0)) | self._arriving(rows, buckets)
             undone = {bucket: size for bucket, size in due.items() if bucket not in successors}
-            successors.update(self._write(rows, undone, merge))
-            after = [new for old in buckets for new in successors.get(old, [old])]
             with self._versions.publish_after(version, label) as folder:
+                successors.update(self._write(rows, undone, merge, folder))
+                after = [new for old in buckets for new in successors.get(old, [old])]
                 self._list(_Contents(after), folder)
 
         with scratch_scope(self._spark):
             rows = materialize(rows.to(self.schema), self._spark)
             retry_on_conflict(attempt)
 
-    def _fill(self, rows: DataFrame) -> _Contents:
+    def _fill(self, rows: DataFrame, folder: str) -> None:
         with scratch_scope(self._spark):
             rows = materialize(rows.to(self.schema))
-            successors = self._write(rows, self._arriving(rows, _EMPTY), None)
-        return _Contents([new for old in _EMPTY for new in successors.get(old, [old])], False)
+            successors = self._write(rows, self._arriving(rows, _EMPTY), None, folder)
+        buckets = [new for old in _EMPTY for new in successors.get(old, [old])]
+        self._list(_Contents(buckets, merged=False), folder)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
         with self._versions.publish(label) as folder:
-            self._list(self._fill(rows), folder)
+            self._fill(rows, folder)
 
     def create(self, rows: DataFrame, label: str) -> None:
         """`replace` a missing table. One that exists, or is made meanwhile, is left alone."""
         if self.label() is None:
             with suppress(ConflictError), self._versions.publish_after(None, label) as folder:
-                self._list(self._fill(rows), folder)
+                self._fill(rows, folder)
 
     def _list(self, contents: _Contents, folder: str) -> None:
         files.create_file(self._spark, f"{folder}/{_CONTENTS}", json.dumps(contents._asdict()))
@@ -213,7 +213,7 @@ class BucketedTable:
         return {at + 1 for at in lasts} | {at for at, times in lasts.items() if times > 1}
 
     def _write(
-        self, rows: DataFrame, arriving: Mapping[Bucket, float], merge: Merge | None
+        self, rows: DataFrame, arriving: Mapping[Bucket, float], merge: Merge | None, folder: str
     ) -> dict[Bucket, list[Bucket]]:
         """Write the rows of these buckets, and give the buckets that may take the place of each."""
         if not arriving:
@@ -224,8 +224,7 @@ class BucketedTable:
         rewritten = {b for b in arriving if merge or b in full or len(b.folders) >= _MOST_FOLDERS}
         rows = rows.where(self._within(arriving)).unionByName(self._scan(rewritten))
         edges = sorted(self._splits(rows, full).union(*((b.start, b.end) for b in arriving)))
-        name = f"rows-{uuid4().hex}"
-        folder, place = f"{self._versions.root}/{name}", bounds_reached(edges, self._address()) - 1
+        name, place = folder.rpartition("/")[2], bounds_reached(edges, self._address()) - 1
         rows = merge(rows).to(self.schema) if merge else rows
         write_buckets(rows, folder, place, self._key + self._spread)
         sizes = files.folder_sizes(self._spark, folder)

@@ -121,9 +121,9 @@ def test_a_first_load_never_replaces_the_rows_of_a_run_that_overtook_it(
 ):
     table, fill = BucketedTable(spark, str(tmp_path), "id LONG", ["id"]), BucketedTable._fill
 
-    def overtaken(self, rows):
+    def overtaken(*arguments):
         table.update(spark.range(2), None, "merged")
-        return fill(self, rows)
+        fill(*arguments)
 
     monkeypatch.setattr(BucketedTable, "_fill", overtaken)
     table.create(spark.range(1), "loaded")
