@@ -357,6 +357,141 @@ expect(
     ("은행장", 5, 3, hours_later(-1)),
 )
 
+expect(
+    "search_specs",
+    CRAWL,
+    "spec_id include_terms exclude_terms start_date end_date",
+    (1, ["R&D"], ["a b"], day(2), day(1)),
+    *((spec_id, ["twice"], [], None, None) for spec_id in (4, 5)),
+)
+expect("press_directory", PRESS, "press_name press_id", ("A", "009"), ("B", "002"))
+
+# Six reprints of one story, five of another, an undated stray and an item without nouns.
+FRAUD = [
+    item(f"f{n}", press="AB"[n == 1], labels=["3일 전" if n else "8시간 전"], summary="횡령을 은행이")
+    for n in range(6)
+]
+RATES = [item(f"r{n}", labels=["A1면", "2024.01.05."], summary="금리 인상") for n in range(5)]
+OTHERS = [item("stray", labels=["어제"], summary="날씨"), item("bare", summary="했다")]
+REPORTS = {
+    "directory_pages": PRESS["directory_pages"],
+    "result_pages": [
+        *[result_page(1, listing(*RATES, *OTHERS), page_offset=11)] * 2,
+        result_page(2, listing(*FRAUD)),
+    ],
+    "noun_docs": [
+        noun_doc(0, ["날씨"], link="stray", pub_date=day(9)),
+        *(noun_doc(n, ["은행"], link=f"{n}", pub_date=day(n // 2 or None)) for n in range(1, 6)),
+        noun_doc(6, [], link="bare"),
+    ],
+    "articles": [
+        article(n, title=title)
+        for n, title in enumerate(["날씨", *["금리 인상", "은행이 횡령을"] * 4, "은행 횡령", "금리는 인상"])
+    ],
+}
+
+
+def numbered(*rows: tuple, start: int = 1) -> list[tuple]:
+    return [(n, *row) for n, row in enumerate(rows, start)]
+
+
+expect(
+    "news_report",
+    REPORTS,
+    "report_pos link cluster_id pub_date press_id",
+    *numbered(
+        *((f"r{n}", 1, "20240105", "999") for n in range(5)),
+        ("f0", 0, "20240307", "009"),
+        *((f"f{n}", 0, "20240304", "009") for n in range(2, 6)),
+        ("f1", 0, "20240304", "002"),
+        ("stray", -1, None, "999"),
+    ),
+)
+expect(
+    "news_report_keywords",
+    REPORTS,
+    "term frequency sheet_pos term_rank cloud_weight",
+    *[("은행", 6, 1, 2, 1.0), ("횡령", 6, 2, 1, 1.0), ("금리", 5, 3, 3, 5 / 6)],
+    *[("인상", 5, 4, 4, 5 / 6), ("날씨", 1, 5, 5, 1 / 6)],
+)
+expect(
+    "cluster_report",
+    REPORTS,
+    "report_pos link cluster_id pub_date",
+    *numbered(
+        ("f0", 0, "20240308"),
+        *((f"f{n}", 0, "20240305") for n in (2, 3, 4, 5, 1)),
+        *((f"r{n}", -1, "20240105") for n in range(5)),
+        ("stray", -1, None),
+    ),
+)
+expect(
+    "article_report",
+    REPORTS,
+    "report_pos link page_offset pub_date",
+    *numbered(
+        *((f"f{n}", 1, "20240305" if n else "20240308") for n in range(6)),
+        *((f"r{n}", 11, "20240105") for n in range(5)),
+        *[("stray", 11, None), ("bare", 11, "20240305")],
+    ),
+)
+expect(
+    "basic_listing",
+    REPORTS,
+    "row_idx link date_label contents",
+    *numbered(
+        *((f"f{n}", "3일 전" if n else "8시간 전", "횡령을 은행이") for n in range(6)),
+        *((f"r{n}", "2024.01.05.", "금리 인상") for n in range(5)),
+        *[("stray", "어제", "날씨"), ("bare", "3일 전", "했다")],
+        start=0,
+    ),
+)
+expect(
+    "analysed_report",
+    REPORTS,
+    "report_pos link cluster_id",
+    *numbered(*((link, 0) for link in "45231"), ("stray", -1)),
+)
+expect("title_clusters", REPORTS, "seq cluster_id", *enumerate([-1, *[0, 1] * 4, 1, 0]))
+
+HISTORY = {
+    "link_history": [
+        {"keyword": "은행", "seq": n, "link": link, "title": title}
+        for n, (link, title) in enumerate([(None, None), ("a", "old"), ("b", "1st"), ("b", "2nd")])
+    ],
+    "articles": [
+        article(1, link="a", title="early"),
+        *(article(n, link="a", title=f"late{n}", crawled_at=hours_later(1)) for n in (2, 3)),
+        article(4, link="b", title="other", keyword="금리"),
+        article(5),
+    ],
+    "monitor_pages": [poll(1, 0, item("a", "polled"), item("c", "1st"), item("c", "2nd"))],
+}
+expect(
+    "upsert_history",
+    HISTORY,
+    "keyword link title origin",
+    *[("은행", "a", "late2", "new"), ("은행", "b", "1st", "stored")],
+    *[("금리", "b", "other", "new"), ("은행", None, None, "new")],
+)
+expect(
+    "poll_update", HISTORY, "link title added_by", ("a", "polled", "stored"), ("c", "1st", "batch")
+)
+expect(
+    "archive_index",
+    {
+        "articles": [
+            *[dated(1, 1, title="AaA")] * 2,
+            dated(2, 31, snippet_raw="aa", stored_at=hours_later(1)),
+            dated(3, 9, title="aa", stored_at=hours_later(2)),
+            dated(4, None, title="😀", stored_at=hours_later(2)),
+            dated(5, 32),
+        ]
+    },
+    "*",
+    *[(day(1), "aa", 3, 1), (day(1), "a ", 2, 1), (day(1), " a", 1, 0), (None, "😀 ", 1, 1)],
+)
+
 
 @pytest.fixture(scope="module")
 def outcomes(side_by_side, spark, tmp_path_factory):
