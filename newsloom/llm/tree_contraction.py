@@ -94,18 +94,33 @@ def contract(forest: DataFrame, weights: Sequence[str]) -> list[DataFrame]:
     return rounds
 
 
+def _undo_round(known: DataFrame, forest: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add to the ``known`` sums those of the nodes that one round raked or spliced.
+
+    A leaf is added by the first round in which it is one, and only serves its parent in later ones.
+    """
+    above = F.col("above")
+    leaves = forest.where(_is_leaf()).select("node", *weights, "held_over")
+    spliced = forest.where("spliced").select("child", F.struct("node", *weights))
+    own = F.struct(F.when(~F.col("held_over"), F.col("node")).alias("node"), *weights)
+    sums = ((above[name] + F.col(name)).alias(name) for name in weights)
+    return (
+        known.withColumn("held_over", F.lit(False))
+        .union(leaves)
+        .join(spliced.toDF("node", "above"), "node", "left")
+        .select(F.inline(F.array(own, F.struct(above["node"].alias("node"), *sums))))
+        .where(F.col("node").isNotNull())
+    )
+
+
 def expand(rounds: Sequence[DataFrame], weights: Sequence[str]) -> DataFrame:
-    """Every ``node`` of a contracted forest with the sums over its subtree."""
+    """Every ``node`` of a contracted forest with the sums over its subtree.
+
+    Each step reads the one before it once, so all make a single plan over the stored rounds.
+    """
     known = rounds[-1].select("node", *weights)
     for forest in reversed(rounds[:-1]):
-        raked, held_over = (
-            forest.where(_is_leaf() & (F.col("held_over") == held)).select("node", *weights)
-            for held in (False, True)
-        )
-        known = store(known).union(raked)
-        below = known.union(held_over).select("node", F.struct(*weights)).toDF("child", "below")
-        sums = (F.col(name) + F.col("below")[name] for name in weights)
-        known = known.union(forest.where("spliced").join(below, "child").select("node", *sums))
+        known = _undo_round(known, forest, weights)
     return known
 
 
