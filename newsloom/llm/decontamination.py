@@ -2,8 +2,9 @@
 
 Of the k-grams in every window of words, the one with the least hash is kept as a fingerprint
 (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Equal windows keep the same k-gram, so joining the
-fingerprints of both sides misses no shared window. Each hit is then extended word by word in both
-directions, which also weeds out the hits that rest on a clash of hashes.
+fingerprints of both sides misses no shared window. Each hit is then extended to the few windows
+around it, whose words are looked up among those around the benchmark's fingerprints. That weeds out
+clashes of hashes, and costs the same whether one item has the fingerprint or a million.
 """
 
 from collections.abc import Callable
@@ -22,10 +23,8 @@ from newsloom.operators.kernels import expand_ranges
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 _WORD_BYTES = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
-# ``onward`` has the words from the k-gram on, ``backward`` those before it, nearest first.
-_FINGERPRINTS = (
-    "fingerprint BIGINT, width INT, position INT, onward ARRAY<BINARY>, backward ARRAY<BINARY>"
-)
+# ``context`` has the words of all windows that hold the k-gram, and begins at ``position``.
+_FINGERPRINTS = "fingerprint BIGINT, width INT, position INT, context ARRAY<BINARY>"
 
 
 def _winnow(words: Words, hashes: np.ndarray, width: int, gram: int) -> np.ndarray:
@@ -53,12 +52,12 @@ def _fingerprints(
         position = word - words.offsets[text]
         ahead = np.minimum(width, words.offsets[text + 1] - word)
         behind = np.minimum(np.maximum(width - gram, 0), position)
+        around, _ = expand_ranges(word - behind, behind + ahead)
         return {
             "fingerprint": value,
             "width": width,
-            "position": position,
-            "onward": lists(offsets_of(ahead), words.spell(expand_ranges(word, ahead)[0])),
-            "backward": lists(offsets_of(behind), words.spell(-expand_ranges(1 - word, behind)[0])),
+            "position": position - behind,
+            "context": lists(offsets_of(behind + ahead), words.spell(around)),
         } | {name: array.take(text) for name, array in zip(key, key_arrays)}
 
     columns = f"{df.select(*key).schema.toNullable().toDDL()}, {_FINGERPRINTS}"
@@ -87,10 +86,37 @@ def _count_words(texts: Texts) -> dict:
     return {"n_words": np.diff(Words(texts, _WORD_BYTES).offsets)}
 
 
-def _agreeing(left: str, right: str) -> Column:
-    """How many leading words two lists share."""
-    same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """One row per window around each fingerprint, with its ``start`` and its ``words``."""
+    shift, width = F.col("shift"), F.col("width")
+    words = F.slice(F.col("context").cast("array<string>"), shift + 1, width)
+    shifts = F.explode(F.sequence(F.lit(0), F.size("context") - width))
+    return fingerprints.withColumn("shift", shifts).withColumns(
+        {"start": F.col("position") + shift, "words": F.array_join(words, " ")}
+    )
+
+
+def _distinct_windows(tests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's windows, each once with its ``owners``, and the items that those stand for.
+
+    ``owners`` names a set of items by 128 bits of hash. All windows of a question stem have the
+    same, so a document that quotes the stem meets each item once and not once per window.
+    """
+    held = _extend(tests).select("words", "item_id").distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    windows = store(held.groupBy("words").agg(F.struct(*halves).alias("owners")))
+    return windows, held.join(lookup(windows), "words").select("owners", "item_id").distinct()
+
+
+def _list_items(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents' ``hit_spans``, with sorted ``item_ids`` in place of their ``owners``."""
+    listed = (
+        hits.select(*KEY, F.explode("owners").alias("owners"))
+        .join(lookup(members), "owners")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return hits.drop("owners").join(listed.hint("merge"), KEY)
 
 
 def find_contamination(
@@ -107,7 +133,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side; long ones are read whole. Items that share
     an id are listed once, and one with a null id hits words but is not listed. Repeated documents
-    get equal results. Columns of these names are replaced.
+    get equal results, and an empty table gives an empty one. Columns of these names are replaced.
     """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least 1.")
@@ -116,28 +142,20 @@ def find_contamination(
         return width == np.minimum(n_words, window)
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    tests = _fingerprints(items, ["item_id"], list(range(1, window + 1)), gram, own_width)
-    tests = store(
-        tests.drop("position")
-        .withColumnsRenamed({"onward": "item_onward", "backward": "item_backward"})
-        .distinct()
-    )
+    tests = store(_fingerprints(items, ["item_id"], list(range(1, window + 1)), gram, own_width))
+    windows, members = _distinct_windows(tests)
     widths = tests.agg(F.collect_set("width")).first()[0] or [window]
     trains = _fingerprints(keyed(docs), KEY, widths, gram, _bit_filter(tests, filter_bits))
-    start, end = F.col("start"), F.col("end")
-    hits = (
-        trains.join(lookup(tests), ["fingerprint", "width"])
-        .withColumn("start", F.col("position") - _agreeing("backward", "item_backward"))
-        .withColumn("end", F.col("position") + _agreeing("onward", "item_onward"))
-        .where(end - start >= F.col("width"))
+    spans = merge_spans(F.collect_set(span(F.col("start"), F.col("start") + F.col("width"))))
+    met = trains.join(lookup(tests.select("fingerprint").distinct()), "fingerprint", "left_semi")
+    hits = store(
+        _extend(met)
+        .join(lookup(windows), "words")
         .groupBy(*KEY)
-        .agg(
-            merge_spans(F.collect_set(span(start, end))).alias("hit_spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(spans.alias("hit_spans"), F.collect_set("owners").alias("owners"))
     )
     counted = annotate(docs, _count_words, [text_bytes()], "n_words BIGINT")
-    return attach(counted, hits).withColumns(
+    return attach(counted, _list_items(hits, members)).withColumns(
         {
             "hit_spans": spans_or_none("hit_spans"),
             "n_hit": covered(spans_or_none("hit_spans")),

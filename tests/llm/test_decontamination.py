@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from newsloom.llm import jobs
+from newsloom.llm import decontamination, jobs
 from newsloom.llm.decontamination import find_contamination
 from tests.llm import plain
 from tests.llm.samples import frame, in_order, prose, read_pairs, rows
@@ -39,6 +39,23 @@ def test_no_shared_window_is_missed_among_tied_hashes_and_with_a_full_filter(spa
     assert rows(found, *COLUMNS) == in_order(plain.contamination(docs, items, 10))
 
 
+def test_a_stem_that_many_items_share_is_matched_once(spark, monkeypatch):
+    # Questions made up for the test.
+    stem, stored = " ".join(f"stem{n}" for n in range(30)), []
+    items = [(n, f"{stem} ending{n}") for n in range(300)]
+    docs = [(1, f"as in {stem}"), (2, f"{stem} ending7"), (3, f"{stem[-60:]} but nothing more")]
+    list_items = decontamination._list_items
+
+    def watched(hits, members):
+        stored.extend(sorted(len(hit.owners) for hit in hits.collect()))
+        return list_items(hits, members)
+
+    monkeypatch.setattr(decontamination, "_list_items", watched)
+    found = find_contamination(frame(spark, docs), benchmark(spark, items))
+    assert rows(found, *COLUMNS) == in_order(plain.contamination(docs, items, 10))
+    assert stored == [1, 2]
+
+
 def test_job_matches_the_plain_version(spark, corpus_dir, corpus):
     items = read_pairs(f"{corpus_dir}/benchmark.parquet", "item_id", "text")
     assert rows(jobs.benchmark_overlap(spark, corpus_dir)) == in_order(
