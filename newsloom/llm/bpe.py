@@ -5,6 +5,7 @@ Both directions work row by row and shuffle nothing.
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from newsloom.llm.pretokenizer import Pretokenizer
 
 # Slices up to this length merge side by side, one pair of each per round. Longer ones use a heap.
 _SHORT_BYTES = 64
+# The heap takes in this much of a slice at a time.
+_HEAP_BYTES = 2**12
 _NO_MERGE = 2**31 - 1
 
 
@@ -79,7 +82,7 @@ class ByteBpe:
         starts = np.flatnonzero(finished >= 0)
         return lists(np.searchsorted(starts, slices.offsets), finished[starts])
 
-    def _merge_long(self, piece: bytes) -> list[int]:
+    def _merge_on_heap(self, piece: bytes) -> list[int]:
         size, heap = len(piece), []
         end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
 
@@ -99,6 +102,24 @@ class ByteBpe:
                 offer(start)
         return [self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """Merge block by block, each together with the last tokens before it.
+
+        A row of tokens is an encoding exactly if every two neighbours are (Berglund and van der
+        Merwe, NCMA 2023). So a seam is sound once the first token taken back comes out unchanged.
+        """
+        ids = array("i", self._merge_on_heap(piece[:_HEAP_BYTES]))
+        for seam in range(_HEAP_BYTES, len(piece), _HEAP_BYTES):
+            taken = ids[-2:]
+            while True:
+                start = seam - self._lengths[taken].sum()
+                merged = self._merge_on_heap(piece[start : seam + _HEAP_BYTES])
+                if not start or merged[0] == taken[0]:
+                    break
+                taken = ids[-2 * len(taken) :]
+            ids[-len(taken) :] = array("i", merged)
+        return np.asarray(ids)
+
     def merge(self, slices: pa.Array) -> pa.Array:
         """The ids of each slice: its own if it is a token, else by merging lowest ranks first."""
         own = pc.index_in(slices, self._tokens).fill_null(-1).to_numpy()

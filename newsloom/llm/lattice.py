@@ -1,9 +1,11 @@
 """A unigram model over subword pieces, and the lattice of all ways to spell words with them.
 
 See Kudo, "Subword Regularization", ACL 2018. The lattices of many words advance side by side, one
-byte position per step, and all sums over paths are taken in log space.
+byte position per step, and all sums over paths are taken in log space. A very long word is walked
+alone, block by block, so the memory for its lattice does not grow with it.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from copy import copy
 
@@ -16,6 +18,7 @@ from newsloom.llm.batches import Texts, differs, owners
 # How a SentencePiece vocabulary writes the space before a word.
 _WORD_START = "▁"
 _BLOCK_BYTES = 2**17
+_LONG_WORD_BYTES = 2**12
 
 
 def read_piece_scores(path: str) -> dict[bytes, float]:
@@ -71,6 +74,63 @@ class _Lattice:
         step = self.last[self.word] - self.source
         return _sum_paths(self.last, self.target, self.source, self.weight, step, self.nodes)
 
+    def log_probs(self) -> np.ndarray:
+        return self.forward()[self.last]
+
+    def add_uses(self, uses: np.ndarray, counts: np.ndarray) -> None:
+        before, after = self.forward(), self.backward()
+        through = before[self.source] + self.weight + after[self.target]
+        share = np.exp(through - before[self.last][self.word])
+        uses += np.bincount(self.piece, share * counts[self.word], len(uses))
+
+
+def _follow(total: list[float], *arcs: np.ndarray) -> list[float]:
+    """Add paths to the log sums in ``total`` along sources, targets and weights, in their order."""
+    for source, target, weight in zip(*(side.tolist() for side in arcs)):
+        more, less = total[source] + weight, total[target]
+        if more < less:
+            more, less = less, more
+        total[target] = more + math.log1p(math.exp(less - more))
+    return total
+
+
+class _LongLattice:
+    """The lattice of one long word, of which only the arcs that start in one block exist at a time.
+
+    Those reach a few nodes into the next block, whose sums are carried over.
+    """
+
+    def __init__(self, word: Texts, model: "PieceModel"):
+        self._data, self._model = np.frombuffer(b" " + word.raw, np.uint8), model
+        self._carried, carry = {}, [0.0]
+        for start in range(0, len(self._data), _BLOCK_BYTES):
+            self._carried[start] = carry
+            before, _ = self._forward(start)
+            carry = before[_BLOCK_BYTES:]
+        self._total = before[-1]
+
+    def _forward(self, start: int) -> tuple[list[float], tuple[np.ndarray, ...]]:
+        """A block's forward sums, and the source, target, weight and piece of its arcs."""
+        data, carry = self._data[start:][: _BLOCK_BYTES + self._model.longest], self._carried[start]
+        found = self._model.occurrences(data, np.full(len(data), len(data)))
+        own = np.argsort(found[0], kind="stable")[: np.count_nonzero(found[0] < _BLOCK_BYTES)]
+        source, target, piece = (side[own] for side in found)
+        arcs = source, target, self._model.log_probs[piece]
+        return _follow(carry + [-math.inf] * (len(data) + 1 - len(carry)), *arcs), (*arcs, piece)
+
+    def log_probs(self) -> float:
+        return self._total
+
+    def add_uses(self, uses: np.ndarray, counts: np.ndarray) -> None:
+        after = [0.0]
+        for start in reversed(self._carried):
+            before, (source, target, weight, piece) = self._forward(start)
+            unknown = [-math.inf] * min(_BLOCK_BYTES, len(before) - 1)
+            backwards = target[::-1], source[::-1], weight[::-1]
+            after = _follow((unknown + after)[: len(before)], *backwards)
+            through = np.take(before, source) + weight + np.take(after, target)
+            uses += np.bincount(piece, np.exp(through - self._total) * counts, len(uses))
+
 
 class PieceModel:
     """Draws pieces independently until it draws the end of the text, the last of ``log_probs``.
@@ -81,7 +141,7 @@ class PieceModel:
     def __init__(self, scores: Mapping[bytes, float]):
         least = min(scores.values(), default=0.0)
         scores = {bytes([byte]): least for byte in range(256)} | dict(scores)
-        self.pieces = pa.array(scores, pa.binary())
+        self.pieces, self.longest = pa.array(scores, pa.binary()), max(map(len, scores))
         weights = np.array([*scores.values(), least])
         self.log_probs = weights - np.logaddexp.reduce(weights)
         # A trie, numbered level by level. That sorts its edges, and edge i leads to node i + 1.
@@ -106,28 +166,27 @@ class PieceModel:
             start, end, node = start[alive[exists]], end[alive[exists]] + 1, place[exists] + 1
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _lattices(self, words: Texts) -> Iterator[tuple[slice, _Lattice]]:
-        firsts = np.flatnonzero(differs(words.offsets[:-1] // _BLOCK_BYTES)).tolist()
+    def _lattices(self, words: Texts) -> Iterator[tuple[slice, _Lattice | _LongLattice]]:
+        long = np.diff(words.offsets) > _LONG_WORD_BYTES
+        opens = differs(words.offsets[:-1] // _BLOCK_BYTES) | long | np.roll(long, 1)
+        firsts = np.flatnonzero(opens).tolist()
         for start, end in zip(firsts, [*firsts[1:], len(words)]):
             offsets = words.offsets[start : end + 1]
             block = Texts(words.raw[offsets[0] : offsets[-1]], offsets - offsets[0])
-            yield slice(start, end), _Lattice(block, self)
+            yield slice(start, end), (_LongLattice if long[start] else _Lattice)(block, self)
 
     def word_log_probs(self, words: Texts) -> np.ndarray:
         """The log probability of a space and each word, summed over all its segmentations."""
         result = np.empty(len(words))
         for block, lattice in self._lattices(words):
-            result[block] = lattice.forward()[lattice.last]
+            result[block] = lattice.log_probs()
         return result
 
     def expected_uses(self, words: Texts, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in spelling the words so many times."""
         uses = np.zeros(len(self.pieces))
-        for block, arcs in self._lattices(words):
-            before, after = arcs.forward(), arcs.backward()
-            through = before[arcs.source] + arcs.weight + after[arcs.target]
-            share = np.exp(through - before[arcs.last][arcs.word])
-            uses += np.bincount(arcs.piece, share * counts[block][arcs.word], len(uses))
+        for block, lattice in self._lattices(words):
+            lattice.add_uses(uses, counts[block])
         return uses
 
     def reweighted(self, uses: np.ndarray, n_texts: int, prior_draws: float) -> "PieceModel":

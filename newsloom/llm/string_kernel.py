@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from newsloom.llm.batches import Texts, differs, owners
+from newsloom.llm.batches import Texts, differs
 from newsloom.operators.kernels import expand_ranges
 
 # A subsequence has 16 bits per character, and is sorted along with its word and its gaps.
 _WORD_BITS, _GAP_BITS = 11, 3
 MAX_LANDMARKS = 2**_WORD_BITS
 _BLOCK_WORDS = 512
+_BLOCK_CHARACTERS = 2**17
 
 
 @dataclass(frozen=True)
@@ -30,22 +31,45 @@ class KernelShape:
     degree: int = 3
 
 
-def _describe(words: pa.Array, shape: KernelShape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subsequence, word and weight of unit vectors, sorted by subsequence."""
-    marked = Texts.of(pc.binary_join_element_wise("^", words, "$", ""))
-    points, byte_of = marked.code_points()
-    points = (points & 0xFFFF).astype(np.int64)
-    word, found = owners(np.searchsorted(byte_of, marked.offsets)), []
+def _add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, each once with the sum of its weights."""
+    new = differs(keys)
+    return keys[new], np.bincount(np.cumsum(new) - 1, weights)
+
+
+def _subsequences(
+    points: np.ndarray, word: np.ndarray, shape: KernelShape
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those that start in the first block of these characters, keyed with their word."""
+    needed, found = _BLOCK_CHARACTERS + shape.max_gaps + 2, []
+    points, word = points[:needed].astype(np.int64), word[:needed]
     for gaps in range(shape.max_gaps + 1):
         reach = gaps + 2
-        at = np.flatnonzero(word[:-reach] == word[reach:])
+        at = np.flatnonzero((word[:-reach] == word[reach:])[:_BLOCK_CHARACTERS])
         ends = ((points[at] << 32 | points[at + reach]) << _WORD_BITS | word[at]) << _GAP_BITS
         middles = (points[at + i] << 16 + _WORD_BITS + _GAP_BITS for i in range(1, reach))
         found += [ends | middle | gaps for middle in middles]
     found = np.sort(np.concatenate(found))
     weights = (shape.decay ** np.arange(2**_GAP_BITS))[found & 2**_GAP_BITS - 1]
-    new = differs(found >> _GAP_BITS)
-    found, weights = found[new] >> _GAP_BITS, np.bincount(np.cumsum(new) - 1, weights)
+    return _add_up(found >> _GAP_BITS, weights)
+
+
+def _describe(words: pa.Array, shape: KernelShape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subsequence, word and weight of unit vectors, sorted by subsequence.
+
+    Blocks of characters are added up in turn, so a long word keeps only its distinct subsequences.
+    """
+    marked = pc.binary_join_element_wise("^", words, "$", "")
+    points = np.frombuffer(Texts.of(marked).raw.decode().encode("utf-32-le"), "<u2")[::2]
+    word = np.repeat(np.arange(len(words), dtype=np.int16), pc.utf8_length(marked).to_numpy())
+    found, weights = _subsequences(points, word, shape)
+    for start in range(_BLOCK_CHARACTERS, len(points), _BLOCK_CHARACTERS):
+        more, added = _subsequences(points[start:], word[start:], shape)
+        at = np.searchsorted(found, more)
+        new = found.take(at, mode="clip") != more
+        weights[at[~new]] += added[~new]
+        found = np.insert(found, at[new], more[new])
+        weights = np.insert(weights, at[new], added[new])
     word = found & MAX_LANDMARKS - 1
     return found >> _WORD_BITS, word, weights / np.sqrt(np.bincount(word, weights**2))[word]
 

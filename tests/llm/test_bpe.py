@@ -50,6 +50,14 @@ def test_long_slices_and_tied_pairs_merge_from_the_left(library):
     assert encode(texts) == [library.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("block", [1, 7, 50])
+def test_the_seams_of_a_long_slice_change_no_token(library, corpus, monkeypatch, block):
+    monkeypatch.setattr(bpe, "_HEAP_BYTES", block)
+    texts = ["".join(filter(str.isalpha, text)) for _, text in corpus[:10]]
+    texts += [unit * 301 for unit in ("a", "ab", " ", "한", "=", "-=")]
+    assert encode(texts) == [library.encode_ordinary(text) for text in texts]
+
+
 def test_a_full_cache_changes_nothing(library, corpus):
     memo = Memo(jobs.byte_vocabulary().merge, max_bytes=2000)
     for _, text in corpus[:20]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from newsloom.llm import jobs
+from newsloom.llm import jobs, lattice
 from newsloom.llm.batches import Texts
 from newsloom.llm.language_model import (
     adapt_piece_model,
@@ -52,6 +52,17 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert found == pytest.approx([uses[piece] for piece in CHANCE])
 
 
+@pytest.mark.parametrize("block", [1, 3, 8, 1000])
+def test_a_long_word_has_the_same_sums_block_by_block(monkeypatch, block):
+    words = Texts.of(pa.array(["ab", "abaébaxaba" * 9, "abababa", "é", "a", "a" * 23]))
+    counts = np.arange(len(words)) + 1
+    marginals, uses = TOY.word_log_probs(words), TOY.expected_uses(words, counts)
+    monkeypatch.setattr(lattice, "_LONG_WORD_BYTES", 4)
+    monkeypatch.setattr(lattice, "_BLOCK_BYTES", block)
+    assert TOY.word_log_probs(words) == pytest.approx(marginals)
+    assert TOY.expected_uses(words, counts) == pytest.approx(uses)
+
+
 def test_odd_rows(spark, docs):
     counts = count_tokens(frame(spark, docs[:9]))
     model = adapt_piece_model(TOY, counts, steps=1)

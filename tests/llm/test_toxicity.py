@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm import jobs
+from newsloom.llm import jobs, string_kernel
 from newsloom.llm.string_kernel import KernelShape, LandmarkKernel
 from newsloom.llm.toxicity import Training, learn_toxicity, score_toxicity
 from tests.llm import plain
@@ -45,7 +45,9 @@ def model(spark):
     return learn_toxicity(frame(spark, docs), labels(spark, judged), training)
 
 
-def test_kernel_matches_its_definition_and_landmarks_reproduce_it():
+@pytest.mark.parametrize("block", [1, 5, 1000])
+def test_kernel_matches_its_definition_and_landmarks_reproduce_it(monkeypatch, block):
+    monkeypatch.setattr(string_kernel, "_BLOCK_CHARACTERS", block)
     shape, words = KernelShape(), ["banana", "bandana", "ban", "b", "añana", "한국어"]
     vectors = [describe(word, shape) for word in words]
     cosines = [[sum(w * b.get(key, 0) for key, w in a.items()) for b in vectors] for a in vectors]
