@@ -163,12 +163,14 @@ def _term_weights(index: TermIndex, searches: DataFrame, n_articles: int) -> Dat
     )
 
 
-def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
-    """Each search's first pages by BM25 ``score``, with statistics from the whole archive."""
-    searches = with_queries(specs.where(result_limit() > 0))
-    corpus = searchable(articles, F.lower("title").alias("heading"), *keep)
-    lengths = corpus.select(*SOURCE_KEY, F.length("text").alias("length")).distinct()
-    n_articles, mean_length = lengths.select(F.count("*"), F.avg("length")).first()
+def rank_searches(
+    corpus: DataFrame, searches: DataFrame, n_articles: int, mean_length: float | None
+) -> DataFrame:
+    """`relevance_search` in an archive of this size, for searches made by `with_queries`.
+
+    ``corpus`` is made by `searchable` and has the lower-case title as ``heading``. It may leave out
+    articles that hold no required term of any search.
+    """
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.length("text") / F.lit(mean_length))
 
     def with_hits(term: Column) -> Column:
@@ -190,6 +192,14 @@ def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataF
     return _first_pages(scored, searches, F.lit(0), F.struct(-F.col("score"), *SOURCE_KEY))
 
 
+def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataFrame:
+    """Each search's first pages by BM25 ``score``, with statistics from the whole archive."""
+    searches = with_queries(specs.where(result_limit() > 0))
+    corpus = searchable(articles, F.lower("title").alias("heading"), *keep)
+    lengths = corpus.select(*SOURCE_KEY, F.length("text").alias("length")).distinct()
+    return rank_searches(corpus, searches, *lengths.select(F.count("*"), F.avg("length")).first())
+
+
 def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     """How many articles each search has left after its keyword, terms, exclusions, dates, pages.
 

@@ -10,6 +10,7 @@ from newsloom.operators.tfidf import drop_empty_nouns
 from newsloom.sources.history_store import HistoryStore
 from newsloom.sources.schemas import ARTICLE_KEY, SCHEMAS
 from newsloom.sources.tables import has_table, read_spread, read_table
+from newsloom.sources.text_index import TextIndex
 from newsloom.sources.versions import output_path, read_together
 
 
@@ -80,3 +81,8 @@ def documents(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The distinct analysed articles that have a noun: their key, ``nouns`` and ``keep``."""
     analysed = drop_empty_nouns(read_table(spark, data_dir, "noun_docs"))
     return analysed.select(*ARTICLE_KEY, "nouns", *keep).dropDuplicates(ARTICLE_KEY)
+
+
+def text_index(spark: SparkSession, out_dir: str | None) -> TextIndex:
+    """The one index of the archive's text that batch jobs and the stream share."""
+    return TextIndex(spark, output_path(spark, out_dir, "archive_index"))

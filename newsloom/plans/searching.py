@@ -9,7 +9,6 @@ from newsloom.plans import inputs
 from newsloom.sources.schemas import ARTICLE_KEY
 from newsloom.sources.tables import has_table, read_articles, read_spread
 from newsloom.sources.text_index import TextIndex
-from newsloom.sources.versions import output_path
 
 
 def _archive_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,17 +27,13 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_search(*_archive_and_searches(spark, data_dir), "link")
 
 
-def _text_index(spark: SparkSession, out_dir: str | None) -> TextIndex:
-    return TextIndex(spark, output_path(spark, out_dir, "archive_index"))
-
-
 def archive_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the archive's text in two loads, and count each month's articles per character pair.
 
     The earlier half of the arrivals is searchable while the later is indexed. ``n_added`` counts
     what the later load brought. Articles that the index already holds are left alone.
     """
-    index = _text_index(spark, out_dir)
+    index = inputs.text_index(spark, out_dir)
     earlier, later = split_by_arrival(read_spread(spark, data_dir, "articles"), [])
     index.add(earlier, "earlier")
     index.add(later, "later")
@@ -46,9 +41,10 @@ def archive_index(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _current_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> TextIndex:
-    index = _text_index(spark, out_dir)
+    index = inputs.text_index(spark, out_dir)
     if has_table(spark, data_dir, "articles"):
         index.add(read_spread(spark, data_dir, "articles"))
+        index.compact()
     return index
 
 
@@ -66,6 +62,11 @@ def indexed_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _current_index(spark, data_dir, out_dir).first_pages(inputs.searches(spark, data_dir))
 
 
+def indexed_relevance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`relevance_search` through the stored index, reading only the articles that hold a term."""
+    return _current_index(spark, data_dir, out_dir).best_pages(inputs.searches(spark, data_dir))
+
+
 def search_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each search's matches as its sheet asks, and keep its first pages of ten."""
     return search.search_top_n(*_archive_and_searches(spark, data_dir), "link")

@@ -85,6 +85,16 @@ def stream_search_alerts(
     return _catch_up(job, "articles", spark, data_dir, root, inbox, specs)
 
 
+def stream_indexed_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep the text index current and compact as articles arrive, and answer all searches."""
+    root = output_path(spark, out_dir, "stream_indexed_search")
+    specs = inputs.searches(spark, data_dir)
+    job = articles.LiveSearch(inputs.text_index(spark, out_dir), root, specs)
+    return _catch_up(job, "articles", spark, data_dir, root, inbox)
+
+
 def stream_window_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:

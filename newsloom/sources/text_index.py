@@ -4,6 +4,9 @@ Each load adds one *shelf* per publication month, and leaves earlier shelves as
 has its articles in blocks sorted by id, and its postings (`newsloom.operators.postings`) in as many
 buckets sorted by gram. A search opens the months in its date range, there the buckets of its grams,
 and then the blocks of its candidates. In those files, Parquet's page index skips the rest.
+
+Frequent loads leave many small shelves, each of which a search would have to open. Those of a month
+are therefore merged whenever several are of like size (Bentley and Saxe, J. Algorithms 1980).
 """
 
 import json
@@ -11,6 +14,8 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,9 +30,10 @@ from newsloom.scratch import broadcast_if_small, materialize
 from newsloom.sources.versions import Version, Versions, label_of, retry_on_conflict
 
 _ARTICLES = """
-    id BIGINT, month INT, src_spec_id BIGINT, seq BIGINT, text STRING, pub_date DATE, link STRING"""
+    id BIGINT, month INT, src_spec_id BIGINT, seq BIGINT, text STRING, pub_date DATE, link STRING,
+    title STRING"""
 _SHELVES = "_shelves.json"
-_SHELF_LIST = "ARRAY<STRUCT<load: STRING, month: INT, first_block: BIGINT, n_blocks: BIGINT>>"
+_SHELF_LIST = "ARRAY<STRUCT<month: INT, first_block: BIGINT, n_blocks: BIGINT>>"
 
 # A month is the number of its first day, and this one stands for undated articles.
 _UNDATED = -(2**31)
@@ -53,6 +59,8 @@ class Shelf(NamedTuple):
     month: int
     first_block: int
     n_blocks: int
+    n_articles: int
+    n_characters: int
 
     @property
     def blocks(self) -> range:
@@ -66,11 +74,49 @@ def _month(day: str) -> Column:
 def _block(shelves: Sequence[Shelf], *hashed: Column | str) -> Column:
     """The block or bucket of a row, among the shelves of one load in the order of their months."""
     shelf = bounds_reached([shelf.month for shelf in shelves], F.col("month")) - 1
-    _, _, firsts, counts = zip(*shelves)
+    firsts, counts = zip(*((each.first_block, each.n_blocks) for each in shelves))
     within = F.pmod(F.xxhash64(*hashed), constant_array(counts)[shelf])
     return constant_array(firsts)[shelf] + within
 
 
+def _on_shelves(blocks: Iterable[int], shelves: Sequence[Shelf]) -> list[tuple[Shelf, int]]:
+    firsts = [shelf.first_block for shelf in shelves]
+    return [(shelves[bisect_right(firsts, block) - 1], block) for block in blocks]
+
+
+def _sizes_by_month(shelves: Iterable[Shelf]) -> dict[int, tuple[int, int]]:
+    """The articles and the characters of each month."""
+    sizes = {}
+    for shelf in shelves:
+        n_articles, n_characters = sizes.get(shelf.month, (0, 0))
+        sizes[shelf.month] = n_articles + shelf.n_articles, n_characters + shelf.n_characters
+    return sizes
+
+
+def due_for_merging(shelves: Iterable[Shelf], fan_in: int) -> list[Shelf]:
+    """Those to merge, into one per month, so that no month keeps ``fan_in`` shelves of one tier.
+
+    Each tier's shelves are ``fan_in`` times larger than the last's. A merge lifts all its articles
+    to a higher tier, so each is rewritten only logarithmically often.
+    """
+    if fan_in < 2:
+        raise ValueError("A merge takes at least two shelves.")
+
+    def tier(n_articles: int) -> int:
+        return 1 + tier(n_articles // fan_in) if n_articles else 0
+
+    due, by_size = [], sorted(shelves, key=attrgetter("month", "n_articles"))
+    for _, of_month in groupby(by_size, attrgetter("month")):
+        seen, taken = [], []
+        for level, alike in groupby(of_month, lambda shelf: tier(shelf.n_articles)):
+            alike, lifted = list(alike), tier(sum(shelf.n_articles for shelf in taken))
+            seen = seen + alike
+            if len(alike) + (lifted == level) >= fan_in:
+                taken = seen
+        due += taken
+    return due
+
+
 def _write_blocks(rows: DataFrame, path: str, order: str) -> None:
     in_order = rows.sortWithinPartitions("block", order)
     in_order.write.options(**_PARQUET_OPTIONS).partitionBy("block").parquet(path)
@@ -100,6 +146,10 @@ class TextIndex:
         listed = files.read_text(self._spark, f"{version.path}/{_SHELVES}") if version else "[]"
         return [Shelf(*shelf) for shelf in json.loads(listed)]
 
+    def shelves(self) -> list[Shelf]:
+        """Those that searches now read."""
+        return self._shelves(self._versions.latest())
+
     def _scan(self, table: str, blocks: Iterable[tuple[Shelf, int]]) -> DataFrame:
         wanted = defaultdict(set)
         for shelf, block in blocks:
@@ -118,11 +168,12 @@ class TextIndex:
     def add(self, articles: DataFrame, label: str = "load") -> int:
         """Index those of the ``articles`` that are not held yet, each once, and give their number.
 
-        Of earlier loads only the keys in the same months are read. The load becomes visible all at
-        once, so a stopped one leaves the index as it was. An overtaken one starts anew.
+        Of earlier loads only the keys in the same months are read, and if few searches fetched the
+        articles, only theirs. The load becomes visible all at once, so a stopped one leaves the
+        index as it was. An overtaken one starts anew.
         """
         month = F.coalesce(_month("pub_date"), F.lit(_UNDATED))
-        corpus = search.searchable(articles, "link").withColumn("month", month)
+        corpus = search.searchable(articles, "link", "title").withColumn("month", month)
         return retry_on_conflict(lambda: self._add(corpus, label))
 
     def _not_held(self, corpus: DataFrame, shelves: Sequence[Shelf]) -> DataFrame:
@@ -131,25 +182,56 @@ class TextIndex:
             return distinct
         months = set(corpus.select(F.collect_set("month")).first()[0])
         held = self._scan_whole("articles", (shelf for shelf in shelves if shelf.month in months))
-        return distinct.join(held.select(*SOURCE_KEY).hint("merge"), SOURCE_KEY, "left_anti")
+        fetched_by = corpus.select("src_spec_id", F.col("src_spec_id").alias("last"))
+        keys = _skip_pages(held, "src_spec_id", fetched_by).select(*SOURCE_KEY)
+        return distinct.join(keys.hint("merge"), SOURCE_KEY, "left_anti")
 
     def _add(self, corpus: DataFrame, label: str) -> int:
         version = self._versions.latest()
         earlier = self._shelves(version)
         new = self._not_held(corpus, earlier)
-        counts = dict(sorted(new.groupBy("month").count().collect()))
-        if not counts:
-            return 0
+        measured = new.groupBy("month").agg(F.struct(F.count("*"), F.sum(F.length("text"))))
+        sizes = dict(measured.collect())
+        if sizes:
+            self._publish(version, label, earlier, new, sizes)
+        return sum(n_articles for n_articles, _ in sizes.values())
+
+    def compact(self, fan_in: int = 4) -> int:
+        """Merge the shelves that are `due_for_merging`, and give their number.
+
+        Only those are read. Searches give the same rows before, during and after, and a load that
+        runs meanwhile is not lost.
+        """
+
+        def attempt() -> int:
+            version = self._versions.latest()
+            shelves = self._shelves(version)
+            if due := set(due_for_merging(shelves, fan_in)):
+                kept = [shelf for shelf in shelves if shelf not in due]
+                corpus = self._scan_whole("articles", due).drop("id")
+                self._publish(version, "merged", kept, corpus, _sizes_by_month(due))
+            return len(due)
+
+        return retry_on_conflict(attempt)
+
+    def _publish(
+        self,
+        version: Version | None,
+        label: str,
+        kept: list[Shelf],
+        corpus: DataFrame,
+        sizes: dict[int, tuple[int, int]],
+    ) -> None:
+        """Follow ``version`` with the ``kept`` shelves and one for each month of ``corpus``."""
         block_rows = max(settings.bucket_bytes(self._spark) // _ARTICLE_BYTES, 1)
         with self._versions.publish_after(version, label) as folder:
-            shelves, block = [], earlier[-1].blocks.stop if earlier else 0
-            for month, count in counts.items():
-                n_blocks = math.ceil(count / block_rows)
-                shelves.append(Shelf(folder.rpartition("/")[2], month, block, n_blocks))
+            shelves, block = [], kept[-1].blocks.stop if kept else 0
+            for month, size in sorted(sizes.items()):
+                n_blocks = math.ceil(size[0] / block_rows)
+                shelves.append(Shelf(folder.rpartition("/")[2], month, block, n_blocks, *size))
                 block += n_blocks
-            self._write_shelves(new, shelves, folder)
-            files.create_file(self._spark, f"{folder}/{_SHELVES}", json.dumps(earlier + shelves))
-        return sum(counts.values())
+            self._write_shelves(corpus, shelves, folder)
+            files.create_file(self._spark, f"{folder}/{_SHELVES}", json.dumps(kept + shelves))
 
     def _write_shelves(self, corpus: DataFrame, shelves: Sequence[Shelf], folder: str) -> None:
         # What one search has listed in a row is often found together again, so it shares a page.
@@ -164,8 +246,11 @@ class TextIndex:
         _write_blocks(bucketed, f"{folder}/postings", "gram")
 
     def gram_counts(self, label: str) -> DataFrame:
-        """Per ``pub_month`` and ``gram``, its ``n_articles``, and ``n_added`` under ``label``."""
-        shelves = self._shelves(self._versions.latest())
+        """Per ``pub_month`` and ``gram``, its ``n_articles``, and ``n_added`` under ``label``.
+
+        Articles on shelves that `compact` has made count under ``merged``.
+        """
+        shelves = self.shelves()
         chosen = [shelf.blocks for shelf in shelves if label_of(shelf.load) == label]
         edges = [edge << _PLACE_BITS for blocks in chosen for edge in (blocks.start, blocks.stop)]
         added = F.col("n_articles") * (bounds_reached(edges, F.col("first_id")) % 2)
@@ -181,14 +266,13 @@ class TextIndex:
         listed = F.from_json(F.lit(json.dumps([s._asdict() for s in shelves])), _SHELF_LIST)
         of_month = F.explode(F.filter(listed, lambda shelf: shelf["month"] == F.col("month")))
         bucket = F.col("shelf.first_block") + F.pmod(F.xxhash64("gram"), "shelf.n_blocks")
-        buckets = grams.withColumn("shelf", of_month).select("shelf", bucket).distinct().collect()
-        lists = self._scan("postings", ((Shelf(*shelf), bucket) for shelf, bucket in buckets))
+        (buckets,) = grams.withColumn("shelf", of_month).select(F.collect_set(bucket)).first()
+        lists = self._scan("postings", _on_shelves(buckets, shelves))
         return _skip_pages(lists, "gram", grams.select("gram", F.col("gram").alias("last")))
 
     def _articles_with(self, ids: DataFrame, shelves: Sequence[Shelf]) -> DataFrame:
         (blocks,) = ids.select(F.collect_set(F.shiftright("id", _PLACE_BITS))).first()
-        firsts = [shelf.first_block for shelf in shelves]
-        rows = self._scan("articles", ((shelves[bisect_right(firsts, n) - 1], n) for n in blocks))
+        rows = self._scan("articles", _on_shelves(blocks, shelves))
         page = F.col("id").bitwiseAND(-(2**_PAGE_BITS))
         on_pages = _skip_pages(rows, "id", ids.select(page, page + 2**_PAGE_BITS - 1))
         return on_pages.join(broadcast_if_small(ids), "id", "left_semi")
@@ -198,8 +282,9 @@ class TextIndex:
 
         A search whose required terms have no gram needs all articles of its months.
         """
-        shelves = self._shelves(self._versions.latest())
+        return self._candidates(searches, self.shelves()).drop("title")
 
+    def _candidates(self, searches: DataFrame, shelves: Sequence[Shelf]) -> DataFrame:
         def in_range(month: Column) -> Column:
             day = F.nullif(month, F.lit(_UNDATED))
             first, last = _month("start_date"), _month("end_date")
@@ -224,3 +309,22 @@ class TextIndex:
         """The rows that `newsloom.operators.search.search_top_n` gives for the held articles."""
         searches = search.with_queries(specs.where(result_limit() > 0))
         return search.page_searches(self.candidates(searches), searches)
+
+    def best_pages(self, specs: DataFrame) -> DataFrame:
+        """The rows that `newsloom.operators.search.relevance_search` gives for the held articles.
+
+        The archive's size is on the list of shelves. A term's weight depends on all articles that
+        hold it, so each required term is looked up on its own and in every month.
+        """
+        searches, shelves = search.with_queries(specs.where(result_limit() > 0)), self.shelves()
+        terms = searches.select(F.explode("query.required").alias("term"))
+        singly = terms.select(
+            F.struct(F.array("term").alias("required")).alias("query"),
+            *(F.lit(None).cast("date").alias(end) for end in ("start_date", "end_date")),
+        )
+        corpus = self._candidates(singly, shelves).select(
+            *SOURCE_KEY, "text", "pub_date", F.lower("title").alias("heading"), "title", "link"
+        )
+        n_articles = sum(shelf.n_articles for shelf in shelves)
+        mean_length = sum(shelf.n_characters for shelf in shelves) / n_articles if shelves else None
+        return search.rank_searches(corpus, searches, n_articles, mean_length)

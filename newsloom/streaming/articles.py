@@ -20,9 +20,10 @@ from newsloom.operators.groups import drop_copies
 from newsloom.operators.matching import TermIndex
 from newsloom.operators.report import enrich_items
 from newsloom.operators.tfidf import drop_empty_nouns
-from newsloom.scratch import broadcast_if_small
+from newsloom.scratch import broadcast_if_small, materialize
 from newsloom.sources.schemas import ARTICLE_KEY, BY_SEARCH
-from newsloom.streaming.sinks import AppendTable, UpsertTable, latest_batch_wins
+from newsloom.sources.text_index import TextIndex
+from newsloom.streaming.sinks import AppendTable, UpsertTable, for_each_batch, latest_batch_wins
 
 
 class ArticleIngest:
@@ -90,6 +91,27 @@ class SearchAlerts:
         return hits.select("spec_id", "link", first_seen, "first.title", "n_sightings")
 
 
+class LiveSearch:
+    """Arriving articles in the text index, and what the searches ``specs`` find there.
+
+    Unlike `SearchAlerts`, a search that is added later finds the earlier articles too. The stream
+    has no state: the index skips what it holds, so a batch that is replayed adds nothing.
+    """
+
+    def __init__(self, index: TextIndex, root: str, specs: DataFrame):
+        self._index, self._root, self._specs = index, root, specs
+
+    def start(self, articles: DataFrame, every: str | None = None) -> StreamingQuery:
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self._index.add(materialize(batch, articles.sparkSession), f"batch_{batch_id}")
+            self._index.compact()
+
+        return for_each_batch(articles, self._root, take_in, every)
+
+    def read(self) -> DataFrame:
+        return self._index.search(self._specs)
+
+
 class WindowVolume:
     """Articles, distinct links and distinct publishers per keyword over a sliding day.
 

@@ -195,7 +195,7 @@ def test_every_layout_can_be_exported(spark, tmp_path, layout):
     "name",
     """news_report relevance_search cross_search_stories coverage_themes topic_mixtures monitor_run
     shared_history history_export report_library lexicon_gaps story_quality poll_update
-    archive_index indexed_search learned_nouns""".split(),
+    archive_index indexed_search indexed_relevance stream_indexed_search learned_nouns""".split(),
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **{table: [] for table in SCHEMAS})

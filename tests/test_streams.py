@@ -67,6 +67,7 @@ TABLE_OF = {
     "stream_link_spells": "monitor_pages",
     "stream_article_ingest": "result_pages",
     "stream_search_alerts": "articles",
+    "stream_indexed_search": "articles",
     "stream_window_volume": "articles",
     "stream_cloud_weights": "noun_docs",
     "stream_story_clusters": "noun_docs",

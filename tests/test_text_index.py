@@ -1,5 +1,6 @@
 """The stored index against scanning every text, and the date range join against every pair."""
 
+import math
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.operators import postings, search
 from newsloom.operators.intervals import join_date_ranges
 from newsloom.sources.schemas import SCHEMAS
-from newsloom.sources.text_index import TextIndex
+from newsloom.sources.text_index import Shelf, TextIndex, due_for_merging
 from tests.support.builders import article
 from tests.support.tables import assert_rows, physical_plan
 
@@ -121,6 +122,45 @@ def test_a_stopped_load_changes_nothing_and_an_overtaken_one_doubles_nothing(
     assert_rows(index.gram_counts("slow"), [(None, "은행", 3, 1), (None, "행 ", 3, 1)])
 
 
+@pytest.mark.parametrize("fan_in", [2, 4])
+def test_a_thousand_loads_leave_few_shelves_and_rewrite_each_article_seldom(fan_in):
+    chance, shelves, total, rewritten = random.Random(3), [], 0, 0
+    for load in range(1000):
+        size = chance.choice([1, 3, 10, 10, 10, 500])
+        shelves, total = [*shelves, Shelf(f"load{load}", 0, 0, 1, size, 0)], total + size
+        if due := due_for_merging(shelves, fan_in):
+            merged = Shelf(f"merged{load}", 0, 0, 1, sum(shelf.n_articles for shelf in due), 0)
+            shelves, rewritten = [*set(shelves) - set(due), merged], rewritten + merged.n_articles
+        assert not due_for_merging(shelves, fan_in)
+        assert len(shelves) <= (fan_in - 1) * (math.log(total, fan_in) + 1)
+    assert rewritten <= total * math.log(total, fan_in)
+
+
+def test_merging_changes_no_result_and_keeps_a_load_that_overtakes_it(spark, tmp_path, monkeypatch):
+    index, list_postings = TextIndex(spark, str(tmp_path)), postings.list_postings
+    rows = [(seq, DAYS[2], "은행" * (seq % 3) or None, "은행 " * seq) for seq in range(6)]
+    rows += [(6, None, "은행", None), (7, DAYS[3], "other", None)]
+    for some in (rows[:2] + rows[6:], rows[1:4]):
+        index.add(archive(spark, some))
+    undated, _, february, _ = index.shelves()
+
+    def overtaken(texts):
+        monkeypatch.setattr(postings, "list_postings", list_postings)
+        index.add(archive(spark, rows[4:6]))
+        return list_postings(texts)
+
+    monkeypatch.setattr(postings, "list_postings", overtaken)
+    assert [index.compact(fan_in=2), index.compact(fan_in=2)] == [3, 0]
+    *untouched, merged = index.shelves()
+    assert untouched == [undated, february] and merged.n_articles == 6
+    assert index.add(archive(spark, rows)) == 0
+
+    specs = spark.createDataFrame([(1, ["은행"], [], DAYS[2], None, 1, 0)], SPECS)
+    scanned = search.relevance_search(archive(spark, rows), specs, "title", "link").collect()
+    assert sorted(row.seq for row in scanned) == [1, 2, 3, 4, 5]
+    assert_rows(index.best_pages(specs), scanned)
+
+
 @pytest.mark.parametrize("far_ends", [[], [date.min, date.max]])
 def test_thousands_of_ranges_on_one_key_meet_only_the_rows_that_they_hold(spark, far_ends):
     chance, first = random.Random(2), date(2024, 1, 1)
