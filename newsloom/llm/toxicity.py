@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of a subsequence kernel over their pairs of words. It is
 approximated with Nyström landmarks: the words that most set toxic documents apart. A sentence's
-margin is then a sum of one number per word, which tasks work out once and remember.
+margin is then a sum of one number per word, which tasks work out once and remember. Where a blank
+may have been put into an insult, the kernel reads the two halves across it as one word.
 
 Documents carry the labels. Every sentence of a clean one is labelled clean, and the most suspect
 sentences of a toxic one are labelled toxic, chosen anew after each fit (Andrews, Tsochantaridis and
@@ -33,6 +34,8 @@ _SENTENCE_BLOCK = 2048
 # The log likelihood ratio from which one word marks its sentence as toxic for the first fit.
 _BEYOND_DOUBT = 15
 _STEM_LENGTHS = (3, 4, 5, 7)
+# How many characters before and after a blank must fit an insult for the kernel to read across.
+_SEAM_FRONT, _SEAM_BACK = 3, 2
 # The uncalibrated curve: one clearly toxic sentence makes a document of usual length so.
 _DEFAULT_CURVE = np.array([2.0, 2.0, 2.0, -1.0, -1.0])
 
@@ -55,7 +58,7 @@ class Training:
     max_sentences: int = 12_000
     landmarks: int = 384
     toxic_share: float = 0.1
-    disguised_share: float = 0.2
+    disguised_share: float = 1.0
     cost: float = 1.0
     miss_cost: float = 3.0
     fits: int = 2
@@ -71,17 +74,20 @@ def _letters(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words.cast(pa.string())), r"\PL+", "")
 
 
-def _disguised(words: pa.Array) -> pa.Array:
-    """Each word with a stray character in its middle."""
-    halves = ((word[: len(word) // 2], word[len(word) // 2 :]) for word in words.to_pylist())
-    return pa.array(map("_".join, halves), pa.string())
+def _disguised(words: pa.Array, seed: int) -> pa.Array:
+    """Each word with a stray character somewhere inside it."""
+    lengths = pc.utf8_length(words).to_numpy()
+    places = zip(words.to_pylist(), np.random.default_rng(seed).integers(1, lengths.clip(2)))
+    return pa.array((f"{word[:at]}_{word[at:]}" for word, at in places), pa.string())
 
 
 class _Sentences:
     """The sentences of some texts. They end at a line's end, at a stop, or when grown too long.
 
     Sentence ``i`` is in text ``text[i]`` and has ``words[place[offsets[i]:offsets[i + 1]]]``, each
-    once, so that a harmless word does not add up to an insult by being repeated.
+    once, so that a harmless word does not add up to an insult by being repeated. ``in_order`` has
+    the place of every word as written, ``sentence`` its sentence, and ``goes_on`` whether only a
+    space parts it from the next.
     """
 
     def __init__(self, texts: Texts):
@@ -95,7 +101,8 @@ class _Sentences:
         within = number - np.maximum.accumulate(number * opens)
         bounds = np.flatnonzero(within % _MAX_SENTENCE_WORDS == 0)
         self.text = owners(np.searchsorted(bounds, words.offsets))
-        pairs = np.sort(owners(bounds) << 32 | place)
+        self.in_order, self.sentence, self.goes_on = place, owners(bounds), ~opens[1:]
+        pairs = np.sort(self.sentence << 32 | place)
         pairs = pairs[differs(pairs)]
         self.place = pairs & 2**32 - 1
         self.offsets = np.searchsorted(pairs, np.arange(len(bounds)) << 32)
@@ -134,6 +141,71 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -values))
 
 
+class _Seams:
+    """The letters on both sides of every place at which a blank could split one of some words."""
+
+    def __init__(self, words: pa.Array):
+        marked = [f"^{word}$" for word in words.to_pylist()]
+        cuts = {
+            (word[max(at - _SEAM_FRONT, 0) : at], word[at : at + _SEAM_BACK])
+            for word in marked
+            for at in range(2, len(word) - 1)
+        }
+        sides = (pa.array([cut[side] for cut in cuts], pa.string()) for side in (0, 1))
+        fronts, backs = map(pc.dictionary_encode, sides)
+        self._fronts, self._backs = fronts.dictionary, backs.dictionary
+        self._known = fronts.indices.to_numpy().astype(np.int64) << 32 | backs.indices.to_numpy()
+
+    def sides(self, letters: pa.Array) -> list[pa.Array]:
+        """Each word's number as the part before a seam and as that after one; -1 if it is none."""
+        marked = pc.binary_join_element_wise("^", letters, "$", "")
+        front = pc.index_in(pc.utf8_slice_codeunits(marked, -_SEAM_FRONT - 1, -1), self._fronts)
+        back = pc.index_in(pc.utf8_slice_codeunits(marked, 1, _SEAM_BACK + 1), self._backs)
+        return [front.fill_null(-1), back.fill_null(-1)]
+
+    def find(self, sentences: _Sentences, front: np.ndarray, back: np.ndarray) -> np.ndarray:
+        """The words, counted as written, that meet the next one in a seam."""
+        at = np.flatnonzero((front >= 0)[sentences.in_order] & sentences.goes_on)
+        one, other = sentences.in_order[at], sentences.in_order[at + 1]
+        return at[np.isin(front[one].astype(np.int64) << 32 | back[other], self._known)]
+
+
+class _Scorer:
+    """Applies a model to slices of texts, and remembers what it has found out about words."""
+
+    def __init__(self, model: ToxicityModel):
+        self._machine, self._curve = model.machine, model.curve
+        # An insult is a word that takes a sentence over half of the way to being toxic.
+        self._least_insult, landmarks = -model.machine.bias / 2, model.machine.kernel.landmarks
+        insults = landmarks.filter(model.machine.word_margins(landmarks) > self._least_insult)
+        self._seams, self._memo = _Seams(insults), Memo(self._study)
+
+    def _study(self, words: pa.Array) -> pa.Array:
+        letters = _letters(words)
+        facts = [self._machine.word_margins(letters), *self._seams.sides(letters)]
+        return pa.StructArray.from_arrays(facts, ["margin", "front", "back"])
+
+    def _margins(self, sentences: _Sentences) -> np.ndarray:
+        """Those of the sentences, each raised by its worst split insult in place of the halves."""
+        margin, front, back = (facts.to_numpy() for facts in self._memo(sentences.words).flatten())
+        at = self._seams.find(sentences, front, back)
+        halves = sentences.in_order[np.stack([at, at + 1])]
+        nothing = pa.scalar(b"", sentences.words.type)
+        joined = pc.binary_join_element_wise(*map(sentences.words.take, halves), nothing)
+        joined = joined.dictionary_encode()
+        whole = self._memo(joined.dictionary).field("margin").take(joined.indices).to_numpy()
+        gain = (whole - margin[halves].sum(axis=0)) * (whole > self._least_insult)
+        gains = np.zeros(len(sentences.text))
+        np.maximum.at(gains, sentences.sentence[at], gain)
+        return sentences.sums(margin) + gains + self._machine.bias
+
+    def __call__(self, texts: Texts) -> dict:
+        sentences = _Sentences(texts)
+        evidence = sentences.evidence(self._margins(sentences))
+        score = _logistic(evidence @ self._curve) * (sentences.n_words > 0)
+        return {"score": score, "predicted": score >= 0.5}
+
+
 def _fit_margin(features: np.ndarray, sign: np.ndarray, cost: float) -> np.ndarray:
     """The weights and bias that minimise the squared hinge loss, by Newton's method."""
     rows = np.column_stack([features, np.ones(len(sign), np.float32)]) * sign[:, None]
@@ -218,7 +290,7 @@ class _Trainer:
             places = self.sentences.place[expand_ranges(offsets[block], lengths)[0]]
             used, row = np.unique(places, return_inverse=True)
             words, firsts = self.sentences.words.take(used), offsets_of(lengths)
-            matrix = kernel.matrix(_disguised(words) if disguise else words)
+            matrix = kernel.matrix(_disguised(words, start) if disguise else words)
             rows.append(np.zeros((len(block), matrix.shape[1]), np.float32))
             for n in range(lengths.max()):
                 long_enough = np.flatnonzero(lengths > n)
@@ -309,16 +381,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     Only the text is read, every sentence of it. A null or empty text scores 0, and so does every
     text if there is no model. Repeated rows get equal scores; columns of these names are replaced.
+    Words of any length are read whole, and an empty table gives an empty one.
     """
     if model is None:
         return docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    machine = model.machine
-    word_margins = Memo(lambda words: pa.array(machine.word_margins(_letters(words))))
-
-    def work(texts: Texts) -> dict:
-        sentences = _Sentences(texts)
-        margins = sentences.sums(word_margins(sentences.words).to_numpy()) + machine.bias
-        score = _logistic(sentences.evidence(margins) @ model.curve) * (sentences.n_words > 0)
-        return {"score": score, "predicted": score >= 0.5}
-
-    return annotate(docs, work, [_readable_text()], "score DOUBLE, predicted INT")
+    return annotate(docs, _Scorer(model), [_readable_text()], "score DOUBLE, predicted INT")

@@ -66,6 +66,46 @@ def test_disguised_insults_are_caught_and_clean_texts_pass(spark, model):
     assert all(predicted == (doc_id >= 0) for doc_id, predicted in scored)
 
 
+def test_a_blank_anywhere_in_an_insult_does_not_hide_it(spark, model):
+    split = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    docs = [(i, insulting(700 + i, [halves])) for i, halves in enumerate(split)]
+    assert rows(score_toxicity(frame(spark, docs), model), "predicted") == [(1,)] * len(docs)
+
+
+def plain_score(text: str, model) -> float:
+    """By the definition, for lower-case texts whose lines are short sentences."""
+    machine, shape = model.machine, KernelShape()
+    landmarks = {word: describe(word, shape) for word in machine.kernel.landmarks.to_pylist()}
+
+    def margin(word: str) -> float:
+        own = describe(word, shape).items()
+        cosines = [sum(w * other.get(key, 0) for key, w in own) for other in landmarks.values()]
+        return np.array(cosines) ** shape.degree @ machine.weights
+
+    insults = " ".join(f"^{word}$" for word in landmarks if margin(word) > -machine.bias / 2)
+    margins = []
+    for words in map(str.split, text.splitlines()):
+        gains = [
+            margin(a + b) - margin(a) - margin(b)
+            for a, b in zip(words, words[1:])
+            if f"^{a}"[-3:] + f"{b}$"[:2] in insults and margin(a + b) > -machine.bias / 2
+        ]
+        margins.append(sum(map(margin, set(words))) + max([0, *gains]) + machine.bias)
+    masses = [sum(max(m - least, 0) for m in margins) for least in (-0.5, 0)]
+    amounts = map(math.log1p, [*masses, len(text.split()) / 100])
+    return 1 / (1 + math.exp(-model.curve @ [np.clip(max(margins), -1, 1), *amounts, 1]))
+
+
+def test_whole_documents_score_as_the_definition_says(spark, model):
+    rng, clean = random.Random(0), prose(0, 80).replace(".", "").lower().split()
+    words = [*clean, "blockhead", "numb skull", "h alfwitch", "blocxkhead", "block\nhead"]
+    texts = ["\n".join(" ".join(rng.choices(words, k=8)) for _ in range(3)) for _ in range(30)]
+    scored = rows(score_toxicity(frame(spark, list(enumerate(texts))), model), "doc_id", "score")
+    expected = [plain_score(text, model) for text in texts]
+    assert [score for _, score in sorted(scored)] == pytest.approx(expected, abs=1e-4)
+    assert min(expected) < 0.5 < max(expected)
+
+
 def test_odd_rows_are_clean(spark, docs, model):
     found = rows(score_toxicity(frame(spark, docs), model), "text", "score", "predicted", "extra")
     assert len(found) == len(docs)
