@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -73,7 +74,7 @@ def test_a_blank_anywhere_in_an_insult_does_not_hide_it(spark, model):
 
 
 def plain_score(text: str, model) -> float:
-    """By the definition, for lower-case texts whose lines are short sentences."""
+    """By the definition, for lower-case texts of short lines. Lone letters spell one word."""
     machine, shape = model.machine, KernelShape()
     landmarks = {word: describe(word, shape) for word in machine.kernel.landmarks.to_pylist()}
 
@@ -83,7 +84,7 @@ def plain_score(text: str, model) -> float:
         return np.array(cosines) ** shape.degree @ machine.weights
 
     insults = " ".join(f"^{word}$" for word in landmarks if margin(word) > -machine.bias / 2)
-    margins = []
+    text, margins = re.sub(r"(?<=\b\w) (?=\w\b)", "", text), []
     for words in map(str.split, text.splitlines()):
         gains = [
             margin(a + b) - margin(a) - margin(b)
