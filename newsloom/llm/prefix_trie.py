@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom import settings
-from newsloom.llm.rows import lookup, store
+from newsloom.llm.rows import lookup, store, store_step
 from newsloom.llm.tree_contraction import subtree_sums, with_children
-from newsloom.operators.ordering import number_rows
-from newsloom.scratch import release
+from newsloom.operators.groups import split_by_size
+from newsloom.operators.ordering import number_across_tasks, number_rows
 
+_TURN_ORDER = ["turn", "role", "text"]
 _HALVES = ("high", "low")
 _PAGE_BITS = 12
 _DIGESTS_PER_BATCH = 4096
@@ -49,51 +50,66 @@ def _name(*parts: Column) -> Column:
     return F.struct(*(part.cast("bigint").alias(name) for part, name in named))
 
 
-def order_turns(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``depth`` from 1, ``role`` and ``text``, in the order of `build_prefix_trie`."""
+def _known_turns(conversations: DataFrame) -> DataFrame:
     filled = (F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text"))
     turns = conversations.select(F.col("conv_id").cast("bigint"), "turn", *filled)
-    known = turns.where(F.col("conv_id").isNotNull())
-    return number_rows(known, ["conv_id"], depth=["turn", "role", "text"]).drop("turn")
-
-
-def _name_prefixes(turns: DataFrame) -> DataFrame:
-    """Each turn's ``node``, ``parent`` and ``size``. A long conversation is scanned in blocks."""
-    block_rows = settings.max_group_rows(turns.sparkSession)
-    steps = turns.select(
-        *("conv_id", "depth"),
-        F.expr(f"(depth - 1) div {block_rows}").alias("block"),
-        F.octet_length("text").alias("size"),
-        *(F.xxhash64(F.lit(half), "depth", "role", "text").alias(half) for half in _HALVES),
-    )
+    return turns.where(F.col("conv_id").isNotNull())
+
+
+def order_turns(conversations: DataFrame) -> DataFrame:
+    """``conv_id``, ``depth`` from 1, ``role`` and ``text``, in the order of `build_prefix_trie`."""
+    return number_rows(_known_turns(conversations), ["conv_id"], depth=_TURN_ORDER).drop("turn")
+
+
+def _with_hashes(turns: DataFrame) -> DataFrame:
+    return turns.withColumns({h: F.xxhash64(F.lit(h), "depth", "role", "text") for h in _HALVES})
+
+
+def _scan_blocks(steps: DataFrame, block: list[str]) -> DataFrame:
+    """Name ``node`` and ``parent`` from the hashes of a block and those carried into it."""
+    so_far = Window.partitionBy(*block).orderBy("depth")
+    with_turn = (F.bit_xor(h).over(so_far).bitwiseXOR(F.zeroifnull(f"{h}_carry")) for h in _HALVES)
+    without_turn = (F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES)
+    node, parent = _name(F.col("depth"), *with_turn), _name(F.col("depth") - 1, *without_turn)
+    named = steps.withColumn("node", node).withColumn("parent", parent)
+    return named.select("conv_id", "depth", "role", "text", "size", "node", "parent")
+
+
+def _name_short(turns: DataFrame) -> DataFrame:
+    """Conversations that fit a task are ordered, hashed and scanned behind one shuffle."""
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_TURN_ORDER))
+    steps = _with_hashes(turns.withColumn("depth", depth.cast("bigint")))
+    return _scan_blocks(steps.withColumns({f"{h}_carry": F.lit(0) for h in _HALVES}), ["conv_id"])
+
+
+def _name_long(turns: DataFrame) -> DataFrame:
+    """Any other conversation is ordered by many tasks, and scanned in blocks."""
+    block = F.expr(f"(depth - 1) div {settings.max_group_rows(turns.sparkSession)}")
+    numbered = number_across_tasks(turns, ["conv_id"], _TURN_ORDER, "depth")
+    steps = _with_hashes(numbered).withColumn("block", block)
     blocks_so_far = Window.partitionBy("conv_id").orderBy("block")
-    long_ones = turns.where(F.col("depth") == block_rows + 1).select("conv_id")
     carries = (
-        steps.join(long_ones, "conv_id", "left_semi")
-        .groupBy("conv_id", (F.col("block") + 1).alias("block"))
+        steps.groupBy("conv_id", (F.col("block") + 1).alias("block"))
         .agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
         .withColumns({f"{half}_carry": F.bit_xor(half).over(blocks_so_far) for half in _HALVES})
         .drop(*_HALVES)
     )
-    so_far = Window.partitionBy("conv_id", "block").orderBy("depth")
-    with_turn = (F.bit_xor(h).over(so_far).bitwiseXOR(F.zeroifnull(f"{h}_carry")) for h in _HALVES)
-    without_turn = (F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES)
-    node, parent = _name(F.col("depth"), *with_turn), _name(F.col("depth") - 1, *without_turn)
-    return (
-        steps.join(lookup(carries), ["conv_id", "block"], "left")
-        .withColumn("node", node)
-        .select("conv_id", "depth", "size", "node", parent.alias("parent"))
-    )
+    by = ["conv_id", "block"]
+    return _scan_blocks(steps.join(lookup(carries), by, "left"), by)
+
+
+def _name_prefixes(conversations: DataFrame) -> DataFrame:
+    """The turns with their ``depth``, ``size``, ``node`` and ``parent``."""
+    turns = _known_turns(conversations).withColumn("size", F.octet_length("text"))
+    short, long = split_by_size(turns, ["conv_id"])
+    return _name_short(short) if long is None else _name_short(short).union(_name_long(long))
 
 
 def _describe_nodes(paths: DataFrame) -> DataFrame:
-    members = store(
-        paths.groupBy("node", "parent", "depth", "size").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-        )
+    members = paths.groupBy("node", "parent", "depth", "size").agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
     )
-    nodes = store(with_children(members))
-    release(members)
+    nodes = store_step(paths.sparkSession, lambda: with_children(store(members)))
     sums = subtree_sums(
         nodes, n_leaves=F.col("n_children") == 0, saved_bytes=(F.col("n_convs") - 1) * F.col("size")
     )
@@ -121,18 +137,18 @@ def build_prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = Non
     turn. Rows with a null ``conv_id`` belong to no conversation. Other columns are ignored,
     whatever their names. Without any conversation there is not even a root.
     """
-    turns = store(order_turns(conversations))
-    ids = turns.where("depth = 1").select("conv_id")
+    turns = _name_prefixes(conversations)
+    steps = store(turns.drop("role", "text"))
+    ids = steps.where("depth = 1").select("conv_id")
     if conv_ids is not None:
-        ids = ids.union(conv_ids.select(F.col("conv_id").cast("bigint"))).dropna().distinct()
+        listed = conv_ids.select(F.col("conv_id").cast("bigint"))
+        ids = store(ids.union(listed).dropna().distinct())
     zero = F.lit(0)
     roots = ids.withColumns({"depth": zero, "size": zero, "node": _name(zero, zero, zero)})
-    paths = store(_name_prefixes(turns).unionByName(roots, allowMissingColumns=True))
-    return PrefixTrie(
-        _describe_nodes(paths),
-        turns.join(paths.select("conv_id", "depth", "node").hint("merge"), ["conv_id", "depth"]),
-        paths.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")),
-    )
+    paths = steps.unionByName(roots, allowMissingColumns=True)
+    last = (F.max_by(F.col("node")[half], "depth") for half in _HALVES)
+    ends = paths.groupBy("conv_id").agg(_name(F.max("depth"), *last).alias("node"))
+    return PrefixTrie(_describe_nodes(paths), turns.drop("size", "parent"), ends)
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

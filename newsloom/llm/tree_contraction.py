@@ -18,10 +18,21 @@ from pyspark.sql import functions as F
 from newsloom.llm.rows import store, store_step
 
 
+def _only(forest: DataFrame, name: str) -> Column:
+    """The node in the column ``name``, for a group that has exactly one there.
+
+    It is taken field by field, which Spark aggregates in a hash table. For a struct it would sort.
+    """
+    fields = forest.schema["node"].dataType.names
+    node = F.struct(*(F.min(F.col(name)[field]).alias(field) for field in fields))
+    return F.when(F.count(name) == 1, node)
+
+
 def with_children(forest: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``n_children``, and as ``child`` one of them if it has any."""
-    below = forest.groupBy(F.col("parent").alias("node")).agg(
-        F.count("*").alias("n_children"), F.min("node").alias("child")
+    """Add to each ``node`` its ``n_children``, and its ``child`` if it has just one."""
+    links = forest.selectExpr("parent AS node", "node AS child")
+    below = links.groupBy("node").agg(
+        F.count("*").alias("n_children"), _only(forest, "child").alias("child")
     )
     return forest.join(below, "node", "left").fillna({"n_children": 0})
 
@@ -70,8 +81,7 @@ def _next_round(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
         .groupBy("node")
         .agg(
             F.count("child").alias("n_children"),
-            F.min("child").alias("child"),
-            F.min("grandparent").alias("grandparent"),
+            *(_only(forest, name).alias(name) for name in ("child", "grandparent")),
             F.struct(*(F.sum(name).alias(name) for name in weights)).alias("handed"),
         )
     )
