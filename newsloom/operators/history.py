@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from newsloom.functions.dates import item_pub_date, pub_date_calendar
 from newsloom.functions.text import is_filled
 from newsloom.operators.extraction import extract_with_repeats
-from newsloom.operators.ordering import number_rows, with_adjacent
+from newsloom.operators.ordering import number_rows, top_n, with_adjacent
 from newsloom.scratch import broadcast_if_small, materialize
 
 HISTORY_KEY = ["keyword", "link"]
@@ -99,26 +99,67 @@ def as_lines(rows: DataFrame, renumber: bool = True) -> DataFrame:
     return rows.select("keyword", "seq", *DETAILS, "link")
 
 
-def history_changes(crawled: DataFrame, history: DataFrame) -> DataFrame:
-    """The links that merging these rows would insert, or update with different details."""
-    rows = _contenders(from_run(crawled, BATCH).unionByName(history))
-    is_stored, details = F.col("added_by").isNotNull(), F.struct(*DETAILS)
-    old = F.col("old")
+def _changes(rows: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
+    def winner(value: Column, among: Column) -> Column:
+        return F.max_by(value, F.when(among, _strength()))
+
+    old, new, details = F.col("old"), F.col("new"), F.struct(*DETAILS)
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        rows.groupBy(*HISTORY_KEY)
+        _contenders(rows)
+        .groupBy(*HISTORY_KEY)
         .agg(
-            F.max_by(details, F.when(is_stored, _strength())).alias("old"),
-            F.max_by(details, _strength()).alias("new"),
+            winner(details, in_old).alias("old"),
+            winner(details, in_new).alias("new"),
+            winner(F.col("won_by"), in_new).alias("won_by"),
         )
-        .where(~old.eqNullSafe(F.col("new")))
+        .where(~old.eqNullSafe(new))
         .select(
             *HISTORY_KEY,
-            F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
+            kind.alias("change_type"),
             *(F.col(side)[c].alias(f"{side}_{c}") for c in DETAILS for side in ("old", "new")),
+            "won_by",
         )
     )
 
 
+def history_changes(crawled: DataFrame, history: DataFrame) -> DataFrame:
+    """The links that merging these rows would insert, or update with different details."""
+    rows = from_run(crawled, BATCH).unionByName(history)
+    return _changes(rows, F.col("added_by").isNotNull(), F.lit(True)).drop("won_by")
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The links that were inserted, updated or deleted between two states of a history.
+
+    A link that was only seen again, or was edited and put back, has not changed. ``won_by`` names
+    the run that brought the new details.
+    """
+    old, new = (rows.withColumn("side", F.lit(n)) for n, rows in enumerate((before, after)))
+    return _changes(old.unionByName(new), F.col("side") == 0, F.col("side") == 1)
+
+
+def monitor_digest(changes: DataFrame, watched: DataFrame, n_headlines: int) -> DataFrame:
+    """Per ``monitor_id`` and watched keyword with `differences`: their counts, and the latest news.
+
+    New links get a ``rank`` by publication day, latest first, then by link; nulls come last. A
+    keyword without new links has one row without any. Each keyword is condensed once, before it
+    meets the monitors that share it.
+    """
+    changes, kind = materialize(changes), F.col("change_type")
+    names = {"insert": "n_inserted", "update": "n_updated", "delete": "n_deleted"}
+    counts = changes.groupBy("keyword").agg(*(F.count_if(kind == k).alias(names[k]) for k in names))
+    news = changes.where(kind == "insert").select(
+        *HISTORY_KEY, *(F.col(f"new_{name}").alias(name) for name in DETAILS)
+    )
+    order = [F.desc_nulls_last("pub_date"), F.asc_nulls_last("link")]
+    sections = counts.join(top_n(news, ["keyword"], order, n_headlines, "rank"), "keyword", "left")
+    readers = watched.select("monitor_id", "keyword").distinct()
+    return readers.join(broadcast_if_small(sections), "keyword").select(
+        *readers.columns, *names.values(), "rank", "link", *DETAILS
+    )
+
+
 def split_by_arrival(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows stored up to the midpoint of their group's arrivals, and those stored later."""
     ends = rows.groupBy(*by).agg(F.array(F.min("stored_at"), F.max("stored_at")).alias("ends"))

@@ -12,9 +12,10 @@ from newsloom.operators.history import DETAILS, HISTORY_KEY
 from newsloom.plans import inputs
 from newsloom.scratch import materialize
 from newsloom.sources.exports import HistoryExport
+from newsloom.sources.history_feed import HistoryFeed
 from newsloom.sources.history_store import HistoryStore
-from newsloom.sources.tables import read_articles, read_spread, read_table, table_bytes
-from newsloom.sources.versions import output_path, publish_table
+from newsloom.sources.tables import has_table, read_articles, read_spread, read_table, table_bytes
+from newsloom.sources.versions import check_label, output_path, publish_table
 from newsloom.streaming.arrivals import Feed
 from newsloom.streaming.monitor import HistoryStream
 
@@ -103,11 +104,47 @@ def concurrent_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def history_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the links that the next `monitor_run` adds, and those whose details it changes."""
-    stored = inputs.history_store(spark, data_dir, out_dir).current()
-    changes = history.history_changes(_polled_rows(spark, data_dir), stored)
+    polled = materialize(_polled_rows(spark, data_dir))
+    stored = inputs.history_store(spark, data_dir, out_dir).current(polled)
+    changes = history.history_changes(polled, stored)
     return publish_table(changes, output_path(spark, out_dir, "history_changes"))
 
 
+def _current_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str
+) -> HistoryFeed:
+    store = inputs.history_store(spark, data_dir, out_dir)
+    if has_table(spark, data_dir, "monitor_pages"):
+        store.merge(_polled_rows(spark, data_dir), history.BATCH)
+    if has_table(spark, data_dir, "articles"):
+        articles = read_table(spark, data_dir, "articles")
+        store.merge(history.backfilled_rows(articles), history.BACKFILL)
+    return HistoryFeed(spark, store, output_path(spark, out_dir, name))
+
+
+def history_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reader: str = "analysts"
+) -> DataFrame:
+    """Tell a reader what has changed in the history since they last asked, whichever run did it.
+
+    Any polls and articles in the data folder are merged first. To only ask, give a folder without.
+    """
+    check_label(reader)
+    return _current_feed(spark, data_dir, out_dir, f"history_feed/{reader}").deliver()
+
+
+def monitor_digest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_headlines: int = 10
+) -> DataFrame:
+    """Brief each monitor on its keywords since the last digest: counts, and the latest new links.
+
+    It follows the history as `history_feed` does, so no change is reported twice or missed.
+    """
+    watched = sheets.keyword_list_specs(read_table(spark, data_dir, "monitor_settings"))
+    feed = _current_feed(spark, data_dir, out_dir, "monitor_digest")
+    return feed.deliver(lambda changes: history.monitor_digest(changes, watched, n_headlines))
+
+
 def history_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the history of just the keywords that monitors ask for, without its blank lines.
 

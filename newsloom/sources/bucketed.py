@@ -88,6 +88,10 @@ class BucketedTable:
         version = self._versions.latest()
         return version and version.label
 
+    def n_updates(self) -> int:
+        version = self._versions.latest()
+        return version.number + 1 if version else 0
+
     def _contents(self, version: Version | None) -> _Contents:
         if version is None:
             return _Contents(_EMPTY)
@@ -152,6 +156,12 @@ class BucketedTable:
         rows = self._scan(buckets[place] for place in places)
         return rows.join(wanted, [rows[n].eqNullSafe(wanted[n]) for n in names], "left_semi")
 
+    def differing(self, updates: range) -> tuple[DataFrame, DataFrame]:
+        """The rows before and after some updates, without the buckets that those left alone."""
+        ends = (self._versions.numbered(n - 1) if n else None for n in (updates.start, updates.stop))
+        before, after = (set(self._contents(version).buckets) for version in ends)
+        return self._scan(before - after), self._scan(after - before)
+
     def update(self, rows: DataFrame, merge: Merge | None, label: str) -> None:
         """Add ``rows``, which ``merge`` then combines with the stored rows of their buckets.
 

@@ -41,12 +41,26 @@ class HistoryStore:
         """The rows of these pairs of ``keyword`` and ``link``, from their own buckets alone."""
         return self._table.look_up(links)
 
-    def current(self) -> DataFrame:
-        """What the next merge starts from: the stored rows, or else the initial lines."""
+    def current(self, links: DataFrame | None = None) -> DataFrame:
+        """What the next merge starts from: the stored rows, or else the initial lines.
+
+        Given ``links``, the stored rows of other links are not read.
+        """
         if self._initial is None or self.exists():
-            return self.read()
+            return self.read() if links is None else self.look_up(links)
         return history.from_lines(self._initial)
 
+    def n_writes(self) -> int:
+        """How many loads and merges there have been. They are numbered from 0."""
+        return self._table.n_updates()
+
+    def changes(self, writes: range) -> DataFrame:
+        """The net `history.differences` that some writes made, from the buckets they rewrote."""
+        before, after = self._table.differing(writes)
+        if 0 in writes and self._initial is not None:
+            before = history.from_lines(self._initial)
+        return history.differences(before, after)
+
     def lines(self, keywords: Keywords = None) -> DataFrame:
         """`read` in the layout of ``link_history``: as loaded, or once merged, newest first."""
         return history.as_lines(self.read(keywords), renumber=self._table.label() == _MERGED)

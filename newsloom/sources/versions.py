@@ -81,6 +81,16 @@ class Versions:
         """The newest version, or the newest with this label."""
         return next((v for v in self._newest_first() if label in (None, v.label)), None)
 
+    def numbered(self, number: int) -> Version:
+        """The version with this number, without listing those after it."""
+        digits = f"{number:010d}"
+        page = f"{self.root}/_published/{digits[:7]}xxx"
+        for folder in (f"{page}/{digits}", page):
+            for name in files.list_names(self.spark, folder):
+                if name.startswith(f"{digits}."):
+                    return Version(number, label_of(name), f"{self.root}/{name}")
+        raise FileNotFoundError(f"{self.root} has no published version {number}.")
+
     def require(self, label: str | None = None) -> Version:
         """`latest`, for a reader that cannot go on without it."""
         version = self.latest(label)
