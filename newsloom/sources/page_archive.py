@@ -8,11 +8,15 @@ hold one page each, and their names say the rest, as a query string::
 New files are read twice. The first pass keeps a narrow row per record and chooses among the copies
 of a fetch, which gives one bit per record. The second writes the records whose bit is set. So the
 HTML is written once and never shuffled.
+
+To tell what is new, a load consults two narrow *books*: the ledger of files and the ids of fetches.
+Every eighth load copies the books of the last eight into its own, every sixty-fourth those of the
+last sixty-four, and so on. A load thus opens a few dozen folders after a million others.
 """
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -35,7 +39,9 @@ _TABLES = {
     "pages": SCHEMAS["result_pages"],
     "rejects": f"{SCHEMAS['result_pages']}, unreadable STRING, file STRING, problems ARRAY<STRING>",
     "ledger": "path STRING, length BIGINT, modified_at TIMESTAMP",
+    "fetches": "fetch_id BIGINT",
 }
+_LOADS_PER_TIER = 8
 _LONGEST_JSON_STRING = 2**31 - 1
 # A Parquet file without records is hardly more than its footer.
 _LONGEST_EMPTY_FILE = 2**16
@@ -183,6 +189,21 @@ def _in_loads(listed: DataFrame, limits: LoadLimits) -> Iterator[list[str]]:
         yield paths
 
 
+def _booked_by(load: int) -> range:
+    """The loads whose entries the books of this one have."""
+    span = 1
+    while (load + 1) % (span * _LOADS_PER_TIER) == 0:
+        span *= _LOADS_PER_TIER
+    return range(load + 1 - span, load + 1)
+
+
+def _bookkeepers(loads: range) -> Iterator[int]:
+    """The few loads whose books have the entries of all these, each once."""
+    while loads:
+        yield loads[-1]
+        loads = range(loads.start, _booked_by(loads[-1]).start)
+
+
 class PageArchive:
     """The pages loaded so far, each fetch once, with a ledger of the files that they came from.
 
@@ -197,9 +218,9 @@ class PageArchive:
         version = self._versions.latest()
         return version.number + 1 if version else 0
 
-    def _read(self, table: str, loads: range | None = None) -> DataFrame:
-        versions = self._versions.published(since=loads.start if loads else 0)
-        paths = (f"{v.path}/{table}" for v in versions if loads is None or v.number in loads)
+    def _read(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
+        loads = range(self.n_loads()) if loads is None else loads
+        paths = (f"{self._versions.numbered(load).path}/{table}" for load in loads)
         return self._spark.read.schema(_TABLES[table]).parquet(*paths)
 
     def pages(self, loads: range | None = None) -> DataFrame:
@@ -212,7 +233,7 @@ class PageArchive:
 
     def ledger(self) -> DataFrame:
         """The ``path``, ``length`` and ``modified_at`` of every file that was taken in."""
-        return self._read("ledger")
+        return self._read("ledger", _bookkeepers(range(self.n_loads())))
 
     def load(
         self, folder: str, file_format: str = "json", limits: LoadLimits = LoadLimits()
@@ -232,11 +253,18 @@ class PageArchive:
 
     def _take_in(self, paths: list[str], file_format: str, entries: DataFrame) -> None:
         version = self._versions.latest()
+        load = version.number + 1 if version else 0
         literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         with scratch_scope(self._spark), self._versions.publish_after(version, "load") as folder:
-            scan = page_scan(self._spark, literal, file_format, version and self.pages())
-            for name, table in zip(_TABLES, (scan.pages, scan.rejects, entries)):
-                table.write.parquet(f"{folder}/{name}")
+            held = self._read("fetches", _bookkeepers(range(load))) if load else None
+            scan = page_scan(self._spark, literal, file_format, held)
+            scan.pages.write.parquet(f"{folder}/pages")
+            scan.rejects.write.parquet(f"{folder}/rejects")
+            for name, book in (("ledger", entries), ("fetches", scan.fetch_ids)):
+                if earlier := _booked_by(load)[:-1]:
+                    # In sorted files, a later load skips the ids far from its own.
+                    book = book.union(self._read(name, _bookkeepers(earlier))).sort(book.columns[0])
+                book.write.parquet(f"{folder}/{name}")
             written = self._spark.read.schema("fetch_id BIGINT").parquet(f"{folder}/pages")
             if written.union(scan.fetch_ids).select(F.bit_xor(F.xxhash64("fetch_id"))).first()[0]:
                 raise RuntimeError(f"Files from {paths[0]} on changed while they were being read.")

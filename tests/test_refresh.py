@@ -50,6 +50,32 @@ def test_a_second_load_opens_only_new_files_and_shuffles_no_html(spark, tmp_path
     assert not any(" Exchange" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("n_loads", [0, 1, 7, 8, 9, 64, 511, 10**6])
+def test_a_few_books_have_the_entries_of_every_load_once(n_loads):
+    keepers = list(page_archive._bookkeepers(range(n_loads)))
+    booked = [load for keeper in reversed(keepers) for load in page_archive._booked_by(keeper)]
+    assert booked == list(range(n_loads)) and len(keepers) == sum(map(int, f"{n_loads:o}"))
+
+
+def test_a_load_needs_neither_earlier_pages_nor_books_that_were_copied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_archive, "_LOADS_PER_TIER", 2)
+    inbox, archive = tmp_path / "inbox", PageArchive(spark, str(tmp_path / "archive"))
+
+    def load(n: int) -> None:
+        deliver(inbox / f"{n}.jsonl", *(result_page(fetch, "<p>") for fetch in range(n + 1)))
+        archive.load(str(inbox))
+
+    load(0)
+    load(1)
+    # Made-up damage to all that a later load should leave closed.
+    for pattern in ("*/pages/*.parquet", "0000000000.*/*/*.parquet"):
+        for path in (tmp_path / "archive").glob(pattern):
+            path.write_bytes(b"damaged")
+    load(2)
+    assert_rows(archive.pages(range(2, 3)).select("fetch_id"), [(2,)])
+    assert archive.ledger().count() == 3
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "html"])
 def test_files_in_the_ledger_are_not_read_again(spark, tmp_path, file_format):
     archive = PageArchive(spark, str(tmp_path / "archive"))
