@@ -53,12 +53,8 @@ def _cut_into_bins(ranges: DataFrame, origin: int, top_level: int) -> DataFrame:
     )
 
 
-def join_date_ranges(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
-    """Each row with every range of the same ``key`` that holds its ``pub_date``.
-
-    A range runs from ``start_date`` to ``end_date``, inclusive, and a null end is open. An undated
-    row lies only in a range that is open at both ends. ``ranges`` is read twice.
-    """
+def _bin_both(rows: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows once for each ``_bin`` that they lie in, and the ranges for each that they have."""
     ends = _day("start_date"), _day("end_date")
     extremes = ranges.select(F.min(F.least(*ends)), F.max(F.greatest(*ends))).first()
     first_day, last_day = (day or 0 for day in extremes)
@@ -68,6 +64,25 @@ def join_date_ranges(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
     clamped = F.least(F.greatest(_day("pub_date") - origin, F.lit(_EARLIER)), F.lit(later))
     slot = F.when(F.col("pub_date").isNull(), _UNDATED).otherwise(clamped)
     bins = (F.shiftright(slot, _FAN_BITS * n) * _MOST_LEVELS + n for n in range(top_level + 1))
-    binned = broadcast_if_small(_cut_into_bins(ranges, origin, top_level))
     probes = rows.withColumn("_bin", F.explode(F.array(*bins)))
-    return probes.join(binned, [key, "_bin"]).drop("_bin")
+    return probes, _cut_into_bins(ranges, origin, top_level)
+
+
+def join_date_ranges(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Each row with every range of the same ``key`` that holds its ``pub_date``.
+
+    A range runs from ``start_date`` to ``end_date``, inclusive, and a null end is open. An undated
+    row lies only in a range that is open at both ends. ``ranges`` is read twice.
+    """
+    probes, binned = _bin_both(rows, ranges)
+    return probes.join(broadcast_if_small(binned), [key, "_bin"]).drop("_bin")
+
+
+def join_range_sums(rows: DataFrame, ranges: DataFrame, key: str, amount: str) -> DataFrame:
+    """`join_date_ranges` for a caller that only adds up the rows' ``amount`` per range.
+
+    Bins are summed before the join, so a range meets a few sums of each size, however long it is.
+    """
+    probes, binned = _bin_both(rows, ranges)
+    sums = probes.groupBy(key, "_bin").agg(F.sum(amount).alias(amount))
+    return binned.join(broadcast_if_small(sums), [key, "_bin"]).drop("_bin")

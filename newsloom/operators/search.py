@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import item_pub_date
 from newsloom.functions.text import occurrences
-from newsloom.operators.intervals import join_date_ranges
+from newsloom.operators.intervals import join_date_ranges, join_range_sums
 from newsloom.operators.matching import TermIndex, as_query, matcher_for
 from newsloom.operators.ordering import rank_limits, top_up_to
 from newsloom.operators.sheets import NEWEST_FIRST, OLDEST_FIRST, PAGE_SIZE, result_limit
@@ -203,7 +203,7 @@ def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataF
 def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     """How many articles each search has left after its keyword, terms, exclusions, dates, pages.
 
-    Matches are counted per query and day before they meet the searches.
+    Matches are counted per query, and per bin of days, before they meet the searches.
     """
     steps = {
         "n_keyword": as_query(F.array("keyword")),
@@ -213,18 +213,20 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     named = [F.struct(F.lit(k).alias("step"), query.alias("query")) for k, query in steps.items()]
     asked = materialize(specs.select("*", F.inline(F.array(*named))))
     matches = matcher_for(asked).match(searchable(articles), SOURCE_KEY)
-    per_day = matches.groupBy("query_id", "pub_date").count()
+    per_day = materialize(matches.groupBy("query_id", "pub_date").count())
+    per_query = per_day.groupBy("query_id").agg(F.sum("count").alias("count"))
+    step, search = F.col("step"), ["spec_id", "keyword", "max_pages"]
+    asking = asked.selectExpr(*search, "step", "query.id AS query_id", "start_date", "end_date")
+    dated = asking.where(step == "n_allowed").withColumn("step", F.lit("n_in_range"))
 
-    def total(counted: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(counted, F.col("count"))))
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(step == name, F.col("count")))).alias(name)
 
     return (
-        asked.join(broadcast_if_small(per_day), F.col("query.id") == F.col("query_id"), "left")
-        .groupBy("spec_id", "keyword", "max_pages")
-        .agg(
-            *(total(F.col("step") == step).alias(step) for step in steps),
-            total((F.col("step") == "n_allowed") & in_date_range()).alias("n_in_range"),
-        )
+        asking.join(broadcast_if_small(per_query), "query_id", "left")
+        .unionByName(join_range_sums(per_day, dated, "query_id", "count"))
+        .groupBy(*search)
+        .agg(*map(total, [*steps, "n_in_range"]))
         .withColumn("n_returned", F.least("n_in_range", result_limit()))
         .drop("max_pages")
     )
