@@ -200,8 +200,8 @@ def relevance_search(articles: DataFrame, specs: DataFrame, *keep: str) -> DataF
     return rank_searches(corpus, searches, *lengths.select(F.count("*"), F.avg("length")).first())
 
 
-def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
-    """How many articles each search has left after its keyword, terms, exclusions, dates, pages.
+def count_steps(corpus: DataFrame, specs: DataFrame) -> DataFrame:
+    """`search_funnel` of a corpus made by `searchable`.
 
     Matches are counted per query, and per bin of days, before they meet the searches.
     """
@@ -212,7 +212,7 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
     }
     named = [F.struct(F.lit(k).alias("step"), query.alias("query")) for k, query in steps.items()]
     asked = materialize(specs.select("*", F.inline(F.array(*named))))
-    matches = matcher_for(asked).match(searchable(articles), SOURCE_KEY)
+    matches = matcher_for(asked).match(corpus, SOURCE_KEY)
     per_day = materialize(matches.groupBy("query_id", "pub_date").count())
     per_query = per_day.groupBy("query_id").agg(F.sum("count").alias("count"))
     step, search = F.col("step"), ["spec_id", "keyword", "max_pages"]
@@ -230,3 +230,8 @@ def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
         .withColumn("n_returned", F.least("n_in_range", result_limit()))
         .drop("max_pages")
     )
+
+
+def search_funnel(articles: DataFrame, specs: DataFrame) -> DataFrame:
+    """How many articles each search has left after its keyword, terms, exclusions, dates, pages."""
+    return count_steps(searchable(articles), specs)

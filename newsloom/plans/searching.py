@@ -67,6 +67,11 @@ def indexed_relevance(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _current_index(spark, data_dir, out_dir).best_pages(inputs.searches(spark, data_dir))
 
 
+def indexed_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`search_funnel` through the stored index, to tune a sheet on its keywords' articles."""
+    return _current_index(spark, data_dir, out_dir).funnel(inputs.searches(spark, data_dir))
+
+
 def search_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each search's matches as its sheet asks, and keep its first pages of ten."""
     return search.search_top_n(*_archive_and_searches(spark, data_dir), "link")

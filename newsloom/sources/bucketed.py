@@ -158,8 +158,9 @@ class BucketedTable:
 
     def differing(self, updates: range) -> tuple[DataFrame, DataFrame]:
         """The rows before and after some updates, without the buckets that those left alone."""
-        ends = (self._versions.numbered(n - 1) if n else None for n in (updates.start, updates.stop))
-        before, after = (set(self._contents(version).buckets) for version in ends)
+        ends = updates.start, updates.stop
+        versions = (self._versions.numbered(n - 1) if n else None for n in ends)
+        before, after = (set(self._contents(version).buckets) for version in versions)
         return self._scan(before - after), self._scan(after - before)
 
     def update(self, rows: DataFrame, merge: Merge | None, label: str) -> None:

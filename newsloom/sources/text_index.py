@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from newsloom import files, settings
 from newsloom.functions.ranges import bounds_reached, constant_array
 from newsloom.operators import postings, search
+from newsloom.operators.matching import as_query
 from newsloom.operators.search import SOURCE_KEY
 from newsloom.operators.sheets import result_limit
 from newsloom.scratch import broadcast_if_small, materialize
@@ -136,6 +137,11 @@ def _skip_pages(rows: DataFrame, column: str, spans: DataFrame) -> DataFrame:
     return rows.where(_any_of([F.col(column).between(*span) for span in named]))
 
 
+def _at_any_time(rows: DataFrame, query: Column) -> DataFrame:
+    ends = (F.lit(None).cast("date").alias(end) for end in ("start_date", "end_date"))
+    return rows.select(query.alias("query"), *ends)
+
+
 class TextIndex:
     """The index at ``root``. A missing one is empty."""
 
@@ -318,13 +324,18 @@ class TextIndex:
         """
         searches, shelves = search.with_queries(specs.where(result_limit() > 0)), self.shelves()
         terms = searches.select(F.explode("query.required").alias("term"))
-        singly = terms.select(
-            F.struct(F.array("term").alias("required")).alias("query"),
-            *(F.lit(None).cast("date").alias(end) for end in ("start_date", "end_date")),
-        )
+        singly = _at_any_time(terms, F.struct(F.array("term").alias("required")))
         corpus = self._candidates(singly, shelves).select(
             *SOURCE_KEY, "text", "pub_date", F.lower("title").alias("heading"), "title", "link"
         )
         n_articles = sum(shelf.n_articles for shelf in shelves)
         mean_length = sum(shelf.n_characters for shelf in shelves) / n_articles if shelves else None
         return search.rank_searches(corpus, searches, n_articles, mean_length)
+
+    def funnel(self, specs: DataFrame) -> DataFrame:
+        """The rows that `newsloom.operators.search.search_funnel` gives for the held articles.
+
+        Every step keeps a part of the first, so only the keywords are looked up, in every month.
+        """
+        corpus = self.candidates(_at_any_time(specs, as_query(F.array("keyword"))))
+        return search.count_steps(corpus.drop("link"), specs)

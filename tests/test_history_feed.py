@@ -95,7 +95,8 @@ def test_a_digest_counts_all_changes_and_lists_the_latest_new_links(spark):
     early, late = date(2024, 3, 1), date(2024, 3, 2)
     before = state(("k", 0, "gone", "t", None), ("edited", 0, "x", "old", None))
     new = {"a": early, "b": None, "c": late, None: late}
-    after = state(*(("k", 0, link, "t", new[link]) for link in new), ("edited", 0, "x", "new", None))
+    added = (("k", 0, link, "t", day) for link, day in new.items())
+    after = state(*added, ("edited", 0, "x", "new", None))
     asked = [(1, "k"), (1, "k"), (1, "quiet"), (2, "edited")]
     watched = spark.createDataFrame(asked, "monitor_id LONG, keyword STRING")
     assert_rows(

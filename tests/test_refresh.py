@@ -57,7 +57,7 @@ def test_a_few_books_have_the_entries_of_every_load_once(n_loads):
     assert booked == list(range(n_loads)) and len(keepers) == sum(map(int, f"{n_loads:o}"))
 
 
-def test_a_load_needs_neither_earlier_pages_nor_books_that_were_copied(spark, tmp_path, monkeypatch):
+def test_a_load_opens_neither_earlier_pages_nor_copied_books(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(page_archive, "_LOADS_PER_TIER", 2)
     inbox, archive = tmp_path / "inbox", PageArchive(spark, str(tmp_path / "archive"))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import postings, search
-from newsloom.operators.intervals import join_date_ranges
+from newsloom.operators.intervals import join_date_ranges, join_range_sums
 from newsloom.sources.schemas import SCHEMAS
 from newsloom.sources.text_index import Shelf, TextIndex, due_for_merging
 from tests.support.builders import article
@@ -180,3 +180,20 @@ def test_thousands_of_ranges_on_one_key_meet_only_the_rows_that_they_hold(spark,
     found = joined.groupBy("row").agg(F.sort_array(F.collect_list("range")))
     holding = [[m for m, ends in enumerate(bounds) if in_range(day, *ends)] for day in days]
     assert_rows(found, [(n, holding[n]) for other, n, _ in rows if holding[n] and not other])
+
+
+def test_a_range_of_any_length_adds_up_a_few_sums_to_the_total_of_its_days(spark):
+    chance, days = random.Random(3), [date(2022, 1, 1) + timedelta(n) for n in range(1000)]
+    amounts = [(1, day, chance.randrange(1, 9)) for day in [None, *days]]
+    ends = [None] * 90 + days[50:-50]
+    ranges = [(0, 1, None, None), *((n, 1, *chance.choices(ends, k=2)) for n in range(1, 200))]
+    sums = join_range_sums(
+        spark.createDataFrame(amounts, "key INT, pub_date DATE, n LONG"),
+        spark.createDataFrame(ranges, "id INT, key INT, start_date DATE, end_date DATE"),
+        "key",
+        "n",
+    )
+    found = sums.groupBy("id").agg(F.sum("n"), F.count("*")).collect()
+    totals = {i: sum(n for _, day, n in amounts if in_range(day, *span)) for i, _, *span in ranges}
+    assert {i: total for i, total, _ in found} == {i: total for i, total in totals.items() if total}
+    assert max(n_met for *_, n_met in found) <= 2 * 7 * 3
