@@ -1,6 +1,6 @@
 """Removing every run of words that occurs twice, by counting Rabin-Karp hashes of all windows."""
 
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,67 @@ from newsloom.llm.windows import BASES, rolling_hash, window_starts
 from newsloom.scratch import release
 
 # A row per word is shuffled, so rows are kept narrow. From the top, ``rest`` holds 32 more bits
-# of hash, the window's start, and a last bit that is set if its slice of texts has it twice.
+# of hash, the window's start, and a last bit that is set if its task has met it twice.
 _WINDOWS = "hash BIGINT, rest BIGINT, _row_id BIGINT, _row_hash BIGINT"
 _TAIL_SHIFT = 32
+_SLOT_BITS = 20
+
+
+class _RecentWindows:
+    """A set of fixed size, in which a new window pushes out the one that had its slot.
+
+    The top bits of a hash are its slot, so sorted hashes pass through memory in order.
+    """
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        # No tail is this large, so an unused slot matches nothing.
+        return np.full((2, 2**_SLOT_BITS), 2**_TAIL_SHIFT)
+
+    def holds(self, hashes: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        slot = hashes >> 64 - _SLOT_BITS
+        return (self._slots[0][slot] == hashes) & (self._slots[1][slot] == tails)
+
+    def add(self, hashes: np.ndarray, tails: np.ndarray) -> None:
+        slot = hashes >> 64 - _SLOT_BITS
+        self._slots[0][slot], self._slots[1][slot] = hashes, tails
+
+
+class PartialCount:
+    """Counts a task's windows up to two before they are shuffled, across all its slices.
+
+    Two rows prove a window repeated, so further copies need not meet them. Forgetting a window
+    costs one more row and never changes the result, and a hot one is soon learned again.
+    """
+
+    def __init__(self):
+        self._once, self._twice, self._n_met = _RecentWindows(), _RecentWindows(), 0
+
+    def add(self, hashes: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each window is known to repeat, and its salt: 0 if Spark has to count it."""
+        order = np.argsort(hashes)
+        hashes, tails = hashes[order], tails[order]
+        starts = np.flatnonzero(differs(hashes) | differs(tails))
+        sizes, first = np.diff(starts, append=len(order)), order[starts]
+        hashes, tails = hashes[starts], tails[starts]
+        proven = self._twice.holds(hashes, tails)
+        repeats = proven | self._once.holds(hashes, tails) | (sizes > 1)
+        self._once.add(hashes, tails)
+        self._twice.add(hashes[repeats], tails[repeats])
+
+        known, salt = np.empty(len(order), bool), self._n_met + 1 + np.arange(len(order))
+        known[order], salt[first[~proven]] = np.repeat(repeats, sizes), 0
+        self._n_met += len(order)
+        return known, salt
 
 
 def _hashed_windows(docs: DataFrame, width: int, share: int, shares: int) -> DataFrame:
-    """The windows of one share of the hashes, counted within each slice of texts.
+    """The windows of one share of the hashes, after the `PartialCount` of their task.
 
-    Each copy after the first is salted with its number, so a hash gets one row per slice at most,
-    however hot the window is. Such a copy is left out if its neighbours cover its words.
+    A hot window keeps its hash in two rows per task. Its other copies are salted, each with a
+    number of its own, or left out if their neighbours cover their words.
     """
+    counted = PartialCount()
 
     def work(texts: Texts, *key: pa.Array) -> dict:
         words = Words(texts)
@@ -38,20 +88,15 @@ def _hashed_windows(docs: DataFrame, width: int, share: int, shares: int) -> Dat
         at, text, tails = at[chosen], text[chosen], tails[chosen]
         hashes, start = hashes[at], at - words.offsets[text]
 
-        order, (salt, copies) = np.argsort(hashes), np.empty((2, len(at)), np.int64)
-        firsts = np.flatnonzero(differs(hashes[order]) | differs(tails[order]))
-        sizes = np.diff(firsts, append=len(at))
-        salt[order] = np.arange(len(at)) - np.repeat(firsts, sizes)
-        copies[order] = np.repeat(sizes, sizes)
-
-        known, sent = np.flatnonzero(copies > 1), salt == 0
+        repeats, salt = counted.add(hashes, tails)
+        known, sent = np.flatnonzero(repeats), salt == 0
         opens = differs(text[known]) | differs(start[known] // width)
         sent[known[opens | np.roll(opens, -1)]] = True
-        rest = tails << _TAIL_SHIFT | start << 1 | (copies > 1)
+        rest = tails << _TAIL_SHIFT | start << 1 | repeats
         keys = {name: array.take(text[sent]) for name, array in zip(KEY, key)}
         return {"hash": (hashes + salt)[sent], "rest": rest[sent], **keys}
 
-    # Salts depend on the slices, so a task that is run again must meet its texts in the same order.
+    # Every task starts from an empty count, and one that is run again must meet its texts in order.
     texts = keyed(docs).select("text", *KEY).sortWithinPartitions(*KEY)
     return flat_map(texts, work, [text_bytes(), *KEY], _WINDOWS)
 
@@ -93,7 +138,8 @@ def remove_repeated_words(docs: DataFrame, width: int = 35, passes: int = 3) ->
     of the shuffle at the price of a scan each, and never changes the result.
 
     Null, empty and short texts have no windows; long ones are read whole. Repeated rows are
-    copies of each other whatever their ids. Columns of these names are replaced.
+    copies of each other whatever their ids. An empty table gives an empty one, and columns of
+    these names are replaced.
     """
     if width < 1 or passes < 1:
         raise ValueError("width and passes must be at least 1.")

@@ -1,14 +1,15 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from newsloom.llm import jobs
+from newsloom.llm import batches, jobs, substring_dedup
 from newsloom.llm.substring_dedup import remove_repeated_words
 from newsloom.llm.windows import BASES, rolling_hash
 from tests.llm import plain
-from tests.llm.samples import frame, in_order, rows
+from tests.llm.samples import frame, in_order, prose, rows
 
 COLUMNS = ("doc_id", "n_words", "removed_spans", "kept_text")
 
@@ -36,6 +37,23 @@ def test_dense_repeats_merge_into_maximal_spans(spark, limits):
     assert rows(found, *COLUMNS) == in_order(plain.repeated_words(docs, 6))
 
 
+@pytest.mark.parametrize("slot_bits", [3, 12])
+def test_what_a_task_remembers_across_slices_changes_nothing(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(batches, "SLICE_ROWS", 3)
+    monkeypatch.setattr(substring_dedup, "_SLOT_BITS", slot_bits)
+    rng = random.Random(1)
+    docs = [(i, " ".join(rng.choices("abcA", k=rng.randrange(40)))) for i in range(90)]
+    found = remove_repeated_words(frame(spark, docs), width=6, passes=1)
+    assert rows(found, *COLUMNS) == in_order(plain.repeated_words(docs, 6))
+
+
+def test_a_window_that_every_slice_has_sends_two_rows_per_task_to_one_hash(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_ROWS", 1)
+    docs = frame(spark, [(i, f"{prose(0, 35)} {i}") for i in range(200)]).coalesce(1)
+    sent = substring_dedup._hashed_windows(docs, 35, 0, 1).groupBy("hash").count()
+    assert max(rows(sent, "count")) == (2,)
+
+
 def test_job_matches_the_plain_version(spark, corpus_dir, corpus):
     assert rows(jobs.repeated_words(spark, corpus_dir)) == in_order(
         (doc_id, n_words, sum(end - start for start, end in spans), plain.sha256(kept))
