@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import month_of
 from newsloom.operators.centres import each, leading_terms, seed_centres
-from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, count_terms, tfidf, tokenize
-from newsloom.scratch import broadcast_if_small, materialize, release, tasks_for
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, tokenize
+from newsloom.operators.word_blocks import WordBlocks, from_matrix, sum_by_term, to_matrix
+from newsloom.scratch import broadcast_if_small, materialize, release
 
 _KEY = ["spec_id", "seq"]
 _MONTH = ["keyword", "crawl_month"]
@@ -22,56 +23,57 @@ _MONTH = ["keyword", "crawl_month"]
 # What the priors add to each topic's count in a document, and to each word's count in a topic.
 _TOPIC_PRIOR, _WORD_PRIOR = 0.05, 0.01
 _STEPS_PER_DOCUMENT = 8
-_DOCUMENTS_PER_BLOCK = 512
+_WORDS_AT_ONCE = 4096
 
 
-def _with_word_chances(counts: DataFrame, topics: DataFrame, n_words: int, size: int) -> DataFrame:
-    """A row per document that lists its ``words``, each with its chance under every topic."""
+def _word_chances(blocks: WordBlocks, topics: DataFrame, n_words: int, size: int) -> DataFrame:
+    """The words of every block, each with its ``chances`` under all topics."""
     (totals,) = topics.select(each("nvl(sum(weights[{0}]), 0)", size)).first()
     totals = F.lit([total + n_words * _WORD_PRIOR for total in totals])
-    chances = each(f"(nvl(weights[{{0}}], 0) + {_WORD_PRIOR}) / totals[{{0}}]", size)
-    word = F.struct("term", "occurrences", chances.cast("array<float>").alias("chances"))
+    chances = each(f"(weights[{{0}}] + {_WORD_PRIOR}) / totals[{{0}}]", size)
     return (
-        counts.repartition(tasks_for(counts), *_KEY)
-        .join(broadcast_if_small(topics), "term", "left")
+        blocks.words(topics, size)
         .withColumn("totals", totals)
-        .groupBy(*_KEY, *_MONTH)
-        .agg(F.collect_list(word).alias("words"))
+        .select("block", "word", "term", chances.cast("array<float>").alias("chances"))
     )
 
 
-def _infer(documents: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """Block by block: each document's topic shares, and each word's term and counts by topic."""
-    for start in range(0, len(documents), _DOCUMENTS_PER_BLOCK):
-        block = documents[start : start + _DOCUMENTS_PER_BLOCK]
-        terms, occurrences, chances = block.flatten().flatten()
-        chances = chances.flatten().to_numpy().reshape(len(terms), -1)
-        lengths = block.value_lengths().to_numpy()
-        shares = np.ones((len(block), chances.shape[1]))
-        for _ in range(_STEPS_PER_DOCUMENT):
-            counts = chances * np.repeat(shares, lengths, axis=0)
-            counts *= (occurrences.to_numpy() / counts.sum(axis=1))[:, None]
-            shares = np.add.reduceat(counts, np.cumsum(lengths) - lengths) + _TOPIC_PRIOR
-        yield shares / shares.sum(axis=1, keepdims=True), terms, counts
+def _infer(documents: pa.ListArray, chances: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each document's counts by topic before and after its last step, and each word's scale.
 
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _expected_counts(documents: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, terms, counts in _infer(batch["words"]):
-                yield pa.record_batch({"term": terms, "counts": _as_lists(counts)})
-
-    words = documents.select("words").mapInArrow(run, "term STRING, counts ARRAY<DOUBLE>")
-    return words.groupBy("term").agg(each("sum(counts[{0}])", size).alias("weights"))
-
-
-def _topic_shares(documents: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_as_lists(shares) for shares, _, _ in _infer(documents)])
+    A word's count in a topic is its chance there, times the count before, times its scale.
+    Documents of equal length are taken together, so that a step is two matrix products.
+    """
+    word, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
+    starts, scale = np.cumsum(lengths) - lengths, np.empty(len(word))
+    before, after = np.empty((2, len(documents), chances.shape[1]))
+    by_length = np.argsort(lengths, kind="stable")
+    for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+        length = lengths[alike[0]]
+        at_once = max(_WORDS_AT_ONCE // length, 1)
+        for rows in np.split(alike, range(at_once, len(alike), at_once)):
+            at = starts[rows, None] + np.arange(length)
+            own, shares = chances[word[at]], np.ones((len(rows), chances.shape[1]))
+            for _ in range(_STEPS_PER_DOCUMENT):
+                scales = 1 / (own @ shares[:, :, None])[:, :, 0]
+                last, shares = shares, shares * (scales[:, None] @ own)[:, 0] + _TOPIC_PRIOR
+            before[rows], after[rows], scale[at] = last, shares, scales
+    return before, after, scale
+
+
+def _expected_counts(documents: pa.ListArray, words: pa.Table) -> Iterator[dict]:
+    chances = to_matrix(words["chances"]).astype(np.float64)
+    shares, _, scale = _infer(documents, chances)
+    word = documents.flatten().to_numpy().astype(np.int64)
+    lengths = documents.value_lengths().to_numpy()
+    sums = [np.bincount(word, np.repeat(share, lengths) * scale, len(words)) for share in shares.T]
+    yield {"term": words["term"], "weights": from_matrix(chances * np.stack(sums, axis=1))}
+
+
+def _topic_shares(documents: pa.ListArray, words: pa.Table) -> Iterator[dict]:
+    _, counts, _ = _infer(documents, to_matrix(words["chances"]).astype(np.float64))
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    yield {"row": np.arange(len(documents)), "shares": from_matrix(shares)}
 
 
 def topic_mixtures(
@@ -85,18 +87,19 @@ def topic_mixtures(
     dated = documents.withColumn("crawl_month", month_of("crawled_at"))
     tokens = materialize(tokenize(dated, *_KEY, *_MONTH))
     words = materialize(count_documents(tokens, [], SINGLE_WORDS))
-    counts = materialize(count_terms(tokens, words, [], ["term"], SINGLE_WORDS))
-    weights = materialize(tfidf(tokens.drop(*_MONTH), words, [], SINGLE_WORDS))
+    blocks = WordBlocks(tokens, words)
+    weights = materialize(blocks.weights(_KEY))
     topics, n_words = materialize(seed_centres(weights, _KEY, n_topics)), max(words.count(), 1)
     release(tokens, weights)
     for _ in range(steps):
-        listed, previous = _with_word_chances(counts, topics, n_words, n_topics), topics
-        topics = materialize(_expected_counts(listed, n_topics))
+        chances, previous = _word_chances(blocks, topics, n_words, n_topics), topics
+        counts = blocks.map(chances, _expected_counts, "term STRING, weights ARRAY<DOUBLE>")
+        topics = materialize(sum_by_term(counts, n_topics))
         release(previous)
-    shares = F.arrow_udf(_topic_shares, "ARRAY<DOUBLE>")("words")
+    chances = _word_chances(blocks, topics, n_words, n_topics)
     return (
-        _with_word_chances(counts, topics, n_words, n_topics)
-        .select(*_MONTH, F.posexplode(shares).alias("topic_id", "share"))
+        blocks.map(chances, _topic_shares, "shares ARRAY<DOUBLE>", _MONTH)
+        .select(*_MONTH, F.posexplode("shares").alias("topic_id", "share"))
         .groupBy(*_MONTH, "topic_id")
         .agg(F.avg("share").alias("topic_share"), F.count("*").alias("n_articles"))
         .join(broadcast_if_small(leading_terms(topics, words, "topic_id", top)), "topic_id")
