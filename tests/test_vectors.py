@@ -7,6 +7,7 @@ import pytest
 
 from newsloom.operators import tfidf, tiling
 from newsloom.operators.vectors import document_vectors
+from newsloom.scratch import materialize
 from tests.support import brute_force
 from tests.support.builders import reprinted_stories
 from tests.support.traffic import shuffled_columns, written_frames
@@ -44,3 +45,14 @@ def test_common_words_of_unrelated_documents_crowd_no_shard(spark, limits):
     tokens = tokenized(spark, [chance.sample(words, 20) for _ in range(4000)])
     routed = tiling.route(document_vectors(tokens, [], tfidf.STORY_TERMS), 0.7)
     assert tiling.crowded_shards(routed, []) is None
+
+
+def test_a_saved_vocabulary_is_joined_only_with_the_terms_of_large_groups(spark, limits):
+    groups = [reprinted_stories(3, 120), reprinted_stories(4, 30), [["alone"]]]
+    tokens = tokenized(spark, *groups)
+    for tile_size, joined in ((8192, False), (16, True)):
+        limits(tile_size=tile_size, broadcast_bytes=-1)
+        vocabulary = materialize(tfidf.fit_vocabulary(tokens, ["grp"]))
+        vectors = document_vectors(tokens, ["grp"], tfidf.STORY_TERMS, vocabulary)
+        assert ({"grp", "id", "term"} in shuffled_columns(vectors)) == joined
+        assert_plain_cosines(vectors, groups)
