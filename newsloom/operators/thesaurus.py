@@ -39,8 +39,13 @@ def word_profiles(tokens: DataFrame, reach: int = 2) -> DataFrame:
         .distinct()
         .select("tokens", F.posexplode("tokens").alias("at", "src"))
         .select("src", following)
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .count()
+    )
+    pairs, with_itself = materialize(pairs), F.col("src") == F.col("dst")
+    meetings = both_directions(pairs.where(~with_itself), "count").union(
+        pairs.where(with_itself).select(2 * F.col("count"), "src", "dst")
     )
-    meetings = materialize(both_directions(pairs).groupBy("id", "neighbor").count())
     totals = materialize(meetings.groupBy("id").agg(F.sum("count").alias("total")))
     everything, n_words = totals.select(F.sum("total"), F.count("*")).first()
     lift = F.col("count") / F.col("total") / F.col("rarity") * F.lit(everything)
@@ -109,7 +114,7 @@ def related_terms(
     tokens = materialize(tokenize(documents, "keyword"))
     profiles, seeds = materialize(word_profiles(tokens)), materialize(_seeds(keyword_rows))
     probes = profiles.join(seeds, "id", "left_semi")
-    neighbors = similarity.nearest(probes, profiles, [], min_similarity, top + 1).join(
+    neighbors = similarity.nearest_in_blocks(probes, profiles, min_similarity, top + 1).join(
         profiles.select(F.col("id").alias("other_id"), "term"), "other_id"
     )
     known = seeds.select("keyword", F.col("like_term").alias("term"))
