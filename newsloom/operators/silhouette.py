@@ -1,71 +1,101 @@
 """How tight and how well separated stories are (Rousseeuw, 1987), without pairs of articles.
 
-The mean similarity of an article to a story's members is its product with their mean vector. Each
-search's articles and means are cut into blocks, and every pair of blocks is one bounded task.
+The mean similarity of an article to a story's members is its product with their mean vector. A small
+search is scored in one task. A large one's articles and means are cut into blocks, and every pair
+of blocks is one bounded task, which gets only the terms that several stories have.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import settings
-from newsloom.operators.groups import map_groups
-from newsloom.operators.kernels import expand_ranges
-from newsloom.operators.stories import STORY_KEY, cluster_members, member_weights, story_sums
+from newsloom.operators.groups import map_with_lookup, with_lookup
+from newsloom.operators.kernels import Sparse, sparse_products, sparse_sides
+from newsloom.operators.members import MEMBER_KEY, Members, weigh_members
+from newsloom.operators.stories import STORY_KEY, cluster_members, story_sums
 from newsloom.operators.tfidf import STORY_TERMS, TermRule
 from newsloom.operators.tiling import TOLERANCE
 from newsloom.scratch import broadcast_if_small, materialize
 
 _TILE = ["spec_id", "tile_row", "tile_column"]
-_ARTICLES_AT_ONCE = 32
-
-
-def _products(rows: pa.Table) -> Iterator[dict]:
-    """Each article's product with its ``own`` story, if that is here, and the best ``other``."""
-    rows = rows.sort_by("seq")
-    seq, cluster = rows["seq"].drop_null().to_numpy(), rows["cluster_id"].to_numpy()
-    vectors, n_stories = rows["vector"].combine_chunks(), len(rows) - len(seq)
-    terms, weights = vectors.flatten().flatten()
-    term, weight = terms.dictionary_encode().indices.to_numpy(), weights.to_numpy()
-    row = vectors.value_parent_indices().to_numpy()
-    posting = np.flatnonzero(row >= len(seq))
-    posting = posting[np.argsort(term[posting])]
-    bounds = np.searchsorted(term[posting], np.arange(term.max() + 2))
-    own, other = np.zeros((2, len(seq)))
-    for start in range(0, len(seq), _ARTICLES_AT_ONCE):
-        end = min(start + _ARTICLES_AT_ONCE, len(seq))
-        entry = np.arange(*np.searchsorted(row, [start, end]))
-        theirs, ours = expand_ranges(bounds[term[entry]], np.diff(bounds)[term[entry]])
-        theirs, ours = posting[theirs], entry[ours]
-        cell = (row[ours] - start) * n_stories + row[theirs] - len(seq)
-        products = np.bincount(cell, weight[ours] * weight[theirs], (end - start) * n_stories)
-        products = products.reshape(end - start, n_stories)
-        is_own = cluster[start:end, None] == cluster[len(seq) :]
-        own[start:end] = products.max(axis=1, initial=0, where=is_own)
-        other[start:end] = products.max(axis=1, initial=0, where=~is_own)
-    yield {"seq": seq, "cluster_id": cluster[: len(seq)], "own": own, "other": other}
+
+
+def _best_other(articles: Sparse, own: np.ndarray, means: Sparse, stories: np.ndarray):
+    """Each article's largest product with the mean of one of the ``stories`` but its ``own``."""
+    other = np.zeros(articles.size)
+    for rows, products in sparse_products(articles, means):
+        other[rows] = products.max(axis=1, initial=0, where=own[rows, None] != stories)
+    return other
+
+
+def _score_small(members: Members) -> dict:
+    sums = members.sums
+    means = sums._replace(weight=sums.weight / members.sizes[sums.row])
+    other = _best_other(members.vectors, members.cluster_id, means, members.stories)
+    return members.typicality() | {"other": other}
+
+
+def _score_tile(articles: pa.Table, means: pa.Table) -> Iterator[dict]:
+    own, stories = (side["cluster_id"].to_numpy() for side in (articles, means))
+    left, right = sparse_sides(articles, means)
+    yield {"row": np.arange(len(articles)), "other": _best_other(left, own, right, stories)}
 
 
 def _in_tiles(articles: DataFrame, means: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Articles along a row of their search's grid; stories, which lack ``seq``, down a column."""
-    side = settings.tile_size(articles.sparkSession)
-    grid = sizes.groupBy("spec_id").agg(
-        F.ceil(F.sum("n_articles") / side).alias("n_rows"),
-        F.ceil(F.count("*") / side).alias("n_columns"),
+    """Articles along a row of their search's grid, and stories down a column."""
+    spark = articles.sparkSession
+    grid = broadcast_if_small(
+        sizes.groupBy("spec_id").agg(
+            F.ceil(F.sum("n_articles") / settings.tile_size(spark)).alias("n_tile_row"),
+            F.ceil(F.count("*") / settings.tile_size(spark)).alias("n_tile_column"),
+        )
     )
 
-    def places(is_fixed: Column, name: str, count: str) -> Column:
-        fixed = F.array(F.pmod(F.xxhash64(name), count))
-        return F.explode(F.when(is_fixed, fixed).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+    def along(vectors: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return vectors.join(grid, "spec_id").select(
+            *vectors.columns,
+            F.pmod(F.xxhash64(name), f"n_{own}").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other),
+        )
+
+    return with_lookup(
+        along(articles, "seq", "tile_row", "tile_column"),
+        along(means, "cluster_id", "tile_column", "tile_row"),
+    ).repartition(settings.many_tasks(spark), *_TILE)
 
+
+def _score_large(weights: DataFrame, sizes: DataFrame) -> DataFrame:
+    weights, term = materialize(weights), ["spec_id", "term"]
+    sums = materialize(story_sums(weights))
+    shared = sums.groupBy(*term).agg((F.count("*") > 1).alias("shared")).where("shared")
+    sums = materialize(sums.join(broadcast_if_small(shared), term, "left"))
+    vector = F.collect_list(F.when(F.col("shared"), F.struct("term", "weight"))).alias("vector")
+    lists = F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights")
+    articles = materialize(
+        weights.join(broadcast_if_small(sums), [*STORY_KEY, "term"])
+        .groupBy(*MEMBER_KEY)
+        .agg(F.sum(F.col("weight") * F.col("total")).alias("typicality"), vector)
+        .select(*MEMBER_KEY, "typicality", *lists)
+    )
+    means = (
+        sums.where("shared")
+        .join(broadcast_if_small(sizes), STORY_KEY)
+        .withColumn("weight", F.col("total") / F.col("n_articles"))
+        .groupBy(*STORY_KEY)
+        .agg(vector)
+        .select(*STORY_KEY, *lists)
+    )
+    tiles = _in_tiles(articles.drop("typicality"), means, sizes)
+    others = map_with_lookup(tiles, _TILE, _score_tile, "other DOUBLE", ["cluster_id", "seq"])
     return (
-        articles.unionByName(means, allowMissingColumns=True)
-        .join(broadcast_if_small(grid), "spec_id")
-        .withColumn("tile_row", places(F.col("seq").isNotNull(), "seq", "n_rows"))
-        .withColumn("tile_column", places(F.col("seq").isNull(), "cluster_id", "n_columns"))
+        articles.select(*MEMBER_KEY, "typicality", F.lit(0.0).alias("other"))
+        .unionByName(others.select(*MEMBER_KEY, "other"), allowMissingColumns=True)
+        .groupBy(*MEMBER_KEY)
+        .agg(F.max("typicality").alias("typicality"), F.max("other").alias("other"))
     )
 
 
@@ -75,28 +105,20 @@ def story_quality(clustered: DataFrame, rule: TermRule = STORY_TERMS) -> DataFra
     Cohesion is the mean similarity of two members. A search's only story has a null silhouette.
     """
     clustered = materialize(clustered)
-    weights = materialize(member_weights(clustered, rule))
     sizes = cluster_members(clustered).groupBy(*STORY_KEY).agg(F.count("*").alias("n_articles"))
     sizes, size = materialize(sizes), F.col("n_articles")
-    vector = F.collect_list(F.struct("term", "weight")).alias("vector")
-    means = (
-        story_sums(weights)
-        .join(broadcast_if_small(sizes), STORY_KEY)
-        .withColumn("weight", F.col("total") / size)
-        .groupBy(*STORY_KEY)
-        .agg(vector)
-    )
-    tiles = _in_tiles(weights.groupBy(*STORY_KEY, "seq").agg(vector), means, sizes)
-    # The mean of an article's own story includes the article, whose product with itself is 1.
-    inside = F.greatest(1 - (F.col("own") * size - 1) / F.greatest(size - 1, F.lit(1)), F.lit(0))
+    columns = "cluster_id INT, seq BIGINT, typicality DOUBLE, other DOUBLE"
+    scores, large = weigh_members(clustered, rule, _score_small, columns)
+    if large is not None:
+        scores = scores.unionByName(_score_large(large, sizes))
+    # The sum of an article's own story includes the article, whose product with itself is 1.
+    inside = F.greatest(1 - (F.col("typicality") - 1) / F.greatest(size - 1, F.lit(1)), F.lit(0))
     outside = 1 - F.col("other")
     width = F.zeroifnull(F.try_divide(outside - inside, F.greatest(inside, outside)))
     n_stories = sizes.groupBy("spec_id").agg(F.count("*").alias("n_stories"))
+    stories = broadcast_if_small(sizes.join(broadcast_if_small(n_stories), "spec_id"))
     return (
-        map_groups(tiles, _TILE, _products, "seq BIGINT, cluster_id INT, own DOUBLE, other DOUBLE")
-        .groupBy(*STORY_KEY, "seq")
-        .agg(F.max("own").alias("own"), F.max("other").alias("other"))
-        .join(broadcast_if_small(sizes.join(broadcast_if_small(n_stories), "spec_id")), STORY_KEY)
+        scores.join(stories, STORY_KEY)
         .groupBy(*STORY_KEY, "n_articles")
         .agg(
             F.avg(1 - inside).alias("cohesion"),
