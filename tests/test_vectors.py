@@ -56,3 +56,20 @@ def test_a_saved_vocabulary_is_joined_only_with_the_terms_of_large_groups(spark,
         vectors = document_vectors(tokens, ["grp"], tfidf.STORY_TERMS, vocabulary)
         assert ({"grp", "id", "term"} in shuffled_columns(vectors)) == joined
         assert_plain_cosines(vectors, groups)
+
+
+def test_weights_under_a_saved_vocabulary_need_a_join_only_in_large_groups(spark, limits):
+    groups = [reprinted_stories(5, 120), reprinted_stories(6, 30), [["alone"]]]
+    tokens = tokenized(spark, *groups)
+    vocabulary = materialize(tfidf.fit_vocabulary(tokens, ["grp"]))
+    expected = {
+        (g, n, term): weight
+        for g, group in enumerate(groups)
+        for n, vector in enumerate(brute_force.unit_vectors(group))
+        for term, weight in vector.items()
+    }
+    for tile_size, joined in ((8192, False), (16, True)):
+        limits(tile_size=tile_size, broadcast_bytes=-1)
+        weights = tfidf.tfidf(tokens, vocabulary, ["grp"])
+        assert ({"grp", "id", "term"} in shuffled_columns(weights)) == joined
+        assert {row[:3]: row.weight for row in weights.collect()} == pytest.approx(expected)
