@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from newsloom.operators import tfidf, tiling
+from newsloom.operators import similarity, tfidf, tiling
 from newsloom.operators.vectors import document_vectors
 from newsloom.scratch import materialize
 from tests.support import brute_force
@@ -39,11 +39,27 @@ def test_large_groups_are_weighed_without_shuffling_single_terms(spark, limits):
     assert_plain_cosines(vectors, groups)
 
 
+def test_long_documents_are_copied_seldom_and_lose_no_pair(spark, limits):
+    limits(tile_size=64)
+    chance, words = random.Random(2), [f"word{n}" for n in range(500)]
+    texts = [chance.sample(words, 10) for _ in range(400)]
+    long = chance.sample(words, 300)
+    texts += [long, long[20:], texts[0] * 12 + chance.sample(words, 480), texts[0][1:]]
+    tokens = tokenized(spark, texts)
+    routed = tiling.route(document_vectors(tokens, [], tfidf.STORY_TERMS), [], 0.7)
+    assert routed.where("id = 400").count() == 1
+    expected = brute_force.similar_pairs(texts, 0.7)
+    assert {(400, 401), (0, 402), (0, 403)} <= expected.keys()
+    pairs = similarity.similar_pairs(tokens, ["grp"], 0.7).collect()
+    assert len(pairs) == len(expected)
+    assert {(pair.src, pair.dst): pair.similarity for pair in pairs} == pytest.approx(expected)
+
+
 def test_common_words_of_unrelated_documents_crowd_no_shard(spark, limits):
     limits(tile_size=256)
     chance, words = random.Random(1), [f"word{n}" for n in range(600)]
     tokens = tokenized(spark, [chance.sample(words, 20) for _ in range(4000)])
-    routed = tiling.route(document_vectors(tokens, [], tfidf.STORY_TERMS), 0.7)
+    routed = tiling.route(document_vectors(tokens, [], tfidf.STORY_TERMS), [], 0.7)
     assert tiling.crowded_shards(routed, []) is None
 
 
