@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from newsloom import files, settings
 from newsloom.functions.ranges import bounds_reached, constant_array
 from newsloom.operators import postings, search
+from newsloom.operators.groups import thin_out_copies
 from newsloom.operators.matching import as_query
 from newsloom.operators.search import SOURCE_KEY
 from newsloom.operators.sheets import result_limit
@@ -94,6 +95,20 @@ def _sizes_by_month(shelves: Iterable[Shelf]) -> dict[int, tuple[int, int]]:
     return sizes
 
 
+def _measure(corpus: DataFrame) -> tuple[dict[int, tuple[int, int]], bool]:
+    """Each month's distinct articles and characters, and whether repeated keys agree on both."""
+    length = F.length("text").alias("length")
+    variants = corpus.select(*SOURCE_KEY, "month", length).distinct()
+    months = (
+        variants.groupBy(*SOURCE_KEY)
+        .agg(F.min("month").alias("month"), F.min("length").alias("size"), F.count("*").alias("n"))
+        .groupBy("month")
+        .agg(F.struct(F.count("*"), F.sum("size")), F.max("n"))
+        .collect()
+    )
+    return {month: size for month, size, _ in months}, all(n == 1 for *_, n in months)
+
+
 def due_for_merging(shelves: Iterable[Shelf], fan_in: int) -> list[Shelf]:
     """Those to merge, into one per month, so that no month keeps ``fan_in`` shelves of one tier.
 
@@ -183,21 +198,23 @@ class TextIndex:
         return retry_on_conflict(lambda: self._add(corpus, label))
 
     def _not_held(self, corpus: DataFrame, shelves: Sequence[Shelf]) -> DataFrame:
-        distinct = corpus.dropDuplicates(SOURCE_KEY)
         if not shelves:
-            return distinct
+            return corpus
         months = set(corpus.select(F.collect_set("month")).first()[0])
         held = self._scan_whole("articles", (shelf for shelf in shelves if shelf.month in months))
         fetched_by = corpus.select("src_spec_id", F.col("src_spec_id").alias("last"))
         keys = _skip_pages(held, "src_spec_id", fetched_by).select(*SOURCE_KEY)
-        return distinct.join(keys.hint("merge"), SOURCE_KEY, "left_anti")
+        again = keys.join(corpus.select(*SOURCE_KEY).hint("merge"), SOURCE_KEY, "left_semi")
+        return corpus.join(broadcast_if_small(again), SOURCE_KEY, "left_anti")
 
     def _add(self, corpus: DataFrame, label: str) -> int:
         version = self._versions.latest()
         earlier = self._shelves(version)
         new = self._not_held(corpus, earlier)
-        measured = new.groupBy("month").agg(F.struct(F.count("*"), F.sum(F.length("text"))))
-        sizes = dict(measured.collect())
+        sizes, alike = _measure(new)
+        if not alike:
+            new = materialize(new.dropDuplicates(SOURCE_KEY))
+            sizes, _ = _measure(new)
         if sizes:
             self._publish(version, label, earlier, new, sizes)
         return sum(n_articles for n_articles, _ in sizes.values())
@@ -242,10 +259,14 @@ class TextIndex:
     def _write_shelves(self, corpus: DataFrame, shelves: Sequence[Shelf], folder: str) -> None:
         # What one search has listed in a row is often found together again, so it shares a page.
         block = _block(shelves, "src_spec_id", F.shiftright("seq", _PAGE_BITS))
-        place = F.row_number().over(Window.partitionBy("block").orderBy(*SOURCE_KEY)) - 1
-        numbered = corpus.withColumn("block", block).withColumn(
-            "id", F.shiftleft("block", _PLACE_BITS) + place
-        )
+        in_block = Window.partitionBy("block").orderBy(*SOURCE_KEY)
+        # Copies of an article are neighbours there, so dropping them needs no shuffle of its own.
+        columns = {
+            "id": F.shiftleft("block", _PLACE_BITS) + F.dense_rank().over(in_block) - 1,
+            "is_first": F.row_number().over(in_block) == F.rank().over(in_block),
+        }
+        placed = thin_out_copies(corpus, SOURCE_KEY).withColumn("block", block)
+        numbered = placed.withColumns(columns).where("is_first").drop("is_first")
         _write_blocks(numbered, f"{folder}/articles", "id")
         lists = postings.list_postings(self._scan_whole("articles", shelves))
         bucketed = lists.withColumn("block", _block(shelves, "gram")).hint("rebalance", "block")
