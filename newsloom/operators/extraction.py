@@ -44,6 +44,18 @@ _FIELD_LISTS = """STRUCT<
     markup: ARRAY<STRING>>"""
 _ANCHORS = "ARRAY<STRUCT<text: STRING, href: STRING>>"
 
+_PAGES_AT_ONCE = 64
+
+
+def read_in_slices(pages: pa.Array, read: Callable[[Page], object], kind: pa.DataType) -> pa.Array:
+    """``read`` a batch of pages, holding the results of only a few as Python objects at a time."""
+    slices = (pages[at : at + _PAGES_AT_ONCE] for at in range(0, len(pages) or 1, _PAGES_AT_ONCE))
+    results = pa.concat_arrays(
+        [pa.array([read(Page(page.as_py() or "")) for page in some], kind) for some in slices]
+    )
+    pa.default_memory_pool().release_unused()
+    return results
+
 
 def _from_page(html: Column | str, read: Callable[[Page], object], result_type: str) -> Column:
     """Apply ``read`` to every page of a column, in Arrow batches. Null HTML is an empty page."""
@@ -52,7 +64,7 @@ def _from_page(html: Column | str, read: Callable[[Page], object], result_type:
 
     @F.arrow_udf(spark_type)
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(Page(page.as_py() or "")) for page in pages], arrow_type)
+        return read_in_slices(pages, read, arrow_type)
 
     return read_pages(F.make_valid_utf8(html))
 
