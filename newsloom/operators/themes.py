@@ -4,16 +4,25 @@ Plain k-means puts nearly all short texts into the one cluster whose centre is c
 The themes are therefore found by cosine distance, and only then settled around their means.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.centres import each, leading_terms, seed_centres
+from newsloom.operators.centres import leading_terms, seed_centres
 from newsloom.operators.components import NotConvergedError
-from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, tfidf, tokenize
-from newsloom.scratch import broadcast_if_small, materialize, release
+from newsloom.operators.tfidf import SINGLE_WORDS, count_documents, tokenize
+from newsloom.operators.word_blocks import (
+    WordBlocks,
+    from_matrix,
+    sum_by_term,
+    to_matrix,
+    unit_vectors,
+)
+from newsloom.scratch import materialize, release
 
 DOCUMENT = ["spec_id", "seq"]
 
@@ -30,30 +39,45 @@ class ThemeModel(NamedTuple):
     centres: DataFrame
 
 
-def _means(weights: DataFrame, labels: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    totals = each("sum(if(theme_id = {0}, weight, 0))", len(sizes))
-    means = F.zip_with(totals, F.lit([max(size, 1) for size in sizes]), lambda sum_, n: sum_ / n)
-    return weights.join(labels, DOCUMENT).groupBy("term").agg(means.alias("weights"))
+def _step(blocks: WordBlocks, centres: DataFrame, by_cosine: bool = False) -> DataFrame:
+    """Move every document to its nearest centre; `_labels` and `_means` read the result.
 
-
-def _nearest(weights: DataFrame, centres: DataFrame, by_cosine: bool = False) -> DataFrame:
-    """Each document's nearest centre. By cosine, one that shares no word with any has none."""
+    By cosine, a document that shares no word with any centre has none.
+    """
     entries = centres.select(F.posexplode("weights")).where("col > 0")
-    squares = dict(entries.groupBy("pos").agg(F.sum(F.pow("col", 2))).collect()) or {0: 1.0}
+    in_use = sorted(entries.groupBy("pos").agg(F.sum(F.pow("col", 2))).collect()) or [(0, 1.0)]
+    themes, squares = map(np.array, zip(*in_use))
+    size = int(themes[-1]) + 1
+
+    def assign(documents: pa.ListArray, words: pa.Table) -> Iterator[dict]:
+        pulls, sums = to_matrix(words["weights"]).take(themes, 1), np.zeros((len(words), size))
+        for doc, word, weight in unit_vectors(documents, words):
+            row, starts, lengths = np.unique(doc, return_index=True, return_counts=True)
+            dot = np.add.reduceat(pulls[word] * weight[:, None], starts)
+            distance = (-dot / np.sqrt(squares) if by_cosine else squares - 2 * dot).round(12)
+            theme = themes[distance.argmin(axis=1)]
+            lost = (distance.min(axis=1) >= 0) & by_cosine
+            cell = word * size + np.repeat(theme, lengths)
+            np.add.at(sums.ravel(), cell, weight * np.repeat(~lost, lengths))
+            blank = {name: pa.nulls(len(row), words[name].type) for name in ("term", "weights")}
+            yield {"row": row, "theme_id": pa.array(theme, pa.int32(), mask=lost), **blank}
+        blank = {"row": np.zeros(len(words), int), "theme_id": pa.nulls(len(words), pa.int32())}
+        weights = from_matrix(sums).cast(words["weights"].type)
+        yield {"term": words["term"], "weights": weights, **blank}
+
+    columns = "theme_id INT, term STRING, weights ARRAY<DOUBLE>"
+    return blocks.map(blocks.words(centres, size), assign, columns, DOCUMENT)
+
+
+def _labels(step: DataFrame) -> DataFrame:
+    return step.where("term IS NULL").select(*DOCUMENT, "theme_id")
 
-    def distance(theme: int) -> str:
-        dot, square = f"sum(weight * nvl(weights[{theme}], 0))", f"{squares[theme]!r}D"
-        value = f"-{dot} / sqrt({square})" if by_cosine else f"{square} - 2 * {dot}"
-        return f"struct(round({value}, 12) AS distance, {theme} AS theme_id)"
 
-    best = F.expr(f"array_min(array({', '.join(map(distance, squares))}))").alias("best")
-    theme = "if(best.distance < 0, best.theme_id, NULL)" if by_cosine else "best.theme_id"
-    return (
-        weights.join(broadcast_if_small(centres), "term", "left")
-        .groupBy(*DOCUMENT)
-        .agg(best)
-        .select(*DOCUMENT, F.expr(theme).alias("theme_id"))
-    )
+def _means(step: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    counts = F.lit([max(size, 1) for size in sizes])
+    padded = F.concat("weights", F.array_repeat(F.lit(0.0), len(sizes) - F.size("weights")))
+    totals = sum_by_term(step.where("term IS NOT NULL").withColumn("weights", padded), len(sizes))
+    return totals.withColumn("weights", F.zip_with("weights", counts, lambda sum_, n: sum_ / n))
 
 
 def _compare(before: DataFrame, after: DataFrame, n_themes: int) -> tuple[list[int], bool]:
@@ -76,26 +100,29 @@ def fit_themes(
     """
     tokens = materialize(tokenize(documents, *DOCUMENT))
     words = materialize(count_documents(tokens, [], SINGLE_WORDS).select("term", "doc_freq", "idf"))
-    weights = materialize(tfidf(tokens, words, [], SINGLE_WORDS))
+    blocks = WordBlocks(tokens, words)
+    weights = materialize(blocks.weights(DOCUMENT))
     centres = materialize(seed_centres(weights, DOCUMENT, n_themes))
-    labels = materialize(weights.select(*DOCUMENT, F.lit(0).alias("theme_id")).limit(0))
+    labels = last = materialize(weights.select(*DOCUMENT, F.lit(0).alias("theme_id")).limit(0))
+    release(tokens, weights)
     by_cosine = True
     for step in range(1, max_steps + 1):
-        moved_to = materialize(_nearest(weights, centres, by_cosine))
-        sizes, settled = _compare(labels, moved_to, n_themes)
+        moved = materialize(_step(blocks, centres, by_cosine))
+        sizes, settled = _compare(labels, _labels(moved), n_themes)
         if settled and not by_cosine and labels.where("theme_id IS NULL").isEmpty():
-            release(tokens, weights, moved_to)
+            release(moved)
+            blocks.release()
             return labels, ThemeModel(words, centres)
         by_cosine = by_cosine and not settled and step < _COSINE_STEPS
-        release(labels, centres)
-        labels, centres = moved_to, materialize(_means(weights, moved_to, sizes))
+        release(last, centres)
+        last, labels, centres = moved, _labels(moved), materialize(_means(moved, sizes))
     raise NotConvergedError(f"The themes have not settled after {max_steps} steps.")
 
 
 def assign_themes(documents: DataFrame, model: ThemeModel) -> DataFrame:
     """The nearest theme of later documents; those without a vocabulary word get no row."""
-    weights = tfidf(tokenize(documents, *DOCUMENT), model.vocabulary, [], SINGLE_WORDS)
-    return _nearest(weights, model.centres)
+    blocks = WordBlocks(tokenize(documents, *DOCUMENT), model.vocabulary)
+    return _labels(_step(blocks, model.centres))
 
 
 def describe_themes(labels: DataFrame, model: ThemeModel, top: int = 10) -> DataFrame:
