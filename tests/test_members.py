@@ -2,7 +2,7 @@
 
 import pytest
 
-from newsloom.operators import silhouette
+from newsloom.operators import silhouette, stories
 from newsloom.operators.clustering import cluster_documents
 from newsloom.scratch import materialize
 from tests.support.builders import reprinted_stories
@@ -32,3 +32,7 @@ def assert_summed_in_place(describe, clustered, limits) -> None:
 
 def test_quality(clustered, limits):
     assert_summed_in_place(silhouette.story_quality, clustered, limits)
+
+
+def test_briefing(clustered, limits):
+    assert_summed_in_place(stories.story_briefing, clustered, limits)
