@@ -36,3 +36,7 @@ def test_quality(clustered, limits):
 
 def test_briefing(clustered, limits):
     assert_summed_in_place(stories.story_briefing, clustered, limits)
+
+
+def test_keywords(clustered, limits):
+    assert_summed_in_place(stories.story_keywords, clustered, limits)
