@@ -59,11 +59,11 @@ def _step(blocks: WordBlocks, centres: DataFrame, by_cosine: bool = False) -> Da
             lost = (distance.min(axis=1) >= 0) & by_cosine
             cell = word * size + np.repeat(theme, lengths)
             np.add.at(sums.ravel(), cell, weight * np.repeat(~lost, lengths))
-            blank = {name: pa.nulls(len(row), words[name].type) for name in ("term", "weights")}
+            kinds = {"term": words["term"].type, "weights": pa.list_(pa.float64())}
+            blank = {name: pa.nulls(len(row), kind) for name, kind in kinds.items()}
             yield {"row": row, "theme_id": pa.array(theme, pa.int32(), mask=lost), **blank}
         blank = {"row": np.zeros(len(words), int), "theme_id": pa.nulls(len(words), pa.int32())}
-        weights = from_matrix(sums).cast(words["weights"].type)
-        yield {"term": words["term"], "weights": weights, **blank}
+        yield {"term": words["term"], "weights": from_matrix(sums), **blank}
 
     columns = "theme_id INT, term STRING, weights ARRAY<DOUBLE>"
     return blocks.map(blocks.words(centres, size), assign, columns, DOCUMENT)
