@@ -78,13 +78,21 @@ class WordBlocks:
             .join(vocabulary.select("term", "idf").hint("merge"), "term")
             .withColumn("word", F.row_number().over(Window.partitionBy("block").orderBy("term")))
         )
-        both = self._gather(dealt, self._words)
         self._documents = materialize(
-            map_with_lookup(both, ["block"], encode, "words ARRAY<INT>", key)
+            self._map_blocks(dealt, self._words, encode, "words ARRAY<INT>", key)
         )
 
-    def _gather(self, documents: DataFrame, words: DataFrame) -> DataFrame:
-        return with_lookup(documents, words).repartitionById(self._n_blocks, "block")
+    def _map_blocks(
+        self, documents: DataFrame, words: DataFrame, work: Callable, columns: str, keep: Sequence
+    ) -> DataFrame:
+        """Run ``work`` on each block's documents and words, whose columns are kept apart."""
+
+        def run(rows: pa.Table, listed: pa.Table) -> Iterator[dict]:
+            return work(rows, pa.Table.from_struct_array(listed["_word"].combine_chunks()))
+
+        packed = words.select("block", F.struct(*words.drop("block").columns).alias("_word"))
+        both = with_lookup(documents, packed).repartitionById(self._n_blocks, "block")
+        return map_with_lookup(both, ["block"], run, columns, keep)
 
     def words(self, centres: DataFrame, size: int) -> DataFrame:
         """The words of every block with their ``idf``, and their ``weights`` in the centres."""
@@ -99,8 +107,8 @@ class WordBlocks:
         def run(documents: pa.Table, listed: pa.Table) -> Iterator[dict]:
             return work(documents["words"].combine_chunks(), listed.sort_by("word"))
 
-        both = self._gather(self._documents.select("block", "words", *keep), words)
-        return map_with_lookup(both, ["block"], run, columns, keep).drop("block")
+        documents = self._documents.select("block", "words", *keep)
+        return self._map_blocks(documents, words, run, columns, keep).drop("block")
 
     def weights(self, key: Sequence[str]) -> DataFrame:
         """Unit-length TF-IDF vectors as a long table of ``key``, ``term`` and ``weight``."""
