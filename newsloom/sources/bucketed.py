@@ -184,7 +184,8 @@ class BucketedTable:
         with scratch_scope(self._spark):
             # Rows that are stored under this schema already need no second copy.
             fitting = rows if rows.schema == self.schema else rows.to(self.schema)
-            rows = materialize(fitting, self._spark)
+            with settings.with_defaults(self._spark, settings.SMALL_BATCHES):
+                rows = materialize(fitting, self._spark)
             retry_on_conflict(attempt)
 
     def _fill(self, rows: DataFrame, folder: str) -> None:

@@ -63,6 +63,15 @@ def limits(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def spark_default_batches(spark):
+    """Leaves Arrow batches at Spark's own size, as in a user's session. Gives that setting."""
+    ((key, value),) = settings.SMALL_BATCHES.items()
+    spark.conf.unset(key)
+    yield key
+    spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request):
     """Starts ``run(name)`` for every selected test of the module that has a parameter ``name``.
