@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.scratch import broadcast_if_small
+from newsloom.scratch import broadcast_if_small, materialize
 
 # A list covers one run of texts, and names them by how far their ids lie after the run's first.
 SCHEMA = "month INT, gram STRING, first_id BIGINT, n_articles INT, offsets ARRAY<INT>"
 
 # More or much longer lists than a query's shortest seldom rule out enough to pay for their reading.
 _MOST_LISTS, _MOST_TIMES_LONGER = 3, 8
+# A list is copied for each intersection that it is in, so it is in this many at most.
+_MOST_INTERSECTIONS = 4
 _POINT_BITS, _OFFSET_BITS = 21, 16
 _RUN_CHARACTERS = 2**22
 
@@ -78,11 +80,31 @@ def list_postings(texts: DataFrame) -> DataFrame:
     return texts.select("month", "id", valid).mapInArrow(invert, columns)
 
 
+def _share_sparingly(chosen: DataFrame) -> DataFrame:
+    """Take the lists that too many rows want out of their ``grams``, which are rarest first.
+
+    A row whose rarest list is one of those keeps just that, and so becomes equal to others like it.
+    """
+    chosen = materialize(chosen).select("month", "grams", F.explode("grams").alias("gram"))
+    popular = chosen.groupBy("month", "gram").count().where(F.col("count") > _MOST_INTERSECTIONS)
+    spare = F.collect_list(F.when(F.col("count").isNull(), F.col("gram")))
+    rarest = F.col("grams")[0]
+    kept = F.when(F.array_contains("spare", rarest), F.sort_array("spare"))
+    return (
+        chosen.join(broadcast_if_small(popular), ["month", "gram"], "left")
+        .groupBy("month", "grams")
+        .agg(spare.alias("spare"))
+        .select("month", kept.otherwise(F.array(rarest)).alias("grams"))
+        .distinct()
+    )
+
+
 def likely_ids(needs: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``id`` of every text that may hold all ``grams`` of a row of ``needs`` in its ``month``.
 
     The sizes of the lists are read first, and only the shortest few are then intersected. A need
-    thus costs in proportion to its rarest gram, however hot its others are.
+    thus costs in proportion to its rarest gram, however hot its others are. No list is shuffled
+    more than a few times, however many needs have its gram.
     """
     list_key, sized, lists = ["month", "gram"], F.col("sized"), F.col("lists")
     wanted = needs.withColumn("gram", F.explode("grams"))
@@ -96,15 +118,18 @@ def likely_ids(needs: DataFrame, postings: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("size", "gram"))).alias("sized"))
         .select("month", F.slice(short["gram"], 1, _MOST_LISTS).alias("grams"))
         .distinct()
-        .withColumn("gram", F.explode("grams"))
     )
+    used = _share_sparingly(chosen).withColumn("gram", F.explode("grams"))
     in_all = F.aggregate(F.slice(lists, 2, _MOST_LISTS), lists[0], F.array_intersect)
     return (
-        postings.join(broadcast_if_small(chosen), list_key)
+        postings.join(broadcast_if_small(used), list_key)
+        .select("first_id", "grams", "offsets")
+        # With a run's lists in one task, the ids that several of them name are never shuffled.
+        .repartition("first_id")
         .groupBy("grams", "first_id")
         .agg(F.collect_list("offsets").alias("lists"))
         .where(F.size(lists) == F.size("grams"))
         .select("first_id", F.explode(in_all).alias("offset"))
-        .select((F.col("first_id") + F.col("offset")).alias("id"))
         .distinct()
+        .select((F.col("first_id") + F.col("offset")).alias("id"))
     )
