@@ -19,12 +19,14 @@ from newsloom.scratch import broadcast_if_small, materialize
 
 # A list covers one run of texts, and names them by how far their ids lie after the run's first.
 SCHEMA = "month INT, gram STRING, first_id BIGINT, n_articles INT, offsets ARRAY<INT>"
+# New lists are shuffled and sorted with offsets half as wide. Parquet stores both kinds alike.
+_NEW_LISTS = SCHEMA.replace("ARRAY<INT>", "ARRAY<SMALLINT>")
 
 # More or much longer lists than a query's shortest seldom rule out enough to pay for their reading.
 _MOST_LISTS, _MOST_TIMES_LONGER = 3, 8
 # A list is copied for each intersection that it is in, so it is in this many at most.
 _MOST_INTERSECTIONS = 4
-_POINT_BITS, _OFFSET_BITS = 21, 16
+_POINT_BITS, _OFFSET_BITS = 21, 15
 _RUN_CHARACTERS = 2**22
 
 
@@ -65,7 +67,7 @@ def list_postings(texts: DataFrame) -> DataFrame:
     Rows that follow each other with close ids share their lists. No list is longer than a batch,
     so a gram that every text holds costs no task more than any other.
     """
-    columns = StructType.fromDDL(SCHEMA)
+    columns = StructType.fromDDL(_NEW_LISTS)
     schema = to_arrow_schema(columns)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
