@@ -12,7 +12,7 @@ from newsloom.llm.induced_sort import sort_suffixes, unpack
 from newsloom.llm.spill import SpillQueue
 from newsloom.llm.suffix_dedup import ShardLimits, remove_repeated_bytes
 from tests.llm import plain
-from tests.llm.samples import frame, in_order, prose, rows
+from tests.llm.samples import SYLLABLES, frame, in_order, prose, rows
 
 COLUMNS = ("doc_id", "n_bytes", "removed_spans", "kept_bytes")
 REPETITIVE = st.lists(
@@ -71,6 +71,18 @@ def test_crowded_anchors_and_spilling_change_nothing(spark, limits):
     assert rows(found, *COLUMNS) == in_order(plain.repeated_bytes(docs, 25))
 
 
+def test_the_bytes_in_which_near_copies_differ_are_kept(spark):
+    # Made-up damage: every thousandth byte of the copy is overwritten.
+    text = prose(11, 8000, SYLLABLES[:10])[:39_999]
+    edited = "#".join(text[start : start + 999] for start in range(0, len(text), 1000))
+    found = remove_repeated_bytes(frame(spark, [(1, text), (2, edited)]))
+    shared = [(start, start + 999) for start in range(0, len(text), 1000)]
+    assert rows(found, *COLUMNS) == [
+        (1, 39_999, shared, text[999::1000].encode()),
+        (2, 39_999, shared, b"#" * 39),
+    ]
+
+
 def test_nothing_is_removed_unless_the_suffix_sort_finds_it(spark, monkeypatch):
     def no_common_prefixes(text, *_):
         return sort_suffixes(text, 1, 2**20)
